@@ -39,18 +39,17 @@ def fuel_outliers(spark: SparkSession, source: Source, factor: Decimal = EXCESSI
 
 def trip_load_factor(spark: SparkSession, source: Source) -> DataFrame:
     """Each exported trip's greatest possible payload, by its packages' weight limits, against its capacity."""
-    trip = {**m.PLATE, "started_at": m.TRIP["started_at"], **m.DRIVER_ID}
     lines = m.pick(
         Fleet.open(spark, source).master,
-        trip,
+        m.DEPARTURE,
         m.PACKAGE_LINE,
         max_weight=m.PACKAGE_TYPE["max_weight"],
         capacity=m.MODEL["load_capacity"],
     )
     payload = money_total(F.expr("sum(quantity * max_weight)"))
     return (
-        lines.where(" AND ".join(f"{column} IS NOT NULL" for column in trip))
-        .groupBy(*trip)
+        lines.where(" AND ".join(f"{column} IS NOT NULL" for column in m.DEPARTURE))
+        .groupBy(*m.DEPARTURE)
         .agg(payload.alias("payload_kg"), F.max("capacity").alias("capacity_kg"))
         .selectExpr(
             "*",
@@ -62,11 +61,14 @@ def trip_load_factor(spark: SparkSession, source: Source) -> DataFrame:
 
 def driver_double_booking(spark: SparkSession, source: Source) -> DataFrame:
     """The trips that start while their driver is still on any earlier trip, so that hours are paid twice."""
-    trips = Fleet.open(spark, source).trips.where("driver_id IS NOT NULL AND ended_at > started_at")
-    order = ["started_at", "trip_id"]
-    busy = with_running(trips.select("driver_id", *order, "ended_at"), "driver_id", order, busy_until=max_before("ended_at"))
+    trips = Fleet.open(spark, source).trips.select("trip_id", "driver_id", "started_at", "ended_at")
+    driven = trips.where("driver_id IS NOT NULL AND ended_at > started_at")
     overlap = elapsed_seconds(F.col("started_at"), F.least("ended_at", "busy_until"))
-    return busy.where("started_at < busy_until").select("trip_id", "driver_id", "busy_until", overlap.alias("overlap_seconds"))
+    return (
+        with_running(driven, "driver_id", ["started_at", "trip_id"], busy_until=max_before("ended_at"))
+        .where("started_at < busy_until")
+        .select("trip_id", "driver_id", "busy_until", overlap.alias("overlap_seconds"))
+    )
 
 
 def trips_during_repair(spark: SparkSession, source: Source) -> DataFrame:

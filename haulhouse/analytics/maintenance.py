@@ -17,9 +17,9 @@ from haulhouse.sources.scratch import materialize, materialize_measured
 REPEAT_HOURS = 30 * 24
 
 
-def _tasks_with(fleet: Fleet, *order_columns: str) -> DataFrame:
-    """The order tasks whose work order exists and fills these columns."""
-    return fleet.order_tasks.join(fleet.work_orders.dropna(subset=order_columns), "order_id")
+def _tasks_with(fleet: Fleet, order_column: str) -> DataFrame:
+    """The order tasks whose work order exists and fills that column."""
+    return fleet.order_tasks.join(fleet.work_orders.where(f"{order_column} IS NOT NULL"), "order_id")
 
 
 def truck_availability(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,24 +91,28 @@ def km_between_orders(spark: SparkSession, source: Source) -> DataFrame:
 
 def repeat_repairs(spark: SparkSession, source: Source, within_hours: int = REPEAT_HOURS) -> DataFrame:
     """Per workshop and task, how often another order starts the same task on the same truck within 30 days."""
-    tasks = _tasks_with(Fleet.open(spark, source), "truck_id", "workshop_id").where("task_id IS NOT NULL")
+    fleet = Fleet.open(spark, source)
+    tasks = fleet.order_tasks.where("task_id IS NOT NULL")
+    orders = fleet.work_orders.where("truck_id IS NOT NULL AND workshop_id IS NOT NULL")
+    witnesses = materialize(_repeat_witnesses(tasks, orders, within_hours), "witnesses")
     ended = F.col("ended_at")
-    repeated = F.exists(
-        "witnesses",
-        lambda later: (later.order_id != F.col("order_id"))
-        & (later.started_at > ended)
-        & (later.started_at <= ended + hours(within_hours)),
-    )
+
+    def is_repeat(other: Column) -> Column:
+        soon_after = (other.started_at > ended) & (other.started_at <= ended + hours(within_hours))
+        return soon_after & (other.order_id != F.col("order_id"))
+
     return (
-        tasks.withColumn("bucket", time_bucket(ended, within_hours))
-        .join(materialize(_repeat_witnesses(tasks, within_hours), "witnesses"), ["truck_id", "task_id", "bucket"], "left")
+        tasks.join(orders, "order_id")
+        .withColumn("bucket", time_bucket(ended, within_hours))
+        .join(witnesses, ["truck_id", "task_id", "bucket"], "left")
         .groupBy("workshop_id", "task_id")
-        .agg(F.count("*").alias("execution_count"), F.count_if(repeated).alias("repeated_count"))
+        .agg(F.count("*"), F.count_if(F.exists("witnesses", is_repeat)))
+        .toDF("workshop_id", "task_id", "execution_count", "repeated_count")
         .withColumn("repeat_rate", F.expr("repeated_count / execution_count"))
     )
 
 
-def _repeat_witnesses(tasks: DataFrame, within_hours: int) -> DataFrame:
+def _repeat_witnesses(tasks: DataFrame, orders: DataFrame, within_hours: int) -> DataFrame:
     """Per truck, task and time bucket, at most four starts among which a repeat is found if there is any.
 
     With buckets as wide as the search, a repair's search covers the rest of its own bucket and the beginning of
@@ -118,8 +122,9 @@ def _repeat_witnesses(tasks: DataFrame, within_hours: int) -> DataFrame:
     bucket = ["truck_id", "task_id", "bucket"]
     per_order = (
         tasks.withColumn("own", time_bucket(F.col("started_at"), within_hours))
-        .groupBy("truck_id", "task_id", "own", "order_id")
+        .groupBy("order_id", "task_id", "own")
         .agg(F.min("started_at").alias("earliest"), F.max("started_at").alias("latest"))
+        .join(orders, "order_id")
     )
     offers = per_order.selectExpr(
         "*", "stack(2, own, -1, latest, own - 1, 1, earliest) AS (bucket, direction, started_at)"
@@ -165,8 +170,9 @@ def task_bundles(spark: SparkSession, source: Source, min_percent: int = 1) -> D
     min_orders = max(2, -(-order_count * min_percent // 100))
     # A rare task is in no frequent set. Leaving those out keeps a basket small however large its order is.
     common = materialize(items.groupBy("task_id").count().where(F.col("count") >= min_orders), "common-tasks")
-    baskets = items.join(common, "task_id", "left_semi").groupBy("order_id").agg(F.collect_set("task_id").alias("items"))
-    baskets, kept = materialize_measured(baskets.select("items").where("size(items) > 1"), "baskets", count=F.count("*"))
+    orders = items.join(common, "task_id", "left_semi").groupBy("order_id")
+    baskets = orders.agg(F.collect_set("task_id").alias("items")).select("items").where("size(items) > 1")
+    baskets, kept = materialize_measured(baskets, "baskets", count=F.count("*"))
     if kept["count"] < min_orders:
         bundles = literal_rows(spark, [], "items array<bigint>, freq bigint")
     else:

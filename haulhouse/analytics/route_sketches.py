@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.durations import elapsed_seconds
+from haulhouse.functions.sketches import distinct_estimate, distinct_sketch
 from haulhouse.sources.fleet import Fleet, Source
 from haulhouse.sources.layer import Layer, WarehouseDir
 from haulhouse.sources.schema import Field, table
 
-# 2^14 registers give a standard error of 0.8%.
-HLL_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 PERCENTILES = (50, 90, 99)
@@ -34,17 +33,15 @@ def sketch_routes(trips: DataFrame) -> DataFrame:
         .groupBy("route_id", F.year("ended_at").alias("year"))
         .agg(
             F.count("*").alias("trip_count"),
-            F.hll_sketch_agg("truck_id", HLL_PRECISION).alias("trucks"),
-            F.hll_sketch_agg("driver_id", HLL_PRECISION).alias("drivers"),
+            distinct_sketch("truck_id").alias("trucks"),
+            distinct_sketch("driver_id").alias("drivers"),
         )
     )
 
 
 def estimate_reach(sketches: DataFrame) -> DataFrame:
     """Combine sketches, of any number of loads, into estimates per route and year and per route overall."""
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate") for name in ("trucks", "drivers")
-    ]
+    estimates = [distinct_estimate(name).alias(f"{name}_estimate") for name in ("trucks", "drivers")]
     return (
         sketches.groupingSets([("route_id", "year"), ("route_id",)], "route_id", "year")
         .agg(F.sum("trip_count").alias("trip_count"), *estimates)

@@ -20,6 +20,10 @@ def _statements() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("sql/*.sql")}
 
 
+def stated_in_sql(name: str) -> bool:
+    return name in _statements()
+
+
 def plain_sql(name: str) -> str:
     """The named statement, complete with all that it uses."""
     return with_used_statements(_statements()[name])

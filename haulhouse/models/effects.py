@@ -39,22 +39,23 @@ LOGISTIC = Family(
 )
 
 
+def tally(examples: DataFrame, label: Column, *keys: str) -> DataFrame:
+    """The number of `rows` and the `total` of their labels per key, which is all that fitting needs of them."""
+    return examples.groupBy(*keys).agg(F.sum(label).alias("total"), F.count("*").alias("rows"))
+
+
 @dataclass(frozen=True)
 class EffectsModel:
-    """A model of the column `label`. List the integer `factors` from the coarsest to the finest."""
+    """A model over integer `factors`, listed from the coarsest to the finest."""
 
     family: Family
     factors: tuple[str, ...]
     penalty: float
 
-    def fit(self, examples: DataFrame, layer: Layer) -> None:
-        """Learn from `examples` and store the model in `layer`, replacing an earlier one."""
-        cells, totals = materialize_measured(
-            examples.groupBy(*self.factors).agg(F.sum("label").alias("total"), F.count("*").alias("rows")),
-            "training",
-            total=F.sum("total"),
-            rows=F.sum("rows"),
-        )
+    def fit(self, tallies: DataFrame, layer: Layer) -> None:
+        """Learn from tallied examples and store the model in `layer`, replacing an earlier one."""
+        cells = tallies.select(*self.factors, "total", "rows")
+        cells, totals = materialize_measured(cells, "training", total=F.sum("total"), rows=F.sum("rows"))
         intercept = self.family.intercept(**totals) if totals["rows"] else None
         fitted: list[Part] = []
         for factor in self.factors:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import task_days
-from haulhouse.models.effects import LINEAR, LOGISTIC, EffectsModel
+from haulhouse.models.effects import LINEAR, LOGISTIC, EffectsModel, tally
 from haulhouse.sources.fleet import Fleet, Source
 from haulhouse.sources.layer import Layer, WarehouseDir
 
@@ -21,10 +21,10 @@ FUEL_MODEL = EffectsModel(LINEAR, ("load_class", "model_id", "truck_id", "route_
 OVERRUN_MODEL = EffectsModel(LOGISTIC, ("task_id", "workshop_id", "mechanic_id"), penalty=1.5)
 
 
-def _measured_trips(fleet: Fleet) -> DataFrame:
+def _with_truck_and_km(trips: DataFrame, fleet: Fleet) -> DataFrame:
     models = fleet.truck_models.selectExpr("model_id", f"load_capacity DIV {LOAD_CLASS_KG} AS load_class")
     trucks = fleet.trucks.select("truck_id", "model_id").join(models, "model_id", "left")
-    return fleet.trips.join(fleet.routes.where("km > 0").select("route_id", "km"), "route_id").join(trucks, "truck_id")
+    return trips.join(fleet.routes.where("km > 0").select("route_id", "km"), "route_id").join(trucks, "truck_id")
 
 
 def _planned_tasks(fleet: Fleet) -> DataFrame:
@@ -35,7 +35,7 @@ def _planned_tasks(fleet: Fleet) -> DataFrame:
 
 def score_trip_fuel(fleet: Fleet, model: Layer) -> DataFrame:
     """The fleet's trips with the `predicted_fuel` of a stored model."""
-    scored = FUEL_MODEL.predict(_measured_trips(fleet), model)
+    scored = FUEL_MODEL.predict(_with_truck_and_km(fleet.trips, fleet), model)
     return scored.selectExpr("trip_id", "fuel_used", "km * exp(prediction) AS predicted_fuel")
 
 
@@ -51,8 +51,8 @@ def predict_trip_fuel(
     """Learn fuel use by truck and route from the trips that start before `cutoff`, and predict the others."""
     fleet, model = Fleet.open(spark, source), Layer(spark, warehouse_dir, "fuel_model")
     fuelled, is_past = fleet.trips.where("fuel_used > 0"), F.col("started_at") < cutoff
-    history = _measured_trips(fleet.replacing(trips=fuelled.where(is_past)))
-    FUEL_MODEL.fit(history.withColumn("label", F.expr("ln(fuel_used / km)")), model)
+    litres = tally(fuelled.where(is_past), F.ln("fuel_used"), "truck_id", "route_id")
+    FUEL_MODEL.fit(_with_truck_and_km(litres, fleet).withColumn("total", F.expr("total - rows * ln(km)")), model)
     return score_trip_fuel(fleet.replacing(trips=fuelled.where(~is_past)), model)
 
 
@@ -66,5 +66,5 @@ def predict_task_overrun(
     fleet, model = Fleet.open(spark, source), Layer(spark, warehouse_dir, "overrun_model")
     is_past = F.col("planned_at") < cutoff
     history = _planned_tasks(fleet).where(is_past & (F.col("ended_at") < cutoff))
-    OVERRUN_MODEL.fit(history.withColumn("label", F.col("overran").cast("double")), model)
+    OVERRUN_MODEL.fit(tally(history, F.col("overran").cast("int"), *OVERRUN_MODEL.factors), model)
     return score_task_overrun(fleet.replacing(order_tasks=fleet.order_tasks.where(~is_past)), model)

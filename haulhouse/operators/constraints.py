@@ -7,7 +7,6 @@ that break its rule, unless an earlier rule did. The others examine a table that
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,11 @@ from haulhouse.sources.schema import Field, Table
 REASON = "reason"
 
 
+def too_long(field: Field) -> str:
+    """SQL that detects over-long text. Counting characters takes a pass over it; its size in bytes is free."""
+    return f"octet_length({field.name}) > {field.max_length} AND length({field.name}) > {field.max_length}"
+
+
 def field_rules(rows: DataFrame, fields: Iterable[Field]) -> dict[str, str]:
     """The rules of those fields that `rows` has: what is wrong, and the SQL condition that detects it."""
     types = dict(rows.dtypes)
@@ -29,7 +33,7 @@ def field_rules(rows: DataFrame, fields: Iterable[Field]) -> dict[str, str]:
         if field.required:
             rules[f"{name} is missing"] = f"{name} IS NULL"
         if field.max_length:
-            rules[f"{name} is over {field.max_length} characters"] = f"length({name}) > {field.max_length}"
+            rules[f"{name} is over {field.max_length} characters"] = too_long(field)
         if types[name] != field.type:
             unfit = f"{name} IS NOT NULL AND try_cast({name} AS {field.type}) IS NULL"
             rules[f"{name} does not fit {field.type}"] = unfit
@@ -40,6 +44,10 @@ def flag(rows: DataFrame, reason: Column) -> DataFrame:
     return rows.withColumn(REASON, F.coalesce(REASON, reason) if REASON in rows.columns else reason)
 
 
+def accepted(flagged: DataFrame) -> DataFrame:
+    return flagged.where(F.col(REASON).isNull()).drop(REASON)
+
+
 def flag_broken_fields(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Flag missing values, over-long text and values that don't fit their declared type."""
     cases = " ".join(f"WHEN {broken} THEN '{rule}'" for rule, broken in field_rules(rows, fields).items())
@@ -73,18 +81,27 @@ def orphans(rows: DataFrame, link: Field, parent: DataFrame) -> DataFrame:
 
 def key_violations(rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
     """One `rule` for the primary key and for each foreign key, with the `row_count` that breaks it."""
-    offenders = {f"{', '.join(table.key)} is not unique": repeated_keys(rows, table.key)}
+    repeated = repeated_keys(rows, table.key).selectExpr(
+        f"'{', '.join(table.key)} is not unique' AS rule", "coalesce(sum(row_count), 0) AS row_count"
+    )
+    if not table.links:
+        return repeated
+    # The values in use are counted first and then grouped with the parents' ids, so no hot key reaches a join.
+    columns = [link.name for link in table.links]
+    values = rows.groupingSets([[column] for column in columns], *columns).agg(F.count("*").alias("uses"))
     for link in table.links:
-        used = rows.groupBy(link.name).agg(F.count("*").alias("row_count"))
-        offenders[f"{link.name} has no parent"] = orphans(used, link, read(link.parent))
-    counts = [
-        found.selectExpr(f"'{rule}' AS rule", "coalesce(sum(row_count), 0) AS row_count")
-        for rule, found in offenders.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+        parent_ids = read(link.parent).selectExpr(f"{link.parent.id_column} AS {link.name}", "true AS known")
+        values = values.unionByName(parent_ids, allowMissingColumns=True)
+    dangling = values.groupBy(columns).agg(F.expr("IF(count(known) = 0, sum(uses), 0) AS uses"))
+    counts = {f"{column} has no parent": f"coalesce(sum(IF({column} IS NULL, 0, uses)), 0)" for column in columns}
+    return repeated.union(_per_rule(dangling, counts))
 
 
 def field_violations(rows: DataFrame, table: Table) -> DataFrame:
     """One `rule` for each null, length and type rule, with the `row_count` that breaks it, in one scan."""
-    counts = [f"'{rule}', count_if({broken})" for rule, broken in field_rules(rows, table.fields).items()]
-    return rows.selectExpr(f"stack({len(counts)}, {', '.join(counts)}) AS (rule, row_count)")
+    return _per_rule(rows, {rule: f"count_if({broken})" for rule, broken in field_rules(rows, table.fields).items()})
+
+
+def _per_rule(rows: DataFrame, counts: dict[str, str]) -> DataFrame:
+    cells = ", ".join(f"'{rule}', {count}" for rule, count in counts.items())
+    return rows.selectExpr(f"stack({len(counts)}, {cells}) AS (rule, row_count)")

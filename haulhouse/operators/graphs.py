@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.operators.skew import with_group_totals
+from haulhouse.operators import skew
 from haulhouse.sources.schema import literal_rows
 from haulhouse.sources.scratch import materialize, materialize_measured
 
@@ -24,32 +24,42 @@ def component_roots(links: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (2014), so even a long chain takes only a few passes.
     """
     ends = links.toDF("one", "other").where("one <> other")
-    edges = materialize(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct(), "edges")
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
-    return edges
+    edges = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
+    while True:
+        edges = materialize(edges.distinct(), "edges")
+        settled, max_degree = _shape(edges)
+        if settled:
+            return edges
+        # Neither step meets a group larger than the largest degree, so only a hub makes salting worth its cost.
+        salted = max_degree > skew.MIN_HOT_ROWS
+        edges = _small_star(_large_star(edges, salted), salted)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    degrees = _both_ways(edges).groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("any(neighbour < node) AS led"))
-    return degrees.where("led AND degree > 1").isEmpty()
+def _shape(edges: DataFrame) -> tuple[bool, int]:
+    """Whether all nodes with a smaller neighbour have no other, as in finished stars, and the largest degree."""
+    nodes = _both_ways(edges).groupBy("node")
+    degrees = nodes.agg(F.expr("count(*) AS degree"), F.expr("any(neighbour < node) AS led"))
+    return degrees.selectExpr("count_if(led AND degree > 1) = 0", "max(degree)").first()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, salted: bool) -> DataFrame:
     """Point each node's larger neighbours at the smallest node that it knows."""
-    known = with_group_totals(_both_ways(edges), ["node"], ["neighbour"], lowest=(F.min, "neighbour"))
+    known = _with_lowest(_both_ways(edges), "neighbour", salted)
     return known.where("neighbour > node").selectExpr("neighbour AS node", "least(node, lowest) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, salted: bool) -> DataFrame:
     """Point each node, and its smaller neighbours, at the smallest of those."""
-    known = with_group_totals(edges, ["node"], ["root"], lowest=(F.min, "root"))
-    return known.selectExpr("stack(2, node, lowest, root, lowest) AS (node, root)").where("node <> root").distinct()
+    known = _with_lowest(edges, "root", salted)
+    return known.selectExpr("stack(2, node, lowest, root, lowest) AS (node, root)").where("node <> root")
+
+
+def _with_lowest(edges: DataFrame, other_end: str, salted: bool) -> DataFrame:
+    return skew.with_group_totals(edges, ["node"], [other_end] if salted else [], lowest=(F.min, other_end))
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -61,10 +71,9 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     candidates = links.selectExpr("source", "target", "CAST(length AS bigint) AS length", "1 AS legs")
     reach = 1
     while True:
-        best = candidates.where("source <> target").groupBy("source", "target").agg(F.expr("min((length, legs)) AS best"))
-        paths, found = materialize_measured(
-            best.select("source", "target", "best.*"), "paths", longest=F.count_if(F.col("legs") == reach)
-        )
+        pairs = candidates.where("source <> target").groupBy("source", "target")
+        best = pairs.agg(F.expr("min((length, legs)) AS best")).select("source", "target", "best.*")
+        paths, found = materialize_measured(best, "paths", longest=F.count_if(F.col("legs") == reach))
         if not found["longest"]:
             return paths
         extended = (
@@ -91,7 +100,7 @@ def page_rank(
 
 
 def _rank_with_joins(links: DataFrame, damping: float, steps: int) -> DataFrame:
-    weighed = with_group_totals(links, ["source"], ["target"], leaving=(F.sum, "weight"))
+    weighed = skew.with_group_totals(links, ["source"], ["target"], leaving=(F.sum, "weight"))
     shares = materialize(weighed.selectExpr("source AS node", "target", "weight / leaving AS share"), "shares")
     nodes = links.selectExpr("explode(array(source, target)) AS node").distinct()
     scores = start = materialize(nodes.withColumn("score", F.lit(1.0)), "scores")

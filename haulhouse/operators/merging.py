@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from haulhouse.sources.layer import Layer, Part
 from haulhouse.sources.schema import Table
 
-IDS_PER_BLOCK = 1_000_000
-BLOCK_PARTITIONS = 1024
+IDS_PER_BLOCK = 10_000_000
+BLOCK_PARTITIONS = 256
 MAX_PARTS_PER_PARTITION = 16
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -46,7 +46,7 @@ def merge_into(layer: Layer, table: Table, rows: DataFrame, partition: Column, c
     batch = table.conform(combine(rows))
     with _touched_parts(layer, table, batch, partition) as touched:
         merged = table.conform(combine(batch.union(layer.read(table, touched)))) if touched else batch
-        return Change(layer.stage_by(table, merged, partition), touched)
+        return Change(layer.stage_by(table, merged, partition, gather=True), touched)
 
 
 def append_unseen(layer: Layer, table: Table, rows: DataFrame, partition: Column) -> Change:
@@ -56,7 +56,8 @@ def append_unseen(layer: Layer, table: Table, rows: DataFrame, partition: Column
         pieces = Counter(part.name for part in touched)
         scattered = [part for part in touched if pieces[part.name] >= MAX_PARTS_PER_PARTITION]
         unseen = batch.join(layer.read(table, touched), table.key, "left_anti")
-        return Change(layer.stage_by(table, unseen.union(layer.read(table, scattered)), partition), scattered)
+        written = unseen.union(layer.read(table, scattered))
+        return Change(layer.stage_by(table, written, partition, gather=True), scattered)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.operators.skew import hot_keys
+from haulhouse.operators.skew import hot_rows
 from haulhouse.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -58,10 +58,9 @@ def with_running(rows: DataFrame, key: str, order: Sequence[str], **totals: Runn
 
     `rows` is scanned several times, so materialise it first if it is costly.
     """
-    hot = hot_keys(rows, key)
-    if not hot:
+    is_hot = hot_rows(rows, key)
+    if is_hot is None:
         return _within(rows, [key], order, totals)
-    is_hot = F.col(key).isin(hot)
     ordinary = _within(rows.where(~is_hot), [key], order, totals)
     return ordinary.unionByName(_across_slices(rows.where(is_hot), key, order, totals))
 
@@ -76,10 +75,9 @@ def _across_slices(rows: DataFrame, key: str, order: Sequence[str], totals: Mapp
     # Range bounds differ from one evaluation to the next, so the slices are fixed by writing them.
     sliced = materialize(rows.repartitionByRange(key, *order).withColumn(SLICE, F.spark_partition_id()), "slices")
     per_slice = sliced.groupBy(key, SLICE).agg(*(t.fold(t.value).alias(name) for name, t in totals.items()))
-    carried = per_slice.select(
-        key, SLICE, *(total.over(name, [key], [SLICE]).alias(f"_carried_{name}") for name, total in totals.items())
-    )
-    # Slices are contiguous, so `carried` has fewer rows than there are hot keys and partitions together.
-    joined = _within(sliced, [key, SLICE], order, totals).join(F.broadcast(carried), [key, SLICE])
+    carries = {f"_carried_{name}": total.over(name, [key], [SLICE]) for name, total in totals.items()}
+    # Only a key that crosses a slice boundary carries anything, so this has at most two rows per partition.
+    carried = F.broadcast(per_slice.withColumns(carries).drop(*totals).dropna(how="all", subset=list(carries)))
     combined = [t.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, t in totals.items()]
-    return joined.select(*rows.columns, *combined)
+    local = _within(sliced, [key, SLICE], order, totals)
+    return local.join(carried, [key, SLICE], "left").select(*rows.columns, *combined)

@@ -9,32 +9,45 @@ from pyspark.sql import functions as F
 
 # A key with fewer rows is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 50_000
-MAX_HOT_KEYS = 10_000
 
 # An aggregate that can be applied to its own partial results (sum, min or max), and its argument.
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
+def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key` that would fill over half a shuffle partition, from one scan with a sketch."""
-    wanted = min(2 * shuffle_partitions(rows), MAX_HOT_KEYS)
-    row_count, frequent = rows.agg(F.count("*"), F.expr(f"approx_top_k({key}, {wanted}, {wanted * 64})")).first()
-    threshold = max(MIN_HOT_ROWS, row_count / wanted)
-    return [value for value, count in frequent if count >= threshold]
+def _hash_bucket(columns: Sequence[str], at_least: int) -> Column:
+    # A bit mask, unlike a remainder, is known never to be null, so Spark adds no filter for it to the scan.
+    return F.xxhash64(*columns).bitwiseAND(2 ** (at_least - 1).bit_length() - 1)
+
+
+def hot_rows(rows: DataFrame, key: str) -> Column | None:
+    """A condition that holds for every key with more than a shuffle partition's share of rows, if there is one.
+
+    Keys are counted by hash bucket, so each task reports a fixed number of counts however many keys it sees.
+    The few ordinary keys that share a bucket with a hot one are taken for hot as well.
+    """
+    partitions = _shuffle_partitions(rows)
+    bucket = _hash_bucket([key], 8 * partitions)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    threshold = max(MIN_HOT_ROWS, sum(sizes.values()) / partitions)
+    hot = [number for number, size in sizes.items() if size > threshold]
+    return bucket.isin(hot) if hot else None
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread: Sequence[str], **totals: Total) -> DataFrame:
     """Add to every row totals over its whole group, like a window over non-null `keys`.
 
     Each group is salted by the `spread` columns, which should tell its rows apart. Only one partial total per
-    salt meets the others, and the result is joined back on key and salt.
+    salt meets the others, and the result is joined back on key and salt. Give no `spread` where all groups are
+    known to be small.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(4 * shuffle_partitions(rows))))
-    partial = salted.groupBy(*keys, "_salt").agg(*(fold(value).alias(name) for name, (fold, value) in totals.items()))
     group = Window.partitionBy(*keys)
+    if not spread:
+        return rows.withColumns({name: fold(value).over(group) for name, (fold, value) in totals.items()})
+    salted = rows.withColumn("_salt", _hash_bucket(spread, 4 * _shuffle_partitions(rows)))
+    partial = salted.groupBy(*keys, "_salt").agg(*(fold(value).alias(name) for name, (fold, value) in totals.items()))
     complete = partial.withColumns({name: fold(name).over(group) for name, (fold, _) in totals.items()})
     return salted.join(complete, [*keys, "_salt"]).drop("_salt")

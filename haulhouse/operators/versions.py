@@ -1,4 +1,4 @@
-"""Choosing the current version of an entity from many dated sightings."""
+"""Choosing the current version of an entity from many dated sightings, and applying it to a table."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from haulhouse.operators.constraints import REASON, flag_broken_fields
 from haulhouse.sources.schema import Field
 
 DATED_AT = "dated_at"
+ACTION = "action"
 
 
 def distinct_versions(sightings: DataFrame) -> DataFrame:
@@ -29,3 +30,23 @@ def latest_versions(versions: DataFrame, key: Sequence[str], rules: Iterable[Fie
     kept_apart = F.when(F.col(REASON).isNotNull(), version)
     groups = flag_broken_fields(versions, rules).groupBy(*key, REASON, kept_apart)
     return groups.agg(F.max(version).alias("latest")).select("latest.*", REASON)
+
+
+def update_from(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Overwrite, on every target row whose `key` is incoming, the columns that `incoming` has.
+
+    `incoming` has one row per key. The added `action` says whether a row was 'updated' or is 'unchanged'.
+    """
+    values = [column for column in incoming.columns if column != key]
+    matched = target.join(incoming.select(key, F.struct(*values).alias("_new")), key, "left")
+    columns = [f"IF(_new IS NULL, {c}, _new.{c}) AS {c}" if c in values else c for c in target.columns]
+    return matched.selectExpr(*columns, f"IF(_new <> struct({', '.join(values)}), 'updated', 'unchanged') AS {ACTION}")
+
+
+def upsert(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """`update_from`, followed by the 'inserted' rows whose key is new.
+
+    A single full outer join could neither broadcast a small delivery nor split a hot key.
+    """
+    inserted = incoming.join(target.select(key).distinct(), key, "left_anti").withColumn(ACTION, F.lit("inserted"))
+    return update_from(target, incoming, key).unionByName(inserted, allowMissingColumns=True)

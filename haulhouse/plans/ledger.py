@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions.age_bands import age_band
 from haulhouse.functions.costs import Rates, driver_cost, labour_cost, task_days
-from haulhouse.functions.durations import days_crossed
+from haulhouse.functions.durations import days_crossed, years_crossed
 from haulhouse.functions.periods import period_of
 from haulhouse.sources.fleet import Fleet
 
@@ -34,10 +35,11 @@ def with_package_revenue(trips: DataFrame, fleet: Fleet) -> DataFrame:
 
 
 def priced_trips(fleet: Fleet) -> DataFrame:
-    """The trips with a known route and driver, with their `period_id`, `revenue` and `driver_cost`."""
+    """The trips with a known route and driver, with `period_id`, `age_band`, `revenue` and `driver_cost`."""
     trips = fleet.trips.join(fleet.routes, "route_id", "left_semi").join(staff_as(fleet, "driver_id"), "driver_id")
-    priced = {"period_id": period_of("ended_at"), "driver_cost": driver_cost()}
-    return with_package_revenue(trips, fleet).withColumns(priced)
+    band = age_band(years_crossed("born_at", "ended_at"))
+    priced = trips.withColumns({"period_id": period_of("ended_at"), "age_band": band, "driver_cost": driver_cost()})
+    return with_package_revenue(priced, fleet)
 
 
 def staffed_tasks(fleet: Fleet) -> DataFrame:

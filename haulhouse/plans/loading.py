@@ -80,7 +80,7 @@ def run_loads(layer: Layer, loads: Sequence[Load], rows_of: Callable[[Load], Dat
     """Run loads side by side as far as their `needs` allow, and raise the `LoadError` of the first that fails.
 
     Rows that break a rule are quarantined, unless `strict`: then they fail their load, and the loads listed
-    after it are not published either.
+    after it are not published either. The error is also kept in the layer, as its mark `failure`.
     """
     runs: dict[str, Future] = {}
 
@@ -88,7 +88,7 @@ def run_loads(layer: Layer, loads: Sequence[Load], rows_of: Callable[[Load], Dat
         for earlier in inputs:
             earlier.result()
         parts = _stage(layer, load, rows_of, strict)
-        if failure := next(filter(None, (earlier.exception() for earlier in ahead)), None):
+        if failure := _first_failure(ahead):
             layer.discard(parts)
             raise failure
         layer.publish(parts)
@@ -98,8 +98,15 @@ def run_loads(layer: Layer, loads: Sequence[Load], rows_of: Callable[[Load], Dat
             inputs = [runs[name] for name in load.needs if name in runs]
             ahead = list(runs.values()) if strict else []
             runs[load.name] = pool.submit(inheritable_thread_target(layer.spark)(run), load, inputs, ahead)
-    for finished in runs.values():
-        finished.result()
+    failure = _first_failure(runs.values())
+    if failure or layer.marks.get("failure"):
+        layer.publish(failure=failure and str(failure))
+    if failure:
+        raise failure
+
+
+def _first_failure(runs: Iterable[Future]) -> BaseException | None:
+    return next(filter(None, (run.exception() for run in runs)), None)
 
 
 def _stage(layer: Layer, load: Load, rows_of: Callable[[Load], DataFrame], strict: bool) -> list[Part]:

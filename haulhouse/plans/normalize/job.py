@@ -75,10 +75,15 @@ def _with_ids(rows: DataFrame, table: Table, gapless: bool) -> DataFrame:
 
 
 def normalize_master(
-    spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None, gapless_ids: bool = False
+    spark: SparkSession,
+    source: Source,
+    warehouse_dir: WarehouseDir = None,
+    strict: bool = False,
+    gapless_ids: bool = False,
 ) -> DataFrame:
     """Turn the export into the 17 normalised tables, replacing earlier ones, and return each load's rows."""
-    layer = normalize(Fleet.open(spark, source), Layer(spark, warehouse_dir, NORMALIZED), gapless_ids=gapless_ids)
+    layer = Layer(spark, warehouse_dir, NORMALIZED)
+    normalize(Fleet.open(spark, source), layer, strict=strict, gapless_ids=gapless_ids)
     return audit_report(layer).select("load_name", "row_count")
 
 

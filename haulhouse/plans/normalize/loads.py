@@ -97,7 +97,7 @@ def _package_types(inputs: Inputs) -> DataFrame:
 
 def _materials(inputs: Inputs) -> DataFrame:
     """Sorted, because material ids break the ties of the materials report."""
-    coded = m.pick(inputs.master, m.MATERIAL).where("code IS NOT NULL")
+    coded = inputs.distinct(m.MATERIAL).where("code IS NOT NULL")
     return coded.withColumn("name", strip_numeric_suffix("name")).distinct().orderBy(*m.MATERIAL)
 
 
@@ -137,7 +137,7 @@ def _tasks(inputs: Inputs) -> DataFrame:
 
 def _task_materials(inputs: Inputs) -> DataFrame:
     """The export doesn't say how much of a material a task needs."""
-    pairs = inputs.distinct(task_id=m.TASK["task_id"], code=m.MATERIAL["code"]).where("task_id IS NOT NULL")
+    pairs = inputs.distinct(m.TASK_ID, code=m.MATERIAL["code"]).where("task_id IS NOT NULL")
     used = pairs.join(inputs.lookup(t.MATERIAL, "code"), "code").withColumn("quantity", F.lit(None).cast("int"))
     return flag_orphans(used, "task_id", inputs.lookup(t.TASK))
 

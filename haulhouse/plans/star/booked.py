@@ -79,13 +79,14 @@ def maintenance_fact(fleet: Fleet, periods: DataFrame, rates: Rates) -> DataFram
 
 
 def booked_trips(fleet: Fleet, periods: DataFrame) -> DataFrame:
-    """The trips that end in a period, on a known route, with a known driver aged 18 to 50."""
+    """The trips that end in a period, on a known route, with a known driver aged 18 to 50, and their pay."""
     return (
         ending_in(fleet.trips, periods)
         .join(fleet.routes, "route_id", "left_semi")
         .join(ledger.staff_as(fleet, "driver_id"), "driver_id")
         .withColumn("age_band", age_band(years_crossed("born_at", "ended_at"), CLOSED_BANDS))
         .where("age_band IS NOT NULL")
+        .withColumn("driver_cost", driver_cost())
     )
 
 
@@ -96,7 +97,7 @@ def trip_cells_by_price(fleet: Fleet, periods: DataFrame) -> DataFrame:
         .groupBy(*FACT_TRIP.key, "route_price")
         .agg(
             F.expr("sum(package_revenue) + route_price AS revenue"),
-            F.sum(driver_cost()).alias("driver_cost"),
+            F.sum("driver_cost").alias("driver_cost"),
             F.sum("fuel_used").alias("fuel_used"),
         )
     )

@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.age_bands import age_band
 from haulhouse.functions.costs import Rates, fuel_cost
-from haulhouse.functions.durations import years_crossed
 from haulhouse.plans import ledger
-from haulhouse.plans.star.tables import FACT_MAINTENANCE_CORRECTED
+from haulhouse.plans.star.tables import FACT_MAINTENANCE_CORRECTED, FACT_TRIP_CORRECTED
 from haulhouse.sources.fleet import Fleet
 
 
@@ -40,6 +38,12 @@ def maintenance_totals(fleet: Fleet, keys: Sequence[Column | str], rates: Rates)
     )
 
 
+def accounts(fleet: Fleet, keys: Sequence[Column | str], rates: Rates) -> DataFrame:
+    """A row of trip totals and a row with the `maintenance_cost` for each value of `keys` that has them."""
+    repairs = maintenance_totals(fleet, keys, rates).withColumnRenamed("cost", "maintenance_cost")
+    return trip_totals(fleet, keys, rates).unionByName(repairs, allowMissingColumns=True)
+
+
 def truck_downtimes(fleet: Fleet) -> DataFrame:
     """Per truck and period, the longest downtime of an order."""
     orders = ledger.downtime_per_order(ledger.staffed_tasks(fleet), ledger.placed_orders(fleet))
@@ -47,8 +51,7 @@ def truck_downtimes(fleet: Fleet) -> DataFrame:
 
 
 def trip_fact(fleet: Fleet, rates: Rates) -> DataFrame:
-    band = age_band(years_crossed("born_at", "ended_at")).alias("age_band")
-    cells = trip_totals(fleet, ["period_id", "truck_id", "route_id", band], rates)
+    cells = trip_totals(fleet, FACT_TRIP_CORRECTED.key, rates)
     return cells.join(ledger.trucks_with_brand(fleet, "left"), "truck_id")
 
 

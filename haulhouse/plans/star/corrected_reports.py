@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import STANDARD_RATES, Rates, money_sums, money_total
-from haulhouse.functions.periods import year_and_period
+from haulhouse.functions.periods import period_year, year_and_period
 from haulhouse.plans import ledger
-from haulhouse.plans.star.corrected import maintenance_totals, trip_totals, truck_downtimes
+from haulhouse.plans.star.corrected import accounts, maintenance_totals, truck_downtimes
 from haulhouse.plans.star.reports import material_totals, named, top_materials_per_workshop, top_tasks_per_model
 from haulhouse.sources.fleet import Fleet, Source
 
-ACCOUNTS = ("revenue", "driver_cost", "fuel_cost", "maintenance_cost")
-
-
-def _accounts(fleet: Fleet, keys: list[Column | str], rates: Rates) -> DataFrame:
-    """A row of trip totals and a row of maintenance totals for each value of `keys` that has them."""
-    repairs = maintenance_totals(fleet, keys, rates).withColumnRenamed("cost", "maintenance_cost")
-    return trip_totals(fleet, keys, rates).unionByName(repairs, allowMissingColumns=True)
-
 
 def report_max_downtime_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """The longest time out of service per plate, year and period."""
@@ -76,26 +68,32 @@ def report_top_materials_corrected(spark: SparkSession, source: Source) -> DataF
 def report_truck_profit_corrected(spark: SparkSession, source: Source, rates: Rates = STANDARD_RATES) -> DataFrame:
     """True profit per plate: revenue less driver, fuel and maintenance cost, each counted once."""
     fleet = Fleet.open(spark, source)
-    totals = _accounts(fleet, ["truck_id"], rates).join(fleet.trucks, "truck_id").groupBy("plate").agg(*money_sums(*ACCOUNTS))
-    return totals.withColumn("profit", money_total(F.expr("revenue - driver_cost - fuel_cost - maintenance_cost")))
+    return (
+        accounts(fleet, ["truck_id"], rates)
+        .join(fleet.trucks, "truck_id")
+        .groupBy("plate")
+        .agg(*money_sums("revenue", "driver_cost", "fuel_cost", "maintenance_cost"))
+        .withColumn("profit", money_total(F.expr("revenue - driver_cost - fuel_cost - maintenance_cost")))
+    )
 
 
 def fleet_rollup(spark: SparkSession, source: Source, rates: Rates = STANDARD_RATES) -> DataFrame:
     """Yearly revenue, cost and profit by model, with subtotals per brand and for the whole fleet."""
     fleet = Fleet.open(spark, source)
+    amounts = ("revenue", "trip_cost", "maintenance_cost")
     # A truck has one model and one brand, so from one row per truck and year no level needs a distinct count.
     per_truck = (
-        _accounts(fleet, ["truck_id", F.year("ended_at").alias("year")], rates)
+        accounts(fleet, ["truck_id", period_year(F.col("period_id")).alias("year")], rates)
         .withColumn("trip_cost", F.expr("driver_cost + fuel_cost"))
         .groupBy("truck_id", "year")
-        .agg(*money_sums("revenue", "trip_cost", "maintenance_cost"))
+        .agg(*money_sums(*amounts))
         .join(ledger.trucks_with_brand(fleet, "left"), "truck_id")
     )
     level = F.when(F.grouping("brand") == 1, "fleet").when(F.grouping("model_id") == 1, "brand").otherwise("model")
     levels = [("year", "brand", "model_id"), ("year", "brand"), ("year",)]
     return (
         per_truck.groupingSets(levels, *levels[0])
-        .agg(level.alias("level"), F.count("*").alias("trucks"), *money_sums("revenue", "trip_cost", "maintenance_cost"))
-        .select("year", "level", "brand", "model_id", "trucks", "revenue", "trip_cost", "maintenance_cost")
+        .agg(level.alias("level"), F.count("*").alias("trucks"), *money_sums(*amounts))
+        .select("year", "level", "brand", "model_id", "trucks", *amounts)
         .withColumn("profit", money_total(F.expr("revenue - trip_cost - maintenance_cost")))
     )

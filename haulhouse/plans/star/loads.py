@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +30,9 @@ class Star:
         self.fleet = fleet
         self.rates = rates
         self.layer = layer
+        self.read = cache(self._read)
 
-    def read(self, table: Table) -> DataFrame:
+    def _read(self, table: Table) -> DataFrame:
         if self.layer:
             return self.layer.read(table)
         return table.conform(next(load for load in LOADS if load.table is table).rows(self))

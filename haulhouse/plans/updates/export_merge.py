@@ -1,40 +1,40 @@
 """Merging a further export into existing operational tables, adding only what they don't know yet.
 
 Existing rows keep their ids and values and are not even copied: the additions are stored beside them, and
-`merged_fleet` reads both as one. Unlike the first normalisation, every lookup here resolves to a single row,
-so nothing is multiplied, and a trip or order whose truck, route or person is unknown goes to the quarantine.
+`merged_fleet` reads both as one. Unlike in the first normalisation, every lookup resolves to a single row, so
+nothing is multiplied, and a row whose truck, route, order or person cannot be found is quarantined, not lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import MONEY
 from haulhouse.functions.text import strip_numeric_suffix
 from haulhouse.operators.constraints import flag, flag_orphans
-from haulhouse.operators.numbering import highest_id, with_unique_ids
+from haulhouse.operators.numbering import with_unique_ids
 from haulhouse.operators.quarantine import QUARANTINE
 from haulhouse.operators.versions import distinct_versions, latest_versions
 from haulhouse.plans.loading import AUDIT, Load, run_loads
-from haulhouse.plans.updates.upserts import sightings, staff_sightings
+from haulhouse.plans.updates.sightings import sightings, staff_sightings
 from haulhouse.sources import fleet as t
 from haulhouse.sources import master as m
 from haulhouse.sources.fleet import Fleet, Source
 from haulhouse.sources.layer import Layer, WarehouseDir
-from haulhouse.sources.schema import CODE_LENGTH, Field, Table, table, text
-from haulhouse.sources.scratch import materialize
+from haulhouse.sources.schema import CODE_LENGTH, Field, Table, literal_rows, table, text
 
 ADDITIONS = "additions"
 
 # The operational tables know materials only by id. This catalogue remembers which id a code was given.
-MATERIALS = table("materials", Field("material_id", "bigint"), text("code", CODE_LENGTH), text("name"), Field("price", MONEY))
+MATERIALS = table(
+    "materials", Field("material_id", "bigint"), text("code", CODE_LENGTH), text("name"), Field("price", MONEY)
+)
 
 ROAD = {name: m.ROUTE[name] for name in ("origin_city", "destination_city", "km")}
-DEPARTURE = {**m.PLATE, "started_at": m.TRIP["started_at"], **m.DRIVER_ID}
 VISIT = {**m.PLATE, "ordered_at": m.ORDER["ordered_at"], **m.WORKSHOP_KEY}
 
 # The values by which a row is recognised as known.
@@ -47,13 +47,18 @@ IDENTITY = {
     MATERIALS: ["code"],
     t.TRUCKS: ["plate"],
     t.TASK_MATERIALS: ["task_id", "material_id"],
-    t.TRIPS: list(DEPARTURE),
+    t.TRIPS: list(m.DEPARTURE),
     t.TRIP_PACKAGES: ["trip_id", "package_type", "unit_price"],
     t.WORK_ORDERS: ["plate", "ordered_at", "workshop_id"],
     t.ORDER_TASKS: ["order_id", "task_id", "mechanic_id", "started_at"],
 }
 
 
+def _identity(of: Table) -> Column:
+    """As one struct, identities are also equal where both lack a value, such as a trip's driver."""
+    return F.struct(*IDENTITY[of])
+
+
 class _Merge:
     """The export, and the tables as they stand with the additions published so far."""
 
@@ -62,102 +67,104 @@ class _Merge:
         self.layer = layer
 
     def read(self, wanted: Table) -> DataFrame:
-        added = self.layer.read(wanted)
-        return added if wanted is MATERIALS else self.fleet.read(wanted).union(added)
+        if wanted is MATERIALS:
+            return self.layer.read(wanted)
+        given = self.fleet.read(wanted)
+        return given.union(self.layer.read(wanted)) if self.layer.parts(wanted) else given
 
     def known(self, wanted: Table) -> DataFrame:
-        """A table's rows with all of its identity. A plate may stand under two ids, so it is the plate that counts."""
+        """A table with all columns of its identity. A plate may stand under two ids, so the plate is what counts."""
         rows = self.read(wanted)
         by_plate = "plate" in IDENTITY[wanted] and wanted is not t.TRUCKS
         return rows.join(self.read(t.TRUCKS).select("truck_id", "plate"), "truck_id") if by_plate else rows
 
-    def versions(self, present: str, *groups: m.Group) -> DataFrame:
-        """The distinct, dated values of the export rows that fill the column `present`."""
-        return distinct_versions(sightings(self.fleet.master, *groups).where(f"{present} IS NOT NULL"))
-
-    def resolve(self, rows: DataFrame, parent: Table) -> DataFrame:
-        """Add the lowest id of the parent with the same identity, or else a `reason`."""
-        column = parent.id_column
-        ids = self.known(parent).groupBy(IDENTITY[parent]).agg(F.min(column).alias(column))
-        found = rows.join(materialize(ids, parent.name), IDENTITY[parent], "left")
-        return flag(found, F.when(F.col(column).isNull(), f"no match in {parent.name}"))
-
-    def additions(self, load: Load) -> DataFrame:
-        """The load's unknown rows, each in its latest valid version and with a new id, and its rejected ones."""
-        target, identity = load.table, IDENTITY[load.table]
-        versions = load.rows(self)
-        complete = [Field(name, type) for name, type in versions.dtypes if name in identity]
-        latest = latest_versions(versions, identity, [*target.fields, *complete])
-        unknown = latest.join(self.known(target), identity, "left_anti")
-        if target.id_column in identity:
-            return unknown
-        return with_unique_ids(unknown, target.id_column, above=highest_id(self._ids_in_use(target), "id"))
-
-    def _ids_in_use(self, target: Table) -> DataFrame:
-        """Dangling ids count too, or a new row might be taken for the missing parent."""
-        column = target.id_column
-        holders = [other for other in IDENTITY if column in other.columns]
-        return reduce(DataFrame.union, [self.read(holder).selectExpr(f"{column} AS id") for holder in holders])
-
+    def latest(self, target: Table, present: str, *groups: m.Group, key: list[str] | None = None) -> DataFrame:
+        """The latest valid version of each entity in the export rows that fill the column `present`."""
+        versions = distinct_versions(sightings(self.fleet.master, *groups).where(f"{present} IS NOT NULL"))
+        return latest_versions(versions, key or IDENTITY[target], target.fields)
 
-def _catalogue(present: str, *groups: m.Group) -> Callable[[_Merge], DataFrame]:
-    return lambda merge: merge.versions(present, *groups)
+    def resolve(self, rows: DataFrame, *parents: Table) -> DataFrame:
+        """Add the lowest id of each parent with the same identity, or else a `reason`."""
+        for parent in parents:
+            column = parent.id_column
+            lowest = self.known(parent).groupBy(IDENTITY[parent]).agg(F.min(column).alias(column))
+            ids = lowest.select(column, _identity(parent).alias("_known"))
+            found = rows.join(ids, _identity(parent) == F.col("_known"), "left").drop("_known")
+            rows = flag(found, F.when(F.col(column).isNull(), f"no match in {parent.name}"))
+        return rows
 
+    def require(self, rows: DataFrame, **parents: Table) -> DataFrame:
+        """Flag the staff numbers and task codes that their table lacks."""
+        for column, parent in parents.items():
+            rows = flag_orphans(rows, column, self.read(parent).select(parent.id_column))
+        return rows
 
-def _resolved(merge: _Merge, rows: DataFrame, parents: Sequence[Table]) -> DataFrame:
-    return reduce(merge.resolve, parents, rows)
+    def unknown(self, rows: DataFrame, target: Table) -> DataFrame:
+        known = self.known(target).select(_identity(target).alias("_known")).distinct()
+        return rows.join(known, _identity(target) == F.col("_known"), "left_anti")
 
 
-def _with_known(merge: _Merge, rows: DataFrame, column: str, parent: Table) -> DataFrame:
-    return flag_orphans(rows, column, merge.read(parent).select(parent.id_column))
+def _employees(merge: _Merge) -> DataFrame:
+    versions = distinct_versions(staff_sightings(merge.fleet.master))
+    return latest_versions(versions, IDENTITY[t.EMPLOYEES], t.EMPLOYEES.fields)
 
 
 def _materials(merge: _Merge) -> DataFrame:
-    return merge.versions("code", m.MATERIAL).withColumn("name", strip_numeric_suffix("name"))
+    return merge.latest(MATERIALS, "code", m.MATERIAL).withColumn("name", strip_numeric_suffix("name"))
 
 
 def _trucks(merge: _Merge) -> DataFrame:
-    return merge.resolve(merge.versions("plate", m.TRUCK, m.MODEL, m.BRAND), t.TRUCK_MODELS)
+    """The model is found first, so that a last sighting with a garbled model cannot lose the whole truck."""
+    seen = sightings(merge.fleet.master, m.TRUCK, m.MODEL, m.BRAND).where("plate IS NOT NULL")
+    return latest_versions(merge.resolve(distinct_versions(seen), t.TRUCK_MODELS), ["plate"], t.TRUCKS.fields)
 
 
 def _task_materials(merge: _Merge) -> DataFrame:
-    pairs = merge.versions("code", {"task_id": m.TASK["task_id"], "code": m.MATERIAL["code"]})
-    materials = merge.read(MATERIALS).selectExpr("code", "material_id", "price AS material_price", "int(NULL) AS quantity")
-    return _with_known(merge, pairs.join(materials, "code", "left"), "task_id", t.REPAIR_TASKS)
+    pairs = m.pick(merge.fleet.master, m.TASK_ID, code=m.MATERIAL["code"]).dropna().distinct()
+    materials = merge.read(MATERIALS).selectExpr("code", "material_id", "price AS material_price")
+    priced = pairs.join(materials, "code", "left").withColumn("quantity", F.lit(None).cast("int"))
+    flagged = flag(priced, F.when(F.col("material_id").isNull(), f"no match in {MATERIALS.name}"))
+    return merge.require(flagged, task_id=t.REPAIR_TASKS)
 
 
 def _trips(merge: _Merge) -> DataFrame:
-    trips = merge.versions("started_at", {**DEPARTURE, **m.TRIP, **ROAD, "route_price": m.ROUTE["price"]})
-    return _with_known(merge, _resolved(merge, trips, [t.ROUTES, t.TRUCKS]), "driver_id", t.EMPLOYEES)
+    trips = merge.latest(t.TRIPS, "started_at", {**m.DEPARTURE, **ROAD, **m.TRIP, "route_price": m.ROUTE["price"]})
+    return merge.require(merge.resolve(trips, t.ROUTES, t.TRUCKS), driver_id=t.EMPLOYEES)
 
 
 def _trip_packages(merge: _Merge) -> DataFrame:
-    lines = sightings(merge.fleet.master, DEPARTURE, m.PACKAGE).where("package_type IS NOT NULL")
-    totals = lines.groupBy(lines.drop("quantity").columns).agg(F.sum("quantity").alias("quantity"))
+    lines = m.pick(merge.fleet.master, m.DEPARTURE, m.PACKAGE).where("package_type IS NOT NULL")
+    totals = lines.groupBy(*m.DEPARTURE, "package_type", "unit_price").agg(F.sum("quantity").alias("quantity"))
     return merge.resolve(totals, t.TRIPS)
 
 
 def _work_orders(merge: _Merge) -> DataFrame:
-    return _resolved(merge, merge.versions("ordered_at", {**VISIT, **m.ORDER}), [t.WORKSHOPS, t.TRUCKS])
+    orders = merge.latest(t.WORK_ORDERS, "ordered_at", {**VISIT, **m.ORDER}, key=list(VISIT))
+    return merge.resolve(orders, t.WORKSHOPS, t.TRUCKS)
 
 
 def _order_tasks(merge: _Merge) -> DataFrame:
-    tasks = merge.versions("task_id", VISIT, m.EXECUTION, m.MECHANIC_ID, {"task_id": m.TASK["task_id"]})
-    tasks = _with_known(merge, _resolved(merge, tasks, [t.WORKSHOPS, t.WORK_ORDERS]), "task_id", t.REPAIR_TASKS)
-    return _with_known(merge, tasks, "mechanic_id", t.EMPLOYEES)
+    key = [*VISIT, "task_id", "mechanic_id", "started_at"]
+    tasks = merge.latest(t.ORDER_TASKS, "task_id", VISIT, m.TASK_ID, m.MECHANIC_ID, m.EXECUTION, key=key)
+    placed = merge.resolve(tasks, t.WORKSHOPS, t.WORK_ORDERS)
+    return merge.require(placed, task_id=t.REPAIR_TASKS, mechanic_id=t.EMPLOYEES)
 
 
-def _load(target: Table, versions: Callable[[_Merge], DataFrame], *also_needs: Table) -> Load:
+def _load(target: Table, candidates: Callable[[_Merge], DataFrame], *also_needs: Table) -> Load:
     parents = [*(link.parent for link in target.links), *also_needs]
-    return Load(target.name, target, versions, needs=tuple(parent.name for parent in parents))
+    return Load(target.name, target, candidates, needs=tuple(parent.name for parent in parents))
+
+
+def _catalogue(target: Table, present: str, *groups: m.Group) -> Load:
+    return _load(target, lambda merge: merge.latest(target, present, *groups))
 
 
 LOADS = (
-    _load(t.TRUCK_MODELS, _catalogue("name", m.MODEL, m.BRAND)),
-    _load(t.ROUTES, _catalogue("origin_city", m.ROUTE)),
-    _load(t.WORKSHOPS, _catalogue("email", m.WORKSHOP)),
-    _load(t.REPAIR_TASKS, _catalogue("task_id", m.TASK)),
-    _load(t.EMPLOYEES, lambda merge: distinct_versions(staff_sightings(merge.fleet.master))),
+    _catalogue(t.TRUCK_MODELS, "name", m.MODEL, m.BRAND),
+    _catalogue(t.ROUTES, "origin_city", m.ROUTE),
+    _catalogue(t.WORKSHOPS, "email", m.WORKSHOP),
+    _catalogue(t.REPAIR_TASKS, "task_id", m.TASK),
+    _load(t.EMPLOYEES, _employees),
     _load(MATERIALS, _materials),
     _load(t.TRUCKS, _trucks),
     _load(t.TASK_MATERIALS, _task_materials, MATERIALS),
@@ -176,13 +183,17 @@ def merge_master_into_tables(spark: SparkSession, source: Source, warehouse_dir:
     fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, ADDITIONS)
     fleet.verify(m.MASTER)
     merge = _Merge(fleet, layer)
-    sizes = [
-        merge.read(load.table).selectExpr(f"'{load.name}' AS load_name", "count(*) AS existing_rows") for load in LOADS
-    ]
+    sizes, highest_ids = _take_stock(merge)
+
+    def additions(load: Load) -> DataFrame:
+        rows, id_column = merge.unknown(load.rows(merge), load.table), load.table.id_column
+        return rows if id_column in rows.columns else with_unique_ids(rows, id_column, highest_ids.get(load.name, 0))
+
     layer.publish(drop=layer.parts(AUDIT, QUARANTINE))
-    run_loads(layer, LOADS, merge.additions, strict=False)
+    run_loads(layer, LOADS, additions, strict=False)
+    before = [(load.name, sizes.get(load.name, 0)) for load in LOADS]
     return (
-        reduce(DataFrame.union, sizes)
+        literal_rows(spark, before, "load_name string, existing_rows bigint")
         .join(layer.read(AUDIT), "load_name")
         .selectExpr(
             "load_name AS table_name",
@@ -194,6 +205,19 @@ def merge_master_into_tables(spark: SparkSession, source: Source, warehouse_dir:
     )
 
 
+def _take_stock(merge: _Merge) -> tuple[dict[str, int], dict[str, int]]:
+    """Each table's rows and highest id. Dangling ids count too, or a new row might pass for the missing parent."""
+    mentions = []
+    for holder in IDENTITY:
+        ids = [(holder, holder.id_column), *((link.parent, link.name) for link in holder.links)]
+        if holder is t.TASK_MATERIALS:
+            ids.append((MATERIALS, "material_id"))
+        cells = ", ".join(f"'{owner.name}', {column}, {owner is holder}" for owner, column in ids)
+        mentions.append(merge.read(holder).selectExpr(f"stack({len(ids)}, {cells}) AS (name, id, is_row)"))
+    stock = reduce(DataFrame.union, mentions).groupBy("name").agg(F.count_if("is_row"), F.max("id")).collect()
+    return {name: size for name, size, _ in stock}, {name: highest or 0 for name, _, highest in stock}
+
+
 def merged_fleet(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir) -> Fleet:
     """The given tables together with everything merged into them, as input for any other job."""
     return Fleet(_Merge(Fleet.open(spark, source), Layer(spark, warehouse_dir, ADDITIONS)).read)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from haulhouse.functions.costs import MONEY_TOTAL, STANDARD_RATES, Rates
 from haulhouse.functions.periods import in_periods, with_calendar
 from haulhouse.operators.merging import merge_into, totals_of
+from haulhouse.operators.numbering import highest_id
 from haulhouse.plans import ledger
 from haulhouse.plans.star import corrected
 from haulhouse.plans.star.tables import FACT_MAINTENANCE_CORRECTED
 from haulhouse.sources.fleet import Fleet, Source
-from haulhouse.sources.layer import Layer, WarehouseDir
+from haulhouse.sources.layer import Layer, Part, WarehouseDir
 from haulhouse.sources.schema import Field, table
 
 MAINTENANCE_PERIODS = "maintenance_periods"
@@ -30,9 +31,10 @@ TRIP_TOTALS = table(
 )
 
 
-def _unmerged(rows: DataFrame, layer: Layer) -> DataFrame:
-    merged_up_to = layer.marks.get("last_trip_id")
-    return rows if merged_up_to is None else rows.where(F.col("trip_id") > merged_up_to)
+def _after_mark(rows: DataFrame, id_column: str, layer: Layer) -> DataFrame:
+    """The rows beyond the id that the layer has noted as `last_<id_column>`."""
+    reached = layer.marks.get(f"last_{id_column}")
+    return rows if reached is None else rows.where(F.col(id_column) > reached)
 
 
 def merge_trip_batch(fleet: Fleet, layer: Layer, last_trip_id: int, rates: Rates = STANDARD_RATES) -> None:
@@ -45,8 +47,8 @@ def merge_trip_batch(fleet: Fleet, layer: Layer, last_trip_id: int, rates: Rates
         return
     delivered = F.col("trip_id") <= last_trip_id
     batch = fleet.replacing(
-        trips=_unmerged(fleet.trips, layer).where(delivered),
-        trip_packages=_unmerged(fleet.trip_packages, layer).where(delivered),
+        trips=_after_mark(fleet.trips, "trip_id", layer).where(delivered),
+        trip_packages=_after_mark(fleet.trip_packages, "trip_id", layer).where(delivered),
     )
     cells = corrected.trip_totals(batch, TRIP_TOTALS.key, rates).join(fleet.trucks, "truck_id", "left_semi")
     change = merge_into(layer, TRIP_TOTALS, cells, F.col("period_id"), totals_of(TRIP_TOTALS))
@@ -65,37 +67,54 @@ def merge_trip_fact(
     The backlog is taken in `batches` of about equal size, so that a restart loses at most one of them.
     """
     fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, TRIP_TOTALS.name)
-    shares = [batch / batches for batch in range(1, batches + 1)]
-    cuts, highest = _unmerged(fleet.trips, layer).agg(F.percentile_approx("trip_id", shares, 100), F.max("trip_id")).first()
+    quantiles = F.percentile_approx("trip_id", [batch / batches for batch in range(1, batches + 1)], 100 * batches)
+    cuts, highest = _after_mark(fleet.trips, "trip_id", layer).agg(quantiles, F.max("trip_id")).first()
     if cuts:
         for cut in [*cuts[:-1], highest]:
             merge_trip_batch(fleet, layer, min(cut, highest), rates)
     return with_calendar(layer.read(TRIP_TOTALS))
 
 
-def store_maintenance_periods(fleet: Fleet, layer: Layer, rates: Rates = STANDARD_RATES) -> None:
+def store_maintenance_periods(fleet: Fleet, layer: Layer, rates: Rates = STANDARD_RATES, **marks: int) -> None:
     """Build the whole corrected maintenance fact, as the start for later refreshes."""
-    fact = FACT_MAINTENANCE_CORRECTED
-    staged = layer.stage_by(fact, fact.conform(corrected.maintenance_fact(fleet, rates)), F.col("period_id"))
-    layer.publish(staged, layer.parts(fact))
+    layer.publish(_stage_periods(fleet, layer, rates), layer.parts(FACT_MAINTENANCE_CORRECTED), **marks)
 
 
-def refresh_touched_periods(fleet: Fleet, layer: Layer, arrived: DataFrame, rates: Rates = STANDARD_RATES) -> DataFrame:
+def refresh_touched_periods(
+    fleet: Fleet, layer: Layer, arrived: DataFrame, rates: Rates = STANDARD_RATES, **marks: int
+) -> DataFrame:
     """Rebuild the periods in which newly `arrived` order tasks count, and summarise every stored period.
 
     A downtime spans all of an order's tasks and cannot be added to, so a touched period is recomputed from
     `fleet.order_tasks`, which must include the arrivals. The files of the other periods stay as they are.
     """
-    fact = FACT_MAINTENANCE_CORRECTED
     counted = ledger.executions_on_known_trucks(fleet.replacing(order_tasks=arrived))
     touched = [period_id for (period_id,) in counted.select("period_id").distinct().collect()]
-    if touched:
-        affected = fleet.replacing(order_tasks=fleet.order_tasks.where(in_periods("ended_at", touched)))
-        staged = layer.stage_by(fact, fact.conform(corrected.maintenance_fact(affected, rates)), F.col("period_id"))
-        layer.publish(staged, [part for part in layer.parts(fact) if int(part.name) in touched])
-    summary = layer.read(fact).groupBy("period_id").agg(
-        F.count("*").alias("cells"),
-        F.sum("execution_count").alias("execution_count"),
-        F.max("downtime_days").alias("max_downtime_days"),
+    affected = fleet.replacing(order_tasks=fleet.order_tasks.where(in_periods("ended_at", touched)))
+    outdated = [part for part in layer.parts(FACT_MAINTENANCE_CORRECTED) if int(part.name) in touched]
+    layer.publish(_stage_periods(affected, layer, rates) if touched else [], outdated, **marks)
+    return with_calendar(
+        layer.read(FACT_MAINTENANCE_CORRECTED)
+        .groupBy("period_id")
+        .agg(
+            F.count("*").alias("cells"),
+            F.sum("execution_count").alias("execution_count"),
+            F.max("downtime_days").alias("max_downtime_days"),
+        )
+        .withColumn("rebuilt", F.col("period_id").isin(touched))
     )
-    return with_calendar(summary.withColumn("rebuilt", F.col("period_id").isin(touched)))
+
+
+def refresh_maintenance_fact(
+    spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None, rates: Rates = STANDARD_RATES
+) -> DataFrame:
+    """Refresh the periods touched by the order tasks entered since the last run, and summarise every period."""
+    fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, MAINTENANCE_PERIODS)
+    arrived = _after_mark(fleet.order_tasks, "order_task_id", layer)
+    reached = highest_id(fleet.order_tasks, "order_task_id")
+    return refresh_touched_periods(fleet, layer, arrived, rates, last_order_task_id=reached)
+
+
+def _stage_periods(fleet: Fleet, layer: Layer, rates: Rates) -> list[Part]:
+    rows = FACT_MAINTENANCE_CORRECTED.conform(corrected.maintenance_fact(fleet, rates))
+    return layer.stage_by(FACT_MAINTENANCE_CORRECTED, rows, F.col("period_id"))

@@ -5,101 +5,56 @@ The first upsert starts from the given table and leaves it alone; later ones con
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulhouse.operators.constraints import accepted
 from haulhouse.operators.numbering import highest_id, with_unique_ids
-from haulhouse.operators.quarantine import QUARANTINE, stage_sorted
-from haulhouse.operators.versions import DATED_AT, distinct_versions, latest_versions
+from haulhouse.operators.quarantine import QUARANTINE, stage_rejected
+from haulhouse.operators.versions import ACTION, DATED_AT, distinct_versions, latest_versions, upsert
+from haulhouse.plans.updates.sightings import sightings, staff_sightings
 from haulhouse.sources import master as m
 from haulhouse.sources.fleet import EMPLOYEES, TRUCKS, Fleet, Source
 from haulhouse.sources.layer import Layer, WarehouseDir
 from haulhouse.sources.schema import TIME, Field, Table, optional
-
-ACTION = Field("action", "string")
-
-
-def upsert(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Overwrite every target row whose `key` is incoming, add the other incoming rows, and note the `action`.
-
-    `incoming` has one row per key, and may lack columns: those keep their value, or are null on a new row.
-    """
-    values = [column for column in incoming.columns if column != key]
-    both = target.withColumn("_old", F.struct(*values)).join(incoming.select(key, F.struct(*values).alias("_new")), key, "full")
-    action = "CASE WHEN _old IS NULL THEN 'inserted' WHEN _new <> _old THEN 'updated' ELSE 'unchanged' END"
-    merged = [f"coalesce(_new, _old).{name} AS {name}" if name in values else name for name in target.columns]
-    return both.selectExpr(*merged, f"{action} AS {ACTION.name}")
+from haulhouse.sources.scratch import materialize
 
 
 def upsert_employees(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
     """Upsert drivers and mechanics by staff number, dated by their trips and orders. Nobody is deleted."""
-    fleet = Fleet.open(spark, source)
-    return _store(
-        Layer(spark, warehouse_dir, "upserted_employees"),
-        fleet,
-        EMPLOYEES,
-        distinct_versions(staff_sightings(fleet.master)),
-        key="employee_id",
-        finish=lambda merged, _: merged,
-    )
+    fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, "upserted_employees")
+    versions = _latest(distinct_versions(staff_sightings(fleet.master)), EMPLOYEES, "employee_id")
+    merged = upsert(_current(fleet, layer, EMPLOYEES), accepted(versions).drop(DATED_AT), "employee_id")
+    return _publish(layer, EMPLOYEES, merged, versions)
 
 
 def upsert_trucks(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
     """Upsert trucks by plate, keeping existing ids and issuing new ones above the highest."""
-    fleet = Fleet.open(spark, source)
+    fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, "upserted_trucks")
     models = fleet.truck_models.groupBy(*m.MODEL).agg(F.min("model_id").alias("model_id"))
-    versions = distinct_versions(sightings(fleet.master, m.TRUCK, m.MODEL)).join(models, list(m.MODEL), "left")
-    return _store(
-        Layer(spark, warehouse_dir, "upserted_trucks"),
-        fleet,
-        TRUCKS,
-        versions.select(*m.TRUCK, "model_id", DATED_AT),
-        key="plate",
-        finish=_with_truck_ids,
+    seen = distinct_versions(sightings(fleet.master, m.TRUCK, m.MODEL)).join(models, list(m.MODEL), "left")
+    versions = _latest(seen.drop(*m.MODEL), TRUCKS, "plate")
+    trucks = _current(fleet, layer, TRUCKS)
+    merged = upsert(trucks, accepted(versions).drop(DATED_AT), "plate")
+    numbered = with_unique_ids(merged, "new_id", above=highest_id(trucks, "truck_id")).selectExpr(
+        "coalesce(truck_id, new_id) AS truck_id", "truck_id AS old_truck_id", *m.TRUCK, "model_id", ACTION
     )
+    return _publish(layer, TRUCKS, numbered, versions)
 
 
-def sightings(master: DataFrame, *groups: m.Group) -> DataFrame:
-    """Column groups of the export, dated by the row's trip or else by its work order."""
-    picked = m.pick(master, *groups, _trip=m.TRIP["started_at"], _order=m.ORDER["ordered_at"])
-    return picked.withColumn(DATED_AT, F.coalesce("_trip", "_order")).drop("_trip", "_order")
-
-
-def staff_sightings(master: DataFrame) -> DataFrame:
-    """The export's drivers dated by their trips, and its mechanics by their orders."""
-    dates = {m.DRIVER_TYPE: m.TRIP["started_at"], m.MECHANIC_TYPE: m.ORDER["ordered_at"]}
-    roles = [
-        m.pick(master, person, dated_at=dates[role]).withColumn("employee_type", F.lit(role))
-        for role, person in m.ROLES.items()
-    ]
-    return reduce(DataFrame.union, roles).where("employee_id IS NOT NULL")
+def _latest(versions: DataFrame, table: Table, key: str) -> DataFrame:
+    return materialize(latest_versions(versions, [key], [*table.fields, Field(DATED_AT, TIME)]), "versions")
 
 
-def _with_truck_ids(merged: DataFrame, target: DataFrame) -> DataFrame:
-    numbered = with_unique_ids(merged, "new_id", above=highest_id(target, "truck_id"))
-    ids = "coalesce(truck_id, new_id) AS truck_id", "truck_id AS old_truck_id"
-    return numbered.selectExpr(*ids, *m.TRUCK, "model_id", ACTION.name)
+def _current(fleet: Fleet, layer: Layer, table: Table) -> DataFrame:
+    return layer.read(table) if layer.parts(table) else fleet.read(table)
 
 
-def _store(
-    layer: Layer,
-    fleet: Fleet,
-    table: Table,
-    versions: DataFrame,
-    key: str,
-    finish: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
+def _publish(layer: Layer, table: Table, merged: DataFrame, versions: DataFrame) -> DataFrame:
     """Publish the merged table and the rejected versions together, and return the rows with their action."""
-    incoming = Table("incoming", tuple(field for field in table.fields if field.name in versions.columns))
-    flagged = latest_versions(versions, [key], [*incoming.fields, Field(DATED_AT, TIME)])
-    winners = stage_sorted(layer, table.name, incoming, flagged)
-    target = layer.read(table) if layer.parts(table) else fleet.read(table)
-    merged = finish(upsert(target, layer.read(incoming, winners.accepted), key), target)
-    layer.publish([layer.stage(table, merged), *winners.rejected], layer.parts(table, QUARANTINE))
-    layer.discard(winners.accepted)
+    staged = [layer.stage(table, merged), *stage_rejected(layer, table.name, versions)]
+    layer.publish(staged, layer.parts(table, QUARANTINE))
     # The files also hold what this run did to each row, which is not among the table's own columns.
     return layer.read(replace(table, fields=tuple(optional(*column) for column in merged.dtypes)))

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import money_total
+from haulhouse.functions.sketches import fingerprint
 from haulhouse.functions.text import fold_spelling, strip_numeric_suffix
+from haulhouse.operators.constraints import too_long
 from haulhouse.sources import master as m
 from haulhouse.sources.fleet import Fleet, Source
 from haulhouse.sources.schema import Field, literal_rows
@@ -24,7 +26,7 @@ LOOKUPS = {
     "truck": (m.TRUCK, ["plate"]),
     "package_type": (m.PACKAGE_TYPE, ["name"]),
     "material": (m.MATERIAL, ["code"]),
-    "task": ({"name": m.TASK["name"], "task_id": m.TASK["task_id"]}, ["name"]),
+    "task": ({"name": m.TASK["name"], **m.TASK_ID}, ["name"]),
     "workshop": (m.WORKSHOP, ["email", "address"]),
     "work_order": ({**m.ORDER, **m.PLATE, **m.WORKSHOP_KEY}, ["ordered_at", "plate"]),
 }
@@ -66,10 +68,10 @@ def _group_of(field: Field) -> str:
 
 def _column_counts(field: Field, group_rows: str) -> str:
     name = field.name
-    too_long = f"count_if(length({name}) > {field.max_length})" if field.max_length else "0L"
+    over_long = f"count_if({too_long(field)})" if field.max_length else "0L"
     # Fuel is the one value that is stored in a narrower type than it is exported in.
     unfit = f"count_if(NOT {name} <=> try_cast({name} AS int))" if field is m.TRIP["fuel_used"] else "0L"
-    return f"'{name}', {group_rows}, {group_rows} - count({name}), {too_long}, {unfit}"
+    return f"'{name}', {group_rows}, {group_rows} - count({name}), {over_long}, {unfit}"
 
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -120,14 +122,17 @@ def check_lookup_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_repeated_rows(spark: SparkSession, source: Source) -> DataFrame:
-    """Count wholly repeated rows by kind, and the revenue that the package load would book for them again."""
+    """Count wholly repeated rows by kind, and the revenue that the package load would book for them again.
+
+    Rows are compared by fingerprint, which shuffles about a tenth of what their 58 values would.
+    """
     kind = F.when(F.col("viaje_fecha_inicio").isNotNull(), "trip")
     kind = kind.when(F.col("orden_trabajo_fecha").isNotNull(), "maintenance").otherwise("other")
     return (
         Fleet.open(spark, source)
-        .master.groupBy(m.MASTER.columns)
+        .master.groupBy(*fingerprint(m.MASTER.columns), kind.alias("kind"), "paquete_precio", "paquete_cantidad")
         .agg(F.count("*").alias("copies"))
-        .groupBy(kind.alias("kind"))
+        .groupBy("kind")
         .agg(
             F.expr("sum(copies) AS row_count"),
             F.expr("sum(copies - 1) AS surplus_rows"),

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from haulhouse.functions.sketches import distinct_estimate, distinct_sketch
 from haulhouse.sources.fleet import Fleet, Source
 from haulhouse.sources.master import MASTER
-
-# 2^14 registers give a standard error of 0.8%.
-HLL_PRECISION = 14
+from haulhouse.sources.schema import literal_rows
 
 # The values that the loads join and group on.
 KEY_COLUMNS = (
@@ -25,32 +24,43 @@ KEY_COLUMNS = (
 # With this many counters a count is off by under 0.05% of the rows sketched.
 TRACKED_KEYS = 6000
 HOT_SHARE = 0.015
+SKETCHES_PER_MERGE = 512
 
 
 def approx_master_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each column's filled rows and its distinct values to within a few percent, for sizing the loads."""
-    profiles = []
-    for name in MASTER.columns:
-        # The sketch takes neither times nor decimals, and would skip empty text, so it is given hashes.
-        sketch = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {HLL_PRECISION})"
-        profiles.append(f"'{name}', count({name}), least(count({name}), hll_sketch_estimate({sketch}))")
-    stacked = f"stack({len(profiles)}, {', '.join(profiles)}) AS (column_name, filled_rows, distinct_estimate)"
-    return Fleet.open(spark, source).master.selectExpr(stacked)
+    # The sketch takes neither times nor decimals, and would skip empty text, so it is given hashes.
+    hashes = ", ".join(f"IF({name} IS NULL, NULL, xxhash64({name}))" for name in MASTER.columns)
+    cells = Fleet.open(spark, source).master.selectExpr(f"posexplode(array({hashes})) AS (position, value)")
+    columns = literal_rows(spark, enumerate(MASTER.columns), "position int, column_name string")
+    return (
+        _by_scan_tasks(cells, "position")
+        .agg(F.count("*").alias("filled_rows"), distinct_sketch("value").alias("sketch"))
+        .groupBy("position")
+        .agg(F.sum("filled_rows").alias("filled_rows"), distinct_estimate("sketch").alias("estimate"))
+        .join(columns, "position", "right")
+        .fillna(0)
+        .selectExpr("column_name", "filled_rows", "least(estimate, filled_rows) AS distinct_estimate")
+    )
 
 
 def approx_hot_keys(spark: SparkSession, source: Source, hot_share: float = HOT_SHARE) -> DataFrame:
     """The plates, staff numbers, workshops and other lookup values in about `hot_share` of a column or more."""
-    values = (
-        Fleet.open(spark, source)
-        .master.selectExpr(*(f"string({name}) AS {name}" for name in KEY_COLUMNS))
-        .unpivot([], list(KEY_COLUMNS), "column_name", "value")
-        .where("value IS NOT NULL")
-    )
-    most_frequent = F.expr(f"approx_top_k(value, {int(1 / hot_share) + 1}, {TRACKED_KEYS})")
+    keys = Fleet.open(spark, source).master.selectExpr(*(f"string({name}) AS {name}" for name in KEY_COLUMNS))
+    sketch = f"approx_top_k_accumulate(value, {TRACKED_KEYS}) AS sketch"
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_KEYS}), {int(1 / hot_share) + 1})"
     return (
-        values.groupBy("column_name")
-        .agg(F.count("*").alias("filled_rows"), most_frequent.alias("frequent"))
+        _by_scan_tasks(keys.unpivot([], keys.columns, "column_name", "value"), "column_name")
+        .agg(F.count("*").alias("filled_rows"), F.expr(sketch))
+        .groupBy("column_name")
+        .agg(F.sum("filled_rows").alias("filled_rows"), F.expr(frequent).alias("frequent"))
         .selectExpr("column_name", "filled_rows", "inline(frequent) AS (key_value, row_estimate)")
         .where(F.col("row_estimate") >= F.col("filled_rows") * hot_share)
         .select("column_name", "key_value", "filled_rows", "row_estimate")
     )
+
+
+def _by_scan_tasks(cells: DataFrame, column: str) -> GroupedData:
+    """Group filled cells for a first merge. Every scan task makes a sketch per column, too many for one task."""
+    neighbours = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+    return cells.where("value IS NOT NULL").withColumn("neighbours", neighbours).groupBy(column, "neighbours")

@@ -8,11 +8,24 @@ from pyspark.sql import functions as F
 from haulhouse.functions.age_bands import CLOSED_BANDS, age_band
 from haulhouse.functions.durations import years_crossed
 from haulhouse.functions.periods import period_of
+from haulhouse.operators.quarantine import QUARANTINE
 from haulhouse.plans import ledger
 from haulhouse.plans.normalize.extracts import load_trip_package
+from haulhouse.plans.normalize.job import NORMALIZED, normalize
 from haulhouse.plans.star.booked import branded_trucks, periods_with_trips
 from haulhouse.sources import master as m
 from haulhouse.sources.fleet import Fleet, Source
+from haulhouse.sources.layer import Layer, WarehouseDir
+
+
+def load_rejections(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
+    """Count the rows that the normalisation quarantined per load and reason, with one of them as an example.
+
+    Only the loads that the warehouse has not finished yet are run.
+    """
+    layer = normalize(Fleet.open(spark, source), Layer(spark, warehouse_dir, NORMALIZED), resume=True)
+    reasons = layer.read(QUARANTINE).groupBy("load_name", "reason")
+    return reasons.agg(F.count("*").alias("row_count"), F.min("record").alias("example"))
 
 
 def reconcile_package_quantity(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A job runs far more than the 100 stages whose compiled code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Sketches are kept per route and year, far more than the 128 groups after which Spark starts sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Recording a Python call site for every column expression takes longer than planning the query.

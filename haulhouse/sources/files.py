@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Readers learn of finished output from a manifest or from the job itself, so a marker file is a wasted request.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A directory on shared storage. All names are relative to it."""
@@ -15,7 +18,7 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._store = self._hadoop_path(self.path).getFileSystem(settings)
-        self._issued: set[str] = set()
+        self._own: set[str] = set()
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -46,17 +49,21 @@ class Folder:
         if self._store.exists(target) or not self._store.rename(draft, target):
             self._store.delete(draft, False)
             raise FileExistsError(self.path_of(name))
+        self._own.add(name)
 
     def fresh_name(self, prefix: str) -> str:
         """A name for a new subdirectory that no other run can have used."""
         name = f"{prefix}{uuid4().hex}"
-        self._issued.add(name)
+        self._own.add(name)
         return name
 
     def remove_own(self, name: str) -> None:
-        """Remove a directory named by `fresh_name`, or a child of one. Anything else is left alone."""
-        if name in self._issued or name.rpartition("/")[0] in self._issued:
+        """Remove what this object created or named, or a child of that. Anything else is left alone."""
+        parent = name.rpartition("/")[0]
+        if name in self._own or parent in self._own:
             self._store.delete(self._locate(name), True)
+        if parent in self._own and not self.list(parent):
+            self._store.delete(self._locate(parent), True)
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path_of(name))

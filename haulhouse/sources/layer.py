@@ -17,7 +17,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from haulhouse.sources.files import Folder
+from haulhouse.sources.files import WRITE_OPTIONS, Folder
 from haulhouse.sources.schema import Table, literal_rows
 from haulhouse.sources.scratch import scratch_path
 
@@ -49,14 +49,14 @@ class Layer:
         self.folder = Folder(spark, f"{warehouse_dir or scratch_path(spark, 'warehouse')}/{name}")
         self.marks: dict[str, Any] = {}
         self._parts: list[Part] = []
-        self._version = 0
+        self.version = 0
         self._grace_seconds = grace_seconds
-        self._replaced: deque[tuple[float, Part]] = deque()
+        self._replaced: deque[tuple[float, str]] = deque()
         self._lock = Lock()
         manifests = [file for file in self.folder.list(MANIFESTS) if file.endswith(".json")]
         if manifests:
             manifest = json.loads(self.folder.read_text(f"{MANIFESTS}/{manifests[-1]}"))
-            self._version, self.marks = manifest["version"], manifest["marks"]
+            self.version, self.marks = manifest["version"], manifest["marks"]
             self._parts = [Part(**part) for part in manifest["parts"]]
 
     def parts(self, *tables: Table) -> list[Part]:
@@ -75,14 +75,18 @@ class Layer:
     def stage(self, table: Table, rows: DataFrame, name: str = "all") -> Part:
         """Write rows as one part that no reader sees yet."""
         directory = self.folder.fresh_name(f"{table.name}/")
-        rows.write.save(self.folder.path_of(directory), format=table.format)
+        rows.write.save(self.folder.path_of(directory), format=table.format, **WRITE_OPTIONS)
         return Part(table.name, name, directory)
 
-    def stage_by(self, table: Table, rows: DataFrame, partition: Column) -> list[Part]:
-        """Like `stage`, in one pass, with a part for each value of an integer or boolean expression."""
+    def stage_by(self, table: Table, rows: DataFrame, partition: Column, gather: bool = False) -> list[Part]:
+        """Like `stage`, in one pass, with a part for each value of an integer or boolean expression.
+
+        Every task leaves a file in every part, unless a further shuffle is spent to `gather` full-sized ones.
+        """
         directory = self.folder.fresh_name(f"{table.name}/")
-        writer = rows.withColumn(PART_COLUMN, partition).write.partitionBy(PART_COLUMN)
-        writer.save(self.folder.path_of(directory), format=table.format)
+        placed = rows.withColumn(PART_COLUMN, partition)
+        writer = (placed.hint("rebalance", PART_COLUMN) if gather else placed).write.partitionBy(PART_COLUMN)
+        writer.save(self.folder.path_of(directory), format=table.format, **WRITE_OPTIONS)
         children = [child for child in self.folder.list(directory) if child.startswith(f"{PART_COLUMN}=")]
         if not children:
             self.folder.remove_own(directory)
@@ -99,13 +103,11 @@ class Layer:
         with self._lock:
             dropped = set(drop)
             parts = [part for part in self._parts if part not in dropped] + list(add)
-            version, marks = self._version + 1, {**self.marks, **marks}
+            version, marks = self.version + 1, {**self.marks, **marks}
             manifest = {"version": version, "marks": marks, "parts": [part._asdict() for part in parts]}
-            self.folder.create_text(f"{MANIFESTS}/{version:010d}.json", json.dumps(manifest, indent=1))
-            self._version, self.marks, self._parts = version, marks, parts
-            self._replaced.extend((time.monotonic(), part) for part in dropped)
-            while self._replaced and time.monotonic() - self._replaced[0][0] >= self._grace_seconds:
-                self.discard([self._replaced.popleft()[1]])
+            self.folder.create_text(_manifest_name(version), json.dumps(manifest, indent=1))
+            self.version, self.marks, self._parts = version, marks, parts
+            self._retire([_manifest_name(version - 1), *(part.directory for part in dropped)])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish `rows` as the whole of a table, and read them back."""
@@ -123,3 +125,14 @@ class Layer:
         tables = [name for name in self.folder.list() if not name.startswith(("_", "."))]
         written = [f"{name}/{child}" for name in tables for child in self.folder.list(name)]
         return [self.folder.path_of(directory) for directory in written if directory not in in_use]
+
+    def _retire(self, names: Iterable[str]) -> None:
+        """Keep a long-running writer from filling the store with what it has itself replaced."""
+        now = time.monotonic()
+        self._replaced.extend((now, name) for name in names)
+        while self._replaced and now - self._replaced[0][0] >= self._grace_seconds:
+            self.folder.remove_own(self._replaced.popleft()[1])
+
+
+def _manifest_name(version: int) -> str:
+    return f"{MANIFESTS}/{version:010d}.json"

@@ -111,10 +111,12 @@ _GROUPS = (
 )
 MASTER = table("fleet_master", *(field for group in _GROUPS for field in group.values()), key_width=0)
 
-# The columns by which a row names its truck, its people, its workshop and its package.
+# The columns by which a row names its truck, people, trip, workshop, task and package.
 PLATE = {"plate": TRUCK["plate"]}
 DRIVER_ID = {"driver_id": DRIVER["employee_id"]}
 MECHANIC_ID = {"mechanic_id": MECHANIC["employee_id"]}
+DEPARTURE = {**PLATE, "started_at": TRIP["started_at"], **DRIVER_ID}
+TASK_ID = {"task_id": TASK["task_id"]}
 WORKSHOP_KEY = {"email": WORKSHOP["email"], "address": WORKSHOP["address"]}
 PACKAGE = {"package_type": PACKAGE_TYPE["name"], "unit_price": PACKAGE_TYPE["price"], **PACKAGE_LINE}
 

@@ -7,24 +7,44 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from haulhouse.sources.files import WRITE_OPTIONS, Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The directory that this process has made for each Spark application in each shared folder.
+_workspaces: dict[tuple[str, str], tuple[Folder, str]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder.rstrip("/")
+        return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="haulhouse-"))
     return context.getCheckpointDir()
 
 
+def _workspace(spark: SparkSession) -> tuple[Folder, str]:
+    application, path = place = spark.sparkContext.applicationId, shared_folder(spark)
+    if place not in _workspaces:
+        folder = Folder(spark, path)
+        _workspaces.setdefault(place, (folder, folder.fresh_name(f"haulhouse-{application}-")))
+    return _workspaces[place]
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path. All of an application's lie in one directory, to be dropped once it has ended."""
-    return f"{shared_folder(spark)}/haulhouse-{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
+    """An unused path in the shared folder."""
+    folder, workspace = _workspace(spark)
+    return folder.path_of(f"{workspace}/{purpose}-{uuid4().hex}")
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Delete this process's intermediate results. DataFrames returned earlier may not be used afterwards."""
+    folder, workspace = _workspace(spark)
+    folder.remove_own(workspace)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -34,7 +54,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     true size, neither of which a plain checkpoint offers.
     """
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.functions.costs import MONEY_TOTAL, task_days
 from haulhouse.functions.periods import period_of
-from haulhouse.operators.constraints import REASON, flag_broken_fields
+from haulhouse.operators.constraints import accepted, flag_broken_fields
 from haulhouse.operators.merging import Change, append_unseen, merge_into, totals_of
 from haulhouse.operators.quarantine import stage_rejected
 from haulhouse.sources import master as m
@@ -48,8 +48,8 @@ def stream_master_trips(
     layer = Layer(spark, warehouse_dir, EXPORTED_TRIPS.name)
     lines = m.pick(arriving(spark, data_dir, m.MASTER, pace), m.PLATE, m.TRIP, m.DRIVER_ID, m.PACKAGE)
 
-    def upsert(accepted: DataFrame) -> Change:
-        amounts = accepted.selectExpr(
+    def upsert(complete: DataFrame) -> Change:
+        amounts = complete.selectExpr(
             *EXPORTED_TRIPS.key,
             "ended_at",
             "1 AS source_rows",
@@ -67,11 +67,12 @@ def stream_master_tasks(
 ) -> DataFrame:
     """Append each task execution once, however many material rows repeat it. Incomplete ones are quarantined."""
     layer = Layer(spark, warehouse_dir, EXPORTED_EXECUTIONS.name)
-    order_and_task = {"ordered_at": m.ORDER["ordered_at"], "task_id": m.TASK["task_id"]}
-    rows = m.pick(arriving(spark, data_dir, m.MASTER, pace), m.PLATE, order_and_task, m.MECHANIC_ID, m.EXECUTION)
+    master = arriving(spark, data_dir, m.MASTER, pace)
+    rows = m.pick(master, m.PLATE, m.TASK_ID, m.MECHANIC_ID, m.EXECUTION, ordered_at=m.ORDER["ordered_at"])
 
-    def append(accepted: DataFrame) -> Change:
-        return append_unseen(layer, EXPORTED_EXECUTIONS, accepted.withColumn("days", task_days()), period_of("ordered_at"))
+    def append(complete: DataFrame) -> Change:
+        executions = complete.withColumn("days", task_days())
+        return append_unseen(layer, EXPORTED_EXECUTIONS, executions, period_of("ordered_at"))
 
     return _ingest(rows.where("task_id IS NOT NULL"), layer, EXPORTED_EXECUTIONS, append, pace)
 
@@ -83,7 +84,7 @@ def _ingest(
 
     def absorb(batch: DataFrame) -> Change:
         flagged = flag_broken_fields(batch, target.fields[: target.key_width])
-        change = store(flagged.where(f"{REASON} IS NULL"))
+        change = store(accepted(flagged))
         return Change(change.add + stage_rejected(layer, target.name, flagged), change.drop)
 
     follow(stream, layer, absorb, pace)

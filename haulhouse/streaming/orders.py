@@ -85,7 +85,9 @@ def stream_order_progress(
     Both streams fill their own columns of one row per order, so no task has to be held back for a join.
     """
     layer = Layer(spark, warehouse_dir, ORDER_PROGRESS.name)
-    orders = arriving(spark, data_dir, WORK_ORDERS, pace).selectExpr("order_id", "ordered_at", "truck_id", "0 AS task_count")
+    orders = arriving(spark, data_dir, WORK_ORDERS, pace).selectExpr(
+        "order_id", "ordered_at", "truck_id", "0 AS task_count"
+    )
     tasks = (
         arriving(spark, data_dir, ORDER_TASKS, pace)
         .where("order_id IS NOT NULL")

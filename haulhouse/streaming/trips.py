@@ -104,8 +104,12 @@ def stream_truck_position(
     routes, layer = Fleet.open(spark, data_dir).routes, Layer(spark, warehouse_dir, TRUCK_POSITIONS.name)
 
     def absorb(trips: DataFrame) -> Change:
-        arrivals = trips.join(routes, "route_id").selectExpr("truck_id", "trip_id", "ended_at", "destination_city", "1", "km")
-        return merge_into(layer, TRUCK_POSITIONS, arrivals.toDF(*TRUCK_POSITIONS.columns), id_block("truck_id"), _positions)
+        arrivals = (
+            trips.join(routes, "route_id")
+            .selectExpr("truck_id", "trip_id", "ended_at", "destination_city", "1", "km")
+            .toDF(*TRUCK_POSITIONS.columns)
+        )
+        return merge_into(layer, TRUCK_POSITIONS, arrivals, id_block("truck_id"), _positions)
 
     trips = arriving(spark, data_dir, TRIPS, pace).where("truck_id IS NOT NULL")
     follow(trips.select("truck_id", "trip_id", "ended_at", "route_id"), layer, absorb, pace)

@@ -41,3 +41,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     found, wanted = bag(actual), bag(expected)
     surplus, lacking = list(found - wanted), list(wanted - found)
     assert not surplus and not lacking, f"{len(surplus)} surplus: {surplus[:3]}; {len(lacking)} lacking: {lacking[:3]}"
+
+
+def listed(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as sorted tuples, to compare with values worked out by hand."""
+    chosen = rows.select(*columns) if columns else rows
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
