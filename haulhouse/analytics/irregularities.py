@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from haulhouse.functions.costs import money_total
 from haulhouse.functions.durations import elapsed_seconds
 from haulhouse.operators.running import max_before, sum_after, sum_before, with_running
+from haulhouse.operators.skew import splittable
 from haulhouse.sources import master as m
 from haulhouse.sources.fleet import Fleet, Source
 from haulhouse.sources.scratch import materialize
@@ -31,7 +32,7 @@ def fuel_outliers(spark: SparkSession, source: Source, factor: Decimal = EXCESSI
     # The lower median is the value with under half of the trips below it and at most half above.
     medians = placed.fillna(0).where("below < trips + above AND above <= trips + below")
     return (
-        trips.join(medians.selectExpr("model_id", "ml_per_km AS median_ml_per_km"), "model_id")
+        trips.join(splittable(medians).selectExpr("model_id", "ml_per_km AS median_ml_per_km"), "model_id")
         .where(F.col("ml_per_km") > F.col("median_ml_per_km") * factor)
         .select(*trips.columns, "median_ml_per_km")
     )

@@ -10,6 +10,7 @@ from haulhouse.functions.durations import days_crossed, hours, time_bucket
 from haulhouse.functions.periods import period_end, period_of, period_start, with_calendar, year_and_period
 from haulhouse.operators.day_masks import with_dates, with_day_masks
 from haulhouse.operators.running import max_before, with_running
+from haulhouse.operators.skew import splittable
 from haulhouse.sources.fleet import Fleet, Source
 from haulhouse.sources.schema import literal_rows
 from haulhouse.sources.scratch import materialize, materialize_measured
@@ -94,7 +95,7 @@ def repeat_repairs(spark: SparkSession, source: Source, within_hours: int = REPE
     fleet = Fleet.open(spark, source)
     tasks = fleet.order_tasks.where("task_id IS NOT NULL")
     orders = fleet.work_orders.where("truck_id IS NOT NULL AND workshop_id IS NOT NULL")
-    witnesses = materialize(_repeat_witnesses(tasks, orders, within_hours), "witnesses")
+    witnesses = splittable(_repeat_witnesses(tasks, orders, within_hours))
     ended = F.col("ended_at")
 
     def is_repeat(other: Column) -> Column:
@@ -176,7 +177,7 @@ def task_bundles(spark: SparkSession, source: Source, min_percent: int = 1) -> D
     if kept["count"] < min_orders:
         bundles = literal_rows(spark, [], "items array<bigint>, freq bigint")
     else:
-        # The miner rounds its share up to a count; aiming half an order lower keeps that exact.
+        # The miner takes the ceiling of share times baskets; aiming half an order lower keeps that exact.
         bundles = FPGrowth(minSupport=(min_orders - 0.5) / kept["count"]).fit(baskets).freqItemsets
     return bundles.where("size(items) > 1").selectExpr(
         "array_join(CAST(array_sort(items) AS array<string>), ',') AS task_ids",

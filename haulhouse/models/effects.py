@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.operators.skew import splittable
 from haulhouse.sources.layer import Layer, Part
 from haulhouse.sources.schema import Field, table
 from haulhouse.sources.scratch import materialize_measured
@@ -74,7 +75,7 @@ class EffectsModel:
         return self._predict(rows, layer, layer.parts(EFFECTS), layer.marks.get("intercept"))
 
     def _predict(self, rows: DataFrame, layer: Layer, fitted: list[Part], intercept: float | None) -> DataFrame:
-        joined, score = rows, F.lit(intercept).cast("double")
+        joined, score = splittable(rows), F.lit(intercept).cast("double")
         for part in fitted:
             effects = layer.read(EFFECTS, [part]).selectExpr(f"level AS {part.name}", f"effect AS _{part.name}")
             joined = joined.join(effects, part.name, "left")

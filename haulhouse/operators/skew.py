@@ -1,4 +1,4 @@
-"""Finding hot keys, and per-group totals that don't gather a group in one task."""
+"""Finding hot keys, and keeping joins and per-group totals from gathering one in a single task."""
 
 from __future__ import annotations
 
@@ -37,6 +37,15 @@ def hot_rows(rows: DataFrame, key: str) -> Column | None:
     return bucket.isin(hot) if hot else None
 
 
+def splittable(rows: DataFrame) -> DataFrame:
+    """Prepare rows that were just grouped or joined by a key for another join on it, in which it may be hot.
+
+    Spark splits a hot join key only when both sides are shuffled for the join, and it would not shuffle these
+    again. Coalescing to more partitions than there are moves nothing, but makes it forget how they lie.
+    """
+    return rows.coalesce(2**24)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread: Sequence[str], **totals: Total) -> DataFrame:
     """Add to every row totals over its whole group, like a window over non-null `keys`.
 

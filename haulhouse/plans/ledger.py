@@ -14,6 +14,7 @@ from haulhouse.functions.age_bands import age_band
 from haulhouse.functions.costs import Rates, driver_cost, labour_cost, task_days
 from haulhouse.functions.durations import days_crossed, years_crossed
 from haulhouse.functions.periods import period_of
+from haulhouse.operators.skew import splittable
 from haulhouse.sources.fleet import Fleet
 
 
@@ -75,8 +76,8 @@ def priced_executions(fleet: Fleet, rates: Rates) -> DataFrame:
     """The staffed tasks of placed orders, with their `labour_cost` and `material_cost`."""
     bills = material_needs(fleet).groupBy("task_id").agg(F.expr("sum(quantity * price) AS bill"))
     costs = {"labour_cost": labour_cost(rates), "material_cost": F.expr("coalesce(bill, 0)")}
-    executions = staffed_tasks(fleet).join(placed_orders(fleet), "order_id")
-    return executions.join(bills, "task_id", "left").withColumns(costs)
+    priced = staffed_tasks(fleet).join(splittable(bills), "task_id", "left").withColumns(costs)
+    return priced.join(placed_orders(fleet), "order_id")
 
 
 def downtime_per_order(tasks: DataFrame, orders: DataFrame) -> DataFrame:

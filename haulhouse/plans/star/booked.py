@@ -17,6 +17,7 @@ from haulhouse.functions.age_bands import CLOSED_BANDS, age_band
 from haulhouse.functions.costs import Rates, driver_cost, fuel_cost, labour_cost, task_days
 from haulhouse.functions.durations import years_crossed
 from haulhouse.functions.periods import period_end, period_of, period_start, year_and_period
+from haulhouse.operators.skew import splittable
 from haulhouse.plans import ledger
 from haulhouse.plans.star.tables import FACT_MAINTENANCE, FACT_TRIP
 from haulhouse.sources.fleet import Fleet
@@ -71,7 +72,7 @@ def maintenance_fact(fleet: Fleet, periods: DataFrame, rates: Rates) -> DataFram
     }
     # Every cell has a downtime. A left join lets the optimiser skip it for reports that don't ask for it.
     return (
-        cells.join(bills.join(fleet.repair_tasks, "task_id"), "task_id")
+        cells.join(splittable(bills.join(fleet.repair_tasks, "task_id")), "task_id")
         .withColumns(measures)
         .join(ledger.longest_downtime(order_downtimes(fleet, periods)), ["truck_id", "period_id"], "left")
         .join(branded_trucks(fleet), "truck_id")

@@ -9,6 +9,7 @@ from haulhouse.functions.age_bands import CLOSED_BANDS, age_band
 from haulhouse.functions.durations import years_crossed
 from haulhouse.functions.periods import period_of
 from haulhouse.operators.quarantine import QUARANTINE
+from haulhouse.operators.skew import splittable
 from haulhouse.plans import ledger
 from haulhouse.plans.normalize.extracts import load_trip_package
 from haulhouse.plans.normalize.job import NORMALIZED, normalize
@@ -87,9 +88,9 @@ def _task_outcomes(fleet: Fleet, periods: DataFrame) -> DataFrame:
     orders = _mark(orders, "has_workshop", fleet.workshops, "workshop_id")
     with_materials = fleet.task_materials.where("material_id IS NOT NULL").select("task_id").distinct()
     tasks = _dated(fleet.order_tasks, periods).join(orders, "order_id", "left")
-    tasks = _mark(tasks, "has_mechanic", ledger.staff_as(fleet, "mechanic_id"), "mechanic_id")
     tasks = _mark(tasks, "has_task", fleet.repair_tasks, "task_id")
-    tasks = _mark(tasks, "has_material", with_materials, "task_id")
+    tasks = _mark(tasks, "has_mechanic", ledger.staff_as(fleet, "mechanic_id"), "mechanic_id")
+    tasks = _mark(tasks, "has_material", splittable(with_materials), "task_id")
     outcome = """CASE
         WHEN ordered_at IS NULL THEN 'no_order'
         WHEN has_truck IS NULL THEN 'no_truck'
