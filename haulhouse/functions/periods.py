@@ -17,7 +17,8 @@ PERIODS_PER_YEAR = 3
 
 def period_of(time: Column | str) -> Column:
     """The id of the period that a date or time lies in."""
-    return (F.year(time) * 10 + F.ceil(F.month(time) / MONTHS_PER_PERIOD)).cast("int")
+    # A shift by 2 divides by the period's four months. A division could be null, which Spark would test every row for.
+    return F.year(time) * 10 + F.shiftright(F.month(time) - 1, 2) + 1
 
 
 def period_year(period_id: Column) -> Column:
@@ -49,6 +50,11 @@ def period_serial(period_id: Column) -> Column:
     return period_year(period_id) * PERIODS_PER_YEAR + period_number(period_id)
 
 
+def is_past_closing(time: str) -> Column:
+    """Whether a time is later than 00:00 on its period's last day: less than a full day before the next period."""
+    return period_of(F.expr(f"{time} + INTERVAL '23:59:59.999999' HOUR TO SECOND")) != period_of(time)
+
+
 def year_and_period() -> list[Column]:
     """The column `period_id` spelt out as the `year` and `period` that readers see."""
     period_id = F.col("period_id")

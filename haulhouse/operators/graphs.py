@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.operators import skew
+from haulhouse.operators.numbering import with_unique_ids
 from haulhouse.sources.schema import literal_rows
 from haulhouse.sources.scratch import materialize, materialize_measured
 
-# Up to this many distinct links, a PageRank step takes microseconds in numpy against a whole stage in Spark.
-MAX_LOCAL_LINKS = 100_000
-STEPS_PER_WRITE = 8
+# Chaining the flows of n nodes with themselves takes at most n^3 multiplications: 27 million at this size.
+MAX_SQUARED_NODES = 300
+STEPS_PER_WRITE = 12
+# Real nodes are numbered from 1.
+JUMP = 0
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -86,40 +88,43 @@ def shortest_paths(links: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_local_links: int = MAX_LOCAL_LINKS
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_squared_nodes: int = MAX_SQUARED_NODES
 ) -> DataFrame:
     """The `score` of each `node` of stored (`source`, `target`, `weight`) links. Scores add up to 1.
 
-    A node without a way out shares its score evenly, just as the random jump does. Both are therefore left
-    out of the iteration, which solves x = 1 + damping * flow(x), and restored by scaling x at the end.
+    The random jump is an extra node that keeps its own score and gives every other node 1 in each step. A node
+    without a way out would share its score just as evenly, so scaling the scores at the end accounts for it.
+
+    Each step is a shuffle. On a graph so small that their number is all that costs time, the flows are first
+    chained with themselves, which halves the steps left each time.
     """
+    nodes = with_unique_ids(links.selectExpr("explode(array(source, target)) AS node").distinct(), "id")
+    nodes, size = materialize_measured(nodes, "nodes", count=F.count("*"))
+    flows = materialize(_flows(links, nodes, damping), "flows")
     steps = math.ceil(math.log(tolerance) / math.log(damping))
-    ranks = _rank_locally if links.count() <= max_local_links else _rank_with_joins
-    scores = ranks(links, damping, steps)
-    return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
-
-
-def _rank_with_joins(links: DataFrame, damping: float, steps: int) -> DataFrame:
+    while steps > 3 and size["count"] <= max_squared_nodes:
+        flows, steps = materialize(_chain(flows, flows), "flows"), math.ceil(steps / 2)
+    received = flows.where(F.col("source") == JUMP)
+    for step in range(1, steps):
+        received = _chain(received if step % STEPS_PER_WRITE else materialize(received, "scores"), flows)
+    scores = received.join(nodes, F.expr("target = id")).select("node", "share")
+    scores, total = materialize_measured(scores, "scores", share=F.sum("share"))
+    return scores.select("node", (F.col("share") / total["share"]).alias("score"))
+
+
+def _flows(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its score that each `source` id passes to each `target` id in one step."""
     weighed = skew.with_group_totals(links, ["source"], ["target"], leaving=(F.sum, "weight"))
-    shares = materialize(weighed.selectExpr("source AS node", "target", "weight / leaving AS share"), "shares")
-    nodes = links.selectExpr("explode(array(source, target)) AS node").distinct()
-    scores = start = materialize(nodes.withColumn("score", F.lit(1.0)), "scores")
-    for step in range(1, steps + 1):
-        passed_on = shares.join(scores, "node").select("target", F.col("score") * F.col("share") * damping)
-        scores = start.union(passed_on).groupBy("node").agg(F.sum("score").alias("score"))
-        if step % STEPS_PER_WRITE == 0 or step == steps:
-            scores = materialize(scores, "scores")
-    return scores
-
-
-def _rank_locally(links: DataFrame, damping: float, steps: int) -> DataFrame:
-    table = links.select("source", "target", "weight").toArrow()
-    nodes, ends = np.unique(np.concatenate([table["source"], table["target"]]), return_inverse=True)
-    sources, targets = np.split(ends, 2)
-    weights = table["weight"].to_numpy()
-    shares = damping * weights / np.bincount(sources, weights)[sources]
-    scores = np.ones(len(nodes))
-    for _ in range(steps):
-        scores = 1.0 + np.bincount(targets, shares * scores[sources], len(nodes))
-    node_type = dict(links.dtypes)["source"]
-    return literal_rows(links.sparkSession, zip(nodes.tolist(), scores.tolist()), f"node {node_type}, score double")
+    along_links = (
+        weighed.join(nodes.toDF("source", "source_id"), "source")
+        .join(nodes.toDF("target", "target_id"), "target")
+        .select("source_id", "target_id", F.col("weight") / F.col("leaving") * damping)
+    )
+    kept = literal_rows(links.sparkSession, [(JUMP, JUMP, 1.0)], "source bigint, target bigint, share double")
+    return kept.union(nodes.select(F.lit(JUMP), "id", F.lit(1.0))).union(along_links)
+
+
+def _chain(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The flows of taking `first` and then `second`: the product of two sparse matrices."""
+    both = first.toDF("source", "via", "inward").join(second.toDF("via", "target", "outward"), "via")
+    return both.groupBy("source", "target").agg(F.expr("sum(inward * outward) AS share"))

@@ -23,9 +23,13 @@ def staff_as(fleet: Fleet, id_column: str) -> DataFrame:
     return fleet.employees.selectExpr(f"employee_id AS {id_column}", "born_at", "hourly_rate")
 
 
-def trucks_with_brand(fleet: Fleet, how: str) -> DataFrame:
-    """Trucks with model and brand. An inner join drops those whose model is unknown; a left one keeps them."""
-    return fleet.trucks.join(fleet.truck_models, "model_id", how).select("truck_id", "model_id", "brand")
+def with_model(rows: DataFrame, fleet: Fleet, how: str) -> DataFrame:
+    """Add `model_id` and `brand` to the rows of known trucks. Only a "left" join keeps those of an unknown model."""
+    return (
+        rows.join(fleet.trucks.select("truck_id", "model_id"), "truck_id")
+        .join(fleet.truck_models.select("model_id", "brand"), "model_id", how)
+        .selectExpr(*rows.columns, "model_id", "brand")
+    )
 
 
 def with_package_revenue(trips: DataFrame, fleet: Fleet) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from haulhouse.functions.age_bands import CLOSED_BANDS, age_band
 from haulhouse.functions.costs import Rates, driver_cost, fuel_cost, labour_cost, task_days
 from haulhouse.functions.durations import years_crossed
-from haulhouse.functions.periods import period_end, period_of, period_start, year_and_period
+from haulhouse.functions.periods import is_past_closing, period_end, period_of, period_start, year_and_period
 from haulhouse.operators.skew import splittable
 from haulhouse.plans import ledger
 from haulhouse.plans.star.tables import FACT_MAINTENANCE, FACT_TRIP
@@ -33,10 +33,9 @@ def periods_with_trips(fleet: Fleet) -> DataFrame:
 
 def ending_in(work: DataFrame, periods: DataFrame) -> DataFrame:
     """Add `period_id` to the trips or tasks that end in a period, no later than 00:00 on its last day."""
+    dated = work.where(~is_past_closing("ended_at")).withColumn("period_id", period_of("ended_at"))
     # The calendar bounds the broadcast at three rows a year.
-    closings = F.broadcast(periods.select("period_id", "ends_on"))
-    dated = work.withColumn("period_id", period_of("ended_at")).join(closings, "period_id")
-    return dated.where("ended_at <= ends_on").drop("ends_on")
+    return dated.join(F.broadcast(periods), "period_id", "left_semi")
 
 
 def order_downtimes(fleet: Fleet, periods: DataFrame) -> DataFrame:
@@ -70,13 +69,10 @@ def maintenance_fact(fleet: Fleet, periods: DataFrame, rates: Rates) -> DataFram
         "cost": F.expr("labour * materials + bill * executions"),
         "avg_deviation": F.expr("estimated_days - days DIV executions"),
     }
+    priced = cells.join(splittable(bills.join(fleet.repair_tasks, "task_id")), "task_id").withColumns(measures)
     # Every cell has a downtime. A left join lets the optimiser skip it for reports that don't ask for it.
-    return (
-        cells.join(splittable(bills.join(fleet.repair_tasks, "task_id")), "task_id")
-        .withColumns(measures)
-        .join(ledger.longest_downtime(order_downtimes(fleet, periods)), ["truck_id", "period_id"], "left")
-        .join(branded_trucks(fleet), "truck_id")
-    )
+    downtimes = ledger.longest_downtime(order_downtimes(fleet, periods))
+    return on_branded_trucks(priced.join(downtimes, ["truck_id", "period_id"], "left"), fleet)
 
 
 def booked_trips(fleet: Fleet, periods: DataFrame) -> DataFrame:
@@ -119,8 +115,9 @@ def trip_fact(fleet: Fleet, periods: DataFrame, rates: Rates) -> DataFrame:
             fuel_cost(F.sum("fuel_used"), rates).alias("fuel_cost"),
         )
     )
-    return cells.join(branded_trucks(fleet), "truck_id")
+    return on_branded_trucks(cells, fleet)
 
 
-def branded_trucks(fleet: Fleet) -> DataFrame:
-    return ledger.trucks_with_brand(fleet, "inner").where("brand IS NOT NULL")
+def on_branded_trucks(rows: DataFrame, fleet: Fleet) -> DataFrame:
+    """Add `model_id` and `brand`, dropping the rows of trucks that lack either."""
+    return ledger.with_model(rows, fleet, "inner").where("brand IS NOT NULL")

@@ -51,10 +51,9 @@ def truck_downtimes(fleet: Fleet) -> DataFrame:
 
 
 def trip_fact(fleet: Fleet, rates: Rates) -> DataFrame:
-    cells = trip_totals(fleet, FACT_TRIP_CORRECTED.key, rates)
-    return cells.join(ledger.trucks_with_brand(fleet, "left"), "truck_id")
+    return ledger.with_model(trip_totals(fleet, FACT_TRIP_CORRECTED.key, rates), fleet, "left")
 
 
 def maintenance_fact(fleet: Fleet, rates: Rates) -> DataFrame:
-    trucks = truck_downtimes(fleet).join(ledger.trucks_with_brand(fleet, "left"), "truck_id")
-    return maintenance_totals(fleet, FACT_MAINTENANCE_CORRECTED.key, rates).join(trucks, ["truck_id", "period_id"])
+    downtimes = ledger.with_model(truck_downtimes(fleet), fleet, "left")
+    return maintenance_totals(fleet, FACT_MAINTENANCE_CORRECTED.key, rates).join(downtimes, ["truck_id", "period_id"])

@@ -87,12 +87,12 @@ def fleet_rollup(spark: SparkSession, source: Source, rates: Rates = STANDARD_RA
         .withColumn("trip_cost", F.expr("driver_cost + fuel_cost"))
         .groupBy("truck_id", "year")
         .agg(*money_sums(*amounts))
-        .join(ledger.trucks_with_brand(fleet, "left"), "truck_id")
     )
     level = F.when(F.grouping("brand") == 1, "fleet").when(F.grouping("model_id") == 1, "brand").otherwise("model")
     levels = [("year", "brand", "model_id"), ("year", "brand"), ("year",)]
     return (
-        per_truck.groupingSets(levels, *levels[0])
+        ledger.with_model(per_truck, fleet, "left")
+        .groupingSets(levels, *levels[0])
         .agg(level.alias("level"), F.count("*").alias("trucks"), *money_sums(*amounts))
         .select("year", "level", "brand", "model_id", "trucks", *amounts)
         .withColumn("profit", money_total(F.expr("revenue - trip_cost - maintenance_cost")))

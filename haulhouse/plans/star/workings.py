@@ -18,11 +18,8 @@ ACCOUNTS = ["revenue", "driver_cost", "fuel_cost", "maintenance_cost"]
 def order_downtime(spark: SparkSession, source: Source) -> DataFrame:
     """The days that each work order kept its truck out of service, per booked period."""
     fleet = Fleet.open(spark, source)
-    return (
-        booked.order_downtimes(fleet, booked.periods_with_trips(fleet))
-        .join(ledger.trucks_with_brand(fleet, "inner"), "truck_id")
-        .select("order_id", *year_and_period(), "truck_id", "model_id", "brand", "downtime_days")
-    )
+    downtimes = ledger.with_model(booked.order_downtimes(fleet, booked.periods_with_trips(fleet)), fleet, "inner")
+    return downtimes.select("order_id", *year_and_period(), "truck_id", "model_id", "brand", "downtime_days")
 
 
 def trip_costs(spark: SparkSession, source: Source, rates: Rates = STANDARD_RATES) -> DataFrame:
@@ -46,7 +43,7 @@ def trip_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _on_branded_trucks(cells: DataFrame, fleet: Fleet) -> DataFrame:
-    return with_calendar(cells.join(booked.branded_trucks(fleet), "truck_id", "left_semi").select(cells.columns))
+    return with_calendar(booked.on_branded_trucks(cells, fleet).select(cells.columns))
 
 
 def restatement(spark: SparkSession, source: Source, rates: Rates = STANDARD_RATES) -> DataFrame:

@@ -13,7 +13,7 @@ from haulhouse.operators.skew import splittable
 from haulhouse.plans import ledger
 from haulhouse.plans.normalize.extracts import load_trip_package
 from haulhouse.plans.normalize.job import NORMALIZED, normalize
-from haulhouse.plans.star.booked import branded_trucks, periods_with_trips
+from haulhouse.plans.star.booked import periods_with_trips
 from haulhouse.sources import master as m
 from haulhouse.sources.fleet import Fleet, Source
 from haulhouse.sources.layer import Layer, WarehouseDir
@@ -63,13 +63,17 @@ def _mark(rows: DataFrame, found: str, parents: DataFrame, key: str) -> DataFram
     return rows.join(parents.select(key, F.lit(True).alias(found)), key, "left")
 
 
+def _branded_trucks(fleet: Fleet) -> DataFrame:
+    return fleet.trucks.join(fleet.truck_models.where("brand IS NOT NULL"), "model_id", "left_semi")
+
+
 def _dated(work: DataFrame, periods: DataFrame) -> DataFrame:
     return work.withColumn("period_id", period_of("ended_at")).join(periods, "period_id", "left")
 
 
 def _trip_outcomes(fleet: Fleet, periods: DataFrame) -> DataFrame:
     trips = _dated(fleet.trips, periods).join(ledger.staff_as(fleet, "driver_id"), "driver_id", "left")
-    trips = _mark(trips, "has_truck", branded_trucks(fleet), "truck_id")
+    trips = _mark(trips, "has_truck", _branded_trucks(fleet), "truck_id")
     trips = _mark(trips, "has_route", fleet.routes, "route_id")
     outcome = """CASE
         WHEN has_truck IS NULL THEN 'no_truck'
@@ -84,7 +88,7 @@ def _trip_outcomes(fleet: Fleet, periods: DataFrame) -> DataFrame:
 
 
 def _task_outcomes(fleet: Fleet, periods: DataFrame) -> DataFrame:
-    orders = _mark(fleet.work_orders, "has_truck", branded_trucks(fleet), "truck_id")
+    orders = _mark(fleet.work_orders, "has_truck", _branded_trucks(fleet), "truck_id")
     orders = _mark(orders, "has_workshop", fleet.workshops, "workshop_id")
     with_materials = fleet.task_materials.where("material_id IS NOT NULL").select("task_id").distinct()
     tasks = _dated(fleet.order_tasks, periods).join(orders, "order_id", "left")

@@ -49,11 +49,11 @@ def test_a_detour_wins_if_it_is_shorter_but_not_if_it_only_ties(spark):
     assert listed(paths.where("source = 1")) == [(1, 2, 1, 1), (1, 3, 2, 1), (1, 4, 3, 2)]
 
 
-@pytest.mark.parametrize("max_local_links", [0, 100])
-def test_page_rank_with_a_dead_end_a_loop_and_an_island(spark, max_local_links):
+@pytest.mark.parametrize("max_squared_nodes", [0, 100])
+def test_page_rank_with_a_dead_end_a_loop_and_an_island(spark, max_squared_nodes):
     links = [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("b", "b", 2), ("s", "a", 1), ("x", "y", 1), ("y", "x", 5)]
     rows = literal_rows(spark, links, "source string, target string, weight bigint")
-    scores = page_rank(rows, damping=0.3, tolerance=1e-9, max_local_links=max_local_links)
+    scores = page_rank(rows, damping=0.3, tolerance=1e-9, max_squared_nodes=max_squared_nodes)
     assert dict(scores.collect()) == pytest.approx(solved_page_rank(links, 0.3), abs=1e-9)
 
 
