@@ -8,15 +8,16 @@ import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.functions.costs import Rates
 from haulhouse.jobs import JOBS
 from haulhouse.plans.loading import LoadError, audit_report, finished_loads
-from haulhouse.plans.warehouse import open_reports
+from haulhouse.plans.warehouse import check_warehouse, open_warehouse
 from haulhouse.session import get_session
 from haulhouse.sources.files import Folder
 from haulhouse.sources.fleet import SchemaMismatch
@@ -25,8 +26,8 @@ from haulhouse.sources.scratch import clear_scratch
 from haulhouse.streaming.runner import Pace
 
 
-class UsageError(ValueError):
-    """The options don't suit the job."""
+class CommandError(ValueError):
+    """A failure that its message explains, so that no traceback is needed."""
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_session()
     try:
         arguments.action(spark, arguments)
-    except (FileNotFoundError, LoadError, SchemaMismatch, UsageError) as error:
+    except (AnalysisException, CommandError, FileNotFoundError, LoadError, SchemaMismatch) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     finally:
@@ -68,31 +69,39 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--strict", action="store_true", help="fail at the first bad row instead of quarantining it")
     run.add_argument("--gapless-ids", action="store_true", help="number rows 1, 2, 3, ... alike in every run")
     run.add_argument("--hours-per-day", type=int, help="paid hours per workshop day (default: 8)")
-    run.add_argument("--fuel-price", type=Decimal, help="price of a litre of fuel (default: 100)")
+    run.add_argument("--fuel-price", type=_price, help="price of a litre of fuel (default: 100)")
     run.add_argument("--cutoff", type=date.fromisoformat, help="first date that a model may not learn from")
     run.add_argument("--every", help="keep a stream running and look for files this often, e.g. '5 minutes'")
     run.add_argument("--files-per-batch", type=int, help="most files that a stream takes at once")
+    run.add_argument("--max-pieces", type=int, help="batches that a stream adds to a partition before rewriting it")
 
-    sql = commands.add_parser("sql", parents=[result], help="query a stored star and its reports")
+    sql = commands.add_parser("sql", parents=[result], help="query the stored tables and the reports")
     sql.set_defaults(action=_sql)
     sql.add_argument("statement")
     sql.add_argument("--warehouse", required=True)
     sql.add_argument("--data", help="the tables that the star was built from, unless they are in the warehouse")
 
-    for name, action in (("audit", _audit), ("leftovers", _leftovers)):
+    for name, action in (("audit", _audit), ("verify", _verify), ("leftovers", _leftovers)):
         command = commands.add_parser(name, help=action.__doc__)
         command.set_defaults(action=action)
         command.add_argument("--warehouse", required=True)
     return parser
 
 
+def _price(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a price") from None
+
+
 def _given(**options: Any) -> dict[str, Any]:
     return {name: value for name, value in options.items() if value is not None and value is not False}
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     rates = _given(hours_per_day=arguments.hours_per_day, fuel_price=arguments.fuel_price)
-    pace = _given(every=arguments.every, files_per_batch=arguments.files_per_batch)
+    pace = _given(every=arguments.every, files_per_batch=arguments.files_per_batch, max_pieces=arguments.max_pieces)
     options = _given(
         warehouse_dir=arguments.warehouse,
         strict=arguments.strict,
@@ -105,12 +114,12 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     try:
         inspect.signature(job).bind(spark, arguments.data, **options)
     except TypeError as error:
-        raise UsageError(f"{arguments.job}: {error}") from None
+        raise CommandError(f"{arguments.job}: {error}") from None
     _deliver(job(spark, arguments.data, **options), arguments)
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    open_reports(spark, arguments.warehouse, arguments.data)
+    open_warehouse(spark, arguments.warehouse, arguments.data)
     _deliver(spark.sql(arguments.statement), arguments)
 
 
@@ -136,6 +145,15 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
             audit_report(layer).show(len(finished_loads(layer)), truncate=False)
 
 
+def _verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """check the keys, references, nulls and lengths of every stored table"""
+    rules = check_warehouse(spark, arguments.warehouse).collect()
+    broken = [f"{rule.table_name}: {rule.rule} ({rule.row_count} rows)" for rule in rules if not rule.passed]
+    if broken:
+        raise CommandError("\n".join(broken))
+    print(f"All {len(rules)} rules hold.")
+
+
 def _leftovers(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """name the directories that no table uses any more"""
     for layer in _layers(spark, arguments.warehouse).values():

@@ -97,9 +97,12 @@ def key_violations(rows: DataFrame, table: Table, read: Callable[[Table], DataFr
     return repeated.union(_per_rule(dangling, counts))
 
 
-def field_violations(rows: DataFrame, table: Table) -> DataFrame:
-    """One `rule` for each null, length and type rule, with the `row_count` that breaks it, in one scan."""
-    return _per_rule(rows, {rule: f"count_if({broken})" for rule, broken in field_rules(rows, table.fields).items()})
+def rule_violations(table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
+    """Every declared `rule` of a table, with the `row_count` that breaks it."""
+    rows = read(table)
+    counts = {rule: f"count_if({broken})" for rule, broken in field_rules(rows, table.fields).items()}
+    rules = key_violations(rows, table, read).union(_per_rule(rows, counts))
+    return rules.selectExpr(f"'{table.name}' AS table_name", "rule", "row_count", "row_count = 0 AS passed")
 
 
 def _per_rule(rows: DataFrame, counts: dict[str, str]) -> DataFrame:

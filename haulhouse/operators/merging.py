@@ -1,13 +1,10 @@
-"""Bringing a batch of rows into a stored, partitioned table while touching only the partitions it falls in.
-
-A `partition` expression must give few integers, such as period ids, and depend on the key alone.
-"""
+"""Bringing batches of rows into a stored, partitioned table while touching only the partitions they fall in."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +15,6 @@ from haulhouse.sources.schema import Table
 
 IDS_PER_BLOCK = 10_000_000
 BLOCK_PARTITIONS = 256
-MAX_PARTS_PER_PARTITION = 16
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -41,35 +37,69 @@ def totals_of(table: Table, **folds: str) -> Combine:
     return lambda rows: rows.groupBy(table.key).agg(*map(F.expr, measures))
 
 
-def merge_into(layer: Layer, table: Table, rows: DataFrame, partition: Column, combine: Combine) -> Change:
-    """Upsert `rows`. `combine` reduces rows to one per key, and must accept its own results as input."""
-    batch = table.conform(combine(rows))
-    with _touched_parts(layer, table, batch, partition) as touched:
-        merged = table.conform(combine(batch.union(layer.read(table, touched)))) if touched else batch
-        return Change(layer.stage_by(table, merged, partition, gather=True), touched)
-
-
-def append_unseen(layer: Layer, table: Table, rows: DataFrame, partition: Column) -> Change:
-    """Append the distinct `rows` whose key is not stored yet. A partition in many pieces is rewritten as one."""
-    batch = table.conform(rows).distinct()
-    with _touched_parts(layer, table, batch, partition) as touched:
-        pieces = Counter(part.name for part in touched)
-        scattered = [part for part in touched if pieces[part.name] >= MAX_PARTS_PER_PARTITION]
-        unseen = batch.join(layer.read(table, touched), table.key, "left_anti")
-        written = unseen.union(layer.read(table, scattered))
-        return Change(layer.stage_by(table, written, partition, gather=True), scattered)
-
-
-@contextmanager
-def _touched_parts(layer: Layer, table: Table, batch: DataFrame, partition: Column) -> Iterator[list[Part]]:
-    """The stored parts that the batch falls in. The batch stays cached meanwhile, as it is needed again."""
-    stored = layer.parts(table)
-    if not stored:
-        yield []
-        return
-    batch.persist()
-    try:
-        names = {str(value) for (value,) in batch.select(partition).distinct().collect()}
-        yield [part for part in stored if part.name in names]
-    finally:
-        batch.unpersist()
+@dataclass(frozen=True)
+class MergedTable:
+    """A table that is kept current batch by batch.
+
+    partition: few integers, such as period ids, that follow from a row's key.
+    combine: reduces rows to one per key, and accepts its own results as input.
+    max_pieces: how many batches a partition holds side by side before they are rewritten as one. Above 1, a small
+        batch no longer costs a rewrite of a large partition, but `read` has to combine the pieces.
+    gather: see `Layer.stage_by`; worth it where a batch falls in many partitions.
+    """
+
+    layer: Layer
+    table: Table
+    partition: Column
+    combine: Combine
+    max_pieces: int = 1
+    gather: bool = False
+
+    def read(self) -> DataFrame:
+        """The published table with one row per key."""
+        rows = self.layer.read(self.table)
+        return self._combined(rows) if self._partitions_with(pieces=2) else rows
+
+    def upsert(self, rows: DataFrame) -> Change:
+        """Update the stored rows whose key arrives, insert the new keys and keep the rest."""
+        return self._add(self._stage(self._combined(rows)))
+
+    def append_unseen(self, rows: DataFrame) -> Change:
+        """Insert the new keys and ignore those that are stored, so that no key is in two pieces."""
+        arrived = self._stage(self._combined(rows))
+        doubtful = _within(arrived, self._partitions_with(pieces=1))
+        if doubtful:
+            stored = self._read(_within(self.layer.parts(self.table), {part.name for part in doubtful}))
+            arrived = self._restage(arrived, doubtful, self._read(doubtful).join(stored, self.table.key, "left_anti"))
+        return self._add(arrived)
+
+    def _add(self, arrived: list[Part]) -> Change:
+        """Add staged pieces to their partitions, rewriting those that have no room for another."""
+        surplus = _within(arrived, self._partitions_with(self.max_pieces))
+        replaced = _within(self.layer.parts(self.table), {part.name for part in surplus})
+        if surplus:
+            arrived = self._restage(arrived, surplus, self._combined(self._read(surplus + replaced)))
+        return Change(arrived, replaced)
+
+    def _restage(self, staged: list[Part], outdated: list[Part], rows: DataFrame) -> list[Part]:
+        """The staged parts, with `rows` in the place of the outdated ones."""
+        written = self._stage(rows)
+        self.layer.discard(outdated)
+        return [part for part in staged if part not in outdated] + written
+
+    def _partitions_with(self, pieces: int) -> set[str]:
+        counts = Counter(part.name for part in self.layer.parts(self.table))
+        return {name for name, count in counts.items() if count >= pieces}
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self.table.conform(self.combine(rows))
+
+    def _stage(self, rows: DataFrame) -> list[Part]:
+        return self.layer.stage_by(self.table, rows, self.partition, self.gather)
+
+    def _read(self, parts: list[Part]) -> DataFrame:
+        return self.layer.read(self.table, parts)
+
+
+def _within(parts: Iterable[Part], partitions: Collection[str]) -> list[Part]:
+    return [part for part in parts if part.name in partitions]

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -58,13 +59,19 @@ def with_prerequisites(loads: Sequence[Load], names: Iterable[str]) -> list[Load
     return [load for load in loads if load.name in wanted]
 
 
-def withdraw(layer: Layer, loads: Sequence[Load], rerun: Iterable[Load]) -> None:
-    """Hide the rows, rejects and audit of the loads to be rerun, and of those that hold their old ids."""
-    stale = {load.name for load in rerun}
+def with_dependents(loads: Sequence[Load], names: Iterable[str]) -> list[Load]:
+    """The named loads and all that build on them."""
+    affected = set(names)
     for load in loads:
-        if stale.intersection(load.needs):
-            stale.add(load.name)
-    layer.publish(drop=[part for part in layer.parts() if part.name in stale], attempt=1)
+        if affected.intersection(load.needs):
+            affected.add(load.name)
+    return [load for load in loads if load.name in affected]
+
+
+def withdraw(layer: Layer, loads: Iterable[Load], **marks: Any) -> None:
+    """Begin a run by hiding the rows, rejects and audit of these loads."""
+    names = {load.name for load in loads}
+    layer.publish(drop=[part for part in layer.parts() if part.name in names], **marks)
 
 
 def finished_loads(layer: Layer) -> set[str]:

@@ -1,7 +1,7 @@
 """One normalised table at a time.
 
-Each function runs the table's load and those that it builds on, with quarantine and audit, and returns the
-stored rows with the ids of their parents spelt out.
+Each function replaces its table in the warehouse, after any that it builds on and that are missing there. Rejected
+rows go to the quarantine and row counts to the audit. It returns the stored rows with their parents spelt out.
 """
 
 from __future__ import annotations

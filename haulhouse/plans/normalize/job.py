@@ -16,6 +16,7 @@ from haulhouse.plans.loading import (
     audit_report,
     finished_loads,
     run_loads,
+    with_dependents,
     with_prerequisites,
     withdraw,
 )
@@ -40,20 +41,27 @@ def normalize(
 ) -> Layer:
     """Load the export into the layer's tables: lookups, then entities, then transactions.
 
-    only: run just these loads and those that they build on.
+    only: replace just these loads. Missing ones that they build on are run too, and tables that hold their old
+        ids are withdrawn.
     strict: raise a `LoadError` at the first load with a row that breaks a rule, instead of quarantining it.
-    resume: keep the loads that an earlier run on the same export finished, instead of replacing them.
+    resume: keep the loads that an earlier run finished, instead of replacing them.
     gapless_ids: number every table 1, 2, 3, ... in the order of its values, so that equal exports give equal
         ids. It costs a sort and a second write of each table.
+
+    Tables from two exports are never mixed: if the export has changed, all earlier ones are withdrawn.
     """
     fleet.verify(MASTER)
-    pending = list(LOADS) if only is None else with_prerequisites(LOADS, only)
-    if resume:
-        pending = [load for load in pending if load.name not in finished_loads(layer)]
-        if pending:
-            layer.publish(attempt=layer.marks.get("attempt", 0) + 1)
+    export = fleet.stamp(MASTER)
+    names = [load.name for load in LOADS] if only is None else list(only)
+    # An input without a stamp is taken for the same one only on the caller's word.
+    if export != layer.marks.get("export") or not (export or resume):
+        outdated = list(LOADS)
     else:
-        withdraw(layer, LOADS, pending)
+        outdated = [] if resume else with_dependents(LOADS, names)
+    kept = finished_loads(layer) - {load.name for load in outdated}
+    pending = [load for load in with_prerequisites(LOADS, names) if load.name not in kept]
+    if pending:
+        withdraw(layer, outdated, export=export, attempt=layer.marks.get("attempt", 0) + 1 if resume else 1)
     inputs = Inputs(fleet.master, layer, strict)
 
     def rows_of(load: Load) -> DataFrame:

@@ -218,4 +218,3 @@ TRANSACTIONS = (
 )
 PHASES = (LOOKUPS, ENTITIES, TRANSACTIONS)
 LOADS = LOOKUPS + ENTITIES + TRANSACTIONS
-TABLES = tuple(dict.fromkeys(load.table for load in LOADS))

@@ -28,7 +28,7 @@ offered(position, load_name, candidates) AS (
 sole_drivers AS (
     SELECT employee_id FROM people WHERE employee_type = 'CHOFER' AND is_valid GROUP BY ALL HAVING count(*) = 1
 ),
-judged AS (
+compared AS (
     SELECT *, min(position) FILTER (written < candidates) OVER () AS failure
     FROM (
         SELECT *, if(load_name = 'driver', (SELECT count(*) FROM sole_drivers), row_count) AS written
@@ -38,4 +38,4 @@ judged AS (
 SELECT load_name, position,
        CASE WHEN position = failure THEN 'failed' WHEN position > failure THEN 'skipped' ELSE 'done' END AS status,
        if(status = 'done', written, NULL) AS row_count
-FROM judged
+FROM compared

@@ -1,5 +1,5 @@
 -- uses: fact_maintenance
--- The mean is taken in whole millionths, as a floating-point one could round a half the wrong way.
+-- The mean is taken in whole millionths, as a floating-point one could tip a half the wrong way.
 SELECT workshop, task,
        (sign(total) * ((abs(total) * 2000000 + cells) // (2 * cells)) * 0.000001)::DECIMAL(16, 6) AS avg_deviation
 FROM (

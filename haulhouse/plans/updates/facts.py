@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import MONEY_TOTAL, STANDARD_RATES, Rates
 from haulhouse.functions.periods import in_periods, with_calendar
-from haulhouse.operators.merging import merge_into, totals_of
+from haulhouse.operators.merging import MergedTable, totals_of
 from haulhouse.operators.numbering import highest_id
 from haulhouse.plans import ledger
 from haulhouse.plans.star import corrected
@@ -51,8 +51,8 @@ def merge_trip_batch(fleet: Fleet, layer: Layer, last_trip_id: int, rates: Rates
         trip_packages=_after_mark(fleet.trip_packages, "trip_id", layer).where(delivered),
     )
     cells = corrected.trip_totals(batch, TRIP_TOTALS.key, rates).join(fleet.trucks, "truck_id", "left_semi")
-    change = merge_into(layer, TRIP_TOTALS, cells, F.col("period_id"), totals_of(TRIP_TOTALS))
-    layer.publish(*change, last_trip_id=last_trip_id)
+    fact = MergedTable(layer, TRIP_TOTALS, F.col("period_id"), totals_of(TRIP_TOTALS))
+    layer.publish(*fact.upsert(cells), last_trip_id=last_trip_id)
 
 
 def merge_trip_fact(
@@ -93,16 +93,7 @@ def refresh_touched_periods(
     affected = fleet.replacing(order_tasks=fleet.order_tasks.where(in_periods("ended_at", touched)))
     outdated = [part for part in layer.parts(FACT_MAINTENANCE_CORRECTED) if int(part.name) in touched]
     layer.publish(_stage_periods(affected, layer, rates) if touched else [], outdated, **marks)
-    return with_calendar(
-        layer.read(FACT_MAINTENANCE_CORRECTED)
-        .groupBy("period_id")
-        .agg(
-            F.count("*").alias("cells"),
-            F.sum("execution_count").alias("execution_count"),
-            F.max("downtime_days").alias("max_downtime_days"),
-        )
-        .withColumn("rebuilt", F.col("period_id").isin(touched))
-    )
+    return _summary(layer, F.col("period_id").isin(touched))
 
 
 def refresh_maintenance_fact(
@@ -110,11 +101,27 @@ def refresh_maintenance_fact(
 ) -> DataFrame:
     """Refresh the periods touched by the order tasks entered since the last run, and summarise every period."""
     fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, MAINTENANCE_PERIODS)
-    arrived = _after_mark(fleet.order_tasks, "order_task_id", layer)
     reached = highest_id(fleet.order_tasks, "order_task_id")
+    if "last_order_task_id" not in layer.marks:
+        store_maintenance_periods(fleet, layer, rates, last_order_task_id=reached)
+        return _summary(layer, F.lit(True))
+    arrived = _after_mark(fleet.order_tasks, "order_task_id", layer)
     return refresh_touched_periods(fleet, layer, arrived, rates, last_order_task_id=reached)
 
 
 def _stage_periods(fleet: Fleet, layer: Layer, rates: Rates) -> list[Part]:
     rows = FACT_MAINTENANCE_CORRECTED.conform(corrected.maintenance_fact(fleet, rates))
     return layer.stage_by(FACT_MAINTENANCE_CORRECTED, rows, F.col("period_id"))
+
+
+def _summary(layer: Layer, rebuilt: Column) -> DataFrame:
+    return with_calendar(
+        layer.read(FACT_MAINTENANCE_CORRECTED)
+        .groupBy("period_id")
+        .agg(
+            F.count("*").alias("cells"),
+            F.sum("execution_count").alias("execution_count"),
+            F.max("downtime_days").alias("max_downtime_days"),
+        )
+        .withColumn("rebuilt", rebuilt)
+    )

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse.operators.constraints import field_violations, key_violations, orphans
+from haulhouse.operators.constraints import orphans, rule_violations
 from haulhouse.sources.fleet import OPERATIONAL_TABLES, Fleet, Source
 from haulhouse.sources.layer import Layer, WarehouseDir
 from haulhouse.sources.schema import Field, Table, table
@@ -61,15 +60,5 @@ def _null_counts(rows: DataFrame, child: Table) -> DataFrame:
 
 def check_table_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows of the operational tables that break each key, reference, null and length rule."""
-    return rule_violations(OPERATIONAL_TABLES, Fleet.open(spark, source).read)
-
-
-def rule_violations(tables: Iterable[Table], read: Callable[[Table], DataFrame]) -> DataFrame:
-    """Every declared rule of these tables, with the `row_count` that breaks it. Also takes a `Layer.read`."""
-    results = [
-        key_violations(read(checked), checked, read)
-        .union(field_violations(read(checked), checked))
-        .selectExpr(f"'{checked.name}' AS table_name", "rule", "row_count", "row_count = 0 AS passed")
-        for checked in tables
-    ]
-    return reduce(DataFrame.union, results)
+    fleet = Fleet.open(spark, source)
+    return reduce(DataFrame.union, [rule_violations(checked, fleet.read) for checked in OPERATIONAL_TABLES])

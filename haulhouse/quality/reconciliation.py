@@ -22,7 +22,7 @@ from haulhouse.sources.layer import Layer, WarehouseDir
 def load_rejections(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
     """Count the rows that the normalisation quarantined per load and reason, with one of them as an example.
 
-    Only the loads that the warehouse has not finished yet are run.
+    Only the loads that the warehouse has not yet finished for this export are run.
     """
     layer = normalize(Fleet.open(spark, source), Layer(spark, warehouse_dir, NORMALIZED), resume=True)
     reasons = layer.read(QUARANTINE).groupBy("load_name", "reason")

@@ -30,6 +30,17 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._store.listStatus(directory))
 
+    def has_file(self, name: str) -> bool:
+        return self._store.isFile(self._locate(name))
+
+    def stamp(self) -> str:
+        """A cheap description of the folder's content, which changes when that is replaced."""
+        place = self._locate("")
+        summary, status = self._store.getContentSummary(place), self._store.getFileStatus(place)
+        # Object stores make up the times of directories.
+        written = status.getModificationTime() if status.isFile() else f"{summary.getFileCount()} files"
+        return f"{status.getPath().toString()} ({summary.getLength()} bytes, {written})"
+
     def read_text(self, name: str) -> str:
         stream = self._store.open(self._locate(name))
         try:

@@ -9,9 +9,12 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.functions.costs import MONEY
+from haulhouse.sources.files import Folder
 from haulhouse.sources.master import MASTER
 from haulhouse.sources.schema import LONG_NUMBER, TIME, Field, Table, link, optional, table, text
 
+DataDir = str | PathLike
+
 TRUCK_MODELS = table(
     "truck_models",
     Field("model_id", "bigint"),
@@ -132,7 +135,7 @@ class SchemaMismatch(ValueError):
     """An input lacks a declared column, or holds it under another type."""
 
 
-def table_path(folder: str | PathLike, declared: Table) -> str:
+def table_path(folder: DataDir, declared: Table) -> str:
     """Where a folder keeps a table: `<name>.parquet`, one file or a directory of them."""
     return f"{folder}/{declared.name}.parquet"
 
@@ -144,7 +147,7 @@ def _table_property(declared: Table) -> property:
 class Fleet:
     """The input tables, each opened on first use, so a job needs only those that it reads.
 
-    `read` gives a table in its declared schema. `inspect` gives it as stored, where that may differ.
+    `read` gives the rows of a declared table.
     """
 
     master = _table_property(MASTER)
@@ -160,26 +163,18 @@ class Fleet:
     work_orders = _table_property(WORK_ORDERS)
     order_tasks = _table_property(ORDER_TASKS)
 
-    def __init__(
-        self, read: Callable[[Table], DataFrame], inspect: Callable[[Table], DataFrame] | None = None
-    ) -> None:
+    def __init__(self, read: Callable[[Table], DataFrame]) -> None:
         self.read = cache(read)
-        self._inspect = inspect or self.read
 
-    @classmethod
-    def open(cls, spark: SparkSession, source: Source) -> Fleet:
+    @staticmethod
+    def open(spark: SparkSession, source: Source) -> Fleet:
         """The Parquet tables of a folder. A `Fleet` is returned as it is, so every job takes either."""
-        if isinstance(source, Fleet):
-            return source
-        return cls(
-            read=lambda declared: spark.read.schema(declared.ddl).parquet(table_path(source, declared)),
-            inspect=lambda declared: spark.read.parquet(table_path(source, declared)),
-        )
-
-    @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str) -> Fleet:
+        return source if isinstance(source, Fleet) else _ParquetFleet(spark, source)
+
+    @staticmethod
+    def from_catalog(spark: SparkSession, database: str) -> Fleet:
         """The tables of a catalog database."""
-        return cls(lambda declared: spark.table(f"{database}.{declared.name}").select(declared.columns))
+        return Fleet(lambda declared: spark.table(f"{database}.{declared.name}").select(declared.columns))
 
     def replacing(self, **frames: DataFrame) -> Fleet:
         """The same tables, except for the named ones."""
@@ -187,7 +182,7 @@ class Fleet:
 
     def verify(self, declared: Table) -> None:
         """Raise unless the stored columns match. Read as declared, a missing column would pass for nulls."""
-        stored = {name.lower(): type for name, type in self._inspect(declared).dtypes}
+        stored = {name.lower(): type for name, type in self._as_stored(declared).dtypes}
         problems = [
             f"{field.name} should be {field.type} but is {stored.get(field.name, 'missing')}"
             for field in declared.fields
@@ -196,5 +191,25 @@ class Fleet:
         if problems:
             raise SchemaMismatch(f"{declared.name}: {'; '.join(problems)}")
 
+    def stamp(self, declared: Table) -> str | None:
+        """What tells one delivery of a table from another, where that is known."""
+        return None
+
+    def _as_stored(self, declared: Table) -> DataFrame:
+        return self.read(declared)
+
+
+class _ParquetFleet(Fleet):
+    def __init__(self, spark: SparkSession, folder: DataDir) -> None:
+        super().__init__(lambda declared: spark.read.schema(declared.ddl).parquet(table_path(folder, declared)))
+        self._spark = spark
+        self._folder = folder
+
+    def stamp(self, declared: Table) -> str:
+        return Folder(self._spark, table_path(self._folder, declared)).stamp()
+
+    def _as_stored(self, declared: Table) -> DataFrame:
+        return self._spark.read.parquet(table_path(self._folder, declared))
+
 
-Source = str | PathLike | Fleet
+Source = DataDir | Fleet

@@ -5,17 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import MONEY_TOTAL, task_days
 from haulhouse.functions.periods import period_of
 from haulhouse.operators.constraints import accepted, flag_broken_fields
-from haulhouse.operators.merging import Change, append_unseen, merge_into, totals_of
+from haulhouse.operators.merging import Change, MergedTable, totals_of
 from haulhouse.operators.quarantine import stage_rejected
 from haulhouse.sources import master as m
+from haulhouse.sources.fleet import DataDir
 from haulhouse.sources.layer import Layer, WarehouseDir
-from haulhouse.sources.schema import TIME, Field, Table, optional, table
+from haulhouse.sources.schema import TIME, Field, optional, table
 from haulhouse.streaming.runner import CATCH_UP, Pace, arriving, follow
 
+# Appended pieces are disjoint, so they are only ever rewritten to keep the number of files down.
+MIN_APPENDED_PIECES = 16
+
 EXPORTED_TRIPS = table(
     "exported_trips",
     Field("plate", "string"),
@@ -42,50 +47,44 @@ EXPORTED_EXECUTIONS = table(
 
 
 def stream_master_trips(
-    spark: SparkSession, data_dir: str, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: DataDir, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each trip's package totals current. Lines without a plate or a driver are quarantined."""
     layer = Layer(spark, warehouse_dir, EXPORTED_TRIPS.name)
-    lines = m.pick(arriving(spark, data_dir, m.MASTER, pace), m.PLATE, m.TRIP, m.DRIVER_ID, m.PACKAGE)
-
-    def upsert(complete: DataFrame) -> Change:
-        amounts = complete.selectExpr(
-            *EXPORTED_TRIPS.key,
-            "ended_at",
-            "1 AS source_rows",
-            "coalesce(quantity, 0) AS quantity",
-            "coalesce(quantity * unit_price, 0) AS package_revenue",
-        )
-        combine = totals_of(EXPORTED_TRIPS, ended_at="max")
-        return merge_into(layer, EXPORTED_TRIPS, amounts, period_of("started_at"), combine)
-
-    return _ingest(lines.where("started_at IS NOT NULL"), layer, EXPORTED_TRIPS, upsert, pace)
+    combine = totals_of(EXPORTED_TRIPS, ended_at="max")
+    trips = MergedTable(layer, EXPORTED_TRIPS, period_of("started_at"), combine, pace.max_pieces)
+    amounts = {
+        "source_rows": F.lit(1),
+        "quantity": F.expr("coalesce(quantity, 0)"),
+        "package_revenue": F.expr("coalesce(quantity * unit_price, 0)"),
+    }
+    lines = m.pick(arriving(spark, data_dir, m.MASTER, pace), m.DEPARTURE, m.PACKAGE, ended_at=m.TRIP["ended_at"])
+    _ingest(lines.where("started_at IS NOT NULL"), trips, lambda rows: trips.upsert(rows.withColumns(amounts)), pace)
+    return trips.read()
 
 
 def stream_master_tasks(
-    spark: SparkSession, data_dir: str, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: DataDir, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each task execution once, however many material rows repeat it. Incomplete ones are quarantined."""
     layer = Layer(spark, warehouse_dir, EXPORTED_EXECUTIONS.name)
+    max_pieces = max(pace.max_pieces, MIN_APPENDED_PIECES)
+    combine = totals_of(EXPORTED_EXECUTIONS, days="max")
+    executions = MergedTable(layer, EXPORTED_EXECUTIONS, period_of("ordered_at"), combine, max_pieces)
     master = arriving(spark, data_dir, m.MASTER, pace)
     rows = m.pick(master, m.PLATE, m.TASK_ID, m.MECHANIC_ID, m.EXECUTION, ordered_at=m.ORDER["ordered_at"])
+    timed = rows.where("task_id IS NOT NULL").withColumn("days", task_days())
+    _ingest(timed, executions, executions.append_unseen, pace)
+    return layer.read(EXPORTED_EXECUTIONS)
 
-    def append(complete: DataFrame) -> Change:
-        executions = complete.withColumn("days", task_days())
-        return append_unseen(layer, EXPORTED_EXECUTIONS, executions, period_of("ordered_at"))
 
-    return _ingest(rows.where("task_id IS NOT NULL"), layer, EXPORTED_EXECUTIONS, append, pace)
-
-
-def _ingest(
-    stream: DataFrame, layer: Layer, target: Table, store: Callable[[DataFrame], Change], pace: Pace
-) -> DataFrame:
+def _ingest(stream: DataFrame, target: MergedTable, store: Callable[[DataFrame], Change], pace: Pace) -> None:
     """Store the rows that have the whole of the target's key, and quarantine the rest in the same step."""
+    layer, declared = target.layer, target.table
 
     def absorb(batch: DataFrame) -> Change:
-        flagged = flag_broken_fields(batch, target.fields[: target.key_width])
+        flagged = flag_broken_fields(batch, declared.fields[: declared.key_width])
         change = store(accepted(flagged))
-        return Change(change.add + stage_rejected(layer, target.name, flagged), change.drop)
+        return Change(change.add + stage_rejected(layer, declared.name, flagged), change.drop)
 
     follow(stream, layer, absorb, pace)
-    return layer.read(target)

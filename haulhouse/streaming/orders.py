@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulhouse.functions.durations import days_crossed, hours, time_bucket
-from haulhouse.operators.merging import id_block, merge_into, totals_of
-from haulhouse.sources.fleet import ORDER_TASKS, WORK_ORDERS
-from haulhouse.sources.layer import Layer, WarehouseDir
+from haulhouse.functions.periods import period_of
+from haulhouse.operators.merging import Change, MergedTable, id_block, totals_of
+from haulhouse.sources.fleet import ORDER_TASKS, WORK_ORDERS, DataDir
+from haulhouse.sources.layer import Layer, Part, WarehouseDir
 from haulhouse.sources.schema import TIME, Field, optional, table
 from haulhouse.streaming.runner import CATCH_UP, Pace, arriving, follow
 
@@ -37,20 +38,35 @@ ORDER_PROGRESS = table(
 
 
 def stream_repair_spells(
-    spark: SparkSession, data_dir: str, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: DataDir, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each truck's spells of orders at most 14 days apart. A late order may join two spells into one."""
     layer = Layer(spark, warehouse_dir, REPAIR_SPELLS.name)
+
+    def absorb(new_pieces: DataFrame) -> Change:
+        affected = _parts_within_reach(layer, new_pieces)
+        spells = REPAIR_SPELLS.conform(_spells(new_pieces.union(layer.read(REPAIR_SPELLS, affected))))
+        return Change(layer.stage_by(REPAIR_SPELLS, spells, period_of("last_ordered_at")), affected)
+
     orders = (
         arriving(spark, data_dir, WORK_ORDERS, pace)
         .where("truck_id IS NOT NULL")
         .selectExpr("truck_id", "ordered_at", "ordered_at", "1", "array(workshop_id)")
         .toDF(*REPAIR_SPELLS.columns)
     )
-    follow(orders, layer, lambda batch: merge_into(layer, REPAIR_SPELLS, batch, id_block("truck_id"), _spells), pace)
+    follow(orders, layer, absorb, pace)
     return layer.read(REPAIR_SPELLS).withColumn("workshops", F.size("workshop_ids").cast("bigint")).drop("workshop_ids")
 
 
+def _parts_within_reach(layer: Layer, new_pieces: DataFrame) -> list[Part]:
+    """Spells are stored by the period of their end. One that ended over 14 days before every new order is final."""
+    stored = layer.parts(REPAIR_SPELLS)
+    if not stored:
+        return []
+    [earliest] = new_pieces.agg(period_of(F.min("first_ordered_at") - hours(SPELL_GAP_HOURS))).first()
+    return [part for part in stored if earliest is not None and int(part.name) >= earliest]
+
+
 def _spells(pieces: DataFrame) -> DataFrame:
     """Unite the pieces of a truck that overlap or follow closely.
 
@@ -78,7 +94,7 @@ def _unite(pieces: DataFrame) -> DataFrame:
 
 
 def stream_order_progress(
-    spark: SparkSession, data_dir: str, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: DataDir, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each order's waiting time and downtime current, whether the order or its tasks arrive first.
 
@@ -94,10 +110,10 @@ def stream_order_progress(
         .selectExpr("order_id", "1 AS task_count", "started_at AS first_started_at", "ended_at AS last_ended_at")
     )
     combine = totals_of(ORDER_PROGRESS, ordered_at="max", truck_id="max", first_started_at="min", last_ended_at="max")
-    both = orders.unionByName(tasks, allowMissingColumns=True)
-    follow(both, layer, lambda batch: merge_into(layer, ORDER_PROGRESS, batch, id_block("order_id"), combine), pace)
+    progress = MergedTable(layer, ORDER_PROGRESS, id_block("order_id"), combine, pace.max_pieces, gather=True)
+    follow(orders.unionByName(tasks, allowMissingColumns=True), layer, progress.upsert, pace)
     spans = {
         "wait_days": days_crossed("ordered_at", "first_started_at"),
         "downtime_days": days_crossed("first_started_at", "last_ended_at"),
     }
-    return layer.read(ORDER_PROGRESS).where("ordered_at IS NOT NULL").withColumns(spans).drop("ordered_at")
+    return progress.read().where("ordered_at IS NOT NULL").withColumns(spans).drop("ordered_at")

@@ -4,33 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.operators.merging import Change
+from haulhouse.sources.files import Folder
+from haulhouse.sources.fleet import DataDir, table_path
 from haulhouse.sources.layer import Layer
 from haulhouse.sources.schema import Table
 
+# A long backlog is taken in steps of this size, so that a stop loses little work.
+MAX_BATCH_BYTES = 512 * 2**30
+
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream is consumed. Without `every`, such as "5 minutes", it ends once it has caught up."""
+    """How a stream is consumed.
+
+    every: how often to look for files, such as "5 minutes". Without it the stream ends once it has caught up.
+    files_per_batch: the most files to take at once.
+    max_pieces: see `MergedTable`. Raise it when frequent small batches meet large partitions.
+    """
 
     every: str | None = None
     files_per_batch: int | None = None
+    max_pieces: int = 1
 
 
 CATCH_UP = Pace()
 
 
-def arriving(spark: SparkSession, data_dir: str | PathLike, table: Table, pace: Pace) -> DataFrame:
+def arriving(spark: SparkSession, data_dir: DataDir, table: Table, pace: Pace) -> DataFrame:
     """The files of `<data_dir>/<table>.parquet` as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.ddl)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    # A stream takes a directory or a pattern. As a pattern, the path may also be a single file.
-    return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
+    limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
+    reader = spark.readStream.schema(table.ddl).options(**(limit or {"maxBytesPerTrigger": MAX_BATCH_BYTES}))
+    # By default Spark would ignore a late file whose time stamp is a week older than the newest one's.
+    reader = reader.option("maxFileAge", "36500d")
+    folder, _, name = table_path(data_dir, table).rpartition("/")
+    # A stream takes a directory or a pattern, so a single file has to be named by a pattern.
+    return reader.parquet(f"{folder}/{{{name}}}" if Folder(spark, folder).has_file(name) else f"{folder}/{name}")
 
 
 def follow(stream: DataFrame, layer: Layer, absorb: Callable[[DataFrame], Change], pace: Pace) -> None:

@@ -1,4 +1,4 @@
-"""Totals kept current as trips arrive. The other tables are read once, when the stream starts."""
+"""Totals kept current as trips arrive. The other tables are taken as they stand when the stream starts."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import MONEY_TOTAL, STANDARD_RATES, Rates, driver_cost, fuel_cost
-from haulhouse.functions.periods import period_of, with_calendar
-from haulhouse.operators.merging import Change, id_block, merge_into, totals_of
+from haulhouse.functions.periods import period_of, year_and_period
+from haulhouse.operators.merging import Change, MergedTable, id_block, totals_of
 from haulhouse.plans.ledger import staff_as
-from haulhouse.sources.fleet import TRIPS, Fleet
+from haulhouse.sources.fleet import TRIPS, DataDir, Fleet
 from haulhouse.sources.layer import Layer, WarehouseDir
 from haulhouse.sources.schema import TIME, Field, table
 from haulhouse.streaming.runner import CATCH_UP, Pace, arriving, follow
@@ -20,11 +20,10 @@ TRUCK_COSTS = table(
     "truck_costs",
     Field("truck_id", "bigint"),
     Field("period_id", "bigint"),
-    Field("plate", "string"),
     Field("trip_count", "bigint"),
     Field("driver_cost", MONEY_TOTAL),
     Field("fuel_cost", MONEY_TOTAL),
-    key_width=3,
+    key_width=2,
 )
 ROUTE_TRAFFIC = table(
     "route_traffic",
@@ -48,16 +47,17 @@ TRUCK_POSITIONS = table(
 
 def stream_trip_costs(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     warehouse_dir: WarehouseDir = None,
     pace: Pace = CATCH_UP,
     rates: Rates = STANDARD_RATES,
 ) -> DataFrame:
     """Keep driver and fuel cost per truck and period current."""
     fleet, layer = Fleet.open(spark, data_dir), Layer(spark, warehouse_dir, TRUCK_COSTS.name)
+    totals = MergedTable(layer, TRUCK_COSTS, F.col("period_id"), totals_of(TRUCK_COSTS), pace.max_pieces)
 
     def absorb(trips: DataFrame) -> Change:
-        costs = (
+        return totals.upsert(
             trips.join(staff_as(fleet, "driver_id"), "driver_id")
             .groupBy("truck_id", period_of("ended_at").alias("period_id"))
             .agg(
@@ -65,27 +65,26 @@ def stream_trip_costs(
                 F.sum(driver_cost()).alias("driver_cost"),
                 fuel_cost(F.sum("fuel_used"), rates).alias("fuel_cost"),
             )
-            .join(fleet.trucks, "truck_id")
         )
-        return merge_into(layer, TRUCK_COSTS, costs, F.col("period_id"), totals_of(TRUCK_COSTS))
 
     trips = arriving(spark, data_dir, TRIPS, pace)
     follow(trips.select("truck_id", "driver_id", "started_at", "ended_at", "fuel_used"), layer, absorb, pace)
-    return with_calendar(layer.read(TRUCK_COSTS))
+    # Plates are looked up on reading, so a truck that gets a new one keeps a single row per period.
+    plated = totals.read().join(fleet.trucks, "truck_id")
+    return plated.select("truck_id", *year_and_period(), "plate", "trip_count", "driver_cost", "fuel_cost")
 
 
 def stream_route_traffic(
-    spark: SparkSession, data_dir: str, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: DataDir, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep departures, route charges and fuel per route current, over a week that slides by one day."""
     layer = Layer(spark, warehouse_dir, ROUTE_TRAFFIC.name)
-    combine = totals_of(ROUTE_TRAFFIC)
+    windows = MergedTable(layer, ROUTE_TRAFFIC, period_of("window_start"), totals_of(ROUTE_TRAFFIC), pace.max_pieces)
 
     def absorb(departures: DataFrame) -> Change:
         # Each day's total goes into its seven windows, not each trip.
-        days = combine(departures).withColumn("back", F.expr(f"explode(sequence(0, {WINDOW_DAYS - 1}))"))
-        windows = days.withColumn("window_start", F.date_sub("window_start", "back"))
-        return merge_into(layer, ROUTE_TRAFFIC, windows, period_of("window_start"), combine)
+        days = windows.combine(departures).withColumn("back", F.expr(f"explode(sequence(0, {WINDOW_DAYS - 1}))"))
+        return windows.upsert(days.withColumn("window_start", F.date_sub("window_start", "back")))
 
     departures = (
         arriving(spark, data_dir, TRIPS, pace)
@@ -94,26 +93,26 @@ def stream_route_traffic(
         .toDF(*ROUTE_TRAFFIC.columns)
     )
     follow(departures, layer, absorb, pace)
-    return layer.read(ROUTE_TRAFFIC)
+    return windows.read()
 
 
 def stream_truck_position(
-    spark: SparkSession, data_dir: str, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: DataDir, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each truck's last known city and total distance current. An older trip never moves it back."""
     routes, layer = Fleet.open(spark, data_dir).routes, Layer(spark, warehouse_dir, TRUCK_POSITIONS.name)
+    positions = MergedTable(layer, TRUCK_POSITIONS, id_block("truck_id"), _positions, pace.max_pieces, gather=True)
 
     def absorb(trips: DataFrame) -> Change:
-        arrivals = (
+        return positions.upsert(
             trips.join(routes, "route_id")
             .selectExpr("truck_id", "trip_id", "ended_at", "destination_city", "1", "km")
             .toDF(*TRUCK_POSITIONS.columns)
         )
-        return merge_into(layer, TRUCK_POSITIONS, arrivals, id_block("truck_id"), _positions)
 
     trips = arriving(spark, data_dir, TRIPS, pace).where("truck_id IS NOT NULL")
     follow(trips.select("truck_id", "trip_id", "ended_at", "route_id"), layer, absorb, pace)
-    return layer.read(TRUCK_POSITIONS)
+    return positions.read()
 
 
 def _positions(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,10 @@ import pytest
 
 from haulhouse.cli import main
 from haulhouse.jobs import JOBS
+from haulhouse.plans.normalize.extracts import load_route
+from haulhouse.plans.normalize.job import NORMALIZED
+from haulhouse.plans.normalize.tables import ROUTE
+from haulhouse.sources.layer import Layer
 from tests.builders import repair_line, trip_line, write_tables
 from tests.compare import listed
 
@@ -30,6 +34,7 @@ def test_build_then_query(spark, haulhouse, tmp_path):
     statement = "SELECT * FROM report_truck_profit"
     assert haulhouse("sql", statement, "--warehouse", warehouse, "--output", tmp_path / "profit")[0] == 0
     assert listed(spark.read.parquet(str(tmp_path / "profit"))) == [("A", 1010 - 1000 - 80)]
+    assert "chassis A" in haulhouse("sql", "SELECT chassis_no FROM truck", "--warehouse", warehouse)[1]
     assert haulhouse("leftovers", "--warehouse", warehouse) == (0, "")
 
 
@@ -39,6 +44,21 @@ def test_a_strict_failure_is_an_error_and_shows_in_the_audit(haulhouse, tmp_path
     assert status == 1 and "Load truck failed: plate is missing" in output
     _, audit = haulhouse("audit", "--warehouse", warehouse)
     assert "Load truck failed" in audit and "truck_model" in audit
+    assert haulhouse("verify", "--warehouse", warehouse)[0] == 0
+
+
+def test_verify_fails_on_a_broken_rule(spark, haulhouse, tmp_path):
+    load_route(spark, write_tables(tmp_path / "in", fleet_master=[trip_line()]), tmp_path)
+    layer = Layer(spark, tmp_path, NORMALIZED)
+    layer.replace(ROUTE, layer.read(ROUTE).union(layer.read(ROUTE)))
+    status, output = haulhouse("verify", "--warehouse", tmp_path)
+    assert status == 1 and "route: route_id is not unique (2 rows)" in output
+
+
+@pytest.mark.parametrize("job", ["trip_margin", "stream_route_traffic"])
+def test_a_missing_input_is_an_error(haulhouse, tmp_path, job):
+    status, output = haulhouse("run", job, "--data", tmp_path / "nowhere")
+    assert status == 1 and "nowhere/trips.parquet" in output
 
 
 def test_an_option_that_the_job_does_not_take_is_refused(haulhouse, tmp_path):

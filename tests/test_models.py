@@ -17,7 +17,7 @@ from tests.compare import assert_same_table, bag, listed, run_sql
 FUELLED_TRIPS = """
     SELECT trip_id, fuel_used, km, started_at < '2023-07-01' AS past
     FROM trips JOIN routes USING (route_id) JOIN trucks USING (truck_id) WHERE fuel_used > 0 AND km > 0"""
-JUDGED_TASKS = """
+TIMED_TASKS = """
     SELECT order_task_id, ended_at::DATE - started_at::DATE > estimated_days AS overran,
            greatest(planned_at, ended_at) < '2023-07-01' AS past, planned_at >= '2023-07-01' AS later
     FROM order_tasks JOIN work_orders USING (order_id) JOIN repair_tasks USING (task_id)"""
@@ -49,7 +49,7 @@ def fuel_error_ratio(spark, tables) -> float:
 
 
 def overrun_error_ratio(spark, tables) -> float:
-    tasks = run_sql(tables, JUDGED_TASKS).to_pandas()
+    tasks = run_sql(tables, TIMED_TASKS).to_pandas()
     later = matched(predict_task_overrun(spark, tables), tasks[tasks.later])
     assert later.overrun_probability.between(0, 1).all()
     baseline = tasks[tasks.past].overran.mean()

@@ -12,9 +12,9 @@ from haulhouse.operators.quarantine import QUARANTINE
 from haulhouse.plans.loading import AUDIT, LoadError, finished_loads
 from haulhouse.plans.normalize import tables as t
 from haulhouse.plans.normalize.job import NORMALIZED, normalize, normalize_master_strict, resume_normalization
-from haulhouse.plans.normalize.loads import LOADS, TABLES, TRANSACTIONS
+from haulhouse.plans.normalize.loads import LOADS, TRANSACTIONS
+from haulhouse.plans.warehouse import check_warehouse
 from haulhouse.quality.export_checks import check_columns
-from haulhouse.quality.integrity import rule_violations
 from haulhouse.quality.reconciliation import load_rejections
 from haulhouse.sources.fleet import Fleet, SchemaMismatch, table_path
 from haulhouse.sources.layer import Layer
@@ -40,7 +40,7 @@ def odd_warehouse(spark, odd_tables, tmp_path_factory) -> Path:
 
 
 def test_stored_tables_keep_every_declared_rule(spark, odd_warehouse):
-    results = rule_violations(TABLES, Layer(spark, odd_warehouse, NORMALIZED).read).collect()
+    results = check_warehouse(spark, odd_warehouse).collect()
     assert len({result.table_name for result in results}) == 17
     assert [result for result in results if not result.passed] == []
 
@@ -112,12 +112,20 @@ def test_strict_report(spark, tmp_path, extra_rows, statuses):
     assert all((row.row_count is None) == (row.status != "done") for row in report)
 
 
-def test_reloading_a_table_replaces_it_and_withdraws_those_that_hold_its_ids(run):
-    run([trip_line(), repair_line()])
-    layer = run([trip_line() | {"recorrido_km": 77}], only=["route"])
-    assert listed(layer.read(t.ROUTE), "km") == [(77,)]
-    assert {load.name for load in LOADS} - finished_loads(layer) == {"trip", "trip_package"}
-    assert layer.read(t.TRIP).isEmpty() and layer.read(t.ORDER_TASK).count() == 1
+def test_reloading_a_table_keeps_its_parents_and_withdraws_those_that_hold_its_ids(spark, run, tmp_path):
+    layer = run([trip_line(), repair_line()])
+    trucks, trips = layer.parts(t.TRUCK), layer.parts(t.TRIP)
+    normalize(Fleet.open(spark, tmp_path / "in"), layer, only=["trip"])
+    assert layer.parts(t.TRUCK) == trucks and layer.parts(t.TRIP) != trips
+    assert {load.name for load in LOADS} - finished_loads(layer) == {"trip_package"}
+    assert [layer.read(table).count() for table in (t.TRIP, t.TRIP_PACKAGE, t.ORDER_TASK)] == [1, 0, 1]
+
+
+@pytest.mark.parametrize("resume", [False, True])
+def test_nothing_of_another_export_is_kept(run, resume):
+    run([trip_line()], only=["route", "brand"])
+    layer = run([trip_line() | {"recorrido_km": 77}], only=["route"], resume=resume)
+    assert listed(layer.read(t.ROUTE), "km") == [(77,)] and finished_loads(layer) == {"route"}
 
 
 def test_restart_keeps_finished_loads_and_doubles_nothing(spark, odd_tables, odd_warehouse, tmp_path):

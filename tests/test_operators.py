@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from haulhouse.operators import merging
+from haulhouse.operators.merging import MergedTable, totals_of
 from haulhouse.operators.numbering import with_row_numbers
 from haulhouse.operators.ranking import top_side_by_side
 from haulhouse.operators.running import max_before, min_after, sum_after, sum_before, with_running
@@ -72,21 +72,32 @@ def test_ties_go_to_the_lowest_item_and_nulls_come_last(spark):
     assert listed(top_side_by_side(rows, "shop", "item", "score", 3, "item")) == [(1, 2, 4, 7), (2, 3, 1, None)]
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark):
-    layer = Layer(spark, None, "test")
+def counts_by_parity(spark, max_pieces: int) -> MergedTable:
+    return MergedTable(Layer(spark, None, "test"), COUNTS, F.col("id") % 2, totals_of(COUNTS), max_pieces)
+
+
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark):
+    counts = counts_by_parity(spark, max_pieces=1)
     for batch in ([(1, 1), (2, 1), (2, 1)], [(2, 5), (4, 1)]):
-        rows = literal_rows(spark, batch, COUNTS.ddl)
-        change = merging.merge_into(layer, COUNTS, rows, F.col("id") % 2, merging.totals_of(COUNTS))
-        layer.publish(*change)
+        change = counts.upsert(literal_rows(spark, batch, COUNTS.ddl))
+        counts.layer.publish(*change)
     assert [part.name for part in change.add] == [part.name for part in change.drop] == ["0"]
-    assert listed(layer.read(COUNTS)) == [(1, 1), (2, 7), (4, 1)]
+    assert listed(counts.layer.read(COUNTS)) == [(1, 1), (2, 7), (4, 1)]
+
+
+def test_rewrites_can_be_put_off_without_changing_what_is_read(spark):
+    counts, replaced = counts_by_parity(spark, max_pieces=3), []
+    for total in range(1, 6):
+        change = counts.upsert(literal_rows(spark, [(2, 1)], COUNTS.ddl))
+        counts.layer.publish(*change)
+        replaced.append(len(change.drop))
+        assert listed(counts.read()) == [(2, total)]
+    assert replaced == [0, 0, 0, 3, 0]
 
 
-def test_appends_skip_known_keys_and_keep_the_number_of_pieces_bounded(spark, monkeypatch):
-    monkeypatch.setattr(merging, "MAX_PARTS_PER_PARTITION", 2)
-    layer = Layer(spark, None, "test")
-    for newest in range(4):
-        rows = literal_rows(spark, [(0, 0), (newest, newest), (newest, newest)], COUNTS.ddl)
-        layer.publish(*merging.append_unseen(layer, COUNTS, rows, F.lit(0)))
-        assert len(layer.parts()) <= 2
-    assert listed(layer.read(COUNTS)) == [(number, number) for number in range(4)]
+def test_appends_skip_known_keys_and_keep_the_number_of_pieces_bounded(spark):
+    counts = counts_by_parity(spark, max_pieces=2)
+    for newest in (2, 4, 6, 8):
+        counts.layer.publish(*counts.append_unseen(literal_rows(spark, [(0, 1), (newest, 1)], COUNTS.ddl)))
+        assert len(counts.layer.parts()) <= 2
+    assert listed(counts.layer.read(COUNTS)) == [(number, 1) for number in (0, 2, 4, 6, 8)]

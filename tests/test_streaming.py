@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -17,8 +19,9 @@ from haulhouse.sources import fleet
 from haulhouse.sources.layer import Layer
 from haulhouse.sources.master import MASTER
 from haulhouse.streaming.export import EXPORTED_EXECUTIONS, EXPORTED_TRIPS, stream_master_tasks, stream_master_trips
+from haulhouse.streaming.orders import REPAIR_SPELLS, stream_repair_spells
 from haulhouse.streaming.runner import Pace
-from tests.builders import repair_line, trip_line, write_tables
+from tests.builders import arrow_table, repair_line, trip_line, write_tables
 from tests.compare import assert_same_table, listed, run_sql
 
 ARRIVING = (MASTER, fleet.TRIPS, fleet.WORK_ORDERS, fleet.ORDER_TASKS)
@@ -46,8 +49,8 @@ def test_a_stop_before_or_after_publishing_loses_and_doubles_nothing(spark, odd_
     for table in STANDING:
         pq.write_table(pq.read_table(fleet.table_path(odd_tables, table)), fleet.table_path(inbox, table))
 
-    def run():
-        return JOBS[name](spark, inbox, tmp_path / "out", Pace(files_per_batch=1))
+    def run(max_pieces: int = 1):
+        return JOBS[name](spark, inbox, tmp_path / "out", Pace(files_per_batch=1, max_pieces=max_pieces))
 
     def stop_in_second_batch(after_publishing: bool):
         def dying(layer, add, drop, batch_id):
@@ -63,7 +66,7 @@ def test_a_stop_before_or_after_publishing_loses_and_doubles_nothing(spark, odd_
     stop_in_second_batch(after_publishing=False)
     stop_in_second_batch(after_publishing=True)
     deliver(odd_tables, inbox, 2)
-    assert_same_table(run().toArrow(), run_sql(odd_tables, plain_sql(name)))
+    assert_same_table(run(max_pieces=2).toArrow(), run_sql(odd_tables, plain_sql(name)))
 
 
 def test_incomplete_rows_are_quarantined_once(spark, tmp_path):
@@ -75,3 +78,21 @@ def test_incomplete_rows_are_quarantined_once(spark, tmp_path):
     ]:
         assert job(spark, source, tmp_path).count() == job(spark, source, tmp_path).count() == 1
         assert listed(Layer(spark, tmp_path, table.name).read(QUARANTINE), "reason") == [(reason,)]
+
+
+def test_a_late_order_in_an_old_file_joins_two_spells_and_leaves_earlier_periods_alone(spark, tmp_path):
+    inbox = Path(fleet.table_path(tmp_path, fleet.WORK_ORDERS))
+    inbox.mkdir()
+
+    def receive(file_time: int, *days: str):
+        file = inbox / f"{file_time}.parquet"
+        pq.write_table(arrow_table(fleet.WORK_ORDERS, [{"truck_id": 1, "ordered_at": day} for day in days]), file)
+        os.utime(file, (file_time, file_time))
+        spells = listed(stream_repair_spells(spark, tmp_path, tmp_path), "first_ordered_at", "order_count")
+        return spells, set(Layer(spark, tmp_path, REPAIR_SPELLS.name).parts())
+
+    spells, before = receive(1_700_000_000, "2020-06-01", "2021-04-20", "2021-05-18")
+    assert len(spells) == 3
+    spells, after = receive(1_600_000_000, "2021-05-04")
+    assert spells == [(datetime(2020, 6, 1), 1), (datetime(2021, 4, 20), 3)]
+    assert [part.name for part in before & after] == ["20202"]
