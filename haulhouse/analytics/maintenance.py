@@ -91,52 +91,48 @@ def km_between_orders(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def repeat_repairs(spark: SparkSession, source: Source, within_hours: int = REPEAT_HOURS) -> DataFrame:
-    """Per workshop and task, how often another order starts the same task on the same truck within 30 days."""
+    """Per workshop and task, how often another order starts the same task on the same truck within 30 days.
+
+    Time is cut into buckets as wide as the search, so a repair's search covers the rest of the bucket in which it
+    ends and the beginning of the next. Only the last start in the one and the first in the other need be tried.
+    """
     fleet = Fleet.open(spark, source)
     tasks = fleet.order_tasks.where("task_id IS NOT NULL")
     orders = fleet.work_orders.where("truck_id IS NOT NULL AND workshop_id IS NOT NULL")
-    witnesses = splittable(_repeat_witnesses(tasks, orders, within_hours))
     ended = F.col("ended_at")
-
-    def is_repeat(other: Column) -> Column:
-        soon_after = (other.started_at > ended) & (other.started_at <= ended + hours(within_hours))
-        return soon_after & (other.order_id != F.col("order_id"))
-
+    last_start = F.expr("IF(last_order = order_id, last_other_start, last_start)")
+    first_start = F.expr("IF(first_order = order_id, first_other_start, first_start)")
+    repeated = (last_start > ended) | (first_start <= ended + hours(within_hours))
     return (
         tasks.join(orders, "order_id")
         .withColumn("bucket", time_bucket(ended, within_hours))
-        .join(witnesses, ["truck_id", "task_id", "bucket"], "left")
+        .join(splittable(_outermost_starts(tasks, orders, within_hours)), ["truck_id", "task_id", "bucket"], "left")
         .groupBy("workshop_id", "task_id")
-        .agg(F.count("*"), F.count_if(F.exists("witnesses", is_repeat)))
-        .toDF("workshop_id", "task_id", "execution_count", "repeated_count")
+        .agg(F.count("*").alias("execution_count"), F.count_if(repeated).alias("repeated_count"))
         .withColumn("repeat_rate", F.expr("repeated_count / execution_count"))
     )
 
 
-def _repeat_witnesses(tasks: DataFrame, orders: DataFrame, within_hours: int) -> DataFrame:
-    """Per truck, task and time bucket, at most four starts among which a repeat is found if there is any.
+def _outermost_starts(tasks: DataFrame, orders: DataFrame, bucket_hours: int) -> DataFrame:
+    """Per truck, task and bucket, the `last_start` in it and the `first_start` in the next.
 
-    With buckets as wide as the search, a repair's search covers the rest of its own bucket and the beginning of
-    the next. So only the latest start of the one and the earliest of the other matter, each with a runner-up
-    from a different order in case the first belongs to the repair's own.
+    Each comes with its order and with the runner-up from any other order, in case it belongs to the repair's own.
     """
     bucket = ["truck_id", "task_id", "bucket"]
-    per_order = (
-        tasks.withColumn("own", time_bucket(F.col("started_at"), within_hours))
-        .groupBy("order_id", "task_id", "own")
+    starts = (
+        tasks.groupBy("order_id", "task_id", time_bucket(F.col("started_at"), bucket_hours).alias("own"))
         .agg(F.min("started_at").alias("earliest"), F.max("started_at").alias("latest"))
         .join(orders, "order_id")
+        .selectExpr("*", "stack(2, 'last', own, latest, 'first', own - 1, earliest) AS (side, bucket, start)")
     )
-    offers = per_order.selectExpr(
-        "*", "stack(2, own, -1, latest, own - 1, 1, earliest) AS (bucket, direction, started_at)"
-    )
-    best_first = F.expr("(started_at - timestamp_ntz'1970-01-01') * direction")
-    return (
-        offers.withColumn("place", F.row_number().over(Window.partitionBy(*bucket, "direction").orderBy(best_first)))
-        .where("place <= 2")
-        .groupBy(bucket)
-        .agg(F.collect_list(F.struct("order_id", "started_at")).alias("witnesses"))
-    )
+    outermost_first = F.expr("IF(side = 'first', start, NULL)").asc(), F.desc("start")
+    place = F.row_number().over(Window.partitionBy(*bucket, "side").orderBy(*outermost_first))
+    kept = [
+        F.expr(f"max(IF(side = '{side}' AND place = {rank}, {value}, NULL)) AS {side}_{name}")
+        for side in ("last", "first")
+        for rank, value, name in [(1, "start", "start"), (1, "order_id", "order"), (2, "start", "other_start")]
+    ]
+    return starts.withColumn("place", place).where("place <= 2").groupBy(bucket).agg(*kept)
 
 
 def start_delay(spark: SparkSession, source: Source) -> DataFrame:

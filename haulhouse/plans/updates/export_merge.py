@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import MONEY
@@ -54,9 +54,11 @@ IDENTITY = {
 }
 
 
-def _identity(of: Table) -> Column:
-    """As one struct, identities are also equal where both lack a value, such as a trip's driver."""
-    return F.struct(*IDENTITY[of])
+def _match(rows: DataFrame, known: DataFrame, identity: list[str], how: str) -> DataFrame:
+    """Join on an identity, which is also equal where both sides lack a value, such as a trip's driver."""
+    theirs = {column: f"_known_{column}" for column in identity}
+    same = " AND ".join(f"{column} <=> {renamed}" for column, renamed in theirs.items())
+    return rows.join(known.withColumnsRenamed(theirs), F.expr(same), how).drop(*theirs.values())
 
 
 class _Merge:
@@ -88,8 +90,7 @@ class _Merge:
         for parent in parents:
             column = parent.id_column
             lowest = self.known(parent).groupBy(IDENTITY[parent]).agg(F.min(column).alias(column))
-            ids = lowest.select(column, _identity(parent).alias("_known"))
-            found = rows.join(ids, _identity(parent) == F.col("_known"), "left").drop("_known")
+            found = _match(rows, lowest, IDENTITY[parent], "left")
             rows = flag(found, F.when(F.col(column).isNull(), f"no match in {parent.name}"))
         return rows
 
@@ -100,8 +101,7 @@ class _Merge:
         return rows
 
     def unknown(self, rows: DataFrame, target: Table) -> DataFrame:
-        known = self.known(target).select(_identity(target).alias("_known")).distinct()
-        return rows.join(known, _identity(target) == F.col("_known"), "left_anti")
+        return _match(rows, self.known(target).select(IDENTITY[target]).distinct(), IDENTITY[target], "left_anti")
 
 
 def _employees(merge: _Merge) -> DataFrame:
