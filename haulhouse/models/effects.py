@@ -1,13 +1,12 @@
 """An additive model with one effect for each truck, mechanic, route or other id.
 
 There are as many effects as ids, so they are kept as a table and never as a vector in one process. They are
-fitted one factor after the other, each by a single ridge-penalised Newton step: a grouped sum of what the
-earlier factors leave unexplained. The penalty pulls rarely seen ids toward 0, which is what unseen ones get.
+fitted one factor after the other, each by one aggregation: an id's effect is the gap between its observed mean and
+the mean that the earlier factors expect of it. Rarely seen ids are pulled toward 0, which is what unseen ones get.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,25 +18,25 @@ from haulhouse.sources.layer import Layer, Part
 from haulhouse.sources.schema import Field, table
 from haulhouse.sources.scratch import materialize_measured
 
-# Each factor's effects are one part of this table. The intercept is a mark of the layer.
+# Each factor's effects are one part of this table. The overall mean is a mark of the layer.
 EFFECTS = table("effects", Field("factor", "string"), Field("level", "bigint"), Field("effect", "double"), key_width=2)
 
 
 @dataclass(frozen=True)
 class Family:
-    """How a sum of effects relates to the label."""
+    """The scale on which effects add up: how a mean label becomes a `score` on it, and a score a `mean`."""
 
-    intercept: Callable[[float, int], float]
+    score: Callable[[Column], Column]
     mean: Callable[[Column], Column]
-    variance: Callable[[Column], Column]
 
 
-LINEAR = Family(intercept=lambda total, rows: total / rows, mean=lambda score: score, variance=lambda _: F.lit(1.0))
-LOGISTIC = Family(
-    intercept=lambda total, rows: math.log((total + 0.5) / (rows - total + 0.5)),
-    mean=lambda score: 1 / (1 + F.exp(-score)),
-    variance=lambda mean: mean * (1 - mean),
-)
+def _log_odds(share: Column) -> Column:
+    """Finite even for a share of 0 or 1."""
+    return F.ln((share + 1e-9) / (1 - share + 1e-9))
+
+
+LINEAR = Family(score=lambda mean: mean, mean=lambda score: score)
+LOGISTIC = Family(score=_log_odds, mean=lambda score: 1 / (1 + F.exp(-score)))
 
 
 def tally(examples: DataFrame, label: Column, *keys: str) -> DataFrame:
@@ -47,35 +46,38 @@ def tally(examples: DataFrame, label: Column, *keys: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """A model over integer `factors`, listed from the coarsest to the finest."""
+    """A model over integer `factors`, listed from the coarsest to the finest.
+
+    Every id is imagined to have `prior_rows` further examples that turned out just as expected.
+    """
 
     family: Family
     factors: tuple[str, ...]
-    penalty: float
+    prior_rows: int
 
     def fit(self, tallies: DataFrame, layer: Layer) -> None:
         """Learn from tallied examples and store the model in `layer`, replacing an earlier one."""
         cells = tallies.select(*self.factors, "total", "rows")
         cells, totals = materialize_measured(cells, "training", total=F.sum("total"), rows=F.sum("rows"))
-        intercept = self.family.intercept(**totals) if totals["rows"] else None
+        overall_mean = totals["total"] / totals["rows"] if totals["rows"] else None
+        expected = F.sum(F.col("rows") * F.col("prediction")) / F.sum("rows")
+        observed = (F.sum("total") + expected * self.prior_rows) / (F.sum("rows") + self.prior_rows)
         fitted: list[Part] = []
         for factor in self.factors:
-            mean, rows = F.col("prediction"), F.col("rows")
-            step = F.sum(F.col("total") - rows * mean) / (F.sum(rows * self.family.variance(mean)) + self.penalty)
             effects = (
-                self._predict(cells.dropna(subset=factor), layer, fitted, intercept)
+                self._predict(cells.dropna(subset=factor), layer, fitted, overall_mean)
                 .groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("level"))
-                .agg(step.alias("effect"))
+                .agg((self.family.score(observed) - self.family.score(expected)).alias("effect"))
             )
             fitted.append(layer.stage(EFFECTS, EFFECTS.conform(effects), factor))
-        layer.publish(fitted, layer.parts(EFFECTS), intercept=intercept)
+        layer.publish(fitted, layer.parts(EFFECTS), overall_mean=overall_mean)
 
     def predict(self, rows: DataFrame, layer: Layer) -> DataFrame:
         """Add the stored model's `prediction`, which is null if it had nothing to learn from."""
-        return self._predict(rows, layer, layer.parts(EFFECTS), layer.marks.get("intercept"))
+        return self._predict(rows, layer, layer.parts(EFFECTS), layer.marks.get("overall_mean"))
 
-    def _predict(self, rows: DataFrame, layer: Layer, fitted: list[Part], intercept: float | None) -> DataFrame:
-        joined, score = splittable(rows), F.lit(intercept).cast("double")
+    def _predict(self, rows: DataFrame, layer: Layer, fitted: list[Part], overall_mean: float | None) -> DataFrame:
+        joined, score = splittable(rows), self.family.score(F.lit(overall_mean).cast("double"))
         for part in fitted:
             effects = layer.read(EFFECTS, [part]).selectExpr(f"level AS {part.name}", f"effect AS _{part.name}")
             joined = joined.join(effects, part.name, "left")

@@ -17,8 +17,8 @@ LOAD_CLASS_KG = 5000
 
 # Litres per kilometre on a log scale, where effects multiply and a mistyped amount weighs little. The load
 # class stands in for a model that has not driven yet.
-FUEL_MODEL = EffectsModel(LINEAR, ("load_class", "model_id", "truck_id", "route_id"), penalty=2.0)
-OVERRUN_MODEL = EffectsModel(LOGISTIC, ("task_id", "workshop_id", "mechanic_id"), penalty=1.5)
+FUEL_MODEL = EffectsModel(LINEAR, ("load_class", "model_id", "truck_id", "route_id"), prior_rows=2)
+OVERRUN_MODEL = EffectsModel(LOGISTIC, ("task_id", "workshop_id", "mechanic_id"), prior_rows=6)
 
 
 def _with_truck_and_km(trips: DataFrame, fleet: Fleet) -> DataFrame:

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from haulhouse.operators.constraints import flag_broken_fields, key_violations
 from haulhouse.operators.quarantine import stage_sorted
+from haulhouse.sources.fleet import Fleet
 from haulhouse.sources.layer import Layer, Part
+from haulhouse.sources.master import MASTER
 from haulhouse.sources.schema import Field, Table, table
 
 log = logging.getLogger(__name__)
@@ -39,19 +40,45 @@ class LoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class Load:
-    """Rows for one table. `rows` is given the job's inputs once the loads in `needs` are published."""
+    """Rows for one table, made from the input tables in `reads` once the loads in `needs` are published."""
 
     name: str
     table: Table
     rows: Callable[..., DataFrame]
     needs: tuple[str, ...] = ()
+    reads: tuple[Table, ...] = (MASTER,)
     verify_keys: bool = False
 
 
-def with_prerequisites(loads: Sequence[Load], names: Iterable[str]) -> list[Load]:
-    """The named loads and all that they build on. `loads` lists every load after those that it needs."""
+def begin_run(
+    layer: Layer, fleet: Fleet, loads: Sequence[Load], wanted: Iterable[str], redo: Collection[str]
+) -> list[Load]:
+    """Withdraw what is out of date, and return the loads to run so that the `wanted` ones are all stored.
+
+    `loads` lists every load after those that it needs. Out of date are the loads in `redo`, those whose input has
+    changed, and all that build on either, since they hold the old ids. With nothing to `redo` the run counts as a
+    further attempt of the last one, and an input that has no stamp is taken to be the same.
+    """
+    needed = _with_prerequisites(loads, wanted)
+    # Opens each input, so that a wrong path is noticed while the earlier tables are still in place.
+    stamps = {source.name: fleet.stamp(source) for source in {table for load in needed for table in load.reads}}
+    earlier = layer.marks.get("inputs", {})
+    changed = {name for name, stamp in stamps.items() if stamp != earlier.get(name) or (redo and not stamp)}
+    outdated = set(redo)
+    for load in loads:
+        if outdated.intersection(load.needs) or changed.intersection(source.name for source in load.reads):
+            outdated.add(load.name)
+    pending = [load for load in needed if load.name not in finished_loads(layer) - outdated]
+    if pending:
+        attempt = 1 if redo else layer.marks.get("attempt", 0) + 1
+        withdrawn = [part for part in layer.parts() if part.name in outdated]
+        layer.publish(drop=withdrawn, inputs=earlier | stamps, attempt=attempt)
+    return pending
+
+
+def _with_prerequisites(loads: Sequence[Load], names: Iterable[str]) -> list[Load]:
     wanted = set(names)
-    if unknown := wanted - {load.name for load in loads}:
+    if unknown := wanted.difference(names_of(loads)):
         raise ValueError(f"Unknown loads: {', '.join(sorted(unknown))}")
     for load in reversed(loads):
         if load.name in wanted:
@@ -59,19 +86,8 @@ def with_prerequisites(loads: Sequence[Load], names: Iterable[str]) -> list[Load
     return [load for load in loads if load.name in wanted]
 
 
-def with_dependents(loads: Sequence[Load], names: Iterable[str]) -> list[Load]:
-    """The named loads and all that build on them."""
-    affected = set(names)
-    for load in loads:
-        if affected.intersection(load.needs):
-            affected.add(load.name)
-    return [load for load in loads if load.name in affected]
-
-
-def withdraw(layer: Layer, loads: Iterable[Load], **marks: Any) -> None:
-    """Begin a run by hiding the rows, rejects and audit of these loads."""
-    names = {load.name for load in loads}
-    layer.publish(drop=[part for part in layer.parts() if part.name in names], **marks)
+def names_of(loads: Iterable[Load]) -> list[str]:
+    return [load.name for load in loads]
 
 
 def finished_loads(layer: Layer) -> set[str]:

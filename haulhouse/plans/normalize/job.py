@@ -3,23 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.operators.constraints import REASON, flag_broken_fields
 from haulhouse.operators.numbering import with_row_numbers, with_unique_ids
-from haulhouse.plans.loading import (
-    AUDIT,
-    Load,
-    LoadError,
-    audit_report,
-    finished_loads,
-    run_loads,
-    with_dependents,
-    with_prerequisites,
-    withdraw,
-)
+from haulhouse.plans.loading import AUDIT, Load, LoadError, audit_report, begin_run, finished_loads, names_of, run_loads
 from haulhouse.plans.normalize.loads import LOADS, PHASES, Inputs
 from haulhouse.sources.fleet import Fleet, Source
 from haulhouse.sources.layer import Layer, WarehouseDir
@@ -34,7 +24,7 @@ NORMALIZED = "normalized"
 def normalize(
     fleet: Fleet,
     layer: Layer,
-    only: Iterable[str] | None = None,
+    only: Sequence[str] | None = None,
     strict: bool = False,
     resume: bool = False,
     gapless_ids: bool = False,
@@ -51,17 +41,8 @@ def normalize(
     Tables from two exports are never mixed: if the export has changed, all earlier ones are withdrawn.
     """
     fleet.verify(MASTER)
-    export = fleet.stamp(MASTER)
-    names = [load.name for load in LOADS] if only is None else list(only)
-    # An input without a stamp is taken for the same one only on the caller's word.
-    if export != layer.marks.get("export") or not (export or resume):
-        outdated = list(LOADS)
-    else:
-        outdated = [] if resume else with_dependents(LOADS, names)
-    kept = finished_loads(layer) - {load.name for load in outdated}
-    pending = [load for load in with_prerequisites(LOADS, names) if load.name not in kept]
-    if pending:
-        withdraw(layer, outdated, export=export, attempt=layer.marks.get("attempt", 0) + 1 if resume else 1)
+    wanted = names_of(LOADS) if only is None else only
+    pending = begin_run(layer, fleet, LOADS, wanted, redo=[] if resume else wanted)
     inputs = Inputs(fleet.master, layer, strict)
 
     def rows_of(load: Load) -> DataFrame:

@@ -12,7 +12,20 @@ from haulhouse.functions.costs import STANDARD_RATES, Rates
 from haulhouse.plans.loading import Load
 from haulhouse.plans.star import booked, corrected
 from haulhouse.plans.star import tables as t
-from haulhouse.sources.fleet import Fleet
+from haulhouse.sources.fleet import (
+    EMPLOYEES,
+    ORDER_TASKS,
+    REPAIR_TASKS,
+    ROUTES,
+    TASK_MATERIALS,
+    TRIP_PACKAGES,
+    TRIPS,
+    TRUCK_MODELS,
+    TRUCKS,
+    WORK_ORDERS,
+    WORKSHOPS,
+    Fleet,
+)
 from haulhouse.sources.layer import Layer
 from haulhouse.sources.schema import Table, literal_rows
 
@@ -38,36 +51,44 @@ class Star:
         return table.conform(next(load for load in LOADS if load.table is table).rows(self))
 
 
-def _booked_fact(table: Table, rows: Callable[[Fleet, DataFrame, Rates], DataFrame]) -> Load:
-    return Load(
-        table.name,
-        table,
-        lambda star: rows(star.fleet, star.read(t.DIM_PERIOD), star.rates),
-        needs=tuple(link.parent.name for link in table.links),
-        verify_keys=True,
-    )
+def _load(table: Table, rows: Callable[[Star], DataFrame], *reads: Table) -> Load:
+    """A table that refers to dimensions waits for them, and is checked against them before it is published."""
+    dimensions = tuple(link.parent.name for link in table.links)
+    return Load(table.name, table, rows, dimensions, reads, verify_keys=bool(dimensions))
+
+
+def _copy(dimension: Table, source: Table) -> Load:
+    return _load(dimension, lambda star: star.fleet.read(source), source)
+
+
+def _booked_maintenance(star: Star) -> DataFrame:
+    return booked.maintenance_fact(star.fleet, star.read(t.DIM_PERIOD), star.rates)
+
 
+def _booked_trips(star: Star) -> DataFrame:
+    return booked.trip_fact(star.fleet, star.read(t.DIM_PERIOD), star.rates)
 
-def _load(table: Table, rows: Callable[[Star], DataFrame]) -> Load:
-    return Load(table.name, table, rows)
 
+_VEHICLES_AND_STAFF = (TRUCKS, TRUCK_MODELS, EMPLOYEES)
+_REPAIRS = (ORDER_TASKS, WORK_ORDERS, WORKSHOPS, REPAIR_TASKS, TASK_MATERIALS, *_VEHICLES_AND_STAFF)
+_JOURNEYS = (TRIPS, TRIP_PACKAGES, ROUTES, *_VEHICLES_AND_STAFF)
 
 DIMENSIONS = (
-    _load(t.DIM_TASK, lambda star: star.fleet.repair_tasks),
-    _load(t.DIM_ROUTE, lambda star: star.fleet.routes),
-    _load(t.DIM_WORKSHOP, lambda star: star.fleet.workshops),
-    _load(t.DIM_BRAND, lambda star: star.fleet.truck_models.select("brand").dropna().distinct()),
-    _load(t.DIM_MODEL, lambda star: star.fleet.truck_models),
-    _load(t.DIM_TRUCK, lambda star: star.fleet.trucks),
-    _load(t.DIM_PERIOD, lambda star: booked.periods_with_trips(star.fleet)),
+    _copy(t.DIM_TASK, REPAIR_TASKS),
+    _copy(t.DIM_ROUTE, ROUTES),
+    _copy(t.DIM_WORKSHOP, WORKSHOPS),
+    _load(t.DIM_BRAND, lambda star: star.fleet.truck_models.select("brand").dropna().distinct(), TRUCK_MODELS),
+    _copy(t.DIM_MODEL, TRUCK_MODELS),
+    _copy(t.DIM_TRUCK, TRUCKS),
+    _load(t.DIM_PERIOD, lambda star: booked.periods_with_trips(star.fleet), TRIPS),
     _load(t.DIM_AGE_BAND, lambda star: literal_rows(star.spark, BOOKED_BANDS, t.DIM_AGE_BAND.ddl).coalesce(1)),
 )
 BOOKED_FACTS = (
-    _booked_fact(t.FACT_MAINTENANCE, booked.maintenance_fact),
-    _booked_fact(t.FACT_TRIP, booked.trip_fact),
+    _load(t.FACT_MAINTENANCE, _booked_maintenance, *_REPAIRS),
+    _load(t.FACT_TRIP, _booked_trips, *_JOURNEYS),
 )
 CORRECTED_FACTS = (
-    _load(t.FACT_MAINTENANCE_CORRECTED, lambda star: corrected.maintenance_fact(star.fleet, star.rates)),
-    _load(t.FACT_TRIP_CORRECTED, lambda star: corrected.trip_fact(star.fleet, star.rates)),
+    _load(t.FACT_MAINTENANCE_CORRECTED, lambda star: corrected.maintenance_fact(star.fleet, star.rates), *_REPAIRS),
+    _load(t.FACT_TRIP_CORRECTED, lambda star: corrected.trip_fact(star.fleet, star.rates), *_JOURNEYS),
 )
 LOADS = DIMENSIONS + BOOKED_FACTS + CORRECTED_FACTS

@@ -41,7 +41,8 @@ def merge_trip_batch(fleet: Fleet, layer: Layer, last_trip_id: int, rates: Rates
     """Add the trips after the last merged id, up to `last_trip_id`, to the cells of the stored fact.
 
     Ids rise in order of entry, so a late trip has a new id and an old period. The id reached is published
-    together with the cells, which makes a batch that is delivered twice count once.
+    together with the cells, which makes a batch that is delivered twice count once. No trip is looked at again,
+    so its packages, truck, route and driver must be in `fleet` by the time it is.
     """
     if "last_trip_id" in layer.marks and last_trip_id <= layer.marks["last_trip_id"]:
         return

@@ -30,15 +30,20 @@ def upsert_employees(spark: SparkSession, source: Source, warehouse_dir: Warehou
     return _publish(layer, EMPLOYEES, merged, versions)
 
 
-def upsert_trucks(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """Upsert trucks by plate, keeping existing ids and issuing new ones above the highest."""
+def upsert_trucks(
+    spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None, reserved_ids: int = 0
+) -> DataFrame:
+    """Upsert trucks by plate, keeping existing ids and issuing new ones above the highest.
+
+    Where trips or orders still refer to deleted trucks with higher ids, give the highest of those as `reserved_ids`.
+    """
     fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, "upserted_trucks")
     models = fleet.truck_models.groupBy(*m.MODEL).agg(F.min("model_id").alias("model_id"))
     seen = distinct_versions(sightings(fleet.master, m.TRUCK, m.MODEL)).join(models, list(m.MODEL), "left")
     versions = _latest(seen.drop(*m.MODEL), TRUCKS, "plate")
     trucks = _current(fleet, layer, TRUCKS)
     merged = upsert(trucks, accepted(versions).drop(DATED_AT), "plate")
-    numbered = with_unique_ids(merged, "new_id", above=highest_id(trucks, "truck_id")).selectExpr(
+    numbered = with_unique_ids(merged, "new_id", above=max(reserved_ids, highest_id(trucks, "truck_id"))).selectExpr(
         "coalesce(truck_id, new_id) AS truck_id", "truck_id AS old_truck_id", *m.TRUCK, "model_id", ACTION
     )
     return _publish(layer, TRUCKS, numbered, versions)

@@ -22,9 +22,10 @@ from haulhouse.sources.layer import Layer, WarehouseDir
 def load_rejections(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
     """Count the rows that the normalisation quarantined per load and reason, with one of them as an example.
 
-    Only the loads that the warehouse has not yet finished for this export are run.
+    Loads that the warehouse is known to have finished for this very export are not run again.
     """
-    layer = normalize(Fleet.open(spark, source), Layer(spark, warehouse_dir, NORMALIZED), resume=True)
+    fleet = Fleet.open(spark, source)
+    layer = normalize(fleet, Layer(spark, warehouse_dir, NORMALIZED), resume=fleet.stamp(m.MASTER) is not None)
     reasons = layer.read(QUARANTINE).groupBy("load_name", "reason")
     return reasons.agg(F.count("*").alias("row_count"), F.min("record").alias("example"))
 

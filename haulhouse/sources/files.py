@@ -24,22 +24,24 @@ class Folder:
         return f"{self.path}/{name}"
 
     def list(self, name: str = "") -> list[str]:
-        """The sorted names within a directory; none if it doesn't exist."""
+        """The sorted names within a directory, except those that Spark too would pass over as hidden."""
         directory = self._locate(name)
         if not self._store.exists(directory):
             return []
-        return sorted(status.getPath().getName() for status in self._store.listStatus(directory))
+        names = (status.getPath().getName() for status in self._store.listStatus(directory))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def has_file(self, name: str) -> bool:
         return self._store.isFile(self._locate(name))
 
     def stamp(self) -> str:
         """A cheap description of the folder's content, which changes when that is replaced."""
-        place = self._locate("")
-        summary, status = self._store.getContentSummary(place), self._store.getFileStatus(place)
-        # Object stores make up the times of directories.
-        written = status.getModificationTime() if status.isFile() else f"{summary.getFileCount()} files"
-        return f"{status.getPath().toString()} ({summary.getLength()} bytes, {written})"
+        summary, files = self._store.getContentSummary(self._locate("")), self._store.listFiles(self._locate(""), True)
+        if not files.hasNext():
+            return "no files"
+        first = files.next()
+        size = f"{summary.getFileCount()} files, {summary.getLength()} bytes"
+        return f"{size}, first {first.getPath().toString()} of {first.getModificationTime()}"
 
     def read_text(self, name: str) -> str:
         stream = self._store.open(self._locate(name))

@@ -192,7 +192,8 @@ class Fleet:
             raise SchemaMismatch(f"{declared.name}: {'; '.join(problems)}")
 
     def stamp(self, declared: Table) -> str | None:
-        """What tells one delivery of a table from another, where that is known."""
+        """Open a table, and return what tells this delivery of it from another, where that is known."""
+        self.read(declared)
         return None
 
     def _as_stored(self, declared: Table) -> DataFrame:
@@ -206,6 +207,7 @@ class _ParquetFleet(Fleet):
         self._folder = folder
 
     def stamp(self, declared: Table) -> str:
+        self.read(declared)
         return Folder(self._spark, table_path(self._folder, declared)).stamp()
 
     def _as_stored(self, declared: Table) -> DataFrame:

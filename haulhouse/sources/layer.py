@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import time
 from collections import deque
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from os import PathLike
 from threading import Lock
 from typing import Any, NamedTuple
@@ -87,7 +87,7 @@ class Layer:
         placed = rows.withColumn(PART_COLUMN, partition)
         writer = (placed.hint("rebalance", PART_COLUMN) if gather else placed).write.partitionBy(PART_COLUMN)
         writer.save(self.folder.path_of(directory), format=table.format, **WRITE_OPTIONS)
-        children = [child for child in self.folder.list(directory) if child.startswith(f"{PART_COLUMN}=")]
+        children = self.folder.list(directory)
         if not children:
             self.folder.remove_own(directory)
         return [Part(table.name, child.partition("=")[2], f"{directory}/{child}") for child in children]
@@ -121,10 +121,17 @@ class Layer:
 
     def leftovers(self) -> list[str]:
         """Directories that no table uses, left by replaced or stopped runs, for a retention job to drop."""
-        in_use = {"/".join(part.directory.split("/")[:2]) for part in self._parts}
-        tables = [name for name in self.folder.list() if not name.startswith(("_", "."))]
-        written = [f"{name}/{child}" for name in tables for child in self.folder.list(name)]
-        return [self.folder.path_of(directory) for directory in written if directory not in in_use]
+        in_use = {part.directory for part in self._parts}
+        partly_in_use = {directory.rpartition("/")[0] for directory in in_use}
+
+        def unused_in(directory: str) -> Iterator[str]:
+            for child in (f"{directory}/{name}" for name in self.folder.list(directory)):
+                if child in partly_in_use:
+                    yield from unused_in(child)
+                elif child not in in_use:
+                    yield self.folder.path_of(child)
+
+        return [path for table in self.folder.list() for path in unused_in(table)]
 
     def _retire(self, names: Iterable[str]) -> None:
         """Keep a long-running writer from filling the store with what it has itself replaced."""

@@ -43,8 +43,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Delete this process's intermediate results. DataFrames returned earlier may not be used afterwards."""
-    folder, workspace = _workspace(spark)
-    folder.remove_own(workspace)
+    for (application, _), (folder, workspace) in _workspaces.items():
+        if application == spark.sparkContext.applicationId:
+            folder.remove_own(workspace)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -48,10 +48,11 @@ def stream_repair_spells(
         spells = REPAIR_SPELLS.conform(_spells(new_pieces.union(layer.read(REPAIR_SPELLS, affected))))
         return Change(layer.stage_by(REPAIR_SPELLS, spells, period_of("last_ordered_at")), affected)
 
+    # Each order begins as a spell of its own.
     orders = (
         arriving(spark, data_dir, WORK_ORDERS, pace)
-        .where("truck_id IS NOT NULL")
-        .selectExpr("truck_id", "ordered_at", "ordered_at", "1", "array(workshop_id)")
+        .where("truck_id IS NOT NULL AND ordered_at IS NOT NULL")
+        .selectExpr("truck_id", "ordered_at", "ordered_at", "1 AS order_count", "array(workshop_id)")
         .toDF(*REPAIR_SPELLS.columns)
     )
     follow(orders, layer, absorb, pace)

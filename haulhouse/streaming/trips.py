@@ -1,4 +1,4 @@
-"""Totals kept current as trips arrive. The other tables are taken as they stand when the stream starts."""
+"""Totals kept current as trips arrive. A trip counts by the drivers and routes known when it does."""
 
 from __future__ import annotations
 
@@ -53,12 +53,12 @@ def stream_trip_costs(
     rates: Rates = STANDARD_RATES,
 ) -> DataFrame:
     """Keep driver and fuel cost per truck and period current."""
-    fleet, layer = Fleet.open(spark, data_dir), Layer(spark, warehouse_dir, TRUCK_COSTS.name)
+    layer = Layer(spark, warehouse_dir, TRUCK_COSTS.name)
     totals = MergedTable(layer, TRUCK_COSTS, F.col("period_id"), totals_of(TRUCK_COSTS), pace.max_pieces)
 
     def absorb(trips: DataFrame) -> Change:
         return totals.upsert(
-            trips.join(staff_as(fleet, "driver_id"), "driver_id")
+            trips.join(staff_as(Fleet.open(spark, data_dir), "driver_id"), "driver_id")
             .groupBy("truck_id", period_of("ended_at").alias("period_id"))
             .agg(
                 F.count("*").alias("trip_count"),
@@ -70,7 +70,7 @@ def stream_trip_costs(
     trips = arriving(spark, data_dir, TRIPS, pace)
     follow(trips.select("truck_id", "driver_id", "started_at", "ended_at", "fuel_used"), layer, absorb, pace)
     # Plates are looked up on reading, so a truck that gets a new one keeps a single row per period.
-    plated = totals.read().join(fleet.trucks, "truck_id")
+    plated = totals.read().join(Fleet.open(spark, data_dir).trucks, "truck_id")
     return plated.select("truck_id", *year_and_period(), "plate", "trip_count", "driver_cost", "fuel_cost")
 
 
@@ -89,7 +89,7 @@ def stream_route_traffic(
     departures = (
         arriving(spark, data_dir, TRIPS, pace)
         .where("route_id IS NOT NULL")
-        .selectExpr("route_id", "date(started_at)", "1", "route_price", "fuel_used")
+        .selectExpr("route_id", "date(started_at)", "1 AS trip_count", "route_price", "fuel_used")
         .toDF(*ROUTE_TRAFFIC.columns)
     )
     follow(departures, layer, absorb, pace)
@@ -100,13 +100,13 @@ def stream_truck_position(
     spark: SparkSession, data_dir: DataDir, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each truck's last known city and total distance current. An older trip never moves it back."""
-    routes, layer = Fleet.open(spark, data_dir).routes, Layer(spark, warehouse_dir, TRUCK_POSITIONS.name)
+    layer = Layer(spark, warehouse_dir, TRUCK_POSITIONS.name)
     positions = MergedTable(layer, TRUCK_POSITIONS, id_block("truck_id"), _positions, pace.max_pieces, gather=True)
 
     def absorb(trips: DataFrame) -> Change:
         return positions.upsert(
-            trips.join(routes, "route_id")
-            .selectExpr("truck_id", "trip_id", "ended_at", "destination_city", "1", "km")
+            trips.join(Fleet.open(spark, data_dir).routes, "route_id")
+            .selectExpr("truck_id", "trip_id", "ended_at", "destination_city", "1 AS trip_count", "km")
             .toDF(*TRUCK_POSITIONS.columns)
         )
 

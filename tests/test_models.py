@@ -137,3 +137,13 @@ def test_without_history_there_is_no_prediction_and_equal_trucks_share_a_segment
     assert listed(predict_task_overrun(spark, source)) == [(1, False, None)]
     segments = dict(listed(truck_segments(spark, source), "truck_id", "segment"))
     assert segments[1] == segments[2] != segments[3]
+
+
+def test_probabilities_stay_calibrated_where_overruns_are_rare(spark, tmp_path):
+    def tasks(task_id: int, count: int, **values) -> list[dict]:
+        return [{"order_id": 1, "task_id": task_id} | values] * count
+
+    history = tasks(1, 150, ended_at="1990-02-01") + tasks(1, 350) + tasks(2, 9500)
+    later = tasks(1, 1, planned_at="2023-07-01") + tasks(2, 1, planned_at="2023-07-01")
+    source = write_tables(tmp_path, repair_tasks=[{}, {}], work_orders=[{}], order_tasks=history + later)
+    assert [row[2] for row in listed(predict_task_overrun(spark, source))] == pytest.approx([0.3, 0], abs=0.01)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from haulhouse.plans.loading import AUDIT, Load, LoadError, finished_loads, run_loads
 from haulhouse.plans.star import tables as t
-from haulhouse.plans.star.job import STAR, build_star, fact_trip_corrected, store_star
+from haulhouse.plans.star.job import STAR, build_star, fact_maintenance, fact_trip, fact_trip_corrected, store_star
 from haulhouse.plans.star.loads import Star
 from haulhouse.sources.fleet import Fleet
 from haulhouse.sources.layer import Layer
@@ -63,6 +64,20 @@ def test_a_rerun_replaces_the_whole_star_and_its_audit(spark, tmp_path):
     assert Layer(spark, tmp_path, STAR).parts(t.FACT_TRIP, t.FACT_TRIP_CORRECTED) == []
 
 
+def test_single_facts_stand_side_by_side_until_their_input_changes(spark, tmp_path):
+    def stored_facts() -> set[str]:
+        return {name for name in finished_loads(Layer(spark, tmp_path, STAR)) if name.startswith("fact")}
+
+    source = write_tables(tmp_path / "in", **CATALOGUES, trips=[trip()])
+    fact_trip(spark, source, tmp_path)
+    fact_maintenance(spark, source, tmp_path)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        build_star(spark, tmp_path / "mistyped", tmp_path)
+    assert stored_facts() == {"fact_trip", "fact_maintenance"}
+    fact_trip(spark, write_tables(source, **CATALOGUES), tmp_path)
+    assert stored_facts() == {"fact_trip"}
+
+
 def test_an_amount_too_large_for_the_fact_fails_its_load_and_keeps_the_audit_so_far(spark, tmp_path):
     packages = [{"trip_id": 1, "quantity": 1000, "unit_price": 10**15}]
     source = write_tables(tmp_path / "in", **CATALOGUES, trips=[trip()], trip_packages=packages)

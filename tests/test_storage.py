@@ -52,6 +52,14 @@ def test_a_writer_removes_what_it_replaced_of_its_own_but_nothing_of_an_earlier_
     assert Layer(spark, tmp_path, "layer").read(NUMBERS).count() == 3
 
 
+def test_a_replaced_partition_is_a_leftover_while_its_siblings_are_in_use(spark, tmp_path):
+    layer, numbers = Layer(spark, tmp_path, "layer"), spark.range(2)
+    even, odd = layer.stage_by(NUMBERS, numbers, numbers.id % 2)
+    layer.publish([even, odd])
+    layer.publish(drop=[odd])
+    assert layer.leftovers() == [layer.folder.path_of(odd.directory)]
+
+
 def test_scratch_files_lie_in_the_sessions_checkpoint_folder_and_only_they_are_cleared(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
@@ -64,8 +72,10 @@ def test_scratch_files_lie_in_the_sessions_checkpoint_folder_and_only_they_are_c
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+def test_a_cluster_must_name_its_shared_folder_once_one_is_needed(master):
+    context = SimpleNamespace(master=master, applicationId="other", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
+    clear_scratch(cluster)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
 
