@@ -6,8 +6,6 @@ alone, which lets the facts be keyed and partitioned without a lookup.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,12 +63,3 @@ def with_calendar(rows: DataFrame) -> DataFrame:
     """The rows with `year` and `period` in the place of `period_id`."""
     place = rows.columns.index("period_id")
     return rows.select(*rows.columns[:place], *year_and_period(), *rows.columns[place + 1 :])
-
-
-def in_periods(time: str, period_ids: Iterable[int]) -> Column:
-    """Whether a time lies in one of some periods, as plain ranges that Parquet can skip row groups by."""
-    found = F.lit(False)
-    for period_id in period_ids:
-        first_day = period_start(F.lit(period_id))
-        found |= (F.col(time) >= first_day) & (F.col(time) < F.add_months(first_day, MONTHS_PER_PERIOD))
-    return found

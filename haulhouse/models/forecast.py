@@ -1,10 +1,14 @@
-"""Daily departures per city, four weeks ahead."""
+"""Daily departures per city, four weeks ahead.
+
+Most cities see too few trips to show a pattern of their own. So the whole fleet is forecast, as its recent volume
+times a factor for the season and one for the weekday, and then shared out among the cities.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.sources.fleet import Fleet, Source
@@ -16,60 +20,62 @@ HORIZON_DAYS = 28
 # Whole weeks, so that the compared stretches hold the same weekdays.
 RECENT_DAYS = 56
 YEAR_DAYS = 364
-# Imagined departures that keep a ratio near 1 while the real counts are small.
+# Imagined departures that keep a factor near 1 while the real counts are small.
 PRIOR_DEPARTURES = 20
 
 
 def forecast_city_departures(
     spark: SparkSession, source: Source, cutoff: date = FORECAST_FROM, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Forecast each city's daily departures from `cutoff` on, beside the actual ones, from earlier trips only.
-
-    Most cities see too few trips to show a pattern of their own. So the whole fleet is forecast, from its recent
-    volume, its weekdays and the same season of earlier years, and shared out by each city's recent part in it.
-    """
+    """Forecast each city's daily departures from `cutoff` on, beside the actual ones, from earlier trips only."""
     fleet = Fleet.open(spark, source)
+    # `day` counts from the cutoff, so it is negative throughout the history.
     counts = (
         fleet.trips.join(fleet.routes, "route_id")
         .groupBy(F.col("origin_city").alias("city"), F.datediff("started_at", F.lit(cutoff)).alias("day"))
         .agg(F.count("*").alias("departures"))
     )
     counts, seen = materialize_measured(counts, "departures", history_days=-F.least(F.min("day"), F.lit(-1)))
+    # Toward a city's share, a departure of a year ago weighs half, and one of two years ago a fifth.
     history = counts.where("day < 0").withColumn("weight", F.expr(f"departures / (1 + pow(day / {YEAR_DAYS}, 2))"))
-    outlook = F.array(*map(F.lit, _outlook_per_weight(history, seen["history_days"], horizon_days)))
+    outlook, total_weight = _fleet_outlook(history, seen["history_days"], horizon_days)
     return (
         history.groupBy("city")
-        .agg(F.sum("weight").alias("weight"))
-        .select("city", "weight", F.posexplode(outlook).alias("day", "per_weight"))
+        .agg((F.sum("weight") / total_weight).alias("share"))
+        .select("city", "share", F.posexplode(F.lit(outlook)).alias("day", "fleet_forecast"))
         .join(counts, ["city", "day"], "left")
         .select(
             "city",
             F.date_add(F.lit(cutoff), "day").alias("forecast_date"),
             F.expr("coalesce(departures, 0) AS departures"),
-            F.expr("weight * per_weight AS forecast"),
+            F.expr("share * fleet_forecast AS forecast"),
         )
     )
 
 
-def _outlook_per_weight(history: DataFrame, history_days: int, horizon_days: int) -> list[float]:
-    """The fleet's expected departures on each day ahead, divided by the total weight of its cities."""
-    # Counted from the start of the recent stretch, the same days recur in every year that is covered in full.
-    in_year = f"pmod(day + {RECENT_DAYS}, {YEAR_DAYS})"
-    earlier_year = f"day < {-RECENT_DAYS} AND day - {in_year} >= {-history_days}"
-    stretches = [
-        f"day >= {-RECENT_DAYS}",
-        f"{earlier_year} AND {in_year} < {RECENT_DAYS}",
-        f"{earlier_year} AND {in_year} - {RECENT_DAYS} BETWEEN 0 AND {horizon_days - 1}",
-        *(f"pmod(day, 7) = {weekday}" for weekday in range(7)),
-    ]
-    weight, recent, before_season, in_season, *weekdays = history.selectExpr(
-        "coalesce(sum(weight), 1)", *(f"coalesce(sum(departures) FILTER (WHERE {days}), 0)" for days in stretches)
+def _fleet_outlook(history: DataFrame, history_days: int, horizon_days: int) -> tuple[list[float], float | None]:
+    """The fleet's expected departures on each day ahead, and the total weight of the history."""
+    day = F.col("day")
+    # Each earlier year has its own cutoff, a whole number of years back, with its own run-up and days ahead.
+    day_that_year = F.pmod(day + RECENT_DAYS, F.lit(YEAR_DAYS)) - RECENT_DAYS
+    cutoff_that_year = day - day_that_year
+    in_full_earlier_year = (cutoff_that_year < 0) & (cutoff_that_year - RECENT_DAYS >= -history_days)
+    total_weight, recent, earlier_run_up, earlier_ahead, *weekdays = history.agg(
+        F.sum("weight"),
+        _departures_on(day >= -RECENT_DAYS),
+        _departures_on(in_full_earlier_year & (day_that_year < 0)),
+        _departures_on(in_full_earlier_year & day_that_year.between(0, horizon_days - 1)),
+        *(_departures_on(F.pmod(day, F.lit(7)) == weekday) for weekday in range(7)),
     ).first()
     level = recent / min(RECENT_DAYS, history_days)
-    season = _damped_ratio(in_season, before_season * horizon_days / RECENT_DAYS)
-    week = [_damped_ratio(departures, sum(weekdays) / 7) for departures in weekdays]
-    return [level * season * week[day % 7] / weight for day in range(horizon_days)]
+    season = _factor(earlier_ahead, expected=earlier_run_up * horizon_days / RECENT_DAYS)
+    week = [_factor(departures, expected=sum(weekdays) / 7) for departures in weekdays]
+    return [level * season * week[ahead % 7] for ahead in range(horizon_days)], total_weight
+
+
+def _departures_on(days: Column) -> Column:
+    return F.coalesce(F.sum(F.when(days, F.col("departures"))), F.lit(0))
 
 
-def _damped_ratio(observed: float, expected: float) -> float:
+def _factor(observed: float, expected: float) -> float:
     return (observed + PRIOR_DEPARTURES) / (expected + PRIOR_DEPARTURES)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import MONEY_TOTAL, STANDARD_RATES, Rates
-from haulhouse.functions.periods import in_periods, with_calendar
+from haulhouse.functions.periods import period_of, with_calendar
 from haulhouse.operators.merging import MergedTable, totals_of
 from haulhouse.operators.numbering import highest_id
 from haulhouse.plans import ledger
@@ -91,7 +91,7 @@ def refresh_touched_periods(
     """
     counted = ledger.executions_on_known_trucks(fleet.replacing(order_tasks=arrived))
     touched = [period_id for (period_id,) in counted.select("period_id").distinct().collect()]
-    affected = fleet.replacing(order_tasks=fleet.order_tasks.where(in_periods("ended_at", touched)))
+    affected = fleet.replacing(order_tasks=fleet.order_tasks.where(period_of("ended_at").isin(touched)))
     outdated = [part for part in layer.parts(FACT_MAINTENANCE_CORRECTED) if int(part.name) in touched]
     layer.publish(_stage_periods(affected, layer, rates) if touched else [], outdated, **marks)
     return _summary(layer, F.col("period_id").isin(touched))
