@@ -25,7 +25,10 @@ from haulhouse.sources.scratch import materialize
 
 
 def trip_margin(spark: SparkSession, source: Source, rates: Rates = STANDARD_RATES) -> DataFrame:
-    """Revenue, costs and margin of every trip. Without a known driver its pay and margin are null."""
+    """Revenue, costs and margin of every trip. Without a known driver its pay and margin are null.
+
+    Revenue is the route price plus the packages, returns deducted. The trip's truck and route need not be known.
+    """
     fleet = Fleet.open(spark, source)
     trips = fleet.trips.join(ledger.staff_as(fleet, "driver_id"), "driver_id", "left")
     amounts = ledger.with_package_revenue(trips, fleet).select(
@@ -40,7 +43,11 @@ def trip_margin(spark: SparkSession, source: Source, rates: Rates = STANDARD_RAT
 
 
 def route_revenue(spark: SparkSession, source: Source) -> DataFrame:
-    """Revenue per route and period, with its rank in the period and its change from the period before."""
+    """Revenue per route and period, with its rank in the period and its change from the period before.
+
+    Trips count on any known route, in the period in which they end. Equal revenues share a rank. The change is null
+    if the route was not driven in the directly preceding period.
+    """
     fleet = Fleet.open(spark, source)
     # Both windows run over these totals, of which there are at most routes times periods.
     totals = (
@@ -64,7 +71,11 @@ def route_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def route_price_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Each route's prices with their validity, rebuilt from the runs of trips that were charged alike."""
+    """Each route's prices with their validity, rebuilt from the runs of trips that were charged alike.
+
+    `routes` keeps only today's price, but every trip keeps the one charged. A version is valid from its first trip
+    until the next version's, and a price that comes back is a new version.
+    """
     trips = Fleet.open(spark, source).trips.where("route_id IS NOT NULL")
     order = ["started_at", "trip_id"]
     placed = with_running(
@@ -95,7 +106,10 @@ def route_price_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def age_band_cost(spark: SparkSession, source: Source) -> DataFrame:
-    """Drivers, trips, paid hours and driver cost per period and age band."""
+    """Drivers, trips, paid hours and driver cost per period and age band.
+
+    Age is the year in which the trip ends less the year of birth. Every trip with a known driver counts.
+    """
     fleet = Fleet.open(spark, source)
     # A driver has one age and one rate in a period, so each is a single row here and needs no distinct count.
     per_driver = (
@@ -117,7 +131,10 @@ def age_band_cost(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def labour_cost_by_month(spark: SparkSession, source: Source, rates: Rates = STANDARD_RATES) -> DataFrame:
-    """Paid hours and labour cost per employee and month in which the work ends, on the road or in a workshop."""
+    """Paid hours and labour cost per employee and month in which the work ends, on the road or in a workshop.
+
+    For checking the payroll: overlapping and repeated work is paid in full, whatever its truck, route or order.
+    """
     fleet = Fleet.open(spark, source)
     month, none = F.trunc(F.col("ended_at").cast("date"), "month"), F.lit(0)
     driving = fleet.trips.select("driver_id", month, driving_hours(), none)

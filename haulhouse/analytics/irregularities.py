@@ -19,7 +19,11 @@ EXCESSIVE_FUEL = Decimal("1.5")
 
 
 def fuel_outliers(spark: SparkSession, source: Source, factor: Decimal = EXCESSIVE_FUEL) -> DataFrame:
-    """The trips that burned over `factor` times the exact median fuel per kilometre of their truck's model."""
+    """The trips that burned over `factor` times the exact median fuel per kilometre of their truck's model.
+
+    They point to leaks, theft or mistyped amounts. Fuel is compared in whole millilitres per kilometre, over the
+    trips with positive fuel and distance.
+    """
     fleet = Fleet.open(spark, source)
     trips = (
         fleet.trips.where("fuel_used > 0")
@@ -39,7 +43,10 @@ def fuel_outliers(spark: SparkSession, source: Source, factor: Decimal = EXCESSI
 
 
 def trip_load_factor(spark: SparkSession, source: Source) -> DataFrame:
-    """Each exported trip's greatest possible payload, by its packages' weight limits, against its capacity."""
+    """Each exported trip's greatest possible payload, by its packages' weight limits, against its capacity.
+
+    A trip is its plate, start and driver. `load_factor` and `overloaded` are null without a positive capacity.
+    """
     lines = m.pick(
         Fleet.open(spark, source).master,
         m.DEPARTURE,
@@ -61,7 +68,11 @@ def trip_load_factor(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def driver_double_booking(spark: SparkSession, source: Source) -> DataFrame:
-    """The trips that start while their driver is still on any earlier trip, so that hours are paid twice."""
+    """The trips that start while their driver is still on any earlier trip, so that hours are paid twice.
+
+    `busy_until` is the latest end of the driver's earlier trips, and `overlap_seconds` the part of this trip before
+    it. Starting just as another trip ends is no overlap.
+    """
     trips = Fleet.open(spark, source).trips.select("trip_id", "driver_id", "started_at", "ended_at")
     driven = trips.where("driver_id IS NOT NULL AND ended_at > started_at")
     overlap = elapsed_seconds(F.col("started_at"), F.least("ended_at", "busy_until"))

@@ -24,7 +24,11 @@ def _tasks_with(fleet: Fleet, order_column: str) -> DataFrame:
 
 
 def truck_availability(spark: SparkSession, source: Source) -> DataFrame:
-    """The share of each period's days on which a truck was not in work, counting overlapping repairs once."""
+    """The share of each period's days on which a truck was not in work, counting overlapping repairs once.
+
+    Unlike downtime, this counts only the dates on which a task ran, first and last included, each in its own
+    period. Periods without any repair have no row.
+    """
     tasks = _tasks_with(Fleet.open(spark, source), "truck_id")
     period_id = F.col("period_id")
     period_days = days_crossed(period_start(period_id), period_end(period_id)) + 1
@@ -40,7 +44,11 @@ def truck_availability(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def workshop_daily_load(spark: SparkSession, source: Source) -> DataFrame:
-    """The tasks, distinct trucks and distinct mechanics in work at each workshop on each day."""
+    """The tasks, distinct trucks and distinct mechanics in work at each workshop on each day.
+
+    For planning bays and staff. A task is active from its start date through its end date, when it also counts as
+    finished.
+    """
     tasks = _tasks_with(Fleet.open(spark, source), "workshop_id")
     months = with_day_masks(tasks, "started_at", "ended_at").withColumns(
         {"task_days": F.col("days"), "ended_on": F.col("ended_at").cast("date")}
@@ -136,7 +144,10 @@ def _outermost_starts(tasks: DataFrame, orders: DataFrame, bucket_hours: int) ->
 
 
 def start_delay(spark: SparkSession, source: Source) -> DataFrame:
-    """How many days late tasks start against their plan, per workshop and period, with the exact 90th percentile."""
+    """How many days late tasks start against their plan, per workshop and period, with the exact 90th percentile.
+
+    A task belongs to the period for which it was planned. An early start is a negative delay.
+    """
     group = ["workshop_id", "period_id"]
     # The windows see one row per number of days, however many tasks a workshop has.
     histogram = (
@@ -161,7 +172,11 @@ def start_delay(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def task_bundles(spark: SparkSession, source: Source, min_percent: int = 1) -> DataFrame:
-    """The sets of two or more tasks that occur together in `min_percent` of the orders, and in at least two."""
+    """The sets of two or more tasks that occur together in `min_percent` of the orders, and in at least two.
+
+    Such sets are candidates for service packages. `support` is the share of all orders with tasks that contain the
+    whole set.
+    """
     items = Fleet.open(spark, source).order_tasks.where("order_id IS NOT NULL AND task_id IS NOT NULL")
     order_count = items.select("order_id").distinct().count()
     min_orders = max(2, -(-order_count * min_percent // 100))

@@ -13,7 +13,11 @@ from haulhouse.sources.scratch import materialize
 
 
 def truck_identity(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the plates linked by shared chassis or engine numbers, to trace new plates and moved engines."""
+    """Group the plates linked by shared chassis or engine numbers, to trace new plates and moved engines.
+
+    Links carry over any number of steps. Every plate gets the smallest plate of its group and the group's size; an
+    unlinked plate is a group of one.
+    """
     trucks = m.pick(Fleet.open(spark, source).master, m.TRUCK).drop("registered_at")
     trucks = materialize(trucks.where("plate IS NOT NULL").distinct(), "trucks")
     fitted = trucks.unpivot("plate", ["chassis_no", "engine_no"], "part", "number").where("number IS NOT NULL")
@@ -31,7 +35,11 @@ def truck_identity(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def shortest_connections(spark: SparkSession, source: Source) -> DataFrame:
-    """The shortest way between any two cities over the routes that the fleet has driven."""
+    """The shortest way between any two cities over the routes that the fleet has driven.
+
+    Routes lead one way only, and unconnected pairs have no row. Where `direct_km` exceeds `km`, a detour beats the
+    direct road.
+    """
     fleet = Fleet.open(spark, source)
     driven = fleet.routes.where("km > 0").join(fleet.trips.select("route_id").distinct(), "route_id", "left_semi")
     pairs = driven.groupBy(F.col("origin_city").alias("source"), F.col("destination_city").alias("target"))
@@ -44,7 +52,10 @@ def shortest_connections(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def city_hub_rank(spark: SparkSession, source: Source) -> DataFrame:
-    """Each city's departures, arrivals and PageRank, with routes weighted by the trips that drove them."""
+    """Each city's departures, arrivals and PageRank, with routes weighted by the trips that drove them.
+
+    A high score marks a city that much traffic leads to, directly or through other hubs: a candidate for a depot.
+    """
     fleet = Fleet.open(spark, source)
     moves = materialize(
         fleet.trips.groupBy("route_id")

@@ -51,13 +51,20 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
 
 
 def approx_route_reach(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """Estimate the distinct trucks and drivers on each route, per year and overall, and store the sketches."""
+    """Estimate the distinct trucks and drivers on each route, per year and overall, and store the sketches.
+
+    `span` is the year in which the trips end, or 'all'. Later trips can be added with `sketch_routes` and
+    `estimate_reach`, without reading these again.
+    """
     sketches = sketch_routes(Fleet.open(spark, source).trips)
     return estimate_reach(Layer(spark, warehouse_dir, "sketches").replace(ROUTE_SKETCHES, sketches))
 
 
 def approx_trip_duration(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of each route's travel time, in seconds."""
+    """Estimate the median, 90th and 99th percentile of each route's travel time, in seconds.
+
+    Each figure is a duration that really occurred on the route. Trips that don't end after they start are left out.
+    """
     duration = elapsed_seconds(F.col("started_at"), F.col("ended_at"))
     quantiles = F.percentile_approx(duration, [percent / 100 for percent in PERCENTILES], QUANTILE_ACCURACY)
     return (

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from haulhouse.functions.costs import Rates
 from haulhouse.jobs import JOBS
 from haulhouse.plans.loading import LoadError, audit_report, finished_loads
+from haulhouse.plans.normalize.job import NORMALIZED
+from haulhouse.plans.normalize.views import normalized_fleet
 from haulhouse.plans.warehouse import check_warehouse, open_warehouse
 from haulhouse.session import get_session
 from haulhouse.sources.files import Folder
@@ -36,6 +38,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in JOBS.items():
             print(f"{name:34} {inspect.getdoc(job).splitlines()[0]}")
         return 0
+    if arguments.command == "describe":
+        job = JOBS[arguments.job]
+        print(f"{job.__module__}.{job.__name__}\n\n{inspect.getdoc(job)}")
+        return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("haulhouse").setLevel(logging.INFO)
     owns_session = SparkSession.getActiveSession() is None
@@ -60,11 +66,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="haulhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job")
+    commands.add_parser("describe", help="say what a job does").add_argument("job", choices=JOBS, metavar="JOB")
 
     run = commands.add_parser("run", parents=[result], help="run a job")
     run.set_defaults(action=_run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--data", required=True, help="folder with the input tables, each as <name>.parquet")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder with the input tables, each as <name>.parquet")
+    source.add_argument("--normalized", metavar="WAREHOUSE", help="read this warehouse's normalised tables instead")
     run.add_argument("--warehouse", help="folder for what the job stores; without one it is a trial run")
     run.add_argument("--strict", action="store_true", help="fail at the first bad row instead of quarantining it")
     run.add_argument("--gapless-ids", action="store_true", help="number rows 1, 2, 3, ... alike in every run")
@@ -111,11 +120,14 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         pace=Pace(**pace) if pace else None,
     )
     job = JOBS[arguments.job]
+    if arguments.normalized and "data_dir" in inspect.signature(job).parameters:
+        raise CommandError(f"{arguments.job} follows arriving files, so it needs --data")
+    source = arguments.data or normalized_fleet(Layer(spark, arguments.normalized, NORMALIZED))
     try:
-        inspect.signature(job).bind(spark, arguments.data, **options)
+        inspect.signature(job).bind(spark, source, **options)
     except TypeError as error:
         raise CommandError(f"{arguments.job}: {error}") from None
-    _deliver(job(spark, arguments.data, **options), arguments)
+    _deliver(job(spark, source, **options), arguments)
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:

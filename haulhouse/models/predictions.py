@@ -48,7 +48,10 @@ def score_task_overrun(fleet: Fleet, model: Layer) -> DataFrame:
 def predict_trip_fuel(
     spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None, cutoff: date = TRAINED_BEFORE
 ) -> DataFrame:
-    """Learn fuel use by truck and route from the trips that start before `cutoff`, and predict the others."""
+    """Learn fuel use by truck and route from the trips that start before `cutoff`, and predict the others.
+
+    Only trips with positive fuel and distance on a known truck are used. The model is stored for `score_trip_fuel`.
+    """
     fleet, model = Fleet.open(spark, source), Layer(spark, warehouse_dir, "fuel_model")
     fuelled, is_past = fleet.trips.where("fuel_used > 0"), F.col("started_at") < cutoff
     litres = tally(fuelled.where(is_past), F.ln("fuel_used"), "truck_id", "route_id")

@@ -15,7 +15,10 @@ SEED = 1
 
 
 def truck_segments(spark: SparkSession, source: Source, segments: int = 4) -> DataFrame:
-    """Cluster the trucks by k-means on their standardised trip count, trip length and fuel consumption."""
+    """Cluster the trucks by k-means on their standardised trip count, trip length and fuel consumption.
+
+    Segments tell long-haul from local trucks and thirsty from frugal ones. Their numbers, from 0, carry no order.
+    """
     fleet = Fleet.open(spark, source)
     usage = (
         fleet.trips.join(fleet.routes.where("km > 0"), "route_id")

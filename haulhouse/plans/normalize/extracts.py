@@ -29,7 +29,10 @@ def _described_trucks(layer: Layer) -> DataFrame:
 
 
 def load_labels(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """The four lookups that hold only names: brands, order statuses, task types and employee types."""
+    """The four lookups that hold only names: brands, order statuses, task types and employee types.
+
+    One row per `kind` and name; `label_id` is unique within its kind. The two employee types are always there.
+    """
     layer = _load(spark, source, warehouse_dir, *(table.name for table in t.LABELS))
     kinds = [
         layer.read(table).selectExpr(f"'{table.name}' AS kind", "name", f"{table.id_column} AS label_id")
@@ -39,48 +42,77 @@ def load_labels(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir
 
 
 def load_route(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """The route catalogue: each directed city pair at each price and distance seen."""
+    """The route catalogue: each directed city pair at each price and distance seen.
+
+    Rows that lack a city are no routes and are passed over. One that lacks its price or distance is rejected.
+    """
     return _load(spark, source, warehouse_dir, "route").read(t.ROUTE)
 
 
 def load_package_type(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """The package types with their size limits and price."""
+    """The package types with their size limits and price.
+
+    A type that was sold at two prices is two rows. One with a missing limit or price is rejected.
+    """
     return _load(spark, source, warehouse_dir, "package_type").read(t.PACKAGE_TYPE)
 
 
 def load_material(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """The material catalogue, with the stray numeric character at the end of a name removed."""
+    """The material catalogue, with the stray numeric character at the end of a name removed.
+
+    Names are cleaned before they are compared, so 'Filter1' and 'Filter2' are one material. A code may still have
+    several rows, at different prices.
+    """
     return _load(spark, source, warehouse_dir, "material").read(t.MATERIAL)
 
 
 def load_workshop(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """The workshops that have an email address."""
+    """The workshops that have an email address.
+
+    Orders find their workshop by email and address. A second phone number or spelling makes a second workshop.
+    """
     return _load(spark, source, warehouse_dir, "workshop").read(t.WORKSHOP)
 
 
 def load_truck_model(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """The truck models, each linked to its brand."""
+    """The truck models, each linked to its brand.
+
+    A model is its name, tank, load, speed and brand together. Rows without a usable brand are passed over.
+    """
     return normalized_fleet(_load(spark, source, warehouse_dir, "truck_model")).truck_models
 
 
 def load_truck(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """The trucks, each linked to every model with its name and specifications."""
+    """The trucks, each linked to every model with its name and specifications.
+
+    A plate has a row for each chassis, engine and registration seen with it, and for each brand of its model.
+    """
     trucks = _described_trucks(_load(spark, source, warehouse_dir, "truck"))
     return trucks.select("truck_id", *m.TRUCK, "model_name", "tank_capacity", "load_capacity", "max_speed", "brand")
 
 
 def load_employee(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """Drivers and mechanics by staff number. A number that stands for several people is rejected."""
+    """Drivers and mechanics by staff number. A number that stands for several people is rejected.
+
+    Incomplete versions of a person are rejected first, so they don't contest a complete one. Drivers and mechanics
+    share the table but are audited as two loads.
+    """
     return normalized_fleet(_load(spark, source, warehouse_dir, "driver", "mechanic")).employees
 
 
 def load_task(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """The repair task catalogue by task code. A code with several definitions is rejected."""
+    """The repair task catalogue by task code. A code with several definitions is rejected.
+
+    Rows without a code or a usable task type are passed over. Two codes may share a name.
+    """
     return normalized_fleet(_load(spark, source, warehouse_dir, "task")).repair_tasks
 
 
 def load_task_material(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """The materials that each repair task uses."""
+    """The materials that each repair task uses.
+
+    A task is paired with every material that has the code. `quantity` is null, as the export doesn't give it.
+    """
     layer = _load(spark, source, warehouse_dir, "task_material")
     described = [f"{column} AS material_{column}" for column in m.MATERIAL]
     used = layer.read(t.TASK_MATERIAL).join(layer.read(t.MATERIAL), "material_id")
@@ -88,7 +120,11 @@ def load_task_material(spark: SparkSession, source: Source, warehouse_dir: Wareh
 
 
 def load_trip(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """The trips behind the export's package lines, each with its route and truck."""
+    """The trips behind the export's package lines, each with its route and truck.
+
+    A trip is loaded once for each route between its cities and each truck with its plate. It needs an end, a price
+    and fuel, which is cut to whole litres. It may lack a driver, but not name an unknown one.
+    """
     layer = _load(spark, source, warehouse_dir, "trip")
     return (
         layer.read(t.TRIP)
@@ -99,7 +135,11 @@ def load_trip(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir =
 
 
 def load_trip_package(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """The number of packages per trip, package type and price charged."""
+    """The number of packages per trip, package type and price charged.
+
+    A line finds its trip by all of the trip's values, so lines without a driver or with fractional fuel find none.
+    Repeated export rows are added up.
+    """
     layer = _load(spark, source, warehouse_dir, "trip_package")
     trips = layer.read(t.TRIP).join(layer.read(t.TRUCK), "truck_id")
     types = layer.read(t.PACKAGE_TYPE).withColumnsRenamed({"name": "package_type", "price": "list_price"})
@@ -110,7 +150,11 @@ def load_trip_package(spark: SparkSession, source: Source, warehouse_dir: Wareho
 
 
 def load_work_order(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """The work orders behind the export's maintenance rows, each with its status, truck and workshop."""
+    """The work orders behind the export's maintenance rows, each with its status, truck and workshop.
+
+    An order is loaded once for each truck with its plate and each workshop with its email and address, and not at
+    all without a match or a status.
+    """
     layer = _load(spark, source, warehouse_dir, "work_order")
     workshop = [f"{column} AS workshop_{column}" for column in ("name", "email", "phone")]
     return (
@@ -122,7 +166,11 @@ def load_work_order(spark: SparkSession, source: Source, warehouse_dir: Warehous
 
 
 def load_order_task(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """The task executions behind the export's per-material rows, each with its order, task and mechanic."""
+    """The task executions behind the export's per-material rows, each with its order, task and mechanic.
+
+    An execution is attached to every order of that time and plate and to every task of that name. It needs its
+    planned start, start and end, in any order.
+    """
     layer = _load(spark, source, warehouse_dir, "order_task")
     orders = layer.read(t.WORK_ORDER).join(layer.read(t.TRUCK), "truck_id")
     return (
@@ -134,7 +182,10 @@ def load_order_task(spark: SparkSession, source: Source, warehouse_dir: Warehous
 
 
 def number_trips(spark: SparkSession, source: Source) -> DataFrame:
-    """Number the export's trips 1 to n by start, end, driver and plate: the same ids in every run."""
+    """Number the export's trips 1 to n by start, end, driver and plate: the same ids in every run.
+
+    Nulls sort first. Neither repeated rows nor the order or division of the export change a number.
+    """
     identity = {"started_at": m.TRIP["started_at"], "ended_at": m.TRIP["ended_at"], **m.DRIVER_ID, **m.PLATE}
     trips = m.pick(Fleet.open(spark, source).master, identity).where("started_at IS NOT NULL").distinct()
     return with_row_numbers(trips, "trip_id", list(identity))

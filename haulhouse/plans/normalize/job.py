@@ -70,7 +70,11 @@ def normalize_master(
     strict: bool = False,
     gapless_ids: bool = False,
 ) -> DataFrame:
-    """Turn the export into the 17 normalised tables, replacing earlier ones, and return each load's rows."""
+    """Turn the export into the 17 normalised tables, replacing earlier ones, and return each load's rows.
+
+    Rows with a missing or over-long value, a value that doesn't fit its type, a contested key or an unknown parent
+    are quarantined with the reason, and the run goes on. See `normalize` for the options.
+    """
     layer = Layer(spark, warehouse_dir, NORMALIZED)
     normalize(Fleet.open(spark, source), layer, strict=strict, gapless_ids=gapless_ids)
     return audit_report(layer).select("load_name", "row_count")

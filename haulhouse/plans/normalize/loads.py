@@ -1,7 +1,8 @@
 """The 18 loads that take the wide export apart.
 
 Every load first reduces the export to the distinct values of the few columns that it needs, and only then
-looks up its parents, so a truck that fills a third of the export is one row by the time it is joined.
+looks up its parents. A truck that fills a third of the export is thus one row in the truck load. Its trips and
+orders remain many, so nothing is grouped after a lookup, which leaves Spark free to split them among tasks.
 
 Lookups use only part of an entity's identity: a truck is found by plate, a route by its two cities. A row
 without a match drops out, and one with several is loaded once for each. `check_lookup_keys` and

@@ -1,4 +1,8 @@
-"""Reports with true totals. They follow the corrected facts, but add up straight at their own grain."""
+"""Reports with true totals. They follow the corrected facts, but add up straight at their own grain.
+
+A trip counts if its truck, route and driver exist, and an order task if its order, truck, workshop, catalogue entry
+and mechanic do. Both belong to the period in which they end. In rankings, ties go to the lowest id.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +18,10 @@ from haulhouse.sources.fleet import Fleet, Source
 
 
 def report_max_downtime_corrected(spark: SparkSession, source: Source) -> DataFrame:
-    """The longest time out of service per plate, year and period."""
+    """The longest time out of service per plate, year and period.
+
+    An order's downtime in a period runs from the first start to the last end of its tasks that end there.
+    """
     fleet = Fleet.open(spark, source)
     return (
         truck_downtimes(fleet)
@@ -27,7 +34,10 @@ def report_max_downtime_corrected(spark: SparkSession, source: Source) -> DataFr
 def report_maintenance_cost_corrected(
     spark: SparkSession, source: Source, rates: Rates = STANDARD_RATES
 ) -> DataFrame:
-    """True maintenance cost per plate, year, period and workshop, split into labour and materials."""
+    """True maintenance cost per plate, year, period and workshop, split into labour and materials.
+
+    Labour is paid once per execution. A material of unknown quantity counts as one unit.
+    """
     fleet = Fleet.open(spark, source)
     return (
         maintenance_totals(fleet, ["truck_id", "period_id", "workshop_id"], rates)
@@ -39,7 +49,10 @@ def report_maintenance_cost_corrected(
 
 
 def report_task_deviation_corrected(spark: SparkSession, source: Source) -> DataFrame:
-    """Days gained on the estimate per workshop and task, with every execution weighing the same."""
+    """Days gained on the estimate per workshop and task, with every execution weighing the same.
+
+    Positive means faster than estimated. Equal names are taken together.
+    """
     fleet = Fleet.open(spark, source)
     mean = F.expr("CAST(sum(deviation) AS decimal(38,0)) / count(*)").cast("decimal(16,6)")
     return (
@@ -66,7 +79,10 @@ def report_top_materials_corrected(spark: SparkSession, source: Source) -> DataF
 
 
 def report_truck_profit_corrected(spark: SparkSession, source: Source, rates: Rates = STANDARD_RATES) -> DataFrame:
-    """True profit per plate: revenue less driver, fuel and maintenance cost, each counted once."""
+    """True profit per plate: revenue less driver, fuel and maintenance cost, each counted once.
+
+    A truck that only drove or was only repaired appears too, with 0 on the other side.
+    """
     fleet = Fleet.open(spark, source)
     return (
         accounts(fleet, ["truck_id"], rates)
@@ -78,7 +94,11 @@ def report_truck_profit_corrected(spark: SparkSession, source: Source, rates: Ra
 
 
 def fleet_rollup(spark: SparkSession, source: Source, rates: Rates = STANDARD_RATES) -> DataFrame:
-    """Yearly revenue, cost and profit by model, with subtotals per brand and for the whole fleet."""
+    """Yearly revenue, cost and profit by model, with subtotals per brand and for the whole fleet.
+
+    `level` says whether a row is a 'model', a 'brand' or the 'fleet', which tells subtotals from the groups of
+    unknown brand or model. Within a year, every level adds up to the same totals.
+    """
     fleet = Fleet.open(spark, source)
     amounts = ("revenue", "trip_cost", "maintenance_cost")
     # A truck has one model and one brand, so from one row per truck and year no level needs a distinct count.

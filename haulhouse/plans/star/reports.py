@@ -148,32 +148,52 @@ def _report(spark: SparkSession, source: Source, name: str, rates: Rates = STAND
 
 
 def report_max_downtime(spark: SparkSession, source: Source) -> DataFrame:
-    """The longest time out of service per plate and period, all years together."""
+    """The longest time out of service per plate and period, all years together.
+
+    Trucks that share a plate are taken together. Also published as a view of the same name.
+    """
     return _report(spark, source, "report_max_downtime")
 
 
 def report_maintenance_cost(spark: SparkSession, source: Source, rates: Rates = STANDARD_RATES) -> DataFrame:
-    """Booked maintenance cost per plate, period and workshop, all years together."""
+    """Booked maintenance cost per plate, period and workshop, all years together.
+
+    Equal plates and equal workshop names are taken together. Also published as a view of the same name.
+    """
     return _report(spark, source, "report_maintenance_cost", rates)
 
 
 def report_task_deviation(spark: SparkSession, source: Source) -> DataFrame:
-    """Days gained on the estimate per workshop and task, as the plain mean over the fact's cells."""
+    """Days gained on the estimate per workshop and task, as the plain mean over the fact's cells.
+
+    Positive means faster than estimated. Also published as a view of the same name.
+    """
     return _report(spark, source, "report_task_deviation")
 
 
 def report_top_tasks(spark: SparkSession, source: Source) -> DataFrame:
-    """The five tasks with the most fact cells for each truck model, side by side."""
+    """The five tasks with the most fact cells for each truck model, side by side.
+
+    Ties go to the lowest task id, and unused places are null. Also published as a view of the same name.
+    """
     return _report(spark, source, "report_top_tasks")
 
 
 def report_top_materials(spark: SparkSession, source: Source) -> DataFrame:
-    """The ten most used materials of each workshop, side by side, counting each fact cell once."""
+    """The ten most used materials of each workshop, side by side, counting each fact cell once.
+
+    Materials of unknown quantity come last, and ties go to the lowest id. Also published as a view of the same
+    name.
+    """
     return _report(spark, source, "report_top_materials")
 
 
 def report_truck_profit(spark: SparkSession, source: Source, rates: Rates = STANDARD_RATES) -> DataFrame:
-    """Booked profit per plate, in which each fact counts once for every cell of the other."""
+    """Booked profit per plate, in which each fact counts once for every cell of the other.
+
+    Only trucks with both trips and repairs appear. For the real profit see `report_truck_profit_corrected`. Also
+    published as a view of the same name.
+    """
     return _report(spark, source, "report_truck_profit", rates)
 
 

@@ -16,7 +16,11 @@ ACCOUNTS = ["revenue", "driver_cost", "fuel_cost", "maintenance_cost"]
 
 
 def order_downtime(spark: SparkSession, source: Source) -> DataFrame:
-    """The days that each work order kept its truck out of service, per booked period."""
+    """The days that each work order kept its truck out of service, per booked period.
+
+    Counted from the first start to the last end of the order's tasks, gaps included. An order whose tasks end in
+    two periods has a row in each.
+    """
     fleet = Fleet.open(spark, source)
     downtimes = ledger.with_model(booked.order_downtimes(fleet, booked.periods_with_trips(fleet)), fleet, "inner")
     return downtimes.select("order_id", *year_and_period(), "truck_id", "model_id", "brand", "downtime_days")

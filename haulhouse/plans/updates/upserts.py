@@ -23,7 +23,11 @@ from haulhouse.sources.scratch import materialize
 
 
 def upsert_employees(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
-    """Upsert drivers and mechanics by staff number, dated by their trips and orders. Nobody is deleted."""
+    """Upsert drivers and mechanics by staff number, dated by their trips and orders. Nobody is deleted.
+
+    Returns the whole table with each row's `action`: 'inserted', 'updated' or 'unchanged'. Undated and incomplete
+    versions are quarantined, so an older complete one wins over them.
+    """
     fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, "upserted_employees")
     versions = _latest(distinct_versions(staff_sightings(fleet.master)), EMPLOYEES, "employee_id")
     merged = upsert(_current(fleet, layer, EMPLOYEES), accepted(versions).drop(DATED_AT), "employee_id")

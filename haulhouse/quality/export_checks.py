@@ -75,7 +75,11 @@ def _column_counts(field: Field, group_rows: str) -> str:
 
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """List the staff numbers and task codes that carry several sets of attributes and so cannot be keys."""
+    """List the staff numbers and task codes that carry several sets of attributes and so cannot be keys.
+
+    `versions` counts the sets and `occurrences` the export rows. `both_roles` marks a number used by a driver and
+    by a mechanic.
+    """
     master = Fleet.open(spark, source).master
     keyed = [("employee", role, person, "employee_id") for role, person in m.ROLES.items()]
     keyed.append(("task", "task", m.TASK, "task_id"))
@@ -97,7 +101,11 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_lookup_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Count, for each lookup of the loads, the keys that match several entities and would multiply rows."""
+    """Count, for each lookup of the loads, the keys that match several entities and would multiply rows.
+
+    One row per lookup, over the rows that fill all of its columns. `max_versions` is the factor by which the worst
+    key multiplies.
+    """
     material_name = m.MATERIAL["name"].name
     master = Fleet.open(spark, source).master.withColumn(material_name, strip_numeric_suffix(material_name))
     versions = [
@@ -143,7 +151,11 @@ def check_repeated_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
-    """Find lookup values that differ only in case or trailing spaces, which load as separate entities."""
+    """Find lookup values that differ only in case or trailing spaces, which load as separate entities.
+
+    One row per column and `folded` form with several spellings. `usual_spelling`, the most frequent, is what to
+    correct the others to.
+    """
     spellings = (
         Fleet.open(spark, source)
         .master.unpivot([], list(SPELT_COLUMNS), "column_name", "spelling")

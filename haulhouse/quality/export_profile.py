@@ -1,7 +1,9 @@
-"""Sketch-based profiles of the wide export. Each takes one scan and shuffles only its sketches."""
+"""Sketch-based profiles of the wide export. Each reads a column once and shuffles only its sketches."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +27,15 @@ KEY_COLUMNS = (
 TRACKED_KEYS = 6000
 HOT_SHARE = 0.015
 SKETCHES_PER_MERGE = 512
+# Several narrow scans, of different columns, are faster than one of all 58.
+COLUMNS_PER_SCAN = 10
 
 
 def approx_master_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each column's filled rows and its distinct values to within a few percent, for sizing the loads."""
-    # The sketch takes neither times nor decimals, and would skip empty text, so it is given hashes.
-    hashes = ", ".join(f"IF({name} IS NULL, NULL, xxhash64({name}))" for name in MASTER.columns)
-    cells = Fleet.open(spark, source).master.selectExpr(f"posexplode(array({hashes})) AS (position, value)")
+    master = Fleet.open(spark, source).master
+    firsts = range(0, len(MASTER.columns), COLUMNS_PER_SCAN)
+    cells = reduce(DataFrame.union, [_hashed_cells(master, first) for first in firsts])
     columns = literal_rows(spark, enumerate(MASTER.columns), "position int, column_name string")
     return (
         _by_scan_tasks(cells, "position")
@@ -45,7 +49,10 @@ def approx_master_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, source: Source, hot_share: float = HOT_SHARE) -> DataFrame:
-    """The plates, staff numbers, workshops and other lookup values in about `hot_share` of a column or more."""
+    """The plates, staff numbers, workshops and other lookup values in about `hot_share` of a column or more.
+
+    These are the keys that skew the loads' joins. `filled_rows` is exact and `row_estimate` nearly so.
+    """
     keys = Fleet.open(spark, source).master.selectExpr(*(f"string({name}) AS {name}" for name in KEY_COLUMNS))
     sketch = f"approx_top_k_accumulate(value, {TRACKED_KEYS}) AS sketch"
     frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_KEYS}), {int(1 / hot_share) + 1})"
@@ -60,6 +67,13 @@ def approx_hot_keys(spark: SparkSession, source: Source, hot_share: float = HOT_
     )
 
 
+def _hashed_cells(master: DataFrame, first: int) -> DataFrame:
+    """A row per cell of some columns. Hashed, as the sketch takes neither times nor decimals and skips empty text."""
+    hashes = [f"IF({name} IS NULL, NULL, xxhash64({name}))" for name in MASTER.columns[first:][:COLUMNS_PER_SCAN]]
+    cells = master.selectExpr(f"posexplode(array({', '.join(hashes)})) AS (place, value)")
+    return cells.selectExpr(f"{first} + place AS position", "value")
+
+
 def _by_scan_tasks(cells: DataFrame, column: str) -> GroupedData:
     """Group filled cells for a first merge. Every scan task makes a sketch per column, too many for one task."""
     neighbours = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)

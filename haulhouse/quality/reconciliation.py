@@ -51,7 +51,10 @@ def reconcile_package_quantity(spark: SparkSession, source: Source) -> DataFrame
 
 
 def star_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Account for every trip and order task: counted in the booked facts, or the first reason why it is not."""
+    """Account for every trip and order task: counted in the booked facts, or the first reason why it is not.
+
+    One row per source table and `outcome`. A table's counts add up to its rows, so nothing is lost unexplained.
+    """
     fleet = Fleet.open(spark, source)
     # The calendar bounds the broadcast at three rows a year.
     periods = F.broadcast(periods_with_trips(fleet).select("period_id", "ends_on"))

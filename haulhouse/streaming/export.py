@@ -49,7 +49,11 @@ EXPORTED_EXECUTIONS = table(
 def stream_master_trips(
     spark: SparkSession, data_dir: DataDir, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each trip's package totals current. Lines without a plate or a driver are quarantined."""
+    """Keep each trip's package totals current. Lines without a plate or a driver are quarantined.
+
+    A trip is its plate, start and driver. Its lines may arrive in any number of files, and repeated ones count each
+    time.
+    """
     layer = Layer(spark, warehouse_dir, EXPORTED_TRIPS.name)
     combine = totals_of(EXPORTED_TRIPS, ended_at="max")
     trips = MergedTable(layer, EXPORTED_TRIPS, period_of("started_at"), combine, pace.max_pieces)
@@ -66,7 +70,11 @@ def stream_master_trips(
 def stream_master_tasks(
     spark: SparkSession, data_dir: DataDir, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each task execution once, however many material rows repeat it. Incomplete ones are quarantined."""
+    """Append each task execution once, however many material rows repeat it. Incomplete ones are quarantined.
+
+    An execution is its plate, order time, task, mechanic and three times. Repeats are recognised however late they
+    come.
+    """
     layer = Layer(spark, warehouse_dir, EXPORTED_EXECUTIONS.name)
     max_pieces = max(pace.max_pieces, MIN_APPENDED_PIECES)
     combine = totals_of(EXPORTED_EXECUTIONS, days="max")

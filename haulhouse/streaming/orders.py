@@ -40,7 +40,10 @@ ORDER_PROGRESS = table(
 def stream_repair_spells(
     spark: SparkSession, data_dir: DataDir, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each truck's spells of orders at most 14 days apart. A late order may join two spells into one."""
+    """Keep each truck's spells of orders at most 14 days apart. A late order may join two spells into one.
+
+    A long spell marks a truck that keeps coming back. One row per spell, with its orders and distinct workshops.
+    """
     layer = Layer(spark, warehouse_dir, REPAIR_SPELLS.name)
 
     def absorb(new_pieces: DataFrame) -> Change:

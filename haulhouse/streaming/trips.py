@@ -52,7 +52,10 @@ def stream_trip_costs(
     pace: Pace = CATCH_UP,
     rates: Rates = STANDARD_RATES,
 ) -> DataFrame:
-    """Keep driver and fuel cost per truck and period current."""
+    """Keep driver and fuel cost per truck and period current.
+
+    A trip with a known truck and driver adds to the period in which it ends, however long ago that was.
+    """
     layer = Layer(spark, warehouse_dir, TRUCK_COSTS.name)
     totals = MergedTable(layer, TRUCK_COSTS, F.col("period_id"), totals_of(TRUCK_COSTS), pace.max_pieces)
 
@@ -77,7 +80,10 @@ def stream_trip_costs(
 def stream_route_traffic(
     spark: SparkSession, data_dir: DataDir, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep departures, route charges and fuel per route current, over a week that slides by one day."""
+    """Keep departures, route charges and fuel per route current, over a week that slides by one day.
+
+    A window opens at every midnight and lasts seven days, so each departure lies in seven of them.
+    """
     layer = Layer(spark, warehouse_dir, ROUTE_TRAFFIC.name)
     windows = MergedTable(layer, ROUTE_TRAFFIC, period_of("window_start"), totals_of(ROUTE_TRAFFIC), pace.max_pieces)
 
@@ -99,7 +105,10 @@ def stream_route_traffic(
 def stream_truck_position(
     spark: SparkSession, data_dir: DataDir, warehouse_dir: WarehouseDir = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each truck's last known city and total distance current. An older trip never moves it back."""
+    """Keep each truck's last known city and total distance current. An older trip never moves it back.
+
+    The last trip is the one that ended last, ties going to the highest id. Trips on unknown routes don't count.
+    """
     layer = Layer(spark, warehouse_dir, TRUCK_POSITIONS.name)
     positions = MergedTable(layer, TRUCK_POSITIONS, id_block("truck_id"), _positions, pace.max_pieces, gather=True)
 

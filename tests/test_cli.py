@@ -26,6 +26,7 @@ def haulhouse(spark, capsys):
 def test_every_job_is_listed_with_its_purpose(haulhouse):
     status, output = haulhouse("list")
     assert status == 0 and [line.split()[0] for line in output.splitlines()] == list(JOBS)
+    assert "haulhouse.plans.star.job.build_star" in haulhouse("describe", "build_star")[1]
 
 
 def test_build_then_query(spark, haulhouse, tmp_path):
@@ -35,6 +36,7 @@ def test_build_then_query(spark, haulhouse, tmp_path):
     assert haulhouse("sql", statement, "--warehouse", warehouse, "--output", tmp_path / "profit")[0] == 0
     assert listed(spark.read.parquet(str(tmp_path / "profit"))) == [("A", 1010 - 1000 - 80)]
     assert "chassis A" in haulhouse("sql", "SELECT chassis_no FROM truck", "--warehouse", warehouse)[1]
+    assert "-590.00" in haulhouse("run", "report_truck_profit_corrected", "--normalized", warehouse)[1]
     assert haulhouse("leftovers", "--warehouse", warehouse) == (0, "")
 
 
@@ -45,6 +47,8 @@ def test_a_strict_failure_is_an_error_and_shows_in_the_audit(haulhouse, tmp_path
     _, audit = haulhouse("audit", "--warehouse", warehouse)
     assert "Load truck failed" in audit and "truck_model" in audit
     assert haulhouse("verify", "--warehouse", warehouse)[0] == 0
+    status, output = haulhouse("run", "trip_margin", "--normalized", warehouse)
+    assert status == 1 and "no finished trip table" in output
 
 
 def test_verify_fails_on_a_broken_rule(spark, haulhouse, tmp_path):
