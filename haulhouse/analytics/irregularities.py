@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import money_total
 from haulhouse.functions.durations import elapsed_seconds
+from haulhouse.functions.rows import all_present
 from haulhouse.operators.running import max_before, sum_after, sum_before, with_running
 from haulhouse.operators.skew import splittable
 from haulhouse.sources import master as m
@@ -56,7 +57,7 @@ def trip_load_factor(spark: SparkSession, source: Source) -> DataFrame:
     )
     payload = money_total(F.expr("sum(quantity * max_weight)"))
     return (
-        lines.where(" AND ".join(f"{column} IS NOT NULL" for column in m.DEPARTURE))
+        lines.where(all_present(m.DEPARTURE))
         .groupBy(*m.DEPARTURE)
         .agg(payload.alias("payload_kg"), F.max("capacity").alias("capacity_kg"))
         .selectExpr(

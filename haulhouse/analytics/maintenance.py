@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,8 +57,8 @@ def workshop_daily_load(spark: SparkSession, source: Source) -> DataFrame:
     )
     # One row per month for each truck, each mechanic and each set of tasks that run on the same days.
     place = ("workshop_id", "month")
-    members = [("task_days", "ended_on"), ("truck_id",), ("mechanic_id",)]
-    present = months.groupingSets([place + member for member in members], *place, *sum(members, ())).agg(
+    groups = [(*place, "truck_id"), (*place, "mechanic_id"), (*place, "task_days", "ended_on")]
+    present = months.groupingSets(groups, *place, "truck_id", "mechanic_id", "task_days", "ended_on").agg(
         F.bit_or("days").alias("present_days"), F.count("*").alias("tasks")
     )
     return (
@@ -179,7 +181,7 @@ def task_bundles(spark: SparkSession, source: Source, min_percent: int = 1) -> D
     """
     items = Fleet.open(spark, source).order_tasks.where("order_id IS NOT NULL AND task_id IS NOT NULL")
     order_count = items.select("order_id").distinct().count()
-    min_orders = max(2, -(-order_count * min_percent // 100))
+    min_orders = max(2, math.ceil(order_count * min_percent / 100))
     # A rare task is in no frequent set. Leaving those out keeps a basket small however large its order is.
     common = materialize(items.groupBy("task_id").count().where(F.col("count") >= min_orders), "common-tasks")
     orders = items.join(common, "task_id", "left_semi").groupBy("order_id")

@@ -153,8 +153,8 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """show each layer's progress, finished loads and last failure"""
     for name, layer in _layers(spark, arguments.warehouse).items():
         print(name, *(f"{mark}={value}" for mark, value in _given(**layer.marks).items()), sep="\n  ")
-        if finished_loads(layer):
-            audit_report(layer).show(len(finished_loads(layer)), truncate=False)
+        if loads := finished_loads(layer):
+            audit_report(layer).show(len(loads), truncate=False)
 
 
 def _verify(spark: SparkSession, arguments: argparse.Namespace) -> None:

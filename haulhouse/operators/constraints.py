@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions.rows import stacked
 from haulhouse.operators.skew import with_group_totals
 from haulhouse.sources.schema import Field, Table
 
@@ -106,5 +107,4 @@ def rule_violations(table: Table, read: Callable[[Table], DataFrame]) -> DataFra
 
 
 def _per_rule(rows: DataFrame, counts: dict[str, str]) -> DataFrame:
-    cells = ", ".join(f"'{rule}', {count}" for rule, count in counts.items())
-    return rows.selectExpr(f"stack({len(counts)}, {cells}) AS (rule, row_count)")
+    return rows.select(stacked([(f"'{rule}'", count) for rule, count in counts.items()], "rule", "row_count"))

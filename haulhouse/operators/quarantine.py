@@ -18,8 +18,8 @@ QUARANTINE = table(
 
 
 @dataclass(frozen=True)
-class Sorted:
-    """Staged rows, sorted into accepted and rejected ones."""
+class Screened:
+    """Staged rows, divided into accepted and rejected ones."""
 
     accepted: list[Part]
     rejected: list[Part]
@@ -27,6 +27,10 @@ class Sorted:
     rejected_count: int
     first_reason: str | None
 
+    @property
+    def parts(self) -> list[Part]:
+        return self.accepted + self.rejected
+
 
 def _quarantine_columns(flagged: DataFrame, load_name: str) -> list[str]:
     """SQL for the columns of `QUARANTINE`, which are null on accepted rows."""
@@ -38,7 +42,7 @@ def _quarantine_columns(flagged: DataFrame, load_name: str) -> list[str]:
     ]
 
 
-def stage_sorted(layer: Layer, load_name: str, target: Table, flagged: DataFrame) -> Sorted:
+def stage_screened(layer: Layer, load_name: str, target: Table, flagged: DataFrame) -> Screened:
     """Stage the rows without a `reason` for `target`, and the others for the quarantine."""
     typed = [f"try_cast({field.name} AS {field.type}) AS {field.name}" for field in target.fields]
     counts = Observation()
@@ -49,7 +53,7 @@ def stage_sorted(layer: Layer, load_name: str, target: Table, flagged: DataFrame
         F.expr(f"min({REASON}) AS first_reason"),
     )
     parts = layer.stage_by(target, rows, F.col(REASON).isNull())
-    return Sorted(
+    return Screened(
         accepted=[Part(target.name, load_name, part.directory) for part in parts if part.name == "true"],
         rejected=[Part(QUARANTINE.name, load_name, part.directory) for part in parts if part.name == "false"],
         **counts.get,

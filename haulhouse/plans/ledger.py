@@ -69,9 +69,14 @@ def executions_on_known_trucks(fleet: Fleet) -> DataFrame:
     return staffed_tasks(fleet).join(orders, "order_id")
 
 
+def listed_materials(fleet: Fleet) -> DataFrame:
+    """The rows of `task_materials` that name a material."""
+    return fleet.task_materials.where("material_id IS NOT NULL")
+
+
 def material_needs(fleet: Fleet) -> DataFrame:
     """What one execution of a task consumes. An unknown quantity is 1 and an unknown price 0."""
-    return fleet.task_materials.where("material_id IS NOT NULL").selectExpr(
+    return listed_materials(fleet).selectExpr(
         "task_id", "material_id", "coalesce(quantity, 1) AS quantity", "coalesce(material_price, 0) AS price"
     )
 

@@ -11,10 +11,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from haulhouse.operators.constraints import flag_broken_fields, key_violations
-from haulhouse.operators.quarantine import stage_sorted
+from haulhouse.operators.quarantine import Screened, stage_screened
 from haulhouse.sources.fleet import Fleet
-from haulhouse.sources.layer import Layer, Part
-from haulhouse.sources.master import MASTER
+from haulhouse.sources.layer import Layer
 from haulhouse.sources.schema import Field, Table, table
 
 log = logging.getLogger(__name__)
@@ -46,7 +45,7 @@ class Load:
     table: Table
     rows: Callable[..., DataFrame]
     needs: tuple[str, ...] = ()
-    reads: tuple[Table, ...] = (MASTER,)
+    reads: tuple[Table, ...] = ()
     verify_keys: bool = False
 
 
@@ -110,11 +109,11 @@ def run_loads(layer: Layer, loads: Sequence[Load], rows_of: Callable[[Load], Dat
     def run(load: Load, inputs: list[Future], ahead: list[Future]) -> None:
         for earlier in inputs:
             earlier.result()
-        parts = _stage(layer, load, rows_of, strict)
+        staged = _stage_and_check(layer, load, rows_of, strict)
         if failure := _first_failure(ahead):
-            layer.discard(parts)
+            layer.discard(staged.parts)
             raise failure
-        layer.publish(parts)
+        _publish_with_audit(layer, load, staged)
 
     with ThreadPoolExecutor(max(len(loads), 1)) as pool:
         for load in loads:
@@ -132,19 +131,22 @@ def _first_failure(runs: Iterable[Future]) -> BaseException | None:
     return next(filter(None, (run.exception() for run in runs)), None)
 
 
-def _stage(layer: Layer, load: Load, rows_of: Callable[[Load], DataFrame], strict: bool) -> list[Part]:
+def _stage_and_check(layer: Layer, load: Load, rows_of: Callable[[Load], DataFrame], strict: bool) -> Screened:
     try:
-        staged = stage_sorted(layer, load.name, load.table, flag_broken_fields(rows_of(load), load.table.fields))
+        staged = stage_screened(layer, load.name, load.table, flag_broken_fields(rows_of(load), load.table.fields))
         broken = staged.first_reason if strict else None
         if load.verify_keys and not broken:
             rules = key_violations(layer.read(load.table, staged.accepted), load.table, layer.read)
             broken = "; ".join(rule for rule, row_count in rules.collect() if row_count)
     except Exception as error:
         raise LoadError(load.name, str(error).partition("\n")[0]) from error
-    parts = staged.accepted + staged.rejected
     if broken:
-        layer.discard(parts)
+        layer.discard(staged.parts)
         raise LoadError(load.name, broken)
+    return staged
+
+
+def _publish_with_audit(layer: Layer, load: Load, staged: Screened) -> None:
     entry = (load.name, staged.row_count, staged.rejected_count, layer.marks.get("attempt", 1))
+    layer.publish([*staged.parts, layer.stage_record(AUDIT, load.name, dict(zip(AUDIT.columns, entry)))])
     log.info("Load %s wrote %d rows and rejected %d on attempt %d", *entry)
-    return [*parts, layer.stage_record(AUDIT, load.name, dict(zip(AUDIT.columns, entry)))]

@@ -12,7 +12,7 @@ without a match drops out, and one with several is loaded once for each. `check_
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -97,7 +97,7 @@ def _package_types(inputs: Inputs) -> DataFrame:
 
 
 def _materials(inputs: Inputs) -> DataFrame:
-    """Sorted, because material ids break the ties of the materials report."""
+    """Screened, because material ids break the ties of the materials report."""
     coded = inputs.distinct(m.MATERIAL).where("code IS NOT NULL")
     return coded.withColumn("name", strip_numeric_suffix("name")).distinct().orderBy(*m.MATERIAL)
 
@@ -193,29 +193,31 @@ def _order_tasks(inputs: Inputs) -> DataFrame:
     )
 
 
+_load = partial(Load, reads=(m.MASTER,))
+
 LOOKUPS = (
-    Load("route", t.ROUTE, _routes),
-    Load("brand", t.BRAND, _labels(m.BRAND["brand"])),
-    Load("employee_type", t.EMPLOYEE_TYPE, _employee_types),
-    Load("package_type", t.PACKAGE_TYPE, _package_types),
-    Load("order_status", t.ORDER_STATUS, _labels(m.ORDER["status"])),
-    Load("material", t.MATERIAL, _materials),
-    Load("task_type", t.TASK_TYPE, _labels(m.TASK["task_type"])),
+    _load("route", t.ROUTE, _routes),
+    _load("brand", t.BRAND, _labels(m.BRAND["brand"])),
+    _load("employee_type", t.EMPLOYEE_TYPE, _employee_types),
+    _load("package_type", t.PACKAGE_TYPE, _package_types),
+    _load("order_status", t.ORDER_STATUS, _labels(m.ORDER["status"])),
+    _load("material", t.MATERIAL, _materials),
+    _load("task_type", t.TASK_TYPE, _labels(m.TASK["task_type"])),
 )
 ENTITIES = (
-    Load("truck_model", t.TRUCK_MODEL, _truck_models, needs=("brand",)),
-    Load("truck", t.TRUCK, _trucks, needs=("truck_model",)),
-    Load("workshop", t.WORKSHOP, _workshops),
-    Load("driver", t.EMPLOYEE, _drivers, needs=("employee_type",)),
-    Load("mechanic", t.EMPLOYEE, _mechanics, needs=("employee_type",)),
-    Load("task", t.TASK, _tasks, needs=("task_type",)),
-    Load("task_material", t.TASK_MATERIAL, _task_materials, needs=("material", "task")),
+    _load("truck_model", t.TRUCK_MODEL, _truck_models, needs=("brand",)),
+    _load("truck", t.TRUCK, _trucks, needs=("truck_model",)),
+    _load("workshop", t.WORKSHOP, _workshops),
+    _load("driver", t.EMPLOYEE, _drivers, needs=("employee_type",)),
+    _load("mechanic", t.EMPLOYEE, _mechanics, needs=("employee_type",)),
+    _load("task", t.TASK, _tasks, needs=("task_type",)),
+    _load("task_material", t.TASK_MATERIAL, _task_materials, needs=("material", "task")),
 )
 TRANSACTIONS = (
-    Load("trip", t.TRIP, _trips, needs=("route", "truck", "driver", "mechanic")),
-    Load("trip_package", t.TRIP_PACKAGE, _trip_packages, needs=("trip", "package_type")),
-    Load("work_order", t.WORK_ORDER, _work_orders, needs=("order_status", "workshop", "truck")),
-    Load("order_task", t.ORDER_TASK, _order_tasks, needs=("work_order", "task", "driver", "mechanic")),
+    _load("trip", t.TRIP, _trips, needs=("route", "truck", "driver", "mechanic")),
+    _load("trip_package", t.TRIP_PACKAGE, _trip_packages, needs=("trip", "package_type")),
+    _load("work_order", t.WORK_ORDER, _work_orders, needs=("order_status", "workshop", "truck")),
+    _load("order_task", t.ORDER_TASK, _order_tasks, needs=("work_order", "task", "driver", "mechanic")),
 )
 PHASES = (LOOKUPS, ENTITIES, TRANSACTIONS)
 LOADS = LOOKUPS + ENTITIES + TRANSACTIONS

@@ -50,7 +50,7 @@ def maintenance_fact(fleet: Fleet, periods: DataFrame, rates: Rates) -> DataFram
     so the cell's labour is multiplied by the number of materials instead of forming the pairs.
     """
     bills = (
-        fleet.task_materials.where("material_id IS NOT NULL")
+        ledger.listed_materials(fleet)
         .groupBy("task_id")
         .agg(F.expr("count(*) AS materials"), F.expr("coalesce(sum(quantity * material_price), 0) AS bill"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulhouse.functions.costs import STANDARD_RATES, Rates, money_total
 from haulhouse.functions.periods import period_label
 from haulhouse.operators.ranking import rank_within, top_side_by_side
+from haulhouse.plans.ledger import listed_materials
 from haulhouse.plans.star import tables as t
 from haulhouse.plans.star.loads import Star
 from haulhouse.sources.fleet import Fleet, Source
@@ -81,8 +82,7 @@ def _top_tasks(star: Star) -> DataFrame:
 
 
 def _booked_material_totals(star: Star) -> DataFrame:
-    needs = star.fleet.task_materials.where("material_id IS NOT NULL")
-    return material_totals(star.read(t.FACT_MAINTENANCE), needs)
+    return material_totals(star.read(t.FACT_MAINTENANCE), listed_materials(star.fleet))
 
 
 def _top_materials(star: Star) -> DataFrame:

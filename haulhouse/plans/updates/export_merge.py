@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import MONEY
+from haulhouse.functions.rows import all_present, stacked
 from haulhouse.functions.text import strip_numeric_suffix
 from haulhouse.operators.constraints import flag, flag_orphans
 from haulhouse.operators.numbering import with_unique_ids
@@ -120,9 +121,9 @@ def _trucks(merge: _Merge) -> DataFrame:
 
 
 def _task_materials(merge: _Merge) -> DataFrame:
-    pairs = m.pick(merge.fleet.master, m.TASK_ID, code=m.MATERIAL["code"]).dropna().distinct()
+    pairs = m.pick(merge.fleet.master, m.TASK_ID, code=m.MATERIAL["code"]).where(all_present(["task_id", "code"]))
     materials = merge.read(MATERIALS).selectExpr("code", "material_id", "price AS material_price")
-    priced = pairs.join(materials, "code", "left").withColumn("quantity", F.lit(None).cast("int"))
+    priced = pairs.distinct().join(materials, "code", "left").withColumn("quantity", F.lit(None).cast("int"))
     flagged = flag(priced, F.when(F.col("material_id").isNull(), f"no match in {MATERIALS.name}"))
     return merge.require(flagged, task_id=t.REPAIR_TASKS)
 
@@ -212,8 +213,8 @@ def _take_stock(merge: _Merge) -> tuple[dict[str, int], dict[str, int]]:
         ids = [(holder, holder.id_column), *((link.parent, link.name) for link in holder.links)]
         if holder is t.TASK_MATERIALS:
             ids.append((MATERIALS, "material_id"))
-        cells = ", ".join(f"'{owner.name}', {column}, {owner is holder}" for owner, column in ids)
-        mentions.append(merge.read(holder).selectExpr(f"stack({len(ids)}, {cells}) AS (name, id, is_row)"))
+        cells = [(f"'{owner.name}'", column, str(owner is holder)) for owner, column in ids]
+        mentions.append(merge.read(holder).select(stacked(cells, "name", "id", "is_row")))
     stock = reduce(DataFrame.union, mentions).groupBy("name").agg(F.count_if("is_row"), F.max("id")).collect()
     return {name: size for name, size, _ in stock}, {name: highest or 0 for name, _, highest in stock}
 

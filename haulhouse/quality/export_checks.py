@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import money_total
+from haulhouse.functions.rows import all_present, stacked
 from haulhouse.functions.sketches import fingerprint
 from haulhouse.functions.text import fold_spelling, strip_numeric_suffix
 from haulhouse.operators.constraints import too_long
@@ -16,9 +16,6 @@ from haulhouse.sources import master as m
 from haulhouse.sources.fleet import Fleet, Source
 from haulhouse.sources.schema import Field, literal_rows
 
-# Columns are grouped by their first word, except for these two.
-GROUP_OF = {"tipo_tarea": "tarea", "marca_camion_marca": "modelo"}
-
 # What the loads look up: the columns that describe the entity, and those among them by which it is found.
 LOOKUPS = {
     "route": (m.ROUTE, ["origin_city", "destination_city"]),
@@ -53,25 +50,19 @@ def check_columns(spark: SparkSession, source: Source) -> DataFrame:
     """
     fleet = Fleet.open(spark, source)
     fleet.verify(m.MASTER)
-    counts = []
-    for _, members in groupby(sorted(m.MASTER.fields, key=_group_of), key=_group_of):
-        fields = list(members)
-        group_rows = f"count_if({' OR '.join(f'{field.name} IS NOT NULL' for field in fields)})"
-        counts += [_column_counts(field, group_rows) for field in fields]
-    columns = "column_name, group_rows, missing_rows, too_long_rows, unfit_rows"
-    return fleet.master.selectExpr(f"stack({len(counts)}, {', '.join(counts)}) AS ({columns})")
-
-
-def _group_of(field: Field) -> str:
-    return GROUP_OF.get(field.name, field.name.partition("_")[0])
+    counts = [_column_counts(field, section) for section in m.SECTIONS for field in section.values()]
+    names = "column_name", "group_rows", "missing_rows", "too_long_rows", "unfit_rows"
+    return fleet.master.select(stacked(counts, *names))
 
 
-def _column_counts(field: Field, group_rows: str) -> str:
+def _column_counts(field: Field, group: m.Group) -> tuple[str, ...]:
     name = field.name
+    any_present = " OR ".join(f"{member.name} IS NOT NULL" for member in group.values())
+    group_rows = f"count_if({any_present})"
     over_long = f"count_if({too_long(field)})" if field.max_length else "0L"
     # Fuel is the one value that is stored in a narrower type than it is exported in.
     unfit = f"count_if(NOT {name} <=> try_cast({name} AS int))" if field is m.TRIP["fuel_used"] else "0L"
-    return f"'{name}', {group_rows}, {group_rows} - count({name}), {over_long}, {unfit}"
+    return f"'{name}'", group_rows, f"{group_rows} - count({name})", over_long, unfit
 
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -85,7 +76,7 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     keyed.append(("task", "task", m.TASK, "task_id"))
     versions = [
         m.pick(master, group)
-        .dropna(subset=key)
+        .where(f"{key} IS NOT NULL")
         .groupBy(*group)
         .count()
         .selectExpr(f"'{entity}' AS entity", f"{key} AS key_value", f"'{role}' AS role", "count")
@@ -106,15 +97,8 @@ def check_lookup_keys(spark: SparkSession, source: Source) -> DataFrame:
     One row per lookup, over the rows that fill all of its columns. `max_versions` is the factor by which the worst
     key multiplies.
     """
-    material_name = m.MATERIAL["name"].name
-    master = Fleet.open(spark, source).master.withColumn(material_name, strip_numeric_suffix(material_name))
-    versions = [
-        m.pick(master, group)
-        .where(" AND ".join(f"{column} IS NOT NULL" for column in group))
-        .distinct()
-        .selectExpr(f"'{lookup}' AS lookup", f"array({', '.join(f'string({column})' for column in key)}) AS key")
-        for lookup, (group, key) in LOOKUPS.items()
-    ]
+    master = Fleet.open(spark, source).master
+    versions = [_key_of_each_version(master, lookup) for lookup in LOOKUPS]
     per_key = reduce(DataFrame.union, versions).groupBy("lookup", "key").agg(F.count("*").alias("versions"))
     every_lookup = literal_rows(spark, [(lookup, 0) for lookup in LOOKUPS], "lookup string, versions bigint")
     return (
@@ -129,6 +113,15 @@ def check_lookup_keys(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _key_of_each_version(master: DataFrame, lookup: str) -> DataFrame:
+    group, key = LOOKUPS[lookup]
+    versions = m.pick(master, group).where(all_present(group)).distinct()
+    if group is m.MATERIAL:
+        versions = versions.withColumn("name", strip_numeric_suffix("name")).distinct()
+    key_as_text = ", ".join(f"string({column})" for column in key)
+    return versions.selectExpr(f"'{lookup}' AS lookup", f"array({key_as_text}) AS key")
+
+
 def check_repeated_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Count wholly repeated rows by kind, and the revenue that the package load would book for them again.
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulhouse.functions.rows import stacked
 from haulhouse.operators.constraints import orphans, rule_violations
 from haulhouse.sources.fleet import OPERATIONAL_TABLES, Fleet, Source
 from haulhouse.sources.layer import Layer, WarehouseDir
@@ -53,9 +54,10 @@ def check_foreign_keys(spark: SparkSession, source: Source, warehouse_dir: Wareh
 
 
 def _null_counts(rows: DataFrame, child: Table) -> DataFrame:
-    counts = [f"'{child.name}', '{link.name}', count(*), count(*) - count({link.name})" for link in child.links]
-    columns = "child_table, child_column, child_rows, null_rows"
-    return rows.selectExpr(f"stack({len(counts)}, {', '.join(counts)}) AS ({columns})")
+    counts = [
+        (f"'{child.name}'", f"'{link.name}'", "count(*)", f"count_if({link.name} IS NULL)") for link in child.links
+    ]
+    return rows.select(stacked(counts, "child_table", "child_column", "child_rows", "null_rows"))
 
 
 def check_table_rules(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.age_bands import CLOSED_BANDS, age_band
 from haulhouse.functions.durations import years_crossed
-from haulhouse.functions.periods import period_of
+from haulhouse.functions.periods import is_past_closing, period_of
+from haulhouse.functions.rows import all_present
 from haulhouse.operators.quarantine import QUARANTINE
 from haulhouse.operators.skew import splittable
 from haulhouse.plans import ledger
@@ -37,7 +38,8 @@ def reconcile_package_quantity(spark: SparkSession, source: Source) -> DataFrame
     """
     fleet = Fleet.open(spark, source)
     key = ["plate", "package_type"]
-    exported = m.pick(fleet.master, m.PLATE, m.PACKAGE).dropna(subset=key).selectExpr(*key, "quantity AS exported")
+    lines = m.pick(fleet.master, m.PLATE, m.PACKAGE).where(all_present(key))
+    exported = lines.selectExpr(*key, "quantity AS exported")
     loaded = load_trip_package(spark, fleet).selectExpr(*key, "quantity AS loaded")
     return (
         exported.unionByName(loaded, allowMissingColumns=True)
@@ -57,7 +59,7 @@ def star_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """
     fleet = Fleet.open(spark, source)
     # The calendar bounds the broadcast at three rows a year.
-    periods = F.broadcast(periods_with_trips(fleet).select("period_id", "ends_on"))
+    periods = F.broadcast(periods_with_trips(fleet).selectExpr("period_id", "true AS has_period"))
     outcomes = _trip_outcomes(fleet, periods).union(_task_outcomes(fleet, periods))
     return outcomes.groupBy("source_table", "outcome").agg(F.count("*").alias("row_count"))
 
@@ -72,7 +74,8 @@ def _branded_trucks(fleet: Fleet) -> DataFrame:
 
 
 def _dated(work: DataFrame, periods: DataFrame) -> DataFrame:
-    return work.withColumn("period_id", period_of("ended_at")).join(periods, "period_id", "left")
+    dated = work.withColumns({"period_id": period_of("ended_at"), "past_closing": is_past_closing("ended_at")})
+    return dated.join(periods, "period_id", "left")
 
 
 def _trip_outcomes(fleet: Fleet, periods: DataFrame) -> DataFrame:
@@ -83,8 +86,8 @@ def _trip_outcomes(fleet: Fleet, periods: DataFrame) -> DataFrame:
         WHEN has_truck IS NULL THEN 'no_truck'
         WHEN born_at IS NULL THEN 'no_employee'
         WHEN has_route IS NULL THEN 'no_dimension'
-        WHEN ends_on IS NULL THEN 'no_period'
-        WHEN ended_at > ends_on THEN 'last_day'
+        WHEN has_period IS NULL THEN 'no_period'
+        WHEN past_closing THEN 'last_day'
         WHEN age_band IS NULL THEN 'no_age_band'
         ELSE 'counted' END AS outcome"""
     banded = trips.withColumn("age_band", age_band(years_crossed("born_at", "ended_at"), CLOSED_BANDS))
@@ -94,7 +97,7 @@ def _trip_outcomes(fleet: Fleet, periods: DataFrame) -> DataFrame:
 def _task_outcomes(fleet: Fleet, periods: DataFrame) -> DataFrame:
     orders = _mark(fleet.work_orders, "has_truck", _branded_trucks(fleet), "truck_id")
     orders = _mark(orders, "has_workshop", fleet.workshops, "workshop_id")
-    with_materials = fleet.task_materials.where("material_id IS NOT NULL").select("task_id").distinct()
+    with_materials = ledger.listed_materials(fleet).select("task_id").distinct()
     tasks = _dated(fleet.order_tasks, periods).join(orders, "order_id", "left")
     tasks = _mark(tasks, "has_task", fleet.repair_tasks, "task_id")
     tasks = _mark(tasks, "has_mechanic", ledger.staff_as(fleet, "mechanic_id"), "mechanic_id")
@@ -104,8 +107,8 @@ def _task_outcomes(fleet: Fleet, periods: DataFrame) -> DataFrame:
         WHEN has_truck IS NULL THEN 'no_truck'
         WHEN has_mechanic IS NULL THEN 'no_employee'
         WHEN has_workshop IS NULL OR has_task IS NULL THEN 'no_dimension'
-        WHEN ends_on IS NULL THEN 'no_period'
-        WHEN ended_at > ends_on THEN 'last_day'
+        WHEN has_period IS NULL THEN 'no_period'
+        WHEN past_closing THEN 'last_day'
         WHEN has_material IS NULL THEN 'no_material'
         ELSE 'counted' END AS outcome"""
     return tasks.selectExpr("'order_tasks' AS source_table", outcome)

@@ -104,12 +104,21 @@ MATERIAL = {
 
 ROLES = {DRIVER_TYPE: DRIVER, MECHANIC_TYPE: MECHANIC}
 
-_GROUPS = (
-    *(TRUCK, BRAND, MODEL),
-    *(ROUTE, TRIP, PACKAGE_TYPE, PACKAGE_LINE, DRIVER),
-    *(WORKSHOP, ORDER, TASK, EXECUTION, MECHANIC, MATERIAL),
+# The columns in their order. Those of one section are filled together or left empty together.
+SECTIONS = (
+    TRUCK,
+    BRAND | MODEL,
+    ROUTE,
+    TRIP,
+    PACKAGE_TYPE | PACKAGE_LINE,
+    DRIVER,
+    WORKSHOP,
+    ORDER,
+    TASK | EXECUTION,
+    MECHANIC,
+    MATERIAL,
 )
-MASTER = table("fleet_master", *(field for group in _GROUPS for field in group.values()), key_width=0)
+MASTER = table("fleet_master", *(field for section in SECTIONS for field in section.values()), key_width=0)
 
 # The columns by which a row names its truck, people, trip, workshop, task and package.
 PLATE = {"plate": TRUCK["plate"]}
