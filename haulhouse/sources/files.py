@@ -70,12 +70,12 @@ class Folder:
         self._own.add(name)
         return name
 
-    def remove_own(self, name: str) -> None:
+    def remove_own(self, name: str, with_empty_parent: bool = True) -> None:
         """Remove what this object created or named, or a child of that. Anything else is left alone."""
         parent = name.rpartition("/")[0]
         if name in self._own or parent in self._own:
             self._store.delete(self._locate(name), True)
-        if parent in self._own and not self.list(parent):
+        if with_empty_parent and parent in self._own and not self.list(parent):
             self._store.delete(self._locate(parent), True)
 
     def _locate(self, name: str):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,6 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The directory that this process has made for each Spark application in each shared folder.
 _workspaces: dict[tuple[str, str], tuple[Folder, str]] = {}
+# Where the rows of each frame that `materialize` returned lie.
+_copies: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,10 +38,15 @@ def _workspace(spark: SparkSession) -> tuple[Folder, str]:
     return _workspaces[place]
 
 
+def _unused_place(spark: SparkSession, purpose: str) -> tuple[Folder, str]:
+    folder, workspace = _workspace(spark)
+    return folder, f"{workspace}/{purpose}-{uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    folder, workspace = _workspace(spark)
-    return folder.path_of(f"{workspace}/{purpose}-{uuid4().hex}")
+    folder, name = _unused_place(spark, purpose)
+    return folder.path_of(name)
 
 
 def clear_scratch(spark: SparkSession) -> None:
@@ -54,9 +62,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Besides cutting the lineage, a Parquet copy lets later steps prune columns and choose their joins by its
     true size, neither of which a plain checkpoint offers.
     """
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.options(**WRITE_OPTIONS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder, name = _unused_place(rows.sparkSession, purpose)
+    rows.write.options(**WRITE_OPTIONS).parquet(folder.path_of(name))
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(folder.path_of(name))
+    _copies[copy] = folder, name
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Delete the files behind frames that `materialize` returned. Any other frame is left alone."""
+    for copy in copies:
+        if copy in _copies:
+            folder, name = _copies.pop(copy)
+            folder.remove_own(name, with_empty_parent=False)
 
 
 def materialize_measured(rows: DataFrame, purpose: str, /, **measures: Column) -> tuple[DataFrame, dict]:
