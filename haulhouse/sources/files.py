@@ -23,6 +23,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The full address, with the store that Spark takes a bare path to mean."""
+        return self._store.makeQualified(self._hadoop_path(self.path)).toString()
+
     def list(self, name: str = "") -> list[str]:
         """The sorted names within a directory, except those that Spark too would pass over as hidden."""
         directory = self._locate(name)
