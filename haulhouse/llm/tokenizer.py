@@ -32,7 +32,7 @@ from haulhouse.llm.batches import (
 
 # Bytes of text whose pieces are looked up together, and of new pieces in one call to the library.
 TEXT_BYTES = 4 << 20
-CALL_BYTES = 1 << 16
+CALL_BYTES = 1 << 13
 # A worker stops adding to the pieces that it remembers when they take this much memory.
 REMEMBERED_BYTES = 32 << 20
 
