@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.llm.corpus import read_table
+from haulhouse.llm.decontamination import find_contamination
+from haulhouse.llm.identifiers import KINDS
+from haulhouse.llm.license_templates import FAMILY_NAMES, TEMPLATES
+from haulhouse.llm.licenses import scan_licenses
+from haulhouse.llm.near_duplicates import group_near_duplicates
 from haulhouse.llm.packing import pack_documents
+from haulhouse.llm.pii import find_personal_data
 from haulhouse.llm.quality import judge_quality
 from haulhouse.llm.token_counts import count_tokens
 from haulhouse.llm.token_files import read_token_files, write_token_files
@@ -19,6 +25,23 @@ EXPORT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's identifiers counted by kind and digested, and all spans to sanitise as kind:start:end."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return find_personal_data(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 512 to 8,192 tokens."""
     return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER))
@@ -31,6 +54,26 @@ def token_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document names a common license family, all licenses found in it, and the best match's score."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    matches = F.col("matches")
+    names = F.filter(matches, lambda match: match["template"].isin(*map(TEMPLATES.index, FAMILY_NAMES)))
+    return scan_licenses(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(names["start"]).alias("first_word"),
+        F.array_max(names["start"]).alias("last_word"),
+        labels(names).alias("base_labels"),
+        labels(matches).alias("labels"),
+        F.coalesce(F.array_max(matches["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts, whether it is kept, and the calibrated rules that it breaks."""
     judged = judge_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
@@ -42,3 +85,16 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a context of 1,024."""
     counts = count_tokens(read_table(spark, sf_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words lie in benchmark passages, of which items, and whether that is too many."""
+    found = find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    n_items = F.size("item_ids").cast("long").alias("n_items")
+    digest = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies, named by its least id."""
+    return group_near_duplicates(read_table(spark, sf_dir, "documents"))
