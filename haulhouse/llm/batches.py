@@ -102,10 +102,12 @@ def balanced_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def by_bytes(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut the batches that Spark made by row count into ones with at most `limit` bytes of `text`."""
+def by_bytes(
+    batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut the batches that Spark made by row count into ones with at most `limit` bytes in `column`."""
     for batch in batches:
-        for rows in balanced_slices(byte_lengths(batch["text"]), limit):
+        for rows in balanced_slices(byte_lengths(batch[column]), limit):
             yield batch[rows]
 
 

@@ -10,10 +10,12 @@ from haulhouse.llm.decontamination import find_contamination
 from haulhouse.llm.identifiers import KINDS
 from haulhouse.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from haulhouse.llm.licenses import scan_licenses
+from haulhouse.llm.lm_scoring import score_documents, train_language_model
 from haulhouse.llm.near_duplicates import group_near_duplicates
 from haulhouse.llm.packing import pack_documents
 from haulhouse.llm.pii import find_personal_data
 from haulhouse.llm.quality import judge_quality
+from haulhouse.llm.repeats import remove_repeats
 from haulhouse.llm.token_counts import count_tokens
 from haulhouse.llm.token_files import read_token_files, write_token_files
 from haulhouse.llm.tokenizer import tokenizer_file
@@ -25,6 +27,16 @@ EXPORT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under models that learnt from all but a held-out seventh of the documents."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = train_language_model(docs.where(~held_out))
+    counts = "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scores = "base_score", "score", "bits_per_byte"
+    return score_documents(docs, model).select("doc_id", held_out.alias("held_out"), *counts, *scores)
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's identifiers counted by kind and digested, and all spans to sanitise as kind:start:end."""
 
@@ -95,6 +107,18 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes or more, and a digest of what is left."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of exact and near copies, named by its least id."""
     return group_near_duplicates(read_table(spark, sf_dir, "documents"))
