@@ -113,9 +113,8 @@ class Mixer:
                 weights = solve_weights(equations[gate], self.weights[gate])
         return equations
 
-    def bits(self, texts: Ragged) -> np.ndarray:
-        """The code length of each text with its end. It does not depend on the other texts of the batch."""
-        grams = text_grams(texts, self.contexts)
+    def bits(self, grams: Ragged) -> np.ndarray:
+        """The code length of each text's grams. It does not depend on the other texts of the batch."""
         numbers, distinct = _numbered_grams(grams.values, self.contexts)
         log_odds, gates = self.predict(distinct)
         # Texts are filled up to whole steps with a gram that has no odds: it teaches nothing and costs exactly 8 bits.

@@ -175,7 +175,7 @@ def _score_block(block: pa.RecordBatch, mixer: Mixer, common: pa.Table) -> pa.Re
         {
             "doc_id": block["doc_id"],
             "n_bytes": texts.lengths,
-            "bits": np.concatenate([mixer.bits(part) for part in _lowered(block)]),
+            "bits": np.concatenate([mixer.bits(text_grams(part, mixer.contexts)) for part in _lowered(block)]),
             "n_words": n_words,
             "n_common": n_common,
             "common": row_sums(np.log10(counts + 1), words.bounds, float),

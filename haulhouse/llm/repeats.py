@@ -120,8 +120,11 @@ def _as_repeats(places: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _place(batches: Batches, window: int, choices: int) -> Iterator[pa.RecordBatch]:
+    """The place of every segment, given twice if its anchor recurs within it."""
     for batch in by_bytes(batches):
-        yield _placed(batch, cut_segments(text_bytes(batch["text"]), window, choices))
+        found, recurs = cut_segments(text_bytes(batch["text"]), window, choices)
+        places = _placed(batch, found)
+        yield from (places, places.filter(recurs))
 
 
 def _fetch(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -132,7 +135,7 @@ def _fetch(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _recut(batches: Batches, window: int, choices: int) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, column="segment"):
-        found = cut_segments(text_bytes(batch["segment"]), window, choices)
+        found, _ = cut_segments(text_bytes(batch["segment"]), window, choices)
         places = _placed(batch, found, batch["start"].to_numpy()[found.rows])
         yield from _collapse(_with_bytes(places, batch["segment"], found))
 
@@ -163,10 +166,10 @@ def _mark(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
 
 
 def _long_matches(shard: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    """Index the anchors that have something left to decide: several segments, not all of them witnesses."""
+    """Index the anchors that have more than witnesses, and mark each run of windows that occur elsewhere."""
     anchors = np.cumsum(run_starts(shard["anchor"].to_numpy()))
     owned = shard["row_hash"].is_valid().to_numpy(zero_copy_only=False)
-    shard = shard.filter(((np.bincount(anchors) > 1) & (np.bincount(anchors, owned) > 0))[anchors])
+    shard = shard.filter(np.bincount(anchors, owned)[anchors] > 0)
     if len(shard):
         text = terminated(text_bytes(shard["segment"]))
         lengths = Ragged(build_index(text.values).matching_statistics(), text.bounds)

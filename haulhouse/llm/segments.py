@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from haulhouse.llm.batches import GOLDEN, Ragged, eight_bytes, positions, scramble
+from haulhouse.llm.batches import GOLDEN, Ragged, eight_bytes, positions, run_starts, scramble
 
 _WINDOWS_PER_STEP = 1 << 15
 
@@ -25,35 +25,37 @@ class Segments(NamedTuple):
     anchors: np.ndarray
 
 
-def cut_segments(strings: Ragged, window: int, choices: int) -> Segments:
+def cut_segments(strings: Ragged, window: int, choices: int) -> tuple[Segments, np.ndarray]:
     """The segments of windows of `window` bytes, each of which takes its anchor from `choices` substrings.
 
     Fewer choices mean longer substrings, so shorter segments that have more in common. No segment has more than
-    `window` windows, however monotonous the text.
+    `window` windows, however monotonous the text. Also returns which segments take their anchor from more than one
+    place: only those can hold the same window twice.
     """
-    changes, anchors = _anchor_changes(strings.values, window, choices)
+    moves, anchors = _anchor_moves(strings.values, window, choices)
     limits = strings.bounds[1:] - window + 1
-    cuts = np.unique(np.concatenate([changes, strings.bounds, limits[limits > 0]]))
+    cuts = np.unique(np.concatenate([moves[run_starts(anchors)], strings.bounds, limits[limits > 0]]))
     rows = np.searchsorted(strings.bounds, cuts[:-1], "right") - 1
     n_parts = np.where(cuts[:-1] < limits[rows], -(-np.diff(cuts) // window), 0)
-    rows, stops = np.repeat(rows, n_parts), np.repeat(cuts[1:], n_parts)
     starts = np.repeat(cuts[:-1], n_parts) + window * positions(n_parts)
-    ends = np.minimum(starts + window, stops) + window - 1
+    rows, stops = np.repeat(rows, n_parts), np.minimum(starts + window, np.repeat(cuts[1:], n_parts))
+    first_moves, last_moves = (np.searchsorted(moves, windows, "right") - 1 for windows in (starts, stops - 1))
     bases = strings.bounds[rows]
-    return Segments(rows, starts - bases, ends - bases, anchors[np.searchsorted(changes, starts, "right") - 1])
+    return Segments(rows, starts - bases, stops + window - 1 - bases, anchors[first_moves]), last_moves > first_moves
 
 
-def _anchor_changes(data: np.ndarray, window: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows of `data` whose anchor differs from that of the window before, and those anchors."""
-    changes, anchors, previous = [np.empty(0, np.int64)], [np.empty(0, np.int64)], None
+def _anchor_moves(data: np.ndarray, window: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of `data` whose first least substring is not that of the window before, and their anchors."""
+    moves, anchors, carried = [np.empty(0, np.int64)], [np.empty(0, np.int64)], None
     for start in range(0, len(data) - window + 1, _WINDOWS_PER_STEP):
         hashes = _substring_hashes(data[start : start + _WINDOWS_PER_STEP + window - 1], window - choices + 1)
         least = _widen(hashes, 1, choices, np.minimum)
-        found = np.flatnonzero(np.append(least[0] != previous, least[1:] != least[:-1]))
-        changes.append(start + found)
+        leaves = hashes[: len(least)] == least
+        found = np.flatnonzero(np.append(least[0] != carried, (least[1:] != least[:-1]) | leaves[:-1]))
+        moves.append(start + found)
         anchors.append(scramble(least[found]).view(np.int64))
-        previous = least[-1]
-    return np.concatenate(changes), np.concatenate(anchors)
+        carried = None if leaves[-1] else least[-1]
+    return np.concatenate(moves), np.concatenate(anchors)
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
