@@ -14,12 +14,16 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse.sources.scratch import materialize
+from haulhouse.sources.scratch import materialize, materialize_measured
 
 # Two columns that are never null, and equal only for rows with the same id and text.
 KEY = ["id_key", "row_hash"]
 KEY_SCHEMA = "id_key long, row_hash long"
 
+# A table of findings is broadcast up to this size in memory, of which a row without arrays takes at most so much.
+MAX_BROADCAST_BYTES = 128 << 20
+_FINDING_BYTES = 64
+
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,8 +45,8 @@ def whole_row() -> Column:
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of `docs` whose `KEY` is not in `dropped`."""
-    rows = keyed(docs, whole_row())
-    return rows.join(dropped.select(*KEY), KEY, "left_anti").select("row.*")
+    keys = findings(dropped.select(*KEY), "dropped")
+    return keyed(docs, whole_row()).join(keys, KEY, "left_anti").select("row.*")
 
 
 @contextmanager
@@ -62,6 +66,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def findings(rows: DataFrame, purpose: str, array_bytes: Column | int = 0) -> DataFrame:
+    """`stored` rows that are to be joined back to the documents, each with arrays of at most `array_bytes`.
+
+    If their measured size allows it they are broadcast, and no text has to move. Otherwise the join shuffles both sides.
+    """
+    with passing_shuffles(rows.sparkSession):
+        copy, size = materialize_measured(rows, purpose, bytes=F.sum(F.lit(_FINDING_BYTES) + array_bytes))
+    return F.broadcast(copy) if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES else copy
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with its code. Each worker keeps its copy from task to task."""
     return spark.sparkContext.broadcast(_WithCode(value))

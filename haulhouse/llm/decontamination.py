@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.llm.corpus import KEY, keyed, stored, without
+from haulhouse.llm.corpus import KEY, findings, keyed, stored, without
 from haulhouse.llm.expressions import bind, indices, lower_words, word_count
 from haulhouse.sources.scratch import release
 
@@ -64,8 +64,9 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFrame:
 
     rows = keyed(docs)
     fingerprints = rows.select(*KEY, F.inline(_fingerprints(lower_words("text"), lengths, rule)))
-    hits = fingerprints.join(wanted, "fingerprint", "left_semi")
-    hits = stored(hits.groupBy(*KEY).agg(F.collect_set(F.struct("length", "first", "last")).alias("hits")), "hits")
+    hits = fingerprints.join(wanted, "fingerprint", "left_semi").groupBy(*KEY)
+    hits = hits.agg(F.collect_set(F.struct("length", "first", "last")).alias("hits"))
+    hits = findings(hits, "hits", array_bytes=48 * F.size("hits").cast("long"))
 
     extended = rows.join(hits, KEY).select(*KEY, F.inline(bind(lower_words("text"), _extend_hits)))
     found = (
@@ -78,7 +79,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFrame:
     )
     contaminated = 100 * F.col("n_hit").cast("long") >= rule.min_percent * F.col("n_words").cast("long")
     overlaps = stored(found.select(*KEY, "n_hit", "item_ids", contaminated.alias("contaminated")), "overlaps")
-    release(windows, wanted, hits)
+    release(windows, wanted)
     return overlaps
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.llm.corpus import KEY, keyed, stored, whole_row, without
+from haulhouse.llm.corpus import KEY, findings, keyed, stored, whole_row, without
 from haulhouse.llm.set_join import similar_components
 from haulhouse.llm.shingles import shingled
 from haulhouse.operators.skew import splittable
@@ -37,7 +37,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     is_head = (F.struct(*KEY) == F.col("head")).alias("is_head")
     per_key = rows.select(*KEY, is_head).groupBy(*KEY, "is_head").count()
     surplus = stored(per_key.where("NOT is_head OR count > 1"), "surplus")
-    repeated = stored(surplus.where("is_head").select(*KEY), "repeated")
+    repeated = findings(surplus.where("is_head").select(*KEY), "repeated")
     once = keyed(docs, whole_row()).join(repeated, KEY, "left_semi").dropDuplicates(KEY).select("row.*")
     return without(docs, surplus) if repeated.isEmpty() else without(docs, surplus).union(once)
 

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.llm.corpus import KEY, keyed, stored, whole_row
+from haulhouse.llm.corpus import KEY, findings, keyed, stored, whole_row
 from haulhouse.llm.expressions import bind, running, with_slicer
 from haulhouse.llm.identifiers import KINDS, Kind, digits, identifiers, matches, named
 from haulhouse.operators.skew import splittable
@@ -93,8 +93,9 @@ def _with_revealing_forms(docs: DataFrame, policy: Policy, *extra: Column) -> Da
     rarity = F.lit(float(rows.count())) / F.col("n_entity")
     disclosure = F.try_divide(F.log(rarity * F.col("n_rows") / F.col("count")), F.log(rarity))
     risky = together.join(splittable(anywhere), "form").where(F.round(disclosure, 9) >= policy.max_disclosure)
-    revealing = near.join(risky, ["entity", "form"], "left_semi")
-    revealing = stored(revealing.groupBy(*KEY).agg(F.collect_set("form").alias("revealing")), "revealing")
+    revealing = near.join(risky, ["entity", "form"], "left_semi").groupBy(*KEY)
+    form_bytes = F.aggregate("revealing", F.lit(0).cast("long"), lambda total, form: total + 24 + F.octet_length(form))
+    revealing = findings(revealing.agg(F.collect_set("form").alias("revealing")), "revealing", form_bytes)
     release(mentions, near)
     return keyed(docs, *extra).join(revealing, KEY, "left")
 
