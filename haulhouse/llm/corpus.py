@@ -7,13 +7,13 @@ is judged by its own text. Other columns never meet an operator's own, whatever
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulhouse.session import setting
 from haulhouse.sources.scratch import materialize, materialize_measured
 
 # Two columns that are never null, and equal only for rows with the same id and text.
@@ -24,8 +24,6 @@ KEY_SCHEMA = "id_key long, row_hash long"
 MAX_BROADCAST_BYTES = 128 << 20
 _FINDING_BYTES = 64
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
@@ -49,15 +47,9 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return keyed(docs, whole_row()).join(keys, KEY, "left_anti").select("row.*")
 
 
-@contextmanager
-def passing_shuffles(spark: SparkSession) -> Iterator[None]:
+def passing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have Spark delete a query's shuffle files when it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
