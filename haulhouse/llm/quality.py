@@ -152,7 +152,7 @@ def _climb(good: DataFrame, ladder: list[list[int]], guarantee: Guarantee) -> Da
         .withColumn("bound", bound.asNondeterministic()("n_rejected", "n_good"))
     )
     # Each rung rejects all that the one below it does, so those that pass are the ones before the first failure.
-    passed = tested.where(F.col("bound") <= guarantee.max_false_rejection)
+    passed = tested.where((F.col("bound") <= guarantee.max_false_rejection) & (F.array_min("cutoffs") < STEPS))
     highest = F.max_by(F.struct("cutoffs", "n_rejected", "n_good", "bound"), "rung")
     return passed.groupBy("stratum").agg(highest.alias("highest")).select("stratum", "highest.*")
 
