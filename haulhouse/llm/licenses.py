@@ -30,10 +30,10 @@ _HASH_BASE = 1 << 20
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = 0.7) -> DataFrame:
-    """For each row: `doc_id`, `n_words`, and `matches` in order: structs of `start`, `end`, `template`, `label`, `score`.
+    """For each row: `doc_id`, `n_words`, and sorted `matches`: structs of `start`, `end`, `template`, `label`, `score`.
 
     Places count words from 0, without regard to ASCII case and punctuation; `template` is an index into `templates`.
-    `score` is the number of words that match in order, over the length of the template or of the span if that is longer.
+    `score` is the number of words that match in order, over the length of the template or of a longer span.
     Exact templates need a score of 1, and others `min_score`. Of inexact matches that mostly cover each other, those
     with the highest score stay.
 

@@ -32,8 +32,8 @@ class RunIndex(NamedTuple):
         It streams through the text, carrying the furthest end of any match that began at a sample.
         """
         ends = np.arange(self.lengths.sum())
-        ends[self.first_suffixes[1:]] += self.overlaps
-        ends[self.last_suffixes[:-1]] = np.maximum(ends[self.last_suffixes[:-1]], self.last_suffixes[:-1] + self.overlaps)
+        for samples in (self.first_suffixes[1:], self.last_suffixes[:-1]):
+            ends[samples] = np.maximum(ends[samples], samples + self.overlaps)
         return np.maximum.accumulate(ends) - np.arange(len(ends))
 
 

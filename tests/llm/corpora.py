@@ -51,7 +51,8 @@ def with_odd_rows(texts: Iterable[str]) -> Rows:
     """The texts under ids from 100 on, the odd texts, and the first texts again under null, repeated and far ids."""
     rows = list(enumerate([*texts, *ODD_TEXTS], 100))
     (first_id, first), (_, second), (_, third) = rows[:3]
-    return [*rows, rows[0], (first_id, second), (None, first), (None, third), (None, None), (0, third), (-(2**63), second)]
+    without_id = [(None, first), (None, third), (None, None)]
+    return [*rows, rows[0], (first_id, second), *without_id, (0, third), (-(2**63), second)]
 
 
 def table(rows: Rows, **columns: Sequence) -> pa.Table:
@@ -77,7 +78,8 @@ def write_corpus(folder: Path, rows: Rows, benchmark: Rows = (), labels: Sequenc
         pq.write_table(table(rows[part::3]), documents / f"{part}.parquet")
     pq.write_table(table(benchmark).rename_columns({"doc_id": "item_id"}), folder / "benchmark.parquet")
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in labels], schema), folder / "labels.parquet")
+    records = [dict(zip(schema.names, row)) for row in labels]
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / "labels.parquet")
     return str(folder)
 
 

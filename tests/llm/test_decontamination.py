@@ -22,9 +22,10 @@ ITEM = [f"q{number}" for number in range(40)]
 def test_windows_of_every_length_and_place(spark, tmp_path):
     random = Random(8)
     benchmark = [(2, " ".join(ITEM)), (10, " ".join(ITEM[20:])), (10, "Two, words"), (3, "one"), (4, "ha " * 14)]
-    benchmark += [(5, None), (6, "?!"), (None, "p1 p2 p3 p4 p5 p6 p7 p8 p9"), (7, "àéî"), (8, "ΟΔΟΣ straße"), (3, "one")]
+    benchmark += [(5, None), (6, "?!"), (None, "p1 p2 p3 p4 p5 p6 p7 p8 p9"), (7, "àéî")]
+    benchmark += [(8, "ΟΔΟΣ straße"), (3, "one")]
     quotes = [" ".join(ITEM[start : start + size]) for size in (13, 12, 20) for start in range(41 - size)]
-    texts = [f"{prose(random, random.randint(0, 30))} {quote} {prose(random, random.randint(0, 30))}" for quote in quotes]
+    texts = [f"{prose(random, i % 17)} {quote} {prose(random, i % 11)}" for i, quote in enumerate(quotes)]
     texts += ["--".join(ITEM).upper(), " ".join(ITEM * 2), "p1 p2 p3 p4 p5 p6 p7 p8 p9", "p1 p2 p3 p4 p5 p6 p7 p8 p0"]
     rows = with_odd_rows([*texts, f"{prose(random, 60_000)} {quotes[0]}"])
     found = queries.benchmark_contamination(spark, write_corpus(tmp_path, rows, benchmark))

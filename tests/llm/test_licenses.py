@@ -19,7 +19,8 @@ def test_names_are_found_wherever_their_words_stand_together(spark, tmp_path, sa
     random = Random(11)
     words = ["MIT", "mit", "License", "license,", "Apache", "general", "public", "élicense", "x", "-"]
     shuffled = [" ".join(random.choices(words, k=random.randint(1, 60))) for _ in range(200)]
-    rows = with_odd_rows(["mit license " * 3, "mit", "license", *shuffled, *sample_texts, prose(random, 90_000) + " MIT_License"])
+    long = prose(random, 90_000) + " MIT_License"
+    rows = with_odd_rows(["mit license " * 3, "mit", "license", *shuffled, *sample_texts, long])
     found = queries.license_scan(spark, write_corpus(tmp_path, rows)).toArrow()
     assert bag(found.select(range(6))) == Counter((doc_id, *naive.license_names(text)) for doc_id, text in rows)
     for row in found.to_pylist():
@@ -44,7 +45,7 @@ def test_a_notice_survives_edits_but_not_shuffling_or_halving(spark):
 
 def test_each_notice_beats_those_that_resemble_it(spark):
     found = scan_licenses(frame(spark, [(number, notice.text) for number, notice in enumerate(NOTICES)]), NOTICES)
-    assert listed(found, "doc_id", "matches.label") == [(number, [notice.label]) for number, notice in enumerate(NOTICES)]
+    assert listed(found, "doc_id", "matches.label") == list(enumerate([notice.label] for notice in NOTICES))
 
 
 def test_a_template_needs_a_word(spark):

@@ -65,12 +65,14 @@ def test_the_baseline_is_the_same_whether_words_are_broadcast_or_joined(spark, m
 def test_the_tables_count_every_byte_of_every_text(model):
     grams = text_grams(text_bytes(pa.array([naive.lower(text) for _, text in ROWS])), SMALL).values
     assert len(grams) == sum(len((text or "").encode()) + 1 for _, text in ROWS)
-    assert np.array_equal(model.mixer.counts, np.bincount(table_cells(grams, SMALL).ravel(), minlength=table_size(SMALL)))
+    counts = np.bincount(table_cells(grams, SMALL).ravel(), minlength=table_size(SMALL))
+    assert np.array_equal(model.mixer.counts, counts)
 
 
 def test_grams_stay_within_their_text():
     grams = text_grams(text_bytes(pa.array(["ab", "", "c"])), {2: 8})
-    assert [gram.tobytes()[5:] for gram in grams.values] == b"\xfe\xfea \xfeab ab\xff \xfe\xfe\xff \xfe\xfec \xfec\xff".split()
+    latest_three = [gram.tobytes()[5:] for gram in grams.values]
+    assert latest_three == b"\xfe\xfea \xfeab ab\xff \xfe\xfe\xff \xfe\xfec \xfec\xff".split()
 
 
 @pytest.mark.parametrize("n_before", [0, 300])

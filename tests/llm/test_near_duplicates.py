@@ -50,7 +50,8 @@ def test_other_shingles_and_thresholds_on_a_tiny_vocabulary(spark, n_words, perc
 def test_sample_and_very_long_documents(spark, tmp_path, sample_texts):
     long = prose(Random(6), 90_000)
     rows = list(enumerate([*sample_texts, long, altered(Random(7), long, 500)]))
-    assert bag(queries.near_duplicates(spark, write_corpus(tmp_path, rows))) == Counter(naive.near_duplicate_groups(rows))
+    found = queries.near_duplicates(spark, write_corpus(tmp_path, rows))
+    assert bag(found) == Counter(naive.near_duplicate_groups(rows))
 
 
 def test_the_boundary_lies_where_subsets_stop_being_cheaper_than_scans():

@@ -21,7 +21,8 @@ def test_counts_and_base_rules_without_labels(spark, tmp_path, sample_texts):
     at_the_limits += [" ".join([eight, eight, eight, *filler[:size]]) for size in (55, 56)]
     rows = with_odd_rows([*at_the_limits, *sample_texts, prose(Random(1), 120_000)])
     counts = [(doc_id, *naive.quality_counts(text)) for doc_id, text in rows]
-    assert bag(queries.quality_rules(spark, write_corpus(tmp_path, rows))) == Counter((*c, not c[-1], "") for c in counts)
+    found = queries.quality_rules(spark, write_corpus(tmp_path, rows))
+    assert bag(found) == Counter((*c, not c[-1], "") for c in counts)
 
 
 @pytest.mark.parametrize("failures, trials", [(0, 1), (0, 59), (3, 100), (40, 1000)])
@@ -52,7 +53,8 @@ def test_cutoffs_apply_only_where_the_labels_prove_them_safe(spark):
 
     certified = certify_cutoffs(docs, labels).collect()
     assert {row.stratum for row in certified} == {"en", None}
-    assert all(row.bound == binomial_upper_bound(row.n_rejected, row.n_good, (1 - 0.95) / 4) <= 0.05 for row in certified)
+    for row in certified:
+        assert row.bound == binomial_upper_bound(row.n_rejected, row.n_good, (1 - 0.95) / 4) <= 0.05
     kept = {row.doc_id for row in judge_quality(docs, labels).where("kept").collect()}
     unseen = Counter((strata[i], good[i], i in kept) for i in range(1, len(rows), 2))
     for stratum in ("en", None):

@@ -64,7 +64,8 @@ def test_removed_spans_however_finely_anchors_are_split(spark, length, max_per_a
     just_enough, too_short = random.randbytes(100).hex(), random.randbytes(100).hex()[1:]
     texts = [f"{prose(random, 20)} {passage[random.randrange(300) :]} {prose(random, 20)}" for _ in range(40)]
     texts += [altered(random, popular, random.randint(0, 5)) for _ in range(20)]
-    texts += [f"<{just_enough}>", f"({just_enough})", f"<{too_short}>", f"({too_short})", prose(random, 50) * 2, "é" * 101]
+    texts += [f"<{just_enough}>", f"({just_enough})", f"<{too_short}>", f"({too_short})"]
+    texts += [prose(random, 50) * 2, "é" * 101]
     rows = with_odd_rows([*texts, "y" * 200, "z" * 201, too_short[:150], too_short[150:] + ">"])
     found = remove_repeats(frame(spark, rows), length, max_per_anchor).collect()
     results = [(row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found]

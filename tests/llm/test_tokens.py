@@ -75,7 +75,8 @@ def test_counts_with_sentencepiece_in_small_batches(spark, tokenizer_path):
 
 def test_exported_documents_follow_each_other_in_order_of_id(spark, tokenizer_path, tmp_path):
     path = tokenizer_path(queries.EXPORT_TOKENIZER)
-    found = listed(queries.token_export(spark, write_corpus(tmp_path, ROWS)), "start", "doc_id", "n_tokens", "ids_crc32")
+    exported = queries.token_export(spark, write_corpus(tmp_path, ROWS))
+    found = listed(exported, "start", "doc_id", "n_tokens", "ids_crc32")
     encoded = [(doc_id, np.array([*whole(path, text), 2], "<u4")) for doc_id, text in ROWS]
     assert Counter(row[1:] for row in found) == Counter((i, len(ids), zlib.crc32(ids)) for i, ids in encoded)
     starts, ids, lengths, _ = zip(*found)
