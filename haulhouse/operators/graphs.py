@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.operators import skew
 from haulhouse.operators.numbering import with_unique_ids
 from haulhouse.sources.schema import literal_rows
-from haulhouse.sources.scratch import materialize, materialize_measured
+from haulhouse.sources.scratch import materialize, materialize_measured, release
 
-# Chaining the flows of n nodes with themselves takes at most n^3 multiplications: 27 million at this size.
-MAX_SQUARED_NODES = 300
 STEPS_PER_WRITE = 12
 # Real nodes are numbered from 1.
 JUMP = 0
@@ -26,15 +22,16 @@ def component_roots(links: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (2014), so even a long chain takes only a few passes.
     """
     ends = links.toDF("one", "other").where("one <> other")
-    edges = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
+    downward = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
+    edges = materialize(downward.distinct(), "edges")
     while True:
-        edges = materialize(edges.distinct(), "edges")
         settled, max_degree = _shape(edges)
         if settled:
             return edges
         # Neither step meets a group larger than the largest degree, so only a hub makes salting worth its cost.
         salted = max_degree > skew.MIN_HOT_ROWS
-        edges = _small_star(_large_star(edges, salted), salted)
+        earlier, edges = edges, materialize(_small_star(_large_star(edges, salted), salted).distinct(), "edges")
+        release(earlier)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -71,11 +68,12 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     with a best path of exactly k, so extending only those by the known paths doubles k in every pass.
     """
     candidates = links.selectExpr("source", "target", "CAST(length AS bigint) AS length", "1 AS legs")
-    reach = 1
+    reach, earlier = 1, []
     while True:
         pairs = candidates.where("source <> target").groupBy("source", "target")
         best = pairs.agg(F.expr("min((length, legs)) AS best")).select("source", "target", "best.*")
         paths, found = materialize_measured(best, "paths", longest=F.count_if(F.col("legs") == reach))
+        release(*earlier)
         if not found["longest"]:
             return paths
         extended = (
@@ -84,32 +82,33 @@ def shortest_paths(links: DataFrame) -> DataFrame:
             .join(paths.alias("tail"), F.expr("head.target = tail.source"))
             .selectExpr("head.source", "tail.target", "head.length + tail.length", "head.legs + tail.legs")
         )
-        candidates, reach = paths.union(extended), 2 * reach
+        candidates, reach, earlier = paths.union(extended), 2 * reach, [paths]
 
 
-def page_rank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_squared_nodes: int = MAX_SQUARED_NODES
-) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The `score` of each `node` of stored (`source`, `target`, `weight`) links. Scores add up to 1.
 
     The random jump is an extra node that keeps its own score and gives every other node 1 in each step. A node
     without a way out would share its score just as evenly, so scaling the scores at the end accounts for it.
 
-    Each step is a shuffle. On a graph so small that their number is all that costs time, the flows are first
-    chained with themselves, which halves the steps left each time.
+    Scores only grow, so the residual of some steps is the growth of their total. Later steps add at most `damping`
+    times as much each. The iteration stops once all that is still to come is less than `tolerance` of the total.
     """
     nodes = with_unique_ids(links.selectExpr("explode(array(source, target)) AS node").distinct(), "id")
-    nodes, size = materialize_measured(nodes, "nodes", count=F.count("*"))
+    nodes = materialize(nodes, "nodes")
     flows = materialize(_flows(links, nodes, damping), "flows")
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
-    while steps > 3 and size["count"] <= max_squared_nodes:
-        flows, steps = materialize(_chain(flows, flows), "flows"), math.ceil(steps / 2)
-    received = flows.where(F.col("source") == JUMP)
-    for step in range(1, steps):
-        received = _chain(received if step % STEPS_PER_WRITE else materialize(received, "scores"), flows)
-    scores = received.join(nodes, F.expr("target = id")).select("node", "share")
-    scores, total = materialize_measured(scores, "scores", share=F.sum("share"))
-    return scores.select("node", (F.col("share") / total["share"]).alias("score"))
+    received, total, decay = flows.where(F.col("source") == JUMP), 0.0, damping**STEPS_PER_WRITE
+    while True:
+        earlier = received
+        for _ in range(STEPS_PER_WRITE):
+            received = _chain(received, flows)
+        of_nodes = F.sum(F.when(F.col("target") != JUMP, F.col("share")).otherwise(0.0))
+        received, measured = materialize_measured(received, "scores", total=of_nodes)
+        release(earlier)
+        residual, total = measured["total"] - total, measured["total"]
+        if residual * decay / (1 - decay) <= tolerance * total:
+            release(flows)
+            return received.join(nodes, F.expr("target = id")).select("node", (F.col("share") / total).alias("score"))
 
 
 def _flows(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:

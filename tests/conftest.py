@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from haulhouse.operators import skew
 from haulhouse.session import get_session
@@ -30,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -42,3 +45,22 @@ def odd_tables(tmp_path_factory) -> Path:
 def split_hot_keys(monkeypatch):
     """Treat a key as hot by its share alone, so that a few rows take the paths meant for billions."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
+
+
+@pytest.fixture(scope="module")
+def write_plans():
+    """The physical plan of everything written during a module's tests, each after the name of the job under test."""
+    plans: list[tuple[str | None, str]] = []
+
+    def recording(write):
+        def record(writer: DataFrameWriter, *arguments, **options):
+            job = writer._spark.sparkContext.getLocalProperty("haulhouse.testedJob")
+            plans.append((job, writer._df._jdf.queryExecution().executedPlan().toString()))
+            return write(writer, *arguments, **options)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+        yield plans

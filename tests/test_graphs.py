@@ -49,11 +49,20 @@ def test_a_detour_wins_if_it_is_shorter_but_not_if_it_only_ties(spark):
     assert listed(paths.where("source = 1")) == [(1, 2, 1, 1), (1, 3, 2, 1), (1, 4, 3, 2)]
 
 
-@pytest.mark.parametrize("max_squared_nodes", [0, 100])
-def test_page_rank_with_a_dead_end_a_loop_and_an_island(spark, max_squared_nodes):
+def test_page_rank_of_a_larger_graph_stops_as_soon_as_it_has_converged(spark, write_plans):
+    random = Random(2)
+    links = list({(random.randrange(200), random.randrange(400), 1) for _ in range(2000)})
+    written_before = len(write_plans)
+    scores = dict(page_rank(literal_rows(spark, links, "source int, target int, weight bigint")).collect())
+    assert len(scores) > 300 and scores == pytest.approx(solved_page_rank(links, 0.85), abs=1e-11)
+    # Half of the nodes are dead ends, so it takes a few writes of scores where a graph without any takes twelve.
+    assert len(write_plans) - written_before <= 2 + 4
+
+
+def test_page_rank_with_a_dead_end_a_loop_and_an_island(spark):
     links = [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("b", "b", 2), ("s", "a", 1), ("x", "y", 1), ("y", "x", 5)]
     rows = literal_rows(spark, links, "source string, target string, weight bigint")
-    scores = page_rank(rows, damping=0.3, tolerance=1e-9, max_squared_nodes=max_squared_nodes)
+    scores = page_rank(rows, damping=0.3, tolerance=1e-9)
     assert dict(scores.collect()) == pytest.approx(solved_page_rank(links, 0.3), abs=1e-9)
 
 

@@ -11,7 +11,7 @@ from haulhouse.analytics.earnings import trip_margin
 from haulhouse.sources.fleet import EMPLOYEES, TRIP_PACKAGES, TRIPS, Fleet
 from haulhouse.sources.layer import Layer
 from haulhouse.sources.schema import Field, table
-from haulhouse.sources.scratch import CHECKPOINT_SETTING, clear_scratch, materialize, shared_folder
+from haulhouse.sources.scratch import CHECKPOINT_SETTING, clear_scratch, materialize, release, shared_folder
 from tests.compare import bag, listed
 
 NUMBERS = table("numbers", Field("id", "bigint"))
@@ -71,6 +71,15 @@ def test_scratch_files_lie_in_the_sessions_checkpoint_folder_and_only_they_are_c
     assert list(tmp_path.iterdir()) == [Path(tmp_path, "someone-elses")]
 
 
+def test_releasing_deletes_a_scratch_copy_and_nothing_else(spark, tmp_path):
+    spark.range(1, numPartitions=1).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    used, kept = materialize(given, "test"), materialize(given, "test")
+    [file] = used.inputFiles()
+    release(used, used, given, kept.select("id"))
+    assert not Path(file.removeprefix("file:")).exists() and given.count() == kept.count() == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder_once_one_is_needed(master):
     context = SimpleNamespace(master=master, applicationId="other", getCheckpointDir=lambda: None)
