@@ -21,11 +21,10 @@ def distinct_estimate(sketch: Column | str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
 
-def fingerprint(columns: Sequence[str]) -> list[Column]:
-    """Two 64-bit hashes of up to 63 columns. Among 10^12 different rows, two agree in both with odds of 10^-15.
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of up to 63 columns.
 
     Spark's hash passes over nulls, so that (a, null) would equal (null, a). Where they are is hashed as well.
     """
     nulls = " | ".join(f"IF({column} IS NULL, {1 << place}L, 0L)" for place, column in enumerate(columns))
-    forwards, backwards = ", ".join([nulls, *columns]), ", ".join([*reversed(columns), nulls])
-    return [F.expr(f"xxhash64({forwards}) AS hash_forwards"), F.expr(f"xxhash64({backwards}) AS hash_backwards")]
+    return F.xxhash64(F.expr(nulls), *columns)

@@ -11,10 +11,11 @@ from haulhouse.functions.costs import money_total
 from haulhouse.functions.rows import all_present, stacked
 from haulhouse.functions.sketches import fingerprint
 from haulhouse.functions.text import fold_spelling, strip_numeric_suffix
-from haulhouse.operators.constraints import too_long
+from haulhouse.operators.constraints import repeated_keys, too_long
 from haulhouse.sources import master as m
 from haulhouse.sources.fleet import Fleet, Source
 from haulhouse.sources.schema import Field, literal_rows
+from haulhouse.sources.scratch import materialize
 
 # What the loads look up: the columns that describe the entity, and those among them by which it is found.
 LOOKUPS = {
@@ -125,20 +126,21 @@ def _key_of_each_version(master: DataFrame, lookup: str) -> DataFrame:
 def check_repeated_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Count wholly repeated rows by kind, and the revenue that the package load would book for them again.
 
-    Rows are compared by fingerprint, which shuffles about a tenth of what their 58 values would.
+    Fingerprints find the rows that may have a copy, and only those are shuffled and compared in all 58 values.
     """
-    kind = F.when(F.col("viaje_fecha_inicio").isNotNull(), "trip")
-    kind = kind.when(F.col("orden_trabajo_fecha").isNotNull(), "maintenance").otherwise("other")
+    rows = Fleet.open(spark, source).master.withColumns({"hash": fingerprint(m.MASTER.columns), "kind": m.row_kind()})
+    suspected = materialize(repeated_keys(rows, ["hash"]).select("hash"), "suspected")
+    copies = rows.join(suspected, "hash", "left_semi").groupBy("kind", *m.MASTER.columns).count()
+    surplus = copies.selectExpr("kind", "count - 1 AS surplus", "paquete_precio * paquete_cantidad AS revenue")
     return (
-        Fleet.open(spark, source)
-        .master.groupBy(*fingerprint(m.MASTER.columns), kind.alias("kind"), "paquete_precio", "paquete_cantidad")
-        .agg(F.count("*").alias("copies"))
+        rows.selectExpr("kind", "1 AS counted", "0L AS surplus")
+        .unionByName(surplus, allowMissingColumns=True)
         .groupBy("kind")
         .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("sum(copies - 1) AS surplus_rows"),
-            F.expr("max(copies) AS max_copies"),
-            money_total(F.expr("sum(paquete_precio * paquete_cantidad * (copies - 1))")).alias("surplus_revenue"),
+            F.count("counted").alias("row_count"),
+            F.sum("surplus").alias("surplus_rows"),
+            (F.max("surplus") + 1).alias("max_copies"),
+            money_total(F.expr("sum(revenue * surplus)")).alias("surplus_revenue"),
         )
     )
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import MONEY
 from haulhouse.sources.schema import CODE_LENGTH, LONG_NUMBER, TIME, Field, optional, table, text
@@ -134,3 +135,9 @@ def pick(master: DataFrame, *groups: Group, **columns: Field) -> DataFrame:
     """Select whole groups and single columns of the export under their warehouse names."""
     chosen = [pair for group in (*groups, columns) for pair in group.items()]
     return master.selectExpr(*(f"{field.name} AS {name}" for name, field in chosen))
+
+
+def row_kind() -> Column:
+    """Whether a row of the export is about a trip, about maintenance, or other."""
+    has_trip, has_order = (F.col(field.name).isNotNull() for field in (TRIP["started_at"], ORDER["ordered_at"]))
+    return F.when(has_trip, "trip").when(has_order, "maintenance").otherwise("other")

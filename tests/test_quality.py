@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
+from haulhouse.quality import export_checks
 from haulhouse.quality.export_checks import check_repeated_rows
 from haulhouse.quality.integrity import DANGLING_REFERENCES, QUALITY, check_foreign_keys, check_table_rules
 from haulhouse.sources.layer import Layer
@@ -34,7 +38,10 @@ def test_each_kind_of_broken_rule_is_counted(spark, tmp_path):
     ]
 
 
-def test_rows_that_differ_only_in_where_a_value_stands_are_not_copies(spark, tmp_path):
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_rows_that_differ_only_in_where_a_value_stands_are_not_copies(spark, tmp_path, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(export_checks, "fingerprint", lambda columns: F.xxhash64("camion_patente"))
     pairs = [("ab", None), (None, "ab"), ("ab", ""), ("a", "b"), ("b", "a"), (None, None), (None, None)]
     rows = [{"chofer_nombre": first, "chofer_apellido": last} for first, last in pairs]
     assert listed(check_repeated_rows(spark, write_tables(tmp_path, fleet_master=rows))) == [("other", 7, 1, 2, 0)]
