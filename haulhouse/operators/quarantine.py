@@ -42,16 +42,22 @@ def _quarantine_columns(flagged: DataFrame, load_name: str) -> list[str]:
     ]
 
 
-def stage_screened(layer: Layer, load_name: str, target: Table, flagged: DataFrame) -> Screened:
-    """Stage the rows without a `reason` for `target`, and the others for the quarantine."""
+def stage_screened(layer: Layer, load_name: str, target: Table, flagged: DataFrame, strict: bool = False) -> Screened:
+    """Stage the rows without a `reason` for `target`, and the others for the quarantine.
+
+    A `strict` caller publishes nothing if any row has a reason, so its rows are only counted and not divided.
+    """
     typed = [f"try_cast({field.name} AS {field.type}) AS {field.name}" for field in target.fields]
     counts = Observation()
-    rows = flagged.selectExpr(*typed, *_quarantine_columns(flagged, load_name)).observe(
+    rows = flagged.observe(
         counts,
         F.expr(f"count_if({REASON} IS NULL) AS row_count"),
         F.expr(f"count({REASON}) AS rejected_count"),
         F.expr(f"min({REASON}) AS first_reason"),
     )
+    if strict:
+        return Screened([layer.stage(target, rows.selectExpr(*typed), load_name)], [], **counts.get)
+    rows = rows.selectExpr(*typed, *_quarantine_columns(flagged, load_name))
     parts = layer.stage_by(target, rows, F.col(REASON).isNull())
     return Screened(
         accepted=[Part(target.name, load_name, part.directory) for part in parts if part.name == "true"],

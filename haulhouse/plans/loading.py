@@ -6,18 +6,24 @@ import logging
 from collections.abc import Callable, Collection, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from haulhouse.operators.constraints import flag_broken_fields, key_violations
 from haulhouse.operators.quarantine import Screened, stage_screened
+from haulhouse.session import setting
 from haulhouse.sources.fleet import Fleet
 from haulhouse.sources.layer import Layer
-from haulhouse.sources.schema import Field, Table, table
+from haulhouse.sources.schema import Field, Table, literal_rows, table
 
 log = logging.getLogger(__name__)
 
+# With a file open for accepted rows and one for rejected rows, Spark need not sort them apart. It sorts on reaching
+# this number, not on passing it.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "3"
+
 AUDIT = table(
     "load_audit",
     Field("load_name", "string"),
@@ -50,20 +56,21 @@ class Load:
 
 
 def begin_run(
-    layer: Layer, fleet: Fleet, loads: Sequence[Load], wanted: Iterable[str], redo: Collection[str]
+    layer: Layer, fleet: Fleet, loads: Sequence[Load], wanted: Iterable[str], redo: Collection[str], **options: object
 ) -> list[Load]:
     """Withdraw what is out of date, and return the loads to run so that the `wanted` ones are all stored.
 
     `loads` lists every load after those that it needs. Out of date are the loads in `redo`, those whose input has
-    changed, and all that build on either, since they hold the old ids. With nothing to `redo` the run counts as a
-    further attempt of the last one, and an input that has no stamp is taken to be the same.
+    changed, and all that build on either, since they hold the old ids. With other `options` than last time, all are.
+    With nothing to `redo` the run counts as a further attempt of the last one, and an input that has no stamp is taken
+    to be the same.
     """
     needed = _with_prerequisites(loads, wanted)
     # Opens each input, so that a wrong path is noticed while the earlier tables are still in place.
     stamps = {source.name: fleet.stamp(source) for source in {table for load in needed for table in load.reads}}
     earlier = layer.marks.get("inputs", {})
     changed = {name for name, stamp in stamps.items() if stamp != earlier.get(name) or (redo and not stamp)}
-    outdated = set(redo)
+    outdated = set(redo if options == layer.marks.get("options") else names_of(loads))
     for load in loads:
         if outdated.intersection(load.needs) or changed.intersection(source.name for source in load.reads):
             outdated.add(load.name)
@@ -71,7 +78,8 @@ def begin_run(
     if pending:
         attempt = 1 if redo else layer.marks.get("attempt", 0) + 1
         withdrawn = [part for part in layer.parts() if part.name in outdated]
-        layer.publish(drop=withdrawn, inputs=earlier | stamps, attempt=attempt)
+        filled = {load.name: load.table.name for load in loads}
+        layer.publish(drop=withdrawn, inputs=earlier | stamps, attempt=attempt, options=options, loads=filled)
     return pending
 
 
@@ -98,6 +106,30 @@ def audit_report(layer: Layer) -> DataFrame:
     return layer.read(AUDIT).coalesce(1).sortWithinPartitions("load_name")
 
 
+def load_statuses(layers: Sequence[Layer], loads: Sequence[Load], failed: str | None) -> DataFrame:
+    """Every load with its `position`, its `status` of done, failed or skipped, and if done its `row_count`."""
+    statuses = {failed: "failed"} | {name: "done" for layer in layers for name in finished_loads(layer)}
+    outcomes = [(load.name, position, statuses.get(load.name, "skipped")) for position, load in enumerate(loads, 1)]
+    audit = reduce(DataFrame.union, (layer.read(AUDIT) for layer in layers))
+    return (
+        literal_rows(layers[0].spark, outcomes, "load_name string, position int, status string")
+        .join(audit.select("load_name", "row_count"), "load_name", "left")
+        .orderBy("position")
+    )
+
+
+def failed_load(run: Callable[[], object]) -> str | None:
+    """Run a strict job, and log and name the load that breaks a rule. Any other failure is raised."""
+    try:
+        run()
+    except LoadError as error:
+        if error.__cause__:
+            raise
+        log.error("%s", error)
+        return error.load_name
+    return None
+
+
 def run_loads(layer: Layer, loads: Sequence[Load], rows_of: Callable[[Load], DataFrame], strict: bool) -> None:
     """Run loads side by side as far as their `needs` allow, and raise the `LoadError` of the first that fails.
 
@@ -115,7 +147,7 @@ def run_loads(layer: Layer, loads: Sequence[Load], rows_of: Callable[[Load], Dat
             raise failure
         _publish_with_audit(layer, load, staged)
 
-    with ThreadPoolExecutor(max(len(loads), 1)) as pool:
+    with setting(layer.spark, *OPEN_FILES), ThreadPoolExecutor(max(len(loads), 1)) as pool:
         for load in loads:
             inputs = [runs[name] for name in load.needs if name in runs]
             ahead = list(runs.values()) if strict else []
@@ -133,7 +165,8 @@ def _first_failure(runs: Iterable[Future]) -> BaseException | None:
 
 def _stage_and_check(layer: Layer, load: Load, rows_of: Callable[[Load], DataFrame], strict: bool) -> Screened:
     try:
-        staged = stage_screened(layer, load.name, load.table, flag_broken_fields(rows_of(load), load.table.fields))
+        flagged = flag_broken_fields(rows_of(load), load.table.fields)
+        staged = stage_screened(layer, load.name, load.table, flagged, strict)
         broken = staged.first_reason if strict else None
         if load.verify_keys and not broken:
             rules = key_violations(layer.read(load.table, staged.accepted), load.table, layer.read)

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.operators.constraints import REASON, flag_broken_fields
 from haulhouse.operators.numbering import with_row_numbers, with_unique_ids
-from haulhouse.plans.loading import AUDIT, Load, LoadError, audit_report, begin_run, finished_loads, names_of, run_loads
-from haulhouse.plans.normalize.loads import LOADS, PHASES, Inputs
+from haulhouse.plans.loading import Load, audit_report, begin_run, failed_load, load_statuses, names_of, run_loads
+from haulhouse.plans.normalize.loads import LOADS, Inputs
 from haulhouse.sources.fleet import Fleet, Source
 from haulhouse.sources.layer import Layer, WarehouseDir
 from haulhouse.sources.master import MASTER
-from haulhouse.sources.schema import Table, literal_rows
-
-log = logging.getLogger(__name__)
+from haulhouse.sources.schema import Table
 
 NORMALIZED = "normalized"
 
@@ -29,7 +27,7 @@ def normalize(
     resume: bool = False,
     gapless_ids: bool = False,
 ) -> Layer:
-    """Load the export into the layer's tables: lookups, then entities, then transactions.
+    """Load the export into the layer's tables, each as soon as those that it refers to are stored.
 
     only: replace just these loads. Missing ones that they build on are run too, and tables that hold their old
         ids are withdrawn.
@@ -38,18 +36,19 @@ def normalize(
     gapless_ids: number every table 1, 2, 3, ... in the order of its values, so that equal exports give equal
         ids. It costs a sort and a second write of each table.
 
-    Tables from two exports are never mixed: if the export has changed, all earlier ones are withdrawn.
+    Tables from two exports are never mixed: if the export, `strict` or `gapless_ids` has changed, all earlier ones are
+    withdrawn.
     """
     fleet.verify(MASTER)
     wanted = names_of(LOADS) if only is None else only
-    pending = begin_run(layer, fleet, LOADS, wanted, redo=[] if resume else wanted)
+    pending = begin_run(layer, fleet, LOADS, wanted, [] if resume else wanted, strict=strict, gapless_ids=gapless_ids)
     inputs = Inputs(fleet.master, layer, strict)
 
     def rows_of(load: Load) -> DataFrame:
         return _with_ids(load.rows(inputs), load.table, gapless_ids)
 
-    for phase in PHASES:
-        run_loads(layer, [load for load in phase if load in pending], rows_of, strict)
+    with closing(inputs):
+        run_loads(layer, pending, rows_of, strict)
     return layer
 
 
@@ -81,35 +80,27 @@ def normalize_master(
 
 
 def resume_normalization(
-    spark: SparkSession, source: Source, warehouse_dir: WarehouseDir, gapless_ids: bool = False
+    spark: SparkSession,
+    source: Source,
+    warehouse_dir: WarehouseDir,
+    strict: bool | None = None,
+    gapless_ids: bool | None = None,
 ) -> DataFrame:
     """Finish a normalisation that stopped, and return each load's rows with the attempt that wrote them.
 
-    Finished tables keep their files and ids. What an unfinished load had written was never published.
+    Finished tables keep their files and ids. What an unfinished load had written was never published. The options are
+    those of the stopped run; giving others starts it afresh.
     """
     layer = Layer(spark, warehouse_dir, NORMALIZED)
-    normalize(Fleet.open(spark, source), layer, resume=True, gapless_ids=gapless_ids)
+    given = {name: value for name, value in dict(strict=strict, gapless_ids=gapless_ids).items() if value is not None}
+    normalize(Fleet.open(spark, source), layer, resume=True, **layer.marks.get("options", {}) | given)
     return audit_report(layer).select("load_name", "row_count", "attempt")
 
 
 def normalize_master_strict(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
     """Normalise up to the first load that breaks a rule, and list every load as done, failed or skipped.
 
-    The broken rule is logged as an error. `normalize(..., strict=True)` raises it instead.
+    The broken rule is logged as an error, and fails the command line. `normalize(..., strict=True)` raises it instead.
     """
     layer = Layer(spark, warehouse_dir, NORMALIZED)
-    statuses = {}
-    try:
-        normalize(Fleet.open(spark, source), layer, strict=True)
-    except LoadError as error:
-        if error.__cause__:
-            raise
-        log.error("%s", error)
-        statuses[error.load_name] = "failed"
-    statuses.update(dict.fromkeys(finished_loads(layer), "done"))
-    outcomes = [(load.name, position, statuses.get(load.name, "skipped")) for position, load in enumerate(LOADS, 1)]
-    return (
-        literal_rows(spark, outcomes, "load_name string, position int, status string")
-        .join(layer.read(AUDIT).select("load_name", "row_count"), "load_name", "left")
-        .orderBy("position")
-    )
+    return load_statuses([layer], LOADS, failed_load(lambda: normalize(Fleet.open(spark, source), layer, strict=True)))

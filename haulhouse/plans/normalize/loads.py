@@ -26,7 +26,7 @@ from haulhouse.plans.normalize import tables as t
 from haulhouse.sources import master as m
 from haulhouse.sources.layer import Layer
 from haulhouse.sources.schema import Field, Table, literal_rows
-from haulhouse.sources.scratch import materialize
+from haulhouse.sources.scratch import materialize, release
 
 CITIES = ["origin_city", "destination_city"]
 
@@ -65,6 +65,10 @@ class Inputs:
                 self._staff = materialize(_staff_candidates(self.master), "staff")
         return self._staff
 
+    def close(self) -> None:
+        if self._staff is not None:
+            release(self._staff)
+
 
 def _staff_candidates(master: DataFrame) -> DataFrame:
     """Each version of each person, with how many valid versions, and valid drivers, claim their number."""
@@ -97,7 +101,7 @@ def _package_types(inputs: Inputs) -> DataFrame:
 
 
 def _materials(inputs: Inputs) -> DataFrame:
-    """Screened, because material ids break the ties of the materials report."""
+    """Sorted, because material ids break the ties of the materials report."""
     coded = inputs.distinct(m.MATERIAL).where("code IS NOT NULL")
     return coded.withColumn("name", strip_numeric_suffix("name")).distinct().orderBy(*m.MATERIAL)
 
@@ -219,5 +223,4 @@ TRANSACTIONS = (
     _load("work_order", t.WORK_ORDER, _work_orders, needs=("order_status", "workshop", "truck")),
     _load("order_task", t.ORDER_TASK, _order_tasks, needs=("work_order", "task", "driver", "mechanic")),
 )
-PHASES = (LOOKUPS, ENTITIES, TRANSACTIONS)
 LOADS = LOOKUPS + ENTITIES + TRANSACTIONS

@@ -11,12 +11,41 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import STANDARD_RATES, Rates, money_sums, money_total
 from haulhouse.functions.periods import period_year, year_and_period
+from haulhouse.operators.ranking import top_side_by_side
 from haulhouse.plans import ledger
 from haulhouse.plans.star.corrected import accounts, maintenance_totals, truck_downtimes
-from haulhouse.plans.star.reports import material_totals, named, top_materials_per_workshop, top_tasks_per_model
+from haulhouse.plans.star.reports import TOP_MATERIALS, TOP_TASKS
 from haulhouse.sources.fleet import Fleet, Source
 
 
+def _named(dimension: DataFrame, id_column: str, name: str) -> DataFrame:
+    """A dimension's id, and its `name` column under the heading that a report gives it."""
+    return dimension.selectExpr(id_column, f"name AS {name}")
+
+
+def _top_tasks_per_model(frequencies: DataFrame, models: DataFrame) -> DataFrame:
+    """Lay out the tasks with the highest `frequency` beside each model's name."""
+    leaders = top_side_by_side(frequencies, "model_id", "task_id", "frequency", TOP_TASKS, "task")
+    return _named(models, "model_id", "model").join(leaders, "model_id")
+
+
+def _top_materials_per_workshop(totals: DataFrame, workshops: DataFrame) -> DataFrame:
+    """Lay out the materials with the highest `total_quantity` beside each workshop's name."""
+    leaders = top_side_by_side(totals, "workshop_id", "material_id", "total_quantity", TOP_MATERIALS, "material")
+    return _named(workshops, "workshop_id", "workshop").join(leaders, "workshop_id")
+
+
+def _material_totals(work: DataFrame, needs: DataFrame) -> DataFrame:
+    """Per workshop and material, the quantity needed by the rows of `work`, counted before they are paired."""
+    return (
+        work.groupBy("workshop_id", "task_id")
+        .agg(F.count("*").alias("uses"))
+        .join(needs, "task_id")
+        .groupBy("workshop_id", "material_id")
+        .agg(F.expr("sum(uses * quantity) AS total_quantity"))
+    )
+
+
 def report_max_downtime_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """The longest time out of service per plate, year and period.
 
@@ -42,7 +71,7 @@ def report_maintenance_cost_corrected(
     return (
         maintenance_totals(fleet, ["truck_id", "period_id", "workshop_id"], rates)
         .join(fleet.trucks, "truck_id")
-        .join(named(fleet.workshops, "workshop_id", "workshop"), "workshop_id")
+        .join(_named(fleet.workshops, "workshop_id", "workshop"), "workshop_id")
         .groupBy("plate", *year_and_period(), "workshop")
         .agg(*money_sums("labour_cost", "material_cost", "cost"))
     )
@@ -57,8 +86,8 @@ def report_task_deviation_corrected(spark: SparkSession, source: Source) -> Data
     mean = F.expr("CAST(sum(deviation) AS decimal(38,0)) / count(*)").cast("decimal(16,6)")
     return (
         ledger.executions_on_known_trucks(fleet)
-        .join(named(fleet.workshops, "workshop_id", "workshop"), "workshop_id")
-        .join(named(fleet.repair_tasks, "task_id", "task"), "task_id")
+        .join(_named(fleet.workshops, "workshop_id", "workshop"), "workshop_id")
+        .join(_named(fleet.repair_tasks, "task_id", "task"), "task_id")
         .groupBy("workshop", "task")
         .agg(F.count("*").alias("execution_count"), mean.alias("avg_deviation"))
     )
@@ -68,14 +97,14 @@ def report_top_tasks_corrected(spark: SparkSession, source: Source) -> DataFrame
     """The five tasks executed most often on each truck model, side by side."""
     fleet = Fleet.open(spark, source)
     per_model = ledger.executions_on_known_trucks(fleet).groupBy("model_id", "task_id")
-    return top_tasks_per_model(per_model.agg(F.count("*").alias("frequency")), fleet.truck_models)
+    return _top_tasks_per_model(per_model.agg(F.count("*").alias("frequency")), fleet.truck_models)
 
 
 def report_top_materials_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """The ten materials that each workshop consumed most, side by side, counting every execution."""
     fleet = Fleet.open(spark, source)
-    totals = material_totals(ledger.executions_on_known_trucks(fleet), ledger.material_needs(fleet))
-    return top_materials_per_workshop(totals, fleet.workshops)
+    totals = _material_totals(ledger.executions_on_known_trucks(fleet), ledger.material_needs(fleet))
+    return _top_materials_per_workshop(totals, fleet.workshops)
 
 
 def report_truck_profit_corrected(spark: SparkSession, source: Source, rates: Rates = STANDARD_RATES) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.functions.age_bands import BOOKED_BANDS
 from haulhouse.functions.costs import STANDARD_RATES, Rates
-from haulhouse.plans.loading import Load
+from haulhouse.plans.loading import Load, finished_loads, names_of
 from haulhouse.plans.star import booked, corrected
 from haulhouse.plans.star import tables as t
 from haulhouse.sources.fleet import (
@@ -29,15 +29,18 @@ from haulhouse.sources.fleet import (
 from haulhouse.sources.layer import Layer
 from haulhouse.sources.schema import Table, literal_rows
 
+STAR = "star"
+
 
 class Star:
     """The star over some operational tables: read from `layer`, or without one computed when queried.
 
-    A star that is not stored suits a single report, since Spark then skips whatever the report doesn't use.
+    A star that is not stored suits a single report, since Spark then skips whatever the report doesn't use. A
+    stored one keeps a copy of `task_materials`, so that all its reports can do without the operational tables.
     """
 
     def __init__(
-        self, spark: SparkSession, fleet: Fleet, rates: Rates = STANDARD_RATES, layer: Layer | None = None
+        self, spark: SparkSession, fleet: Fleet | None, rates: Rates = STANDARD_RATES, layer: Layer | None = None
     ) -> None:
         self.spark = spark
         self.fleet = fleet
@@ -48,13 +51,15 @@ class Star:
     def _read(self, table: Table) -> DataFrame:
         if self.layer:
             return self.layer.read(table)
+        if table is TASK_MATERIALS:
+            return self.fleet.task_materials
         return table.conform(next(load for load in LOADS if load.table is table).rows(self))
 
 
 def _load(table: Table, rows: Callable[[Star], DataFrame], *reads: Table) -> Load:
-    """A table that refers to dimensions waits for them, and is checked against them before it is published."""
+    """A table waits for the dimensions that it refers to. Its key and references are checked before it is published."""
     dimensions = tuple(link.parent.name for link in table.links)
-    return Load(table.name, table, rows, dimensions, reads, verify_keys=bool(dimensions))
+    return Load(table.name, table, rows, dimensions, reads, verify_keys=True)
 
 
 def _copy(dimension: Table, source: Table) -> Load:
@@ -91,4 +96,22 @@ CORRECTED_FACTS = (
     _load(t.FACT_MAINTENANCE_CORRECTED, lambda star: corrected.maintenance_fact(star.fleet, star.rates), *_REPAIRS),
     _load(t.FACT_TRIP_CORRECTED, lambda star: corrected.trip_fact(star.fleet, star.rates), *_JOURNEYS),
 )
-LOADS = DIMENSIONS + BOOKED_FACTS + CORRECTED_FACTS
+BOOKED_STAR = DIMENSIONS + BOOKED_FACTS
+LOADS = BOOKED_STAR + CORRECTED_FACTS
+
+
+def changed_inputs(layer: Layer, fleet: Fleet) -> list[str]:
+    """The tables behind the layer's finished loads that are no longer those of `fleet`, or not known to be."""
+    sources = {source for load in LOADS if load.name in finished_loads(layer) for source in load.reads}
+    stamps = {source.name: fleet.has(source) and fleet.stamp(source) for source in sources}
+    return sorted(name for name, stamp in stamps.items() if not stamp or stamp != layer.marks["inputs"].get(name))
+
+
+def is_complete(layer: Layer) -> bool:
+    return finished_loads(layer).issuperset(names_of(BOOKED_STAR))
+
+
+def is_current(layer: Layer, fleet: Fleet, rates: Rates) -> bool:
+    """Whether the layer holds the booked star that these tables and rates would give."""
+    same_rates = layer.marks.get("options") == {"rates": str(rates)}
+    return same_rates and is_complete(layer) and not changed_inputs(layer, fleet)

@@ -1,123 +1,94 @@
-"""The six booked reports and the n-th material lookup, as named views over a star."""
+"""The six booked reports and the n-th material lookup, as named views over a star.
+
+They are written in SQL, so that one definition serves a session's views and a catalog's. A report job reads the star
+in its `warehouse_dir` if that is current, and otherwise computes what it needs from the operational tables.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from haulhouse.functions.costs import STANDARD_RATES, Rates, money_total
-from haulhouse.functions.periods import period_label
-from haulhouse.operators.ranking import rank_within, top_side_by_side
-from haulhouse.plans.ledger import listed_materials
-from haulhouse.plans.star import tables as t
-from haulhouse.plans.star.loads import Star
-from haulhouse.sources.fleet import Fleet, Source
+from haulhouse.functions.costs import MONEY_TOTAL, STANDARD_RATES, Rates
+from haulhouse.plans.star.loads import BOOKED_STAR, LOADS, STAR, Star, is_current
+from haulhouse.sources.fleet import TASK_MATERIALS, Fleet, Source
+from haulhouse.sources.layer import Layer, WarehouseDir
 
 TOP_TASKS = 5
 TOP_MATERIALS = 10
 
-
-def named(dimension: DataFrame, id_column: str, name: str) -> DataFrame:
-    """A dimension's id, and its `name` column under the heading that a report gives it."""
-    return dimension.selectExpr(id_column, f"name AS {name}")
-
-
-def top_tasks_per_model(frequencies: DataFrame, models: DataFrame) -> DataFrame:
-    """Lay out the tasks with the highest `frequency` beside each model's name."""
-    leaders = top_side_by_side(frequencies, "model_id", "task_id", "frequency", TOP_TASKS, "task")
-    return named(models, "model_id", "model").join(leaders, "model_id")
-
-
-def top_materials_per_workshop(totals: DataFrame, workshops: DataFrame) -> DataFrame:
-    """Lay out the materials with the highest `total_quantity` beside each workshop's name."""
-    leaders = top_side_by_side(totals, "workshop_id", "material_id", "total_quantity", TOP_MATERIALS, "material")
-    return named(workshops, "workshop_id", "workshop").join(leaders, "workshop_id")
+# The tables that a view may name in braces.
+VIEWED_TABLES = (*(load.table for load in BOOKED_STAR), TASK_MATERIALS)
+# The session setting that names the stored star, if any, that the session's views read.
+_VIEWED_STAR = "haulhouse.viewedStar"
 
 
-def material_totals(work: DataFrame, needs: DataFrame) -> DataFrame:
-    """Per workshop and material, the quantity needed by the rows of `work`, counted before they are paired."""
-    return (
-        work.groupBy("workshop_id", "task_id")
-        .agg(F.count("*").alias("uses"))
-        .join(needs, "task_id")
-        .groupBy("workshop_id", "material_id")
-        .agg(F.expr("sum(uses * quantity) AS total_quantity"))
-    )
-
-
-def _maintenance_by_plate(star: Star, total: str, *keys: str) -> DataFrame:
+def _maintenance_by_plate(total: str, *keys: str) -> str:
     """A measure per truck and period label, all years together, which is small enough to join to plates."""
-    label = period_label(F.col("period_id")).alias("period")
-    totals = star.read(t.FACT_MAINTENANCE).groupBy("truck_id", label, *keys).agg(F.expr(total))
-    return totals.join(star.read(t.DIM_TRUCK), "truck_id")
-
-
-def _max_downtime(star: Star) -> DataFrame:
-    per_truck = _maintenance_by_plate(star, "max(downtime_days) AS days")
-    return per_truck.groupBy("plate", "period").agg(F.max("days").alias("max_downtime_days"))
-
-
-def _maintenance_cost(star: Star) -> DataFrame:
-    return (
-        _maintenance_by_plate(star, "sum(cost) AS cost", "workshop_id")
-        .join(named(star.read(t.DIM_WORKSHOP), "workshop_id", "workshop"), "workshop_id")
-        .groupBy("plate", "period", "workshop")
-        .agg(money_total(F.sum("cost")).alias("cost"))
-    )
+    groups = ", ".join(["truck_id", "concat(period_id % 10, 'Q') AS period", *keys])
+    return f"(SELECT {groups}, {total} FROM {{fact_maintenance}} GROUP BY ALL) JOIN {{dim_truck}} USING (truck_id)"
 
 
-def _task_deviation(star: Star) -> DataFrame:
-    return (
-        star.read(t.FACT_MAINTENANCE)
-        .join(named(star.read(t.DIM_WORKSHOP), "workshop_id", "workshop"), "workshop_id")
-        .join(named(star.read(t.DIM_TASK), "task_id", "task"), "task_id")
-        .groupBy("workshop", "task")
-        .agg(F.avg("avg_deviation").alias("avg_deviation"))
-    )
+def _ranked(scores: str, group: str, item: str, score: str) -> str:
+    best_first = f"PARTITION BY {group} ORDER BY {score} DESC NULLS LAST, {item}"
+    return f"(SELECT *, row_number() OVER ({best_first}) AS rank FROM ({scores}))"
 
 
-def _top_tasks(star: Star) -> DataFrame:
-    cells = star.read(t.FACT_MAINTENANCE).groupBy("model_id", "task_id").agg(F.count("*").alias("frequency"))
-    return top_tasks_per_model(cells, star.read(t.DIM_MODEL))
+def _side_by_side(ranked: str, group: str, item: str, places: int) -> str:
+    columns = ", ".join(f"max(IF(rank = {n}, {item}_id, NULL)) AS {item}_{n}" for n in range(1, places + 1))
+    leaders = f"SELECT {group}_id, {columns} FROM {ranked} WHERE rank <= {places} GROUP BY ALL"
+    names = f"SELECT {group}_id, name AS {group} FROM {{dim_{group}}}"
+    return f"SELECT * FROM ({names}) JOIN ({leaders}) USING ({group}_id)"
 
 
-def _booked_material_totals(star: Star) -> DataFrame:
-    return material_totals(star.read(t.FACT_MAINTENANCE), listed_materials(star.fleet))
-
-
-def _top_materials(star: Star) -> DataFrame:
-    return top_materials_per_workshop(_booked_material_totals(star), star.read(t.DIM_WORKSHOP))
-
-
-def _material_ranking(star: Star) -> DataFrame:
-    ranked = rank_within(_booked_material_totals(star), "workshop_id", "material_id", "total_quantity")
-    return ranked.selectExpr("workshop_id", "rank - 1 AS rank_offset", "material_id", "total_quantity")
-
-
-def _truck_profit(star: Star) -> DataFrame:
-    """The booked figure sums over all pairs of a truck's trip cells and maintenance cells.
-
-    Weighting each side's total by the other side's number of cells gives the same without forming the pairs.
-    """
-    trips = star.read(t.FACT_TRIP).groupBy("truck_id")
-    repairs = star.read(t.FACT_MAINTENANCE).groupBy("truck_id")
-    return (
-        trips.agg(F.expr("count(*) AS trip_cells"), F.expr("sum(revenue - driver_cost - fuel_cost) AS margin"))
-        .join(repairs.agg(F.expr("count(*) AS maintenance_cells"), F.expr("sum(cost) AS cost")), "truck_id")
-        .join(star.read(t.DIM_TRUCK), "truck_id")
-        .groupBy("plate")
-        .agg(money_total(F.expr("sum(margin * maintenance_cells - cost * trip_cells)")).alias("profit"))
-    )
+_TASK_CELLS = "SELECT model_id, task_id, count(*) AS cells FROM {fact_maintenance} GROUP BY ALL"
 
+# The cells are counted before they are paired with their materials.
+_MATERIAL_TOTALS = """
+    SELECT workshop_id, material_id, sum(uses * quantity) AS total_quantity
+    FROM (SELECT workshop_id, task_id, count(*) AS uses FROM {fact_maintenance} GROUP BY ALL)
+    JOIN {task_materials} USING (task_id)
+    WHERE material_id IS NOT NULL
+    GROUP BY ALL
+"""
+_RANKED_MATERIALS = _ranked(_MATERIAL_TOTALS, "workshop_id", "material_id", "total_quantity")
 
 VIEWS = {
-    "report_max_downtime": _max_downtime,
-    "report_maintenance_cost": _maintenance_cost,
-    "report_task_deviation": _task_deviation,
-    "report_top_tasks": _top_tasks,
-    "report_top_materials": _top_materials,
-    "report_truck_profit": _truck_profit,
-    "material_ranking": _material_ranking,
+    "report_max_downtime": f"""
+        SELECT plate, period, max(days) AS max_downtime_days
+        FROM {_maintenance_by_plate("max(downtime_days) AS days")}
+        GROUP BY ALL
+    """,
+    "report_maintenance_cost": f"""
+        SELECT plate, period, name AS workshop, CAST(sum(cost) AS {MONEY_TOTAL}) AS cost
+        FROM {_maintenance_by_plate("sum(cost) AS cost", "workshop_id")} JOIN {{dim_workshop}} USING (workshop_id)
+        GROUP BY ALL
+    """,
+    "report_task_deviation": """
+        SELECT workshop.name AS workshop, task.name AS task, avg(avg_deviation) AS avg_deviation
+        FROM {fact_maintenance}
+        JOIN {dim_workshop} AS workshop USING (workshop_id)
+        JOIN {dim_task} AS task USING (task_id)
+        GROUP BY ALL
+    """,
+    "report_top_tasks": _side_by_side(_ranked(_TASK_CELLS, "model_id", "task_id", "cells"), "model", "task", TOP_TASKS),
+    "report_top_materials": _side_by_side(_RANKED_MATERIALS, "workshop", "material", TOP_MATERIALS),
+    # The booked figure sums over all pairs of a truck's trip cells and maintenance cells. Weighting each side's total
+    # by the other side's number of cells gives the same without forming the pairs.
+    "report_truck_profit": f"""
+        SELECT plate, CAST(sum(margin * maintenance_cells - cost * trip_cells) AS {MONEY_TOTAL}) AS profit
+        FROM (
+            SELECT truck_id, count(*) AS trip_cells, sum(revenue - driver_cost - fuel_cost) AS margin
+            FROM {{fact_trip}} GROUP BY ALL
+        )
+        JOIN (
+            SELECT truck_id, count(*) AS maintenance_cells, sum(cost) AS cost FROM {{fact_maintenance}} GROUP BY ALL
+        ) USING (truck_id)
+        JOIN {{dim_truck}} USING (truck_id)
+        GROUP BY ALL
+    """,
+    "material_ranking": f"""
+        SELECT workshop_id, rank - 1 AS rank_offset, material_id, total_quantity FROM {_RANKED_MATERIALS}
+    """,
 }
 
 _NTH_MATERIAL_FUNCTION = """
@@ -129,79 +100,100 @@ _NTH_MATERIAL_FUNCTION = """
 """
 
 
-def publish_view(star: Star, name: str) -> DataFrame:
-    """Make one report queryable by name in this session, and return it."""
-    report = VIEWS[name](star)
-    report.createOrReplaceTempView(name)
-    return report
+def _view(star: Star, name: str) -> DataFrame:
+    used = {table.name: star.read(table) for table in VIEWED_TABLES if f"{{{table.name}}}" in VIEWS[name]}
+    return star.spark.sql(VIEWS[name], **used)
 
 
 def publish_reports(star: Star) -> None:
-    """Make all reports, and the SQL function `nth_material(offset, workshop_id)`, available by name."""
+    """Make all reports, and the SQL function `nth_material(offset, workshop_id)`, available by name in this session."""
     for name in VIEWS:
-        publish_view(star, name)
+        _view(star, name).createOrReplaceTempView(name)
     star.spark.sql(_NTH_MATERIAL_FUNCTION)
+    star.spark.conf.set(_VIEWED_STAR, star.layer.folder.path if star.layer else "")
+
+
+def withdraw_reports(layer: Layer, *other_views: str) -> None:
+    """Drop the session's views if they read this layer, so that they cannot go on showing a withdrawn star."""
+    if layer.spark.conf.get(_VIEWED_STAR, "") == layer.folder.path:
+        for name in (*VIEWS, *(load.table.name for load in LOADS), *other_views):
+            layer.spark.catalog.dropTempView(name)
+        layer.spark.conf.unset(_VIEWED_STAR)
+
+
+def _report(
+    spark: SparkSession, source: Source, warehouse_dir: WarehouseDir, name: str, rates: Rates = STANDARD_RATES
+) -> DataFrame:
+    """A computed report becomes the session's view too, unless that would displace the view of a stored star."""
+    fleet, layer = Fleet.open(spark, source), warehouse_dir and Layer(spark, warehouse_dir, STAR)
+    if layer and is_current(layer, fleet, rates):
+        publish_reports(Star(spark, fleet, rates, layer))
+        return spark.table(name)
+    report = _view(Star(spark, fleet, rates), name)
+    if not spark.conf.get(_VIEWED_STAR, ""):
+        report.createOrReplaceTempView(name)
+    return report
 
 
-def _report(spark: SparkSession, source: Source, name: str, rates: Rates = STANDARD_RATES) -> DataFrame:
-    return publish_view(Star(spark, Fleet.open(spark, source), rates), name)
-
-
-def report_max_downtime(spark: SparkSession, source: Source) -> DataFrame:
+def report_max_downtime(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
     """The longest time out of service per plate and period, all years together.
 
     Trucks that share a plate are taken together. Also published as a view of the same name.
     """
-    return _report(spark, source, "report_max_downtime")
+    return _report(spark, source, warehouse_dir, "report_max_downtime")
 
 
-def report_maintenance_cost(spark: SparkSession, source: Source, rates: Rates = STANDARD_RATES) -> DataFrame:
+def report_maintenance_cost(
+    spark: SparkSession, source: Source, rates: Rates = STANDARD_RATES, warehouse_dir: WarehouseDir = None
+) -> DataFrame:
     """Booked maintenance cost per plate, period and workshop, all years together.
 
     Equal plates and equal workshop names are taken together. Also published as a view of the same name.
     """
-    return _report(spark, source, "report_maintenance_cost", rates)
+    return _report(spark, source, warehouse_dir, "report_maintenance_cost", rates)
 
 
-def report_task_deviation(spark: SparkSession, source: Source) -> DataFrame:
+def report_task_deviation(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
     """Days gained on the estimate per workshop and task, as the plain mean over the fact's cells.
 
     Positive means faster than estimated. Also published as a view of the same name.
     """
-    return _report(spark, source, "report_task_deviation")
+    return _report(spark, source, warehouse_dir, "report_task_deviation")
 
 
-def report_top_tasks(spark: SparkSession, source: Source) -> DataFrame:
+def report_top_tasks(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
     """The five tasks with the most fact cells for each truck model, side by side.
 
     Ties go to the lowest task id, and unused places are null. Also published as a view of the same name.
     """
-    return _report(spark, source, "report_top_tasks")
+    return _report(spark, source, warehouse_dir, "report_top_tasks")
 
 
-def report_top_materials(spark: SparkSession, source: Source) -> DataFrame:
+def report_top_materials(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
     """The ten most used materials of each workshop, side by side, counting each fact cell once.
 
     Materials of unknown quantity come last, and ties go to the lowest id. Also published as a view of the same
     name.
     """
-    return _report(spark, source, "report_top_materials")
+    return _report(spark, source, warehouse_dir, "report_top_materials")
 
 
-def report_truck_profit(spark: SparkSession, source: Source, rates: Rates = STANDARD_RATES) -> DataFrame:
+def report_truck_profit(
+    spark: SparkSession, source: Source, rates: Rates = STANDARD_RATES, warehouse_dir: WarehouseDir = None
+) -> DataFrame:
     """Booked profit per plate, in which each fact counts once for every cell of the other.
 
     Only trucks with both trips and repairs appear. For the real profit see `report_truck_profit_corrected`. Also
     published as a view of the same name.
     """
-    return _report(spark, source, "report_truck_profit", rates)
+    return _report(spark, source, warehouse_dir, "report_truck_profit", rates)
 
 
-def nth_material(spark: SparkSession, source: Source) -> DataFrame:
+def nth_material(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
     """Every workshop's materials from the most used, at offset 0, to the least.
 
     Afterwards SQL can call `nth_material(offset, workshop_id)`, which is null past the end.
     """
-    ranking = _report(spark, source, "material_ranking")
+    ranking = _report(spark, source, warehouse_dir, "material_ranking")
     spark.sql(_NTH_MATERIAL_FUNCTION)
     return ranking

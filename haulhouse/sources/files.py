@@ -15,6 +15,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._store = self._hadoop_path(self.path).getFileSystem(settings)
@@ -38,14 +39,21 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._store.isFile(self._locate(name))
 
+    def exists(self) -> bool:
+        return self._store.exists(self._locate(""))
+
+    def size(self, name: str) -> int:
+        """The bytes in a directory's files."""
+        return self._store.getContentSummary(self._locate(name)).getLength()
+
     def stamp(self) -> str:
-        """A cheap description of the folder's content, which changes when that is replaced."""
-        summary, files = self._store.getContentSummary(self._locate("")), self._store.listFiles(self._locate(""), True)
-        if not files.hasNext():
-            return "no files"
-        first = files.next()
-        size = f"{summary.getFileCount()} files, {summary.getLength()} bytes"
-        return f"{size}, first {first.getPath().toString()} of {first.getModificationTime()}"
+        """A description that changes with the path, size or time of any file. Executors do the listing."""
+        status = self._store.getFileStatus(self._locate(""))
+        if status.isFile():
+            return f"{self.uri()}, {status.getLen()} bytes of {status.getModificationTime()}"
+        files = self._spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
+        count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+        return f"{self.uri()}, {count} files with digest {digest}"
 
     def read_text(self, name: str) -> str:
         stream = self._store.open(self._locate(name))

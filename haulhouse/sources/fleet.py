@@ -6,12 +6,13 @@ from collections.abc import Callable
 from functools import cache
 from os import PathLike
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.functions.costs import MONEY
 from haulhouse.sources.files import Folder
 from haulhouse.sources.master import MASTER
-from haulhouse.sources.schema import LONG_NUMBER, TIME, Field, Table, link, optional, table, text
+from haulhouse.sources.schema import CODE_LENGTH, LONG_NUMBER, TIME, Field, Table, link, optional, table, text
 
 DataDir = str | PathLike
 
@@ -116,6 +117,11 @@ ORDER_TASKS = table(
     link("mechanic_id", EMPLOYEES),
 )
 
+# The catalogue behind `task_materials.material_id`. Only merging an export reads it, and can do without it.
+MATERIALS = table(
+    "materials", Field("material_id", "bigint"), text("code", CODE_LENGTH), text("name"), Field("price", MONEY)
+)
+
 OPERATIONAL_TABLES = (
     TRUCK_MODELS,
     TRUCKS,
@@ -147,7 +153,7 @@ def _table_property(declared: Table) -> property:
 class Fleet:
     """The input tables, each opened on first use, so a job needs only those that it reads.
 
-    `read` gives the rows of a declared table.
+    `read` gives the rows of a declared table, and `stamp` what tells this delivery of it from another, if known.
     """
 
     master = _table_property(MASTER)
@@ -163,8 +169,11 @@ class Fleet:
     work_orders = _table_property(WORK_ORDERS)
     order_tasks = _table_property(ORDER_TASKS)
 
-    def __init__(self, read: Callable[[Table], DataFrame]) -> None:
+    def __init__(
+        self, read: Callable[[Table], DataFrame], stamp: Callable[[Table], str | None] = lambda declared: None
+    ) -> None:
         self.read = cache(read)
+        self._stamp = cache(stamp)
 
     @staticmethod
     def open(spark: SparkSession, source: Source) -> Fleet:
@@ -194,7 +203,14 @@ class Fleet:
     def stamp(self, declared: Table) -> str | None:
         """Open a table, and return what tells this delivery of it from another, where that is known."""
         self.read(declared)
-        return None
+        return self._stamp(declared)
+
+    def has(self, declared: Table) -> bool:
+        try:
+            self.read(declared)
+        except (AnalysisException, FileNotFoundError):
+            return False
+        return True
 
     def _as_stored(self, declared: Table) -> DataFrame:
         return self.read(declared)
@@ -202,14 +218,13 @@ class Fleet:
 
 class _ParquetFleet(Fleet):
     def __init__(self, spark: SparkSession, folder: DataDir) -> None:
-        super().__init__(lambda declared: spark.read.schema(declared.ddl).parquet(table_path(folder, declared)))
+        super().__init__(
+            lambda declared: spark.read.schema(declared.ddl).parquet(table_path(folder, declared)),
+            lambda declared: Folder(spark, table_path(folder, declared)).stamp(),
+        )
         self._spark = spark
         self._folder = folder
 
-    def stamp(self, declared: Table) -> str:
-        self.read(declared)
-        return Folder(self._spark, table_path(self._folder, declared)).stamp()
-
     def _as_stored(self, declared: Table) -> DataFrame:
         return self._spark.read.parquet(table_path(self._folder, declared))
 

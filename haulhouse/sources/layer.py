@@ -1,8 +1,10 @@
 """Write, check, then publish: how jobs change plain Parquet tables safely.
 
 Rows always go to a new directory. They become part of a table only when the layer's next manifest, a small
-numbered JSON file, names that directory. A job that stops halfway therefore changes nothing, a merge can read
-the table that it replaces, and rows become visible together with the progress mark that accounts for them.
+numbered JSON file, names that directory. So no table is ever half written, a merge can read the table that it
+replaces, and rows become visible together with the progress mark that accounts for them.
+
+A rebuild first withdraws the tables whose ids it will replace. Until they are stored again, reading them is an error.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ PART_COLUMN = "part"
 WarehouseDir = str | PathLike | None
 
 
+class UnfinishedTable(FileNotFoundError):
+    """A table that its loads have not stored yet, or not since it was withdrawn."""
+
+
 class Part(NamedTuple):
     """One directory of a table's rows. `name` says which rows: a load's name or a partition's value."""
 
@@ -65,7 +71,14 @@ class Layer:
         return [part for part in self._parts if not names or part.table in names]
 
     def read(self, table: Table, parts: Iterable[Part] | None = None) -> DataFrame:
-        """A table's published rows, or those in the given parts. A table without parts is empty."""
+        """A table's published rows, or those in the given parts. A table without parts is empty.
+
+        The mark `loads` may name the table that each load fills. That table is unfinished until all its loads have
+        published a part, if only their audit row.
+        """
+        awaited = {load for load, filled in self.marks.get("loads", {}).items() if filled == table.name}
+        if parts is None and awaited.difference(part.name for part in self._parts):
+            raise UnfinishedTable(f"{self.folder.path} holds no finished {table.name} table")
         chosen = self._parts if parts is None else parts
         paths = [self.folder.path_of(part.directory) for part in chosen if part.table == table.name]
         if not paths:

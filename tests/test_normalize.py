@@ -17,7 +17,7 @@ from haulhouse.plans.warehouse import check_warehouse
 from haulhouse.quality.export_checks import check_columns
 from haulhouse.quality.reconciliation import load_rejections
 from haulhouse.sources.fleet import Fleet, SchemaMismatch, table_path
-from haulhouse.sources.layer import Layer
+from haulhouse.sources.layer import Layer, UnfinishedTable
 from haulhouse.sources.master import MASTER
 from tests.builders import arrow_table, repair_line, trip_line, truck, write_tables
 from tests.compare import bag, listed
@@ -94,9 +94,16 @@ def test_strict_run_names_the_load_and_rule_and_leaves_nothing_of_it(spark, run,
         run([trip_line(driver=(7,)), repair_line(mechanic=(7,))], strict=True)
     layer = Layer(spark, tmp_path / "out", NORMALIZED)
     assert finished_loads(layer) == {load.name for load in LOADS[:11]}
-    assert layer.read(t.EMPLOYEE).count() == 1
+    assert layer.read(t.EMPLOYEE, layer.parts(t.EMPLOYEE)).count() == 1
+    for unfinished in (t.EMPLOYEE, t.TASK):
+        with pytest.raises(UnfinishedTable):
+            layer.read(unfinished)
     assert layer.parts(QUARANTINE, t.TASK) == [] and layer.leftovers() == []
     assert "mechanic" in layer.marks["failure"]
+    with pytest.raises(LoadError, match="Load mechanic failed"):
+        resume_normalization(spark, tmp_path / "in", tmp_path / "out")
+    lenient = resume_normalization(spark, tmp_path / "in", tmp_path / "out", strict=False)
+    assert listed(lenient.where("load_name IN ('driver', 'mechanic')"), "row_count") == [(0,), (0,)]
 
 
 @pytest.mark.parametrize(
@@ -118,7 +125,9 @@ def test_reloading_a_table_keeps_its_parents_and_withdraws_those_that_hold_its_i
     normalize(Fleet.open(spark, tmp_path / "in"), layer, only=["trip"])
     assert layer.parts(t.TRUCK) == trucks and layer.parts(t.TRIP) != trips
     assert {load.name for load in LOADS} - finished_loads(layer) == {"trip_package"}
-    assert [layer.read(table).count() for table in (t.TRIP, t.TRIP_PACKAGE, t.ORDER_TASK)] == [1, 0, 1]
+    assert [layer.read(table).count() for table in (t.TRIP, t.ORDER_TASK)] == [1, 1]
+    with pytest.raises(UnfinishedTable, match="no finished trip_package table"):
+        layer.read(t.TRIP_PACKAGE)
 
 
 @pytest.mark.parametrize("resume", [False, True])
@@ -128,6 +137,29 @@ def test_nothing_of_another_export_is_kept(run, resume):
     assert listed(layer.read(t.ROUTE), "km") == [(77,)] and finished_loads(layer) == {"route"}
 
 
+@pytest.mark.parametrize("changed", ["a.parquet", "b.parquet"])
+def test_a_change_of_equal_size_in_any_file_is_another_export(spark, tmp_path, changed):
+    def distances_after(file: str, km: int) -> list[tuple]:
+        pq.write_table(arrow_table(MASTER, [trip_line() | {"recorrido_km": km}]), export / file)
+        layer = normalize(Fleet.open(spark, tmp_path), Layer(spark, tmp_path, NORMALIZED), only=["route"], resume=True)
+        return listed(layer.read(t.ROUTE), "km")
+
+    export = Path(table_path(tmp_path, MASTER))
+    export.mkdir()
+    pq.write_table(arrow_table(MASTER, [trip_line() | {"recorrido_km": 20}]), export / "a.parquet")
+    assert distances_after("b.parquet", 20) == [(20,)]
+    assert distances_after(changed, 77) == [(20,), (77,)]
+    assert len({file.stat().st_size for file in export.iterdir()}) == 1
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_load_is_written_without_a_sort(spark, run, strict):
+    run([trip_line()], only=["route"], strict=strict)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
 def test_restart_keeps_finished_loads_and_doubles_nothing(spark, odd_tables, odd_warehouse, tmp_path):
     late_loads = {load.name for load in TRANSACTIONS}
 

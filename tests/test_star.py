@@ -7,10 +7,10 @@ from pyspark.errors import AnalysisException
 
 from haulhouse.plans.loading import AUDIT, Load, LoadError, finished_loads, run_loads
 from haulhouse.plans.star import tables as t
-from haulhouse.plans.star.job import STAR, build_star, fact_maintenance, fact_trip, fact_trip_corrected, store_star
-from haulhouse.plans.star.loads import Star
+from haulhouse.plans.star.job import build_star, fact_maintenance, fact_trip, fact_trip_corrected, store_star
+from haulhouse.plans.star.loads import STAR, Star
 from haulhouse.sources.fleet import Fleet
-from haulhouse.sources.layer import Layer
+from haulhouse.sources.layer import Layer, UnfinishedTable
 from tests.builders import write_tables
 from tests.compare import listed
 
@@ -61,7 +61,8 @@ def test_a_rerun_replaces_the_whole_star_and_its_audit(spark, tmp_path):
     fact_trip_corrected(spark, earlier, tmp_path)
     audit = dict(build_star(spark, write_tables(tmp_path / "later", **CATALOGUES), tmp_path).collect())
     assert len(audit) == 10 and audit["dim_period"] == audit["fact_trip"] == 0
-    assert Layer(spark, tmp_path, STAR).parts(t.FACT_TRIP, t.FACT_TRIP_CORRECTED) == []
+    layer = Layer(spark, tmp_path, STAR)
+    assert layer.read(t.FACT_TRIP).isEmpty() and layer.parts(t.FACT_TRIP_CORRECTED) == []
 
 
 def test_single_facts_stand_side_by_side_until_their_input_changes(spark, tmp_path):
@@ -84,6 +85,13 @@ def test_an_amount_too_large_for_the_fact_fails_its_load_and_keeps_the_audit_so_
     with pytest.raises(LoadError, match=r"Load fact_trip failed: revenue does not fit decimal\(18,2\)"):
         build_star(spark, source, tmp_path)
     assert Layer(spark, tmp_path, STAR).read(AUDIT).count() == 9
+    with pytest.raises(UnfinishedTable):
+        Layer(spark, tmp_path, STAR).read(t.FACT_TRIP)
+
+
+def test_a_dimension_with_a_repeated_key_is_never_published(spark, tmp_path):
+    with pytest.raises(LoadError, match="Load dim_truck failed: truck_id is not unique"):
+        build_star(spark, write_tables(tmp_path, trucks=[{"truck_id": 1}, {"truck_id": 1}]))
 
 
 def test_a_fact_with_a_repeated_key_or_a_missing_member_is_never_published(spark, tmp_path):
