@@ -1,20 +1,27 @@
-"""Keeping stored facts current. Both are stored by period, and an update rewrites only the periods it touches."""
+"""Keeping stored facts current. Both are stored by period, and an update rewrites only the periods it touches.
+
+After every update a fact equals a full rebuild. Rows that came before their order, truck, driver or packages are
+picked up when those arrive. Inputs that changed in any other way than by new ids, or other rates, cause a rebuild.
+"""
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import MONEY_TOTAL, STANDARD_RATES, Rates
 from haulhouse.functions.periods import period_of, with_calendar
 from haulhouse.operators.merging import MergedTable, totals_of
-from haulhouse.operators.numbering import highest_id
 from haulhouse.plans import ledger
 from haulhouse.plans.star import corrected
 from haulhouse.plans.star.tables import FACT_MAINTENANCE_CORRECTED
+from haulhouse.plans.updates.growth import Growth
+from haulhouse.sources import fleet as t
 from haulhouse.sources.fleet import Fleet, Source
 from haulhouse.sources.layer import Layer, Part, WarehouseDir
-from haulhouse.sources.schema import Field, table
+from haulhouse.sources.schema import Field, Table, table
 
 MAINTENANCE_PERIODS = "maintenance_periods"
 
@@ -31,29 +38,17 @@ TRIP_TOTALS = table(
 )
 
 
-def _after_mark(rows: DataFrame, id_column: str, layer: Layer) -> DataFrame:
-    """The rows beyond the id that the layer has noted as `last_<id_column>`."""
-    reached = layer.marks.get(f"last_{id_column}")
-    return rows if reached is None else rows.where(F.col(id_column) > reached)
-
-
 def merge_trip_batch(fleet: Fleet, layer: Layer, last_trip_id: int, rates: Rates = STANDARD_RATES) -> None:
     """Add the trips after the last merged id, up to `last_trip_id`, to the cells of the stored fact.
 
-    Ids rise in order of entry, so a late trip has a new id and an old period. The id reached is published
-    together with the cells, which makes a batch that is delivered twice count once. No trip is looked at again,
-    so its packages, truck, route and driver must be in `fleet` by the time it is.
+    Ids rise in order of entry, so a late trip has a new id and an old period. The id reached is published together
+    with the cells, which makes a batch that is delivered twice count once.
     """
     if "last_trip_id" in layer.marks and last_trip_id <= layer.marks["last_trip_id"]:
         return
-    delivered = F.col("trip_id") <= last_trip_id
-    batch = fleet.replacing(
-        trips=_after_mark(fleet.trips, "trip_id", layer).where(delivered),
-        trip_packages=_after_mark(fleet.trip_packages, "trip_id", layer).where(delivered),
-    )
-    cells = corrected.trip_totals(batch, TRIP_TOTALS.key, rates).join(fleet.trucks, "truck_id", "left_semi")
+    batch = _with_trips(fleet, ~_is_merged(layer) & (F.col("trip_id") <= last_trip_id))
     fact = MergedTable(layer, TRIP_TOTALS, F.col("period_id"), totals_of(TRIP_TOTALS))
-    layer.publish(*fact.upsert(cells), last_trip_id=last_trip_id)
+    layer.publish(*fact.upsert(_trip_cells(batch, rates)), last_trip_id=last_trip_id)
 
 
 def merge_trip_fact(
@@ -68,31 +63,57 @@ def merge_trip_fact(
     The backlog is taken in `batches` of about equal size, so that a restart loses at most one of them.
     """
     fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, TRIP_TOTALS.name)
+    growth = Growth(fleet, layer, (t.TRIPS, t.TRIP_PACKAGES, t.TRUCKS, t.ROUTES, t.EMPLOYEES), rates)
+    _revisit_merged_trips(_with_trips(fleet, _is_merged(layer)), layer, growth, rates)
     quantiles = F.percentile_approx("trip_id", [batch / batches for batch in range(1, batches + 1)], 100 * batches)
-    cuts, highest = _after_mark(fleet.trips, "trip_id", layer).agg(quantiles, F.max("trip_id")).first()
+    cuts, highest = fleet.trips.where(~_is_merged(layer)).agg(quantiles, F.max("trip_id")).first()
     if cuts:
         for cut in [*cuts[:-1], highest]:
             merge_trip_batch(fleet, layer, min(cut, highest), rates)
     return with_calendar(layer.read(TRIP_TOTALS))
 
 
-def store_maintenance_periods(fleet: Fleet, layer: Layer, rates: Rates = STANDARD_RATES, **marks: int) -> None:
+def _is_merged(layer: Layer) -> Column:
+    return F.col("trip_id") <= layer.marks["last_trip_id"] if "last_trip_id" in layer.marks else F.lit(False)
+
+
+def _with_trips(fleet: Fleet, chosen_id: Column) -> Fleet:
+    return fleet.replacing(trips=fleet.trips.where(chosen_id), trip_packages=fleet.trip_packages.where(chosen_id))
+
+
+def _trip_cells(fleet: Fleet, rates: Rates) -> DataFrame:
+    cells = corrected.trip_totals(fleet, TRIP_TOTALS.key, rates).join(fleet.trucks, "truck_id", "left_semi")
+    return TRIP_TOTALS.conform(cells)
+
+
+def _revisit_merged_trips(merged: Fleet, layer: Layer, growth: Growth, rates: Rates) -> None:
+    """Recompute the periods in which the trips merged so far would now count differently."""
+    trips, outdated, touched = merged.trips, layer.parts(TRIP_TOTALS), "last_trip_id" in layer.marks
+    if growth.only_appended:
+        repacked = trips.join(merged.trip_packages.where(growth.is_new(t.TRIP_PACKAGES)), "trip_id", "left_semi")
+        changed = merged.replacing(trips=trips.where(growth.has_new_parent(t.TRIPS)).unionByName(repacked))
+        touched = _periods_of(_trip_cells(changed, rates))
+        trips, outdated = trips.where(period_of("ended_at").isin(touched)), _parts_in(layer, TRIP_TOTALS, touched)
+    cells = _trip_cells(merged.replacing(trips=trips), rates)
+    layer.publish(layer.stage_by(TRIP_TOTALS, cells, F.col("period_id")) if touched else [], outdated, **growth.marks)
+
+
+def store_maintenance_periods(fleet: Fleet, layer: Layer, rates: Rates = STANDARD_RATES, **marks: Any) -> None:
     """Build the whole corrected maintenance fact, as the start for later refreshes."""
     layer.publish(_stage_periods(fleet, layer, rates), layer.parts(FACT_MAINTENANCE_CORRECTED), **marks)
 
 
 def refresh_touched_periods(
-    fleet: Fleet, layer: Layer, arrived: DataFrame, rates: Rates = STANDARD_RATES, **marks: int
+    fleet: Fleet, layer: Layer, arrived: DataFrame, rates: Rates = STANDARD_RATES, **marks: Any
 ) -> DataFrame:
     """Rebuild the periods in which newly `arrived` order tasks count, and summarise every stored period.
 
     A downtime spans all of an order's tasks and cannot be added to, so a touched period is recomputed from
     `fleet.order_tasks`, which must include the arrivals. The files of the other periods stay as they are.
     """
-    counted = ledger.executions_on_known_trucks(fleet.replacing(order_tasks=arrived))
-    touched = [period_id for (period_id,) in counted.select("period_id").distinct().collect()]
+    touched = _periods_of(ledger.executions_on_known_trucks(fleet.replacing(order_tasks=arrived)))
     affected = fleet.replacing(order_tasks=fleet.order_tasks.where(period_of("ended_at").isin(touched)))
-    outdated = [part for part in layer.parts(FACT_MAINTENANCE_CORRECTED) if int(part.name) in touched]
+    outdated = _parts_in(layer, FACT_MAINTENANCE_CORRECTED, touched)
     layer.publish(_stage_periods(affected, layer, rates) if touched else [], outdated, **marks)
     return _summary(layer, F.col("period_id").isin(touched))
 
@@ -100,14 +121,30 @@ def refresh_touched_periods(
 def refresh_maintenance_fact(
     spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None, rates: Rates = STANDARD_RATES
 ) -> DataFrame:
-    """Refresh the periods touched by the order tasks entered since the last run, and summarise every period."""
+    """Refresh the periods touched by whatever was entered since the last run, and summarise every period."""
     fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, MAINTENANCE_PERIODS)
-    reached = highest_id(fleet.order_tasks, "order_task_id")
-    if "last_order_task_id" not in layer.marks:
-        store_maintenance_periods(fleet, layer, rates, last_order_task_id=reached)
+    catalogues = t.TRUCK_MODELS, t.WORKSHOPS, t.REPAIR_TASKS, t.TASK_MATERIALS
+    growth = Growth(fleet, layer, (t.ORDER_TASKS, t.WORK_ORDERS, t.TRUCKS, t.EMPLOYEES, *catalogues), rates)
+    if not growth.only_appended:
+        store_maintenance_periods(fleet, layer, rates, **growth.marks)
         return _summary(layer, F.lit(True))
-    arrived = _after_mark(fleet.order_tasks, "order_task_id", layer)
-    return refresh_touched_periods(fleet, layer, arrived, rates, last_order_task_id=reached)
+    tasks, orders = fleet.order_tasks, fleet.work_orders
+    remodelled = fleet.trucks.join(fleet.truck_models.where(growth.is_new(t.TRUCK_MODELS)), "model_id", "left_semi")
+    placed = orders.where(growth.has_new_parent(t.WORK_ORDERS)).unionByName(orders.join(remodelled, "truck_id", "semi"))
+    arrived = (
+        tasks.where(growth.is_new(t.ORDER_TASKS) | growth.has_new_parent(t.ORDER_TASKS))
+        .unionByName(tasks.join(placed, "order_id", "left_semi"))
+        .unionByName(tasks.join(fleet.task_materials.where(growth.is_new(t.TASK_MATERIALS)), "task_id", "left_semi"))
+    )
+    return refresh_touched_periods(fleet, layer, arrived, rates, **growth.marks)
+
+
+def _periods_of(rows: DataFrame) -> list[int]:
+    return [period_id for (period_id,) in rows.select("period_id").distinct().collect()]
+
+
+def _parts_in(layer: Layer, fact: Table, periods: list[int]) -> list[Part]:
+    return [part for part in layer.parts(fact) if int(part.name) in periods]
 
 
 def _stage_periods(fleet: Fleet, layer: Layer, rates: Rates) -> list[Part]:
