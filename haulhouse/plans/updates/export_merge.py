@@ -3,20 +3,24 @@
 Existing rows keep their ids and values and are not even copied: the additions are stored beside them, and
 `merged_fleet` reads both as one. Unlike in the first normalisation, every lookup resolves to a single row, so
 nothing is multiplied, and a row whose truck, route, order or person cannot be found is quarantined, not lost.
+
+A known staff number with another national id is another person, and a known task code with another name is another
+task. They are quarantined together with their work. A known task is given no further materials, since that would
+change the cost of all its past executions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse.functions.costs import MONEY
 from haulhouse.functions.rows import all_present, stacked
 from haulhouse.functions.text import strip_numeric_suffix
-from haulhouse.operators.constraints import flag, flag_orphans
+from haulhouse.operators.constraints import REASON, flag, flag_orphans
 from haulhouse.operators.numbering import with_unique_ids
 from haulhouse.operators.quarantine import QUARANTINE
 from haulhouse.operators.versions import distinct_versions, latest_versions
@@ -24,27 +28,23 @@ from haulhouse.plans.loading import AUDIT, Load, run_loads
 from haulhouse.plans.updates.sightings import sightings, staff_sightings
 from haulhouse.sources import fleet as t
 from haulhouse.sources import master as m
-from haulhouse.sources.fleet import Fleet, Source
+from haulhouse.sources.fleet import MATERIALS, Fleet, Source
 from haulhouse.sources.layer import Layer, WarehouseDir
-from haulhouse.sources.schema import CODE_LENGTH, Field, Table, literal_rows, table, text
+from haulhouse.sources.schema import Table, literal_rows
 
 ADDITIONS = "additions"
 
-# The operational tables know materials only by id. This catalogue remembers which id a code was given.
-MATERIALS = table(
-    "materials", Field("material_id", "bigint"), text("code", CODE_LENGTH), text("name"), Field("price", MONEY)
-)
-
 ROAD = {name: m.ROUTE[name] for name in ("origin_city", "destination_city", "km")}
 VISIT = {**m.PLATE, "ordered_at": m.ORDER["ordered_at"], **m.WORKSHOP_KEY}
+TASK_NAME = {"task_name": m.TASK["name"]}
 
 # The values by which a row is recognised as known.
 IDENTITY = {
     t.TRUCK_MODELS: [*m.MODEL, *m.BRAND],
     t.ROUTES: list(ROAD),
     t.WORKSHOPS: list(m.WORKSHOP_KEY),
-    t.REPAIR_TASKS: ["task_id"],
-    t.EMPLOYEES: ["employee_id"],
+    t.REPAIR_TASKS: ["task_id", "name"],
+    t.EMPLOYEES: ["employee_id", "national_id"],
     MATERIALS: ["code"],
     t.TRUCKS: ["plate"],
     t.TASK_MATERIALS: ["task_id", "material_id"],
@@ -65,12 +65,18 @@ def _match(rows: DataFrame, known: DataFrame, identity: list[str], how: str) ->
 class _Merge:
     """The export, and the tables as they stand with the additions published so far."""
 
-    def __init__(self, fleet: Fleet, layer: Layer) -> None:
+    def __init__(self, fleet: Fleet, layer: Layer, export: Table = m.MASTER) -> None:
         self.fleet = fleet
         self.layer = layer
+        self._export = export
+        self._has_catalogue = fleet.has(MATERIALS)
+
+    @property
+    def export(self) -> DataFrame:
+        return self.fleet.read(self._export)
 
     def read(self, wanted: Table) -> DataFrame:
-        if wanted is MATERIALS:
+        if wanted is MATERIALS and not self._has_catalogue:
             return self.layer.read(wanted)
         given = self.fleet.read(wanted)
         return given.union(self.layer.read(wanted)) if self.layer.parts(wanted) else given
@@ -83,7 +89,7 @@ class _Merge:
 
     def latest(self, target: Table, present: str, *groups: m.Group, key: list[str] | None = None) -> DataFrame:
         """The latest valid version of each entity in the export rows that fill the column `present`."""
-        versions = distinct_versions(sightings(self.fleet.master, *groups).where(f"{present} IS NOT NULL"))
+        versions = distinct_versions(sightings(self.export, *groups).where(f"{present} IS NOT NULL"))
         return latest_versions(versions, key or IDENTITY[target], target.fields)
 
     def resolve(self, rows: DataFrame, *parents: Table) -> DataFrame:
@@ -101,13 +107,32 @@ class _Merge:
             rows = flag_orphans(rows, column, self.read(parent).select(parent.id_column))
         return rows
 
+    def confirm(self, rows: DataFrame, parent: Table, id_column: str, proof_column: str) -> DataFrame:
+        """Flag the rows that give a known staff number another national id, or a known task code another name."""
+        stored = self.read(parent).select(IDENTITY[parent]).toDF("_id", "_proof")
+        paired = rows.join(stored, F.col(id_column) == F.col("_id"), "left")
+        conflict = f"{id_column} is known with another {IDENTITY[parent][1]}"
+        return flag(paired, F.when(F.col(proof_column) != F.col("_proof"), conflict)).drop("_id", "_proof")
+
+    def keyed_entities(self, seen: DataFrame, target: Table) -> DataFrame:
+        """The latest version of each person or task. Of several that claim a new key, the latest one gets it."""
+        key, proof = IDENTITY[target]
+        versions = self.confirm(distinct_versions(seen), target, key, proof)
+        claimants = latest_versions(versions, [key, proof], target.fields)
+        winners = latest_versions(claimants.where(F.isnull(REASON)), [key], []).select(key, F.col(proof).alias("_won"))
+        lost = F.when(F.col(proof) != F.col("_won"), f"{key} is known with another {proof}")
+        return flag(claimants.join(winners, key, "left"), lost).drop("_won")
+
     def unknown(self, rows: DataFrame, target: Table) -> DataFrame:
         return _match(rows, self.known(target).select(IDENTITY[target]).distinct(), IDENTITY[target], "left_anti")
 
 
 def _employees(merge: _Merge) -> DataFrame:
-    versions = distinct_versions(staff_sightings(merge.fleet.master))
-    return latest_versions(versions, IDENTITY[t.EMPLOYEES], t.EMPLOYEES.fields)
+    return merge.keyed_entities(staff_sightings(merge.export), t.EMPLOYEES)
+
+
+def _repair_tasks(merge: _Merge) -> DataFrame:
+    return merge.keyed_entities(sightings(merge.export, m.TASK).where("task_id IS NOT NULL"), t.REPAIR_TASKS)
 
 
 def _materials(merge: _Merge) -> DataFrame:
@@ -116,25 +141,35 @@ def _materials(merge: _Merge) -> DataFrame:
 
 def _trucks(merge: _Merge) -> DataFrame:
     """The model is found first, so that a last sighting with a garbled model cannot lose the whole truck."""
-    seen = sightings(merge.fleet.master, m.TRUCK, m.MODEL, m.BRAND).where("plate IS NOT NULL")
+    seen = sightings(merge.export, m.TRUCK, m.MODEL, m.BRAND).where("plate IS NOT NULL")
     return latest_versions(merge.resolve(distinct_versions(seen), t.TRUCK_MODELS), ["plate"], t.TRUCKS.fields)
 
 
 def _task_materials(merge: _Merge) -> DataFrame:
-    pairs = m.pick(merge.fleet.master, m.TASK_ID, code=m.MATERIAL["code"]).where(all_present(["task_id", "code"]))
-    materials = merge.read(MATERIALS).selectExpr("code", "material_id", "price AS material_price")
-    priced = pairs.distinct().join(materials, "code", "left").withColumn("quantity", F.lit(None).cast("int"))
+    """A code may stand under several ids. The one that the task already lists is meant, or else the lowest."""
+    pairs = m.pick(merge.export, m.TASK_ID, TASK_NAME, code=m.MATERIAL["code"]).where(all_present(["task_id", "code"]))
+    listed = merge.read(t.TASK_MATERIALS).join(merge.read(MATERIALS), "material_id")
+    unlisted = pairs.distinct().join(listed, ["task_id", "code"], "left_anti")
+    lowest = F.min("material_id").alias("material_id"), F.min_by("price", "material_id").alias("material_price")
+    priced = unlisted.join(merge.read(MATERIALS).groupBy("code").agg(*lowest), "code", "left")
     flagged = flag(priced, F.when(F.col("material_id").isNull(), f"no match in {MATERIALS.name}"))
-    return merge.require(flagged, task_id=t.REPAIR_TASKS)
+    flagged = merge.confirm(merge.require(flagged, task_id=t.REPAIR_TASKS), t.REPAIR_TASKS, "task_id", "task_name")
+    in_use = merge.fleet.repair_tasks, merge.layer.read(t.TASK_MATERIALS), merge.layer.read(t.ORDER_TASKS)
+    settled = reduce(DataFrame.union, (rows.selectExpr("task_id", "true AS _settled") for rows in in_use)).distinct()
+    flagged = flag(flagged.join(settled, "task_id", "left"), F.when(F.col("_settled"), "task_id is known without it"))
+    return flagged.drop("_settled").withColumn("quantity", F.lit(None).cast("int"))
 
 
 def _trips(merge: _Merge) -> DataFrame:
-    trips = merge.latest(t.TRIPS, "started_at", {**m.DEPARTURE, **ROAD, **m.TRIP, "route_price": m.ROUTE["price"]})
+    details = {"route_price": m.ROUTE["price"], "national_id": m.DRIVER["national_id"]}
+    seen = sightings(merge.export, {**m.DEPARTURE, **ROAD, **m.TRIP, **details}).where("started_at IS NOT NULL")
+    versions = merge.confirm(distinct_versions(seen), t.EMPLOYEES, "driver_id", "national_id")
+    trips = latest_versions(versions, IDENTITY[t.TRIPS], t.TRIPS.fields)
     return merge.require(merge.resolve(trips, t.ROUTES, t.TRUCKS), driver_id=t.EMPLOYEES)
 
 
 def _trip_packages(merge: _Merge) -> DataFrame:
-    lines = m.pick(merge.fleet.master, m.DEPARTURE, m.PACKAGE).where("package_type IS NOT NULL")
+    lines = m.pick(merge.export, m.DEPARTURE, m.PACKAGE).where("package_type IS NOT NULL")
     totals = lines.groupBy(*m.DEPARTURE, "package_type", "unit_price").agg(F.sum("quantity").alias("quantity"))
     return merge.resolve(totals, t.TRIPS)
 
@@ -145,8 +180,11 @@ def _work_orders(merge: _Merge) -> DataFrame:
 
 
 def _order_tasks(merge: _Merge) -> DataFrame:
-    key = [*VISIT, "task_id", "mechanic_id", "started_at"]
-    tasks = merge.latest(t.ORDER_TASKS, "task_id", VISIT, m.TASK_ID, m.MECHANIC_ID, m.EXECUTION, key=key)
+    proofs = {**TASK_NAME, "national_id": m.MECHANIC["national_id"]}
+    seen = sightings(merge.export, VISIT, m.TASK_ID, m.MECHANIC_ID, m.EXECUTION, proofs).where("task_id IS NOT NULL")
+    versions = merge.confirm(distinct_versions(seen), t.EMPLOYEES, "mechanic_id", "national_id")
+    versions = merge.confirm(versions, t.REPAIR_TASKS, "task_id", "task_name")
+    tasks = latest_versions(versions, [*VISIT, "task_id", "mechanic_id", "started_at"], t.ORDER_TASKS.fields)
     placed = merge.resolve(tasks, t.WORKSHOPS, t.WORK_ORDERS)
     return merge.require(placed, task_id=t.REPAIR_TASKS, mechanic_id=t.EMPLOYEES)
 
@@ -164,7 +202,7 @@ LOADS = (
     _catalogue(t.TRUCK_MODELS, "name", m.MODEL, m.BRAND),
     _catalogue(t.ROUTES, "origin_city", m.ROUTE),
     _catalogue(t.WORKSHOPS, "email", m.WORKSHOP),
-    _catalogue(t.REPAIR_TASKS, "task_id", m.TASK),
+    _load(t.REPAIR_TASKS, _repair_tasks),
     _load(t.EMPLOYEES, _employees),
     _load(MATERIALS, _materials),
     _load(t.TRUCKS, _trucks),
@@ -172,18 +210,21 @@ LOADS = (
     _load(t.TRIPS, _trips),
     _load(t.TRIP_PACKAGES, _trip_packages),
     _load(t.WORK_ORDERS, _work_orders),
-    _load(t.ORDER_TASKS, _order_tasks),
+    _load(t.ORDER_TASKS, _order_tasks, t.TASK_MATERIALS),
 )
 
 
-def merge_master_into_tables(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
+def merge_master_into_tables(
+    spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None, export: str = m.MASTER.name
+) -> DataFrame:
     """Add the export's unknown entities, trips and orders to the operational tables, and count them per table.
 
-    Merging an export again adds nothing, so a stopped run is finished by repeating it.
+    `export` names its table. Merging it again adds nothing, so a stopped run is finished by repeating it.
     """
     fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, ADDITIONS)
-    fleet.verify(m.MASTER)
-    merge = _Merge(fleet, layer)
+    declared = replace(m.MASTER, name=export)
+    fleet.verify(declared)
+    merge = _Merge(fleet, layer, declared)
     sizes, highest_ids = _take_stock(merge)
 
     def additions(load: Load) -> DataFrame:
