@@ -43,8 +43,8 @@ class MergedTable:
 
     partition: few integers, such as period ids, that follow from a row's key.
     combine: reduces rows to one per key, and accepts its own results as input.
-    max_pieces: how many batches a partition holds side by side before they are rewritten as one. Above 1, a small
-        batch no longer costs a rewrite of a large partition, but `read` has to combine the pieces.
+    max_pieces: how many batches a partition holds side by side before the smallest are rewritten as one. Above 1,
+        a small batch no longer costs a rewrite of a large partition, but `read` has to combine the pieces.
     gather: see `Layer.stage_by`; worth it where a batch falls in many partitions.
     """
 
@@ -74,13 +74,27 @@ class MergedTable:
         return self._add(arrived)
 
     def _add(self, arrived: list[Part]) -> Change:
-        """Add staged pieces to their partitions, rewriting those that have no room for another."""
+        """Add staged pieces to their partitions, compacting those that have no room for another."""
         surplus = _within(arrived, self._partitions_with(self.max_pieces))
-        replaced = _within(self.layer.parts(self.table), {part.name for part in surplus})
+        replaced = [piece for part in surplus for piece in self._to_compact_with(part)]
         if surplus:
             arrived = self._restage(arrived, surplus, self._combined(self._read(surplus + replaced)))
         return Change(arrived, replaced)
 
+    def _to_compact_with(self, arrived: Part) -> list[Part]:
+        """The smallest pieces of a full partition: enough to make room, and any that are no larger than those together.
+
+        A large piece is thus rewritten only once as much again has arrived.
+        """
+        stored = _within(self.layer.parts(self.table), {arrived.name})
+        chosen, total = [], self.layer.folder.size(arrived.directory)
+        for size, piece in sorted((self.layer.folder.size(piece.directory), piece) for piece in stored):
+            if len(stored) - len(chosen) < self.max_pieces and size > total:
+                break
+            chosen.append(piece)
+            total += size
+        return chosen
+
     def _restage(self, staged: list[Part], outdated: list[Part], rows: DataFrame) -> list[Part]:
         """The staged parts, with `rows` in the place of the outdated ones."""
         written = self._stage(rows)

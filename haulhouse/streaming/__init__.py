@@ -1,6 +1,6 @@
 """Tables kept current from arriving Parquet files.
 
 Rows may come months late and none may be dropped, so no watermark could ever expire Spark's own streaming
-state. Each stored table is therefore its own state: a micro-batch is reduced first and then merged into just
-the partitions that it falls in.
+state. Each stored table is therefore its own state: a micro-batch is reduced first and then added to just
+the partitions that it falls in, as a piece of its own. Small pieces are compacted from time to time.
 """

@@ -18,9 +18,6 @@ from haulhouse.sources.layer import Layer, WarehouseDir
 from haulhouse.sources.schema import TIME, Field, optional, table
 from haulhouse.streaming.runner import CATCH_UP, Pace, arriving, follow
 
-# Appended pieces are disjoint, so they are only ever rewritten to keep the number of files down.
-MIN_APPENDED_PIECES = 16
-
 EXPORTED_TRIPS = table(
     "exported_trips",
     Field("plate", "string"),
@@ -76,9 +73,8 @@ def stream_master_tasks(
     come.
     """
     layer = Layer(spark, warehouse_dir, EXPORTED_EXECUTIONS.name)
-    max_pieces = max(pace.max_pieces, MIN_APPENDED_PIECES)
     combine = totals_of(EXPORTED_EXECUTIONS, days="max")
-    executions = MergedTable(layer, EXPORTED_EXECUTIONS, period_of("ordered_at"), combine, max_pieces)
+    executions = MergedTable(layer, EXPORTED_EXECUTIONS, period_of("ordered_at"), combine, pace.max_pieces)
     master = arriving(spark, data_dir, m.MASTER, pace)
     rows = m.pick(master, m.PLATE, m.TASK_ID, m.MECHANIC_ID, m.EXECUTION, ordered_at=m.ORDER["ordered_at"])
     timed = rows.where("task_id IS NOT NULL").withColumn("days", task_days())

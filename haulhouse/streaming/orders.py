@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulhouse.functions.durations import days_crossed, hours, time_bucket
@@ -14,6 +14,7 @@ from haulhouse.sources.schema import TIME, Field, optional, table
 from haulhouse.streaming.runner import CATCH_UP, Pace, arriving, follow
 
 SPELL_GAP_HOURS = 14 * 24
+TRUCK_BUCKETS = 8
 
 # `workshop_ids` is a set, so it is never longer than the list of workshops.
 REPAIR_SPELLS = table(
@@ -48,8 +49,12 @@ def stream_repair_spells(
 
     def absorb(new_pieces: DataFrame) -> Change:
         affected = _parts_within_reach(layer, new_pieces)
-        spells = REPAIR_SPELLS.conform(_spells(new_pieces.union(layer.read(REPAIR_SPELLS, affected))))
-        return Change(layer.stage_by(REPAIR_SPELLS, spells, period_of("last_ordered_at")), affected)
+        stored = layer.read(REPAIR_SPELLS, affected)
+        trucks = new_pieces.select("truck_id").distinct()
+        regrouped = REPAIR_SPELLS.conform(_spells(new_pieces.union(stored.join(trucks, "truck_id", "left_semi"))))
+        spells = regrouped.union(stored.join(trucks, "truck_id", "left_anti"))
+        staged = layer.stage_by(REPAIR_SPELLS, spells, _partition(F.col("last_ordered_at")), gather=True)
+        return Change(staged, affected)
 
     # Each order begins as a spell of its own.
     orders = (
@@ -62,13 +67,27 @@ def stream_repair_spells(
     return layer.read(REPAIR_SPELLS).withColumn("workshops", F.size("workshop_ids").cast("bigint")).drop("workshop_ids")
 
 
+def _partition(time: Column) -> Column:
+    """Spells are stored by the period of their end, and within it by a bucket of their truck."""
+    return period_of(time) * TRUCK_BUCKETS + F.pmod(F.xxhash64("truck_id"), F.lit(TRUCK_BUCKETS))
+
+
 def _parts_within_reach(layer: Layer, new_pieces: DataFrame) -> list[Part]:
-    """Spells are stored by the period of their end. One that ended over 14 days before every new order is final."""
+    """The parts that a new order falls in, or that hold a spell of its truck within 14 days of the new orders."""
     stored = layer.parts(REPAIR_SPELLS)
     if not stored:
         return []
-    [earliest] = new_pieces.agg(period_of(F.min("first_ordered_at") - hours(SPELL_GAP_HOURS))).first()
-    return [part for part in stored if earliest is not None and int(part.name) >= earliest]
+    gap = hours(SPELL_GAP_HOURS)
+    reach = new_pieces.groupBy("truck_id").agg(
+        (F.min("first_ordered_at") - gap).alias("since"), (F.max("last_ordered_at") + gap).alias("until")
+    )
+    earliest = [first for (first,) in reach.select(_partition(F.col("since"))).distinct().collect()]
+    last = max(int(part.name) for part in stored)
+    later = {str(partition) for first in earliest for partition in range(first, last + 1, TRUCK_BUCKETS)}
+    near = layer.read(REPAIR_SPELLS, [part for part in stored if part.name in later]).join(reach, "truck_id")
+    near = near.where("last_ordered_at >= since AND first_ordered_at <= until").select(REPAIR_SPELLS.columns)
+    touched = near.union(new_pieces).select(_partition(F.col("last_ordered_at"))).distinct().collect()
+    return [part for part in stored if (int(part.name),) in touched]
 
 
 def _spells(pieces: DataFrame) -> DataFrame:

@@ -23,12 +23,12 @@ class Pace:
 
     every: how often to look for files, such as "5 minutes". Without it the stream ends once it has caught up.
     files_per_batch: the most files to take at once.
-    max_pieces: see `MergedTable`. Raise it when frequent small batches meet large partitions.
+    max_pieces: see `MergedTable`. With 1, the files hold one row per key, at the cost of a rewrite for each batch.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
-    max_pieces: int = 1
+    max_pieces: int = 16
 
 
 CATCH_UP = Pace()

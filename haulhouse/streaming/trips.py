@@ -1,4 +1,4 @@
-"""Totals kept current as trips arrive. A trip counts by the drivers and routes known when it does."""
+"""Totals kept current as trips arrive. A trip counts by the trucks, drivers and routes known when it does."""
 
 from __future__ import annotations
 
@@ -60,14 +60,16 @@ def stream_trip_costs(
     totals = MergedTable(layer, TRUCK_COSTS, F.col("period_id"), totals_of(TRUCK_COSTS), pace.max_pieces)
 
     def absorb(trips: DataFrame) -> Change:
+        fleet = Fleet.open(spark, data_dir)
         return totals.upsert(
-            trips.join(staff_as(Fleet.open(spark, data_dir), "driver_id"), "driver_id")
+            trips.join(staff_as(fleet, "driver_id"), "driver_id")
             .groupBy("truck_id", period_of("ended_at").alias("period_id"))
             .agg(
                 F.count("*").alias("trip_count"),
                 F.sum(driver_cost()).alias("driver_cost"),
                 fuel_cost(F.sum("fuel_used"), rates).alias("fuel_cost"),
             )
+            .join(fleet.trucks, "truck_id", "left_semi")
         )
 
     trips = arriving(spark, data_dir, TRIPS, pace)

@@ -10,6 +10,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from haulhouse.crosscheck import plain_sql
 from haulhouse.jobs import JOBS
@@ -19,8 +20,9 @@ from haulhouse.sources import fleet
 from haulhouse.sources.layer import Layer
 from haulhouse.sources.master import MASTER
 from haulhouse.streaming.export import EXPORTED_EXECUTIONS, EXPORTED_TRIPS, stream_master_tasks, stream_master_trips
-from haulhouse.streaming.orders import REPAIR_SPELLS, stream_repair_spells
+from haulhouse.streaming.orders import ORDER_PROGRESS, REPAIR_SPELLS, TRUCK_BUCKETS, stream_repair_spells
 from haulhouse.streaming.runner import Pace
+from haulhouse.streaming.trips import TRUCK_COSTS, TRUCK_POSITIONS, stream_trip_costs
 from tests.builders import arrow_table, repair_line, trip_line, write_tables
 from tests.compare import assert_same_table, listed, run_sql
 
@@ -95,4 +97,48 @@ def test_a_late_order_in_an_old_file_joins_two_spells_and_leaves_earlier_periods
     assert len(spells) == 3
     spells, after = receive(1_600_000_000, "2021-05-04")
     assert spells == [(datetime(2020, 6, 1), 1), (datetime(2021, 4, 20), 3)]
-    assert [part.name for part in before & after] == ["20202"]
+    assert [int(part.name) // TRUCK_BUCKETS for part in before & after] == [20202]
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_repair_spells", REPAIR_SPELLS),
+        ("stream_truck_position", TRUCK_POSITIONS),
+        ("stream_order_progress", ORDER_PROGRESS),
+    ],
+)
+def test_one_late_row_rewrites_little_of_the_table(spark, odd_tables, tmp_path, name, table):
+    deliver(odd_tables, tmp_path, 0)
+    pq.write_table(pq.read_table(fleet.table_path(odd_tables, fleet.ROUTES)), fleet.table_path(tmp_path, fleet.ROUTES))
+    JOBS[name](spark, tmp_path, tmp_path)
+    before = Layer(spark, tmp_path, table.name)
+    for arriving in (fleet.TRIPS, fleet.WORK_ORDERS):
+        folder = fleet.table_path(tmp_path, arriving)
+        linked = pq.read_table(folder, filters=[(link.name, ">", 0) for link in arriving.links])
+        pq.write_table(linked.sort_by(arriving.columns[1])[:1], f"{folder}/late.parquet")
+    JOBS[name](spark, tmp_path, tmp_path)
+    after = set(Layer(spark, tmp_path, table.name).parts())
+    assert after - set(before.parts())
+    assert before.read(table, set(before.parts()) - after).count() <= before.read(table).count() / 10
+
+
+def test_compaction_bounds_the_pieces_and_spares_the_large_one(spark, tmp_path):
+    layer = Layer(spark, tmp_path, "layer")
+    totals = merging.MergedTable(layer, TRUCK_COSTS, F.lit(0), merging.totals_of(TRUCK_COSTS), max_pieces=3)
+
+    def add_trucks(count: int) -> list:
+        ones = (f"1 AS {column}" for column in TRUCK_COSTS.columns[1:])
+        layer.publish(*totals.upsert(spark.range(count).selectExpr("id AS truck_id", *ones)))
+        return layer.parts()
+
+    [large] = add_trucks(20_000)
+    for _ in range(5):
+        assert large in (parts := add_trucks(1)) and len(parts) <= 3
+    assert listed(totals.read().where("truck_id < 2"), "trip_count") == [(1,), (6,)]
+
+
+def test_no_costs_are_stored_for_unknown_trucks(spark, tmp_path):
+    trips = [{"driver_id": 1, "truck_id": truck_id} for truck_id in (1, 2, None)]
+    stream_trip_costs(spark, write_tables(tmp_path / "in", trips=trips, trucks=[{}], employees=[{}]), tmp_path)
+    assert listed(Layer(spark, tmp_path, TRUCK_COSTS.name).read(TRUCK_COSTS), "truck_id") == [(1,)]
