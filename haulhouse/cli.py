@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from haulhouse.functions.costs import Rates
 from haulhouse.jobs import JOBS
 from haulhouse.plans.loading import LoadError, audit_report, finished_loads
-from haulhouse.plans.normalize.job import NORMALIZED
+from haulhouse.plans.normalize.job import NORMALIZED, normalize_master_strict
 from haulhouse.plans.normalize.views import normalized_fleet
-from haulhouse.plans.warehouse import check_warehouse, open_warehouse
+from haulhouse.plans.warehouse import StaleStar, check_warehouse, open_warehouse
 from haulhouse.session import get_session
 from haulhouse.sources.files import Folder
 from haulhouse.sources.fleet import SchemaMismatch
@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_session()
     try:
         arguments.action(spark, arguments)
-    except (AnalysisException, CommandError, FileNotFoundError, LoadError, SchemaMismatch) as error:
+    except (AnalysisException, CommandError, FileNotFoundError, LoadError, SchemaMismatch, StaleStar) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     finally:
@@ -75,6 +75,8 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data", help="folder with the input tables, each as <name>.parquet")
     source.add_argument("--normalized", metavar="WAREHOUSE", help="read this warehouse's normalised tables instead")
     run.add_argument("--warehouse", help="folder for what the job stores; without one it is a trial run")
+    run.add_argument("--database", help="catalog database to publish to (default: haulhouse)")
+    run.add_argument("--export", help="name of the export table to merge (default: fleet_master)")
     run.add_argument("--strict", action="store_true", help="fail at the first bad row instead of quarantining it")
     run.add_argument("--gapless-ids", action="store_true", help="number rows 1, 2, 3, ... alike in every run")
     run.add_argument("--hours-per-day", type=int, help="paid hours per workshop day (default: 8)")
@@ -82,13 +84,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--cutoff", type=date.fromisoformat, help="first date that a model may not learn from")
     run.add_argument("--every", help="keep a stream running and look for files this often, e.g. '5 minutes'")
     run.add_argument("--files-per-batch", type=int, help="most files that a stream takes at once")
-    run.add_argument("--max-pieces", type=int, help="batches that a stream adds to a partition before rewriting it")
+    run.add_argument("--max-pieces", type=int, help="batches that a stream keeps side by side in a partition")
 
     sql = commands.add_parser("sql", parents=[result], help="query the stored tables and the reports")
     sql.set_defaults(action=_sql)
     sql.add_argument("statement")
     sql.add_argument("--warehouse", required=True)
-    sql.add_argument("--data", help="the tables that the star was built from, unless they are in the warehouse")
+    sql.add_argument("--data", help="refuse the star unless it was built from the tables in this folder")
 
     for name, action in (("audit", _audit), ("verify", _verify), ("leftovers", _leftovers)):
         command = commands.add_parser(name, help=action.__doc__)
@@ -113,6 +115,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     pace = _given(every=arguments.every, files_per_batch=arguments.files_per_batch, max_pieces=arguments.max_pieces)
     options = _given(
         warehouse_dir=arguments.warehouse,
+        database=arguments.database,
+        export=arguments.export,
         strict=arguments.strict,
         gapless_ids=arguments.gapless_ids,
         cutoff=arguments.cutoff,
@@ -127,7 +131,10 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         inspect.signature(job).bind(spark, source, **options)
     except TypeError as error:
         raise CommandError(f"{arguments.job}: {error}") from None
-    _deliver(job(spark, source, **options), arguments)
+    result = job(spark, source, **options)
+    _deliver(result, arguments)
+    if job is normalize_master_strict and (failed := result.where("status = 'failed'").first()):
+        raise CommandError(f"Load {failed.load_name} failed")
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -152,7 +159,8 @@ def _layers(spark: SparkSession, warehouse_dir: str) -> dict[str, Layer]:
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """show each layer's progress, finished loads and last failure"""
     for name, layer in _layers(spark, arguments.warehouse).items():
-        print(name, *(f"{mark}={value}" for mark, value in _given(**layer.marks).items()), sep="\n  ")
+        marks = _given(**layer.marks | {"loads": None})
+        print(name, *(f"{mark}={value}" for mark, value in marks.items()), sep="\n  ")
         if loads := finished_loads(layer):
             audit_report(layer).show(len(loads), truncate=False)
 

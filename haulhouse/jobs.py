@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 
 from haulhouse.analytics import earnings, irregularities, maintenance, network, route_sketches
 from haulhouse.models import forecast, predictions, segments
-from haulhouse.plans import warehouse
+from haulhouse.plans import catalog, warehouse
 from haulhouse.plans.normalize import extracts
 from haulhouse.plans.normalize import job as normalization
 from haulhouse.plans.star import corrected_reports, reports, workings
 from haulhouse.plans.star import job as star
-from haulhouse.plans.updates import export_merge, facts, upserts
+from haulhouse.plans.updates import double_entries, export_merge, facts, upserts
 from haulhouse.quality import export_checks, export_profile, integrity, reconciliation
 from haulhouse.streaming import export as export_streams
 from haulhouse.streaming import orders as order_streams
@@ -64,6 +64,8 @@ _ALL = (
     corrected_reports.report_truck_profit_corrected,
     corrected_reports.fleet_rollup,
     warehouse.refresh_warehouse,
+    catalog.publish_warehouse,
+    double_entries.remove_double_entries,
     export_merge.merge_master_into_tables,
     upserts.upsert_employees,
     upserts.upsert_trucks,
@@ -78,6 +80,7 @@ _ALL = (
     integrity.check_table_rules,
     reconciliation.load_rejections,
     reconciliation.reconcile_package_quantity,
+    reconciliation.master_coverage,
     reconciliation.star_coverage,
     export_profile.approx_master_profile,
     export_profile.approx_hot_keys,

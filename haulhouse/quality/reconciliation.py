@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,26 @@ from haulhouse.functions.age_bands import CLOSED_BANDS, age_band
 from haulhouse.functions.durations import years_crossed
 from haulhouse.functions.periods import is_past_closing, period_of
 from haulhouse.functions.rows import all_present
+from haulhouse.operators.constraints import REASON, flag_broken_fields, flag_orphans
 from haulhouse.operators.quarantine import QUARANTINE
 from haulhouse.operators.skew import splittable
 from haulhouse.plans import ledger
-from haulhouse.plans.normalize.extracts import load_trip_package
+from haulhouse.plans.normalize import tables as t
 from haulhouse.plans.normalize.job import NORMALIZED, normalize
+from haulhouse.plans.normalize.loads import CITIES, TRIP_IDENTITY
+from haulhouse.plans.normalize.views import normalized_fleet
 from haulhouse.plans.star.booked import periods_with_trips
 from haulhouse.sources import master as m
 from haulhouse.sources.fleet import Fleet, Source
 from haulhouse.sources.layer import Layer, WarehouseDir
+from haulhouse.sources.schema import Field
+
+
+def _normalized(spark: SparkSession, fleet: Fleet, warehouse_dir: WarehouseDir, *only: str) -> Layer:
+    """The normalised layer, after running those loads that it has not finished for this very export."""
+    layer = Layer(spark, warehouse_dir, NORMALIZED)
+    gapless_ids = layer.marks.get("options", {}).get("gapless_ids", False)
+    return normalize(fleet, layer, only or None, resume=fleet.stamp(m.MASTER) is not None, gapless_ids=gapless_ids)
 
 
 def load_rejections(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
@@ -25,14 +38,13 @@ def load_rejections(spark: SparkSession, source: Source, warehouse_dir: Warehous
 
     Loads that the warehouse is known to have finished for this very export are not run again.
     """
-    fleet = Fleet.open(spark, source)
-    layer = normalize(fleet, Layer(spark, warehouse_dir, NORMALIZED), resume=fleet.stamp(m.MASTER) is not None)
+    layer = _normalized(spark, Fleet.open(spark, source), warehouse_dir)
     reasons = layer.read(QUARANTINE).groupBy("load_name", "reason")
     return reasons.agg(F.count("*").alias("row_count"), F.min("record").alias("example"))
 
 
-def reconcile_package_quantity(spark: SparkSession, source: Source) -> DataFrame:
-    """Packages per plate and type in the export against those that a trial normalisation loads.
+def reconcile_package_quantity(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
+    """Packages per plate and type in the export against those that the normalisation loads.
 
     `difference` is negative where lines are lost, and positive where ambiguous lookups multiply them.
     """
@@ -40,7 +52,9 @@ def reconcile_package_quantity(spark: SparkSession, source: Source) -> DataFrame
     key = ["plate", "package_type"]
     lines = m.pick(fleet.master, m.PLATE, m.PACKAGE).where(all_present(key))
     exported = lines.selectExpr(*key, "quantity AS exported")
-    loaded = load_trip_package(spark, fleet).selectExpr(*key, "quantity AS loaded")
+    tables = normalized_fleet(_normalized(spark, fleet, warehouse_dir, "trip_package"))
+    per_truck = tables.trip_packages.join(tables.trips, "trip_id").groupBy("truck_id", "package_type")
+    loaded = per_truck.agg(F.sum("quantity").alias("loaded")).join(tables.trucks, "truck_id").select(*key, "loaded")
     return (
         exported.unionByName(loaded, allowMissingColumns=True)
         .groupBy(key)
@@ -52,6 +66,48 @@ def reconcile_package_quantity(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+def master_coverage(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
+    """Account for every row of the export: loaded, multiplied, rejected, ignored, or the lookup that drops it.
+
+    One row per `kind` of row and the first `outcome` that applies. The counts add up to the export's rows, repeated
+    ones included. Only a row's trip or task execution is followed, not its package or material.
+    """
+    fleet = Fleet.open(spark, source)
+    layer = _normalized(spark, fleet, warehouse_dir, "route", "driver", "mechanic", "task", "work_order")
+    staff = layer.read(t.EMPLOYEE).select("employee_id")
+    orders = layer.read(t.WORK_ORDER).join(layer.read(t.TRUCK), "truck_id")
+
+    def tallied(kind: str, fields: Iterable[Field], columns: m.Group, *keys: str) -> DataFrame:
+        rows = flag_broken_fields(m.pick(fleet.master.where(m.row_kind() == kind), columns), fields)
+        return with_matches(rows.groupBy("plate", *keys, REASON).count(), layer.read(t.TRUCK), "trucks", "plate")
+
+    def with_matches(rows: DataFrame, parent: DataFrame, name: str, *keys: str) -> DataFrame:
+        return rows.join(splittable(parent.groupBy(*keys).agg(F.count("*").alias(name))), list(keys), "left")
+
+    trips = flag_orphans(tallied("trip", t.TRIP.fields, TRIP_IDENTITY, *CITIES, "driver_id"), "driver_id", staff)
+    trips = with_matches(trips, layer.read(t.ROUTE), "routes", *CITIES).selectExpr(
+        "'trip' AS kind",
+        f"""CASE WHEN trucks IS NULL THEN 'no_truck' WHEN routes IS NULL THEN 'no_route'
+                 WHEN {REASON} IS NOT NULL THEN 'rejected' WHEN trucks > 1 OR routes > 1 THEN 'multiplied'
+                 ELSE 'loaded' END AS outcome""",
+        "count",
+    )
+    lookups = {"ordered_at": m.ORDER["ordered_at"], "name": m.TASK["name"], "employee_id": m.MECHANIC["employee_id"]}
+    repairs = tallied("maintenance", t.ORDER_TASK.fields, m.PLATE | m.EXECUTION | lookups, *lookups)
+    repairs = with_matches(repairs, orders, "orders", "plate", "ordered_at")
+    repairs = with_matches(repairs, staff, "staff", "employee_id")
+    repairs = with_matches(repairs, layer.read(t.TASK), "tasks", "name").selectExpr(
+        "'maintenance'",
+        f"""CASE WHEN trucks IS NULL THEN 'no_truck' WHEN orders IS NULL THEN 'no_order'
+                 WHEN tasks IS NULL THEN 'no_task' WHEN staff IS NULL THEN 'no_mechanic'
+                 WHEN {REASON} IS NOT NULL THEN 'rejected' WHEN orders > 1 OR tasks > 1 THEN 'multiplied'
+                 ELSE 'loaded' END""",
+        "count",
+    )
+    others = fleet.master.where(m.row_kind() == "other").selectExpr("'other'", "'ignored'", "1L")
+    return trips.union(repairs).union(others).groupBy("kind", "outcome").agg(F.sum("count").alias("row_count"))
+
+
 def star_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Account for every trip and order task: counted in the booked facts, or the first reason why it is not.
 

@@ -51,6 +51,12 @@ def test_a_strict_failure_is_an_error_and_shows_in_the_audit(haulhouse, tmp_path
     assert status == 1 and "no finished trip table" in output
 
 
+@pytest.mark.parametrize("job", [["normalize_master_strict"], ["refresh_warehouse", "--strict"]])
+def test_every_strict_job_ends_with_a_failure_status(haulhouse, tmp_path, job):
+    status, output = haulhouse("run", *job, "--data", write_tables(tmp_path, fleet_master=[trip_line(plate=None)]))
+    assert status == 1 and "Load truck failed" in output
+
+
 def test_verify_fails_on_a_broken_rule(spark, haulhouse, tmp_path):
     load_route(spark, write_tables(tmp_path / "in", fleet_master=[trip_line()]), tmp_path)
     layer = Layer(spark, tmp_path, NORMALIZED)

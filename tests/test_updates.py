@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from haulhouse.crosscheck import plain_sql
 from haulhouse.functions.periods import with_calendar
 from haulhouse.operators.quarantine import QUARANTINE
+from haulhouse.plans.normalize.job import NORMALIZED, normalize
+from haulhouse.plans.normalize.views import normalized_fleet
+from haulhouse.plans.star.reports import report_maintenance_cost
 from haulhouse.plans.star.tables import FACT_MAINTENANCE_CORRECTED
 from haulhouse.plans.updates import facts
+from haulhouse.plans.updates.double_entries import remove_double_entries, single_entry_fleet
 from haulhouse.plans.updates.export_merge import ADDITIONS, merge_master_into_tables, merged_fleet
 from haulhouse.plans.updates.upserts import upsert_employees, upsert_trucks
 from haulhouse.quality.integrity import check_table_rules
-from haulhouse.sources.fleet import EMPLOYEES, OPERATIONAL_TABLES, TRUCKS, Fleet
+from haulhouse.sources.fleet import EMPLOYEES, MATERIALS, OPERATIONAL_TABLES, TRUCKS, Fleet, table_path
 from haulhouse.sources.layer import Layer
-from tests.builders import repair_line, trip_line, write_tables
+from tests.builders import arrow_table, repair_line, trip_line, write_tables
 from tests.compare import assert_same_table, bag, listed, run_sql
 
 
@@ -71,12 +76,109 @@ def test_refreshing_periods_equals_a_rebuild_and_leaves_the_other_files_alone(sp
     assert rebuilt == 0 and third.parts() == second.parts()
 
 
+def without_last_rows(fleet: Fleet, *names: str) -> Fleet:
+    """The tables as they were before the last fifth of the ids in the named ones arrived."""
+    earlier = {}
+    for table in (table for table in OPERATIONAL_TABLES if table.name in names):
+        ids = listed(fleet.read(table), table.id_column)
+        earlier[table.name] = fleet.read(table).where(f"{table.id_column} < {ids[len(ids) * 4 // 5][0]}")
+    return fleet.replacing(**earlier)
+
+
+@pytest.mark.parametrize("late", [["work_orders"], ["trucks", "employees"], ["task_materials", "truck_models"]])
+def test_tasks_count_once_what_they_refer_to_has_arrived(spark, odd_tables, tmp_path, late):
+    facts.refresh_maintenance_fact(spark, without_last_rows(Fleet.open(spark, odd_tables), *late), tmp_path)
+    facts.refresh_maintenance_fact(spark, odd_tables, tmp_path)
+    stored = with_calendar(Layer(spark, tmp_path, facts.MAINTENANCE_PERIODS).read(FACT_MAINTENANCE_CORRECTED))
+    assert_same_table(stored.toArrow(), run_sql(odd_tables, plain_sql("fact_maintenance_corrected")))
+
+
+def test_merged_trips_count_once_their_packages_and_trucks_have_arrived(spark, odd_tables, tmp_path):
+    earlier = without_last_rows(Fleet.open(spark, odd_tables), "trips", "trip_packages", "trucks")
+    facts.merge_trip_fact(spark, earlier, tmp_path, batches=1)
+    merged = facts.merge_trip_fact(spark, odd_tables, tmp_path, batches=1)
+    assert_same_table(merged.toArrow(), run_sql(odd_tables, plain_sql("merge_trip_fact")))
+    parts = Layer(spark, tmp_path, facts.TRIP_TOTALS.name).parts()
+    facts.merge_trip_fact(spark, odd_tables, tmp_path)
+    assert Layer(spark, tmp_path, facts.TRIP_TOTALS.name).parts() == parts
+
+
+def test_the_trip_fact_is_rebuilt_when_a_second_normalisation_issues_new_ids(spark, tmp_path):
+    def fuel_cost_per_plate(*rows: dict) -> list[tuple]:
+        export = Fleet.open(spark, write_tables(tmp_path / "in", fleet_master=rows))
+        layer = normalize(export, Layer(spark, tmp_path, NORMALIZED), only=["trip_package"], gapless_ids=True)
+        fact = facts.merge_trip_fact(spark, normalized_fleet(layer), tmp_path, batches=1)
+        return listed(fact.join(normalized_fleet(layer).trucks, "truck_id"), "plate", "fuel_cost")
+
+    known, earlier = trip_line(plate="Z", fuel=1), trip_line("2020-01-01", plate="A", fuel=2)
+    assert fuel_cost_per_plate(known) == [("Z", 100)]
+    assert fuel_cost_per_plate(known, earlier) == [("A", 200), ("Z", 100)]
+
+
+def test_double_entries_go_and_their_children_follow_the_row_that_stays(spark, tmp_path):
+    source = write_tables(
+        tmp_path / "in",
+        trips=[{}, {}, {"fuel_used": 2}],
+        trip_packages=[{"trip_id": 1}, {"trip_id": 2}, {"trip_id": 9}, {}],
+        work_orders=[{"status": "a"}, {"status": "A"}, {"status": "a"}],
+        order_tasks=[{"order_id": 3}, {"order_id": 1}, {"order_id": 3}, {"order_id": 2}],
+    )
+    assert listed(remove_double_entries(spark, source, tmp_path)) == [
+        ("order_tasks", 1, "moved", 1),
+        ("order_tasks", 2, "removed", 1),
+        ("order_tasks", 3, "removed", 1),
+        ("trip_packages", 2, "moved", 1),
+        ("trips", 2, "removed", 1),
+        ("work_orders", 3, "removed", 1),
+    ]
+    cleaned = single_entry_fleet(spark, source, tmp_path)
+    assert listed(cleaned.trip_packages, "trip_id") == [(None,), (1,), (1,), (9,)]
+    assert listed(cleaned.order_tasks, "order_task_id", "order_id") == [(1, 1), (4, 2)]
+    assert remove_double_entries(spark, cleaned).isEmpty()
+
+
+def test_a_merge_takes_no_stranger_for_a_known_person_or_task_and_changes_no_past_cost(spark, tmp_path):
+    source = write_tables(
+        tmp_path / "in",
+        truck_models=[{"brand": "B1"}],
+        trucks=[{"plate": "OLD", "model_id": 1}],
+        employees=[{"employee_id": 1, "national_id": 5, "hourly_rate": 7}],
+        workshops=[{}],
+        repair_tasks=[{"name": "T1"}, {"name": "Brakes"}],
+        task_materials=[{"task_id": 1, "material_id": 4, "quantity": 1, "material_price": 20}],
+        trips=[{"started_at": "2020-01-05"}],
+        work_orders=[{"truck_id": 1, "workshop_id": 1}],
+        order_tasks=[dict(order_id=1, task_id=1, mechanic_id=1, started_at="2020-01-05", ended_at="2020-01-06")],
+        fleet_master=[
+            trip_line(),
+            repair_line(task=(1, "T1", 3), material=("MA", "Filter", 20)),
+            repair_line(task=(1, "T1", 3), material=("MB", "Oil", 5)),
+            repair_line(task=(2, "Paint", 3), material=("MA", "Filter", 20)),
+        ],
+    )
+    catalogue = [{"material_id": 3, "code": "MA"}, {"material_id": 4, "code": "MA"}]
+    pq.write_table(arrow_table(MATERIALS, catalogue), table_path(source, MATERIALS))
+    added = dict(listed(merge_master_into_tables(spark, source, tmp_path), "table_name", "added_rows"))
+    assert [added[name] for name in ("trips", "order_tasks", "materials", "task_materials")] == [0, 1, 1, 0]
+    assert listed(Layer(spark, tmp_path, ADDITIONS).read(QUARANTINE), "load_name", "reason") == [
+        ("employees", "employee_id is known with another national_id"),
+        ("order_tasks", "task_id is known with another name"),
+        ("repair_tasks", "task_id is known with another name"),
+        ("task_materials", "task_id is known with another name"),
+        ("task_materials", "task_id is known without it"),
+        ("trip_packages", "no match in trips"),
+        ("trips", "driver_id is known with another national_id"),
+    ]
+    costs = report_maintenance_cost(spark, merged_fleet(spark, source, tmp_path))
+    assert listed(costs.where("plate = 'OLD'"), "cost") == [(8 * 7 + 20,)]
+
+
 def test_merging_an_export_adds_only_what_is_unknown(spark, tmp_path):
     known_trip = {"started_at": "2020-01-10 08:30", "driver_id": 1, "truck_id": 41}
     source = write_tables(
         tmp_path / "in",
         trucks=[{"truck_id": 40, "plate": "A"}, {"truck_id": 41, "plate": "A"}],
-        employees=[{"employee_id": 1, "hourly_rate": 7}],
+        employees=[{"employee_id": 1, "national_id": 1001, "hourly_rate": 7}],
         trips=[{"trip_id": 5} | known_trip, {"trip_id": 6, "truck_id": 900}],
         trip_packages=[{"trip_id": 5, "package_type": "S", "unit_price": 10, "quantity": 3}],
         fleet_master=[
