@@ -35,9 +35,9 @@ UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Wi
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def tables(request, data_root, odd_tables, tmp_path_factory):
+def tables(request, odd_tables, tmp_path_factory):
     if request.param == "sample":
-        yield data_root / "sf0.01"
+        yield request.getfixturevalue("data_root") / "sf0.01"
     elif request.param == "empty":
         yield write_tables(tmp_path_factory.mktemp("empty"))
     else:
@@ -47,10 +47,11 @@ def tables(request, data_root, odd_tables, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, tables):
+def results(request, spark, tables, write_plans):
     """The selected jobs, run a few at a time: on tables this small, one alone leaves most cores idle."""
 
     def run(name: str):
+        spark.sparkContext.setLocalProperty("haulhouse.testedJob", name)
         result = JOBS[name](spark, str(tables))
         return result, result.toArrow()
 
@@ -61,7 +62,7 @@ def results(request, spark, tables):
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if stated_in_sql(name)])
-def test_job_agrees_with_sql(results, tables, name, capsys):
+def test_job_agrees_with_sql(results, write_plans, tables, name, capsys):
     result, rows = results[name].result()
     if ids := GENERATED_IDS.get(name):
         assert rows[ids[0]].null_count == 0
@@ -69,4 +70,6 @@ def test_job_agrees_with_sql(results, tables, name, capsys):
         rows = rows.drop_columns(ids[0])
     assert_same_table(rows, run_sql(tables, plain_sql(name)))
     result.explain()
-    assert not UNSCALABLE.search(capsys.readouterr().out)
+    plans = [capsys.readouterr().out, *(plan for job, plan in write_plans if job == name)]
+    assert not any(map(UNSCALABLE.search, plans))
+    assert len(plans) > 1 or not name.startswith(("load_", "fact_", "upsert_"))
