@@ -119,20 +119,32 @@ def _calibrate(measured: DataFrame, labels: DataFrame, guarantee: Guarantee) ->
 
 
 def _propose_ladder(examples: DataFrame) -> list[list[int]]:
-    """For each penalty, the cutoff at which each rule gains most. Among equals it is the middle one."""
-    counts = np.zeros((2, len(RULES), STEPS + 1), np.int64)
-    cells = examples.select(F.col("good").cast("int"), F.posexplode("shares")).groupBy("good", "pos", "col").count()
-    for good, rule, share, count in cells.collect():
-        counts[good, rule, share] = count
-    bad_above, good_above = counts.sum(axis=2, keepdims=True) - counts.cumsum(axis=2)
+    """Take up the rules one by one, each for what it gains among the texts that those before it let through.
+
+    For each penalty a rule gets the cutoff at which it gains most, and among equals the middle one.
+    """
 
     def best(gains: np.ndarray) -> int:
         equals = np.flatnonzero(gains == gains.max())
         return int(equals[len(equals) // 2]) if gains.max() > 0 else STEPS
 
+    ladder = np.full((len(PENALTIES), len(RULES)), STEPS)
+    while (gains := _gains(examples)).max() > 0:
+        rule = int(gains[-1].max(axis=1).argmax())
+        ladder[:, rule] = np.minimum.accumulate([best(at_penalty) for at_penalty in gains[:, rule]])
+        examples = examples.where(F.col("shares")[rule] <= int(ladder[-1, rule]))
+    return ladder.tolist()
+
+
+def _gains(examples: DataFrame) -> np.ndarray:
+    """The bad texts caught less the penalty for the good ones, as [penalty, rule, cutoff]."""
+    counts = np.zeros((2, len(RULES), STEPS + 1), np.int64)
+    cells = examples.select(F.col("good").cast("int"), F.posexplode("shares")).groupBy("good", "pos", "col").count()
+    for good, rule, share, count in cells.collect():
+        counts[good, rule, share] = count
+    bad_above, good_above = counts.sum(axis=2, keepdims=True) - counts.cumsum(axis=2)
     # Charging for one good text more than was seen keeps a rule from resting on a handful of bad ones.
-    rungs = [[best(gains) for gains in bad_above - penalty * (good_above + 1)] for penalty in PENALTIES]
-    return np.minimum.accumulate(rungs).tolist()
+    return np.array([bad_above - penalty * (good_above + 1) for penalty in PENALTIES])
 
 
 def _climb(good: DataFrame, ladder: list[list[int]], guarantee: Guarantee) -> DataFrame:
