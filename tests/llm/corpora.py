@@ -23,9 +23,9 @@ ODD_TEXTS = [
     "one",
     "Two Words",
     "two   words",
-    "ÀÉÎ İstanbul ΟΔΟΣ Straße é ́x K",
-    "no break   wide　   x\u0085 y \x1c z  \n\n  end  ",
-    "﻿😀 日本語。\n次の行 \x00nul\x00 it's we'll 'd",
+    "ÀÉÎ İstanbul ΟΔΟΣ Straße e\u0301 \u0301x \u212a",
+    "no\u00a0break \u00a0 wide\u3000 \u2028 x\u0085 y \x1c z  \n\n  end  ",
+    "\ufeff😀 日本語。\n次の行 \x00nul\x00 it's we'll 'd",
     "a  <|endoftext|> b<|startoftext|>  <|endoftext|",
     "same line\n\n \nsame line\r\nsame line\n \n# * $ % & | < >",
     "ha " * 400,

@@ -56,10 +56,10 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
 
 
 def test_overlaps_names_and_untouched_rows(spark):
-    rows = [(1, "﻿a +4222222222222 b"), (1, "1.2.3.4@x.io﻿😀"), (None, "ADA L. and Adam"), (2, None), (3, "")]
+    rows = [(1, "\ufeffa +4222222222222 b"), (1, "1.2.3.4@x.io\ufeff😀"), (None, "ADA L. and Adam"), (2, None), (3, "")]
     docs = frame(spark, [*rows, rows[0]])
     cleaned = sanitise(docs, Policy(protected_names=("Ada", "Ada L.")))
-    texts = [(None, "[NAME] and Adam"), (1, "[EMAIL]﻿😀"), *[(1, "﻿a [PHONE] b")] * 2, (2, None), (3, "")]
+    texts = [(None, "[NAME] and Adam"), (1, "[EMAIL]\ufeff😀"), *[(1, "\ufeffa [PHONE] b")] * 2, (2, None), (3, "")]
     assert listed(cleaned, "doc_id", "text") == texts
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in cleaned.collect())
     assert cleaned.dtypes == docs.dtypes and bag(cleaned.drop("text", "n_chars")) == bag(docs.drop("text", "n_chars"))

@@ -27,7 +27,7 @@ from tests.llm.corpora import ODD_TEXTS, frame, prose, with_odd_rows, write_corp
 
 library, encoder = cache(Tokenizer.from_file), cache(Encoder)
 ROWS = with_odd_rows(prose(Random(size), size) for size in (30, 5, 400, 30_000))
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　᠎́aZ9é…Σ'.😀", "  ", "'s", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u180e\u0301aZ9é…Σ'.😀", "  ", "'s", "<|endoftext|>", "<|"]
 
 
 def whole(path: str, text: str | None) -> list[int]:
