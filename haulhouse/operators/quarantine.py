@@ -11,6 +11,11 @@ from haulhouse.operators.constraints import REASON
 from haulhouse.sources.layer import Layer, Part
 from haulhouse.sources.schema import Field, Table, table
 
+# With a file open for accepted rows and one for rejected rows, Spark need not sort them apart. It sorts on reaching
+# this number, not on passing it. The setting is never lowered again: a write that another thread has planned without a
+# sort would then fail.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 3
+
 # `record` holds the rejected values as JSON, since they need not fit the columns of any table.
 QUARANTINE = table(
     "quarantine", Field("load_name", "string"), Field(REASON, "string"), Field("record", "string"), key_width=0
@@ -57,6 +62,8 @@ def stage_screened(layer: Layer, load_name: str, target: Table, flagged: DataFra
     )
     if strict:
         return Screened([layer.stage(target, rows.selectExpr(*typed), load_name)], [], **counts.get)
+    if int(layer.spark.conf.get(_OPEN_FILES_SETTING)) < _OPEN_FILES:
+        layer.spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
     rows = rows.selectExpr(*typed, *_quarantine_columns(flagged, load_name))
     parts = layer.stage_by(target, rows, F.col(REASON).isNull())
     return Screened(

@@ -32,7 +32,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting for a while. Other threads see it too, so it must be one that changes no result."""
+    """Change a setting for a while. Other threads see it too, so it must be safe to change in the middle of a query."""
     before = spark.conf.get(name)
     spark.conf.set(name, value)
     try:
