@@ -20,6 +20,9 @@ from haulhouse.sources.scratch import materialize, materialize_measured
 KEY = ["id_key", "row_hash"]
 KEY_SCHEMA = "id_key long, row_hash long"
 
+# A batch on its way to Python exists several times over, all outside the executor's heap.
+ARROW_BATCH_BYTES = 11 << 20
+
 # A table of findings is broadcast up to this size in memory, of which a row without arrays takes at most so much.
 MAX_BROADCAST_BYTES = 128 << 20
 _FINDING_BYTES = 64
@@ -30,7 +33,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def keyed(docs: DataFrame, *extra: Column) -> DataFrame:
-    """`doc_id`, a `text` that is never null, the `KEY` columns and any `extra` ones."""
+    """`doc_id`, a `text` that is never null, the `KEY` columns and any `extra` ones.
+
+    Every operator starts here, so this also lowers the session's size of Arrow batches to what suits texts. It stays
+    lowered, since a result is computed only when the caller uses it.
+    """
+    session = docs.sparkSession
+    if session._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > ARROW_BATCH_BYTES:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
     key = F.coalesce(doc_id, F.lit(0)).alias("id_key"), F.xxhash64(doc_id, text).alias("row_hash")
     return docs.select(doc_id.alias("doc_id"), text.alias("text"), *key, *extra)
@@ -61,7 +71,7 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 def findings(rows: DataFrame, purpose: str, array_bytes: Column | int = 0) -> DataFrame:
     """`stored` rows that are to be joined back to the documents, each with arrays of at most `array_bytes`.
 
-    If their measured size allows it they are broadcast, and no text has to move. Otherwise the join shuffles both sides.
+    If their measured size allows it they are broadcast, and no text has to move. Otherwise both sides are shuffled.
     """
     with passing_shuffles(rows.sparkSession):
         copy, size = materialize_measured(rows, purpose, bytes=F.sum(F.lit(_FINDING_BYTES) + array_bytes))
