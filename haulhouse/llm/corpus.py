@@ -22,6 +22,7 @@ KEY_SCHEMA = "id_key long, row_hash long"
 
 # A batch on its way to Python exists several times over, all outside the executor's heap.
 ARROW_BATCH_BYTES = 11 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A table of findings is broadcast up to this size in memory, of which a row without arrays takes at most so much.
 MAX_BROADCAST_BYTES = 128 << 20
@@ -35,12 +36,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def keyed(docs: DataFrame, *extra: Column) -> DataFrame:
     """`doc_id`, a `text` that is never null, the `KEY` columns and any `extra` ones.
 
-    Every operator starts here, so this also lowers the session's size of Arrow batches to what suits texts. It stays
-    lowered, since a result is computed only when the caller uses it.
+    Every operator starts here, so this also gives a session that has chosen no size for Arrow batches one that suits
+    texts. It stays in force, since a result is computed only when the caller uses it.
     """
-    session = docs.sparkSession
-    if session._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > ARROW_BATCH_BYTES:
-        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(ARROW_BATCH_BYTES)))
     doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
     key = F.coalesce(doc_id, F.lit(0)).alias("id_key"), F.xxhash64(doc_id, text).alias("row_hash")
     return docs.select(doc_id.alias("doc_id"), text.alias("text"), *key, *extra)

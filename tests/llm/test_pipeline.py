@@ -10,9 +10,9 @@ from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from haulhouse.llm import queries
+from haulhouse.llm import corpus, queries
 from tests.compare import listed
-from tests.llm.corpora import altered, prose, with_odd_rows, write_corpus
+from tests.llm.corpora import altered, frame, prose, with_odd_rows, write_corpus
 
 QUERIES = [
     queries.language_model_scores,
@@ -65,3 +65,24 @@ def test_no_step_pairs_all_rows_or_sorts_them_in_one_task(spark, tokenizer_path,
     assert not re.search(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*SinglePartition", plans)
     if query in (queries.personal_data, queries.benchmark_contamination):
         assert not re.search("Python|Arrow|Pandas|ExistingRDD", plans)
+
+
+@pytest.mark.parametrize("limit, is_broadcast", [(corpus.MAX_BROADCAST_BYTES, True), (100, False)])
+def test_findings_are_broadcast_only_up_to_their_limit(spark, monkeypatch, capsys, limit, is_broadcast):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", limit)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = frame(session, [(1, "a"), (1, "b"), (None, "b"), (0, "b")])
+    kept = corpus.without(docs, corpus.keyed(docs).where("text = 'a' OR doc_id IS NULL"))
+    kept.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    assert listed(kept, "doc_id", "text") == [(0, "b"), (1, "b")]
+
+
+@pytest.mark.parametrize("chosen", [None, "1m"])
+def test_arrow_batches_are_made_smaller_unless_their_size_was_chosen(spark, chosen):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if chosen:
+        session.conf.set(setting, chosen)
+    corpus.keyed(frame(session, []))
+    assert session.conf.get(setting) == (chosen or str(corpus.ARROW_BATCH_BYTES))
