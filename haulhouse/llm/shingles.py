@@ -23,8 +23,7 @@ from haulhouse.llm.batches import (
     scramble,
     text_bytes,
 )
-from haulhouse.llm.corpus import KEY, KEY_SCHEMA, keyed, stored
-from haulhouse.sources.scratch import release
+from haulhouse.llm.corpus import KEY, KEY_SCHEMA, findings, keyed, stored
 
 # A task sorts the shingles of this much text at a time, on either side of the shuffle.
 _BLOCK_BYTES = 8 << 20
@@ -81,11 +80,9 @@ def shingled(docs: DataFrame, n_words: int, min_percent: int) -> DataFrame:
     postings = rows.select("id_key", "text").mapInArrow(post, _POSTINGS)
     credits = postings.groupBy("bucket").applyInArrow(_credits, "id_key long, credit long, debt long")
     balances = credits.groupBy("id_key").agg((F.sum("credit") - F.min("debt")).alias("balance"))
-    suspects = stored(balances.where("balance >= 0").select("id_key", F.lit(True).alias("suspect")), "suspects")
+    suspects = findings(balances.where("balance >= 0").select("id_key", F.lit(True).alias("suspect")), "suspects")
     schema = f"doc_id long, {KEY_SCHEMA}, n_shingles long, digest binary, shingles array<long>"
-    described = stored(rows.join(suspects, "id_key", "left").mapInArrow(describe, schema), "shingles")
-    release(suspects)
-    return described
+    return stored(rows.join(suspects, "id_key", "left").mapInArrow(describe, schema), "shingles")
 
 
 def _postings(block: pa.RecordBatch, n_words: int, min_percent: int, bucket_bits: int) -> pa.RecordBatch:
