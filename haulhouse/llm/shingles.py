@@ -17,6 +17,7 @@ from haulhouse.llm.batches import (
     by_bytes,
     find_words,
     lower_ascii,
+    numbered,
     positions,
     row_sums,
     run_starts,
@@ -29,10 +30,11 @@ from haulhouse.llm.corpus import KEY, KEY_SCHEMA, findings, keyed, stored
 _BLOCK_BYTES = 8 << 20
 # A shingle is sorted as one integer: its leading bits, then its row in the block.
 _ROW_BITS = 13
+# Credits are fewer than shingles, so one account of documents collects those of four buckets' worth of text.
+_ACCOUNT_BITS = 2
 
-_POSTINGS = (
-    "bucket long, keys array<int>, owners array<long>, repeated array<int>, credited array<long>, credits array<long>"
-)
+_CREDITS = "credited array<long>, credits array<long>"
+_POSTINGS = f"bucket long, keys array<int>, owners array<long>, repeated array<int>, {_CREDITS}"
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> Ragged:
@@ -77,10 +79,12 @@ def shingled(docs: DataFrame, n_words: int, min_percent: int) -> DataFrame:
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_described(batch, n_words) for batch in by_bytes(batches))
 
+    def credit(bucket: pa.Table) -> pa.Table:
+        return _credits(bucket, n_accounts=1 << max(bucket_bits - _ACCOUNT_BITS, 0))
+
     postings = rows.select("id_key", "text").mapInArrow(post, _POSTINGS)
-    credits = postings.groupBy("bucket").applyInArrow(_credits, "id_key long, credit long, debt long")
-    balances = credits.groupBy("id_key").agg((F.sum("credit") - F.min("debt")).alias("balance"))
-    suspects = findings(balances.where("balance >= 0").select("id_key", F.lit(True).alias("suspect")), "suspects")
+    credits = postings.groupBy("bucket").applyInArrow(credit, f"account long, {_CREDITS}")
+    suspects = findings(credits.groupBy("account").applyInArrow(_suspects, "id_key long, suspect boolean"), "suspects")
     schema = f"doc_id long, {KEY_SCHEMA}, n_shingles long, digest binary, shingles array<long>"
     return stored(rows.join(suspects, "id_key", "left").mapInArrow(describe, schema), "shingles")
 
@@ -120,19 +124,38 @@ def _postings(block: pa.RecordBatch, n_words: int, min_percent: int, bucket_bits
     )
 
 
-def _credits(bucket: pa.Table) -> pa.Table:
-    """For each id, how many of its shingles in this bucket occur elsewhere, and the fewest that a row of it needs."""
+def _credits(bucket: pa.Table, n_accounts: int) -> pa.Table:
+    """Credit each id with its shingles in this bucket that occur elsewhere, and pack all credits by account."""
     keys, owners, repeated, credited, credits = (pc.list_flatten(column).to_numpy() for column in bucket.columns[1:])
     packed = np.concatenate([keys, repeated]).astype(np.int64) << 32 | np.arange(len(keys) + len(repeated))
     packed.sort()
     first = run_starts(packed >> 32)
     shared = packed[~(first & np.roll(first, -1))] & 0xFFFFFFFF
     earners = owners[shared[shared < len(keys)]]
-    amounts = np.concatenate([np.ones_like(earners), credits])
-    entries = {"credit": np.maximum(amounts, 0), "debt": pa.array(-amounts, mask=amounts > 0)}
-    per_id = pa.table({"id_key": np.concatenate([earners, credited])} | entries).group_by("id_key", use_threads=False)
-    totals = per_id.aggregate([("credit", "sum"), ("debt", "min")])
-    return totals.rename_columns({"credit_sum": "credit", "debt_min": "debt"})
+    ids, earned, needed = _balances(np.append(earners, credited), np.append(np.ones_like(earners), credits))
+    amounts = np.append(earned, -needed)
+    ids, amounts = np.tile(ids, 2)[amounts != 0], amounts[amounts != 0]
+    accounts = (scramble(ids.view(np.uint64)) % n_accounts).view(np.int64)
+    order = np.argsort(accounts, kind="stable")
+    bounds = np.append(np.flatnonzero(run_starts(accounts[order])), len(order))
+    lists = {"credited": Ragged(ids[order], bounds).as_lists(), "credits": Ragged(amounts[order], bounds).as_lists()}
+    return pa.table({"account": accounts[order[bounds[:-1]]]} | lists)
+
+
+def _suspects(account: pa.Table) -> pa.Table:
+    ids, earned, needed = _balances(*(pc.list_flatten(column).to_numpy() for column in account.columns[1:]))
+    suspects = ids[earned >= needed]
+    return pa.table({"id_key": suspects, "suspect": np.ones(len(suspects), bool)})
+
+
+def _balances(credited: np.ndarray, credits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids, what each has earned, and the least that any row of it needs, or 0 where that is not said."""
+    numbers, ids = numbered(credited)
+    earned, needed, is_need = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64), credits < 0
+    np.add.at(earned, numbers[~is_need], credits[~is_need])
+    needed[numbers[is_need]] = -credits[is_need]
+    np.minimum.at(needed, numbers[is_need], -credits[is_need])
+    return ids.to_numpy(), earned, needed
 
 
 def _described(batch: pa.RecordBatch, n_words: int) -> pa.RecordBatch:
