@@ -32,8 +32,8 @@ from haulhouse.sources.scratch import release
 LIGHT_LIST = 16
 # A list is scanned in tiles of about this many entries, which may go to different tasks.
 TILE = 1024
-# A subset is made, counted and joined, where an entry of a list is only passed.
-SUBSET_COST = 3
+# A subset is written, and shuffled and sorted several times. An entry of a list is only passed in memory.
+SUBSET_COST = 50
 
 
 def similar_components(sets: DataFrame, min_percent: int, boundary: int | None = None) -> DataFrame:
@@ -55,14 +55,16 @@ def similar_components(sets: DataFrame, min_percent: int, boundary: int | None =
     if boundary is None:
         # One row for each length of a prefix.
         boundary = cheapest_boundary(loads.groupBy("n_keys").agg(F.count("*"), F.sum("scan_cost")).collect())
-    sized = entries.join(loads.select("set_id", (F.col("n_keys") > boundary).alias("large")), "set_id")
-    scanned = _meetings(sized, min_percent).where("one.large OR other.large").groupBy(*_pair()).count()
-    subsets = _contested(_subsets(sized.where("NOT large")), min_percent)
-    enumerated = _meetings(subsets, min_percent).select(*_pair()).distinct()
-    links = _verified(scanned.where("count >= 2").drop("count").union(enumerated), sets, min_percent)
+    sides = loads.select("set_id", (F.col("n_keys") > boundary).alias("large"))
+    sized = stored(entries.join(sides, "set_id"), "entries")
+    candidates = _scanned_pairs(sized, min_percent)
+    if boundary >= 2:
+        subsets = stored(_contested(stored(_subsets(sized.where("NOT large")), "subsets"), min_percent), "subsets")
+        candidates = candidates.union(_meetings(subsets, subsets, min_percent).select(*_pair()).distinct())
+    links = _verified(candidates, sets, min_percent)
     with passing_shuffles(sets.sparkSession):
         roots = component_roots(links.union(led))
-    release(entries, led)
+    release(entries, sized, led)
     return roots
 
 
@@ -125,11 +127,18 @@ def _contested(entries: DataFrame, min_percent: int) -> DataFrame:
     return hopeful.withColumns(details).select("key", "set_id", "size", "room", "group", *details)
 
 
-def _meetings(entries: DataFrame, min_percent: int) -> DataFrame:
+def _scanned_pairs(entries: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs with a large set that meet in two lists. Small sets are listed apart, so they never pass each other."""
+    sides = F.when(F.col("large"), F.lit([True, False])).otherwise(F.lit([True]))
+    met = _meetings(entries.withColumn("large", F.explode(sides)), entries, min_percent, "large")
+    return met.groupBy(*_pair()).count().where("count >= 2").drop("count")
+
+
+def _meetings(seekers: DataFrame, sought: DataFrame, min_percent: int, *also_equal: str) -> DataFrame:
     """Entries `one` and `other` of a list that have room for a link and are not yet connected, each pair once."""
-    seekers = entries.where("outsider").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    sought = entries.withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles"))
-    met = seekers.alias("one").join(sought.alias("other"), ["key", "tile"])
+    seekers = seekers.where("outsider").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    sought = sought.withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles"))
+    met = seekers.alias("one").join(sought.alias("other"), ["key", "tile", *also_equal])
     once = F.expr("one.group <> other.group AND (NOT other.outsider OR one.set_id < other.set_id)")
     return met.where(once & _have_room(min_percent))
 
