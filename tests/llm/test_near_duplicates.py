@@ -56,7 +56,7 @@ def test_sample_and_very_long_documents(spark, tmp_path, sample_texts):
 
 def test_the_boundary_lies_where_subsets_stop_being_cheaper_than_scans():
     assert cheapest_boundary([]) == cheapest_boundary([(30, 10, 300)]) == 0
-    assert cheapest_boundary([(30, 10, 300), (2, 100, 5000), (4, 100, 9000), (3, 100, 10)]) == 4
+    assert cheapest_boundary([(30, 10, 300), (2, 100, 50_000), (4, 100, 90_000), (3, 100, 10)]) == 4
 
 
 def test_one_row_of_each_group_stays(spark):
