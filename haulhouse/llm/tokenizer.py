@@ -1,16 +1,17 @@
 """Encoding batches of text with a given tokenizer file, to exactly the ids that its library gives for whole texts.
 
-Texts are cut where no token can span the cut: before ASCII white space that follows any other character. Most of
-the pieces are common words, so the library sees each distinct piece once, and never a long text at a time.
+Texts are cut where no token can span the cut: before white space or punctuation that ends a word. Most of the pieces
+are common words, so the library sees each distinct piece once, and never a long text at a time.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,7 @@ from haulhouse.llm.batches import (
     balanced_slices,
     bounds_of,
     byte_lengths,
+    in_range,
     not_blank,
     numbered,
     row_sums,
@@ -34,8 +36,9 @@ from haulhouse.llm.batches import (
 TEXT_BYTES = 4 << 20
 CALL_BYTES = 1 << 13
 # A worker stops adding to the pieces that it remembers when they take this much memory.
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 48 << 20
 
+_PUNCTUATION = ",."
 # The characters beyond ASCII that Unicode counts, or once counted, as white space.
 _WIDE_BLANKS = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
@@ -46,11 +49,10 @@ _LOCAL_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_BLANK_SPLITTERS = [
+_WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
 ]
 
 
@@ -69,7 +71,7 @@ class Encoder:
     def __init__(self, path: str) -> None:
         self._model = Path(path).read_bytes()
         self._is_json = Path(path).suffix == ".json"
-        self.cuts_texts = self._is_json and _splits_at_blanks(json.loads(self._model))
+        self.cuts_texts = self._is_json and _keeps_words_apart(json.loads(self._model))
         self._known_pieces = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -86,8 +88,12 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
         pieces, ids = self._look_up(texts)
-        in_order = ids.take(pieces.values)
-        return Ragged(in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[pieces.bounds].astype(np.int64))
+        offsets = ids.offsets.to_numpy()
+        starts = offsets[pieces.values]
+        lengths = offsets[pieces.values + 1] - starts
+        bounds = bounds_of(lengths)
+        places = np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+        return Ragged(ids.values.to_numpy()[places], bounds[pieces.bounds])
 
     def _look_up(self, texts: pa.Array) -> tuple[Ragged, pa.ListArray]:
         """Each text as numbers of pieces, and the ids of the piece with each number."""
@@ -106,7 +112,9 @@ class Encoder:
         return Ragged(place[numbers], np.searchsorted(cuts, bounds)), ids
 
     def _call_library(self, pieces: pa.Array) -> pa.ListArray:
-        ids = self._library([piece.decode(errors="replace") for piece in pieces.to_pylist()])
+        data, cuts = text_bytes(pieces)
+        joined = data.tobytes()
+        ids = self._library([str(joined[start:end], "utf-8", "replace") for start, end in pairwise(cuts.tolist())])
         bounds = bounds_of(np.fromiter(map(len, ids), np.int64))
         return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), bounds).as_lists()
 
@@ -123,18 +131,19 @@ class Encoder:
 
 
 def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and the positions of ASCII white space that does not follow white space of any kind."""
+    """The ends of texts, ASCII white space that follows no other white space, and punctuation that follows a to z."""
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = ~not_blank(data[1:]) & (data[:-1] > ord(" "))
     doubtful = np.flatnonzero(cut[1:] & (data >= 0x80)) + 1
     before = sum(data.take(doubtful - back, mode="clip").astype(np.int64) << 8 * (back - 1) for back in (1, 2, 3))
     blanks = [int.from_bytes(chr(code).encode()) for code in _WIDE_BLANKS]
     cut[doubtful[np.isin(before, blanks) | np.isin(before & 0xFFFF, blanks)]] = False
+    cut[1:-1] |= np.logical_or.reduce([data[1:] == ord(mark) for mark in _PUNCTUATION]) & in_range(data[:-1], "a", "z")
     cut[bounds] = True
     return np.flatnonzero(cut)
 
 
-def _splits_at_blanks(config: dict) -> bool:
+def _keeps_words_apart(config: dict) -> bool:
     def steps(part: str, plural: str) -> list[dict]:
         return config[part].get(plural, [config[part]]) if config.get(part) else []
 
@@ -143,7 +152,7 @@ def _splits_at_blanks(config: dict) -> bool:
 
     return (
         all(among(step, _LOCAL_NORMALIZERS) for step in steps("normalizer", "normalizers"))
-        and any(among(step, _BLANK_SPLITTERS) for step in steps("pre_tokenizer", "pretokenizers")[:1])
-        and not any(added["rstrip"] or any(map(str.isspace, added["content"])) for added in config["added_tokens"])
+        and any(among(step, _WORD_SPLITTERS) for step in steps("pre_tokenizer", "pretokenizers")[:1])
+        and not any(a["rstrip"] or re.search(rf"[\s{_PUNCTUATION}]", a["content"]) for a in config["added_tokens"])
         and not config["model"].get("dropout")
     )
