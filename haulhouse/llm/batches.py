@@ -95,6 +95,8 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
 
 def balanced_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to at most `limit`. A larger row stands alone."""
+    # Every task comes through here. Arrow's own allocator would hold freed memory that numpy then cannot reuse.
+    pa.set_memory_pool(pa.system_memory_pool())
     bounds, start = bounds_of(sizes + ROW_BYTES), 0
     while start < len(sizes):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
