@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.llm.corpus import KEY, findings, keyed, stored, without
-from haulhouse.llm.expressions import bind, indices, lower_words, word_count
+from haulhouse.llm.expressions import bind, indices, lower_words, sliding, word_count
 from haulhouse.sources.scratch import release
 
 
@@ -105,12 +105,6 @@ def _fingerprints(words: Column, lengths: Sequence[int], rule: Rule) -> Column:
 
 
 def _winnow(hashes: Column, length: int, k: int) -> Column:
-    per_window = length - k + 1
-
-    def minima(grams: Column) -> Column:
-        starts = indices(F.size(grams) - per_window + 1)
-        return F.transform(starts, lambda start: F.array_min(F.slice(grams, start + 1, per_window)))
-
     def runs(least: Column) -> Column:
         def run(first: Column, following: Column) -> Column:
             last = F.coalesce(following, F.size(least)) - 1
@@ -120,8 +114,7 @@ def _winnow(hashes: Column, length: int, k: int) -> Column:
         changes = F.filter(indices(F.size(least)), lambda start: ~least[start].eqNullSafe(F.get(least, start - 1)))
         return bind(changes, lambda firsts: F.transform(firsts, lambda first, i: run(first, F.get(firsts, i + 1))))
 
-    grams = F.transform(indices(F.size(hashes) - k + 1), lambda i: F.xxhash64(F.lit(length), F.slice(hashes, i + 1, k)))
-    return bind(bind(grams, minima) if per_window > 1 else grams, runs)
+    return bind(sliding(sliding(hashes, k, F.xxhash64), length - k + 1, F.least), runs)
 
 
 def _extend_hits(words: Column) -> Column:

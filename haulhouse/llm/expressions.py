@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -32,6 +33,20 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return bind(values, lambda all_: F.aggregate(indices(F.length(F.bin(F.size(all_)))), all_, widen))
 
 
+def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """One value for every `width` consecutive ones, combined from two overlapping halves in log(width) passes."""
+
+    def widened(narrow: Column, step: int) -> Column:
+        count = F.greatest(F.size(narrow) - step, F.lit(0))
+        return F.zip_with(F.slice(narrow, 1, count), F.slice(narrow, step + 1, count), lambda a, b: combine(a, b))
+
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = bind(values, partial(widened, step=step)), covered + step
+    return values
+
+
 def with_slicer(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
     """Give `body` a function from a start and an end to that part of `text`, whose cost is that of the part alone.
 
