@@ -1,8 +1,8 @@
 """Predicting text bit by bit with logistic context mixing (Mahoney, "Adaptive Weighing of Context Models", 2005).
 
 Each predictor looks up counts under a hash of the last few bytes and the bits of this byte so far. Their log-odds are
-added with one of several weight sets, which a gate picks by how familiar the context is. A last stage refines the
-result with a gain for each level of confidence. Weights and gains go on learning while a text is read.
+added with one of several trained weight sets, which a gate picks by how familiar the context is. While a text is read,
+gradient steps go on adjusting those weights, and an adaptive map that refines the mixed log-odds.
 
 A *gram* is a byte with the bytes before it, as a little-endian integer whose top byte is the latest. All log-odds are
 those of the bit that really follows. That is legitimate since every stage is an odd function of them.
@@ -10,13 +10,14 @@ those of the bit that really follows. That is legitimate since every stage is an
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
-from haulhouse.llm.batches import Ragged, bounds_of, eight_bytes, not_blank, run_starts, scramble
+from haulhouse.llm.batches import GOLDEN, Ragged, bounds_of, eight_bytes, not_blank, scramble
 
 # For each predictor, the bytes of context (at most 6) and the bits of its hash. A bucket counts the values of a nibble.
 CONTEXTS = {1: 13, 2: 15, 3: 17, 4: 18}
@@ -25,14 +26,17 @@ CONTEXTS = {1: 13, 2: 15, 3: 17, 4: 18}
 _BEFORE, _END = 0xFE, 0xFF
 # How many observations the next shorter context is worth, and how many make a context familiar.
 _PRIOR, _FAMILIAR = np.float32(1.5), 32
-# Log-odds are bounded, and reach the mixer in ticks of a tenth so that they fit a byte.
+# Log-odds are bounded, and once weighed are kept in ticks of a tenth so that they fit a byte.
 _MAX_LOG_ODDS, _TICKS = 12, 10
+# A worker keeps those of recent grams in a table with a hash of so many bits.
+_RECENT_BITS = 20
 
-# Weights and gains are updated after every so many bytes of a text, at these rates.
+# Weights and map learn after every so many bytes of a text, at these rates. The map is linear between its knots.
 _STEP = 128
-_WEIGHT_RATE, _GAIN_RATE = np.float32(0.001), np.float32(0.001)
+_WEIGHT_RATE, _MAP_RATE = np.float32(0.01), np.float32(0.0005)
+_KNOTS = np.array([[1], [3], [_MAX_LOG_ODDS]], np.float32)
 # So many texts are read side by side, which keeps a step's arrays in the processor's cache.
-_TEAM = 24
+_TEAM = 32
 
 # How firmly the fitted weights are tied to those of a plain average.
 RIDGE = 2.0
@@ -102,8 +106,8 @@ class Mixer:
         log_odds, gates = self.predict(grams, own=1)
         equations = np.zeros((*self.weights.shape, len(self.contexts) + 1))
         for gate in np.unique(gates):
-            inputs, times = log_odds[:, gates == gate].transpose(2, 0, 1).astype(float, order="C"), counts[gates == gate]
-            weights = np.zeros_like(self.weights[gate])
+            inputs = log_odds[:, gates == gate].transpose(2, 0, 1).astype(float, order="C")
+            times, weights = counts[gates == gate], np.zeros_like(self.weights[gate])
             for _ in range(7):
                 mixed = np.clip(weights[:, None] @ inputs, -30, 30)
                 errors = 1 / (1 + np.exp(mixed))
@@ -115,23 +119,28 @@ class Mixer:
 
     def bits(self, grams: Ragged) -> np.ndarray:
         """The code length of each text's grams. It does not depend on the other texts of the batch."""
-        numbers, distinct = _numbered_grams(grams.values, self.contexts)
-        log_odds, gates = self.predict(distinct)
-        # Texts are filled up to whole steps with a gram that has no odds: it teaches nothing and costs exactly 8 bits.
-        inputs, gates = np.zeros((len(distinct) + 1, len(self.contexts), 8), np.int8), np.append(gates, 0).astype(np.int8)
-        inputs[:-1] = np.rint(log_odds * _TICKS).transpose(1, 0, 2)
         n_steps = -(-grams.lengths // _STEP)
-        filling = np.repeat(grams.bounds[1:], _STEP * n_steps - grams.lengths)
-        steps, first_steps = np.insert(numbers, filling, len(distinct)).reshape(-1, _STEP), bounds_of(n_steps)
-
-        nats, longest_first = np.zeros(len(n_steps)), np.argsort(-n_steps)
-        for team in np.array_split(longest_first, len(n_steps) // _TEAM + 1):
-            readers = _Readers(self.weights, len(team))
-            for step in range(n_steps[team].max(initial=0)):
-                team = team[n_steps[team] > step]
-                now = steps[first_steps[team] + step]
-                nats[team] += readers.read(inputs.take(now, axis=0), gates.take(now))
-        return nats / np.log(2) - 8 * (_STEP * n_steps - grams.lengths)
+        nats, longest_first, first_steps = np.zeros(len(n_steps)), np.argsort(-n_steps), bounds_of(n_steps)
+        # Texts are filled up to whole steps with a gram that has no odds: it teaches nothing and costs exactly 8 bits.
+        fillings = _STEP * n_steps - grams.lengths
+        with self._recent.rows_of(grams.values, self._weighed) as (table, rows):
+            steps = np.insert(rows, np.repeat(grams.bounds[1:], fillings), _RecentGrams.BLANK).reshape(-1, _STEP)
+            for team in np.array_split(longest_first, len(n_steps) // _TEAM + 1):
+                readers = _Readers(len(team), len(self.contexts))
+                for step in range(n_steps[team].max(initial=0)):
+                    team = team[n_steps[team] > step]
+                    nats[team] += readers.read(table.take(steps[first_steps[team] + step], axis=0))
+        return nats / np.log(2) - 8 * fillings
+
+    def _weighed(self, grams: np.ndarray) -> np.ndarray:
+        """The log-odds times the weights of each gram's gate, in ticks, as [gram, predictor and bit]."""
+        log_odds, gates = self.predict(grams)
+        ticks = (_TICKS * self.weights.mT).astype(np.float32).take(gates, axis=0) * log_odds.transpose(1, 0, 2)
+        return np.rint(ticks.clip(-127, 127)).reshape(len(grams), 8 * len(self.contexts))
+
+    @cached_property
+    def _recent(self) -> _RecentGrams:
+        return _RecentGrams(8 * len(self.contexts))
 
     @cached_property
     def _trees(self) -> np.ndarray:
@@ -148,44 +157,57 @@ def solve_weights(equations: np.ndarray, prior: np.ndarray) -> np.ndarray:
     return np.linalg.solve(tied, equations[..., -1:] + RIDGE * prior[..., None])[..., 0]
 
 
-def _numbered_grams(grams: np.ndarray, contexts: Mapping[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Each gram's number, and the distinct grams. Positions ride through the sort in the bits that grams leave unused."""
-    free_bits = 8 * (7 - max(contexts))
-    if len(grams) >> free_bits:
-        return np.unique(grams, return_inverse=True)[::-1]
-    packed = grams | np.arange(len(grams), dtype=np.uint64)
-    packed.sort()
-    first, numbers = run_starts(packed >> free_bits), np.empty(len(grams), np.int32)
-    numbers[packed.view(np.int64) & (1 << free_bits) - 1] = np.cumsum(first, dtype=np.int32) - 1
-    return numbers, packed[first] >> free_bits << free_bits
+class _RecentGrams:
+    """A row of bytes for each gram, computed only for those that are not found in their slot of a table.
+
+    After the slots come a row of zeros, and then room for the grams that the current batch did not find.
+    """
+
+    BLANK = 1 << _RECENT_BITS
+
+    def __init__(self, width: int) -> None:
+        # No gram uses its lowest byte, so none equals 1.
+        self._grams = np.ones(self.BLANK, np.uint64)
+        self._table = np.zeros((self.BLANK + self.BLANK // 4, width), np.int8)
+
+    @contextmanager
+    def rows_of(self, grams: np.ndarray, compute: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The table and each gram's row in it. New grams take their slots afterwards, when no row is in use."""
+        rows = self._slots(grams)
+        missed = np.flatnonzero(self._grams.take(rows) != grams)
+        new, numbers = np.unique(grams[missed], return_inverse=True)
+        rows[missed] = self.BLANK + 1 + numbers
+        if (lacking := self.BLANK + 1 + len(new) - len(self._table)) > 0:
+            self._table = np.pad(self._table, ((0, lacking), (0, 0)))
+        computed = self._table[self.BLANK + 1 :][: len(new)]
+        for start in range(0, len(new), 4096):
+            computed[start : start + 4096] = compute(new[start : start + 4096])
+        yield self._table, rows
+        slots, winners = np.unique(self._slots(new), return_index=True)
+        self._grams[slots], self._table[slots] = new[winners], computed[winners]
+
+    @staticmethod
+    def _slots(grams: np.ndarray) -> np.ndarray:
+        return (grams.byteswap() * GOLDEN >> 64 - _RECENT_BITS).view(np.int64)
 
 
 class _Readers:
-    """The adapting state of several texts that are read side by side, the longest first."""
-
-    def __init__(self, weights: np.ndarray, count: int) -> None:
-        n_gates, _, n_predictors = weights.shape
-        self._weights = np.tile(weights.mT.reshape(n_gates, -1).astype(np.float32), (count, 1, 1))
-        self._gains = np.ones(count * (_MAX_LOG_ODDS + 1), np.float32)
-        self._one_hot = np.eye(n_gates, dtype=np.float32)
-        # Multiplying by these adds up the predictors of each bit, or hands each of them the bit's error.
+    """What several texts, read side by side with the longest first, have learnt: factors on the weights, and a map."""
+
+    def __init__(self, count: int, n_predictors: int) -> None:
+        # Multiplying by this adds up the predictors of each bit.
         self._per_bit = np.tile(np.eye(8, dtype=np.float32), (n_predictors, 1)) / _TICKS
-        self._per_input = self._per_bit.T.copy()
-
-    def read(self, ticks: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        """Code one step, given as [text, byte, predictor, bit], then learn from it. Returns each text's cost in nats."""
-        count, chosen = len(gates), self._one_hot.take(gates, axis=0)
-        inputs = ticks.reshape(count, _STEP, -1).astype(np.float32)
-        weighed = chosen @ self._weights[:count]
-        weighed *= inputs
-        mixed = np.clip(weighed @ self._per_bit, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-        levels = np.abs(mixed).astype(np.int64)
-        levels += (_MAX_LOG_ODDS + 1) * np.arange(count)[:, None, None]
-        surprises = 1 + np.exp(-mixed * self._gains.take(levels))
+        self._factors = np.tile(self._per_bit, (count, 1, 1))
+        self._slopes = np.tile((_KNOTS.T == _MAX_LOG_ODDS).astype(np.float32), (count, 1, 1))
+
+    def read(self, ticks: np.ndarray) -> np.ndarray:
+        """Code one step, given as [text, byte, predictor and bit], then learn from it. Returns each text's nats."""
+        count, inputs = len(ticks), ticks.astype(np.float32)
+        factors, slopes = self._factors[:count], self._slopes[:count]
+        ramps = np.maximum(np.minimum((inputs @ factors).reshape(count, 1, -1), _KNOTS), -_KNOTS)
+        surprises = 1 + np.exp(-slopes @ ramps)
         errors = 1 - 1 / surprises
 
-        inputs *= np.matmul(errors, self._per_input, out=weighed)
-        self._weights[:count] += _WEIGHT_RATE * (chosen.mT @ inputs)
-        self._gains += _GAIN_RATE * np.bincount(levels.ravel(), (errors * mixed).ravel(), len(self._gains))
-        np.clip(self._gains, 0.1, 2, out=self._gains)
+        factors += (inputs.mT @ errors.reshape(count, _STEP, 8)) * (self._per_bit * (_WEIGHT_RATE / _TICKS))
+        slopes[:] = np.clip(slopes + _MAP_RATE * (errors @ ramps.mT), -2, 2)
         return np.log(surprises).sum(axis=(1, 2))
