@@ -25,7 +25,7 @@ MAX_TABLE_CELLS = 1 << 26
 # Words with more than one in so many tokens are broadcast as well, so there are fewer than this. The rest are joined.
 MAX_COMMON_WORDS = 1 << 21
 
-_TEXT_BYTES = 2 << 20
+_TEXT_BYTES = 1 << 20
 _COUNTED_BYTES = 16 << 20
 _CELLS_PER_SHARD = 1 << 16
 _GRAMS_PER_FIT = 50_000
@@ -71,15 +71,15 @@ def train_language_model(docs: DataFrame, contexts: Mapping[int, int] = CONTEXTS
 def score_documents(docs: DataFrame, model: LanguageModel, max_common_words: int = MAX_COMMON_WORDS) -> DataFrame:
     """For each row: `doc_id`, the mixer's `score` and `bits_per_byte`, and `n_tokens`, `n_known` and `base_score`.
 
-    Scores are log10 probabilities of the whole text with its end, which also counts as a byte. Each text starts from the
-    trained weights, so its score depends on no other row. A null or empty text is its end alone. Rows with a null or
-    repeated id are each scored, further columns are ignored, and an empty table gives an empty result.
+    Scores are log10 probabilities of the whole text with its end, which also counts as a byte. Each text starts from
+    the trained weights, so its score depends on no other row. A null or empty text is its end alone. Rows with a null
+    or repeated id are each scored, further columns are ignored, and an empty table gives an empty result.
     """
     common = model.words.where(F.col("count") > model.n_tokens / max_common_words).toArrow()
     shared = share(docs.sparkSession, (model.mixer, common))
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block in by_bytes(batches, 2 * _TEXT_BYTES):
+        for block in by_bytes(batches, 4 * _TEXT_BYTES):
             yield _score_block(block, *shared.value)
 
     schema = "doc_id long, n_bytes long, bits double, n_words long, n_common long, common double, rare array<binary>"
@@ -116,11 +116,12 @@ def _count_block(block: pa.RecordBatch, contexts: Mapping[int, int]) -> Iterator
     ends = pa.repeat(pa.scalar(b"", pa.large_binary()), len(block))
     words = pa.chunked_array([ends, *(find_words(texts).as_binary() for texts in _lowered(block))])
     values, counts = pc.value_counts(words).flatten()
-    yield pa.record_batch({"gram": pa.nulls(len(values), pa.int64()), "word": values.cast(pa.binary()), "count": counts})
+    no_grams = pa.nulls(len(values), pa.int64())
+    yield pa.record_batch({"gram": no_grams, "word": values.cast(pa.binary()), "count": counts})
 
 
 def _fill_tables(grams: DataFrame, contexts: Mapping[int, int]) -> np.ndarray:
-    """Add up the hashed tables in shards on the executors. The driver receives each cell once."""
+    """Add up the hashed tables on the executors, and collect each cell once, in dense shards."""
     size = table_size(contexts)
     n_shards = math.ceil(size / _CELLS_PER_SHARD)
 
@@ -130,18 +131,17 @@ def _fill_tables(grams: DataFrame, contexts: Mapping[int, int]) -> np.ndarray:
             cells = table_cells(batch["gram"].to_numpy().view(np.uint64), contexts)
             np.add.at(table, cells.ravel(), np.broadcast_to(batch["count"].to_numpy()[:, None], cells.shape).ravel())
         cells = np.flatnonzero(table)
-        bounds = np.searchsorted(cells, _CELLS_PER_SHARD * np.arange(n_shards + 1))
-        parts = {"cells": Ragged(cells % _CELLS_PER_SHARD, bounds), "counts": Ragged(table[cells], bounds)}
-        yield pa.record_batch({"shard": np.arange(n_shards)} | {name: part.as_lists() for name, part in parts.items()})
+        yield pa.record_batch({"cell": cells, "count": table[cells]})
 
-    def add_up(parts: pa.Table) -> pa.Table:
-        cells, counts = (pc.list_flatten(parts[name]).to_numpy() for name in ("cells", "counts"))
-        totals = np.bincount(cells, counts, _CELLS_PER_SHARD).astype(np.float32)
-        return pa.table({"shard": parts["shard"][:1], "totals": [totals.tobytes()]})
+    def densify(cells: pa.Table) -> pa.Table:
+        totals = np.zeros(_CELLS_PER_SHARD, np.float32)
+        totals[cells["cell"].to_numpy() % _CELLS_PER_SHARD] = cells["count"].to_numpy()
+        return pa.table({"shard": cells["shard"][:1], "totals": [totals.tobytes()]})
 
-    parts = grams.mapInArrow(scatter, "shard long, cells array<long>, counts array<long>")
+    sums = grams.mapInArrow(scatter, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count"))
+    shards = sums.withColumn("shard", F.expr(f"cell DIV {_CELLS_PER_SHARD}")).groupBy("shard")
     table = np.zeros((n_shards, _CELLS_PER_SHARD), np.float32)
-    for shard, totals in parts.groupBy("shard").applyInArrow(add_up, "shard long, totals binary").collect():
+    for shard, totals in shards.applyInArrow(densify, "shard long, totals binary").collect():
         table[shard] = np.frombuffer(totals, np.float32)
     return table.ravel()[:size]
 
