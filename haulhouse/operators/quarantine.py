@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -11,10 +12,10 @@ from haulhouse.operators.constraints import REASON
 from haulhouse.sources.layer import Layer, Part
 from haulhouse.sources.schema import Field, Table, table
 
-# With a file open for accepted rows and one for rejected rows, Spark need not sort them apart. It sorts on reaching
-# this number, not on passing it. The setting is never lowered again: a write that another thread has planned without a
-# sort would then fail.
-_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 3
+# With a file open for accepted rows and one for rejected rows, or for each period of five years, Spark need not sort
+# them apart. It sorts on reaching this number, not on passing it. The setting is never lowered again: a write that
+# another thread has planned without a sort would then fail.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 16
 
 # `record` holds the rejected values as JSON, since they need not fit the columns of any table.
 QUARANTINE = table(
@@ -47,10 +48,18 @@ def _quarantine_columns(flagged: DataFrame, load_name: str) -> list[str]:
     ]
 
 
-def stage_screened(layer: Layer, load_name: str, target: Table, flagged: DataFrame, strict: bool = False) -> Screened:
+def stage_screened(
+    layer: Layer,
+    load_name: str,
+    target: Table,
+    flagged: DataFrame,
+    strict: bool = False,
+    partition_by: Sequence[str] = (),
+) -> Screened:
     """Stage the rows without a `reason` for `target`, and the others for the quarantine.
 
     A `strict` caller publishes nothing if any row has a reason, so its rows are only counted and not divided.
+    They may instead be stored by the values of `partition_by`.
     """
     typed = [f"try_cast({field.name} AS {field.type}) AS {field.name}" for field in target.fields]
     counts = Observation()
@@ -60,10 +69,10 @@ def stage_screened(layer: Layer, load_name: str, target: Table, flagged: DataFra
         F.expr(f"count({REASON}) AS rejected_count"),
         F.expr(f"min({REASON}) AS first_reason"),
     )
-    if strict:
-        return Screened([layer.stage(target, rows.selectExpr(*typed), load_name)], [], **counts.get)
     if int(layer.spark.conf.get(_OPEN_FILES_SETTING)) < _OPEN_FILES:
         layer.spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    if strict:
+        return Screened([layer.stage(target, rows.selectExpr(*typed), load_name, partition_by)], [], **counts.get)
     rows = rows.selectExpr(*typed, *_quarantine_columns(flagged, load_name))
     parts = layer.stage_by(target, rows, F.col(REASON).isNull())
     return Screened(

@@ -43,7 +43,8 @@ def publish_warehouse(
     """
     fleet = Fleet.open(spark, source)
     copies, star = Layer(spark, warehouse_dir, PUBLISHED_TABLES), Layer(spark, warehouse_dir, PUBLISHED_STAR)
-    store_star(fleet, star, rates)
+    # One statement repoints a flat table. A partitioned one would show old and new periods together meanwhile.
+    store_star(fleet, star, rates, flat=True)
     copies.publish([copies.stage(table, fleet.read(table)) for table in OPERATIONAL_TABLES], copies.parts())
 
     home = _literal(f"{copies.folder.uri()}/_database")

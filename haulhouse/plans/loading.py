@@ -48,6 +48,7 @@ class Load:
     needs: tuple[str, ...] = ()
     reads: tuple[Table, ...] = ()
     verify_keys: bool = False
+    partition_by: tuple[str, ...] = ()
 
 
 def begin_run(
@@ -161,7 +162,7 @@ def _first_failure(runs: Iterable[Future]) -> BaseException | None:
 def _stage_and_check(layer: Layer, load: Load, rows_of: Callable[[Load], DataFrame], strict: bool) -> Screened:
     try:
         flagged = flag_broken_fields(rows_of(load), load.table.fields)
-        staged = stage_screened(layer, load.name, load.table, flagged, strict)
+        staged = stage_screened(layer, load.name, load.table, flagged, strict, load.partition_by)
         broken = staged.first_reason if strict else None
         if load.verify_keys and not broken:
             rules = key_violations(layer.read(load.table, staged.accepted), load.table, layer.read)

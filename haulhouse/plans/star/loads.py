@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,10 @@ def _load(table: Table, rows: Callable[[Star], DataFrame], *reads: Table) -> Loa
     return Load(table.name, table, rows, dimensions, reads, verify_keys=True)
 
 
+def _fact(table: Table, rows: Callable[[Star], DataFrame], *reads: Table) -> Load:
+    return replace(_load(table, rows, *reads), partition_by=("period_id",))
+
+
 def _copy(dimension: Table, source: Table) -> Load:
     return _load(dimension, lambda star: star.fleet.read(source), source)
 
@@ -89,12 +94,12 @@ DIMENSIONS = (
     _load(t.DIM_AGE_BAND, lambda star: literal_rows(star.spark, BOOKED_BANDS, t.DIM_AGE_BAND.ddl).coalesce(1)),
 )
 BOOKED_FACTS = (
-    _load(t.FACT_MAINTENANCE, _booked_maintenance, *_REPAIRS),
-    _load(t.FACT_TRIP, _booked_trips, *_JOURNEYS),
+    _fact(t.FACT_MAINTENANCE, _booked_maintenance, *_REPAIRS),
+    _fact(t.FACT_TRIP, _booked_trips, *_JOURNEYS),
 )
 CORRECTED_FACTS = (
-    _load(t.FACT_MAINTENANCE_CORRECTED, lambda star: corrected.maintenance_fact(star.fleet, star.rates), *_REPAIRS),
-    _load(t.FACT_TRIP_CORRECTED, lambda star: corrected.trip_fact(star.fleet, star.rates), *_JOURNEYS),
+    _fact(t.FACT_MAINTENANCE_CORRECTED, lambda star: corrected.maintenance_fact(star.fleet, star.rates), *_REPAIRS),
+    _fact(t.FACT_TRIP_CORRECTED, lambda star: corrected.trip_fact(star.fleet, star.rates), *_JOURNEYS),
 )
 BOOKED_STAR = DIMENSIONS + BOOKED_FACTS
 LOADS = BOOKED_STAR + CORRECTED_FACTS

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import time
 from collections import deque
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from os import PathLike
 from threading import Lock
 from typing import Any, NamedTuple
@@ -83,12 +83,17 @@ class Layer:
         paths = [self.folder.path_of(part.directory) for part in chosen if part.table == table.name]
         if not paths:
             return literal_rows(self.spark, [], table.ddl)
-        return self.spark.read.load(paths, format=table.format, schema=table.ddl)
+        return self.spark.read.load(paths, format=table.format, schema=table.ddl).selectExpr(*table.columns)
 
-    def stage(self, table: Table, rows: DataFrame, name: str = "all") -> Part:
-        """Write rows as one part that no reader sees yet."""
+    def stage(self, table: Table, rows: DataFrame, name: str = "all", partition_by: Sequence[str] = ()) -> Part:
+        """Write rows as one part that no reader sees yet.
+
+        A table's only part may have a subdirectory for each value of `partition_by`, which a filter can then skip.
+        """
         directory = self.folder.fresh_name(f"{table.name}/")
-        rows.write.save(self.folder.path_of(directory), format=table.format, **WRITE_OPTIONS)
+        # Without rows a partitioned write leaves only the marker file, and an object store keeps no empty directory.
+        options = {"partitionBy": list(partition_by)} if partition_by else WRITE_OPTIONS
+        rows.write.save(self.folder.path_of(directory), format=table.format, **options)
         return Part(table.name, name, directory)
 
     def stage_by(self, table: Table, rows: DataFrame, partition: Column, gather: bool = False) -> list[Part]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -65,6 +67,18 @@ def test_a_rerun_replaces_the_whole_star_and_its_audit(spark, tmp_path):
     assert layer.read(t.FACT_TRIP).isEmpty() and layer.parts(t.FACT_TRIP_CORRECTED) == []
 
 
+def test_facts_are_stored_by_period_and_a_filter_skips_the_others(spark, tmp_path, capsys):
+    trips = [trip(), trip(started_at="2022-06-01", ended_at="2022-06-02")]
+    build_star(spark, write_tables(tmp_path / "in", **CATALOGUES, trips=trips), tmp_path)
+    fact = Layer(spark, tmp_path, STAR).read(t.FACT_TRIP)
+    assert fact.dtypes == t.FACT_TRIP.conform(fact).dtypes
+    assert {file.split("/")[-2] for file in fact.inputFiles()} == {"period_id=20211", "period_id=20222"}
+    chosen = fact.where("period_id = 20222")
+    chosen.explain("formatted")
+    assert re.search(r"PartitionFilters: .*period_id#\w+ = 20222", capsys.readouterr().out)
+    assert listed(chosen, "period_id") == [(20222,)]
+
+
 def test_single_facts_stand_side_by_side_until_their_input_changes(spark, tmp_path):
     def stored_facts() -> set[str]:
         return {name for name in finished_loads(Layer(spark, tmp_path, STAR)) if name.startswith("fact")}
