@@ -34,7 +34,7 @@ _ROW_BITS = 13
 _ACCOUNT_BITS = 2
 
 _CREDITS = "credited array<long>, credits array<long>"
-_POSTINGS = f"bucket long, keys array<int>, owners array<long>, repeated array<int>, {_CREDITS}"
+_POSTINGS = f"bucket int, keys array<int>, owners array<long>, repeated array<int>, {_CREDITS}"
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> Ragged:
@@ -82,7 +82,8 @@ def shingled(docs: DataFrame, n_words: int, min_percent: int) -> DataFrame:
     def credit(bucket: pa.Table) -> pa.Table:
         return _credits(bucket, n_accounts=1 << max(bucket_bits - _ACCOUNT_BITS, 0))
 
-    postings = rows.select("id_key", "text").mapInArrow(post, _POSTINGS)
+    # The buckets are of equal size, so they are dealt in turn. Hashing their numbers would heap them on some tasks.
+    postings = rows.select("id_key", "text").mapInArrow(post, _POSTINGS).repartitionById(partitions, "bucket")
     credits = postings.groupBy("bucket").applyInArrow(credit, f"account long, {_CREDITS}")
     suspects = findings(credits.groupBy("account").applyInArrow(_suspects, "id_key long, suspect boolean"), "suspects")
     schema = f"doc_id long, {KEY_SCHEMA}, n_shingles long, digest binary, shingles array<long>"
@@ -114,7 +115,7 @@ def _postings(block: pa.RecordBatch, n_words: int, min_percent: int, bucket_bits
     short_keys = keys.astype(np.int32)
     return pa.record_batch(
         {
-            "bucket": buckets[bounds[:-1]].view(np.int64),
+            "bucket": buckets[bounds[:-1]].astype(np.int32),
             "keys": per_bucket(short_keys, alone),
             "owners": per_bucket(ids[rows], alone),
             "repeated": per_bucket(short_keys, first & ~alone),
