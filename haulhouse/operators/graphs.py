@@ -24,41 +24,38 @@ def component_roots(links: DataFrame) -> DataFrame:
     ends = links.toDF("one", "other").where("one <> other")
     downward = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
     edges = materialize(downward.distinct(), "edges")
-    while True:
-        settled, max_degree = _shape(edges)
-        if settled:
-            return edges
-        # Neither step meets a group larger than the largest degree, so only a hub makes salting worth its cost.
-        salted = max_degree > skew.MIN_HOT_ROWS
-        earlier, edges = edges, materialize(_small_star(_large_star(edges, salted), salted).distinct(), "edges")
+    while not _are_stars(edges):
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)).distinct(), "edges")
         release(earlier)
+    return edges
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
 
 
-def _shape(edges: DataFrame) -> tuple[bool, int]:
-    """Whether all nodes with a smaller neighbour have no other, as in finished stars, and the largest degree."""
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether all nodes with a smaller neighbour have no other."""
     nodes = _both_ways(edges).groupBy("node")
     degrees = nodes.agg(F.expr("count(*) AS degree"), F.expr("any(neighbour < node) AS led"))
-    return degrees.selectExpr("count_if(led AND degree > 1) = 0", "max(degree)").first()
+    return degrees.selectExpr("count_if(led AND degree > 1) = 0").first()[0]
 
 
-def _large_star(edges: DataFrame, salted: bool) -> DataFrame:
-    """Point each node's larger neighbours at the smallest node that it knows."""
-    known = _with_lowest(_both_ways(edges), "neighbour", salted)
-    return known.where("neighbour > node").selectExpr("neighbour AS node", "least(node, lowest) AS root")
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point each node's larger neighbours at the smallest node that it knows. Every edge leads down, to its `root`."""
+    known = edges.join(_lowest(edges).withColumnRenamed("node", "root"), "root", "left")
+    return known.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
-def _small_star(edges: DataFrame, salted: bool) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and its smaller neighbours, at the smallest of those."""
-    known = _with_lowest(edges, "root", salted)
+    known = edges.join(_lowest(edges), "node")
     return known.selectExpr("stack(2, node, lowest, root, lowest) AS (node, root)").where("node <> root")
 
 
-def _with_lowest(edges: DataFrame, other_end: str, salted: bool) -> DataFrame:
-    return skew.with_group_totals(edges, ["node"], [other_end] if salted else [], lowest=(F.min, other_end))
+def _lowest(edges: DataFrame) -> DataFrame:
+    """One row for each node with a smaller neighbour. A hub's edges are reduced, and joined to it, in many tasks."""
+    return skew.splittable(edges.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:

@@ -26,14 +26,26 @@ def solved_page_rank(links: list[tuple], damping: float) -> dict:
     return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * moves / moves.sum(axis=0), jump)))
 
 
-@pytest.mark.parametrize("salted", [False, True])
-def test_components_of_a_long_chain_and_a_hub(request, spark, salted):
-    if salted:
-        request.getfixturevalue("split_hot_keys")
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_components_of_a_long_chain_and_a_hub(spark, write_plans, broadcast_limit):
+    session, written_before = spark.newSession(), len(write_plans)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     chain = list(pairwise(Random(1).sample(range(60), 60)))
     hub = [(199, spoke) for spoke in range(100, 199)]
-    roots = component_roots(literal_rows(spark, [*chain, *hub, *hub, (500, 500)], "a int, b int"))
+    roots = component_roots(literal_rows(session, [*chain, *hub, *hub, (500, 500)], "a int, b int"))
     assert listed(roots) == [(node, 0) for node in range(1, 60)] + [(node, 100) for node in range(101, 200)]
+    assert not any("Window" in plan for _, plan in write_plans[written_before:])
+
+
+def test_components_of_a_random_graph_equal_those_of_merging_sets(spark):
+    random = Random(3)
+    links = [(random.randrange(1000), random.randrange(1000)) for _ in range(700)]
+    components = {node: {node} for link in links for node in link}
+    for one, other in links:
+        merged = components[one] | components[other]
+        components.update(dict.fromkeys(merged, merged))
+    expected = [(node, min(members)) for node, members in sorted(components.items()) if node != min(members)]
+    assert listed(component_roots(literal_rows(spark, links, "a int, b int"))) == expected
 
 
 def test_shortest_paths_around_a_one_way_ring(spark):
