@@ -1,6 +1,6 @@
 """Predicting text bit by bit with logistic context mixing (Mahoney, "Adaptive Weighing of Context Models", 2005).
 
-Each predictor looks up counts under a hash of the last few bytes and the bits of this byte so far. Their log-odds are
+Each predictor looks up the counts of exactly the last few bytes and the bits of this byte so far. Their log-odds are
 added with one of several trained weight sets, which a gate picks by how familiar the context is. While a text is read,
 gradient steps go on adjusting those weights, and an adaptive map that refines the mixed log-odds.
 
@@ -10,17 +10,17 @@ those of the bit that really follows. That is legitimate since every stage is an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
-from haulhouse.llm.batches import GOLDEN, Ragged, bounds_of, eight_bytes, not_blank, scramble
+from haulhouse.llm.batches import GOLDEN, Ragged, bounds_of, eight_bytes, not_blank, run_starts
 
-# For each predictor, the bytes of context (at most 6) and the bits of its hash. A bucket counts the values of a nibble.
-CONTEXTS = {1: 13, 2: 15, 3: 17, 4: 18}
+# For each predictor, the bytes of context (at most 6).
+CONTEXTS = (1, 2, 3, 4)
 
 # Bytes that UTF-8 never uses stand before and after each text.
 _BEFORE, _END = 0xFE, 0xFF
@@ -42,7 +42,7 @@ _TEAM = 32
 RIDGE = 2.0
 
 
-def text_grams(texts: Ragged, contexts: Mapping[int, int]) -> Ragged:
+def text_grams(texts: Ragged, contexts: Collection[int]) -> Ragged:
     """The gram of each byte of each text, and of its end."""
     count, unused = len(texts.lengths), np.uint64(8 * (7 - max(contexts)))
     marks = np.array([_END] + 7 * [_BEFORE], np.uint8)
@@ -52,58 +52,95 @@ def text_grams(texts: Ragged, contexts: Mapping[int, int]) -> Ragged:
     return Ragged(eight_bytes(framed)[:-7][wanted] >> unused << unused, texts.bounds + np.arange(count + 1))
 
 
-def table_size(contexts: Mapping[int, int]) -> int:
-    return sum(16 << bits for bits in contexts.values())
+def table_cells(grams: np.ndarray, contexts: Collection[int]) -> np.ndarray:
+    """Where the two nibbles of each gram's byte are counted, as [predictor, gram, nibble].
 
-
-def table_cells(grams: np.ndarray, contexts: Mapping[int, int]) -> np.ndarray:
-    """Where the two nibbles of each gram's byte are counted, as [predictor, gram, nibble]."""
+    A cell is the key of a bucket followed by the nibble. The key spells out the context, so no two contexts share one.
+    """
     high, low = grams >> 60, grams >> 56 & 15
-    cells, base = np.empty((len(contexts), len(grams), 2), np.int64), 0
-    for predictor, (order, bits) in enumerate(sorted(contexts.items())):
-        context = (grams >> 56 - 8 * order & (1 << 8 * order) - 1) << 5
-        cells[predictor, :, 0] = base + (scramble(context) >> 64 - bits << 4 | high)
-        cells[predictor, :, 1] = base + (scramble(context | 16 | high) >> 64 - bits << 4 | low)
-        base += 16 << bits
+    cells = np.empty((len(contexts), len(grams), 2), np.int64)
+    for predictor, order in enumerate(sorted(contexts)):
+        context = (order << 48 | grams >> 56 - 8 * order & (1 << 8 * order) - 1) << 5
+        cells[predictor, :, 0] = context << 4 | high
+        cells[predictor, :, 1] = (context | 16 | high) << 4 | low
     return cells
 
 
+@dataclass(eq=False)
+class Buckets:
+    """The sorted `keys` of contexts, and the `counts` of what followed them, as [bucket, nibble]."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    def rows(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key's bucket, or the number after the last if it has none."""
+        rows = np.searchsorted(self.keys, keys)
+        if len(self.keys):
+            rows[self.keys.take(rows, mode="clip") != keys] = len(self.keys)
+        return rows
+
+    def seen(self, cells: np.ndarray) -> np.ndarray:
+        """How often each bit of `cells` followed its context, and how often the other bit did, as [2, gram, bit]."""
+        paths = (16 + np.arange(16)[:, None]) >> np.arange(3, -1, -1)
+        nodes = (self.rows(cells >> 4)[..., None] << 5 | paths.take(cells & 15, axis=0)).reshape(-1, 8)
+        return np.stack([self._trees.take(nodes), self._trees.take(nodes ^ 1)])
+
+    @cached_property
+    def _trees(self) -> np.ndarray:
+        """Each bucket, then an empty one, as a binary heap: node n counts the nibbles below it, 16 to 31 are leaves."""
+        trees = np.zeros((len(self.keys) + 1, 32), np.float32)
+        trees[:-1, 16:] = self.counts
+        for first in (8, 4, 2):
+            trees[:, first : 2 * first] = trees[:, 2 * first : 4 * first : 2] + trees[:, 2 * first + 1 : 4 * first : 2]
+        return trees.ravel()
+
+
 @dataclass
 class Mixer:
-    """The `counts` of all table cells, and the `weights` that each text starts from, as [gate, bit, predictor]."""
+    """The buckets of the `common` contexts, and the `weights` that each text starts from, as [gate, bit, predictor].
 
-    contexts: Mapping[int, int]
-    counts: np.ndarray
+    If training met further contexts, the methods need as `rare` the buckets of those that their grams are `lacking`.
+    """
+
+    contexts: Collection[int]
+    common: Buckets
     weights: np.ndarray
 
     @classmethod
-    def averaging(cls, contexts: Mapping[int, int], counts: np.ndarray) -> Mixer:
+    def averaging(cls, contexts: Collection[int], common: Buckets) -> Mixer:
         n_predictors = len(contexts)
-        return cls(dict(contexts), counts, np.full((2 * n_predictors + 2, 8, n_predictors), 1 / n_predictors))
+        return cls(contexts, common, np.full((2 * n_predictors + 2, 8, n_predictors), 1 / n_predictors))
 
-    def predict(self, grams: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    def lacking(self, grams: np.ndarray) -> np.ndarray:
+        """The distinct keys that `grams` look up and that are not common."""
+        keys = _distinct(table_cells(_distinct(grams), self.contexts) >> 4)
+        return keys[self.common.rows(keys) == len(self.common.keys)]
+
+    def predict(self, grams: np.ndarray, rare: Buckets | None = None, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The log-odds as [predictor, gram, bit], and each gram's gate, leaving out `own` observations of the gram."""
         log_odds = np.empty((len(self.contexts), len(grams), 8), np.float32)
         gates = not_blank((grams >> 48).astype(np.uint8)).astype(np.int64)
-        paths = (16 + np.arange(16)[:, None]) >> np.arange(3, -1, -1)
         right = wrong = np.float32(0.5)
         for predictor, cells in enumerate(table_cells(grams, self.contexts)):
-            nodes = np.repeat(cells >> 4 << 5, 4).reshape(-1, 8) + paths.take(cells & 15, axis=0).reshape(-1, 8)
-            right = np.maximum(self._trees.take(nodes) - own, 0) + _PRIOR * right
-            wrong = self._trees.take(nodes ^ 1) + _PRIOR * wrong
+            seen = self.common.seen(cells)
+            if rare is not None:
+                seen += rare.seen(cells)
+            right = np.maximum(seen[0] - own, 0) + _PRIOR * right
+            wrong = seen[1] + _PRIOR * wrong
             total = right + wrong
             gates += 2 * (total[:, 0] >= _FAMILIAR)
             right, wrong = np.maximum(right / total, 1e-12), np.maximum(wrong / total, 1e-12)
             np.clip(np.log(right / wrong), -_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=log_odds[predictor])
         return log_odds, gates
 
-    def fit(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def fit(self, grams: np.ndarray, counts: np.ndarray, rare: Buckets | None = None) -> np.ndarray:
         """Fit starting weights to counted training grams, each predicted as if it had been seen once less.
 
         Returns the normal equations at the optimum as [gate, bit, row, column], the right-hand side last. Those of
         several parts of the training data can be added up and solved together.
         """
-        log_odds, gates = self.predict(grams, own=1)
+        log_odds, gates = self.predict(grams, rare, own=1)
         equations = np.zeros((*self.weights.shape, len(self.contexts) + 1))
         for gate in np.unique(gates):
             inputs = log_odds[:, gates == gate].transpose(2, 0, 1).astype(float, order="C")
@@ -117,13 +154,13 @@ class Mixer:
                 weights = solve_weights(equations[gate], self.weights[gate])
         return equations
 
-    def bits(self, grams: Ragged) -> np.ndarray:
+    def bits(self, grams: Ragged, rare: Buckets | None = None) -> np.ndarray:
         """The code length of each text's grams. It does not depend on the other texts of the batch."""
         n_steps = -(-grams.lengths // _STEP)
         nats, longest_first, first_steps = np.zeros(len(n_steps)), np.argsort(-n_steps), bounds_of(n_steps)
         # Texts are filled up to whole steps with a gram that has no odds: it teaches nothing and costs exactly 8 bits.
         fillings = _STEP * n_steps - grams.lengths
-        with self._recent.rows_of(grams.values, self._weighed) as (table, rows):
+        with self._recent.rows_of(grams.values, lambda new: self._weighed(new, rare)) as (table, rows):
             steps = np.insert(rows, np.repeat(grams.bounds[1:], fillings), _RecentGrams.BLANK).reshape(-1, _STEP)
             for team in np.array_split(longest_first, len(n_steps) // _TEAM + 1):
                 readers = _Readers(len(team), len(self.contexts))
@@ -132,9 +169,9 @@ class Mixer:
                     nats[team] += readers.read(table.take(steps[first_steps[team] + step], axis=0))
         return nats / np.log(2) - 8 * fillings
 
-    def _weighed(self, grams: np.ndarray) -> np.ndarray:
+    def _weighed(self, grams: np.ndarray, rare: Buckets | None) -> np.ndarray:
         """The log-odds times the weights of each gram's gate, in ticks, as [gram, predictor and bit]."""
-        log_odds, gates = self.predict(grams)
+        log_odds, gates = self.predict(grams, rare)
         ticks = (_TICKS * self.weights.mT).astype(np.float32).take(gates, axis=0) * log_odds.transpose(1, 0, 2)
         return np.rint(ticks.clip(-127, 127)).reshape(len(grams), 8 * len(self.contexts))
 
@@ -142,21 +179,17 @@ class Mixer:
     def _recent(self) -> _RecentGrams:
         return _RecentGrams(8 * len(self.contexts))
 
-    @cached_property
-    def _trees(self) -> np.ndarray:
-        """Each bucket as a binary heap: node n counts the nibbles below it, and 16 to 31 are the leaves."""
-        trees = np.zeros((len(self.counts) // 16, 32), np.float32)
-        trees[:, 16:] = self.counts.reshape(-1, 16)
-        for first in (8, 4, 2):
-            trees[:, first : 2 * first] = trees[:, 2 * first : 4 * first : 2] + trees[:, 2 * first + 1 : 4 * first : 2]
-        return trees.ravel()
-
 
 def solve_weights(equations: np.ndarray, prior: np.ndarray) -> np.ndarray:
     tied = equations[..., :-1] + RIDGE * np.eye(prior.shape[-1])
     return np.linalg.solve(tied, equations[..., -1:] + RIDGE * prior[..., None])[..., 0]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values, axis=None)
+    return ordered[run_starts(ordered)]
+
+
 class _RecentGrams:
     """A row of bytes for each gram, computed only for those that are not found in their slot of a table.
 

@@ -7,27 +7,28 @@ end per text, with the probability (count + 1) / (all tokens + distinct tokens +
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.llm.batches import Ragged, bounds_of, by_bytes, find_words, lower_ascii, row_sums, run_starts, text_bytes
-from haulhouse.llm.context_mixing import CONTEXTS, Mixer, solve_weights, table_cells, table_size, text_grams
+from haulhouse.llm.context_mixing import CONTEXTS, Buckets, Mixer, solve_weights, table_cells, text_grams
 from haulhouse.llm.corpus import keyed, passing_shuffles, share, stored
+from haulhouse.sources.scratch import release
 
-# The hashed tables are broadcast, so their size is checked: four bytes a cell.
-MAX_TABLE_CELLS = 1 << 26
+# At most so many buckets of the most frequent contexts are broadcast, at 72 bytes each. The rest are joined.
+MAX_COMMON_BUCKETS = 1 << 20
 # Words with more than one in so many tokens are broadcast as well, so there are fewer than this. The rest are joined.
 MAX_COMMON_WORDS = 1 << 21
 
 _TEXT_BYTES = 1 << 20
 _COUNTED_BYTES = 16 << 20
-_CELLS_PER_SHARD = 1 << 16
 _GRAMS_PER_FIT = 50_000
 
 Batches = Iterable[pa.RecordBatch]
@@ -35,24 +36,31 @@ Batches = Iterable[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The bit-level `mixer`, and for the baseline a table of each `word` with its `count`, and three totals."""
+    """The bit-level `mixer`, and for the baseline a table of each `word` with its `count`, and three totals.
+
+    `rare_buckets` has the `key` and `counts` of the contexts that the mixer does not hold itself, if there are any.
+    """
 
     mixer: Mixer
+    rare_buckets: DataFrame | None
     words: DataFrame
     n_texts: int
     n_tokens: int
     n_distinct: int
 
 
-def train_language_model(docs: DataFrame, contexts: Mapping[int, int] = CONTEXTS) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, contexts: Collection[int] = CONTEXTS, max_common_buckets: int = MAX_COMMON_BUCKETS
+) -> LanguageModel:
     """Learn from every byte of every row, in one pass over the texts. `contexts` is described in `context_mixing`.
 
     A null text is an empty one, which still has an end. A repeated row counts each time. An empty table gives a model
     that knows nothing: eight bits for each byte, and a baseline whose only token, the unknown one, is certain.
+    Every context keeps its own counts: `max_common_buckets` decides where they are held, and changes no score.
     """
-    if not contexts or not 0 <= min(contexts) <= max(contexts) <= 6 or table_size(contexts) > MAX_TABLE_CELLS:
-        raise ValueError(f"Contexts have 0 to 6 bytes, and their tables at most {MAX_TABLE_CELLS:,} cells.")
-    contexts = dict(contexts)
+    if not contexts or not 0 <= min(contexts) <= max(contexts) <= 6:
+        raise ValueError("Contexts have 0 to 6 bytes.")
+    contexts = tuple(sorted(set(contexts)))
 
     def tally(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in by_bytes(batches, _COUNTED_BYTES):
@@ -64,8 +72,9 @@ def train_language_model(docs: DataFrame, contexts: Mapping[int, int] = CONTEXTS
     ends = F.when(F.length("word") == 0, F.col("count"))
     totals = words.agg(F.sum(ends), F.sum("count"), F.count("*")).first()
     with passing_shuffles(docs.sparkSession):
-        mixer = _fit_weights(grams, Mixer.averaging(contexts, _fill_tables(grams, contexts)))
-    return LanguageModel(mixer, words, *(total or 0 for total in totals))
+        common, rare = _split_buckets(_count_buckets(grams, contexts), max_common_buckets)
+        mixer = _fit_weights(grams, Mixer.averaging(contexts, common), rare)
+    return LanguageModel(mixer, rare, words, *(total or 0 for total in totals))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, max_common_words: int = MAX_COMMON_WORDS) -> DataFrame:
@@ -82,9 +91,23 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_common_words: int
         for block in by_bytes(batches, 4 * _TEXT_BYTES):
             yield _score_block(block, *shared.value)
 
+    def into_parts(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for part, block in enumerate(by_bytes(batches, _TEXT_BYTES), TaskContext.get().partitionId() << 32):
+            yield from _texts_and_keys(block, part, shared.value[0])
+
+    def score_part(part: pa.Table, rare: Buckets) -> pa.Table:
+        return pa.table(_score_block(pa.concat_batches(part.to_batches()), *shared.value, rare))
+
     schema = "doc_id long, n_bytes long, bits double, n_words long, n_common long, common double, rare array<binary>"
-    scored = keyed(docs).select("doc_id", "text").mapInArrow(score, schema)
+    texts = keyed(docs).select("doc_id", "text")
+    if model.rare_buckets is None:
+        scored = texts.mapInArrow(score, schema)
+    else:
+        texts = stored(texts.mapInArrow(into_parts, "part long, doc_id long, text binary, key long"), "parts")
+        parts, wanted = texts.where(F.isnull("key")).drop("key"), texts.where(F.isnotnull("key"))
+        scored = _apply_with_rare(parts, wanted, model.rare_buckets, score_part, schema)
     scored = stored(scored.withColumn("row_number", F.monotonically_increasing_id()), "scores")
+    release(texts)
     shared.unpersist()
     looked_up = scored.select("row_number", F.explode("rare").alias("word")).join(model.words, "word")
     log_counts = F.sum(F.log10(F.col("count") + 1))
@@ -105,7 +128,7 @@ def _lowered(block: pa.RecordBatch) -> Iterator[Ragged]:
     return (lower_ascii(text_bytes(batch["text"])) for batch in by_bytes([block], _TEXT_BYTES))
 
 
-def _count_block(block: pa.RecordBatch, contexts: Mapping[int, int]) -> Iterator[pa.RecordBatch]:
+def _count_block(block: pa.RecordBatch, contexts: Collection[int]) -> Iterator[pa.RecordBatch]:
     """The counts of the grams, then those of the words. The empty word stands for the end of a text."""
     parts = [np.unique(text_grams(texts, contexts).values, return_counts=True) for texts in _lowered(block)]
     grams, counts = map(np.concatenate, zip(*parts))
@@ -120,42 +143,74 @@ def _count_block(block: pa.RecordBatch, contexts: Mapping[int, int]) -> Iterator
     yield pa.record_batch({"gram": no_grams, "word": values.cast(pa.binary()), "count": counts})
 
 
-def _fill_tables(grams: DataFrame, contexts: Mapping[int, int]) -> np.ndarray:
-    """Add up the hashed tables on the executors, and collect each cell once, in dense shards."""
-    size = table_size(contexts)
-    n_shards = math.ceil(size / _CELLS_PER_SHARD)
+def _count_buckets(grams: DataFrame, contexts: Collection[int]) -> DataFrame:
+    """A row for every context that occurs: its `key`, its `counts`, and a `level` that rises with their sum."""
 
     def scatter(batches: Batches) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(size, np.int64)
         for batch in batches:
             cells = table_cells(batch["gram"].to_numpy().view(np.uint64), contexts)
-            np.add.at(table, cells.ravel(), np.broadcast_to(batch["count"].to_numpy()[:, None], cells.shape).ravel())
-        cells = np.flatnonzero(table)
-        yield pa.record_batch({"cell": cells, "count": table[cells]})
-
-    def densify(cells: pa.Table) -> pa.Table:
-        totals = np.zeros(_CELLS_PER_SHARD, np.float32)
-        totals[cells["cell"].to_numpy() % _CELLS_PER_SHARD] = cells["count"].to_numpy()
-        return pa.table({"shard": cells["shard"][:1], "totals": [totals.tobytes()]})
-
-    sums = grams.mapInArrow(scatter, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count"))
-    shards = sums.withColumn("shard", F.expr(f"cell DIV {_CELLS_PER_SHARD}")).groupBy("shard")
-    table = np.zeros((n_shards, _CELLS_PER_SHARD), np.float32)
-    for shard, totals in shards.applyInArrow(densify, "shard long, totals binary").collect():
-        table[shard] = np.frombuffer(totals, np.float32)
-    return table.ravel()[:size]
-
-
-def _fit_weights(grams: DataFrame, mixer: Mixer) -> Mixer:
+            counts = np.broadcast_to(batch["count"].to_numpy()[:, None], cells.shape)
+            yield pa.record_batch({"cell": cells.ravel(), "count": counts.ravel()})
+
+    cell, count = F.col("cell"), F.col("count")
+    sums = (F.sum(F.when(cell.bitwiseAND(15) == nibble, count).otherwise(0)) for nibble in range(16))
+    counts, level = F.array(*sums).cast("array<float>"), F.floor(8 * F.log2(F.sum(count)))
+    buckets = grams.mapInArrow(scatter, "cell long, count long").groupBy(F.shiftright(cell, 4).alias("key"))
+    return stored(buckets.agg(counts.alias("counts"), level.alias("level")), "buckets")
+
+
+def _split_buckets(buckets: DataFrame, max_common: int) -> tuple[Buckets, DataFrame | None]:
+    """Collect the highest levels that fit into `max_common` buckets, and leave any others in their table."""
+    sizes = dict(buckets.groupBy("level").count().collect())
+    for level in sorted(sizes, reverse=True):
+        max_common -= sizes[level]
+        if max_common < 0:
+            is_common = F.col("level") > level
+            return _as_buckets(buckets.where(is_common).toArrow()), buckets.where(~is_common).drop("level")
+    common = _as_buckets(buckets.toArrow())
+    release(buckets)
+    return common, None
+
+
+def _as_buckets(rows: pa.Table) -> Buckets:
+    keys, counts = rows["key"].to_numpy(), pc.list_flatten(rows["counts"]).to_numpy().reshape(-1, 16)
+    order = np.argsort(keys)
+    return Buckets(keys[order], counts[order])
+
+
+def _apply_with_rare(
+    parts: DataFrame, wanted: DataFrame, rare: DataFrame, task: Callable[[pa.Table, Buckets], pa.Table], schema: str
+) -> DataFrame:
+    """Run `task` on the rows of each `part`, and on those `rare` buckets whose `key` is `wanted` by that part."""
+    found = wanted.join(rare, "key").select(F.col("part").alias("wanted_by"), "key", "counts")
+    # Both sides may come from one table, and Spark tells their columns apart only if they are named anew.
+    parts = parts.select(*(F.col(name).alias(name) for name in parts.columns))
+    groups = parts.groupBy("part").cogroup(found.groupBy("wanted_by"))
+    return groups.applyInArrow(lambda part, buckets: task(part, _as_buckets(buckets)), schema)
+
+
+def _fit_weights(grams: DataFrame, mixer: Mixer, rare_buckets: DataFrame | None) -> Mixer:
     """Fit weights to parts of bounded size side by side, and combine them by how much each part knows of them."""
     shared = share(grams.sparkSession, mixer)
 
-    def fit(part: pa.Table) -> pa.Table:
-        equations = shared.value.fit(part["gram"].to_numpy().view(np.uint64), part["count"].to_numpy())
+    def fit(part: pa.Table, rare: Buckets | None) -> pa.Table:
+        equations = shared.value.fit(part["gram"].to_numpy().view(np.uint64), part["count"].to_numpy(), rare)
         return pa.table({"cell": np.arange(equations.size), "value": equations.ravel()})
 
-    part = F.pmod(F.xxhash64("gram"), F.lit(grams.count() // _GRAMS_PER_FIT + 1))
-    fitted = grams.withColumn("part", part).groupBy("part").applyInArrow(fit, "cell long, value double")
+    def fit_common(part: pa.Table) -> pa.Table:
+        return fit(part, None)
+
+    def lacking(part: pa.Table) -> pa.Table:
+        keys = shared.value.lacking(part["gram"].to_numpy().view(np.uint64))
+        return pa.table({"part": pa.repeat(part["part"][0], len(keys)), "key": keys})
+
+    parts = grams.withColumn("part", F.pmod(F.xxhash64("gram"), F.lit(grams.count() // _GRAMS_PER_FIT + 1)))
+    schema = "cell long, value double"
+    if rare_buckets is None:
+        fitted = parts.groupBy("part").applyInArrow(fit_common, schema)
+    else:
+        wanted = parts.groupBy("part").applyInArrow(lacking, "part long, key long")
+        fitted = _apply_with_rare(parts, wanted, rare_buckets, fit, schema)
     equations = np.zeros((*mixer.weights.shape, len(mixer.contexts) + 1))
     for cell, value in fitted.groupBy("cell").sum("value").collect():
         equations.flat[cell] = value
@@ -163,7 +218,18 @@ def _fit_weights(grams: DataFrame, mixer: Mixer) -> Mixer:
     return replace(mixer, weights=solve_weights(equations, mixer.weights).round(5))
 
 
-def _score_block(block: pa.RecordBatch, mixer: Mixer, common: pa.Table) -> pa.RecordBatch:
+def _texts_and_keys(block: pa.RecordBatch, part: int, mixer: Mixer) -> Iterator[pa.RecordBatch]:
+    """Under the number `part`: the texts, then once each the keys that the mixer lacks for them."""
+
+    def rows(ids: pa.Array, texts: pa.Array, keys: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"part": np.full(len(ids), part, np.int64), "doc_id": ids, "text": texts, "key": keys})
+
+    yield rows(block["doc_id"], block["text"].cast(pa.binary()), pa.nulls(len(block), pa.int64()))
+    lacking = mixer.lacking(text_grams(lower_ascii(text_bytes(block["text"])), mixer.contexts).values)
+    yield rows(pa.nulls(len(lacking), pa.int64()), pa.nulls(len(lacking), pa.binary()), pa.array(lacking))
+
+
+def _score_block(block: pa.RecordBatch, mixer: Mixer, common: pa.Table, rare: Buckets | None = None) -> pa.RecordBatch:
     """Each text's bits, the sum of log10(count + 1) over its common words, and its other words."""
     texts = lower_ascii(text_bytes(block["text"]))
     words = find_words(texts)
@@ -175,7 +241,7 @@ def _score_block(block: pa.RecordBatch, mixer: Mixer, common: pa.Table) -> pa.Re
         {
             "doc_id": block["doc_id"],
             "n_bytes": texts.lengths,
-            "bits": np.concatenate([mixer.bits(text_grams(part, mixer.contexts)) for part in _lowered(block)]),
+            "bits": np.concatenate([mixer.bits(text_grams(part, mixer.contexts), rare) for part in _lowered(block)]),
             "n_words": n_words,
             "n_common": n_common,
             "common": row_sums(np.log10(counts + 1), words.bounds, float),

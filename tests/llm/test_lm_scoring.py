@@ -6,6 +6,7 @@ import math
 import zlib
 from collections import Counter
 from random import Random
+from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,13 @@ import pytest
 
 from haulhouse.llm import queries
 from haulhouse.llm.batches import text_bytes
-from haulhouse.llm.context_mixing import table_cells, table_size, text_grams
+from haulhouse.llm.context_mixing import table_cells, text_grams
 from haulhouse.llm.lm_scoring import score_documents, train_language_model
 from tests.compare import listed
 from tests.llm import naive
 from tests.llm.corpora import Rows, frame, prose, with_odd_rows, write_corpus
 
-SMALL = {0: 6, 2: 12, 6: 14}
+SMALL = (0, 2, 6)
 ROWS = with_odd_rows(prose(Random(seed), 200) for seed in range(80))
 
 
@@ -65,12 +66,37 @@ def test_the_baseline_is_the_same_whether_words_are_broadcast_or_joined(spark, m
 def test_the_tables_count_every_byte_of_every_text(model):
     grams = text_grams(text_bytes(pa.array([naive.lower(text) for _, text in ROWS])), SMALL).values
     assert len(grams) == sum(len((text or "").encode()) + 1 for _, text in ROWS)
-    counts = np.bincount(table_cells(grams, SMALL).ravel(), minlength=table_size(SMALL))
-    assert np.array_equal(model.mixer.counts, counts)
+    cells, counts = np.unique(table_cells(grams, SMALL), return_counts=True)
+    buckets = model.mixer.common
+    rows, nibbles = np.nonzero(buckets.counts)
+    assert np.array_equal(buckets.keys[rows] << 4 | nibbles, cells)
+    assert np.array_equal(buckets.counts[rows, nibbles], counts)
+
+
+def test_unseen_contexts_inherit_no_counts_from_a_varied_corpus(spark):
+    random = Random(4)
+    # Made-up noise: some 250,000 contexts of letters, and none of digits.
+    rows = [(i, "".join(random.choices(ascii_lowercase, k=4000))) for i in range(100)]
+    mixer = train_language_model(frame(spark, rows)).mixer
+    unseen = text_grams(text_bytes(pa.array(["".join(random.choices(digits, k=500))])), mixer.contexts).values[4:]
+    log_odds, gates = mixer.predict(unseen)
+    assert not log_odds.any() and gates.max() < 2
+
+
+@pytest.mark.parametrize("max_common_buckets", [0, 500])
+def test_scores_are_the_same_whether_contexts_are_broadcast_or_joined(spark, model, max_common_buckets):
+    joined = train_language_model(frame(spark, ROWS), SMALL, max_common_buckets)
+    n_common = len(joined.mixer.common.keys)
+    assert model.rare_buckets is None and n_common <= max_common_buckets
+    assert n_common + joined.rare_buckets.count() == len(model.mixer.common.keys)
+    assert joined.mixer.weights == pytest.approx(model.mixer.weights, abs=2e-5)
+    docs = frame(spark, with_odd_rows(prose(Random(seed), 50) for seed in range(100, 110)))
+    found, expected = (listed(score_documents(docs, each), "score", "n_tokens") for each in (joined, model))
+    assert np.array(found) == pytest.approx(np.array(expected), rel=1e-6)
 
 
 def test_grams_stay_within_their_text():
-    grams = text_grams(text_bytes(pa.array(["ab", "", "c"])), {2: 8})
+    grams = text_grams(text_bytes(pa.array(["ab", "", "c"])), [2])
     latest_three = [gram.tobytes()[5:] for gram in grams.values]
     assert latest_three == b"\xfe\xfea \xfeab ab\xff \xfe\xfe\xff \xfe\xfec \xfec\xff".split()
 
