@@ -5,8 +5,8 @@ redaction and sanitization" (2016), a term t discloses the share PMI(e, t) / IC(
 
     PMI(e, t) = log(N * n(e, t) / (n(e) * n(t)))        IC(e) = log(N / n(e))
 
-Of the N documents, n(e) mention e, n(t) hold t, and n(e, t) hold t near e. A term that discloses too much is
-generalised to its first letters, or removed if even those disclose too much.
+Of the N documents, n(e) mention e, n(t) hold t, and n(e, t) hold both, at any distance. A term that discloses too
+much is generalised to its first letters, or removed if even those disclose too much.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.llm.corpus import KEY, findings, keyed, stored, whole_row
+from haulhouse.llm.corpus import findings, keyed, stored, whole_row
 from haulhouse.llm.expressions import bind, running, with_slicer
 from haulhouse.llm.identifiers import KINDS, Kind, digits, identifiers, matches, named
 from haulhouse.operators.skew import splittable
@@ -30,7 +30,7 @@ REMOVED = "[REDACTED]"
 
 @dataclass(frozen=True)
 class Policy:
-    """A term within `context_chars` of an entity is sanitised if it discloses at least `max_disclosure` of it.
+    """A term in a document with an entity is sanitised if it discloses at least `max_disclosure` of it.
 
     The two must stand together in `min_support` different texts: any rare word seems to reveal whatever it meets once,
     and copies of a text are no further evidence. `protected_names` are entities too, of the kind `name`.
@@ -38,7 +38,6 @@ class Policy:
 
     max_disclosure: float = 0.8
     min_support: int = 3
-    context_chars: int = 120
     protected_names: tuple[str, ...] = ()
 
     @property
@@ -51,9 +50,9 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """For each row: `doc_id` and `spans`, structs of `kind`, `start`, `end` in code points, and `replacement`.
 
     Spans go by kind (email, ip, card, phone, name, term) and then by start. A revealing term is marked wherever it
-    stands in a document that has it near its entity, so a document without an entity has no spans. Neither has a null
-    or empty text. Rows with a null or repeated id are each searched, further columns are ignored, and an empty table
-    gives an empty result.
+    stands outside the identifiers of a document that holds its entity, so a document without an entity has no spans.
+    Neither has a null or empty text. Rows with a null or repeated id are each searched, further columns are ignored,
+    and an empty table gives an empty result.
     """
     return _with_revealing_forms(docs, policy).select("doc_id", _spans(policy).alias("spans"))
 
@@ -79,32 +78,37 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def _with_revealing_forms(docs: DataFrame, policy: Policy, *extra: Column) -> DataFrame:
     """`keyed` rows with the terms and stems that are `revealing` in each, or null."""
-    rows = keyed(docs)
-    numbered = rows.withColumn("row_number", F.monotonically_increasing_id())
-    text_hash = F.xxhash64("text").alias("text_hash")
-    mentions = stored(numbered.select(*KEY, "row_number", text_hash, F.inline(_mentions(policy))), "mentions")
-
-    entities = _supported(mentions, ["entity"], policy).withColumnRenamed("n_rows", "n_entity")
-    near = mentions.join(splittable(entities), "entity").withColumn("form", F.explode("forms")).drop("forms")
-    near = stored(near, "near")
-    together = _supported(near, ["entity", "n_entity", "form"], policy)
-    anywhere = rows.select(F.explode(_forms(F.col("text"))).alias("form")).groupBy("form").count()
-
-    rarity = F.lit(float(rows.count())) / F.col("n_entity")
-    disclosure = F.try_divide(F.log(rarity * F.col("n_rows") / F.col("count")), F.log(rarity))
-    risky = together.join(splittable(anywhere), "form").where(F.round(disclosure, 9) >= policy.max_disclosure)
-    revealing = near.join(risky, ["entity", "form"], "left_semi").groupBy(*KEY)
+    text_hash, form = F.xxhash64("text").alias("text_hash"), F.explode(_forms(F.col("text"))).alias("form")
+    rows = keyed(docs).select("text", text_hash)
+    n_docs = F.lit(float(rows.count()))
+    mentions = rows.select("text_hash", F.explode(_entities(policy)).alias("entity"))
+    mentions = stored(mentions.groupBy("entity", "text_hash").agg(F.count("*").alias("n_copies")), "mentions")
+
+    entities = mentions.groupBy("entity").agg(F.sum("n_copies").alias("n_entity"), F.count("*").alias("entity_texts"))
+    entities = entities.where(F.col("entity_texts") >= policy.min_support)
+    # A form in more documents than this would miss the cutoff even if it stood in all of the entity's.
+    rarity = n_docs / F.col("n_entity")
+    max_n_form = F.ceil(F.col("n_entity") * F.pow(rarity, 1 - policy.max_disclosure + 1e-9))
+    held = stored(mentions.join(splittable(entities), "entity").withColumn("max_n_form", max_n_form), "held")
+
+    texts = findings(held.groupBy("text_hash").agg(F.max("max_n_form").alias("max_n_form")), "texts")
+    anywhere = rows.select(form).groupBy("form").agg(F.count("*").alias("n_form"))
+    forms = rows.join(texts, "text_hash").select("text_hash", "max_n_form", form)
+    may_reveal = F.col("n_form").between(policy.min_support, F.col("max_n_form"))
+    forms = forms.join(splittable(anywhere), "form").where(may_reveal)
+    forms = stored(forms.drop("max_n_form").distinct(), "forms")
+
+    pairs = held.join(forms, "text_hash").where(may_reveal)
+    together = pairs.groupBy("entity", "n_entity", "entity_texts", "form", "n_form")
+    together = together.agg(F.sum("n_copies").alias("n_both"), F.count("*").alias("shared_texts"))
+    supported = together.where(F.col("shared_texts") >= policy.min_support)
+    disclosure = F.try_divide(F.log(rarity * F.col("n_both") / F.col("n_form")), F.log(rarity))
+    risky = supported.where(F.round(disclosure, 9) >= policy.max_disclosure)
+    revealing = pairs.join(risky, ["entity", "form"], "left_semi").groupBy("text_hash")
     form_bytes = F.aggregate("revealing", F.lit(0).cast("long"), lambda total, form: total + 24 + F.octet_length(form))
     revealing = findings(revealing.agg(F.collect_set("form").alias("revealing")), "revealing", form_bytes)
-    release(mentions, near)
-    return keyed(docs, *extra).join(revealing, KEY, "left")
-
-
-def _supported(mentions: DataFrame, keys: list[str], policy: Policy) -> DataFrame:
-    """`n_rows`, the number of documents, for the `keys` that occur in enough different texts."""
-    per_text = mentions.groupBy(*keys, "text_hash").agg(F.count_distinct("row_number").alias("n_rows"))
-    counted = per_text.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_texts"))
-    return counted.where(F.col("n_texts") >= policy.min_support).drop("n_texts")
+    release(mentions, held, forms)
+    return keyed(docs, *extra).select("*", text_hash).join(revealing, "text_hash", "left")
 
 
 def _stem(term: Column) -> Column:
@@ -117,22 +121,14 @@ def _forms(text: Column) -> Column:
     return bind(terms, lambda bound: F.array_union(bound, F.transform(bound, _stem)))
 
 
-def _mentions(policy: Policy) -> Column:
-    """For each identifier in `text`: a hash of it as `entity`, and the `forms` of the whole words near it."""
-    text, reach = F.col("text"), policy.context_chars
+def _entities(policy: Policy) -> Column:
+    """A hash of each distinct identifier in `text`."""
 
-    def mention(span: Column, part: Callable[[Column, Column], Column]) -> Column:
-        # One character more shows whether the outermost word goes on.
-        before = F.lpad(part(F.greatest(span["start"] - reach - 1, F.lit(0)), span["start"]), reach + 1, " ")
-        after = F.rpad(part(span["end"], span["end"] + reach + 1), reach + 1, " ")
-        context = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{TERM}|{TERM}\z", "")
+    def entity(span: Column) -> Column:
         value = F.when(span["kind"].isin("card", "phone"), digits(span["value"])).otherwise(F.lower(span["value"]))
-        return F.struct(F.xxhash64(span["kind"], value).alias("entity"), _forms(context).alias("forms"))
-
-    def mentions(spans: Column) -> Column:
-        return F.when(F.size(spans) > 0, with_slicer(text, lambda part: F.transform(spans, lambda s: mention(s, part))))
+        return F.xxhash64(span["kind"], value)
 
-    return bind(identifiers(text, policy.kinds), mentions)
+    return F.array_distinct(F.transform(identifiers(F.col("text"), policy.kinds), entity))
 
 
 def _spans(policy: Policy) -> Column:
@@ -145,9 +141,30 @@ def _spans(policy: Policy) -> Column:
         replacement = F.when(span["kind"] != "term", placeholder).when(safe_stem, _stem(value)).otherwise(REMOVED)
         return span.withField("replacement", replacement).dropFields("value")
 
-    terms = F.filter(matches(text, TERM, "term"), lambda span: F.array_contains(revealing, F.lower(span["value"])))
-    spans = F.concat(identifiers(text, policy.kinds), F.when(revealing.isNotNull(), terms).otherwise(F.array()))
-    return F.transform(spans, with_replacement)
+    def with_terms(found: Column) -> Column:
+        terms = F.filter(matches(text, TERM, "term"), lambda span: F.array_contains(revealing, F.lower(span["value"])))
+        return F.when(revealing.isNotNull(), F.concat(found, _outside(terms, found))).otherwise(found)
+
+    return F.transform(bind(identifiers(text, policy.kinds), with_terms), with_replacement)
+
+
+def _outside(terms: Column, found: Column) -> Column:
+    """The `terms` that do not lie within one of the identifiers `found`, in the order of their starts."""
+
+    def sortable(span: Column) -> Column:
+        place = span["start"].alias("start"), (-span["end"]).alias("longest_first")
+        return F.struct(*place, (span["kind"] == "term").alias("terms_last"), span.alias("span"))
+
+    def uncovered(ordered: Column, reach: Column) -> Column:
+        def is_free(span: Column, i: Column) -> Column:
+            return (span["kind"] == "term") & (span["end"] > F.coalesce(F.get(reach, i - 1), F.lit(0)))
+
+        return F.filter(ordered, is_free)
+
+    def kept(ordered: Column) -> Column:
+        return bind(running(ordered["end"], F.greatest), lambda reach: uncovered(ordered, reach))
+
+    return bind(F.sort_array(F.transform(F.concat(found, terms), sortable))["span"], kept)
 
 
 def _replace(text: Column, spans: Column) -> Column:

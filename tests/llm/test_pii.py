@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from random import Random
 
@@ -55,6 +56,24 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     assert list(map(tuple, spans)) == [("email", 27, 42, "[EMAIL]"), ("term", 2, 15, "Har*")]
 
 
+def test_a_name_reveals_an_address_at_any_distance(spark):
+    """One name is never next to its address, and the other is in only some of their texts."""
+    gap = " the" * 100
+    letters = [f"Zyx {number}{gap} ann@example.com" for number in range(3)]
+    letters += [f"{number} Qov{gap * (number > 2)} bob@example.com" for number in range(20)]
+    background = [f"{number} the" for number in range(200)]
+    cleaned = listed(sanitise(frame(spark, list(enumerate([*letters, *background])))), "doc_id", "text")
+    expected = [re.sub("Zyx|Qov", "[REDACTED]", re.sub(r"\S+@\S+", "[EMAIL]", text)) for text in letters]
+    assert [text for _, text in cleaned] == [*expected, *background]
+
+
+def test_a_term_exactly_at_the_cutoff_is_not_pruned(spark):
+    """For an address in 3 of 96 documents, a term in those and 3 more discloses 0.8, and one in 4 more does not."""
+    texts = [f"{number} Zyx Qov ann@example.com" for number in range(3)] + ["Zyx"] * 3 + ["Qov"] * 4 + ["the"] * 86
+    cleaned = sanitise(frame(spark, list(enumerate(texts))))
+    assert cleaned.where("doc_id = 0").first().text == "0 [REDACTED] Qov [EMAIL]"
+
+
 def test_overlaps_names_and_untouched_rows(spark):
     rows = [(1, "\ufeffa +4222222222222 b"), (1, "1.2.3.4@x.io\ufeff😀"), (None, "ADA L. and Adam"), (2, None), (3, "")]
     docs = frame(spark, [*rows, rows[0]])
