@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.llm.corpus import findings, keyed, stored, whole_row
-from haulhouse.llm.expressions import bind, running, with_slicer
+from haulhouse.llm.expressions import bind, indices, running, with_slicer
 from haulhouse.llm.identifiers import KINDS, Kind, digits, identifiers, matches, named
 from haulhouse.operators.skew import splittable
 from haulhouse.sources.scratch import release
@@ -32,12 +32,14 @@ REMOVED = "[REDACTED]"
 class Policy:
     """A term in a document with an entity is sanitised if it discloses at least `max_disclosure` of it.
 
-    The two must stand together in `min_support` different texts: any rare word seems to reveal whatever it meets once,
-    and copies of a text are no further evidence. `protected_names` are entities too, of the kind `name`.
+    Any rare word seems to reveal whatever it meets once, and copies of a text are no further evidence. So the two must
+    share more different texts than chance explains at the level `significance`, or else `sure_support` of them, which
+    protects a corpus too small for any test. `protected_names` are entities too, of the kind `name`.
     """
 
     max_disclosure: float = 0.8
-    min_support: int = 3
+    sure_support: int = 3
+    significance: float = 0.05
     protected_names: tuple[str, ...] = ()
 
     @property
@@ -85,7 +87,9 @@ def _with_revealing_forms(docs: DataFrame, policy: Policy, *extra: Column) -> Da
     mentions = stored(mentions.groupBy("entity", "text_hash").agg(F.count("*").alias("n_copies")), "mentions")
 
     entities = mentions.groupBy("entity").agg(F.sum("n_copies").alias("n_entity"), F.count("*").alias("entity_texts"))
-    entities = entities.where(F.col("entity_texts") >= policy.min_support)
+    # A single meeting is never significant.
+    fewest_texts = min(2, policy.sure_support)
+    entities = entities.where(F.col("entity_texts") >= fewest_texts)
     # A form in more documents than this would miss the cutoff even if it stood in all of the entity's.
     rarity = n_docs / F.col("n_entity")
     max_n_form = F.ceil(F.col("n_entity") * F.pow(rarity, 1 - policy.max_disclosure + 1e-9))
@@ -94,23 +98,45 @@ def _with_revealing_forms(docs: DataFrame, policy: Policy, *extra: Column) -> Da
     texts = findings(held.groupBy("text_hash").agg(F.max("max_n_form").alias("max_n_form")), "texts")
     anywhere = rows.select(form).groupBy("form").agg(F.count("*").alias("n_form"))
     forms = rows.join(texts, "text_hash").select("text_hash", "max_n_form", form)
-    may_reveal = F.col("n_form").between(policy.min_support, F.col("max_n_form"))
+    may_reveal = F.col("n_form").between(fewest_texts, F.col("max_n_form"))
     forms = forms.join(splittable(anywhere), "form").where(may_reveal)
     forms = stored(forms.drop("max_n_form").distinct(), "forms")
 
     pairs = held.join(forms, "text_hash").where(may_reveal)
     together = pairs.groupBy("entity", "n_entity", "entity_texts", "form", "n_form")
     together = together.agg(F.sum("n_copies").alias("n_both"), F.count("*").alias("shared_texts"))
-    supported = together.where(F.col("shared_texts") >= policy.min_support)
+    together = stored(together, "together")
     disclosure = F.try_divide(F.log(rarity * F.col("n_both") / F.col("n_form")), F.log(rarity))
-    risky = supported.where(F.round(disclosure, 9) >= policy.max_disclosure)
+    risky = _supported(together, n_docs, policy).where(F.round(disclosure, 9) >= policy.max_disclosure)
     revealing = pairs.join(risky, ["entity", "form"], "left_semi").groupBy("text_hash")
     form_bytes = F.aggregate("revealing", F.lit(0).cast("long"), lambda total, form: total + 24 + F.octet_length(form))
     revealing = findings(revealing.agg(F.collect_set("form").alias("revealing")), "revealing", form_bytes)
-    release(mentions, held, forms)
+    release(mentions, held, forms, together)
     return keyed(docs, *extra).select("*", text_hash).join(revealing, "text_hash", "left")
 
 
+def _supported(together: DataFrame, n_docs: Column, policy: Policy) -> DataFrame:
+    """The pairs of an entity and a form that share too many different texts to have met by chance.
+
+    The first meeting only makes them a pair. The chance of the further ones is a hypergeometric tail, taken at its
+    union bound, which is exact for an exclusive pair. Bonferroni's correction counts the entity's terms that could
+    have met it again. Stems need none: they only decide how a term is replaced that is sanitised anyway.
+    """
+    further = F.col("shared_texts") - 1
+    with_entity, with_form = F.col("entity_texts") - 1, F.col("n_form") - F.col("n_both") + further
+    n_others = n_docs - F.col("n_entity") + with_entity
+
+    def once_more(chance: Column, met: Column) -> Column:
+        return chance * (with_entity - met) / (met + 1) * (with_form - met) / (n_others - met)
+
+    is_stem = F.col("form").endswith("*")
+    tested = together.groupBy("entity").agg(F.count_if(~is_stem & (with_form > 0)).alias("n_tested"))
+    chance = F.aggregate(indices(further), F.lit(1.0), once_more) * F.when(is_stem, 1).otherwise(F.col("n_tested"))
+    sure = F.col("shared_texts") >= policy.sure_support
+    candidates = together.where(sure | (further > 0)).join(splittable(tested), "entity")
+    return candidates.where(sure | (chance <= policy.significance))
+
+
 def _stem(term: Column) -> Column:
     return F.concat(F.substring(term, 1, STEM_LETTERS), F.lit("*"))
 

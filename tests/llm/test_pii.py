@@ -74,6 +74,18 @@ def test_a_term_exactly_at_the_cutoff_is_not_pruned(spark):
     assert cleaned.where("doc_id = 0").first().text == "0 [REDACTED] Qov [EMAIL]"
 
 
+def test_two_shared_texts_count_unless_chance_explains_them(spark):
+    """Any rare word may meet an address twice that is in a fifth of all texts, or that meets very many rare words."""
+    exclusive = ["Zyx once ann@example.com", "Zyx ann@example.com"]
+    frequent = [f"{number} {'Qov' * (number < 2)} 10.0.0.1" for number in range(60)]
+    words = [first + second for first in "bcdfg" for second in "aeiou"]
+    wordy = [f"Wum {' '.join(words)} 10.0.0.2", "Wum 10.0.0.2", *words]
+    others = [*frequent, *wordy, *(f"{number} the" for number in range(200))]
+    cleaned = listed(sanitise(frame(spark, list(enumerate([*exclusive, *others])))), "doc_id", "text")
+    assert [text for _, text in cleaned[:2]] == ["[REDACTED] once [EMAIL]", "[REDACTED] [EMAIL]"]
+    assert [text for _, text in cleaned[2:]] == [re.sub(r"10\.0\.0\.\d", "[IP]", text) for text in others]
+
+
 def test_overlaps_names_and_untouched_rows(spark):
     rows = [(1, "\ufeffa +4222222222222 b"), (1, "1.2.3.4@x.io\ufeff😀"), (None, "ADA L. and Adam"), (2, None), (3, "")]
     docs = frame(spark, [*rows, rows[0]])
