@@ -33,14 +33,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
-def keyed(docs: DataFrame, *extra: Column) -> DataFrame:
-    """`doc_id`, a `text` that is never null, the `KEY` columns and any `extra` ones.
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that has chosen no size for Arrow batches one that suits texts.
 
-    Every operator starts here, so this also gives a session that has chosen no size for Arrow batches one that suits
-    texts. It stays in force, since a result is computed only when the caller uses it.
+    It stays in force, since a result is computed only when the caller uses it.
     """
-    settings = docs.sparkSession.conf
-    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(ARROW_BATCH_BYTES)))
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(ARROW_BATCH_BYTES)))
+
+
+def keyed(docs: DataFrame, *extra: Column) -> DataFrame:
+    """`doc_id`, a `text` that is never null, the `KEY` columns and any `extra` ones. Every operator starts here."""
+    limit_arrow_batches(docs.sparkSession)
     doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
     key = F.coalesce(doc_id, F.lit(0)).alias("id_key"), F.xxhash64(doc_id, text).alias("row_hash")
     return docs.select(doc_id.alias("doc_id"), text.alias("text"), *key, *extra)

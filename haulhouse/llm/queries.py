@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulhouse.llm.collocations import mine_phrases
 from haulhouse.llm.corpus import read_table
 from haulhouse.llm.decontamination import find_contamination
 from haulhouse.llm.identifiers import KINDS
@@ -19,12 +20,14 @@ from haulhouse.llm.repeats import remove_repeats
 from haulhouse.llm.token_counts import count_tokens
 from haulhouse.llm.token_files import read_token_files, write_token_files
 from haulhouse.llm.tokenizer import tokenizer_file
+from haulhouse.llm.warc import list_records, page_chunks, read_warc, write_warc
 from haulhouse.sources.scratch import scratch_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 EXPORT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+TOP_PHRASES = 2000
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -122,3 +125,18 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of exact and near copies, named by its least id."""
     return group_near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases, which occur `a` times in `n` words, and their parts `l` and `r` times."""
+    phrases = mine_phrases(read_table(spark, sf_dir, "documents")).where(F.col("rank") <= TOP_PHRASES)
+    counts = "count AS a", "left_count AS l", "right_count AS r", "total_words AS n"
+    return phrases.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def web_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, then read from the files each one's payload size and digest, and the page that it revisits."""
+    folder = scratch_path(spark, "archive")
+    write_warc(page_chunks(read_table(spark, sf_dir, "pages")), folder)
+    records = list_records(read_warc(spark, folder))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")

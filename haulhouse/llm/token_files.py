@@ -12,10 +12,8 @@ written last and names only the files of task attempts that succeeded, so a lost
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, chain
-from urllib.parse import urlparse
 from uuid import uuid4
 
 import numpy as np
@@ -26,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.llm.batches import Ragged, balanced_slices, by_bytes
 from haulhouse.llm.corpus import keyed, passing_shuffles, share
+from haulhouse.llm.stores import locate
 from haulhouse.llm.tokenizer import TEXT_BYTES, Encoder
 from haulhouse.sources.files import Folder
 
@@ -82,7 +81,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def _write_shard(batches: Iterable[pa.RecordBatch], uri: str, encoder: Encoder, dtype: str, end_id: int) -> dict:
     shard = TaskContext.get().partitionId()
     name = f"shard-{shard:06d}-{uuid4().hex}"
-    store, path = _locate(uri)
+    store, path = locate(uri)
     store.create_dir(path)
     n_docs = n_without_id = n_tokens = 0
     with (
@@ -124,14 +123,7 @@ def _read_shard(uri: str, shard: dict) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme = urlparse(uri).scheme
-    if scheme == "file":
-        return fs.LocalFileSystem(), os.path.normpath(uri.removeprefix("file:"))
-    return fs.FileSystem.from_uri(uri.replace("s3a:", "s3:", 1) if scheme == "s3a" else uri)
-
-
 def _open(uri: str) -> pa.NativeFile:
     """Map a mounted file into memory. One in a remote store is read by ranges instead."""
-    store, path = _locate(uri)
+    store, path = locate(uri)
     return pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path)
