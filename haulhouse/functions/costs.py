@@ -62,3 +62,8 @@ def money_total(amount: Column | str) -> Column:
 def money_sums(*columns: str) -> list[Column]:
     """The total of each column, under the column's own name."""
     return [money_total(F.sum(column)).alias(column) for column in columns]
+
+
+def control_total(amount: str | None) -> Column:
+    """An aggregate: the total of a SQL expression, or null for a table that has no amount."""
+    return (money_total(F.sum(F.expr(amount))) if amount else F.lit(None).cast(MONEY_TOTAL)).alias("control_total")

@@ -17,3 +17,8 @@ def strip_numeric_suffix(name: Column | str) -> Column:
 def fold_spelling(value: Column | str) -> Column:
     """The form shared by spellings that differ only in case or trailing spaces."""
     return F.lower(F.rtrim(value))
+
+
+def sql_literal(text: str) -> str:
+    """A text as a constant in a SQL statement."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

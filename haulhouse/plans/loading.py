@@ -58,14 +58,13 @@ def begin_run(
 
     `loads` lists every load after those that it needs. Out of date are the loads in `redo`, those whose input has
     changed, and all that build on either, since they hold the old ids. With other `options` than last time, all are.
-    With nothing to `redo` the run counts as a further attempt of the last one, and an input that has no stamp is taken
-    to be the same.
+    With nothing to `redo` the run counts as a further attempt of the last one.
     """
     needed = _with_prerequisites(loads, wanted)
     # Opens each input, so that a wrong path is noticed while the earlier tables are still in place.
     stamps = {source.name: fleet.stamp(source) for source in {table for load in needed for table in load.reads}}
     earlier = layer.marks.get("inputs", {})
-    changed = {name for name, stamp in stamps.items() if stamp != earlier.get(name) or (redo and not stamp)}
+    changed = {name for name, stamp in stamps.items() if stamp != earlier.get(name)}
     outdated = set(redo if options == layer.marks.get("options") else names_of(loads))
     for load in loads:
         if outdated.intersection(load.needs) or changed.intersection(source.name for source in load.reads):

@@ -106,10 +106,10 @@ LOADS = BOOKED_STAR + CORRECTED_FACTS
 
 
 def changed_inputs(layer: Layer, fleet: Fleet) -> list[str]:
-    """The tables behind the layer's finished loads that are no longer those of `fleet`, or not known to be."""
+    """The tables behind the layer's finished loads that are no longer those of `fleet`."""
     sources = {source for load in LOADS if load.name in finished_loads(layer) for source in load.reads}
     stamps = {source.name: fleet.has(source) and fleet.stamp(source) for source in sources}
-    return sorted(name for name, stamp in stamps.items() if not stamp or stamp != layer.marks["inputs"].get(name))
+    return sorted(name for name, stamp in stamps.items() if stamp != layer.marks["inputs"].get(name))
 
 
 def is_complete(layer: Layer) -> bool:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results never depend on these; any Spark 4.1 session will do.
@@ -40,3 +42,10 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     finally:
         if before != value:
             spark.conf.set(name, before)
+
+
+def side_by_side[T, R](spark: SparkSession, step: Callable[[T], R], items: Sequence[T]) -> list[R]:
+    """Run a step that starts Spark jobs on each of a few items at once, so that small tables leave no cores idle."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+    return [run.result() for run in runs]

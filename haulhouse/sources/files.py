@@ -2,13 +2,45 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Readers learn of finished output from a manifest or from the job itself, so a marker file is a wasted request.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# What tells one file from another, as any file source shows it beside each row.
+FILE_COLUMNS = {
+    "path": "_metadata.file_path",
+    "length": "_metadata.file_size",
+    "modified": "unix_micros(_metadata.file_modification_time)",
+}
+
+
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The `FILE_COLUMNS` of each file at or below these paths. No file is opened."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr(*(f"{value} AS {name}" for name, value in FILE_COLUMNS.items()))
+
+
+def list_input_files(rows: DataFrame) -> DataFrame | None:
+    """`list_files` for those that a table reads, if any. Files that share a directory take one request together."""
+    directories = defaultdict(list)
+    for file in rows.inputFiles():
+        directories[file.rpartition("/")[0]].append(file)
+    places = (unquote(files[0] if len(files) == 1 else directory) for directory, files in directories.items())
+    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", place) for place in places]
+    return list_files(rows.sparkSession, *patterns) if patterns else None
+
+
+def listing_stamp(files: DataFrame) -> str:
+    """A description that changes with the path, size or time of any listed file."""
+    count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+    return f"{count} files with digest {digest}"
+
 
 class Folder:
     """A directory on shared storage. All names are relative to it."""
@@ -51,9 +83,7 @@ class Folder:
         status = self._store.getFileStatus(self._locate(""))
         if status.isFile():
             return f"{self.uri()}, {status.getLen()} bytes of {status.getModificationTime()}"
-        files = self._spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
-        count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-        return f"{self.uri()}, {count} files with digest {digest}"
+        return f"{self.uri()}, {listing_stamp(list_files(self._spark, self.path))}"
 
     def read_text(self, name: str) -> str:
         stream = self._store.open(self._locate(name))

@@ -8,9 +8,13 @@ from os import PathLike
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import MONEY
-from haulhouse.sources.files import Folder
+from haulhouse.functions.periods import period_of
+from haulhouse.functions.sketches import fingerprint
+from haulhouse.sources.database import Database
+from haulhouse.sources.files import Folder, list_files, list_input_files, listing_stamp
 from haulhouse.sources.master import MASTER
 from haulhouse.sources.schema import CODE_LENGTH, LONG_NUMBER, TIME, Field, Table, link, optional, table, text
 
@@ -136,6 +140,9 @@ OPERATIONAL_TABLES = (
     ORDER_TASKS,
 )
 
+# A catalog may partition trips and order tasks by this further column: the id of the period in which they end.
+END_PERIOD = optional("end_period_id", "bigint")
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column, or holds it under another type."""
@@ -153,7 +160,8 @@ def _table_property(declared: Table) -> property:
 class Fleet:
     """The input tables, each opened on first use, so a job needs only those that it reads.
 
-    `read` gives the rows of a declared table, and `stamp` what tells this delivery of it from another, if known.
+    `read` gives the rows of a declared table. The other three functions are short cuts for the methods of the same
+    names, and return None where they know none.
     """
 
     master = _table_property(MASTER)
@@ -170,10 +178,16 @@ class Fleet:
     order_tasks = _table_property(ORDER_TASKS)
 
     def __init__(
-        self, read: Callable[[Table], DataFrame], stamp: Callable[[Table], str | None] = lambda declared: None
+        self,
+        read: Callable[[Table], DataFrame],
+        stamp: Callable[[Table], str | None] = lambda declared: None,
+        files: Callable[[Table], DataFrame | None] = lambda declared: None,
+        dated: Callable[[Table], DataFrame | None] = lambda declared: None,
     ) -> None:
         self.read = cache(read)
-        self._stamp = cache(stamp)
+        self._stamp = cache(lambda declared: stamp(declared) or self._computed_stamp(declared))
+        self._files = cache(files)
+        self._dated = dated
 
     @staticmethod
     def open(spark: SparkSession, source: Source) -> Fleet:
@@ -182,12 +196,28 @@ class Fleet:
 
     @staticmethod
     def from_catalog(spark: SparkSession, database: str) -> Fleet:
-        """The tables of a catalog database."""
-        return Fleet(lambda declared: spark.table(f"{database}.{declared.name}").select(declared.columns))
+        """The tables or views of a catalog database, as they are now and not as the session last saw them."""
+        catalog = Database(spark, database)
+        stored = cache(lambda declared: catalog.read(declared.name))
+
+        def files(declared: Table) -> DataFrame | None:
+            return list_input_files(stored(declared)) if catalog.is_plain_files(declared.name) else None
+
+        def dated(declared: Table) -> DataFrame | None:
+            rows, period = stored(declared), END_PERIOD.name
+            return rows.selectExpr(*declared.columns, f"{period} AS period_id") if period in rows.columns else None
+
+        return Fleet(lambda declared: stored(declared).select(declared.columns), files=files, dated=dated)
 
     def replacing(self, **frames: DataFrame) -> Fleet:
         """The same tables, except for the named ones."""
-        return Fleet(lambda wanted: frames[wanted.name] if wanted.name in frames else self.read(wanted))
+        given = Fleet(lambda wanted: frames[wanted.name])
+
+        def from_owner(method: Callable) -> Callable:
+            return lambda wanted: method(given if wanted.name in frames else self, wanted)
+
+        read = from_owner(lambda fleet, wanted: fleet.read(wanted))
+        return Fleet(read, from_owner(Fleet.stamp), from_owner(Fleet.files), from_owner(Fleet.dated))
 
     def verify(self, declared: Table) -> None:
         """Raise unless the stored columns match. Read as declared, a missing column would pass for nulls."""
@@ -200,11 +230,24 @@ class Fleet:
         if problems:
             raise SchemaMismatch(f"{declared.name}: {'; '.join(problems)}")
 
-    def stamp(self, declared: Table) -> str | None:
-        """Open a table, and return what tells this delivery of it from another, where that is known."""
+    def stamp(self, declared: Table) -> str:
+        """Open a table, and return what tells this delivery of it from another.
+
+        A table of files is known by their paths, sizes and times. Any other, such as a view, takes a scan of its rows.
+        """
         self.read(declared)
         return self._stamp(declared)
 
+    def files(self, declared: Table) -> DataFrame | None:
+        """The `list_files` of a table that is just the rows of its files. Its rows then have `_metadata` too."""
+        self.read(declared)
+        return self._files(declared)
+
+    def dated(self, declared: Table) -> DataFrame:
+        """Trips or order tasks with the `period_id` of their end. If they are stored by it, a filter skips files."""
+        stored = self._dated(declared)
+        return self.read(declared).withColumn("period_id", period_of("ended_at")) if stored is None else stored
+
     def has(self, declared: Table) -> bool:
         try:
             self.read(declared)
@@ -215,12 +258,21 @@ class Fleet:
     def _as_stored(self, declared: Table) -> DataFrame:
         return self.read(declared)
 
+    def _computed_stamp(self, declared: Table) -> str:
+        if (files := self.files(declared)) is not None:
+            return listing_stamp(files)
+        # A sum, unlike an exclusive or, does not let repeated rows cancel out.
+        total = F.sum(fingerprint(declared.columns).cast("decimal(28,0)"))
+        count, digest = self.read(declared).agg(F.count("*"), total).first()
+        return f"{count} rows with digest {digest}"
+
 
 class _ParquetFleet(Fleet):
     def __init__(self, spark: SparkSession, folder: DataDir) -> None:
         super().__init__(
             lambda declared: spark.read.schema(declared.ddl).parquet(table_path(folder, declared)),
             lambda declared: Folder(spark, table_path(folder, declared)).stamp(),
+            lambda declared: list_files(spark, table_path(folder, declared)),
         )
         self._spark = spark
         self._folder = folder

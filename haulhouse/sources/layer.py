@@ -85,16 +85,24 @@ class Layer:
             return literal_rows(self.spark, [], table.ddl)
         return self.spark.read.load(paths, format=table.format, schema=table.ddl).selectExpr(*table.columns)
 
+    def location(self, part: Part) -> str:
+        """The full address of a part, for readers outside this library."""
+        return f"{self.folder.uri()}/{part.directory}"
+
+    def new_part(self, table: Table, name: str = "all") -> Part:
+        """A part whose directory is yet to be written."""
+        return Part(table.name, name, self.folder.fresh_name(f"{table.name}/"))
+
     def stage(self, table: Table, rows: DataFrame, name: str = "all", partition_by: Sequence[str] = ()) -> Part:
         """Write rows as one part that no reader sees yet.
 
         A table's only part may have a subdirectory for each value of `partition_by`, which a filter can then skip.
         """
-        directory = self.folder.fresh_name(f"{table.name}/")
+        part = self.new_part(table, name)
         # Without rows a partitioned write leaves only the marker file, and an object store keeps no empty directory.
         options = {"partitionBy": list(partition_by)} if partition_by else WRITE_OPTIONS
-        rows.write.save(self.folder.path_of(directory), format=table.format, **options)
-        return Part(table.name, name, directory)
+        rows.write.save(self.folder.path_of(part.directory), format=table.format, **options)
+        return part
 
     def stage_by(self, table: Table, rows: DataFrame, partition: Column, gather: bool = False) -> list[Part]:
         """Like `stage`, in one pass, with a part for each value of an integer or boolean expression.
