@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from haulhouse.sources.layer import Layer, Part
 from haulhouse.sources.schema import Table
 
-IDS_PER_BLOCK = 10_000_000
-BLOCK_PARTITIONS = 256
-
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -26,11 +23,6 @@ class Change(NamedTuple):
     drop: list[Part]
 
 
-def id_block(column: str) -> Column:
-    """A partition for tables keyed by id. Ids issued around the same time share one; their number is bounded."""
-    return F.expr(f"pmod({column} DIV {IDS_PER_BLOCK}, {BLOCK_PARTITIONS})")
-
-
 def totals_of(table: Table, **folds: str) -> Combine:
     """Combine the rows of a key by summing each other column, or with the SQL aggregate named for it."""
     measures = [f"{folds.get(name, 'sum')}({name}) AS {name}" for name in table.columns[table.key_width :]]

@@ -32,21 +32,27 @@ def latest_versions(versions: DataFrame, key: Sequence[str], rules: Iterable[Fie
     return groups.agg(F.max(version).alias("latest")).select("latest.*", REASON)
 
 
-def update_from(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def with_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the key columns as one value, `_key`. In a join on it, a null equals a null."""
+    return rows.withColumn("_key", F.struct(*key))
+
+
+def update_from(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Overwrite, on every target row whose `key` is incoming, the columns that `incoming` has.
 
     `incoming` has one row per key. The added `action` says whether a row was 'updated' or is 'unchanged'.
     """
-    values = [column for column in incoming.columns if column != key]
-    matched = target.join(incoming.select(key, F.struct(*values).alias("_new")), key, "left")
-    columns = [f"IF(_new IS NULL, {c}, _new.{c}) AS {c}" if c in values else c for c in target.columns]
-    return matched.selectExpr(*columns, f"IF(_new <> struct({', '.join(values)}), 'updated', 'unchanged') AS {ACTION}")
+    new_values = with_key(incoming, key).select("_key", F.struct(*incoming.columns).alias("_new"))
+    columns = [f"IF(_new IS NULL, {c}, _new.{c}) AS {c}" if c in incoming.columns else c for c in target.columns]
+    action = f"IF(_new <> struct({', '.join(incoming.columns)}), 'updated', 'unchanged') AS {ACTION}"
+    return with_key(target, key).join(new_values, "_key", "left").selectExpr(*columns, action)
 
 
-def upsert(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def upsert(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """`update_from`, followed by the 'inserted' rows whose key is new.
 
     A single full outer join could neither broadcast a small delivery nor split a hot key.
     """
-    inserted = incoming.join(target.select(key).distinct(), key, "left_anti").withColumn(ACTION, F.lit("inserted"))
-    return update_from(target, incoming, key).unionByName(inserted, allowMissingColumns=True)
+    stored_keys = with_key(target.select(*key).distinct(), key)
+    inserted = with_key(incoming, key).join(stored_keys, "_key", "left_anti").withColumn(ACTION, F.lit("inserted"))
+    return update_from(target, incoming, key).unionByName(inserted.drop("_key"), allowMissingColumns=True)

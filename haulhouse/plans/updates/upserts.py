@@ -1,25 +1,26 @@
 """Upserts of the export's people and trucks into the operational tables, the latest version winning.
 
-The first upsert starts from the given table and leaves it alone; later ones continue from the stored result.
+The first upsert stores a copy of the given table and leaves that alone. Later ones continue from the copy, and rewrite
+only those of its buckets in which a row changes.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.operators.constraints import accepted
+from haulhouse.operators.keyed_table import KeyedTable
+from haulhouse.operators.merging import Change
 from haulhouse.operators.numbering import highest_id, with_unique_ids
 from haulhouse.operators.quarantine import QUARANTINE, stage_rejected
-from haulhouse.operators.versions import ACTION, DATED_AT, distinct_versions, latest_versions, upsert
+from haulhouse.operators.versions import ACTION, DATED_AT, distinct_versions, latest_versions
 from haulhouse.plans.updates.sightings import sightings, staff_sightings
 from haulhouse.sources import master as m
 from haulhouse.sources.fleet import EMPLOYEES, TRUCKS, Fleet, Source
 from haulhouse.sources.layer import Layer, WarehouseDir
-from haulhouse.sources.schema import TIME, Field, Table, optional
-from haulhouse.sources.scratch import materialize
+from haulhouse.sources.schema import TIME, Field, Table
+from haulhouse.sources.scratch import materialize, release
 
 
 def upsert_employees(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
@@ -28,10 +29,10 @@ def upsert_employees(spark: SparkSession, source: Source, warehouse_dir: Warehou
     Returns the whole table with each row's `action`: 'inserted', 'updated' or 'unchanged'. Undated and incomplete
     versions are quarantined, so an older complete one wins over them.
     """
-    fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, "upserted_employees")
+    fleet = Fleet.open(spark, source)
     versions = _latest(distinct_versions(staff_sightings(fleet.master)), EMPLOYEES, "employee_id")
-    merged = upsert(_current(fleet, layer, EMPLOYEES), accepted(versions).drop(DATED_AT), "employee_id")
-    return _publish(layer, EMPLOYEES, merged, versions)
+    employees = _stored_copy(fleet, Layer(spark, warehouse_dir, "upserted_employees"), EMPLOYEES, "employee_id")
+    return _publish(employees, employees.upsert(accepted(versions)), versions)
 
 
 def upsert_trucks(
@@ -41,29 +42,36 @@ def upsert_trucks(
 
     Where trips or orders still refer to deleted trucks with higher ids, give the highest of those as `reserved_ids`.
     """
-    fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, "upserted_trucks")
+    fleet = Fleet.open(spark, source)
     models = fleet.truck_models.groupBy(*m.MODEL).agg(F.min("model_id").alias("model_id"))
     seen = distinct_versions(sightings(fleet.master, m.TRUCK, m.MODEL)).join(models, list(m.MODEL), "left")
     versions = _latest(seen.drop(*m.MODEL), TRUCKS, "plate")
-    trucks = _current(fleet, layer, TRUCKS)
-    merged = upsert(trucks, accepted(versions).drop(DATED_AT), "plate")
-    numbered = with_unique_ids(merged, "new_id", above=max(reserved_ids, highest_id(trucks, "truck_id"))).selectExpr(
-        "coalesce(truck_id, new_id) AS truck_id", "truck_id AS old_truck_id", *m.TRUCK, "model_id", ACTION
-    )
-    return _publish(layer, TRUCKS, numbered, versions)
+    trucks = _stored_copy(fleet, Layer(spark, warehouse_dir, "upserted_trucks"), TRUCKS, "plate")
+    highest = max(reserved_ids, highest_id(trucks.read(), "truck_id"))
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return with_unique_ids(rows, "new_id", above=highest).withColumn("truck_id", F.coalesce("truck_id", "new_id"))
+
+    merged = _publish(trucks, trucks.upsert(accepted(versions), numbered), versions)
+    old_id = f"IF({ACTION} = 'inserted', NULL, truck_id) AS old_truck_id"
+    return merged.selectExpr("truck_id", old_id, *m.TRUCK, "model_id", ACTION)
 
 
 def _latest(versions: DataFrame, table: Table, key: str) -> DataFrame:
     return materialize(latest_versions(versions, [key], [*table.fields, Field(DATED_AT, TIME)]), "versions")
 
 
-def _current(fleet: Fleet, layer: Layer, table: Table) -> DataFrame:
-    return layer.read(table) if layer.parts(table) else fleet.read(table)
+def _stored_copy(fleet: Fleet, layer: Layer, table: Table, key: str) -> KeyedTable:
+    copy = KeyedTable(layer, table, [key])
+    if not layer.version:
+        layer.publish(*copy.load(fleet.read(table)))
+    return copy
 
 
-def _publish(layer: Layer, table: Table, merged: DataFrame, versions: DataFrame) -> DataFrame:
-    """Publish the merged table and the rejected versions together, and return the rows with their action."""
-    staged = [layer.stage(table, merged), *stage_rejected(layer, table.name, versions)]
-    layer.publish(staged, layer.parts(table, QUARANTINE))
-    # The files also hold what this run did to each row, which is not among the table's own columns.
-    return layer.read(replace(table, fields=tuple(optional(*column) for column in merged.dtypes)))
+def _publish(target: KeyedTable, change: Change, versions: DataFrame) -> DataFrame:
+    """Publish the changed buckets and the rejected versions together, and return all rows with their action."""
+    layer = target.layer
+    rejected = stage_rejected(layer, target.table.name, versions)
+    layer.publish(change.add + rejected, change.drop + layer.parts(QUARANTINE))
+    release(versions)
+    return target.read_with_actions()

@@ -1,6 +1,8 @@
 """Tables kept current from arriving Parquet files.
 
 Rows may come months late and none may be dropped, so no watermark could ever expire Spark's own streaming
-state. Each stored table is therefore its own state: a micro-batch is reduced first and then added to just
-the partitions that it falls in, as a piece of its own. Small pieces are compacted from time to time.
+state. Each stored table is therefore its own state, and a micro-batch is reduced before it meets it.
+
+Trips, orders and trucks are upserted: the buckets that hold the arriving keys are rewritten. Totals by period and
+appended executions are added to their periods as a piece of their own, and small pieces are compacted now and then.
 """

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import MONEY_TOTAL, task_days
+from haulhouse.functions.durations import time_bucket
 from haulhouse.functions.periods import period_of
 from haulhouse.operators.constraints import accepted, flag_broken_fields
+from haulhouse.operators.keyed_table import KeyedTable
 from haulhouse.operators.merging import Change, MergedTable, totals_of
 from haulhouse.operators.quarantine import stage_rejected
 from haulhouse.sources import master as m
@@ -48,19 +50,22 @@ def stream_master_trips(
 ) -> DataFrame:
     """Keep each trip's package totals current. Lines without a plate or a driver are quarantined.
 
-    A trip is its plate, start and driver. Its lines may arrive in any number of files, and repeated ones count each
-    time.
+    A trip is its plate, start and driver, and is stored as one row. Its lines may arrive in any number of files, and
+    repeated ones count each time.
     """
     layer = Layer(spark, warehouse_dir, EXPORTED_TRIPS.name)
     combine = totals_of(EXPORTED_TRIPS, ended_at="max")
-    trips = MergedTable(layer, EXPORTED_TRIPS, period_of("started_at"), combine, pace.max_pieces)
+    # By the hour of departure, so that recent trips share a few buckets, and by hash within it, so that any hour splits.
+    address = time_bucket(F.col("started_at"), 1) * 2**30 + F.pmod(F.xxhash64(*EXPORTED_TRIPS.key), F.lit(2**30))
+    trips = KeyedTable(layer, EXPORTED_TRIPS, address=address)
     amounts = {
         "source_rows": F.lit(1),
         "quantity": F.expr("coalesce(quantity, 0)"),
         "package_revenue": F.expr("coalesce(quantity * unit_price, 0)"),
     }
     lines = m.pick(arriving(spark, data_dir, m.MASTER, pace), m.DEPARTURE, m.PACKAGE, ended_at=m.TRIP["ended_at"])
-    _ingest(lines.where("started_at IS NOT NULL"), trips, lambda rows: trips.upsert(rows.withColumns(amounts)), pace)
+    lines = lines.where("started_at IS NOT NULL")
+    _ingest(lines, trips, lambda rows: trips.accumulate(rows.withColumns(amounts), combine), pace)
     return trips.read()
 
 
@@ -82,7 +87,9 @@ def stream_master_tasks(
     return layer.read(EXPORTED_EXECUTIONS)
 
 
-def _ingest(stream: DataFrame, target: MergedTable, store: Callable[[DataFrame], Change], pace: Pace) -> None:
+def _ingest(
+    stream: DataFrame, target: KeyedTable | MergedTable, store: Callable[[DataFrame], Change], pace: Pace
+) -> None:
     """Store the rows that have the whole of the target's key, and quarantine the rest in the same step."""
     layer, declared = target.layer, target.table
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.durations import days_crossed, hours, time_bucket
 from haulhouse.functions.periods import period_of
-from haulhouse.operators.merging import Change, MergedTable, id_block, totals_of
+from haulhouse.operators.keyed_table import KeyedTable
+from haulhouse.operators.merging import Change, totals_of
 from haulhouse.sources.fleet import ORDER_TASKS, WORK_ORDERS, DataDir
 from haulhouse.sources.layer import Layer, Part, WarehouseDir
 from haulhouse.sources.schema import TIME, Field, optional, table
@@ -121,20 +122,20 @@ def stream_order_progress(
 ) -> DataFrame:
     """Keep each order's waiting time and downtime current, whether the order or its tasks arrive first.
 
-    Both streams fill their own columns of one row per order, so no task has to be held back for a join.
+    Both streams fill their own columns of one stored row per order, so no task has to be held back for a join.
     """
     layer = Layer(spark, warehouse_dir, ORDER_PROGRESS.name)
     orders = arriving(spark, data_dir, WORK_ORDERS, pace).selectExpr(
         "order_id", "ordered_at", "truck_id", "0 AS task_count"
     )
-    tasks = (
-        arriving(spark, data_dir, ORDER_TASKS, pace)
-        .where("order_id IS NOT NULL")
-        .selectExpr("order_id", "1 AS task_count", "started_at AS first_started_at", "ended_at AS last_ended_at")
+    tasks = arriving(spark, data_dir, ORDER_TASKS, pace).selectExpr(
+        "order_id", "1 AS task_count", "started_at AS first_started_at", "ended_at AS last_ended_at"
     )
     combine = totals_of(ORDER_PROGRESS, ordered_at="max", truck_id="max", first_started_at="min", last_ended_at="max")
-    progress = MergedTable(layer, ORDER_PROGRESS, id_block("order_id"), combine, pace.max_pieces, gather=True)
-    follow(orders.unionByName(tasks, allowMissingColumns=True), layer, progress.upsert, pace)
+    # Ids rise in order of entry, so the orders that are still in work share a few buckets.
+    progress = KeyedTable(layer, ORDER_PROGRESS, address=F.col("order_id"))
+    both = orders.unionByName(tasks, allowMissingColumns=True).where("order_id IS NOT NULL")
+    follow(both, layer, lambda batch: progress.accumulate(batch, combine), pace)
     spans = {
         "wait_days": days_crossed("ordered_at", "first_started_at"),
         "downtime_days": days_crossed("first_started_at", "last_ended_at"),

@@ -23,7 +23,7 @@ class Pace:
 
     every: how often to look for files, such as "5 minutes". Without it the stream ends once it has caught up.
     files_per_batch: the most files to take at once.
-    max_pieces: see `MergedTable`. With 1, the files hold one row per key, at the cost of a rewrite for each batch.
+    max_pieces: see `MergedTable`, for the streams that store by period. The upserting ones store each key once.
     """
 
     every: str | None = None

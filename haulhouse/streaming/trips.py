@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import MONEY_TOTAL, STANDARD_RATES, Rates, driver_cost, fuel_cost
 from haulhouse.functions.periods import period_of, year_and_period
-from haulhouse.operators.merging import Change, MergedTable, id_block, totals_of
+from haulhouse.operators.keyed_table import KeyedTable
+from haulhouse.operators.merging import Change, MergedTable, totals_of
 from haulhouse.plans.ledger import staff_as
 from haulhouse.sources.fleet import TRIPS, DataDir, Fleet
 from haulhouse.sources.layer import Layer, WarehouseDir
@@ -110,16 +111,15 @@ def stream_truck_position(
     """Keep each truck's last known city and total distance current. An older trip never moves it back.
 
     The last trip is the one that ended last, ties going to the highest id. Trips on unknown routes don't count.
+    The files hold one row for each truck.
     """
     layer = Layer(spark, warehouse_dir, TRUCK_POSITIONS.name)
-    positions = MergedTable(layer, TRUCK_POSITIONS, id_block("truck_id"), _positions, pace.max_pieces, gather=True)
+    positions = KeyedTable(layer, TRUCK_POSITIONS)
 
     def absorb(trips: DataFrame) -> Change:
-        return positions.upsert(
-            trips.join(Fleet.open(spark, data_dir).routes, "route_id")
-            .selectExpr("truck_id", "trip_id", "ended_at", "destination_city", "1 AS trip_count", "km")
-            .toDF(*TRUCK_POSITIONS.columns)
-        )
+        routed = trips.join(Fleet.open(spark, data_dir).routes, "route_id")
+        arrivals = routed.selectExpr("truck_id", "trip_id", "ended_at", "destination_city", "1 AS trip_count", "km")
+        return positions.accumulate(arrivals.toDF(*TRUCK_POSITIONS.columns), _positions)
 
     trips = arriving(spark, data_dir, TRIPS, pace).where("truck_id IS NOT NULL")
     follow(trips.select("truck_id", "trip_id", "ended_at", "route_id"), layer, absorb, pace)

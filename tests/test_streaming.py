@@ -24,7 +24,7 @@ from haulhouse.streaming.orders import ORDER_PROGRESS, REPAIR_SPELLS, TRUCK_BUCK
 from haulhouse.streaming.runner import Pace
 from haulhouse.streaming.trips import TRUCK_COSTS, TRUCK_POSITIONS, stream_trip_costs
 from tests.builders import arrow_table, repair_line, trip_line, write_tables
-from tests.compare import assert_same_table, listed, run_sql
+from tests.compare import assert_same_table, bag, listed, run_sql
 
 ARRIVING = (MASTER, fleet.TRIPS, fleet.WORK_ORDERS, fleet.ORDER_TASKS)
 STANDING = (fleet.TRUCKS, fleet.EMPLOYEES, fleet.ROUTES)
@@ -43,8 +43,6 @@ def deliver(source: Path, inbox: Path, number: int) -> None:
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
 def test_a_stop_before_or_after_publishing_loses_and_doubles_nothing(spark, odd_tables, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(merging, "IDS_PER_BLOCK", 4)
-    monkeypatch.setattr(merging, "BLOCK_PARTITIONS", 3)
     inbox, publish = tmp_path / "in", Layer.publish
     deliver(odd_tables, inbox, 0)
     deliver(odd_tables, inbox, 1)
@@ -71,6 +69,23 @@ def test_a_stop_before_or_after_publishing_loses_and_doubles_nothing(spark, odd_
     assert_same_table(run(max_pieces=2).toArrow(), run_sql(odd_tables, plain_sql(name)))
 
 
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_truck_position", TRUCK_POSITIONS),
+        ("stream_order_progress", ORDER_PROGRESS),
+        ("stream_master_trips", EXPORTED_TRIPS),
+    ],
+)
+def test_upserting_streams_store_each_key_once(spark, odd_tables, tmp_path, name, table):
+    for number in range(DELIVERIES):
+        deliver(odd_tables, tmp_path, number)
+    pq.write_table(pq.read_table(fleet.table_path(odd_tables, fleet.ROUTES)), fleet.table_path(tmp_path, fleet.ROUTES))
+    JOBS[name](spark, tmp_path, tmp_path, Pace(files_per_batch=1))
+    layer = Layer(spark, tmp_path, table.name)
+    assert layer.version == DELIVERIES and set(bag(layer.read(table).select(table.key)).values()) == {1}
+
+
 def test_incomplete_rows_are_quarantined_once(spark, tmp_path):
     rows = [trip_line(), trip_line(plate=None), repair_line(), repair_line(end=None)]
     source = write_tables(tmp_path / "in", fleet_master=rows)
