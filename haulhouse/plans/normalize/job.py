@@ -26,6 +26,7 @@ def normalize(
     strict: bool = False,
     resume: bool = False,
     gapless_ids: bool = False,
+    ignore_padding: bool = False,
 ) -> Layer:
     """Load the export into the layer's tables, each as soon as those that it refers to are stored.
 
@@ -35,14 +36,17 @@ def normalize(
     resume: keep the loads that an earlier run finished, instead of replacing them.
     gapless_ids: number every table 1, 2, 3, ... in the order of its values, so that equal exports give equal
         ids. It costs a sort and a second write of each table.
+    ignore_padding: take texts that differ only in trailing spaces for equal, in every lookup and among distinct
+        rows, and store them without. Case, accents, leading spaces and other white space still count.
 
-    Tables from two exports are never mixed: if the export, `strict` or `gapless_ids` has changed, all earlier ones are
-    withdrawn.
+    Tables from two exports are never mixed: if the export, `strict`, `gapless_ids` or `ignore_padding` has changed,
+    all earlier ones are withdrawn.
     """
     fleet.verify(MASTER)
     wanted = names_of(LOADS) if only is None else only
-    pending = begin_run(layer, fleet, LOADS, wanted, [] if resume else wanted, strict=strict, gapless_ids=gapless_ids)
-    inputs = Inputs(fleet.master, layer, strict)
+    options = dict(strict=strict, gapless_ids=gapless_ids, ignore_padding=ignore_padding)
+    pending = begin_run(layer, fleet, LOADS, wanted, [] if resume else wanted, **options)
+    inputs = Inputs(fleet.master, layer, strict, ignore_padding)
 
     def rows_of(load: Load) -> DataFrame:
         return _with_ids(load.rows(inputs), load.table, gapless_ids)
@@ -68,6 +72,7 @@ def normalize_master(
     warehouse_dir: WarehouseDir = None,
     strict: bool = False,
     gapless_ids: bool = False,
+    ignore_padding: bool = False,
 ) -> DataFrame:
     """Turn the export into the 17 normalised tables, replacing earlier ones, and return each load's rows.
 
@@ -75,16 +80,25 @@ def normalize_master(
     are quarantined with the reason, and the run goes on. See `normalize` for the options.
     """
     layer = Layer(spark, warehouse_dir, NORMALIZED)
-    normalize(Fleet.open(spark, source), layer, strict=strict, gapless_ids=gapless_ids)
+    normalize(Fleet.open(spark, source), layer, strict=strict, gapless_ids=gapless_ids, ignore_padding=ignore_padding)
     return audit_report(layer).select("load_name", "row_count")
 
 
+def normalize_padded_text(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
+    """Normalise an export whose texts are padded, so that trailing spaces split no entity and lose no lookup.
+
+    This is `normalize_master` with `ignore_padding`: the plates "AB1" and "AB1 " are one truck, with the work of both.
+    """
+    return normalize_master(spark, source, warehouse_dir, ignore_padding=True)
+
+
 def resume_normalization(
     spark: SparkSession,
     source: Source,
     warehouse_dir: WarehouseDir,
     strict: bool | None = None,
     gapless_ids: bool | None = None,
+    ignore_padding: bool | None = None,
 ) -> DataFrame:
     """Finish a normalisation that stopped, and return each load's rows with the attempt that wrote them.
 
@@ -92,7 +106,8 @@ def resume_normalization(
     those of the stopped run; giving others starts it afresh.
     """
     layer = Layer(spark, warehouse_dir, NORMALIZED)
-    given = {name: value for name, value in dict(strict=strict, gapless_ids=gapless_ids).items() if value is not None}
+    options = dict(strict=strict, gapless_ids=gapless_ids, ignore_padding=ignore_padding)
+    given = {name: value for name, value in options.items() if value is not None}
     normalize(Fleet.open(spark, source), layer, resume=True, **layer.marks.get("options", {}) | given)
     return audit_report(layer).select("load_name", "row_count", "attempt")
 

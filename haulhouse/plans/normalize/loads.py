@@ -40,13 +40,24 @@ TRIP_IDENTITY = {
 }
 
 
+def without_padding(master: DataFrame) -> DataFrame:
+    """The export with each text cut to the key by which the collation UTF8_BINARY_RTRIM compares it.
+
+    Collated columns would give the same rows, but Spark groups those by sorting the whole export and not by hashing it.
+    Material names stay as they are, since they are cleaned before they are compared.
+    """
+    texts = [field.name for field in m.MASTER.fields if field.type == "string" and field is not m.MATERIAL["name"]]
+    return master.selectExpr(*(f"rtrim({name}) AS {name}" if name in texts else name for name in m.MASTER.columns))
+
+
 class Inputs:
     """What a load reads: the export, and the tables published before it."""
 
-    def __init__(self, master: DataFrame, layer: Layer, strict: bool) -> None:
-        self.master = master
+    def __init__(self, master: DataFrame, layer: Layer, strict: bool, ignore_padding: bool) -> None:
+        self.master = without_padding(master) if ignore_padding else master
         self.read = layer.read
         self.strict = strict
+        self.ignore_padding = ignore_padding
         self._staff: DataFrame | None = None
         self._staff_lock = Lock()
 
@@ -103,7 +114,8 @@ def _package_types(inputs: Inputs) -> DataFrame:
 def _materials(inputs: Inputs) -> DataFrame:
     """Sorted, because material ids break the ties of the materials report."""
     coded = inputs.distinct(m.MATERIAL).where("code IS NOT NULL")
-    return coded.withColumn("name", strip_numeric_suffix("name")).distinct().orderBy(*m.MATERIAL)
+    name = strip_numeric_suffix("name")
+    return coded.withColumn("name", F.rtrim(name) if inputs.ignore_padding else name).distinct().orderBy(*m.MATERIAL)
 
 
 def _truck_models(inputs: Inputs) -> DataFrame:

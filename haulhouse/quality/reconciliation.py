@@ -17,7 +17,7 @@ from haulhouse.operators.skew import splittable
 from haulhouse.plans import ledger
 from haulhouse.plans.normalize import tables as t
 from haulhouse.plans.normalize.job import NORMALIZED, normalize
-from haulhouse.plans.normalize.loads import CITIES, TRIP_IDENTITY
+from haulhouse.plans.normalize.loads import CITIES, TRIP_IDENTITY, without_padding
 from haulhouse.plans.normalize.views import normalized_fleet
 from haulhouse.plans.star.booked import periods_with_trips
 from haulhouse.sources import master as m
@@ -26,11 +26,14 @@ from haulhouse.sources.layer import Layer, WarehouseDir
 from haulhouse.sources.schema import Field
 
 
-def _normalized(spark: SparkSession, fleet: Fleet, warehouse_dir: WarehouseDir, *only: str) -> Layer:
-    """The normalised layer, after running those loads that it has not finished for this very export."""
-    layer = Layer(spark, warehouse_dir, NORMALIZED)
-    gapless_ids = layer.marks.get("options", {}).get("gapless_ids", False)
-    return normalize(fleet, layer, only or None, resume=fleet.stamp(m.MASTER) is not None, gapless_ids=gapless_ids)
+def _normalized(
+    spark: SparkSession, source: Source, warehouse_dir: WarehouseDir, *only: str
+) -> tuple[Layer, DataFrame]:
+    """The normalised layer, with the loads run that it lacked for this very export, and the export as they read it."""
+    fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, NORMALIZED)
+    options = layer.marks.get("options", {}) | {"strict": False}
+    normalize(fleet, layer, only or None, resume=True, **options)
+    return layer, without_padding(fleet.master) if options.get("ignore_padding") else fleet.master
 
 
 def load_rejections(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
@@ -38,7 +41,7 @@ def load_rejections(spark: SparkSession, source: Source, warehouse_dir: Warehous
 
     Loads that the warehouse is known to have finished for this very export are not run again.
     """
-    layer = _normalized(spark, Fleet.open(spark, source), warehouse_dir)
+    layer, _ = _normalized(spark, source, warehouse_dir)
     reasons = layer.read(QUARANTINE).groupBy("load_name", "reason")
     return reasons.agg(F.count("*").alias("row_count"), F.min("record").alias("example"))
 
@@ -48,11 +51,11 @@ def reconcile_package_quantity(spark: SparkSession, source: Source, warehouse_di
 
     `difference` is negative where lines are lost, and positive where ambiguous lookups multiply them.
     """
-    fleet = Fleet.open(spark, source)
+    layer, master = _normalized(spark, source, warehouse_dir, "trip_package")
     key = ["plate", "package_type"]
-    lines = m.pick(fleet.master, m.PLATE, m.PACKAGE).where(all_present(key))
+    lines = m.pick(master, m.PLATE, m.PACKAGE).where(all_present(key))
     exported = lines.selectExpr(*key, "quantity AS exported")
-    tables = normalized_fleet(_normalized(spark, fleet, warehouse_dir, "trip_package"))
+    tables = normalized_fleet(layer)
     per_truck = tables.trip_packages.join(tables.trips, "trip_id").groupBy("truck_id", "package_type")
     loaded = per_truck.agg(F.sum("quantity").alias("loaded")).join(tables.trucks, "truck_id").select(*key, "loaded")
     return (
@@ -72,13 +75,12 @@ def master_coverage(spark: SparkSession, source: Source, warehouse_dir: Warehous
     One row per `kind` of row and the first `outcome` that applies. The counts add up to the export's rows, repeated
     ones included. Only a row's trip or task execution is followed, not its package or material.
     """
-    fleet = Fleet.open(spark, source)
-    layer = _normalized(spark, fleet, warehouse_dir, "route", "driver", "mechanic", "task", "work_order")
+    layer, master = _normalized(spark, source, warehouse_dir, "route", "driver", "mechanic", "task", "work_order")
     staff = layer.read(t.EMPLOYEE).select("employee_id")
     orders = layer.read(t.WORK_ORDER).join(layer.read(t.TRUCK), "truck_id")
 
     def tallied(kind: str, fields: Iterable[Field], columns: m.Group, *keys: str) -> DataFrame:
-        rows = flag_broken_fields(m.pick(fleet.master.where(m.row_kind() == kind), columns), fields)
+        rows = flag_broken_fields(m.pick(master.where(m.row_kind() == kind), columns), fields)
         return with_matches(rows.groupBy("plate", *keys, REASON).count(), layer.read(t.TRUCK), "trucks", "plate")
 
     def with_matches(rows: DataFrame, parent: DataFrame, name: str, *keys: str) -> DataFrame:
@@ -104,7 +106,7 @@ def master_coverage(spark: SparkSession, source: Source, warehouse_dir: Warehous
                  ELSE 'loaded' END""",
         "count",
     )
-    others = fleet.master.where(m.row_kind() == "other").selectExpr("'other'", "'ignored'", "1L")
+    others = master.where(m.row_kind() == "other").selectExpr("'other'", "'ignored'", "1L")
     return trips.union(repairs).union(others).groupBy("kind", "outcome").agg(F.sum("count").alias("row_count"))
 
 

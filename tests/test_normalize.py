@@ -15,7 +15,7 @@ from haulhouse.plans.normalize.job import NORMALIZED, normalize, normalize_maste
 from haulhouse.plans.normalize.loads import LOADS, TRANSACTIONS
 from haulhouse.plans.warehouse import check_warehouse
 from haulhouse.quality.export_checks import check_columns
-from haulhouse.quality.reconciliation import load_rejections
+from haulhouse.quality.reconciliation import load_rejections, master_coverage
 from haulhouse.sources.fleet import Fleet, SchemaMismatch, table_path
 from haulhouse.sources.layer import Layer, UnfinishedTable
 from haulhouse.sources.master import MASTER
@@ -89,6 +89,52 @@ def test_ambiguous_lookups_multiply_rows(run):
     assert [layer.read(table).count() for table in (t.TRUCK, t.WORK_ORDER, t.ORDER_TASK)] == [2, 4, 4]
 
 
+def test_trailing_spaces_split_a_truck_unless_padding_is_ignored(spark, run, tmp_path):
+    def spelt(plate: str, fuel: int) -> dict:
+        return trip_line(fuel=fuel) | {"camion_patente": plate}
+
+    plates = ["AB1", "AB1 ", "AB1" + " " * 300, " AB1", "ab1", "AB1\t", "", "  "]
+    names = ["Oil", "Oil 1", "Oil1 "]
+    rows = [*map(spelt, plates, range(8)), *(repair_line(material=("MA ", name, 1)) for name in names)]
+    exact = run(rows, only=["truck"])
+    assert exact.read(t.TRUCK).count() == 8
+    resume_normalization(spark, tmp_path / "in", tmp_path / "out", ignore_padding=True)
+    layer = Layer(spark, tmp_path / "out", NORMALIZED)
+    trips = layer.read(t.TRIP).join(layer.read(t.TRUCK), "truck_id")
+    assert listed(trips.groupBy("plate").count()) == [("", 2), (" AB1", 1), ("AB1", 3), ("AB1\t", 1), ("ab1", 1)]
+    collated = Fleet.open(spark, tmp_path / "in").master.selectExpr("camion_patente COLLATE UTF8_BINARY_RTRIM")
+    assert layer.read(t.TRUCK).count() == collated.distinct().count()
+    assert listed(layer.read(t.MATERIAL), "code", "name") == [("MA", "Oil"), ("MA", "Oil1")]
+    assert listed(master_coverage(spark, tmp_path / "in", tmp_path / "out"), "outcome") == [("loaded",), ("loaded",)]
+    resume_normalization(spark, tmp_path / "in", tmp_path / "out")
+    assert Layer(spark, tmp_path / "out", NORMALIZED).version == layer.version
+
+
+def test_every_export_row_is_accounted_for(spark, tmp_path):
+    rows = [
+        *[trip_line()] * 2,
+        trip_line(plate=None),
+        trip_line() | {"recorrido_ciudad_destino": None},
+        trip_line(end=None),
+        trip_line(plate="B"),
+        trip_line(plate="B") | {"camion_nro_motor": "another"},
+        repair_line(),
+        repair_line(plate="B"),
+        repair_line("2020-04-01") | {"taller_mail": None},
+        repair_line(task=(2, None, 1)),
+        repair_line(mechanic=(None,)),
+        repair_line(end=None),
+        truck(),
+    ]
+    assert listed(master_coverage(spark, write_tables(tmp_path, fleet_master=rows))) == [
+        *(("maintenance", outcome, 1) for outcome in "loaded multiplied no_mechanic no_order no_task rejected".split()),
+        ("other", "ignored", 1),
+        ("trip", "loaded", 2),
+        ("trip", "multiplied", 2),
+        *(("trip", outcome, 1) for outcome in ("no_route", "no_truck", "rejected")),
+    ]
+
+
 def test_strict_run_names_the_load_and_rule_and_leaves_nothing_of_it(spark, run, tmp_path):
     with pytest.raises(LoadError, match="Load mechanic failed: employee_id is not unique"):
         run([trip_line(driver=(7,)), repair_line(mechanic=(7,))], strict=True)
