@@ -31,8 +31,8 @@ def plain_sql(name: str) -> str:
 
 def with_used_statements(statement: str) -> str:
     tables = [f"{name} AS MATERIALIZED (\n{_statements()[name]})" for name in dict.fromkeys(_used_by(statement))]
-    body = _INLINED.sub(lambda found: plain_sql(found[1]), statement)
-    return f"WITH {', '.join(tables)}\nSELECT * FROM (\n{body})" if tables else body
+    whole = f"WITH {', '.join(tables)}\nSELECT * FROM (\n{statement})" if tables else statement
+    return _INLINED.sub(lambda found: plain_sql(found[1]), whole)
 
 
 def _used_by(statement: str) -> list[str]:

@@ -82,7 +82,12 @@ def stage_screened(
     )
 
 
+def rejected_rows(flagged: DataFrame, load_name: str) -> DataFrame:
+    """The rows with a `reason`, in the columns of `QUARANTINE`."""
+    return flagged.where(F.col(REASON).isNotNull()).selectExpr(*_quarantine_columns(flagged, load_name))
+
+
 def stage_rejected(layer: Layer, load_name: str, flagged: DataFrame) -> list[Part]:
     """Stage only the rows with a `reason`, for jobs that process the accepted ones further."""
-    rejected = flagged.where(F.col(REASON).isNotNull()).selectExpr(*_quarantine_columns(flagged, load_name))
+    rejected = rejected_rows(flagged, load_name)
     return [part._replace(name=load_name) for part in layer.stage_by(QUARANTINE, rejected, F.lit(False))]

@@ -1,265 +1,257 @@
-"""Merging a further export into existing operational tables, adding only what they don't know yet.
+"""Merging further exports into the operational tables, adding only what they don't know yet.
 
-Existing rows keep their ids and values and are not even copied: the additions are stored beside them, and
-`merged_fleet` reads both as one. Unlike in the first normalisation, every lookup resolves to a single row, so
-nothing is multiplied, and a row whose truck, route, order or person cannot be found is quarantined, not lost.
+An export is normalised on its own, and its rows are then recognised by their `IDENTITY`, in which a reference stands
+for the identity of its parent. Tables are merged parents first. Each leaves a map from the export's ids, and from the
+stored ids of the same identities, to one id for each identity. A child is thus compared on a few columns of its own.
 
-A known staff number with another national id is another person, and a known task code with another name is another
-task. They are quarantined together with their work. A known task is given no further materials, since that would
-change the cost of all its past executions.
+Stored rows never change, and are never written again: each merge adds one part to each table. All twelve parts appear
+together with the merge's audit and its rejected rows, so a merge that stopped has added nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse.functions.rows import all_present, stacked
-from haulhouse.functions.text import strip_numeric_suffix
-from haulhouse.operators.constraints import REASON, flag, flag_orphans
-from haulhouse.operators.numbering import with_unique_ids
-from haulhouse.operators.quarantine import QUARANTINE
-from haulhouse.operators.versions import distinct_versions, latest_versions
-from haulhouse.plans.loading import AUDIT, Load, run_loads
-from haulhouse.plans.updates.sightings import sightings, staff_sightings
+from haulhouse.functions.costs import MONEY_TOTAL, control_total
+from haulhouse.functions.rows import stacked
+from haulhouse.operators.constraints import accepted, flag
+from haulhouse.operators.quarantine import QUARANTINE, rejected_rows
+from haulhouse.operators.skew import splittable
+from haulhouse.plans.normalize.job import normalize
+from haulhouse.plans.normalize.views import normalized_fleet
+from haulhouse.session import side_by_side
 from haulhouse.sources import fleet as t
-from haulhouse.sources import master as m
 from haulhouse.sources.fleet import MATERIALS, Fleet, Source
-from haulhouse.sources.layer import Layer, WarehouseDir
-from haulhouse.sources.schema import Table, literal_rows
+from haulhouse.sources.layer import Layer, Part, WarehouseDir
+from haulhouse.sources.master import MASTER
+from haulhouse.sources.schema import TIME, Field, Table, link, optional, table
+from haulhouse.sources.scratch import materialize_measured, release, scratch_path
 
-ADDITIONS = "additions"
+MERGED = "merged"
+FOLLOWUP = "fleet_followup"
 
-ROAD = {name: m.ROUTE[name] for name in ("origin_city", "destination_city", "km")}
-VISIT = {**m.PLATE, "ordered_at": m.ORDER["ordered_at"], **m.WORKSHOP_KEY}
-TASK_NAME = {"task_name": m.TASK["name"]}
-
-# The values by which a row is recognised as known.
+# The values by which a row is recognised. Nulls are equal, and text is compared exactly.
 IDENTITY = {
-    t.TRUCK_MODELS: [*m.MODEL, *m.BRAND],
-    t.ROUTES: list(ROAD),
-    t.WORKSHOPS: list(m.WORKSHOP_KEY),
-    t.REPAIR_TASKS: ["task_id", "name"],
-    t.EMPLOYEES: ["employee_id", "national_id"],
-    MATERIALS: ["code"],
-    t.TRUCKS: ["plate"],
-    t.TASK_MATERIALS: ["task_id", "material_id"],
-    t.TRIPS: list(m.DEPARTURE),
-    t.TRIP_PACKAGES: ["trip_id", "package_type", "unit_price"],
-    t.WORK_ORDERS: ["plate", "ordered_at", "workshop_id"],
-    t.ORDER_TASKS: ["order_id", "task_id", "mechanic_id", "started_at"],
+    t.TRUCK_MODELS: ("name", "tank_capacity", "load_capacity", "max_speed"),
+    t.ROUTES: ("origin_city", "destination_city"),
+    t.WORKSHOPS: ("email", "address"),
+    MATERIALS: ("code",),
+    t.EMPLOYEES: ("employee_id",),
+    t.REPAIR_TASKS: ("task_id",),
+    t.TRUCKS: ("plate",),
+    t.TASK_MATERIALS: ("task_id", "material_id"),
+    t.TRIPS: ("started_at", "ended_at", "fuel_used", "route_price", "driver_id", "route_id", "truck_id"),
+    t.WORK_ORDERS: ("ordered_at", "truck_id"),
+    t.TRIP_PACKAGES: ("trip_id", "package_type", "unit_price"),
+    t.ORDER_TASKS: ("order_id", "task_name", "mechanic_id", "planned_at", "started_at", "ended_at"),
 }
+# Staff numbers and task codes come from the export. With another value here, one names another person or task.
+PROOF = {t.EMPLOYEES: "national_id", t.REPAIR_TASKS: "name"}
+CONTROL_TOTALS = {t.TRIPS: "route_price", t.TRIP_PACKAGES: "quantity * unit_price"}
+
+MERGE_AUDIT = table(
+    "merge_audit",
+    Field("merge_number", "int"),
+    Field("table_name", "string"),
+    Field("export_name", "string"),
+    *(Field(name, "bigint") for name in ("rows_before", "known", "added", "rows_after")),
+    optional("control_total", MONEY_TOTAL),
+    key_width=2,
+)
+MERGE_QUARANTINE = table("merge_quarantine", Field("export_name", "string"), *QUARANTINE.fields, key_width=0)
 
 
-def _match(rows: DataFrame, known: DataFrame, identity: list[str], how: str) -> DataFrame:
-    """Join on an identity, which is also equal where both sides lack a value, such as a trip's driver."""
-    theirs = {column: f"_known_{column}" for column in identity}
-    same = " AND ".join(f"{column} <=> {renamed}" for column, renamed in theirs.items())
-    return rows.join(known.withColumnsRenamed(theirs), F.expr(same), how).drop(*theirs.values())
-
-
-class _Merge:
-    """The export, and the tables as they stand with the additions published so far."""
-
-    def __init__(self, fleet: Fleet, layer: Layer, export: Table = m.MASTER) -> None:
-        self.fleet = fleet
-        self.layer = layer
-        self._export = export
-        self._has_catalogue = fleet.has(MATERIALS)
-
-    @property
-    def export(self) -> DataFrame:
-        return self.fleet.read(self._export)
-
-    def read(self, wanted: Table) -> DataFrame:
-        if wanted is MATERIALS and not self._has_catalogue:
-            return self.layer.read(wanted)
-        given = self.fleet.read(wanted)
-        return given.union(self.layer.read(wanted)) if self.layer.parts(wanted) else given
-
-    def known(self, wanted: Table) -> DataFrame:
-        """A table with all columns of its identity. A plate may stand under two ids, so the plate is what counts."""
-        rows = self.read(wanted)
-        by_plate = "plate" in IDENTITY[wanted] and wanted is not t.TRUCKS
-        return rows.join(self.read(t.TRUCKS).select("truck_id", "plate"), "truck_id") if by_plate else rows
-
-    def latest(self, target: Table, present: str, *groups: m.Group, key: list[str] | None = None) -> DataFrame:
-        """The latest valid version of each entity in the export rows that fill the column `present`."""
-        versions = distinct_versions(sightings(self.export, *groups).where(f"{present} IS NOT NULL"))
-        return latest_versions(versions, key or IDENTITY[target], target.fields)
-
-    def resolve(self, rows: DataFrame, *parents: Table) -> DataFrame:
-        """Add the lowest id of each parent with the same identity, or else a `reason`."""
-        for parent in parents:
-            column = parent.id_column
-            lowest = self.known(parent).groupBy(IDENTITY[parent]).agg(F.min(column).alias(column))
-            found = _match(rows, lowest, IDENTITY[parent], "left")
-            rows = flag(found, F.when(F.col(column).isNull(), f"no match in {parent.name}"))
-        return rows
-
-    def require(self, rows: DataFrame, **parents: Table) -> DataFrame:
-        """Flag the staff numbers and task codes that their table lacks."""
-        for column, parent in parents.items():
-            rows = flag_orphans(rows, column, self.read(parent).select(parent.id_column))
-        return rows
-
-    def confirm(self, rows: DataFrame, parent: Table, id_column: str, proof_column: str) -> DataFrame:
-        """Flag the rows that give a known staff number another national id, or a known task code another name."""
-        stored = self.read(parent).select(IDENTITY[parent]).toDF("_id", "_proof")
-        paired = rows.join(stored, F.col(id_column) == F.col("_id"), "left")
-        conflict = f"{id_column} is known with another {IDENTITY[parent][1]}"
-        return flag(paired, F.when(F.col(proof_column) != F.col("_proof"), conflict)).drop("_id", "_proof")
-
-    def keyed_entities(self, seen: DataFrame, target: Table) -> DataFrame:
-        """The latest version of each person or task. Of several that claim a new key, the latest one gets it."""
-        key, proof = IDENTITY[target]
-        versions = self.confirm(distinct_versions(seen), target, key, proof)
-        claimants = latest_versions(versions, [key, proof], target.fields)
-        winners = latest_versions(claimants.where(F.isnull(REASON)), [key], []).select(key, F.col(proof).alias("_won"))
-        lost = F.when(F.col(proof) != F.col("_won"), f"{key} is known with another {proof}")
-        return flag(claimants.join(winners, key, "left"), lost).drop("_won")
-
-    def unknown(self, rows: DataFrame, target: Table) -> DataFrame:
-        return _match(rows, self.known(target).select(IDENTITY[target]).distinct(), IDENTITY[target], "left_anti")
-
-
-def _employees(merge: _Merge) -> DataFrame:
-    return merge.keyed_entities(staff_sightings(merge.export), t.EMPLOYEES)
-
-
-def _repair_tasks(merge: _Merge) -> DataFrame:
-    return merge.keyed_entities(sightings(merge.export, m.TASK).where("task_id IS NOT NULL"), t.REPAIR_TASKS)
-
-
-def _materials(merge: _Merge) -> DataFrame:
-    return merge.latest(MATERIALS, "code", m.MATERIAL).withColumn("name", strip_numeric_suffix("name"))
-
-
-def _trucks(merge: _Merge) -> DataFrame:
-    """The model is found first, so that a last sighting with a garbled model cannot lose the whole truck."""
-    seen = sightings(merge.export, m.TRUCK, m.MODEL, m.BRAND).where("plate IS NOT NULL")
-    return latest_versions(merge.resolve(distinct_versions(seen), t.TRUCK_MODELS), ["plate"], t.TRUCKS.fields)
-
+def merge_export(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir, export: str) -> DataFrame:
+    """Merge the export of this name into the warehouse's twelve merged tables, and return its rows of the audit.
 
-def _task_materials(merge: _Merge) -> DataFrame:
-    """A code may stand under several ids. The one that the task already lists is meant, or else the lowest."""
-    pairs = m.pick(merge.export, m.TASK_ID, TASK_NAME, code=m.MATERIAL["code"]).where(all_present(["task_id", "code"]))
-    listed = merge.read(t.TASK_MATERIALS).join(merge.read(MATERIALS), "material_id")
-    unlisted = pairs.distinct().join(listed, ["task_id", "code"], "left_anti")
-    lowest = F.min("material_id").alias("material_id"), F.min_by("price", "material_id").alias("material_price")
-    priced = unlisted.join(merge.read(MATERIALS).groupBy("code").agg(*lowest), "code", "left")
-    flagged = flag(priced, F.when(F.col("material_id").isNull(), f"no match in {MATERIALS.name}"))
-    flagged = merge.confirm(merge.require(flagged, task_id=t.REPAIR_TASKS), t.REPAIR_TASKS, "task_id", "task_name")
-    in_use = merge.fleet.repair_tasks, merge.layer.read(t.TASK_MATERIALS), merge.layer.read(t.ORDER_TASKS)
-    settled = reduce(DataFrame.union, (rows.selectExpr("task_id", "true AS _settled") for rows in in_use)).distinct()
-    flagged = flag(flagged.join(settled, "task_id", "left"), F.when(F.col("_settled"), "task_id is known without it"))
-    return flagged.drop("_settled").withColumn("quantity", F.lit(None).cast("int"))
+    The first merge starts from copies of the given tables; without `materials` that one starts empty. Later merges read
+    nothing of the source but their export. Each identity of the export is `known` or `added`, in any one version.
 
+    A stored staff number with another national id, and a stored task code with another name, are quarantined together
+    with all rows that depend on them, and with the rows that the normalisation rejects. New ids equal no stored id and
+    no dangling reference. Merging an export again adds nothing.
+    """
+    fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, MERGED)
+    declared = replace(MASTER, name=export)
+    fleet.verify(declared)
+    if not layer.version:
+        given = [stored for stored in IDENTITY if stored is not MATERIALS or fleet.has(stored)]
+        layer.publish(side_by_side(spark, lambda stored: layer.stage(stored, fleet.read(stored), "given"), given))
+    delivery = Fleet(lambda _: fleet.read(declared), lambda _: fleet.stamp(declared))
+    normalized = normalize(delivery, Layer(spark, warehouse_dir, f"{MERGED}_{export}"), resume=True)
+
+    merge = _Merge(layer, normalized_fleet(normalized), export)
+    for depth in sorted(set(map(_depth, IDENTITY))):
+        side_by_side(spark, merge.stage, [stored for stored in IDENTITY if _depth(stored) == depth])
+    rejected = reduce(DataFrame.union, merge.rejected, normalized.read(QUARANTINE))
+    labels = {"export_name": F.lit(export), "merge_number": F.lit(len(layer.parts(MERGE_AUDIT)) + 1)}
+    records = {MERGE_AUDIT: reduce(DataFrame.union, merge.audits), MERGE_QUARANTINE: rejected}
+    audit, quarantine = side_by_side(
+        spark, lambda kept: layer.stage(kept, kept.conform(records[kept].withColumns(labels)), export), list(records)
+    )
+    superseded = [part for part in layer.parts(MERGE_QUARANTINE) if part.name == export]
+    layer.publish([*merge.additions, audit, quarantine], superseded)
+    merge.close()
+    return layer.read(MERGE_AUDIT, [audit])
 
-def _trips(merge: _Merge) -> DataFrame:
-    details = {"route_price": m.ROUTE["price"], "national_id": m.DRIVER["national_id"]}
-    seen = sightings(merge.export, {**m.DEPARTURE, **ROAD, **m.TRIP, **details}).where("started_at IS NOT NULL")
-    versions = merge.confirm(distinct_versions(seen), t.EMPLOYEES, "driver_id", "national_id")
-    trips = latest_versions(versions, IDENTITY[t.TRIPS], t.TRIPS.fields)
-    return merge.require(merge.resolve(trips, t.ROUTES, t.TRUCKS), driver_id=t.EMPLOYEES)
 
+def merge_master_into_tables(
+    spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None, export: str = MASTER.name
+) -> DataFrame:
+    """Add an export's unknown entities, trips and orders to the operational tables, and count them per table.
 
-def _trip_packages(merge: _Merge) -> DataFrame:
-    lines = m.pick(merge.export, m.DEPARTURE, m.PACKAGE).where("package_type IS NOT NULL")
-    totals = lines.groupBy(*m.DEPARTURE, "package_type", "unit_price").agg(F.sum("quantity").alias("quantity"))
-    return merge.resolve(totals, t.TRIPS)
+    `export` names its table. See `merge_export` for the rules, and `merged_fleet` for the resulting tables.
+    """
+    return merge_export(spark, source, warehouse_dir, export).drop("merge_number", "export_name", "control_total")
 
 
-def _work_orders(merge: _Merge) -> DataFrame:
-    orders = merge.latest(t.WORK_ORDERS, "ordered_at", {**VISIT, **m.ORDER}, key=list(VISIT))
-    return merge.resolve(orders, t.WORKSHOPS, t.TRUCKS)
+def merge_followup_into_tables(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
+    """Merge `fleet_master` and then the overlapping `fleet_followup`, and return the audit of both merges.
 
+    What both exports hold is added once. A known trip, order or task still gains the lines that it lacked.
+    """
+    warehouse_dir = warehouse_dir or scratch_path(spark, "warehouse")
+    first, second = (merge_export(spark, source, warehouse_dir, export) for export in (MASTER.name, FOLLOWUP))
+    return first.union(second).select("export_name", "table_name", *MERGE_AUDIT.columns[3:])
 
-def _order_tasks(merge: _Merge) -> DataFrame:
-    proofs = {**TASK_NAME, "national_id": m.MECHANIC["national_id"]}
-    seen = sightings(merge.export, VISIT, m.TASK_ID, m.MECHANIC_ID, m.EXECUTION, proofs).where("task_id IS NOT NULL")
-    versions = merge.confirm(distinct_versions(seen), t.EMPLOYEES, "mechanic_id", "national_id")
-    versions = merge.confirm(versions, t.REPAIR_TASKS, "task_id", "task_name")
-    tasks = latest_versions(versions, [*VISIT, "task_id", "mechanic_id", "started_at"], t.ORDER_TASKS.fields)
-    placed = merge.resolve(tasks, t.WORKSHOPS, t.WORK_ORDERS)
-    return merge.require(placed, task_id=t.REPAIR_TASKS, mechanic_id=t.EMPLOYEES)
 
+def merged_fleet(spark: SparkSession, warehouse_dir: WarehouseDir) -> Fleet:
+    """The warehouse's merged tables, as input for any other job."""
+    layer = Layer(spark, warehouse_dir, MERGED)
 
-def _load(target: Table, candidates: Callable[[_Merge], DataFrame], *also_needs: Table) -> Load:
-    parents = [*(link.parent for link in target.links), *also_needs]
-    return Load(target.name, target, candidates, needs=tuple(parent.name for parent in parents))
+    def read(wanted: Table) -> DataFrame:
+        if not layer.version or wanted not in IDENTITY:
+            raise FileNotFoundError(f"{layer.folder.path} holds no {wanted.name} table")
+        return layer.read(wanted)
 
+    return Fleet(read, lambda wanted: " ".join(part.directory for part in layer.parts(wanted)))
 
-def _catalogue(target: Table, present: str, *groups: m.Group) -> Load:
-    return _load(target, lambda merge: merge.latest(target, present, *groups))
 
+def _links(child: Table) -> list[Field]:
+    return [*child.links, link("material_id", MATERIALS)] if child is t.TASK_MATERIALS else child.links
 
-LOADS = (
-    _catalogue(t.TRUCK_MODELS, "name", m.MODEL, m.BRAND),
-    _catalogue(t.ROUTES, "origin_city", m.ROUTE),
-    _catalogue(t.WORKSHOPS, "email", m.WORKSHOP),
-    _load(t.REPAIR_TASKS, _repair_tasks),
-    _load(t.EMPLOYEES, _employees),
-    _load(MATERIALS, _materials),
-    _load(t.TRUCKS, _trucks),
-    _load(t.TASK_MATERIALS, _task_materials, MATERIALS),
-    _load(t.TRIPS, _trips),
-    _load(t.TRIP_PACKAGES, _trip_packages),
-    _load(t.WORK_ORDERS, _work_orders),
-    _load(t.ORDER_TASKS, _order_tasks, t.TASK_MATERIALS),
-)
 
+def _depth(child: Table) -> int:
+    return max((1 + _depth(reference.parent) for reference in _links(child)), default=0)
 
-def merge_master_into_tables(
-    spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None, export: str = m.MASTER.name
-) -> DataFrame:
-    """Add the export's unknown entities, trips and orders to the operational tables, and count them per table.
 
-    `export` names its table. Merging it again adds nothing, so a stopped run is finished by repeating it.
-    """
-    fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, ADDITIONS)
-    declared = replace(m.MASTER, name=export)
-    fleet.verify(declared)
-    merge = _Merge(fleet, layer, declared)
-    sizes, highest_ids = _take_stock(merge)
-
-    def additions(load: Load) -> DataFrame:
-        rows, id_column = merge.unknown(load.rows(merge), load.table), load.table.id_column
-        return rows if id_column in rows.columns else with_unique_ids(rows, id_column, highest_ids.get(load.name, 0))
-
-    layer.publish(drop=layer.parts(AUDIT, QUARANTINE))
-    run_loads(layer, LOADS, additions, strict=False)
-    before = [(load.name, sizes.get(load.name, 0)) for load in LOADS]
-    return (
-        literal_rows(spark, before, "load_name string, existing_rows bigint")
-        .join(layer.read(AUDIT), "load_name")
-        .selectExpr(
-            "load_name AS table_name",
-            "existing_rows",
-            "row_count AS added_rows",
-            "rejected_count AS rejected_rows",
-            "existing_rows + row_count AS total_rows",
+class _Merge:
+    """One export on its way into the stored tables. A table can be staged once its parents are."""
+
+    def __init__(self, layer: Layer, sent: Fleet, export: str) -> None:
+        self.additions: list[Part] = []
+        self.audits: list[DataFrame] = []
+        self.rejected: list[DataFrame] = []
+        self._layer, self._sent, self._export = layer, sent, export
+        self._highest_ids = _highest_ids(layer)
+        self._id_maps: dict[Table, DataFrame] = {}
+        self._found: dict[Table, dict] = {}
+
+    def stage(self, target: Table) -> None:
+        """Stage one version of each of the table's identities that is not stored."""
+        flagged = self._screened(target)
+        sent, own_id = accepted(flagged), target.id_column
+        is_chosen = F.expr("NOT is_stored AND id = chosen_id")
+        ids, found = self._id_maps[target], self._found[target] = materialize_measured(
+            self._id_map(target, sent),
+            "ids",
+            known=F.count_if(is_chosen & F.col("is_known")),
+            added=F.count_if(is_chosen & ~F.col("is_known")),
+            lowest=F.expr("min(IF(is_stored, id, NULL))"),
+            highest=F.expr("max(IF(is_stored, id, NULL))"),
         )
-    )
+        if found["added"]:
+            unknown = ids.where(is_chosen & ~F.col("is_known")).selectExpr(f"id AS {own_id}", "merged_id")
+            added = sent.join(unknown, own_id).withColumn(own_id, F.col("merged_id"))
+            if target is t.TASK_MATERIALS:
+                prices = self._merged(MATERIALS).selectExpr("material_id", "price AS material_price")
+                added = added.drop("material_price").join(prices, "material_id")
+            self.additions.append(self._layer.stage(target, target.conform(added), self._export))
+        self.rejected.append(rejected_rows(flagged, target.name))
+        counts = f"count(*) - {found['added']} AS rows_before", "count(*) AS rows_after"
+        totals = self._merged(target).agg(*map(F.expr, counts), control_total(CONTROL_TOTALS.get(target)))
+        labels = {"table_name": target.name, "known": found["known"], "added": found["added"]}
+        self.audits.append(totals.withColumns({name: F.lit(value) for name, value in labels.items()}))
+
+    def close(self) -> None:
+        release(*self._id_maps.values())
+
+    def _merged(self, parent: Table) -> DataFrame:
+        return self._layer.read(parent, self._layer.parts(parent) + self.additions)
+
+    def _parent_ids(self, reference: Field, is_stored: bool) -> DataFrame:
+        ids = self._id_maps[reference.parent].where(F.col("is_stored") == is_stored)
+        return ids.selectExpr(f"id AS {reference.name}", "merged_id")
+
+    def _screened(self, target: Table) -> DataFrame:
+        """The export's rows with their parents' merged ids, and a `reason` on those that cannot be merged."""
+        rows = flag(self._sent.read(target), F.lit(None).cast("string"))
+        if proof := PROOF.get(target):
+            stored = self._layer.read(target).selectExpr(target.id_column, f"{proof} AS _proof")
+            conflict = F.when(F.col(proof) != F.col("_proof"), f"{target.id_column} is stored with another {proof}")
+            rows = flag(rows.join(stored, target.id_column, "left"), conflict).drop("_proof")
+        for reference in _links(target):
+            name = reference.name
+            lost = F.when(F.isnotnull(name) & F.isnull("merged_id"), f"{name} refers to a rejected row")
+            rows = flag(rows.join(self._parent_ids(reference, is_stored=False), name, "left"), lost)
+            rows = rows.withColumn(name, F.coalesce("merged_id", name)).drop("merged_id")
+        return rows
 
+    def _candidates(self, target: Table) -> DataFrame:
+        """The stored rows that might have an identity of the export, with their parents' merged ids.
+
+        Work of other days, and the lines of trips outside the matched range of ids, go before any row is shuffled.
+        """
+        rows, identity = self._layer.read(target), IDENTITY[target]
+        if time := next((f.name for f in target.fields if f.type == TIME and f.name in identity), None):
+            # The calendar bounds the broadcast at a row a day.
+            days = F.broadcast(self._sent.read(target).select(F.to_date(time).alias("_day")).distinct())
+            rows = rows.join(days, F.to_date(time) == F.col("_day"), "left_semi")
+        for reference in _links(target):
+            name, found = reference.name, self._found[reference.parent]
+            if name == "driver_id":
+                # The one reference that an exported row may lack, and then it equals a dangling one.
+                staff = self._merged(t.EMPLOYEES).selectExpr(f"employee_id AS {name}", "employee_id AS merged_id")
+                rows = rows.join(staff, name, "left")
+            elif name in identity and reference.parent not in PROOF:
+                rows = rows.where(F.col(name).between(found["lowest"], found["highest"]))
+                rows = rows.join(self._parent_ids(reference, is_stored=True), name)
+            else:
+                continue
+            rows = rows.withColumn(name, F.col("merged_id")).drop("merged_id")
+        return rows
 
-def _take_stock(merge: _Merge) -> tuple[dict[str, int], dict[str, int]]:
-    """Each table's rows and highest id. Dangling ids count too, or a new row might pass for the missing parent."""
+    def _id_map(self, target: Table, sent: DataFrame) -> DataFrame:
+        """The `merged_id` of each sent or stored `id` that has an identity of the export.
+
+        That is the lowest stored id if the identity `is_known`, and else follows from its `chosen_id`, the lowest sent
+        one. Nothing refers to a table without children, so it lists just the chosen rows.
+        """
+        stored = self._candidates(target).withColumn("is_stored", F.lit(True))
+        rows = sent.withColumn("is_stored", F.lit(False)).unionByName(stored)
+        if target is t.ORDER_TASKS:
+            rows = rows.join(self._merged(t.REPAIR_TASKS).selectExpr("task_id", "name AS task_name"), "task_id")
+        rows = rows.withColumns({"identity": F.struct(*IDENTITY[target]), "id": F.col(target.id_column)})
+        lowest = F.expr("min(IF(is_stored, id, NULL)) AS known_id"), F.expr("min(IF(is_stored, NULL, id)) AS chosen_id")
+        identities = rows.groupBy("identity").agg(*lowest).where("chosen_id IS NOT NULL")
+        if any(reference.parent is target for child in IDENTITY for reference in _links(child)):
+            members = rows.join(splittable(identities), "identity")
+        else:
+            members = identities.selectExpr("*", "false AS is_stored", "chosen_id AS id")
+        offset = 0 if target in PROOF else max(0, self._highest_ids[target.name] or 0)
+        merged_id = f"coalesce(known_id, chosen_id + {offset}) AS merged_id"
+        return members.selectExpr("is_stored", "id", "chosen_id", "known_id IS NOT NULL AS is_known", merged_id)
+
+
+def _highest_ids(layer: Layer) -> dict[str, int | None]:
+    """Each table's highest id. Dangling references count too, or a new row might pass for the missing parent."""
     mentions = []
     for holder in IDENTITY:
-        ids = [(holder, holder.id_column), *((link.parent, link.name) for link in holder.links)]
-        if holder is t.TASK_MATERIALS:
-            ids.append((MATERIALS, "material_id"))
-        cells = [(f"'{owner.name}'", column, str(owner is holder)) for owner, column in ids]
-        mentions.append(merge.read(holder).select(stacked(cells, "name", "id", "is_row")))
-    stock = reduce(DataFrame.union, mentions).groupBy("name").agg(F.count_if("is_row"), F.max("id")).collect()
-    return {name: size for name, size, _ in stock}, {name: highest or 0 for name, _, highest in stock}
-
-
-def merged_fleet(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir) -> Fleet:
-    """The given tables together with everything merged into them, as input for any other job."""
-    return Fleet(_Merge(Fleet.open(spark, source), Layer(spark, warehouse_dir, ADDITIONS)).read)
+        ids = [(holder, holder.id_column), *((reference.parent, reference.name) for reference in _links(holder))]
+        cells = [(f"'{owner.name}'", f"max({column})") for owner, column in ids]
+        mentions.append(layer.read(holder).select(stacked(cells, "name", "id")))
+    return dict(reduce(DataFrame.union, mentions).groupBy("name").agg(F.max("id")).collect())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,9 +12,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from haulhouse.sources import master as m
-from haulhouse.sources.fleet import OPERATIONAL_TABLES, table_path
+from haulhouse.sources.fleet import MATERIALS, OPERATIONAL_TABLES, table_path
 from haulhouse.sources.schema import Field, Table
 
+INPUT_TABLES = (m.MASTER, replace(m.MASTER, name="fleet_followup"), *OPERATIONAL_TABLES, MATERIALS)
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -43,9 +46,9 @@ def _typed(value, field: Field):
 
 
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> Path:
-    """Write all twelve input tables; those not named are empty."""
+    """Write all input tables; those not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table in (m.MASTER, *OPERATIONAL_TABLES):
+    for table in INPUT_TABLES:
         pq.write_table(arrow_table(table, rows.pop(table.name, [])), table_path(folder, table))
     assert not rows, rows
     return folder

@@ -9,14 +9,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from haulhouse.sources.fleet import OPERATIONAL_TABLES, table_path
-from haulhouse.sources.master import MASTER
+from haulhouse.sources.fleet import table_path
+from tests.builders import INPUT_TABLES
 
 
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in (MASTER, *OPERATIONAL_TABLES):
+    for table in INPUT_TABLES:
         path = Path(table_path(folder, table))
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path

@@ -53,11 +53,20 @@ class _Dice(Random):
 
 def write_odd_tables(folder: Path, seed: int) -> Path:
     dice = _Dice(seed)
-    return write_tables(folder, fleet_master=_export(dice), **_catalogues(dice), **_work(dice))
+    tables = {"fleet_master": _export(dice), **_catalogues(dice), **_work(dice)}
+    materials = [{"code": code, "price": price} for price, code in enumerate(["M1", "M1", "m2", "M3 ", "M4", "M5"])]
+    return write_tables(folder, **tables, materials=materials, fleet_followup=_followup(dice, tables["fleet_master"]))
+
+
+def _followup(dice: _Dice, first: list[dict]) -> list[dict]:
+    """Half of the first export again, and further rows. Staff number 20 has gone to someone else."""
+    rows = first[::2] + _export(dice)[::2]
+    return [row | {"chofer_dni": 5} if row.get("chofer_nro_legajo") == 20 else row for row in rows]
 
 
 def _catalogues(dice: _Dice) -> dict[str, list[dict]]:
     cities = ["North", "north", "South", "East", "West", "Ñu", "", "Port"]
+    ages = [30, 17, 18, 31, 50, 51, 25, 40]
     return {
         "truck_models": [
             {"name": f"M{n % 3}", "tank_capacity": 300, "load_capacity": 9000, "max_speed": 100, "brand": brand}
@@ -70,7 +79,8 @@ def _catalogues(dice: _Dice) -> dict[str, list[dict]]:
         ],
         "employees": [
             {"born_at": f"{2021 - age}-12-31", "hourly_rate": dice.choice([10.01, 333.33]), "employee_type": kind}
-            for age, kind in zip([30, 17, 18, 31, 50, 51, 25, 40], ["CHOFER", "MECANICO", None, "CHOFER"] * 2)
+            | {"national_id": 1 if number == 4 else 1000 + number}
+            for number, (age, kind) in enumerate(zip(ages, ["CHOFER", "MECANICO", None, "CHOFER"] * 2), 1)
         ],
         "routes": [
             {"origin_city": dice.choice(cities[:-1]), "destination_city": dice.choice(cities)}
