@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import MONEY_TOTAL, STANDARD_RATES, Rates
-from haulhouse.functions.periods import period_of, with_calendar
+from haulhouse.functions.periods import with_calendar
 from haulhouse.operators.merging import MergedTable, totals_of
 from haulhouse.plans import ledger
 from haulhouse.plans.star import corrected
@@ -63,8 +63,8 @@ def merge_trip_fact(
     The backlog is taken in `batches` of about equal size, so that a restart loses at most one of them.
     """
     fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, TRIP_TOTALS.name)
-    growth = Growth(fleet, layer, (t.TRIPS, t.TRIP_PACKAGES, t.TRUCKS, t.ROUTES, t.EMPLOYEES), rates)
-    _revisit_merged_trips(_with_trips(fleet, _is_merged(layer)), layer, growth, rates)
+    growth = Growth(fleet, layer, (t.TRIPS, t.TRIP_PACKAGES, t.TRUCKS, t.ROUTES, t.EMPLOYEES), str(rates))
+    _revisit_merged_trips(fleet, layer, growth, rates)
     quantiles = F.percentile_approx("trip_id", [batch / batches for batch in range(1, batches + 1)], 100 * batches)
     cuts, highest = fleet.trips.where(~_is_merged(layer)).agg(quantiles, F.max("trip_id")).first()
     if cuts:
@@ -86,16 +86,21 @@ def _trip_cells(fleet: Fleet, rates: Rates) -> DataFrame:
     return TRIP_TOTALS.conform(cells)
 
 
-def _revisit_merged_trips(merged: Fleet, layer: Layer, growth: Growth, rates: Rates) -> None:
+def _revisit_merged_trips(fleet: Fleet, layer: Layer, growth: Growth, rates: Rates) -> None:
     """Recompute the periods in which the trips merged so far would now count differently."""
-    trips, outdated, touched = merged.trips, layer.parts(TRIP_TOTALS), "last_trip_id" in layer.marks
+    trips, outdated, touched = fleet.trips, layer.parts(TRIP_TOTALS), "last_trip_id" in layer.marks
+
+    def merged_cells(chosen: DataFrame) -> DataFrame:
+        return _trip_cells(_with_trips(fleet.replacing(trips=chosen), _is_merged(layer)), rates)
+
     if growth.only_appended:
-        repacked = trips.join(merged.trip_packages.where(growth.is_new(t.TRIP_PACKAGES)), "trip_id", "left_semi")
-        changed = merged.replacing(trips=trips.where(growth.has_new_parent(t.TRIPS)).unionByName(repacked))
-        touched = _periods_of(_trip_cells(changed, rates))
-        trips, outdated = trips.where(period_of("ended_at").isin(touched)), _parts_in(layer, TRIP_TOTALS, touched)
-    cells = _trip_cells(merged.replacing(trips=trips), rates)
-    layer.publish(layer.stage_by(TRIP_TOTALS, cells, F.col("period_id")) if touched else [], outdated, **growth.marks)
+        changed = growth.with_new_parent(t.TRIPS)
+        if growth.has_grown(t.TRIP_PACKAGES):
+            changed = changed.unionByName(trips.join(growth.new_rows(t.TRIP_PACKAGES), "trip_id", "left_semi"))
+        touched = _periods_of(merged_cells(changed))
+        trips, outdated = _ending_in(fleet, t.TRIPS, touched), _parts_in(layer, TRIP_TOTALS, touched)
+    staged = layer.stage_by(TRIP_TOTALS, merged_cells(trips), F.col("period_id")) if touched else []
+    layer.publish(staged, outdated, **growth.marks)
 
 
 def store_maintenance_periods(fleet: Fleet, layer: Layer, rates: Rates = STANDARD_RATES, **marks: Any) -> None:
@@ -109,10 +114,11 @@ def refresh_touched_periods(
     """Rebuild the periods in which newly `arrived` order tasks count, and summarise every stored period.
 
     A downtime spans all of an order's tasks and cannot be added to, so a touched period is recomputed from
-    `fleet.order_tasks`, which must include the arrivals. The files of the other periods stay as they are.
+    `fleet.order_tasks`, which must include the arrivals. The fact's files of the other periods stay as they are, and
+    if the tasks are stored by period, theirs are not opened.
     """
     touched = _periods_of(ledger.executions_on_known_trucks(fleet.replacing(order_tasks=arrived)))
-    affected = fleet.replacing(order_tasks=fleet.order_tasks.where(period_of("ended_at").isin(touched)))
+    affected = fleet.replacing(order_tasks=_ending_in(fleet, t.ORDER_TASKS, touched))
     outdated = _parts_in(layer, FACT_MAINTENANCE_CORRECTED, touched)
     layer.publish(_stage_periods(affected, layer, rates) if touched else [], outdated, **marks)
     return _summary(layer, F.col("period_id").isin(touched))
@@ -124,19 +130,29 @@ def refresh_maintenance_fact(
     """Refresh the periods touched by whatever was entered since the last run, and summarise every period."""
     fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, MAINTENANCE_PERIODS)
     catalogues = t.TRUCK_MODELS, t.WORKSHOPS, t.REPAIR_TASKS, t.TASK_MATERIALS
-    growth = Growth(fleet, layer, (t.ORDER_TASKS, t.WORK_ORDERS, t.TRUCKS, t.EMPLOYEES, *catalogues), rates)
+    growth = Growth(fleet, layer, (t.ORDER_TASKS, t.WORK_ORDERS, t.TRUCKS, t.EMPLOYEES, *catalogues), str(rates))
     if not growth.only_appended:
         store_maintenance_periods(fleet, layer, rates, **growth.marks)
         return _summary(layer, F.lit(True))
-    tasks, orders = fleet.order_tasks, fleet.work_orders
-    remodelled = fleet.trucks.join(fleet.truck_models.where(growth.is_new(t.TRUCK_MODELS)), "model_id", "left_semi")
-    placed = orders.where(growth.has_new_parent(t.WORK_ORDERS)).unionByName(orders.join(remodelled, "truck_id", "semi"))
-    arrived = (
-        tasks.where(growth.is_new(t.ORDER_TASKS) | growth.has_new_parent(t.ORDER_TASKS))
-        .unionByName(tasks.join(placed, "order_id", "left_semi"))
-        .unionByName(tasks.join(fleet.task_materials.where(growth.is_new(t.TASK_MATERIALS)), "task_id", "left_semi"))
-    )
-    return refresh_touched_periods(fleet, layer, arrived, rates, **growth.marks)
+    return refresh_touched_periods(fleet, layer, _tasks_affected_by(growth, fleet), rates, **growth.marks)
+
+
+def _tasks_affected_by(growth: Growth, fleet: Fleet) -> DataFrame:
+    """The order tasks that are new, or whose order, truck, model, workshop, task, materials or mechanic are."""
+    tasks = growth.new_rows(t.ORDER_TASKS).union(growth.with_new_parent(t.ORDER_TASKS))
+    orders = growth.with_new_parent(t.WORK_ORDERS)
+    if growth.has_grown(t.TRUCK_MODELS):
+        orders = orders.unionByName(fleet.work_orders.join(growth.with_new_parent(t.TRUCKS), "truck_id", "left_semi"))
+    # The tasks of new orders are known by now. Only for an old order, or new materials, must all tasks be searched.
+    causes = {"order_id": orders.where(~growth.is_new(t.WORK_ORDERS)), "task_id": growth.new_rows(t.TASK_MATERIALS)}
+    for key, rows in causes.items():
+        if not rows.isEmpty():
+            tasks = tasks.unionByName(fleet.order_tasks.join(rows, key, "left_semi"))
+    return tasks
+
+
+def _ending_in(fleet: Fleet, work: Table, periods: list[int]) -> DataFrame:
+    return fleet.dated(work).where(F.col("period_id").isin(periods)).drop("period_id")
 
 
 def _periods_of(rows: DataFrame) -> list[int]:

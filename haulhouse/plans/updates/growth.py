@@ -1,4 +1,9 @@
-"""Finding out whether the inputs of a stored result have only gained rows since, and which those are."""
+"""Finding out whether the inputs of a stored result have only gained rows since, and which those are.
+
+A table's digest is the exclusive or of its rows' hashes, and so of its files' digests. Those are kept from run to run,
+and a file whose path, size and time are unchanged is not opened again. An append thus costs a read of its new files,
+and so does a compaction, which is recognised as changing nothing.
+"""
 
 from __future__ import annotations
 
@@ -6,50 +11,155 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse.functions.costs import Rates
 from haulhouse.functions.sketches import fingerprint
-from haulhouse.sources.fleet import Fleet
-from haulhouse.sources.layer import Layer
-from haulhouse.sources.schema import Table
+from haulhouse.functions.text import sql_literal
+from haulhouse.sources.files import FILE_COLUMNS
+from haulhouse.sources.fleet import OPERATIONAL_TABLES, Fleet, Source
+from haulhouse.sources.layer import Layer, WarehouseDir
+from haulhouse.sources.schema import Field, Table, literal_rows, optional, table
+
+INPUT_CHANGES = "input_changes"
+
+# A file's old and new rows have a row each. `highest` has the highest value in its id column and in each foreign key.
+# A table that is not made of files counts as one file without a path, which is read every time.
+FILE_DIGESTS = table(
+    "file_digests",
+    Field("name", "string"),
+    optional("path", "string"),
+    optional("length", "bigint"),
+    optional("modified", "bigint"),
+    Field("highest", "map<string,bigint>"),
+    Field("row_count", "bigint"),
+    Field("digest", "bigint"),
+    Field("just_read", "boolean"),
+    key_width=0,
+)
+_FILE = ["name", *FILE_COLUMNS]
 
 
 class Growth:
     """Some input tables compared with what a layer noted of them: each one's highest id, and a digest of its rows.
 
-    It takes one scan of each table and shuffles no rows. `only_appended` holds if all rows up to the noted ids, and the
-    rates, are still the same. Only then does an id tell new rows from old. Publish `marks` with the updated result.
+    `only_appended` holds if all rows up to the noted ids are still the same, as are the `terms` on which the result was
+    computed. Only then does an id tell new rows from old. Publish `marks` with the updated result.
     """
 
-    def __init__(self, fleet: Fleet, layer: Layer, tables: Sequence[Table], rates: Rates) -> None:
+    def __init__(self, fleet: Fleet, layer: Layer, tables: Sequence[Table], terms: str = "") -> None:
+        self._fleet = fleet
         self._highest_ids = layer.marks.get("highest_ids", {})
-        found = reduce(DataFrame.union, (self._digested(fleet, table) for table in tables)).collect()
-        digests_then = {row.name: row.old_rows for row in found}
-        self.only_appended = digests_then == layer.marks.get("digests") and str(rates) == layer.marks.get("priced")
+        self._noted = layer.marks.get("digests", {})
+        # Digests hold whatever becomes of the update, so they are published at once, in a layer of their own.
+        warehouse_dir, _, name = layer.folder.path.rpartition("/")
+        self._files = self._digest_files(Layer(layer.spark, warehouse_dir, f"{name}_files"), tables)
+        self._found = self._add_up(tables)
+        same_terms = terms == layer.marks.get("terms")
+        self.only_appended = same_terms and all(self.state(table) in ("unchanged", "appended") for table in tables)
         self.marks = {
-            "highest_ids": {row.name: row.highest_id for row in found},
-            "digests": {row.name: row.all_rows for row in found},
-            "priced": str(rates),
+            "highest_ids": {name: found.highest_id for name, found in self._found.items()},
+            "digests": {name: found.all_rows for name, found in self._found.items()},
+            "terms": terms,
         }
 
-    def is_new(self, table: Table, id_column: str | None = None) -> Column:
-        """Whether an id of the table, in its own column or another, lies beyond those that were noted."""
+    def state(self, table: Table) -> str:
+        """'new' if nothing was noted of the table, and else 'unchanged', 'appended' or 'changed'."""
+        if table.name not in self._noted:
+            return "new"
+        if self._found[table.name].old_rows != self._noted[table.name]:
+            return "changed"
+        return "appended" if self.has_grown(table) else "unchanged"
+
+    def counts(self, table: Table) -> tuple[int, int, int]:
+        """The table's rows, those with a new id, and those that had to be read."""
+        found = self._found[table.name]
+        return found.all_rows[0], found.all_rows[0] - found.old_rows[0], found.rows_read
+
+    def has_grown(self, table: Table) -> bool:
+        return self._found[table.name].all_rows != self._found[table.name].old_rows
+
+    def is_new(self, table: Table, id_value: Column | None = None) -> Column:
+        """Whether an id of the table, by default that in its own column, lies beyond those that were noted."""
         highest = self._highest_ids.get(table.name)
-        return F.lit(True) if highest is None else F.col(id_column or table.id_column) > highest
+        id_value = F.col(table.id_column) if id_value is None else id_value
+        return id_value.isNotNull() if highest is None else id_value > highest
+
+    def new_rows(self, table: Table) -> DataFrame:
+        return self._with_new_id(table, {table.id_column: table})
 
-    def has_new_parent(self, table: Table) -> Column:
-        return reduce(or_, (self.is_new(link.parent, link.name) for link in table.links))
+    def with_new_parent(self, table: Table) -> DataFrame:
+        """The rows that refer to a new row of one of the compared tables."""
+        links = (link for link in table.links if link.parent.name in self._found)
+        return self._with_new_id(table, {link.name: link.parent for link in links})
 
-    def _digested(self, fleet: Fleet, table: Table) -> DataFrame:
-        def digest(hashes: Column) -> Column:
-            return F.array(F.count(hashes), F.bit_xor(hashes))
+    def _with_new_id(self, table: Table, owners: dict[str, Table]) -> DataFrame:
+        """The rows with a new id of the owning table in one of these columns, read from the files that have one."""
+        rows, grown = self._fleet.read(table), [pair for pair in owners.items() if self.has_grown(pair[1])]
+        if not grown:
+            return rows.limit(0)
+        if self._fleet.files(table) is not None:
+            has_one = reduce(or_, (self.is_new(owner, F.col("highest")[column]) for column, owner in grown))
+            files = self._files.where((F.col("name") == table.name) & has_one)
+            rows = _in_files(rows, [path for (path,) in files.select("path").collect()])
+        return rows.where(reduce(or_, (self.is_new(owner, F.col(column)) for column, owner in grown)))
 
-        hashed = fleet.read(table).select(table.id_column, fingerprint(table.columns).alias("hash"))
-        return hashed.agg(
+    def _digest_files(self, cache: Layer, tables: Sequence[Table]) -> DataFrame:
+        """Store and return the digests of the files that the tables have now. Only paths are collected."""
+        known, listings = cache.read(FILE_DIGESTS), {table: self._fleet.files(table) for table in tables}
+        named = (files.select(F.lit(table.name), "*") for table, files in listings.items() if files is not None)
+        present = reduce(DataFrame.union, named, known.select(_FILE).limit(0))
+        unread = present.join(known, _FILE, "left_anti").select("name", "path").collect() if cache.version else None
+        digests = [known.join(present, _FILE, "left_semi").withColumn("just_read", F.lit(False))]
+        for declared, files in listings.items():
+            rows = self._fleet.read(declared)
+            if files is not None and unread is not None:
+                rows = _in_files(rows, [path for name, path in unread if name == declared.name])
+            digests.append(self._digested(rows, declared, by_file=files is not None))
+        return cache.replace(FILE_DIGESTS, reduce(DataFrame.union, map(FILE_DIGESTS.conform, digests)))
+
+    def _digested(self, rows: DataFrame, table: Table, by_file: bool) -> DataFrame:
+        file = [F.expr(value if by_file else "NULL").alias(name) for name, value in FILE_COLUMNS.items()]
+        highest = ", ".join(f"'{field.name}', max({field.name})" for field in (table.fields[0], *table.links))
+        return rows.groupBy(*file, self.is_new(table).alias("is_new")).agg(
             F.lit(table.name).alias("name"),
-            F.max(table.id_column).alias("highest_id"),
-            digest(F.when(~self.is_new(table), F.col("hash"))).alias("old_rows"),
-            digest(F.col("hash")).alias("all_rows"),
+            F.expr(f"map({highest}) AS highest"),
+            F.count("*").alias("row_count"),
+            F.bit_xor(fingerprint(table.columns)).alias("digest"),
+            F.lit(True).alias("just_read"),
         )
+
+    def _add_up(self, tables: Sequence[Table]) -> dict[str, Row]:
+        def digest(included: Column) -> Column:
+            count, value = (F.when(included, F.col(name)).otherwise(0) for name in ("row_count", "digest"))
+            return F.array(F.sum(count), F.bit_xor(value))
+
+        highest_id = F.coalesce(*(F.when(F.col("name") == t.name, F.col("highest")[t.id_column]) for t in tables))
+        is_old = reduce(or_, ((F.col("name") == t.name) & ~self.is_new(t, highest_id) for t in tables))
+        totals = self._files.groupBy("name").agg(
+            F.max(highest_id).alias("highest_id"),
+            digest(is_old).alias("old_rows"),
+            digest(F.lit(True)).alias("all_rows"),
+            F.expr("sum(IF(just_read, row_count, 0)) AS rows_read"),
+        )
+        empty = Row(highest_id=None, old_rows=[0, 0], all_rows=[0, 0], rows_read=0)
+        return {declared.name: empty for declared in tables} | {row.name: row for row in totals.collect()}
+
+
+def _in_files(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Spark applies a filter on the path to its list of files, so the others are not opened."""
+    return rows.where(f"{FILE_COLUMNS['path']} IN ({', '.join(map(sql_literal, paths))})" if paths else "false")
+
+
+def detect_input_changes(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None) -> DataFrame:
+    """Say how each operational table has changed since the last call, and so whether a full refresh is needed.
+
+    `state` is 'unchanged', 'appended' if there are only further rows with higher ids, 'changed' otherwise, and 'new' at
+    first. `new_rows` counts the rows with such ids, and `rows_read` those in the files that had to be opened.
+    """
+    layer = Layer(spark, warehouse_dir, INPUT_CHANGES)
+    growth = Growth(Fleet.open(spark, source), layer, OPERATIONAL_TABLES)
+    layer.publish(**growth.marks)
+    states = [(declared.name, growth.state(declared), *growth.counts(declared)) for declared in OPERATIONAL_TABLES]
+    schema = "table_name string, state string, row_count bigint, new_rows bigint, rows_read bigint"
+    return literal_rows(spark, states, schema)
