@@ -1,26 +1,56 @@
-"""Publishing the warehouse in a database of the session's catalog, where any client finds it by name."""
+"""Publishing in a database of the session's catalog, where any client finds tables, views and functions by name.
+
+The tables are plain Parquet in the warehouse and the rest is SQL, so a reader needs neither the inputs nor this
+library. Nothing is registered before all of a job's rows are stored and checked. A rerun points the same names at new
+files, and leaves the database's other objects alone. Each job returns what a new session then finds there.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse.functions.costs import MONEY_TOTAL, STANDARD_RATES, Rates, money_total
+from haulhouse.functions.costs import STANDARD_RATES, Rates, control_total
+from haulhouse.operators.constraints import REASON, flag, flag_orphans
+from haulhouse.plans.colocation import store_colocated
+from haulhouse.plans.loading import AUDIT, audit_report
+from haulhouse.plans.normalize.job import normalize
+from haulhouse.plans.normalize.loads import LOADS as NORMALIZING_LOADS
 from haulhouse.plans.star.job import store_star
 from haulhouse.plans.star.loads import BOOKED_STAR
-from haulhouse.plans.star.reports import VIEWED_TABLES, VIEWS
+from haulhouse.plans.star.reports import REPORTS, VIEWED_TABLES, VIEWS, material_lookup, view_of
+from haulhouse.plans.star.tables import DIM_WORKSHOP, FACT_MAINTENANCE
+from haulhouse.session import side_by_side
+from haulhouse.sources.database import Database, Layout, Stored
 from haulhouse.sources.fleet import OPERATIONAL_TABLES, Fleet, Source
-from haulhouse.sources.layer import Layer, WarehouseDir
-from haulhouse.sources.schema import Table
+from haulhouse.sources.layer import Layer, Part, WarehouseDir
+from haulhouse.sources.schema import Field, Table, optional, table
 
 # The catalog points into layers of its own, so no other job's rerun turns its files into leftovers.
 PUBLISHED_TABLES = "published_tables"
 PUBLISHED_STAR = "published_star"
+PUBLISHED_LOADS = "published_loads"
+PUBLISHED_COPIES = "published_copies"
+PUBLISHED_LOOKUP = "published_lookup"
+
+MASTER_TABLES = tuple(dict.fromkeys(load.table for load in NORMALIZING_LOADS))
+PUBLISHED_AUDIT = table(AUDIT.name, Field("load_name", "string"), Field("row_count", "bigint"))
+MATERIAL_RANKING = table(
+    "material_ranking",
+    Field("workshop_id", "bigint"),
+    Field("rank_offset", "int"),
+    Field("material_id", "bigint"),
+    optional("total_quantity", "bigint"),
+    key_width=2,
+)
 
 # The amounts by which a reader can tell that it sees the same rows as the job wrote.
 CONTROL_TOTALS = {
+    "trip": "route_price",
+    "trip_package": "quantity * unit_price",
     "fact_trip": "revenue",
     "fact_maintenance": "cost",
     "report_maintenance_cost": "cost",
@@ -32,63 +62,124 @@ def publish_warehouse(
     spark: SparkSession,
     source: Source,
     warehouse_dir: WarehouseDir = None,
-    database: str = "haulhouse",
+    database: str | None = None,
     rates: Rates = STANDARD_RATES,
 ) -> DataFrame:
-    """Publish the operational tables, the star and the six reports in a catalog database, and list what it holds.
+    """Publish the operational tables, the star, the six reports and `nth_material` in a catalog database.
 
-    The tables are plain Parquet in the warehouse, and the reports are permanent views over them, so a reader needs
-    neither the inputs nor this library. Nothing is registered until every key of the star has been checked. A rerun
-    points the same names at new files, and leaves other objects of the database alone.
+    The facts are partitioned by `period_id`, and trips and orders share their buckets with their packages and tasks.
+    Returns each of the 21 tables and six views with its `kind`, `row_count` and, where it has one, `control_total`.
     """
-    fleet = Fleet.open(spark, source)
-    copies, star = Layer(spark, warehouse_dir, PUBLISHED_TABLES), Layer(spark, warehouse_dir, PUBLISHED_STAR)
-    # One statement repoints a flat table. A partitioned one would show old and new periods together meanwhile.
-    store_star(fleet, star, rates, flat=True)
-    copies.publish([copies.stage(table, fleet.read(table)) for table in OPERATIONAL_TABLES], copies.parts())
-
-    home = _literal(f"{copies.folder.uri()}/_database")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {home}")
-    for layer, tables in ((copies, OPERATIONAL_TABLES), (star, [load.table for load in BOOKED_STAR])):
-        for table in tables:
-            _register(layer, table, database)
-    names = {table.name: _quoted(database, table.name) for table in VIEWED_TABLES}
-    for name, definition in VIEWS.items():
-        if name.startswith("report_"):
-            spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database, name)} AS {definition.format(**names)}")
-    return database_contents(spark, database)
-
-
-def database_contents(spark: SparkSession, database: str) -> DataFrame:
-    """Each table and view of a database with its `kind`, `row_count` and, where it has one, `control_total`."""
-    views = {row.viewName for row in spark.sql(f"SHOW VIEWS IN {_quoted(database)}").collect() if not row.isTemporary}
+    fleet, target = Fleet.open(spark, source), Database.for_job(spark, database, is_trial=not warehouse_dir)
+    star = store_star(fleet, Layer(spark, warehouse_dir, PUBLISHED_STAR), rates).layer
+    tables = store_colocated(fleet, Layer(spark, warehouse_dir, PUBLISHED_TABLES), target, by_period=False)
+    for load in BOOKED_STAR:
+        tables.append(Stored(load.table, star.location(*star.parts(load.table)), Layout(load.partition_by)))
+    target.register(tables)
+    names = {declared.name: target.qualified(declared.name) for declared in VIEWED_TABLES}
+    for name in REPORTS:
+        target.define_view(name, VIEWS[name].format(**names))
+    target.define_function("nth_material", material_lookup(f"({VIEWS[MATERIAL_RANKING.name].format(**names)})"))
+    return warehouse_contents(target.as_client())
+
+
+def warehouse_contents(database: Database) -> DataFrame:
+    """The tables and views of `publish_warehouse` as they stand in a database."""
+    tables = *OPERATIONAL_TABLES, *(load.table for load in BOOKED_STAR)
+    kinds = {declared.name: "table" for declared in tables} | dict.fromkeys(REPORTS, "view")
 
     def summary(name: str) -> DataFrame:
-        total = money_total(F.sum(CONTROL_TOTALS[name])) if name in CONTROL_TOTALS else F.lit(None).cast(MONEY_TOTAL)
-        return spark.table(_quoted(database, name)).agg(
-            F.lit(name).alias("object_name"),
-            F.lit("view" if name in views else "table").alias("kind"),
-            F.count("*").alias("row_count"),
-            total.alias("control_total"),
-        )
+        labels = F.lit(name).alias("object_name"), F.lit(kinds[name]).alias("kind")
+        totals = F.count("*").alias("row_count"), control_total(CONTROL_TOTALS.get(name))
+        return database.read(name).agg(*labels, *totals)
+
+    return reduce(DataFrame.union, map(summary, kinds))
+
+
+def publish_master_tables(
+    spark: SparkSession,
+    source: Source,
+    warehouse_dir: WarehouseDir = None,
+    database: str | None = None,
+    strict: bool = False,
+    ignore_padding: bool = False,
+) -> DataFrame:
+    """Normalise the export, and publish its 17 tables and their `load_audit` in a catalog database.
 
-    objects = spark.sql(f"SHOW TABLES IN {_quoted(database)}").collect()
-    return reduce(DataFrame.union, (summary(row.tableName) for row in objects if not row.isTemporary))
+    See `normalize` for the options. With `ignore_padding` the text columns are collated so that clients' comparisons
+    ignore trailing spaces too. Rejected rows stay in the quarantine of the layer `published_loads`. Returns
+    `master_contents`.
+    """
+    target = Database.for_job(spark, database, is_trial=not warehouse_dir)
+    loads, copies = Layer(spark, warehouse_dir, PUBLISHED_LOADS), Layer(spark, warehouse_dir, PUBLISHED_COPIES)
+    normalize(Fleet.open(spark, source), loads, strict=strict, ignore_padding=ignore_padding)
 
+    # A catalog table is one directory. A table whose loads left exactly one is registered where it lies.
+    def copy(declared: Table) -> Part:
+        rows = audit_report(loads) if declared is PUBLISHED_AUDIT else loads.read(declared)
+        return copies.stage(declared, declared.conform(rows))
 
-def _register(layer: Layer, table: Table, database: str) -> None:
-    """The table is external, so neither this nor a later DROP TABLE deletes a file."""
-    [part] = layer.parts(table)
-    name, location = _quoted(database, table.name), _literal(f"{layer.folder.uri()}/{part.directory}")
-    if layer.spark.catalog.tableExists(name):
-        layer.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-    else:
-        layer.spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet LOCATION {location}")
+    def stored(declared: Table) -> Stored:
+        layer = copies if copies.parts(declared) else loads
+        return Stored(_collated(declared) if ignore_padding else declared, layer.location(*layer.parts(declared)))
 
+    tables = *MASTER_TABLES, PUBLISHED_AUDIT
+    scattered = [declared for declared in tables if len(loads.parts(declared)) != 1]
+    copies.publish(side_by_side(spark, copy, scattered), copies.parts())
+    target.create(f"{copies.folder.uri()}/_database")
+    target.register([stored(declared) for declared in tables])
+    return master_contents(target.as_client())
 
-def _quoted(*names: str) -> str:
-    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
+def master_contents(database: Database) -> DataFrame:
+    """The tables of `publish_master_tables` as they stand in a database, checked against each other.
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    Each has its `row_count`, the `audited_rows` of its loads, the `orphan_rows` that refer to a missing parent and,
+    for trips and packages, a `control_total`.
+    """
+    filled = F.create_map(*(F.lit(name) for load in NORMALIZING_LOADS for name in (load.name, load.table.name)))
+    audit = database.read(AUDIT.name).groupBy(filled[F.col("load_name")].alias("table_name"))
+
+    def summary(declared: Table) -> DataFrame:
+        rows = flag(database.read(declared.name), F.lit(None).cast("string"))
+        for link in declared.links:
+            rows = flag_orphans(rows, link.name, database.read(link.parent.name).select(link.parent.id_column))
+        counts = F.count("*").alias("row_count"), F.count(REASON).alias("orphan_rows")
+        total = control_total(CONTROL_TOTALS.get(declared.name))
+        return rows.agg(F.lit(declared.name).alias("table_name"), *counts, total)
+
+    return (
+        reduce(DataFrame.union, map(summary, (*MASTER_TABLES, PUBLISHED_AUDIT)))
+        .join(audit.agg(F.sum("row_count").alias("audited_rows")), "table_name", "left")
+        .select("table_name", "row_count", "audited_rows", "orphan_rows", "control_total")
+    )
+
+
+def _collated(declared: Table) -> Table:
+    """The table with the texts that come from the export compared as the loads compared them."""
+    padded = "string COLLATE UTF8_BINARY_RTRIM"
+    return replace(declared, fields=tuple(replace(f, type=padded) if f.max_length else f for f in declared.fields))
+
+
+def publish_material_lookup(
+    spark: SparkSession, source: Source, warehouse_dir: WarehouseDir = None, database: str | None = None
+) -> DataFrame:
+    """Publish the SQL function `nth_material(offset, workshop_id)` in a catalog database, for any client to call.
+
+    The maintenance fact is stored and its materials are ranked once, into the table `material_ranking`, so a call never
+    scans the fact. It gives null past the end and for an unknown workshop. Returns its answer for every workshop at
+    every `rank_offset` from 0 to the number of materials in use.
+    """
+    fleet, target = Fleet.open(spark, source), Database.for_job(spark, database, is_trial=not warehouse_dir)
+    layer = Layer(spark, warehouse_dir, PUBLISHED_LOOKUP)
+    star = store_star(fleet, layer, only=[FACT_MAINTENANCE.name])
+    layer.replace(MATERIAL_RANKING, view_of(star, MATERIAL_RANKING.name))
+    target.create(f"{layer.folder.uri()}/_database")
+    target.register([Stored(MATERIAL_RANKING, layer.location(*layer.parts(MATERIAL_RANKING)))])
+    target.define_function("nth_material", material_lookup(target.qualified(MATERIAL_RANKING.name)))
+
+    [last_offset] = fleet.task_materials.agg(F.count_distinct("material_id")).first()
+    client = target.as_client().spark
+    workshops = client.read.parquet(layer.location(*layer.parts(DIM_WORKSHOP)))
+    calls = workshops.selectExpr("workshop_id", f"explode(sequence(0, {last_offset})) AS rank_offset")
+    return calls.selectExpr("*", f"{target.qualified('nth_material')}(rank_offset, workshop_id) AS material_id")

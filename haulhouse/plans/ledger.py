@@ -3,6 +3,10 @@
 Trucks are deliberately not joined here. One truck may own a third of all rows, so callers total by `truck_id`
 first and join the trucks to those totals. For the same reason the last join of each frame is on an id that
 nobody groups by, which leaves Spark free to split a hot key in any of the joins.
+
+The first join of each frame is that of trips with their packages, or of tasks with their orders. Tables that are stored
+in the same buckets thus meet before any other join has moved their rows. Further parents are found by inner joins on
+their unique ids, because Spark would move a semi-join to the front.
 """
 
 from __future__ import annotations
@@ -13,9 +17,8 @@ from pyspark.sql import functions as F
 from haulhouse.functions.age_bands import age_band
 from haulhouse.functions.costs import Rates, driver_cost, labour_cost, task_days
 from haulhouse.functions.durations import days_crossed, years_crossed
-from haulhouse.functions.periods import period_of
 from haulhouse.operators.skew import splittable
-from haulhouse.sources.fleet import Fleet
+from haulhouse.sources.fleet import ORDER_TASKS, TRIPS, Fleet
 
 
 def staff_as(fleet: Fleet, id_column: str) -> DataFrame:
@@ -39,24 +42,33 @@ def with_package_revenue(trips: DataFrame, fleet: Fleet) -> DataFrame:
     return trips.join(per_trip, "trip_id", "left").withColumn("revenue", revenue)
 
 
+def staffed_trips(trips: DataFrame, fleet: Fleet) -> DataFrame:
+    """The trips with a known route and driver, with their revenue, their `driver_cost` and the driver's `born_at`."""
+    routed = with_package_revenue(trips, fleet).join(fleet.routes.select("route_id"), "route_id")
+    return routed.join(staff_as(fleet, "driver_id"), "driver_id").withColumn("driver_cost", driver_cost())
+
+
 def priced_trips(fleet: Fleet) -> DataFrame:
-    """The trips with a known route and driver, with `period_id`, `age_band`, `revenue` and `driver_cost`."""
-    trips = fleet.trips.join(fleet.routes, "route_id", "left_semi").join(staff_as(fleet, "driver_id"), "driver_id")
+    """All staffed trips, with their `period_id` and `age_band`."""
     band = age_band(years_crossed("born_at", "ended_at"))
-    priced = trips.withColumns({"period_id": period_of("ended_at"), "age_band": band, "driver_cost": driver_cost()})
-    return with_package_revenue(priced, fleet)
+    return staffed_trips(fleet.dated(TRIPS), fleet).withColumn("age_band", band)
 
 
-def staffed_tasks(fleet: Fleet) -> DataFrame:
+def staffed_tasks(tasks: DataFrame, fleet: Fleet) -> DataFrame:
     """The order tasks with a known task and mechanic. `deviation` is the days gained on the estimate."""
-    deviation = F.col("estimated_days").cast("bigint") - task_days()
     return (
-        fleet.order_tasks.join(fleet.repair_tasks.select("task_id", "estimated_days"), "task_id")
+        tasks.join(fleet.repair_tasks.select("task_id", "estimated_days"), "task_id")
         .join(staff_as(fleet, "mechanic_id"), "mechanic_id")
-        .withColumns({"period_id": period_of("ended_at"), "deviation": deviation})
+        .withColumn("deviation", F.col("estimated_days").cast("bigint") - task_days())
     )
 
 
+def placed_tasks(tasks: DataFrame, fleet: Fleet) -> DataFrame:
+    """The order tasks whose order is at a known workshop, with its `truck_id` and `workshop_id`."""
+    ordered = tasks.join(fleet.work_orders.select("order_id", "truck_id", "workshop_id"), "order_id")
+    return ordered.join(fleet.workshops.select("workshop_id"), "workshop_id")
+
+
 def placed_orders(fleet: Fleet) -> DataFrame:
     """The work orders at a known workshop."""
     known = fleet.work_orders.join(fleet.workshops, "workshop_id", "left_semi")
@@ -65,8 +77,8 @@ def placed_orders(fleet: Fleet) -> DataFrame:
 
 def executions_on_known_trucks(fleet: Fleet) -> DataFrame:
     """The staffed tasks of placed orders with the truck's `model_id`, for callers that don't total by truck."""
-    orders = placed_orders(fleet).join(fleet.trucks.select("truck_id", "model_id"), "truck_id")
-    return staffed_tasks(fleet).join(orders, "order_id")
+    placed = placed_tasks(fleet.dated(ORDER_TASKS), fleet)
+    return staffed_tasks(placed.join(fleet.trucks.select("truck_id", "model_id"), "truck_id"), fleet)
 
 
 def listed_materials(fleet: Fleet) -> DataFrame:
@@ -85,8 +97,8 @@ def priced_executions(fleet: Fleet, rates: Rates) -> DataFrame:
     """The staffed tasks of placed orders, with their `labour_cost` and `material_cost`."""
     bills = material_needs(fleet).groupBy("task_id").agg(F.expr("sum(quantity * price) AS bill"))
     costs = {"labour_cost": labour_cost(rates), "material_cost": F.expr("coalesce(bill, 0)")}
-    priced = staffed_tasks(fleet).join(splittable(bills), "task_id", "left").withColumns(costs)
-    return priced.join(placed_orders(fleet), "order_id")
+    billed = placed_tasks(fleet.dated(ORDER_TASKS), fleet).join(splittable(bills), "task_id", "left")
+    return staffed_tasks(splittable(billed), fleet).withColumns(costs)
 
 
 def downtime_per_order(tasks: DataFrame, orders: DataFrame) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.functions.age_bands import CLOSED_BANDS, age_band
-from haulhouse.functions.costs import Rates, driver_cost, fuel_cost, labour_cost, task_days
+from haulhouse.functions.costs import Rates, fuel_cost, labour_cost, task_days
 from haulhouse.functions.durations import years_crossed
 from haulhouse.functions.periods import is_past_closing, period_end, period_of, period_start, year_and_period
 from haulhouse.operators.skew import splittable
 from haulhouse.plans import ledger
 from haulhouse.plans.star.tables import FACT_MAINTENANCE, FACT_TRIP
-from haulhouse.sources.fleet import Fleet
+from haulhouse.sources.fleet import ORDER_TASKS, TRIPS, Fleet
 
 
 def periods_with_trips(fleet: Fleet) -> DataFrame:
@@ -32,15 +32,17 @@ def periods_with_trips(fleet: Fleet) -> DataFrame:
 
 
 def ending_in(work: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add `period_id` to the trips or tasks that end in a period, no later than 00:00 on its last day."""
-    dated = work.where(~is_past_closing("ended_at")).withColumn("period_id", period_of("ended_at"))
+    """The `Fleet.dated` trips or tasks that end in one of the periods, no later than 00:00 on its last day.
+
+    If the work is stored by period and the periods were chosen by a filter, only their files are opened.
+    """
     # The calendar bounds the broadcast at three rows a year.
-    return dated.join(F.broadcast(periods), "period_id", "left_semi")
+    return work.where(~is_past_closing("ended_at")).join(F.broadcast(periods), "period_id", "left_semi")
 
 
 def order_downtimes(fleet: Fleet, periods: DataFrame) -> DataFrame:
     """Downtime per order and period, over all of its tasks there, whoever did them and wherever."""
-    return ledger.downtime_per_order(ending_in(fleet.order_tasks, periods), fleet.work_orders)
+    return ledger.downtime_per_order(ending_in(fleet.dated(ORDER_TASKS), periods), fleet.work_orders)
 
 
 def maintenance_fact(fleet: Fleet, periods: DataFrame, rates: Rates) -> DataFrame:
@@ -55,9 +57,8 @@ def maintenance_fact(fleet: Fleet, periods: DataFrame, rates: Rates) -> DataFram
         .agg(F.expr("count(*) AS materials"), F.expr("coalesce(sum(quantity * material_price), 0) AS bill"))
     )
     cells = (
-        ending_in(fleet.order_tasks, periods)
+        ledger.placed_tasks(ending_in(fleet.dated(ORDER_TASKS), periods), fleet)
         .join(ledger.staff_as(fleet, "mechanic_id"), "mechanic_id")
-        .join(ledger.placed_orders(fleet), "order_id")
         .groupBy(FACT_MAINTENANCE.key)
         .agg(
             F.count("*").alias("executions"),
@@ -78,19 +79,16 @@ def maintenance_fact(fleet: Fleet, periods: DataFrame, rates: Rates) -> DataFram
 def booked_trips(fleet: Fleet, periods: DataFrame) -> DataFrame:
     """The trips that end in a period, on a known route, with a known driver aged 18 to 50, and their pay."""
     return (
-        ending_in(fleet.trips, periods)
-        .join(fleet.routes, "route_id", "left_semi")
-        .join(ledger.staff_as(fleet, "driver_id"), "driver_id")
+        ledger.staffed_trips(ending_in(fleet.dated(TRIPS), periods), fleet)
         .withColumn("age_band", age_band(years_crossed("born_at", "ended_at"), CLOSED_BANDS))
         .where("age_band IS NOT NULL")
-        .withColumn("driver_cost", driver_cost())
     )
 
 
 def trip_cells_by_price(fleet: Fleet, periods: DataFrame) -> DataFrame:
     """Trip cells split by route price. `revenue` adds that price once, and is null without packages."""
     return (
-        ledger.with_package_revenue(booked_trips(fleet, periods), fleet)
+        booked_trips(fleet, periods)
         .groupBy(*FACT_TRIP.key, "route_price")
         .agg(
             F.expr("sum(package_revenue) + route_price AS revenue"),

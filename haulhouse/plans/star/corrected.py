@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haulhouse.functions.costs import Rates, fuel_cost
 from haulhouse.plans import ledger
 from haulhouse.plans.star.tables import FACT_MAINTENANCE_CORRECTED, FACT_TRIP_CORRECTED
-from haulhouse.sources.fleet import Fleet
+from haulhouse.sources.fleet import ORDER_TASKS, Fleet
 
 
 def trip_totals(fleet: Fleet, keys: Sequence[Column | str], rates: Rates) -> DataFrame:
@@ -46,8 +46,8 @@ def accounts(fleet: Fleet, keys: Sequence[Column | str], rates: Rates) -> DataFr
 
 def truck_downtimes(fleet: Fleet) -> DataFrame:
     """Per truck and period, the longest downtime of an order."""
-    orders = ledger.downtime_per_order(ledger.staffed_tasks(fleet), ledger.placed_orders(fleet))
-    return ledger.longest_downtime(orders)
+    tasks = ledger.staffed_tasks(fleet.dated(ORDER_TASKS), fleet)
+    return ledger.longest_downtime(ledger.downtime_per_order(tasks, ledger.placed_orders(fleet)))
 
 
 def trip_fact(fleet: Fleet, rates: Rates) -> DataFrame:

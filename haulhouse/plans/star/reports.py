@@ -90,17 +90,28 @@ VIEWS = {
         SELECT workshop_id, rank - 1 AS rank_offset, material_id, total_quantity FROM {_RANKED_MATERIALS}
     """,
 }
+REPORTS = [name for name in VIEWS if name.startswith("report_")]
 
-_NTH_MATERIAL_FUNCTION = """
-    CREATE OR REPLACE TEMPORARY FUNCTION nth_material(wanted_offset INT, wanted_workshop BIGINT)
-    RETURNS BIGINT
-    RETURN SELECT max(material_id)
-           FROM material_ranking
-           WHERE rank_offset = wanted_offset AND workshop_id = wanted_workshop
-"""
+
+def material_lookup(ranking: str = "material_ranking") -> str:
+    """What follows the name in the definition of the SQL function `nth_material(offset, workshop_id)`.
+
+    Spark turns calls into a join with the `ranking`, so their arguments may be columns of any number of rows.
+    """
+    return f"""
+        (`offset` BIGINT, workshop_id BIGINT) RETURNS BIGINT
+        COMMENT 'The material at this offset, from 0, among those that a workshop uses most. Null past the end.'
+        RETURN SELECT max(ranked.material_id)
+               FROM {ranking} AS ranked
+               WHERE ranked.rank_offset = nth_material.`offset` AND ranked.workshop_id = nth_material.workshop_id
+    """
 
 
-def _view(star: Star, name: str) -> DataFrame:
+_NTH_MATERIAL_FUNCTION = f"CREATE OR REPLACE TEMPORARY FUNCTION nth_material {material_lookup()}"
+
+
+def view_of(star: Star, name: str) -> DataFrame:
+    """One of the `VIEWS` over a star."""
     used = {table.name: star.read(table) for table in VIEWED_TABLES if f"{{{table.name}}}" in VIEWS[name]}
     return star.spark.sql(VIEWS[name], **used)
 
@@ -108,14 +119,19 @@ def _view(star: Star, name: str) -> DataFrame:
 def publish_reports(star: Star) -> None:
     """Make all reports, and the SQL function `nth_material(offset, workshop_id)`, available by name in this session."""
     for name in VIEWS:
-        _view(star, name).createOrReplaceTempView(name)
+        view_of(star, name).createOrReplaceTempView(name)
     star.spark.sql(_NTH_MATERIAL_FUNCTION)
-    star.spark.conf.set(_VIEWED_STAR, star.layer.folder.path if star.layer else "")
+    note_viewed(star)
+
+
+def note_viewed(star: Star) -> None:
+    """Remember which warehouse the session's views read, by an address that is the same however its path was spelt."""
+    star.spark.conf.set(_VIEWED_STAR, star.layer.folder.uri() if star.layer else "")
 
 
 def withdraw_reports(layer: Layer, *other_views: str) -> None:
     """Drop the session's views if they read this layer, so that they cannot go on showing a withdrawn star."""
-    if layer.spark.conf.get(_VIEWED_STAR, "") == layer.folder.path:
+    if layer.spark.conf.get(_VIEWED_STAR, "") == layer.folder.uri():
         for name in (*VIEWS, *(load.table.name for load in LOADS), *other_views):
             layer.spark.catalog.dropTempView(name)
         layer.spark.conf.unset(_VIEWED_STAR)
@@ -129,7 +145,7 @@ def _report(
     if layer and is_current(layer, fleet, rates):
         publish_reports(Star(spark, fleet, rates, layer))
         return spark.table(name)
-    report = _view(Star(spark, fleet, rates), name)
+    report = view_of(Star(spark, fleet, rates), name)
     if not spark.conf.get(_VIEWED_STAR, ""):
         report.createOrReplaceTempView(name)
     return report
