@@ -19,10 +19,12 @@ from haulhouse.jobs import JOBS
 from haulhouse.plans.loading import LoadError, audit_report, finished_loads
 from haulhouse.plans.normalize.job import NORMALIZED, normalize_master_strict
 from haulhouse.plans.normalize.views import normalized_fleet
+from haulhouse.plans.updates.export_merge import merged_fleet
 from haulhouse.plans.warehouse import StaleStar, check_warehouse, open_warehouse
 from haulhouse.session import get_session
+from haulhouse.sources.database import NameTaken
 from haulhouse.sources.files import Folder
-from haulhouse.sources.fleet import SchemaMismatch
+from haulhouse.sources.fleet import Fleet, SchemaMismatch, Source
 from haulhouse.sources.layer import Layer
 from haulhouse.sources.scratch import clear_scratch
 from haulhouse.streaming.runner import Pace
@@ -32,6 +34,9 @@ class CommandError(ValueError):
     """A failure that its message explains, so that no traceback is needed."""
 
 
+_EXPLAINED = AnalysisException, CommandError, FileNotFoundError, LoadError, NameTaken, SchemaMismatch, StaleStar
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
@@ -48,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_session()
     try:
         arguments.action(spark, arguments)
-    except (AnalysisException, CommandError, FileNotFoundError, LoadError, SchemaMismatch, StaleStar) as error:
+    except _EXPLAINED as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     finally:
@@ -74,11 +79,15 @@ def _parser() -> argparse.ArgumentParser:
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder with the input tables, each as <name>.parquet")
     source.add_argument("--normalized", metavar="WAREHOUSE", help="read this warehouse's normalised tables instead")
+    source.add_argument("--merged", metavar="WAREHOUSE", help="read this warehouse's merged tables instead")
+    source.add_argument("--catalog", metavar="DATABASE", help="read the tables of this catalog database instead")
     run.add_argument("--warehouse", help="folder for what the job stores; without one it is a trial run")
     run.add_argument("--database", help="catalog database to publish to (default: haulhouse)")
     run.add_argument("--export", help="name of the export table to merge (default: fleet_master)")
     run.add_argument("--strict", action="store_true", help="fail at the first bad row instead of quarantining it")
     run.add_argument("--gapless-ids", action="store_true", help="number rows 1, 2, 3, ... alike in every run")
+    run.add_argument("--ignore-padding", action="store_true", help="take no notice of trailing spaces in the export")
+    run.add_argument("--periods", metavar="CONDITION", help="periods to account for, e.g. 'year = 2023'")
     run.add_argument("--hours-per-day", type=int, help="paid hours per workshop day (default: 8)")
     run.add_argument("--fuel-price", type=_price, help="price of a litre of fuel (default: 100)")
     run.add_argument("--cutoff", type=date.fromisoformat, help="first date that a model may not learn from")
@@ -119,14 +128,16 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         export=arguments.export,
         strict=arguments.strict,
         gapless_ids=arguments.gapless_ids,
+        ignore_padding=arguments.ignore_padding,
+        periods=arguments.periods,
         cutoff=arguments.cutoff,
         rates=Rates(**rates) if rates else None,
         pace=Pace(**pace) if pace else None,
     )
     job = JOBS[arguments.job]
-    if arguments.normalized and "data_dir" in inspect.signature(job).parameters:
+    if not arguments.data and "data_dir" in inspect.signature(job).parameters:
         raise CommandError(f"{arguments.job} follows arriving files, so it needs --data")
-    source = arguments.data or normalized_fleet(Layer(spark, arguments.normalized, NORMALIZED))
+    source = _source(spark, arguments)
     try:
         inspect.signature(job).bind(spark, source, **options)
     except TypeError as error:
@@ -137,6 +148,14 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         raise CommandError(f"Load {failed.load_name} failed")
 
 
+def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
+    if arguments.normalized:
+        return normalized_fleet(Layer(spark, arguments.normalized, NORMALIZED))
+    if arguments.merged:
+        return merged_fleet(spark, arguments.merged)
+    return arguments.data or Fleet.from_catalog(spark, arguments.catalog)
+
+
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     open_warehouse(spark, arguments.warehouse, arguments.data)
     _deliver(spark.sql(arguments.statement), arguments)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 
 from haulhouse.analytics import earnings, irregularities, maintenance, network, route_sketches
 from haulhouse.models import forecast, predictions, segments
-from haulhouse.plans import catalog, warehouse
+from haulhouse.plans import catalog, colocation, warehouse
 from haulhouse.plans.normalize import extracts
 from haulhouse.plans.normalize import job as normalization
-from haulhouse.plans.star import corrected_reports, reports, workings
+from haulhouse.plans.star import corrected_reports, period_accounts, reports, workings
 from haulhouse.plans.star import job as star
-from haulhouse.plans.updates import double_entries, export_merge, facts, upserts
+from haulhouse.plans.updates import double_entries, export_merge, facts, growth, revenue, upserts
 from haulhouse.quality import export_checks, export_profile, integrity, reconciliation
 from haulhouse.streaming import export as export_streams
 from haulhouse.streaming import orders as order_streams
@@ -22,6 +22,7 @@ from haulhouse.streaming import trips as trip_streams
 _ALL = (
     normalization.normalize_master,
     normalization.normalize_master_strict,
+    normalization.normalize_padded_text,
     normalization.resume_normalization,
     extracts.load_labels,
     extracts.load_route,
@@ -49,6 +50,7 @@ _ALL = (
     workings.trip_costs,
     workings.trip_revenue,
     workings.restatement,
+    period_accounts.period_accounts,
     reports.report_max_downtime,
     reports.report_maintenance_cost,
     reports.report_task_deviation,
@@ -65,10 +67,16 @@ _ALL = (
     corrected_reports.fleet_rollup,
     warehouse.refresh_warehouse,
     catalog.publish_warehouse,
+    catalog.publish_master_tables,
+    catalog.publish_material_lookup,
+    colocation.colocate_tables,
+    growth.detect_input_changes,
     double_entries.remove_double_entries,
     export_merge.merge_master_into_tables,
+    export_merge.merge_followup_into_tables,
     upserts.upsert_employees,
     upserts.upsert_trucks,
+    revenue.update_trip_revenue,
     facts.merge_trip_fact,
     facts.refresh_maintenance_fact,
     export_checks.check_columns,
