@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -16,6 +19,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _workspaces: dict[tuple[str, str], tuple[Folder, str]] = {}
 # Where the rows of each frame that `materialize` returned lie.
 _copies: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
+# The places given out so far within the innermost `scratch_scope` of this thread.
+_scoped: ContextVar[list[tuple[Folder, str]]] = ContextVar("scoped")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,7 +45,22 @@ def _workspace(spark: SparkSession) -> tuple[Folder, str]:
 
 def _unused_place(spark: SparkSession, purpose: str) -> tuple[Folder, str]:
     folder, workspace = _workspace(spark)
-    return folder, f"{workspace}/{purpose}-{uuid4().hex}"
+    place = folder, f"{workspace}/{purpose}-{uuid4().hex}"
+    _scoped.get([]).append(place)
+    return place
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, delete the intermediate results that this thread made meanwhile, even after a failure."""
+    places = []
+    token = _scoped.set(places)
+    try:
+        yield
+    finally:
+        _scoped.reset(token)
+        for folder, name in places:
+            folder.remove_own(name, with_empty_parent=False)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -11,7 +11,14 @@ from haulhouse.analytics.earnings import trip_margin
 from haulhouse.sources.fleet import EMPLOYEES, TRIP_PACKAGES, TRIPS, Fleet
 from haulhouse.sources.layer import Layer
 from haulhouse.sources.schema import Field, table
-from haulhouse.sources.scratch import CHECKPOINT_SETTING, clear_scratch, materialize, release, shared_folder
+from haulhouse.sources.scratch import (
+    CHECKPOINT_SETTING,
+    clear_scratch,
+    materialize,
+    release,
+    scratch_scope,
+    shared_folder,
+)
 from tests.compare import bag, listed
 
 NUMBERS = table("numbers", Field("id", "bigint"))
@@ -80,6 +87,17 @@ def test_releasing_deletes_a_scratch_copy_and_nothing_else(spark, tmp_path):
     assert not Path(file.removeprefix("file:")).exists() and given.count() == kept.count() == 1
 
 
+def test_a_scope_deletes_only_the_scratch_copies_made_within_it(spark):
+    def new_file() -> Path:
+        return Path(materialize(spark.range(1, numPartitions=1), "test").inputFiles()[0].removeprefix("file:"))
+
+    files = [new_file()]
+    with pytest.raises(ConnectionError), scratch_scope():
+        files.append(new_file())
+        raise ConnectionError
+    assert [file.exists() for file in (*files, new_file())] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder_once_one_is_needed(master):
     context = SimpleNamespace(master=master, applicationId="other", getCheckpointDir=lambda: None)
