@@ -6,8 +6,8 @@ WITH sent_trips AS (
             route.destination_city, truck.plate] AS identity
     FROM accepted_trips
 ), loaded(table_name, identity, employee_id, task_id, amount) AS (
-    SELECT 'truck_models', [name, tank_capacity::TEXT, load_capacity::TEXT, max_speed::TEXT], NULL::BIGINT, NULL::BIGINT,
-           NULL::DECIMAL(38, 2)
+    SELECT 'truck_models', [name, tank_capacity::TEXT, load_capacity::TEXT, max_speed::TEXT],
+           NULL::BIGINT, NULL::BIGINT, NULL::DECIMAL(38, 2)
     FROM load_truck_model
     UNION ALL SELECT 'trucks', [plate], NULL, NULL, NULL FROM load_truck
     UNION ALL SELECT 'routes', [origin_city, destination_city], NULL, NULL, NULL FROM load_route

@@ -4,7 +4,9 @@ WITH given_trips AS (
            [started_at::TEXT, ended_at::TEXT, fuel_used::TEXT, route_price::TEXT, employee_id::TEXT, origin_city,
             destination_city, plate] AS identity
     FROM trips
-    LEFT JOIN merged_staff ON employee_id = driver_id LEFT JOIN routes USING (route_id) LEFT JOIN trucks USING (truck_id)
+    LEFT JOIN merged_staff ON employee_id = driver_id
+    LEFT JOIN routes USING (route_id)
+    LEFT JOIN trucks USING (truck_id)
 ), given_orders AS (
     SELECT order_id, [ordered_at::TEXT, plate] AS identity FROM work_orders LEFT JOIN trucks USING (truck_id)
 )

@@ -47,7 +47,7 @@ class Stored(NamedTuple):
 
 
 class Database:
-    """The database `name`, which may be qualified by a catalog. Its tables are external: no statement deletes a file."""
+    """The database `name`, which a catalog's may precede. Tables are registered as external, so no file is deleted."""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark = spark

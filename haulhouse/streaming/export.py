@@ -55,7 +55,7 @@ def stream_master_trips(
     """
     layer = Layer(spark, warehouse_dir, EXPORTED_TRIPS.name)
     combine = totals_of(EXPORTED_TRIPS, ended_at="max")
-    # By the hour of departure, so that recent trips share a few buckets, and by hash within it, so that any hour splits.
+    # By the hour of departure, so that recent trips share a few buckets, and then by hash, so that any hour can split.
     address = time_bucket(F.col("started_at"), 1) * 2**30 + F.pmod(F.xxhash64(*EXPORTED_TRIPS.key), F.lit(2**30))
     trips = KeyedTable(layer, EXPORTED_TRIPS, address=address)
     amounts = {

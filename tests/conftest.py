@@ -19,6 +19,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # On a few rows, compiling the JVM's code to the full costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # A zone with daylight saving, which must have no effect on the tables' local times.
         "spark.sql.session.timeZone": "America/New_York",
     }

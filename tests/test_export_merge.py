@@ -78,7 +78,7 @@ def test_no_stranger_is_taken_for_a_known_person_or_task(spark, tmp_path):
         trucks=[{"plate": "A"}],
         employees=[{"employee_id": 1, "national_id": 5}],
         repair_tasks=[{"name": "T1"}, {"name": "Brakes"}, {"name": "T1"}],
-        materials=[{"material_id": 3, "code": "MA"}, {"material_id": 4, "code": "MA"}, {"material_id": 5, "code": "MB"}],
+        materials=[{"material_id": number, "code": code} for number, code in enumerate(["MA", "MA", "MB"], 3)],
         task_materials=[{"task_id": 1, "material_id": 4, "quantity": 2}],
         work_orders=[{"ordered_at": "2020-03-10", "truck_id": 1}],
         order_tasks=[dict(order_id=1, task_id=3, mechanic_id=9, **times)],
