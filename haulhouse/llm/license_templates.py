@@ -6,11 +6,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording that stands for `label`. An `exact` one counts only if its words stand together unchanged."""
+    """A wording that stands for `label`. An `exact` one counts only if its words stand together unchanged.
+
+    Any other may be edited, except in its `decisive` stretch: three or more words that tell it from similar wordings.
+    """
 
     label: str
     text: str
     exact: bool = False
+    decisive: str = ""
 
 
 # The names of the three most common license families.
@@ -20,6 +24,22 @@ FAMILY_NAMES = (
     Template("gpl", "General Public License", exact=True),
 )
 
+# The Creative Commons licenses by their abbreviations, and the versions as their notices name them.
+CC_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# How SPDX identifiers begin. Those with a version are distinctive anywhere, the others only after the tag.
+SPDX_TAG = "SPDX-License-Identifier:"
+SPDX_VERSIONED = "AGPL-3.0 Apache-2.0 BUSL-1.1 EPL-2.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-2.0 SSPL-1.0".split()
+SPDX_NAMES = "0BSD AGPL Apache CDDL EPL EUPL GFDL GPL ISC LGPL MIT MPL Unlicense Zlib".split()
+
 # Short forms by which other terms are commonly named.
 SHORT_FORMS = (
     Template("all-rights-reserved", "All rights reserved", exact=True),
@@ -29,12 +49,25 @@ SHORT_FORMS = (
     Template("bsd-2-clause", "BSD 2-Clause", exact=True),
     Template("bsd-3-clause", "BSD 3-Clause", exact=True),
     Template("cc0", "CC0 1.0", exact=True),
-    Template("cc-by", "CC BY 4.0", exact=True),
-    Template("cc-by-nc", "CC BY-NC", exact=True),
-    Template("cc-by-nd", "CC BY-ND", exact=True),
-    Template("cc-by-sa", "CC BY-SA", exact=True),
+    *(Template("cc-by", f"CC BY {version}", exact=True) for version in CC_VERSIONS),
+    *(Template(f"cc-{terms.lower()}", f"CC {terms}", exact=True) for terms in CC_TERMS if terms != "BY"),
+    *(Template(name.partition("-")[0].lower(), name, exact=True) for name in SPDX_VERSIONED),
+    *(Template(name.lower(), f"{SPDX_TAG} {name}", exact=True) for name in SPDX_NAMES),
 )
 
+
+def _gnu_notice(label: str, work: str, name: str) -> Template:
+    grant = f"This {work} is free software: you can redistribute it and/or modify it under the terms of the"
+    return Template(label, f"{grant} {name} as published by the Free Software Foundation", decisive=name)
+
+
+def _creative_commons_notice(terms: str, version: str) -> Template:
+    name = f"Commons {CC_TERMS[terms]} {version}"
+    name = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+    notice = f"This work is licensed under a Creative {name} {CC_VERSIONS[version]} License"
+    return Template(f"cc-{terms.lower()}", notice, decisive=name)
+
+
 # The opening sentences of the standard notices that these licenses ask to be attached to a work.
 NOTICES = (
     Template(
@@ -49,16 +82,9 @@ NOTICES = (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
     ),
-    Template(
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation",
-    ),
-    Template(
-        "lgpl",
-        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
-        "General Public License as published by the Free Software Foundation",
-    ),
+    _gnu_notice("gpl", "program", "GNU General Public License"),
+    _gnu_notice("agpl", "program", "GNU Affero General Public License"),
+    _gnu_notice("lgpl", "library", "GNU Lesser General Public License"),
     Template(
         "mpl",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
@@ -80,13 +106,7 @@ NOTICES = (
         "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
         "publish, use, compile, sell, or distribute this software",
     ),
-    Template("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    Template(
-        "cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"
-    ),
-    Template(
-        "cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"
-    ),
+    *(_creative_commons_notice(terms, version) for terms in CC_TERMS for version in CC_VERSIONS),
 )
 
 TEMPLATES = FAMILY_NAMES + SHORT_FORMS + NOTICES

@@ -34,24 +34,33 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     Places count words from 0, without regard to ASCII case and punctuation; `template` is an index into `templates`.
     `score` is the number of words that match in order, over the length of the template or of a longer span.
-    Exact templates need a score of 1, and others `min_score`. Of inexact matches that mostly cover each other, those
-    with the highest score stay.
+    Exact templates need a score of 1, and others `min_score` and their decisive words. Of exact matches that start
+    together the longest stay. An inexact match goes if one with a higher score covers most of it, or one with the same
+    score and an earlier template.
 
-    A null or empty text has no words and no matches. Rows with a null or repeated id are each scanned, further columns
-    are ignored, and an empty table gives an empty result.
+    A null or empty text has no words and no matches, and a long one costs in proportion to its words. Rows with a null
+    or repeated id are each scanned, further columns are ignored, and an empty table gives an empty result.
     """
+    if not 0 < min_score <= 1:
+        raise ValueError("A score is above 0 and at most 1.")
     rows = keyed(docs)
     bands = _bands(_votes(rows, templates))
     needed = F.when(F.col("exact"), 1.0).otherwise(min_score)
     hopeful = bands.where(F.size("votes") * F.col("k") >= needed * F.col("length"))
+    hopeful = hopeful.where(_has_decisive_words(templates))
     spans = hopeful.withColumn("span", _verify("votes", "k", "length")).where(F.col("span.score") >= needed)
-    match = F.struct("span.start", "span.end", "template", "label", "span.score", "exact")
-    found = spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    found = stored(found.withColumn("matches", _without_weaker_rivals(F.col("matches"))), "licenses")
+    match = F.struct("span.start", "span.end", "template", "label", "span.score", "exact").alias("match")
+    longest_span = int(np.diff(_words(_texts(templates))[1]).max() / min_score)
+    kept = _without_weaker_rivals(spans.select(*KEY, match), longest_span)
+    found = stored(kept.groupBy(*KEY).agg(F.sort_array(F.collect_list("match")).alias("matches")), "licenses")
     sizes = rows.select("doc_id", *KEY, word_count("text").alias("n_words"))
     return sizes.join(found, KEY, "left").select("doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches"))
 
 
+def _texts(templates: Sequence[Template]) -> pa.Array:
+    return pa.array([template.text for template in templates], pa.string())
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = find_words(lower_ascii(text_bytes(texts)), alphanumeric)
     return words.as_binary(), words.bounds
@@ -83,7 +92,7 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], words: R
 
 
 def _votes(rows: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    texts = pa.array([template.text for template in templates], pa.string())
+    texts = _texts(templates)
     vocabulary = _words(texts)[0].unique()
     template_words = _numbered_words(texts, vocabulary)
     if not 0 < len(template_words.values) <= MAX_TEMPLATE_WORDS or not template_words.lengths.all():
@@ -112,6 +121,31 @@ def _bands(votes: DataFrame) -> DataFrame:
     return banded.groupBy(*pairing, "band").agg(F.flatten(F.collect_list("votes")).alias("votes"))
 
 
+def _has_decisive_words(templates: Sequence[Template]) -> Column:
+    """Whether a band has the votes of all k-grams in its template's decisive stretch, on one diagonal."""
+
+    def first_and_last_gram(template: Template) -> str:
+        if not template.decisive:
+            return "array(0, -1)"
+        before, stretch, _ = template.text.partition(template.decisive)
+        _, first, end = _words(pa.array([before, stretch]))[1]
+        if end - first < GRAM_WORDS:
+            raise ValueError(f"{template.decisive!r} is not {GRAM_WORDS} or more words of its template.")
+        return f"array({first}, {end - GRAM_WORDS})"
+
+    stretch = F.expr(f"array({', '.join(map(first_and_last_gram, templates))})")[F.col("template")]
+    first, last = stretch[0], stretch[1]
+
+    def begins_stretch(vote: Column) -> Column:
+        def in_line(other: Column) -> Column:
+            shift = other["offset"] - first
+            return shift.between(0, last - first) & (other["place"] == vote["place"] + shift)
+
+        return (vote["offset"] == first) & (F.size(F.filter("votes", in_line)) > last - first)
+
+    return (last < first) | F.exists("votes", begins_stretch)
+
+
 def _verify(*columns: str) -> Column:
     span = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 
@@ -139,10 +173,17 @@ def _aligned_span(votes: list[dict], k: int, length: int) -> tuple[int, int, flo
     return start, end, min(len(places), len(offsets)) / max(length, end - start)
 
 
-def _without_weaker_rivals(matches: Column) -> Column:
-    def beats(rival: Column, match: Column) -> Column:
-        shared = F.least(rival["end"], match["end"]) - F.greatest(rival["start"], match["start"])
-        return ~rival["exact"] & (rival["score"] > match["score"]) & (2 * shared > match["end"] - match["start"])
+def _without_weaker_rivals(matches: DataFrame, longest_span: int) -> DataFrame:
+    """A sweep in order of place, in which each `match` meets only those that start near enough to overlap it."""
+    match = F.col("match")
 
-    kept = F.filter(matches, lambda match: match["exact"] | ~F.exists(matches, lambda rival: beats(rival, match)))
-    return F.transform(kept, lambda match: match.dropFields("exact"))
+    def beats(rival: Column) -> Column:
+        shared = F.least(rival["end"], match["end"]) - F.greatest(rival["start"], match["start"])
+        tied = (rival["score"] == match["score"]) & (rival["template"] < match["template"])
+        covers = ((rival["score"] > match["score"]) | tied) & (2 * shared > match["end"] - match["start"])
+        continues = (rival["start"] == match["start"]) & (rival["end"] > match["end"])
+        return (rival["exact"] == match["exact"]) & F.when(match["exact"], continues).otherwise(covers)
+
+    nearby = Window.partitionBy(*KEY).orderBy("match.start").rangeBetween(-longest_span, longest_span)
+    rivalled = matches.withColumn("rivals", F.collect_list(match).over(nearby))
+    return rivalled.where(~F.exists("rivals", beats)).select(*KEY, match.dropFields("exact").alias("match"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from difflib import SequenceMatcher
 from random import Random
 
 import pytest
 
 from haulhouse.llm import queries
-from haulhouse.llm.license_templates import NOTICES, Template
+from haulhouse.llm.license_templates import CC_TERMS, NOTICES, Template
 from haulhouse.llm.licenses import scan_licenses
 from tests.compare import bag, listed
 from tests.llm import naive
@@ -48,6 +49,40 @@ def test_each_notice_beats_those_that_resemble_it(spark):
     assert listed(found, "doc_id", "matches.label") == list(enumerate([notice.label] for notice in NOTICES))
 
 
+def test_variants_of_a_license_get_their_own_label_and_no_other(spark):
+    notice = "Photo: this work is licensed under the Creative Commons {} 4.0 International License."
+    expected = {notice.format(name): [f"cc-{terms.lower()}"] for terms, name in CC_TERMS.items()}
+    expected |= {f"(CC {terms} 4.0)": [f"cc-{terms.lower()}"] for terms in CC_TERMS}
+    expected |= {
+        notice.format("Attribution-NoSuchTerms"): [],
+        "// SPDX-License-Identifier: GPL-3.0-or-later": ["gpl"],
+        "# SPDX-License-Identifier: LGPL-2.0-only": ["lgpl"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["apache", "mit"],
+    }
+    found = listed(scan_licenses(frame(spark, list(enumerate(expected)))), "doc_id", "matches.label")
+    assert [sorted(set(labels)) for _, labels in found] == list(expected.values())
+
+
+def test_edited_notices_score_as_their_unbroken_stretches_do_and_ties_go_to_the_first_template(spark):
+    random, words = Random(5), [f"w{number}" for number in range(40)]
+    texts = [[random.choices([[word], [], ["x"], [word, "x"]], [33, 1, 1, 1])[0] for word in words] for _ in range(60)]
+    texts, expected = [sum(parts, []) for parts in texts], []
+    for text in texts:
+        blocks = [block for block in SequenceMatcher(None, text, words).get_matching_blocks() if block.size >= 3]
+        start, end = blocks[0].a, blocks[-1].a + blocks[-1].size
+        score = sum(block.size for block in blocks) / max(40, end - start)
+        expected.append([(start, end, 0, "first", score)] if score >= 0.7 else [])
+    twins = [Template(label, " ".join(words)) for label in ("first", "second")]
+    found = listed(scan_licenses(frame(spark, list(enumerate(map(" ".join, texts)))), twins), "doc_id", "matches")
+    assert [list(map(tuple, matches)) for _, matches in found] == expected
+
+
+def test_a_page_of_thousands_of_notices_has_one_match_for_each(spark):
+    credits = f"Photo by someone or other, taken somewhere. {NOTICES[-1].text}.\n" * 8000
+    [(labels,)] = listed(scan_licenses(frame(spark, [(1, credits)])), "matches.label")
+    assert labels == [NOTICES[-1].label] * 8000
+
+
 def test_a_template_needs_a_word(spark):
     with pytest.raises(ValueError, match="needs a word"):
         scan_licenses(frame(spark, []), [Template("own", "a b"), Template("none", "...")])
