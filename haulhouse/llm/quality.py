@@ -44,7 +44,8 @@ PENALTIES = (1000, 100, 30, 10, 3)
 class Guarantee:
     """With this `confidence`, the cutoffs reject at most `max_false_rejection` of the good texts of every stratum.
 
-    Texts that fail the base rules are not counted. `stratum` names a column of the documents.
+    Texts that fail the base rules are not counted. `stratum` names a column of the documents; if they lack it, they are
+    all one stratum.
     """
 
     max_false_rejection: float = 0.05
@@ -59,8 +60,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, guarantee: Guarantee = Gua
     one observation, which is good if any of them is. A null stratum is a stratum of its own. One with too few labels to
     prove any cutoff safe is held to the base rules alone, and a share equal to its cutoff passes.
 
-    A null or empty text fails the base rules. Rows with a null or repeated id are each judged by their own text,
-    further columns are ignored, and an empty table gives an empty result.
+    A null or empty text fails the base rules, and a long one is measured whole. Rows with a null or repeated id are
+    each judged by their own text, further columns are ignored, and an empty table gives an empty result.
     """
     measured = stored(_measured(docs, guarantee), "measures")
     judged = _judged(measured, _calibrate(measured, labels, guarantee))
@@ -97,7 +98,8 @@ def binomial_upper_bound(failures: int, trials: int, error: float) -> float:
 
 
 def _measured(docs: DataFrame, guarantee: Guarantee, *extra: Column) -> DataFrame:
-    rows = keyed(docs, F.col(guarantee.stratum).cast("string").alias("stratum"), *extra)
+    stratum = F.col(guarantee.stratum) if guarantee.stratum in docs.columns else F.lit(None)
+    rows = keyed(docs, stratum.cast("string").alias("stratum"), *extra)
     rows = rows.withColumn("text_hash", F.xxhash64("text")).withColumn("counts", measures("text"))
     shares = (f"int(ceil({STEPS} * ({part}) / greatest({whole}, 1)))" for part, whole in RULES.values())
     return (

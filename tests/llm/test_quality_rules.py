@@ -9,8 +9,8 @@ from random import Random
 import pytest
 
 from haulhouse.llm import queries
-from haulhouse.llm.quality import binomial_upper_bound, certify_cutoffs, drop_poor_documents, judge_quality
-from tests.compare import bag
+from haulhouse.llm.quality import PENALTIES, binomial_upper_bound, certify_cutoffs, drop_poor_documents, judge_quality
+from tests.compare import bag, listed
 from tests.llm import naive
 from tests.llm.corpora import frame, prose, with_odd_rows, write_corpus
 
@@ -61,3 +61,28 @@ def test_cutoffs_apply_only_where_the_labels_prove_them_safe(spark):
         assert unseen[stratum, True, False] <= 0.05 * unseen[stratum, True, True] and not unseen[stratum, False, True]
     assert not any(unseen[stratum, is_good, False] for stratum in ("math", "rare") for is_good in (True, False))
     assert bag(drop_poor_documents(docs, labels)) == Counter(row for row in bag(docs) if row[0] in kept)
+
+
+def test_without_strata_the_cutoff_is_the_one_that_trying_them_all_gives(spark):
+    """The texts differ only in their share of symbols, in which good and bad ones overlap."""
+    random, rows, quality = Random(6), [], []
+    for doc_id in range(1500):
+        quality.append(random.random() < 0.6)
+        n_symbols = min(max(round(random.gauss(8 if quality[-1] else 28, 6)), 0), 50)
+        words = ["".join(random.choices("bcdfgklmnprst", k=7)) + "a#"[place < n_symbols] for place in range(50)]
+        rows.append((doc_id, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    proposing, held_out = [], []
+    for doc_id, text, third in docs.selectExpr("*", "pmod(xxhash64(text), 3)").collect():
+        (held_out if third else proposing).append((-(-1000 * text.count("#") // 400), quality[doc_id]))
+
+    good, cutoff, certified = [share for share, is_good in held_out if is_good], 1000, []
+    for penalty in PENALTIES:
+        gains = [sum(-penalty if ok else 1 for share, ok in proposing if share > tried) for tried in range(130)]
+        best = [tried for tried, gain in enumerate(gains) if gain == max(gains) > penalty]
+        cutoff = min([cutoff, *best[len(best) // 2 :][:1]])
+        rejected = sum(share > cutoff for share in good)
+        if sum(comb(len(good), k) * 0.05**k * 0.95 ** (len(good) - k) for k in range(rejected + 1)) <= 0.05:
+            certified.append((None, [cutoff] + [1000] * 7, rejected, len(good)))
+    labels = spark.createDataFrame(list(enumerate(map(int, quality))), "doc_id long, quality int")
+    assert listed(certify_cutoffs(docs, labels).drop("bound")) == certified[-1:] and certified[-1][2] > 0
