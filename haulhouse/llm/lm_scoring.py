@@ -25,7 +25,9 @@ from haulhouse.sources.scratch import release
 # At most so many buckets of the most frequent contexts are broadcast, at 72 bytes each. The rest are joined.
 MAX_COMMON_BUCKETS = 1 << 20
 # Words with more than one in so many tokens are broadcast as well, so there are fewer than this. The rest are joined.
+# A word longer than `COMMON_WORD_BYTES` must be more frequent in proportion, which bounds their bytes too: at 32 MB.
 MAX_COMMON_WORDS = 1 << 21
+COMMON_WORD_BYTES = 16
 
 _TEXT_BYTES = 1 << 20
 _COUNTED_BYTES = 16 << 20
@@ -48,6 +50,11 @@ class LanguageModel:
     n_tokens: int
     n_distinct: int
 
+    def common_words(self, limit: int) -> DataFrame:
+        """Fewer than `limit` of the most frequent `words`, with less than `limit * COMMON_WORD_BYTES` bytes in all."""
+        room_taken = F.greatest(F.length("word") / COMMON_WORD_BYTES, F.lit(1))
+        return self.words.where(F.col("count") > room_taken * (self.n_tokens / limit))
+
 
 def train_language_model(
     docs: DataFrame, contexts: Collection[int] = CONTEXTS, max_common_buckets: int = MAX_COMMON_BUCKETS
@@ -81,11 +88,11 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_common_words: int
     """For each row: `doc_id`, the mixer's `score` and `bits_per_byte`, and `n_tokens`, `n_known` and `base_score`.
 
     Scores are log10 probabilities of the whole text with its end, which also counts as a byte. Each text starts from
-    the trained weights, so its score depends on no other row. A null or empty text is its end alone. Rows with a null
-    or repeated id are each scored, further columns are ignored, and an empty table gives an empty result.
+    the trained weights, so its score depends on no other row. A null or empty text is its end alone, and a long one is
+    scored whole. Rows with a null or repeated id are each scored, further columns are ignored, and an empty table gives
+    an empty result.
     """
-    common = model.words.where(F.col("count") > model.n_tokens / max_common_words).toArrow()
-    shared = share(docs.sparkSession, (model.mixer, common))
+    shared = share(docs.sparkSession, (model.mixer, model.common_words(max_common_words).toArrow()))
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in by_bytes(batches, 4 * _TEXT_BYTES):

@@ -15,9 +15,9 @@ import pytest
 from haulhouse.llm import queries
 from haulhouse.llm.batches import text_bytes
 from haulhouse.llm.context_mixing import table_cells, text_grams
-from haulhouse.llm.lm_scoring import score_documents, train_language_model
+from haulhouse.llm.lm_scoring import COMMON_WORD_BYTES, score_documents, train_language_model
 from tests.compare import listed
-from tests.llm import naive
+from tests.llm import naive, naive_mixing
 from tests.llm.corpora import Rows, frame, prose, with_odd_rows, write_corpus
 
 SMALL = (0, 2, 6)
@@ -63,6 +63,23 @@ def test_the_baseline_is_the_same_whether_words_are_broadcast_or_joined(spark, m
     assert baseline_of(found) == Counter(baseline(ROWS, scored))
 
 
+def test_texts_without_spaces_do_not_make_the_broadcast_words_as_large_as_the_corpus(spark):
+    random = Random(5)
+    # Made-up texts that are each one long word.
+    rows = [(number, "".join(random.choices("日本語の文", k=300)) + " often") for number in range(50)]
+    model = train_language_model(frame(spark, rows), (0,))
+    common = [bytes(row.word) for row in model.common_words(1000).collect()]
+    assert b"often" in common and sum(map(len, common)) < 1000 * COMMON_WORD_BYTES < 50 * 900
+    assert baseline_of(score_documents(frame(spark, rows), model, 1000).collect()) == Counter(baseline(rows, rows))
+
+
+def test_the_score_is_that_of_coding_one_bit_at_a_time(spark, model):
+    text = prose(Random(7), 60) + " ZEBRA quartz!"
+    training = [naive.lower(text).encode() for _, text in ROWS]
+    bits = naive_mixing.code_length(naive.lower(text).encode(), training, SMALL, model.mixer.weights)
+    assert score_documents(frame(spark, [(1, text)]), model).first().score == pytest.approx(-bits * math.log10(2), 1e-3)
+
+
 def test_the_tables_count_every_byte_of_every_text(model):
     grams = text_grams(text_bytes(pa.array([naive.lower(text) for _, text in ROWS])), SMALL).values
     assert len(grams) == sum(len((text or "").encode()) + 1 for _, text in ROWS)
