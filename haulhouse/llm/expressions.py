@@ -47,6 +47,20 @@ def sliding(values: Column, width: int, combine: Callable[[Column, Column], Colu
     return values
 
 
+def in_sorted(values: Column, wanted: Column) -> Column:
+    """Whether an ascending array holds a value, by binary search."""
+
+    def search(value: Column) -> Column:
+        def advance(place: Column, power: Column) -> Column:
+            further = place + F.call_function("shiftleft", F.lit(1), power)
+            return F.when(F.get(values, further) <= value, further).otherwise(place)
+
+        powers = F.reverse(indices(F.length(F.bin(F.size(values)))))
+        return F.get(values, F.aggregate(powers, F.lit(0), advance)).eqNullSafe(value)
+
+    return bind(wanted, search)
+
+
 def with_slicer(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
     """Give `body` a function from a start and an end to that part of `text`, whose cost is that of the part alone.
 

@@ -7,6 +7,9 @@ redaction and sanitization" (2016), a term t discloses the share PMI(e, t) / IC(
 
 Of the N documents, n(e) mention e, n(t) hold t, and n(e, t) hold both, at any distance. A term that discloses too
 much is generalised to its first letters, or removed if even those disclose too much.
+
+Entities that stand in exactly the same texts have the same counts, and so do such terms. Each such *class* is judged
+once, so two logs that share thousands of addresses and user names make a few pairs and not millions.
 """
 
 from __future__ import annotations
@@ -18,23 +21,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.llm.corpus import findings, keyed, stored, whole_row
-from haulhouse.llm.expressions import bind, indices, running, with_slicer
+from haulhouse.llm.expressions import bind, in_sorted, indices, running, sliding, with_slicer
 from haulhouse.llm.identifiers import KINDS, Kind, digits, identifiers, matches, named
 from haulhouse.operators.skew import splittable
 from haulhouse.sources.scratch import release
 
-TERM = r"[\p{L}\p{M}]+"
+# A term is a run of letters, or a code or number of four or more characters.
+TERM = r"[\p{L}\p{M}\p{N}]{4,}+|[\p{L}\p{M}]+"
 STEM_LETTERS = 3
 REMOVED = "[REDACTED]"
 
+# What several identifiers may share and is protected as well: a mailbox's name, and the network of an IP address.
+SHARED_PARTS = {"email": r"^[^@]+", "ip": r"^[0-9]+\.[0-9]+\.[0-9]+"}
+
+# Texts are near copies from this similarity of their word shingles on, as told by so many of their least hashes.
+_SHINGLE_WORDS, _NEAR_COPY, _SKETCH_SIZE = 5, 0.75, 128
+# A task pairs about so many of a text's entity classes with its term classes.
+TILE = 128
+
 
 @dataclass(frozen=True)
 class Policy:
     """A term in a document with an entity is sanitised if it discloses at least `max_disclosure` of it.
 
-    Any rare word seems to reveal whatever it meets once, and copies of a text are no further evidence. So the two must
-    share more different texts than chance explains at the level `significance`, or else `sure_support` of them, which
-    protects a corpus too small for any test. `protected_names` are entities too, of the kind `name`.
+    Any rare word seems to reveal whatever it meets once, and exact or near copies are no further evidence. So the two
+    must share more different texts than chance explains at the level `significance`, or else `sure_support` of them,
+    which protects a corpus too small for any test. `protected_names` are entities too, of the kind `name`.
     """
 
     max_disclosure: float = 0.8
@@ -42,6 +54,11 @@ class Policy:
     significance: float = 0.05
     protected_names: tuple[str, ...] = ()
 
+    @property
+    def fewest_texts(self) -> int:
+        """A single meeting is never significant."""
+        return min(2, self.sure_support)
+
     @property
     def kinds(self) -> dict[str, Kind]:
         names = [name for name in self.protected_names if name]
@@ -53,8 +70,8 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Spans go by kind (email, ip, card, phone, name, term) and then by start. A revealing term is marked wherever it
     stands outside the identifiers of a document that holds its entity, so a document without an entity has no spans.
-    Neither has a null or empty text. Rows with a null or repeated id are each searched, further columns are ignored,
-    and an empty table gives an empty result.
+    Neither has a null or empty text, and a long one is searched whole. A term exactly at the cutoff is marked. Rows
+    with a null or repeated id are each searched, further columns are ignored, and an empty table gives an empty result.
     """
     return _with_revealing_forms(docs, policy).select("doc_id", _spans(policy).alias("spans"))
 
@@ -79,44 +96,100 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _with_revealing_forms(docs: DataFrame, policy: Policy, *extra: Column) -> DataFrame:
-    """`keyed` rows with the terms and stems that are `revealing` in each, or null."""
-    text_hash, form = F.xxhash64("text").alias("text_hash"), F.explode(_forms(F.col("text"))).alias("form")
+    """`keyed` rows with the sorted terms and stems that are `revealing` in each, or null."""
+    text_hash = F.xxhash64("text").alias("text_hash")
     rows = keyed(docs).select("text", text_hash)
     n_docs = F.lit(float(rows.count()))
-    mentions = rows.select("text_hash", F.explode(_entities(policy)).alias("entity"))
-    mentions = stored(mentions.groupBy("entity", "text_hash").agg(F.count("*").alias("n_copies")), "mentions")
-
-    entities = mentions.groupBy("entity").agg(F.sum("n_copies").alias("n_entity"), F.count("*").alias("entity_texts"))
-    # A single meeting is never significant.
-    fewest_texts = min(2, policy.sure_support)
-    entities = entities.where(F.col("entity_texts") >= fewest_texts)
-    # A form in more documents than this would miss the cutoff even if it stood in all of the entity's.
-    rarity = n_docs / F.col("n_entity")
-    max_n_form = F.ceil(F.col("n_entity") * F.pow(rarity, 1 - policy.max_disclosure + 1e-9))
-    held = stored(mentions.join(splittable(entities), "entity").withColumn("max_n_form", max_n_form), "held")
-
-    texts = findings(held.groupBy("text_hash").agg(F.max("max_n_form").alias("max_n_form")), "texts")
-    anywhere = rows.select(form).groupBy("form").agg(F.count("*").alias("n_form"))
-    forms = rows.join(texts, "text_hash").select("text_hash", "max_n_form", form)
-    may_reveal = F.col("n_form").between(fewest_texts, F.col("max_n_form"))
-    forms = forms.join(splittable(anywhere), "form").where(may_reveal)
-    forms = stored(forms.drop("max_n_form").distinct(), "forms")
-
-    pairs = held.join(forms, "text_hash").where(may_reveal)
-    together = pairs.groupBy("entity", "n_entity", "entity_texts", "form", "n_form")
-    together = together.agg(F.sum("n_copies").alias("n_both"), F.count("*").alias("shared_texts"))
+    held = _entity_classes(rows, n_docs, policy)
+    most = F.max("max_n_form").alias("max_n_form")
+    texts = findings(held.groupBy("text_hash").agg(most, F.ceil(F.count("*") / TILE).alias("tiles")), "texts")
+    forms = _form_classes(rows, texts, policy)
+    pairs, pair = _pairs(held, forms, texts), ["entity_class", "form_class"]
+
+    together = pairs.groupBy(*pair, "n_entity", "entity_texts", "n_form", "n_terms").agg(
+        F.sum("n_copies").alias("n_both"), F.count("*").alias("shared_texts"), F.min("text_hash").alias("first_text")
+    )
     together = stored(together, "together")
+    rarity = n_docs / F.col("n_entity")
     disclosure = F.try_divide(F.log(rarity * F.col("n_both") / F.col("n_form")), F.log(rarity))
-    risky = _supported(together, n_docs, policy).where(F.round(disclosure, 9) >= policy.max_disclosure)
-    revealing = pairs.join(risky, ["entity", "form"], "left_semi").groupBy("text_hash")
+    could_meet_again = F.expr("n_form - n_both + shared_texts > 1").cast("int")
+    tested = together.groupBy("entity_class").agg(F.sum(could_meet_again * F.col("n_terms")).alias("n_tested"))
+    suspects = together.where(F.round(disclosure, 9) >= policy.max_disclosure).join(splittable(tested), "entity_class")
+    suspects = stored(suspects.where(_is_supported(n_docs, policy)), "suspects")
+
+    # The few pairs that are left are judged again without the near copies among their texts.
+    meetings = stored(pairs.join(suspects, pair).select(*pair, "text_hash", "first_text"), "meetings")
+    copies = meetings.join(_near_copies(meetings, rows), ["text_hash", "first_text"], "left_semi").groupBy(pair).count()
+    fewer = {name: F.col(name) - F.coalesce("count", F.lit(0)) for name in ("shared_texts", "entity_texts")}
+    risky = suspects.join(copies, pair, "left").withColumns(fewer).where(_is_supported(n_docs, policy))
+    revealing = forms.join(meetings.join(splittable(risky), pair, "semi"), ["text_hash", "form_class"], "semi")
+    revealing = revealing.groupBy("text_hash").agg(F.sort_array(F.collect_list("form")).alias("revealing"))
     form_bytes = F.aggregate("revealing", F.lit(0).cast("long"), lambda total, form: total + 24 + F.octet_length(form))
-    revealing = findings(revealing.agg(F.collect_set("form").alias("revealing")), "revealing", form_bytes)
-    release(mentions, held, forms, together)
+    revealing = findings(revealing, "revealing", form_bytes)
+    release(held, forms, together, suspects, meetings)
     return keyed(docs, *extra).select("*", text_hash).join(revealing, "text_hash", "left")
 
 
-def _supported(together: DataFrame, n_docs: Column, policy: Policy) -> DataFrame:
-    """The pairs of an entity and a form that share too many different texts to have met by chance.
+def _entity_classes(rows: DataFrame, n_docs: Column, policy: Policy) -> DataFrame:
+    """Each text's classes of recurring entities with their counts, and the `max_n_form` of what could reveal them."""
+    mentions = rows.select("text_hash", F.explode(_entities(policy)).alias("entity"))
+    mentions = stored(mentions.groupBy("entity", "text_hash").agg(F.count("*").alias("n_copies")), "mentions")
+    counts = F.sum("n_copies").alias("n_entity"), F.count("*").alias("entity_texts")
+    entities = mentions.groupBy("entity").agg(*counts, F.bit_xor("text_hash").alias("entity_class"))
+    held = mentions.join(splittable(entities.where(F.col("entity_texts") >= policy.fewest_texts)), "entity")
+    # A form in more documents than this would miss the cutoff even if it stood in all of the entity's.
+    max_n_form = F.ceil(F.col("n_entity") * F.pow(n_docs / F.col("n_entity"), 1 - policy.max_disclosure + 1e-9))
+    held = stored(held.drop("entity").distinct().withColumn("max_n_form", max_n_form), "held")
+    release(mentions)
+    return held
+
+
+def _form_classes(rows: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each `form` of these texts that is rare enough to reveal one of their entities, with its class and count."""
+    form = F.explode(_forms(F.col("text"))).alias("form")
+    anywhere = rows.select(form).groupBy("form").agg(F.count("*").alias("n_form"))
+    forms = rows.join(texts, "text_hash").select("text_hash", "max_n_form", form).join(splittable(anywhere), "form")
+    rare = forms.where(F.col("n_form").between(policy.fewest_texts, F.col("max_n_form")))
+    rare = stored(rare.drop("max_n_form").distinct(), "forms")
+    form_class = F.xxhash64(F.bit_xor("text_hash"), F.max("n_form"), F.col("form").endswith("*")).alias("form_class")
+    classed = stored(rare.join(splittable(rare.groupBy("form").agg(form_class)), "form"), "forms")
+    release(rare)
+    return classed
+
+
+def _pairs(held: DataFrame, forms: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each text's classes of entities with its classes of forms, of which `n_terms` are not stems."""
+    n_terms = F.count_if(~F.col("form").endswith("*")).alias("n_terms")
+    tiles = texts.select("text_hash", "tiles")
+    classes = forms.groupBy("text_hash", "form_class", "n_form").agg(n_terms).join(tiles, "text_hash")
+    classes = classes.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).drop("tiles")
+    tiled = held.join(tiles, "text_hash").withColumn("tile", F.pmod("entity_class", "tiles"))
+    # The pairs can be far larger than either side, which Spark would otherwise gather in one task or broadcast.
+    place, partitions = ["text_hash", "tile"], int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paired = tiled.repartition(partitions, *place).hint("merge").join(classes, place)
+    return paired.where("n_form <= max_n_form")
+
+
+def _near_copies(meetings: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each `text_hash` that is a near copy of the `first_text` in which one of its pairs meets."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0)
+    shingles = sliding(F.transform(words, lambda word: F.xxhash64(word)), _SHINGLE_WORDS, F.xxhash64)
+    involved = rows.join(findings(meetings.select("text_hash").distinct(), "involved"), "text_hash", "left_semi")
+    sketches = involved.select("text_hash", _least(shingles).alias("sketch")).dropDuplicates(["text_hash"])
+    sketches = stored(sketches, "sketches")
+    compared = meetings.select("text_hash", "first_text").where("text_hash <> first_text").distinct()
+    compared = compared.join(sketches, "text_hash").join(sketches.toDF("first_text", "first_sketch"), "first_text")
+    either = _least(F.concat("sketch", "first_sketch"))
+    both = F.array_intersect(either, F.array_intersect("sketch", "first_sketch"))
+    return compared.where(F.size(both) >= _NEAR_COPY * F.greatest(F.size(either), F.lit(1)))
+
+
+def _least(hashes: Column) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_SIZE)
+
+
+def _is_supported(n_docs: Column, policy: Policy) -> Column:
+    """Whether an entity and a form share too many different texts to have met by chance.
 
     The first meeting only makes them a pair. The chance of the further ones is a hypergeometric tail, taken at its
     union bound, which is exact for an exclusive pair. Bonferroni's correction counts the entity's terms that could
@@ -129,12 +202,9 @@ def _supported(together: DataFrame, n_docs: Column, policy: Policy) -> DataFrame
     def once_more(chance: Column, met: Column) -> Column:
         return chance * (with_entity - met) / (met + 1) * (with_form - met) / (n_others - met)
 
-    is_stem = F.col("form").endswith("*")
-    tested = together.groupBy("entity").agg(F.count_if(~is_stem & (with_form > 0)).alias("n_tested"))
-    chance = F.aggregate(indices(further), F.lit(1.0), once_more) * F.when(is_stem, 1).otherwise(F.col("n_tested"))
+    chance = F.aggregate(indices(further), F.lit(1.0), once_more) * F.expr("IF(n_terms = 0, 1, n_tested)")
     sure = F.col("shared_texts") >= policy.sure_support
-    candidates = together.where(sure | (further > 0)).join(splittable(tested), "entity")
-    return candidates.where(sure | (chance <= policy.significance))
+    return F.when(sure, True).when(further > 0, chance <= policy.significance).otherwise(False)
 
 
 def _stem(term: Column) -> Column:
@@ -148,13 +218,15 @@ def _forms(text: Column) -> Column:
 
 
 def _entities(policy: Policy) -> Column:
-    """A hash of each distinct identifier in `text`."""
+    """A hash of each distinct identifier in `text`, and of each of their `SHARED_PARTS`."""
 
-    def entity(span: Column) -> Column:
-        value = F.when(span["kind"].isin("card", "phone"), digits(span["value"])).otherwise(F.lower(span["value"]))
-        return F.xxhash64(span["kind"], value)
+    def entities(span: Column) -> Column:
+        kind = span["kind"]
+        value = F.when(kind.isin("card", "phone"), digits(span["value"])).otherwise(F.lower(span["value"]))
+        parts = (F.when(kind == name, F.regexp_extract(value, pattern, 0)) for name, pattern in SHARED_PARTS.items())
+        return F.array(F.xxhash64(kind, value), F.xxhash64(kind, F.coalesce(*parts, value)))
 
-    return F.array_distinct(F.transform(identifiers(F.col("text"), policy.kinds), entity))
+    return F.array_distinct(F.flatten(F.transform(identifiers(F.col("text"), policy.kinds), entities)))
 
 
 def _spans(policy: Policy) -> Column:
@@ -162,13 +234,13 @@ def _spans(policy: Policy) -> Column:
 
     def with_replacement(span: Column) -> Column:
         value = span["value"]
-        safe_stem = (F.length(value) > STEM_LETTERS) & ~F.array_contains(revealing, _stem(F.lower(value)))
+        safe_stem = (F.length(value) > STEM_LETTERS) & ~in_sorted(revealing, _stem(F.lower(value)))
         placeholder = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
         replacement = F.when(span["kind"] != "term", placeholder).when(safe_stem, _stem(value)).otherwise(REMOVED)
         return span.withField("replacement", replacement).dropFields("value")
 
     def with_terms(found: Column) -> Column:
-        terms = F.filter(matches(text, TERM, "term"), lambda span: F.array_contains(revealing, F.lower(span["value"])))
+        terms = F.filter(matches(text, TERM, "term"), lambda span: in_sorted(revealing, F.lower(span["value"])))
         return F.when(revealing.isNotNull(), F.concat(found, _outside(terms, found))).otherwise(found)
 
     return F.transform(bind(identifiers(text, policy.kinds), with_terms), with_replacement)

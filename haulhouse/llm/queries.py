@@ -128,7 +128,7 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each language's 2,000 strongest phrases, which occur `a` times in `n` words, and their parts `l` and `r` times."""
+    """Each language's 2,000 strongest phrases: each occurs `a` times in `n` words, and its parts `l` and `r`."""
     phrases = mine_phrases(read_table(spark, sf_dir, "documents")).where(F.col("rank") <= TOP_PHRASES)
     counts = "count AS a", "left_count AS l", "right_count AS r", "total_words AS n"
     return phrases.selectExpr("lang", "rank", "phrase", *counts, "score")

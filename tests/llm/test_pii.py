@@ -6,11 +6,11 @@ import re
 from collections import Counter
 from random import Random
 
-from haulhouse.llm import queries
+from haulhouse.llm import pii, queries
 from haulhouse.llm.pii import Policy, find_personal_data, sanitise
 from tests.compare import bag, listed
-from tests.llm import naive
-from tests.llm.corpora import frame, prose, with_odd_rows, write_corpus
+from tests.llm import naive, naive_disclosure
+from tests.llm.corpora import altered, frame, prose, with_odd_rows, write_corpus
 
 AWKWARD = [
     "😀 é a@b.co, x@y.z_w@v.uk a@b.c@d.e a@b a@b..c -@-.-",
@@ -86,6 +86,45 @@ def test_two_shared_texts_count_unless_chance_explains_them(spark):
     assert [text for _, text in cleaned[2:]] == [re.sub(r"10\.0\.0\.\d", "[IP]", text) for text in others]
 
 
+def test_terms_are_those_that_judging_every_pair_marks(spark, monkeypatch):
+    monkeypatch.setattr(pii, "TILE", 2)
+    random, texts = Random(2), []
+    people = [(f"{who}@{{}}.example", f"10.{n // 2}.0.{n}", who * 2, f"77{n:02}") for n, who in enumerate("bcdfgklm")]
+    for _ in range(400):
+        details = [detail for person in random.sample(people, random.choice([0] * 9 + [1, 3])) for detail in person]
+        told = [detail.format(random.randrange(3)) for detail in details if random.random() < 0.6]
+        texts.append(" ".join([prose(random, 25), *told]))
+    texts += [altered(random, text, random.randint(0, 1)) for text in texts if "@" in text and random.random() < 0.4]
+    rows = with_odd_rows(texts)
+    docs = frame(spark, rows)
+    expected = naive_disclosure.term_spans(rows, dict(docs.selectExpr("text", "xxhash64(text)").collect()))
+    found = find_personal_data(docs).selectExpr("doc_id", "inline(spans)").where("kind = 'term'").drop("kind")
+    assert bag(found) == expected and len(expected) > 50
+
+
+def test_near_copies_are_one_meeting_but_a_badge_number_and_a_mailbox_name_reveal(spark):
+    random = Random(3)
+    note = " ".join(f"rare{letter}{other}" for letter in "abcdefgh" for other in "abcdefgh")
+    notes = [f"{note} on day {day} press@example.com" for day in range(3)]
+    badges = [f"{number} badge 48213 ann@{host}.example" for number, host in enumerate("uvwxy")]
+    background = [f"badge on day {prose(random, 5)}" for _ in range(200)]
+    cleaned = listed(sanitise(frame(spark, list(enumerate([*notes, *badges, *background])))), "doc_id", "text")
+    assert [text for _, text in cleaned[:3]] == [f"{note} on day {day} [EMAIL]" for day in range(3)]
+    assert [text for _, text in cleaned[3:8]] == [f"{number} badge [REDACTED] [EMAIL]" for number in range(5)]
+
+
+def test_long_logs_of_the_same_people_make_few_pairs(spark, monkeypatch):
+    def counting(*tables, pairs_of=pii._pairs):
+        n_pairs.append(pairs_of(*tables).count())
+        return pairs_of(*tables)
+
+    n_pairs, lines = [], [f"10.1.{n // 250}.{n % 250} u{n:05}" for n in range(20_000)]
+    logs = ["\n".join(Random(seed).sample(lines, len(lines))) for seed in range(3)]
+    monkeypatch.setattr(pii, "_pairs", counting)
+    cleaned = listed(sanitise(frame(spark, list(enumerate([*logs, *["other"] * 50])))), "doc_id", "text")
+    assert {text for _, text in cleaned[:3]} == {"\n".join(["[IP] [REDACTED]"] * 20_000)} and n_pairs == [6]
+
+
 def test_overlaps_names_and_untouched_rows(spark):
     rows = [(1, "\ufeffa +4222222222222 b"), (1, "1.2.3.4@x.io\ufeff😀"), (None, "ADA L. and Adam"), (2, None), (3, "")]
     docs = frame(spark, [*rows, rows[0]])
