@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to clean texts, and to the places of their tokens in training sequences.
 
 The input folder holds the tables `documents`, `labels` and `benchmark`. Each stage takes all that the one before it
 kept. All but the last return the columns of `documents`.
@@ -16,31 +16,59 @@ from haulhouse.llm.pii import sanitise
 from haulhouse.llm.quality import drop_poor_documents
 from haulhouse.llm.queries import COUNTING_TOKENIZER
 from haulhouse.llm.tokenizer import tokenizer_file
-from haulhouse.sources.scratch import scratch_path
+from haulhouse.sources.files import Folder
+from haulhouse.sources.layer import Layer, UnfinishedTable
+from haulhouse.sources.schema import table
+from haulhouse.sources.scratch import scratch_scope
+
+INPUTS = ("documents", "labels", "benchmark")
+RESULTS = "stages"
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a base rule, or a cutoff that the labels prove safe."""
+    """Drop the documents that break a base rule, or a cutoff that the labels prove safe.
+
+    Null and empty texts go, a long one is measured whole, and a share equal to its cutoff passes. Every row is judged
+    by its own text, also under a null or repeated id, and a null language is a stratum of its own. Other columns pass
+    unchanged, and an empty table stays empty.
+    """
     return drop_poor_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that with the least id, null ids last.
+
+    Equal ids are told apart by a hash of their texts, and of repeated rows one stays. Null and empty texts link to
+    nothing, and a long one is compared whole. Other columns pass unchanged, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which benchmark passages make up a twentieth or more."""
+    """Drop the documents of which benchmark passages make up a twentieth or more; exactly that much is enough.
+
+    Null and empty texts stay, and a long one is searched whole. Every row is judged by its own text, also under a null
+    or repeated id. Other columns pass unchanged, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers, and the terms that reveal them."""
+    """Replace identifiers, and the terms that reveal them. A span that lies within another goes with it.
+
+    All rows stay, also those with a null or repeated id. Null and empty texts are left as they are, and a long one is
+    cleaned whole. `n_chars` follows a changed text, other columns pass unchanged, and an empty table stays empty.
+    """
     return sanitise(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token its place in a training sequence."""
+    """Give every token its place in a training sequence: a row for each piece of a document, under its `doc_id`.
+
+    A null or empty text is its end token alone, and one beyond the longest sequence is cut. Pieces of equal length go
+    in order of id, and rows with a null or repeated id are each placed. Other columns are ignored, and an empty table
+    gives no pieces.
+    """
     return pack_documents(docs, tokenizer_file(COUNTING_TOKENIZER))
 
 
@@ -56,14 +84,30 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all stages and return the last one's result.
 
-    Each result is written to `<output_dir>/<stage>`, which must not exist yet, and read back for the next stage. The
-    cleaned texts are those of `personal_data`. Without an `output_dir`, they go to the session's shared scratch folder.
+    Each result is written as Parquet below `output_dir`, or else in the session's shared scratch folder, and read back
+    for the next stage. A run that stopped continues after its last finished stage, unless an input has changed since.
     """
-    output_dir = output_dir or scratch_path(spark, "corpus")
+    layer = Layer(spark, output_dir, RESULTS)
+    inputs = {name: Folder(spark, f"{sf_dir}/{name}.parquet").stamp() for name in INPUTS}
+    if inputs != layer.marks.get("inputs"):
+        layer.publish(drop=layer.parts(), inputs=inputs)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = f"{output_dir}/{name}"
-        with passing_shuffles(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if not layer.parts(table(name)):
+            part = layer.new_part(table(name))
+            with scratch_scope(), passing_shuffles(spark):
+                stage(spark, docs, sf_dir).write.parquet(layer.location(part))
+            layer.publish([part])
+        docs = _read_result(layer, name)
     return docs
+
+
+def stage_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """What a finished stage returned. The cleaned texts are the result of `personal_data`."""
+    return _read_result(Layer(spark, output_dir, RESULTS), name)
+
+
+def _read_result(layer: Layer, name: str) -> DataFrame:
+    if not (parts := layer.parts(table(name))):
+        raise UnfinishedTable(f"{layer.folder.path} holds no finished {name} stage")
+    return layer.spark.read.parquet(layer.location(*parts))
