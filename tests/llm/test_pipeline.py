@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -33,16 +35,40 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tokenizer_path, t
     clean, original, item, other = (prose(random, 80) for _ in range(4))
     # The address is made up.
     texts = [clean, original, altered(random, original, 1), f"{prose(random, 60)} {item}", f"{other} ann@example.com"]
+    texts.append(long := prose(random, 40_000))
     folder = write_corpus(tmp_path / "in", with_odd_rows(texts), benchmark=[(1, item)], labels=[(100, 1), (None, None)])
     packed = corpus_pipeline.run(spark, folder, str(tmp_path / "out"))
 
-    stages = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [corpus_pipeline.stage_result(spark, tmp_path / "out", name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes for stage in stages)
-    assert [stage.count() for stage in stages] == [11, 4, 3, 3]
-    kept = [(-(2**63), original), (100, clean), (104, f"{other} [EMAIL]")]
+    assert [stage.count() for stage in stages] == [12, 5, 4, 4]
+    kept = [(-(2**63), original), (100, clean), (104, f"{other} [EMAIL]"), (105, long)]
     assert listed(stages[-1], "doc_id", "text") == kept
     tokenizer = Tokenizer.from_file(tokenizer_path(queries.COUNTING_TOKENIZER))
-    assert listed(packed, "doc_id", "n_tokens") == [(doc_id, len(tokenizer.encode(text)) + 1) for doc_id, text in kept]
+    placed = listed(packed.groupBy("doc_id").agg(F.sum("n_tokens"), F.count("*") > 1))
+    assert placed == [(doc_id, len(tokenizer.encode(text)) + 1, text is long) for doc_id, text in kept]
+
+
+def test_a_stopped_run_continues_after_its_last_stage_and_leaves_no_scratch_tables(spark, tmp_path, monkeypatch):
+    def stage(name: str):
+        def work(spark, docs, sf_dir):
+            calls.append(name)
+            copy = corpus.stored(docs, name)
+            scratch_files.extend(copy.inputFiles())
+            return copy.where(F.assert_true(F.lit(len(calls) != 2)).isNull())
+
+        return name, work
+
+    calls, scratch_files, folder = [], [], write_corpus(tmp_path / "in", [(1, "a")])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run(spark, folder, tmp_path)
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.stage_result(spark, tmp_path, "second")
+    assert listed(corpus_pipeline.run(spark, folder, tmp_path), "text") == [("a",)]
+    assert listed(corpus_pipeline.run(spark, write_corpus(tmp_path / "new", [(1, "b")]), tmp_path), "text") == [("b",)]
+    assert calls == ["first", "second", "second", "first", "second"]
+    assert not any(Path(file.removeprefix("file:")).exists() for file in scratch_files)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (None, "")]], ids=["no rows", "no text"])
@@ -52,7 +78,7 @@ def test_tables_with_nothing_to_read(spark, tokenizer_path, tmp_path, query, row
     assert len(result) == (0 if query is corpus_pipeline.run else len(rows))
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*QUERIES, queries.phrase_collocations], ids=lambda query: query.__name__)
 def test_no_step_pairs_all_rows_or_sorts_them_in_one_task(spark, tokenizer_path, tmp_path, monkeypatch, capsys, query):
     def explained(writer: DataFrameWriter, path: str, write=DataFrameWriter.parquet) -> None:
         writer._df.explain()
