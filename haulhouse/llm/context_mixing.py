@@ -2,7 +2,7 @@
 
 Each predictor looks up the counts of exactly the last few bytes and the bits of this byte so far. Their log-odds are
 added with one of several trained weight sets, which a gate picks by how familiar the context is. While a text is read,
-gradient steps go on adjusting those weights, and an adaptive map that refines the mixed log-odds.
+gradient steps go on adjusting each set by the bits that it mixed, and an adaptive map that refines the mixed log-odds.
 
 A *gram* is a byte with the bytes before it, as a little-endian integer whose top byte is the latest. All log-odds are
 those of the bit that really follows. That is legitimate since every stage is an odd function of them.
@@ -163,21 +163,21 @@ class Mixer:
         with self._recent.rows_of(grams.values, lambda new: self._weighed(new, rare)) as (table, rows):
             steps = np.insert(rows, np.repeat(grams.bounds[1:], fillings), _RecentGrams.BLANK).reshape(-1, _STEP)
             for team in np.array_split(longest_first, len(n_steps) // _TEAM + 1):
-                readers = _Readers(len(team), len(self.contexts))
+                readers = _Readers(len(team), len(self.weights), len(self.contexts))
                 for step in range(n_steps[team].max(initial=0)):
                     team = team[n_steps[team] > step]
                     nats[team] += readers.read(table.take(steps[first_steps[team] + step], axis=0))
         return nats / np.log(2) - 8 * fillings
 
     def _weighed(self, grams: np.ndarray, rare: Buckets | None) -> np.ndarray:
-        """The log-odds times the weights of each gram's gate, in ticks, as [gram, predictor and bit]."""
+        """For each gram, its log-odds times the weights of its gate, in ticks by predictor and bit, then the gate."""
         log_odds, gates = self.predict(grams, rare)
         ticks = (_TICKS * self.weights.mT).astype(np.float32).take(gates, axis=0) * log_odds.transpose(1, 0, 2)
-        return np.rint(ticks.clip(-127, 127)).reshape(len(grams), 8 * len(self.contexts))
+        return np.column_stack([np.rint(ticks.clip(-127, 127)).reshape(len(grams), 8 * len(self.contexts)), gates])
 
     @cached_property
     def _recent(self) -> _RecentGrams:
-        return _RecentGrams(8 * len(self.contexts))
+        return _RecentGrams(8 * len(self.contexts) + 1)
 
 
 def solve_weights(equations: np.ndarray, prior: np.ndarray) -> np.ndarray:
@@ -225,22 +225,27 @@ class _RecentGrams:
 
 
 class _Readers:
-    """What several texts, read side by side with the longest first, have learnt: factors on the weights, and a map."""
+    """What texts, read side by side with the longest first, have learnt: factors on each gate's weights, and a map."""
 
-    def __init__(self, count: int, n_predictors: int) -> None:
+    def __init__(self, count: int, n_gates: int, n_predictors: int) -> None:
         # Multiplying by this adds up the predictors of each bit.
         self._per_bit = np.tile(np.eye(8, dtype=np.float32), (n_predictors, 1)) / _TICKS
-        self._factors = np.tile(self._per_bit, (count, 1, 1))
+        self._choices = np.eye(n_gates, dtype=np.float32)
+        self._factors = np.ones((count, n_gates, 8 * n_predictors), np.float32)
         self._slopes = np.tile((_KNOTS.T == _MAX_LOG_ODDS).astype(np.float32), (count, 1, 1))
 
     def read(self, ticks: np.ndarray) -> np.ndarray:
-        """Code one step, given as [text, byte, predictor and bit], then learn from it. Returns each text's nats."""
-        count, inputs = len(ticks), ticks.astype(np.float32)
-        factors, slopes = self._factors[:count], self._slopes[:count]
-        ramps = np.maximum(np.minimum((inputs @ factors).reshape(count, 1, -1), _KNOTS), -_KNOTS)
+        """Code one step, given as [text, byte, ticks and gate], then learn from it. Returns each text's nats."""
+        count, inputs = len(ticks), ticks[..., :-1].astype(np.float32)
+        factors, slopes, gates = self._factors[:count], self._slopes[:count], self._choices.take(ticks[..., -1], axis=0)
+        weighed = gates @ factors
+        weighed *= inputs
+        ramps = np.maximum(np.minimum((weighed @ self._per_bit).reshape(count, 1, -1), _KNOTS), -_KNOTS)
         surprises = 1 + np.exp(-slopes @ ramps)
         errors = 1 - 1 / surprises
 
-        factors += (inputs.mT @ errors.reshape(count, _STEP, 8)) * (self._per_bit * (_WEIGHT_RATE / _TICKS))
+        gradients = np.matmul(errors.reshape(count, _STEP, 8), _WEIGHT_RATE * self._per_bit.T, out=weighed)
+        gradients *= inputs
+        factors += gates.mT @ gradients
         slopes[:] = np.clip(slopes + _MAP_RATE * (errors @ ramps.mT), -2, 2)
         return np.log(surprises).sum(axis=(1, 2))

@@ -36,13 +36,13 @@ def code_length(text: bytes, training: Sequence[bytes], orders: Sequence[int], w
                 chance = (right + 1.5 * chance) / (right + wrong + 1.5)
                 log_odds = clamp(math.log(max(chance, 1e-12) / max(1 - chance, 1e-12)), 12)
                 inputs.append(round(clamp(10 * weight * log_odds, 127)) / 10)
-            mixed = sum(factors[bit, predictor] * value for predictor, value in enumerate(inputs))
+            mixed = sum(factors[gate, bit, predictor] * value for predictor, value in enumerate(inputs))
             probability = 1 / (1 + math.exp(-sum(slopes[knot] * clamp(mixed, knot) for knot in KNOTS)))
             nats -= math.log(probability)
-            lessons.update({(bit, predictor): (1 - probability) * value for predictor, value in enumerate(inputs)})
+            lessons.update({(gate, bit, n): (1 - probability) * value for n, value in enumerate(inputs)})
             lessons.update({knot: (1 - probability) * clamp(mixed, knot) for knot in KNOTS})
         if (place - 6) % 128 == 0:
-            factors = {key: factor + 0.01 * lessons[key] for key, factor in factors.items()}
+            factors |= {key: factor + 0.01 * lessons[key] for key, factor in factors.items()}
             slopes = {knot: clamp(slope + 0.0005 * lessons[knot], 2) for knot, slope in slopes.items()}
             lessons.clear()
     return nats / math.log(2)
