@@ -39,6 +39,21 @@ def test_groups_do_not_depend_on_the_boundary(spark, monkeypatch, boundary):
     assert bag(found) == Counter(naive.near_duplicate_groups(rows))
 
 
+def test_the_cost_model_gives_crowded_small_sets_to_subsets_and_large_ones_to_scans(spark, monkeypatch):
+    def recording(histogram):
+        boundaries.append(cheapest_boundary(histogram))
+        return boundaries[-1]
+
+    random, boundaries = Random(8), []
+    small = [" ".join(random.sample("abcdefghijklmnopqrstuvwxyz", 7)) for _ in range(1500)]
+    rows = list(enumerate([*small, numbered("w", 0, 200), numbered("w", 5, 205)]))
+    monkeypatch.setattr(set_join, "cheapest_boundary", recording)
+    expected = naive.near_duplicate_groups(rows, n_words=1)
+    assert bag(group_near_duplicates(frame(spark, rows), shingle_words=1)) == Counter(expected)
+    # The prefixes of the small sets have three elements, and those of the two large ones more than forty.
+    assert boundaries == [3] and expected[-1][2] == 1500 and sum(row[0] != row[2] for row in expected) > 100
+
+
 @pytest.mark.parametrize("n_words, percent", [(1, 60), (3, 100)])
 def test_other_shingles_and_thresholds_on_a_tiny_vocabulary(spark, n_words, percent):
     random = Random(5)
