@@ -89,7 +89,10 @@ def count_ngrams(docs: DataFrame, max_words: int, min_count: int, limits: SortLi
             so_far = [merged(so_far + block)]
         yield from prefix_counts(*so_far, min_count)
 
-    partial_counts = runs.groupBy("first").applyInArrow(count_range, "gram binary, count long")
+    # The ranges weigh alike, so they are dealt in turn. Hashing their numbers would heap them on some tasks.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = runs.withColumn("range", F.col("first").cast("int")).repartitionById(partitions, "range")
+    partial_counts = runs.groupBy("range").applyInArrow(count_range, "gram binary, count long")
     totals = partial_counts.groupBy("gram").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
     grams = totals.selectExpr("split(string(gram), ' ') AS parts", "count").selectExpr(
         "string(unhex(substr(parts[0], 2))) AS lang", "slice(parts, 2, size(parts) - 2) AS words", "count"
