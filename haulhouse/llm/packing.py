@@ -17,27 +17,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.llm.corpus import stored
-from haulhouse.llm.token_counts import count_tokens
+from haulhouse.llm.corpus import keyed, stored
+from haulhouse.llm.token_counts import token_count
 
 # What a sequence of each length costs, in tokens: a fixed overhead, its length, and attention's square of that.
 SEQUENCE_COSTS = {length: 128 + length + length**2 / 32768 for length in (512, 1024, 2048, 4096, 8192)}
 
-_PLACED = "doc_id long, token_start long, n_tokens long, bin_id long, capacity long, bin_offset long"
-
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, costs: Mapping[int, float] = SEQUENCE_COSTS) -> DataFrame:
-    """`pack_sequences` for the tokens of each text and one that ends it, so a null or empty text takes one place."""
-    counts = count_tokens(docs, tokenizer_path)
-    return pack_sequences(counts.withColumn("n_tokens", F.col("n_tokens") + 1), costs)
+    """`pack_sequences` for the tokens of each text and one that ends it, so a null or empty text takes one place.
+
+    Each piece also has the `row_hash` of `corpus.keyed`, which finds its text where ids are null or repeated.
+    """
+    n_tokens = token_count(docs.sparkSession, tokenizer_path) + 1
+    return pack_sequences(keyed(docs).withColumn("n_tokens", n_tokens), costs, ids=("doc_id", "row_hash"))
 
 
 def pack_sequences(
-    lengths: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS, pieces_per_group: int = 8192
+    lengths: DataFrame,
+    costs: Mapping[int, float] = SEQUENCE_COSTS,
+    pieces_per_group: int = 8192,
+    ids: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Place every token of (`doc_id`, `n_tokens`) rows in a bin whose capacity is one of the keys of `costs`.
+    """Place every token of rows with integer `ids` and `n_tokens` in a bin whose capacity is a key of `costs`.
 
-    Returns a row for each piece: `doc_id`, its `token_start` in the document and `n_tokens`, then `bin_id`, the bin's
+    Returns a row for each piece: its `ids`, `token_start` in the document and `n_tokens`, then `bin_id`, the bin's
     `capacity` and the piece's `bin_offset`. Only a document longer than the largest capacity is cut, into pieces of
     that length and a rest. Pieces are dealt by hash into groups of about `pieces_per_group`, each a fair sample of all
     lengths, which are packed side by side. The result does not depend on the order or partitioning of the rows.
@@ -48,25 +52,27 @@ def pack_sequences(
     if not costs or min(costs) < 1:
         raise ValueError("At least one capacity is needed, and all must be positive.")
     costs, longest = dict(costs), max(costs)
-    sized = lengths.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long").alias("length"))
+    sized = lengths.select(*(F.col(name).cast("long") for name in ids), F.col("n_tokens").cast("long").alias("length"))
     # Numbering the copies of a repeated row lets them go to different groups.
-    counted = stored(sized.where("length > 0").groupBy("doc_id", "length").agg(F.count("*").alias("copies")), "lengths")
+    counted = stored(sized.where("length > 0").groupBy(*ids, "length").agg(F.count("*").alias("copies")), "lengths")
     n_pieces = counted.agg(F.sum(F.col("copies") * F.ceil(F.col("length") / longest))).first()[0] or 1
-    group = F.pmod(F.xxhash64("doc_id", "length", "copy", "token_start"), F.lit(math.ceil(n_pieces / pieces_per_group)))
+    group = F.pmod(F.xxhash64(*ids, "length", "copy", "token_start"), F.lit(math.ceil(n_pieces / pieces_per_group)))
+    piece = [*ids, "token_start", "n_tokens"]
     pieces = (
         _each_copy(counted, pieces_per_group)
         .withColumn("token_start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(longest))))
         .withColumn("n_tokens", F.least(F.col("length") - F.col("token_start"), F.lit(longest)))
-        .select(group.alias("group"), "doc_id", "token_start", "n_tokens")
+        .select(group.alias("group"), *piece)
     )
 
     def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("token_start", "ascending")])
+        rows = rows.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in piece[:-1])])
         bins, offsets, capacities = map(np.array, best_fit(rows["n_tokens"].to_pylist(), costs))
         places = {"bin_id": rows["group"][0].as_py() << 32 | bins, "capacity": capacities[bins], "bin_offset": offsets}
-        return pa.table({name: rows[name] for name in ("doc_id", "token_start", "n_tokens")} | places)
+        return pa.table({name: rows[name] for name in piece} | places)
 
-    return pieces.groupBy("group").applyInArrow(pack, _PLACED)
+    placed = ", ".join(f"{name} long" for name in (*piece, "bin_id", "capacity", "bin_offset"))
+    return pieces.groupBy("group").applyInArrow(pack, placed)
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.llm.batches import balanced_slices, byte_lengths
@@ -19,7 +19,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = TEXT_B
     A null or empty text has no bytes and no tokens. Rows with a null or repeated id are counted like any other,
     further columns are ignored, and an empty table gives an empty result.
     """
-    encoder = share(docs.sparkSession, Encoder(tokenizer_path))
+    n_bytes, n_tokens = F.octet_length("text").cast("long"), token_count(docs.sparkSession, tokenizer_path, batch_bytes)
+    return keyed(docs).select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
+
+
+def token_count(spark: SparkSession, tokenizer_path: str, batch_bytes: int = TEXT_BYTES) -> Column:
+    """The number of tokens in a `text` that is not null."""
+    encoder = share(spark, Encoder(tokenizer_path))
 
     @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
@@ -29,6 +35,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = TEXT_B
         return pa.array(counts)
 
     # Spark would otherwise encode once more for each filter on the count.
-    once = n_tokens.asNondeterministic()
-    n_bytes = F.octet_length("text").cast("long")
-    return keyed(docs).select("doc_id", n_bytes.alias("n_bytes"), once("text").alias("n_tokens"))
+    return n_tokens.asNondeterministic()("text")

@@ -7,9 +7,13 @@ from itertools import accumulate, groupby
 from random import Random
 
 import pytest
+from tokenizers import Tokenizer
 
+from haulhouse.llm import queries
+from haulhouse.llm.corpus import keyed, read_table
 from haulhouse.llm.packing import SEQUENCE_COSTS, best_fit, pack_sequences
 from tests.compare import bag, listed
+from tests.llm.corpora import prose, with_odd_rows, write_corpus
 
 LENGTHS = "doc_id long, n_tokens long"
 
@@ -49,6 +53,26 @@ def test_every_token_is_placed_once_with_little_waste_however_rows_are_partition
     assert bag(pack_sequences(lengths.repartition(5), pieces_per_group=1000)) == bag(placed)
 
 
+def test_documents_are_placed_as_a_search_through_all_bins_places_their_texts(spark, tokenizer_path, tmp_path):
+    random, tokenizer = Random(3), Tokenizer.from_file(tokenizer_path(queries.COUNTING_TOKENIZER))
+    folder = write_corpus(tmp_path, with_odd_rows(prose(random, size) for size in [*range(5, 1500, 37), 7000]))
+    pieces, bins = [], []
+    for row in keyed(read_table(spark, folder, "documents")).collect():
+        size = len(tokenizer.encode(row.text, add_special_tokens=False)) + 1
+        pieces += [(row.doc_id, row.row_hash, start, min(size - start, 8192)) for start in range(0, size, 8192)]
+    for piece in sorted(pieces, key=lambda piece: (-piece[3], piece[0] is None, piece[0] or 0, *piece[1:])):
+        if not any(room >= piece[3] for room, _ in bins):
+            bins.append([min((cost / size, size) for size, cost in SEQUENCE_COSTS.items() if size >= piece[3])[1], []])
+        tightest = min((open_bin for open_bin in bins if open_bin[0] >= piece[3]), key=lambda open_bin: open_bin[0])
+        tightest[:] = tightest[0] - piece[3], [*tightest[1], piece]
+    expected = Counter()
+    for number, (_, held) in enumerate(bins):
+        *offsets, load = accumulate((piece[3] for piece in held), initial=0)
+        capacity = min(size for size in SEQUENCE_COSTS if size >= load)
+        expected.update((*piece, number, capacity, offset) for piece, offset in zip(held, offsets))
+    assert bag(queries.sequence_packing(spark, folder)) == expected
+
+
 def test_capacities_are_needed(spark):
     with pytest.raises(ValueError, match="capacity"):
         pack_sequences(spark.createDataFrame([], LENGTHS), costs={})
