@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.operators.constraints import REASON, flag_broken_fields
 from haulhouse.operators.numbering import with_row_numbers, with_unique_ids
-from haulhouse.plans.loading import Load, audit_report, begin_run, failed_load, load_statuses, names_of, run_loads
+from haulhouse.plans.loading import (
+    Load,
+    audit_report,
+    begin_run,
+    failed_load,
+    finished_loads,
+    load_statuses,
+    names_of,
+    run_loads,
+)
 from haulhouse.plans.normalize.loads import LOADS, Inputs
 from haulhouse.sources.fleet import Fleet, Source
 from haulhouse.sources.layer import Layer, WarehouseDir
@@ -56,6 +65,12 @@ def normalize(
     return layer
 
 
+def is_normalized(fleet: Fleet, layer: Layer, **options: bool) -> bool:
+    """Whether the layer holds all the tables that this export would give with these options."""
+    same_run = layer.marks.get("options") == options and layer.marks["inputs"] == {MASTER.name: fleet.stamp(MASTER)}
+    return same_run and finished_loads(layer).issuperset(names_of(LOADS))
+
+
 def _with_ids(rows: DataFrame, table: Table, gapless: bool) -> DataFrame:
     """Staff numbers and task codes are kept as ids; the other tables get generated ones."""
     if table.id_column in rows.columns:

@@ -39,6 +39,21 @@ def test_build_then_query(spark, haulhouse, tmp_path):
     assert "-590.00" in haulhouse("run", "report_truck_profit_corrected", "--normalized", warehouse)[1]
     assert haulhouse("leftovers", "--warehouse", warehouse) == (0, "")
 
+    def replaced_by_a_refresh(fuel_price: int) -> set[str]:
+        options = "--data", data, "--warehouse", warehouse, "--fuel-price", fuel_price, "--if-changed"
+        assert haulhouse("run", "refresh_warehouse", *options)[0] == 0
+        return {path.split("/")[-3] for path in haulhouse("leftovers", "--warehouse", warehouse)[1].split()}
+
+    assert (replaced_by_a_refresh(0), replaced_by_a_refresh(1)) == (set(), {"star"})
+
+
+def test_one_job_stores_tables_in_a_catalog_and_the_next_reads_them(haulhouse, odd_tables, tmp_path):
+    haulhouse("run", "colocate_tables", "--data", odd_tables, "--warehouse", tmp_path, "--database", "cli")
+    status, output = haulhouse("run", "period_accounts", "--catalog", "cli", "--periods", "year = 2021")
+    assert status == 0 and {line[1:5] for line in output.splitlines() if line.startswith("|")} == {"year", "2021"}
+    status, output = haulhouse("run", "trip_margin", "--merged", tmp_path)
+    assert status == 1 and "holds no trips table" in output
+
 
 def test_a_strict_failure_is_an_error_and_shows_in_the_audit(haulhouse, tmp_path):
     data, warehouse = write_tables(tmp_path / "in", fleet_master=[trip_line(plate=None)]), tmp_path / "warehouse"
