@@ -127,13 +127,17 @@ class KeyedTable:
 
     def _bucket(self, bounds: list[int]) -> Column:
         """The greatest of the ascending `bounds` that is not above the row's address, by binary search."""
-        listed = F.expr(f"array({', '.join(f'{bound}L' for bound in bounds)})")
+        # One text is parsed far faster than an array of constants, and Spark turns it into the array only once.
+        listed = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
         steps = F.lit([2**power for power in reversed(range(len(bounds).bit_length()))])
 
-        def advance(place: Column, step: Column) -> Column:
-            return F.when(F.get(listed, place + step) <= self._address, place + step).otherwise(place)
+        def search(address: Column) -> Column:
+            def advance(place: Column, step: Column) -> Column:
+                return F.when(F.get(listed, place + step) <= address, place + step).otherwise(place)
 
-        return F.get(listed, F.aggregate(steps, F.lit(0), advance))
+            return F.get(listed, F.aggregate(steps, F.lit(0), advance))
+
+        return F.transform(F.array(self._address), search)[0]
 
     def _stage(self, rows: DataFrame, bounds: list[int]) -> list[Part]:
         return self.layer.stage_by(self.table, rows, self._bucket(bounds), gather=True)

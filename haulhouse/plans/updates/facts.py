@@ -82,7 +82,7 @@ def _with_trips(fleet: Fleet, chosen_id: Column) -> Fleet:
 
 
 def _trip_cells(fleet: Fleet, rates: Rates) -> DataFrame:
-    cells = corrected.trip_totals(fleet, TRIP_TOTALS.key, rates).join(fleet.trucks, "truck_id", "left_semi")
+    cells = corrected.trip_totals(fleet, TRIP_TOTALS.key, rates).join(fleet.trucks.select("truck_id"), "truck_id")
     return TRIP_TOTALS.conform(cells)
 
 
