@@ -4,7 +4,8 @@ One index over the corpus would fit no task. The corpus is therefore split by co
 of a window meet under one anchor, so an index over a shard of anchors answers for the whole corpus.
 
 1. Segments whose anchor occurs once hold no repeat, and their bytes are never moved.
-2. Equal segments are repeats as a whole. One stays as a *witness*, which belongs to no document.
+2. Equal segments are repeats as a whole. One stays as a *witness*, which belongs to no document. They are found within
+   each block of text first, and across blocks by a join, in which Spark can split even the most common passage.
 3. An anchor with too many different segments is split by cutting those again, more finely.
 4. Each shard is indexed, its matching statistics are streamed, and the long matches are marked.
 
@@ -32,7 +33,7 @@ from haulhouse.llm.batches import (
     run_starts,
     text_bytes,
 )
-from haulhouse.llm.corpus import KEY, KEY_SCHEMA, keyed, stored
+from haulhouse.llm.corpus import KEY, KEY_SCHEMA, findings, keyed, stored
 from haulhouse.llm.run_index import build_index, terminated
 from haulhouse.llm.segments import Segments, cut_segments
 from haulhouse.operators.skew import splittable
@@ -42,6 +43,8 @@ from haulhouse.sources.scratch import release
 _COLLAPSE_BYTES = 4 << 20
 # A shard takes whole anchors until it has about this many bytes.
 _SHARD_BYTES = 1 << 17
+# Up to so many blocks may each send their copy of a segment to its anchor's shard.
+MAX_COPIES = 8
 
 _PLACE = f"{KEY_SCHEMA}, start long, end long, anchor long"
 # A row without a key is a witness, and one without a segment is a passage that is known to repeat.
@@ -57,8 +60,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_per_anchor: int =
     document or another. All occurrences go, overlapping ones too, so a cut may fall inside a character. Spans are
     maximal and in order. `max_per_anchor` bounds a task's memory and has no effect on the result.
 
-    A null or empty text has no bytes. Rows with a null or repeated id are documents like any other, so a repeated row
-    repeats its whole text. Further columns are ignored, and an empty table gives an empty result.
+    A null or empty text has no bytes, and a long one is searched whole. Rows with a null or repeated id are documents
+    like any other, so a repeated row repeats its whole text. Further columns are ignored, and an empty table gives an
+    empty result.
     """
     if min_bytes < 1:
         raise ValueError("A repeat needs at least one byte.")
@@ -82,6 +86,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_per_anchor: int =
         segments = stored(segments.join(crowded, "anchor", "left_semi").mapInArrow(recut, _SEGMENT), "segments")
         copies.append(segments)
     segments = reduce(DataFrame.unionByName, settled, segments)
+    segments, lists = _without_common_copies(segments)
+    copies += lists
 
     shards = segments.where(F.isnotnull("segment")).repartition("anchor").sortWithinPartitions("anchor")
     marked = shards.mapInArrow(partial(_mark, window=min_bytes), _SEGMENT).union(segments.where(F.isnull("segment")))
@@ -91,6 +97,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_per_anchor: int =
     return rows.join(spans, KEY, "left").mapInArrow(_cut_out, result)
 
 
+def _without_common_copies(segments: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Turn more than `MAX_COPIES` equal segments into known repeats and one witness. Also returns what this stored."""
+    hashed, alike = segments.withColumn("hash", F.xxhash64("anchor", "segment")), ["anchor", "segment"]
+    sizes = hashed.dropna(subset="segment").groupBy("hash").count()
+    suspects = findings(sizes.where(F.col("count") > MAX_COPIES), "suspects")
+    common, others = (hashed.join(suspects, "hash", how).drop("hash") for how in ("left_semi", "left_anti"))
+    counts = stored(common.groupBy(alike).count(), "common")
+    whole = {"start": F.lit(0), "end": F.length("segment")}
+    witnesses = counts.where("count > 1").select(alike).withColumns(whole)
+    counted = common.join(counts, alike).where("count = 1 OR row_hash IS NOT NULL")
+    places = counted.withColumns({name: F.when(F.col("count") == 1, F.col(name)) for name in alike}).drop("count")
+    return others.unionByName(places).unionByName(witnesses, allowMissingColumns=True), [counts]
+
+
 def _per_document(rows: DataFrame, *fields: str) -> DataFrame:
     return rows.groupBy(*KEY).agg(F.collect_set(F.struct(*fields)).alias("spans"))
 

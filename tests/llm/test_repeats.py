@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from haulhouse.llm import queries, segments
+from haulhouse.llm import queries, repeats, segments
 from haulhouse.llm.batches import text_bytes
 from haulhouse.llm.repeats import remove_repeats
 from haulhouse.llm.run_index import build_index, suffix_array, terminated
@@ -72,6 +73,22 @@ def test_removed_spans_however_finely_anchors_are_split(spark, length, max_per_a
     assert Counter(results) == Counter(naive.without_repeats(rows, length))
 
 
+def test_a_passage_in_every_block_reaches_its_shard_once(spark, monkeypatch):
+    def recording(segments, thin_out=repeats._without_common_copies):
+        thinned, lists = thin_out(segments)
+        loads.extend(count for _, count in thinned.dropna(subset="segment").groupBy("anchor").count().collect())
+        return thinned, lists
+
+    random, loads = Random(14), []
+    once, twice = prose(random, 100), prose(random, 100)
+    texts = [*[once, twice, twice] * 24, f"{prose(random, 30)} {once[100:400]}"]
+    docs = spark.range(len(texts)).select(F.col("id").alias("doc_id"), F.lit(texts)[F.col("id")].alias("text"))
+    monkeypatch.setattr(repeats, "_without_common_copies", recording)
+    found = remove_repeats(docs.repartitionById(25, F.expr("int(doc_id / 3)"))).collect()
+    results = [(row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found]
+    assert sorted(results) == naive.without_repeats(list(enumerate(texts)), 200) and max(loads) <= 2
+
+
 def test_sample_and_very_long_documents(spark, tmp_path, sample_texts):
     long = prose(Random(13), 90_000)
     rows = list(enumerate([*sample_texts, long + long[:5000]]))
