@@ -32,8 +32,9 @@ from haulhouse.sources.scratch import release
 LIGHT_LIST = 16
 # A list is scanned in tiles of about this many entries, which may go to different tasks.
 TILE = 1024
-# A subset is written, and shuffled and sorted several times. An entry of a list is only passed in memory.
-SUBSET_COST = 50
+# A subset is written, and shuffled and sorted several times, while most entries of a list are only passed in memory.
+# On 60,000 sets in lists of about 50, the one took 8.7 microseconds of processor time and the other 0.49.
+SUBSET_COST = 18
 
 
 def similar_components(sets: DataFrame, min_percent: int, boundary: int | None = None) -> DataFrame:
