@@ -29,6 +29,7 @@ MIN_BUCKETS = 16
 
 _LOWEST_ADDRESS = -(2**63)
 _SAMPLES_PER_BUCKET = 16
+_NAME_PREFIX = "from "
 
 
 class KeyedTable:
@@ -93,6 +94,8 @@ class KeyedTable:
 
     def _apply(self, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Change:
         """The changed rows are written first. That fixes any generated ids, and tells which buckets to rewrite."""
+        if set(self.table.key).difference(self.key).intersection(incoming.columns):
+            raise ValueError(f"The primary key of {self.table.name} cannot be updated.")
         given = replace(self.table, fields=tuple(f for f in self.table.fields if f.name in incoming.columns))
         rows = given.conform(incoming).groupBy(self.key).agg(F.max(F.struct(*given.columns)).alias("greatest"))
         arrived = materialize(rows.select("greatest.*"), "arrived")
@@ -140,13 +143,16 @@ class KeyedTable:
         return F.transform(F.array(self._address), search)[0]
 
     def _stage(self, rows: DataFrame, bounds: list[int]) -> list[Part]:
-        return self.layer.stage_by(self.table, rows, self._bucket(bounds), gather=True)
+        parts = self.layer.stage_by(self.table, rows, self._bucket(bounds), gather=True)
+        return [part._replace(name=_NAME_PREFIX + part.name) for part in parts]
 
 
 def _bounds(buckets: list[Part]) -> list[int]:
-    return sorted({_LOWEST_ADDRESS, *(int(bucket.name) for bucket in buckets)})
+    if not all(bucket.name.startswith(_NAME_PREFIX) for bucket in buckets):
+        raise ValueError(f"{buckets[0].table} is not stored in buckets, so it has to be loaded first.")
+    return sorted({_LOWEST_ADDRESS, *(int(bucket.name.removeprefix(_NAME_PREFIX)) for bucket in buckets)})
 
 
 def _beginning_at(addresses: Iterable[int], buckets: list[Part]) -> list[Part]:
-    names = set(map(str, addresses))
+    names = {f"{_NAME_PREFIX}{address}" for address in addresses}
     return [bucket for bucket in buckets if bucket.name in names]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from haulhouse.crosscheck import plain_sql
@@ -80,6 +81,15 @@ def test_buckets_split_as_keys_arrive_and_recent_keys_leave_the_old_ones_alone(s
     assert listed(counts.read().where("amount > 1")) == [(19, 3)]
 
 
+def test_what_would_store_a_row_twice_is_refused(spark, tmp_path):
+    layer, rows = Layer(spark, tmp_path, "layer"), literal_rows(spark, [(1, 1)], COUNTS.ddl)
+    with pytest.raises(ValueError, match="primary key of counts cannot be updated"):
+        KeyedTable(layer, COUNTS, key=["amount"]).update_from(rows)
+    layer.replace(COUNTS, rows)
+    with pytest.raises(ValueError, match="not stored in buckets"):
+        KeyedTable(layer, COUNTS).upsert(rows)
+
+
 def test_one_changed_employee_rewrites_one_bucket(spark, tmp_path):
     def buckets_after(rate: int) -> set:
         source = write_tables(tmp_path / "in", employees=[{}] * 100, fleet_master=[trip_line(driver=(1, 1990, rate))])
