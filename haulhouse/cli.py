@@ -180,7 +180,7 @@ def _layers(spark: SparkSession, warehouse_dir: str) -> dict[str, Layer]:
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """show each layer's progress, finished loads and last failure"""
     for name, layer in _layers(spark, arguments.warehouse).items():
-        marks = _given(**layer.marks | {"loads": None})
+        marks = _given(**layer.marks | {"loads": None, "served": None})
         print(name, *(f"{mark}={value}" for mark, value in marks.items()), sep="\n  ")
         if loads := finished_loads(layer):
             audit_report(layer).show(len(loads), truncate=False)

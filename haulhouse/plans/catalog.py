@@ -71,11 +71,12 @@ def publish_warehouse(
     Returns each of the 21 tables and six views with its `kind`, `row_count` and, where it has one, `control_total`.
     """
     fleet, target = Fleet.open(spark, source), Database.for_job(spark, database, is_trial=not warehouse_dir)
-    star = store_star(fleet, Layer(spark, warehouse_dir, PUBLISHED_STAR), rates).layer
-    tables = store_colocated(fleet, Layer(spark, warehouse_dir, PUBLISHED_TABLES), target, by_period=False)
+    copies, star = Layer(spark, warehouse_dir, PUBLISHED_TABLES), Layer(spark, warehouse_dir, PUBLISHED_STAR)
+    store_star(fleet, star, rates)
+    tables = store_colocated(fleet, copies, target, by_period=False)
     for load in BOOKED_STAR:
         tables.append(Stored(load.table, star.location(*star.parts(load.table)), Layout(load.partition_by)))
-    target.register(tables)
+    target.register(tables, copies, star)
     names = {declared.name: target.qualified(declared.name) for declared in VIEWED_TABLES}
     for name in REPORTS:
         target.define_view(name, VIEWS[name].format(**names))
@@ -127,7 +128,7 @@ def publish_master_tables(
     scattered = [declared for declared in tables if len(loads.parts(declared)) != 1]
     copies.publish(side_by_side(spark, copy, scattered), copies.parts())
     target.create(f"{copies.folder.uri()}/_database")
-    target.register([stored(declared) for declared in tables])
+    target.register([stored(declared) for declared in tables], loads, copies)
     return master_contents(target.as_client())
 
 
@@ -175,7 +176,7 @@ def publish_material_lookup(
     star = store_star(fleet, layer, only=[FACT_MAINTENANCE.name])
     layer.replace(MATERIAL_RANKING, view_of(star, MATERIAL_RANKING.name))
     target.create(f"{layer.folder.uri()}/_database")
-    target.register([Stored(MATERIAL_RANKING, layer.location(*layer.parts(MATERIAL_RANKING)))])
+    target.register([Stored(MATERIAL_RANKING, layer.location(*layer.parts(MATERIAL_RANKING)))], layer)
     target.define_function("nth_material", material_lookup(target.qualified(MATERIAL_RANKING.name)))
 
     [last_offset] = fleet.task_materials.agg(F.count_distinct("material_id")).first()

@@ -55,7 +55,8 @@ def colocate_tables(
     """
     target = Database.for_job(spark, database, is_trial=not warehouse_dir)
     layer = Layer(spark, warehouse_dir, COLOCATED)
-    target.register(store_colocated(Fleet.open(spark, source), layer, target, True, rows_per_bucket))
+    tables = store_colocated(Fleet.open(spark, source), layer, target, by_period=True, rows_per_bucket=rows_per_bucket)
+    target.register(tables, layer)
     return period_activity(Fleet.from_catalog(spark, target.name))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.text import sql_literal
+from haulhouse.sources.layer import Layer
 from haulhouse.sources.schema import Table
 
 DEFAULT_DATABASE = "haulhouse"
@@ -96,8 +97,8 @@ class Database:
         with self._spare_name() as name:
             writer.saveAsTable(name, "parquet", partitionBy=list(layout.partition_by) or None, path=location)
 
-    def register(self, tables: Sequence[Stored]) -> None:
-        """Give stored tables their names, in the place of the external tables that had them.
+    def register(self, tables: Sequence[Stored], *layers: Layer) -> None:
+        """Give tables that are stored in `layers` their names, in the place of the external tables that had them.
 
         Each is first entered, with all its partitions, under a spare name. Only when all are ready do the names change
         hands. So a reader never sees old and new partitions in one table, and a failure before that changes nothing.
@@ -116,6 +117,8 @@ class Database:
             for spare, name in zip(spares, names):
                 self.spark.sql(f"DROP TABLE IF EXISTS {name}")
                 self.spark.sql(f"ALTER TABLE {spare} RENAME TO {name}")
+        for layer in layers:
+            layer.mark_served()
 
     @contextmanager
     def _spare_name(self) -> Iterator[str]:

@@ -145,9 +145,13 @@ class Layer:
         for part in parts:
             self.folder.remove_own(part.directory)
 
+    def mark_served(self) -> None:
+        """Note that a catalog now points at the published parts. Until the next call they are never leftovers."""
+        self.publish(served=[part.directory for part in self._parts])
+
     def leftovers(self) -> list[str]:
         """Directories that no table uses, left by replaced or stopped runs, for a retention job to drop."""
-        in_use = {part.directory for part in self._parts}
+        in_use = {*(part.directory for part in self._parts), *self.marks.get("served", ())}
         partly_in_use = {directory.rpartition("/")[0] for directory in in_use}
 
         def unused_in(directory: str) -> Iterator[str]:

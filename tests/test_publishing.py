@@ -9,6 +9,7 @@ from haulhouse.plans.catalog import MASTER_TABLES, publish_master_tables, publis
 from haulhouse.plans.loading import LoadError
 from haulhouse.plans.star.reports import REPORTS
 from haulhouse.sources.database import Database, Layout, NameTaken, Stored
+from haulhouse.sources.layer import Layer
 from haulhouse.sources.schema import Field, table
 from tests.builders import repair_line, trip_line, write_tables
 from tests.compare import assert_same_table, listed, run_sql
@@ -77,9 +78,11 @@ def test_an_exports_tables_are_joined_by_name_and_replaced_together_or_not_at_al
     with pytest.raises(LoadError):
         publish([trip_line() | {"recorrido_km": None}], strict=True)
     assert (trips_of("A"), trips_of("A ")) == ([("Last 1", 5)], [])
+    assert not any("/truck/" in path for path in Layer(spark, tmp_path, "published_loads").leftovers())
 
     publish([trip_line(plate="B ", fuel=6)], ignore_padding=True)
     assert (trips_of("A"), trips_of("B"), trips_of("B   ")) == ([], [("Last 1", 6)], [("Last 1", 6)])
+    assert any("/truck/" in path for path in Layer(spark, tmp_path, "published_loads").leftovers())
     reader = spark.newSession()
     assert reader.table("export.work_order").isEmpty() and reader.sql("SHOW TABLES IN export").count() == 18
     assert dict(reader.table("export.load_audit").collect()).items() >= {("driver", 1), ("mechanic", 0)}
