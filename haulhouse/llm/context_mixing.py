@@ -243,4 +243,5 @@ class _Readers:
 
         factors += (inputs.mT @ errors.reshape(count, _STEP, 8)) * (self._per_bit * (_WEIGHT_RATE / _TICKS))
         slopes[:] = np.clip(slopes + _MAP_RATE * (errors @ ramps.mT), -2, 2)
-        return np.log(surprises).sum(axis=(1, 2))
+        # One logarithm serves 16 bits. No surprise is above 1 + exp(32), so their product fits a double.
+        return np.log(surprises.reshape(count, 16, -1).prod(axis=1, dtype=float)).sum(axis=1)
