@@ -32,6 +32,9 @@ COMMON_WORD_BYTES = 16
 _TEXT_BYTES = 1 << 20
 _COUNTED_BYTES = 16 << 20
 _GRAMS_PER_FIT = 50_000
+# The texts of a part share one copy of each joined bucket. A part is closed once it has this many bytes, or wants this
+# many buckets, which take 200 bytes each in a worker.
+_PART_BYTES, _PART_BUCKETS = 16 << 20, 1 << 18
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -99,11 +102,11 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_common_words: int
             yield _score_block(block, *shared.value)
 
     def into_parts(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for part, block in enumerate(by_bytes(batches, _TEXT_BYTES), TaskContext.get().partitionId() << 32):
-            yield from _texts_and_keys(block, part, shared.value[0])
+        return text_parts(by_bytes(batches, _TEXT_BYTES), shared.value[0], TaskContext.get().partitionId() << 32)
 
     def score_part(part: pa.Table, rare: Buckets) -> pa.Table:
-        return pa.table(_score_block(pa.concat_batches(part.to_batches()), *shared.value, rare))
+        blocks = by_bytes(part.to_batches(), 4 * _TEXT_BYTES)
+        return pa.Table.from_batches([_score_block(block, *shared.value, rare) for block in blocks])
 
     schema = "doc_id long, n_bytes long, bits double, n_words long, n_common long, common double, rare array<binary>"
     texts = keyed(docs).select("doc_id", "text")
@@ -151,7 +154,10 @@ def _count_block(block: pa.RecordBatch, contexts: Collection[int]) -> Iterator[p
 
 
 def _count_buckets(grams: DataFrame, contexts: Collection[int]) -> DataFrame:
-    """A row for every context that occurs: its `key`, its `counts`, and a `level` that rises with their sum."""
+    """A row for every context that occurs: its `key`, its `counts`, and a `level` that rises with their sum.
+
+    Most contexts are followed by one or two nibbles. So only those that occur are listed, each as count * 16 + nibble.
+    """
 
     def scatter(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,8 +166,8 @@ def _count_buckets(grams: DataFrame, contexts: Collection[int]) -> DataFrame:
             yield pa.record_batch({"cell": cells.ravel(), "count": counts.ravel()})
 
     cell, count = F.col("cell"), F.col("count")
-    sums = (F.sum(F.when(cell.bitwiseAND(15) == nibble, count).otherwise(0)) for nibble in range(16))
-    counts, level = F.array(*sums).cast("array<float>"), F.floor(8 * F.log2(F.sum(count)))
+    sums = (F.sum(F.when(cell.bitwiseAND(15) == nibble, count)) * 16 + nibble for nibble in range(16))
+    counts, level = F.array_compact(F.array(*sums)), F.floor(8 * F.log2(F.sum(count)))
     buckets = grams.mapInArrow(scatter, "cell long, count long").groupBy(F.shiftright(cell, 4).alias("key"))
     return stored(buckets.agg(counts.alias("counts"), level.alias("level")), "buckets")
 
@@ -180,9 +186,10 @@ def _split_buckets(buckets: DataFrame, max_common: int) -> tuple[Buckets, DataFr
 
 
 def _as_buckets(rows: pa.Table) -> Buckets:
-    keys, counts = rows["key"].to_numpy(), pc.list_flatten(rows["counts"]).to_numpy().reshape(-1, 16)
-    order = np.argsort(keys)
-    return Buckets(keys[order], counts[order])
+    rows = rows.select(["key", "counts"]).sort_by("key")
+    listed, counts = pc.list_flatten(rows["counts"]).to_numpy(), np.zeros((len(rows), 16), np.float32)
+    counts[pc.list_parent_indices(rows["counts"]).to_numpy(), listed & 15] = listed >> 4
+    return Buckets(rows["key"].to_numpy(), counts)
 
 
 def _apply_with_rare(
@@ -225,15 +232,21 @@ def _fit_weights(grams: DataFrame, mixer: Mixer, rare_buckets: DataFrame | None)
     return replace(mixer, weights=solve_weights(equations, mixer.weights).round(5))
 
 
-def _texts_and_keys(block: pa.RecordBatch, part: int, mixer: Mixer) -> Iterator[pa.RecordBatch]:
-    """Under the number `part`: the texts, then once each the keys that the mixer lacks for them."""
+def text_parts(blocks: Batches, mixer: Mixer, part: int) -> Iterator[pa.RecordBatch]:
+    """Gather blocks into parts numbered from `part`: their texts, and once each the keys that the mixer lacks."""
 
     def rows(ids: pa.Array, texts: pa.Array, keys: pa.Array) -> pa.RecordBatch:
         return pa.record_batch({"part": np.full(len(ids), part, np.int64), "doc_id": ids, "text": texts, "key": keys})
 
-    yield rows(block["doc_id"], block["text"].cast(pa.binary()), pa.nulls(len(block), pa.int64()))
-    lacking = mixer.lacking(text_grams(lower_ascii(text_bytes(block["text"])), mixer.contexts).values)
-    yield rows(pa.nulls(len(lacking), pa.int64()), pa.nulls(len(lacking), pa.binary()), pa.array(lacking))
+    size, wanted = 0, np.empty(0, np.int64)
+    for block in blocks:
+        lacking = mixer.lacking(text_grams(lower_ascii(text_bytes(block["text"])), mixer.contexts).values)
+        new = np.setdiff1d(lacking, wanted, assume_unique=True)
+        yield rows(block["doc_id"], block["text"].cast(pa.binary()), pa.nulls(len(block), pa.int64()))
+        yield rows(pa.nulls(len(new), pa.int64()), pa.nulls(len(new), pa.binary()), pa.array(new))
+        size, wanted = size + block.nbytes, np.append(wanted, new)
+        if size >= _PART_BYTES or len(wanted) >= _PART_BUCKETS:
+            part, size, wanted = part + 1, 0, wanted[:0]
 
 
 def _score_block(block: pa.RecordBatch, mixer: Mixer, common: pa.Table, rare: Buckets | None = None) -> pa.RecordBatch:

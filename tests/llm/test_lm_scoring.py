@@ -12,10 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from haulhouse.llm import queries
+from haulhouse.llm import lm_scoring, queries
 from haulhouse.llm.batches import text_bytes
 from haulhouse.llm.context_mixing import table_cells, text_grams
-from haulhouse.llm.lm_scoring import COMMON_WORD_BYTES, score_documents, train_language_model
+from haulhouse.llm.lm_scoring import COMMON_WORD_BYTES, score_documents, text_parts, train_language_model
 from tests.compare import listed
 from tests.llm import naive, naive_mixing
 from tests.llm.corpora import Rows, frame, prose, with_odd_rows, write_corpus
@@ -112,6 +112,17 @@ def test_scores_are_the_same_whether_contexts_are_broadcast_or_joined(spark, mod
     assert np.array(found) == pytest.approx(np.array(expected), rel=1e-6)
 
 
+@pytest.mark.parametrize(("limit", "parts"), [(None, [7]), ("_PART_BYTES", [7, 8, 9]), ("_PART_BUCKETS", [7, 8, 9])])
+def test_a_part_asks_for_each_bucket_once_and_closes_at_either_limit(model, monkeypatch, limit, parts):
+    if limit:
+        monkeypatch.setattr(lm_scoring, limit, 1)
+    block = pa.record_batch({"doc_id": [1], "text": ["0192837465"]})
+    lacking = model.mixer.lacking(text_grams(text_bytes(block["text"]), SMALL).values).tolist()
+    rows = pa.Table.from_batches(text_parts(3 * [block], model.mixer, 7)).to_pylist()
+    asked = [(row["part"], row["key"]) for row in rows if row["text"] is None]
+    assert lacking and asked == [(part, key) for part in parts for key in lacking] and len(rows) == len(asked) + 3
+
+
 def test_grams_stay_within_their_text():
     grams = text_grams(text_bytes(pa.array(["ab", "", "c"])), [2])
     latest_three = [gram.tobytes()[5:] for gram in grams.values]
