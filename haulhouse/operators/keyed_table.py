@@ -12,13 +12,14 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.operators.merging import Change, Combine
-from haulhouse.operators.versions import ACTION, update_from, upsert, with_key
+from haulhouse.operators.versions import ACTION, deletions, update_from, upsert, with_key
 from haulhouse.sources.layer import Layer, Part
 from haulhouse.sources.schema import Field, Table
 from haulhouse.sources.scratch import materialize, release
@@ -59,9 +60,13 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.layer.read(self.table)
 
+    def read_changes(self) -> DataFrame:
+        """The rows that the last change by key has 'inserted', 'updated' or 'deleted', the last as they were before."""
+        return self.layer.read(self._changes)
+
     def read_with_actions(self) -> DataFrame:
-        """All rows, each with what the last update or upsert did to it: 'inserted', 'updated' or 'unchanged'."""
-        actions = with_key(self.layer.read(self._changes), self.table.key).select("_key", ACTION)
+        """All rows, each with what the last change by key did to it: 'inserted', 'updated' or 'unchanged'."""
+        actions = with_key(self.read_changes(), self.table.key).select("_key", ACTION)
         marked = with_key(self.read(), self.table.key).join(actions, "_key", "left")
         return marked.drop("_key").fillna({ACTION: "unchanged"})
 
@@ -83,6 +88,18 @@ class KeyedTable:
         """`update_from`, and insert the other keys. `complete` fills what inserted rows lack, such as generated ids."""
         return self._apply(incoming, lambda stored, arrived: complete(upsert(stored, arrived, self.key)))
 
+    def delete(self, keys: DataFrame) -> Change:
+        """Remove all rows with these keys, and ignore the keys that no row has. An emptied bucket is given up."""
+        return self._apply(keys.select(self.key), partial(deletions, key=self.key, matched=True))
+
+    def sync(self, rows: DataFrame) -> Change:
+        """`upsert`, and delete the keys that `rows` lacks. Every bucket is read, but only those that differ written."""
+
+        def differences(near: DataFrame, arrived: DataFrame) -> DataFrame:
+            return upsert(near, arrived, self.key).unionByName(deletions(self.read(), arrived, self.key, matched=False))
+
+        return self._apply(rows, differences)
+
     def accumulate(self, rows: DataFrame, combine: Combine) -> Change:
         """Fold rows into the stored ones. `combine` reduces rows to one per key, and accepts its own results."""
         arrived = materialize(self.table.conform(combine(rows)), "arrived")
@@ -105,10 +122,11 @@ class KeyedTable:
         log = self.layer.stage(self._changes, self._changes.conform(merged))
         release(arrived)
 
-        changed = self.layer.read(self._changes, [log]).drop(ACTION)
+        changed = self.layer.read(self._changes, [log])
         touched, bounds = self._survey(changed, self.layer.parts(self.table))
         stored, replacing = (with_key(part, self.table.key) for part in (self.layer.read(self.table, touched), changed))
-        rewritten = stored.join(replacing, "_key", "left_anti").drop("_key").unionByName(changed)
+        staying = changed.where(F.col(ACTION) != "deleted").drop(ACTION)
+        rewritten = stored.join(replacing, "_key", "left_anti").drop("_key").unionByName(staying)
         return Change([log, *self._stage(rewritten, bounds)], [*self.layer.parts(self._changes), *touched])
 
     def _survey(self, rows: DataFrame, buckets: list[Part]) -> tuple[list[Part], list[int]]:

@@ -56,3 +56,10 @@ def upsert(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     stored_keys = with_key(target.select(*key).distinct(), key)
     inserted = with_key(incoming, key).join(stored_keys, "_key", "left_anti").withColumn(ACTION, F.lit("inserted"))
     return update_from(target, incoming, key).unionByName(inserted.drop("_key"), allowMissingColumns=True)
+
+
+def deletions(target: DataFrame, incoming: DataFrame, key: Sequence[str], matched: bool) -> DataFrame:
+    """As 'deleted', the target rows whose key is `matched` by an incoming one, or else those whose key is not."""
+    keys = with_key(incoming, key).select("_key")
+    chosen = with_key(target, key).join(keys, "_key", "left_semi" if matched else "left_anti")
+    return chosen.drop("_key").withColumn(ACTION, F.lit("deleted"))

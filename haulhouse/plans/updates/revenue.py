@@ -25,9 +25,12 @@ def update_trip_revenue(
 ) -> DataFrame:
     """Set the revenue of each stored cell of the booked trip fact, and return the cells with their `action`.
 
-    Package lines are billed, corrected and returned long after their trip has ended. So the cells are stored with their
-    costs and a revenue of 0, and stored anew only when the trips, their parents or the rates change. Each run then
-    rewrites just the buckets in which a revenue differs. Those cells are 'updated', and the others 'unchanged'.
+    Package lines are billed, corrected and returned long after their trip has ended. So the first run stores the cells
+    with their costs and a revenue of 0, and each run rewrites just the buckets in which a revenue differs. Those cells
+    are 'updated', and the others 'unchanged'.
+
+    If the trips, their parents or the rates have changed, the costs are compared too. New cells are then 'inserted' and
+    those without a trip deleted, in the same step, so a reader sees either the old fact or the new one.
     """
     fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, TRIP_ACCOUNTS)
     cells = booked.trip_fact(fleet, booked.periods_with_trips(fleet), rates)
@@ -35,9 +38,12 @@ def update_trip_revenue(
     address = F.col("period_id") * 2**40 + F.pmod(F.xxhash64(*FACT_TRIP.key), F.lit(2**40))
     fact = KeyedTable(layer, FACT_TRIP, address=address)
     costed = {table.name: fleet.stamp(table) for table in _COST_INPUTS} | {"rates": str(rates)}
-    if costed != layer.marks.get("costed"):
+    if not layer.version:
         costs = materialize(cells.withColumn("revenue", F.lit(0)), "costs")
         layer.publish(*fact.load(costs), costed=costed)
         release(costs)
-    layer.publish(*fact.update_from(cells.select(*FACT_TRIP.key, "revenue")))
+    if costed == layer.marks["costed"]:
+        layer.publish(*fact.update_from(cells.select(*FACT_TRIP.key, "revenue")))
+    else:
+        layer.publish(*fact.sync(cells), costed=costed)
     return with_calendar(fact.read_with_actions())

@@ -81,6 +81,29 @@ def test_buckets_split_as_keys_arrive_and_recent_keys_leave_the_old_ones_alone(s
     assert listed(counts.read().where("amount > 1")) == [(19, 3)]
 
 
+def test_a_sync_makes_the_table_equal_to_the_rows_and_tells_what_it_changed(spark, tmp_path):
+    stock = KeyedTable(Layer(spark, tmp_path, "layer"), STOCK)
+    same = [("a", item, 1, None) for item in range(200)]
+    before, after = [(None, 1, 1, "goes"), (None, 2, 1, "old")], [(None, 2, None, "new"), ("", 1, 1, "comes")]
+    rewritten(stock.load(literal_rows(spark, same + before, STOCK.ddl)), stock)
+    assert max(rewritten(stock.sync(literal_rows(spark, same + 2 * after, STOCK.ddl)), stock)) <= 3
+    assert bag(stock.read()) == dict.fromkeys(same + after, 1)
+    assert listed(stock.read_changes()) == [(*before[0], "deleted"), (*after[0], "updated"), (*after[1], "inserted")]
+    assert rewritten(stock.sync(literal_rows(spark, [], STOCK.ddl)), stock) == (0, MIN_BUCKETS)
+    assert stock.read().isEmpty()
+
+
+def test_deleting_gives_up_an_emptied_bucket_whose_keys_can_come_back(spark, tmp_path):
+    counts = KeyedTable(Layer(spark, tmp_path, "layer"), COUNTS, address=F.col("id"))
+    everyone = spark.range(160).withColumn("amount", F.lit(1))
+    rewritten(counts.load(everyone), counts)
+    written, replaced = rewritten(counts.delete(spark.range(45, 85).union(spark.range(999, 1000))), counts)
+    assert written == 2 < replaced < 7
+    rewritten(counts.upsert(spark.range(40, 90, 5).withColumn("amount", F.lit(2))), counts)
+    expected = dict.fromkeys([*range(45), *range(85, 160)], 1) | dict.fromkeys(range(40, 90, 5), 2)
+    assert listed(counts.read()) == sorted(expected.items())
+
+
 def test_what_would_store_a_row_twice_is_refused(spark, tmp_path):
     layer, rows = Layer(spark, tmp_path, "layer"), literal_rows(spark, [(1, 1)], COUNTS.ddl)
     with pytest.raises(ValueError, match="primary key of counts cannot be updated"):
@@ -111,3 +134,17 @@ def test_a_corrected_package_changes_the_revenue_of_its_cell_and_nothing_else(sp
     assert fact.where("action = 'updated'").count() == 1
     assert len(before - set(Layer(spark, tmp_path, TRIP_ACCOUNTS).parts(FACT_TRIP))) == 1 < len(before)
     assert_same_table(fact.drop("action").toArrow(), run_sql(odd_tables, plain_sql("fact_trip")))
+
+
+def test_changed_trips_reach_the_fact_in_one_step_that_leaves_other_periods_alone(spark, odd_tables, tmp_path):
+    fleet = Fleet.open(spark, odd_tables)
+    trip_id = run_sql(odd_tables, f"FROM ({plain_sql('booked_trips')}) ORDER BY trip_id")["trip_id"][0].as_py()
+    times = ("started_at", "ended_at")
+    misdated = {name: F.expr(f"IF(trip_id = {trip_id}, {name} - INTERVAL 3 YEARS, {name})") for name in times}
+    update_trip_revenue(spark, fleet.replacing(trips=fleet.trips.withColumns(misdated)), tmp_path)
+    before = Layer(spark, tmp_path, TRIP_ACCOUNTS)
+    fact = update_trip_revenue(spark, fleet, tmp_path)
+    after = Layer(spark, tmp_path, TRIP_ACCOUNTS)
+    assert after.version == before.version + 1 and fact.where("action <> 'unchanged'").count() == 1
+    assert 1 <= len(set(before.parts(FACT_TRIP)) - set(after.parts(FACT_TRIP))) <= 2
+    assert_same_table(fact.drop("action").toArrow(), run_sql(odd_tables, plain_sql("fact_trip")))
