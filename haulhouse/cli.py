@@ -88,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--gapless-ids", action="store_true", help="number rows 1, 2, 3, ... alike in every run")
     run.add_argument("--ignore-padding", action="store_true", help="take no notice of trailing spaces in the export")
     run.add_argument("--if-changed", action="store_true", help="refresh only the layers that are out of date")
+    run.add_argument("--incremental", action="store_true", help="add only the new rows to co-located tables")
     run.add_argument("--periods", metavar="CONDITION", help="periods to account for, e.g. 'year = 2023'")
     run.add_argument("--hours-per-day", type=int, help="paid hours per workshop day (default: 8)")
     run.add_argument("--fuel-price", type=_price, help="price of a litre of fuel (default: 100)")
@@ -131,6 +132,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         gapless_ids=arguments.gapless_ids,
         ignore_padding=arguments.ignore_padding,
         if_changed=arguments.if_changed,
+        incremental=arguments.incremental,
         periods=arguments.periods,
         cutoff=arguments.cutoff,
         rates=Rates(**rates) if rates else None,

@@ -5,13 +5,18 @@ costs one shuffle of each table here, and saves one in every later job that join
 
 Spark cannot split a bucket among tasks. So the buckets are measured first, and a pair in which a hot key would overfill
 one is stored without them. Its joins then shuffle, and adaptive execution divides the hot key.
+
+Tables that keep growing can be stored in *deliveries*: partitions that each hold the rows which one run found new, in
+the same buckets as the earlier ones. A delivery is written beside its table, and is part of it only once it is whole.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +25,13 @@ from pyspark.sql import functions as F
 from haulhouse.functions.costs import money_sums
 from haulhouse.functions.periods import period_of, with_calendar
 from haulhouse.plans import ledger
+from haulhouse.plans.updates.growth import Growth
 from haulhouse.session import side_by_side
 from haulhouse.sources import fleet as t
 from haulhouse.sources.database import Database, Layout, Stored
 from haulhouse.sources.fleet import END_PERIOD, OPERATIONAL_TABLES, Fleet, Source
 from haulhouse.sources.layer import Layer, Part, WarehouseDir
-from haulhouse.sources.schema import Table
+from haulhouse.sources.schema import Field, Table
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +41,15 @@ ROWS_PER_BUCKET = 8_000_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 2**16
 # A bucket may hold this many times its share.
 MAX_OVERFILL = 4
+# Each delivery adds a file to every bucket, so a table that would get more is written anew as one.
+MAX_DELIVERIES = 32
+
+DELIVERY = Field("delivery", "int")
 
+Pair = tuple[Table, Table]
 PAIRS = ((t.TRIPS, t.TRIP_PACKAGES), (t.WORK_ORDERS, t.ORDER_TASKS))
-_GROUPS = (*PAIRS, *((table,) for table in OPERATIONAL_TABLES if all(table not in pair for pair in PAIRS)))
+_PAIRED = tuple(table for pair in PAIRS for table in pair)
+_GROUPS = (*PAIRS, *((table,) for table in OPERATIONAL_TABLES if table not in _PAIRED))
 
 
 def colocate_tables(
@@ -46,17 +58,22 @@ def colocate_tables(
     warehouse_dir: WarehouseDir = None,
     database: str | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    incremental: bool = False,
 ) -> DataFrame:
     """Store the operational tables in a catalog database, bucketed by their join keys and partitioned by period.
 
     Give `Fleet.from_catalog(spark, database)` to any job to have it use them. Trips and order tasks get the further
     column `end_period_id`. A rerun writes only the tables whose input has changed. Returns the `period_activity` of the
     stored tables, to compare with that of the given ones.
+
+    With `incremental`, trips, packages, orders and tasks also get the column `delivery`, counted from 0. If they have
+    only gained rows with higher ids, a rerun reads just the new files and stores those rows as the next delivery. A
+    pair is written anew if an old row has changed, a bucket would be overfull or there are too many deliveries.
     """
     target = Database.for_job(spark, database, is_trial=not warehouse_dir)
-    layer = Layer(spark, warehouse_dir, COLOCATED)
-    tables = store_colocated(Fleet.open(spark, source), layer, target, by_period=True, rows_per_bucket=rows_per_bucket)
-    target.register(tables, layer)
+    fleet, layer = Fleet.open(spark, source), Layer(spark, warehouse_dir, COLOCATED)
+    options = {"by_period": True, "rows_per_bucket": rows_per_bucket, "incremental": incremental}
+    target.register(store_colocated(fleet, layer, target, **options), layer)
     return period_activity(Fleet.from_catalog(spark, target.name))
 
 
@@ -78,47 +95,80 @@ def period_activity(fleet: Fleet) -> DataFrame:
 
 
 def store_colocated(
-    fleet: Fleet, layer: Layer, database: Database, by_period: bool, rows_per_bucket: int = ROWS_PER_BUCKET
+    fleet: Fleet,
+    layer: Layer,
+    database: Database,
+    by_period: bool,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    incremental: bool = False,
 ) -> list[Stored]:
     """Bring the layer's copies of the operational tables up to date, and return them for the database to register."""
     stamps = {table.name: fleet.stamp(table) for table in OPERATIONAL_TABLES}
-    options = [by_period, rows_per_bucket]
+    options = [by_period, rows_per_bucket, incremental]
     earlier = layer.marks["inputs"] if layer.marks.get("options") == options else {}
     outdated = [group for group in _GROUPS if any(stamps[table.name] != earlier.get(table.name) for table in group)]
     pairs = [group for group in outdated if group in PAIRS]
-    counts = side_by_side(layer.spark, lambda pair: _bucket_count(fleet, pair, rows_per_bucket), pairs)
-    buckets = layer.marks.get("buckets", {}) | {parent.id_column: count for (parent, _), count in zip(pairs, counts)}
-
-    def stored(table: Table, part: Part) -> Stored:
+    growth = Growth(fleet, layer, _PAIRED) if incremental and pairs else None
+    # For each join key: the number of buckets, and how many more rows even the fullest of them can take.
+    buckets, room = (dict(layer.marks.get(mark, {})) for mark in ("buckets", "room"))
+
+    def make_room(pair: Pair) -> bool:
+        """Whether the pair's new rows can join the stored ones. If not, choose the buckets for writing it anew."""
+        key = pair[0].id_column
+        if growth and earlier and _takes_delivery(layer, growth, pair):
+            if buckets[key]:
+                room[key] -= int(_bucket_sizes(growth.new_rows, pair, buckets[key]).max())
+            if room[key] >= 0:
+                return True
+        buckets[key], room[key] = _choose_buckets(fleet, pair, rows_per_bucket)
+        return False
+
+    def stored(table: Table, first: Part, *later: Part) -> Stored:
         key = next((pair[0].id_column for pair in PAIRS if table in pair), None)
-        periods = (END_PERIOD,) if by_period and "ended_at" in table.columns else ()
-        layout = Layout([field.name for field in periods], key, buckets.get(key, 0))
-        return Stored(replace(table, fields=table.fields + periods), layer.location(part), layout)
+        partitions = (END_PERIOD,) if by_period and "ended_at" in table.columns else ()
+        partitions += (DELIVERY,) if incremental and key else ()
+        layout = Layout([field.name for field in partitions], key, buckets.get(key, 0))
+        declared = replace(table, fields=table.fields + partitions)
+        return Stored(declared, layer.location(first), layout, [layer.location(part) for part in later])
 
     def stage(table: Table) -> Part:
-        part = layer.new_part(table)
-        declared, location, layout = stored(table, part)
-        rows = fleet.read(table)
-        rows = rows.withColumn(END_PERIOD.name, period_of("ended_at")) if layout.partition_by else rows
+        part, delivery = layer.new_part(table), len(layer.parts(table)) if table in kept else 0
+        declared, location, layout, _ = stored(table, part)
+        rows = (growth.new_rows(table) if delivery else fleet.read(table)).withColumn(DELIVERY.name, F.lit(delivery))
+        rows = rows.withColumn(END_PERIOD.name, period_of("ended_at")) if END_PERIOD in declared.fields else rows
         database.write(declared.conform(rows), location, layout)
         return part
 
     database.create(f"{layer.folder.uri()}/_database")
-    if tables := [table for group in outdated for table in group]:
-        staged = side_by_side(layer.spark, stage, tables)
-        layer.publish(staged, layer.parts(*tables), inputs=stamps, options=options, buckets=buckets)
+    if outdated:
+        kept = [table for pair in compress(pairs, side_by_side(layer.spark, make_room, pairs)) for table in pair]
+        replaced = [table for group in outdated for table in group if table not in kept]
+        staged = side_by_side(layer.spark, stage, replaced + [table for table in kept if growth.has_grown(table)])
+        marks = dict(growth.marks if growth else {}, inputs=stamps, options=options, buckets=buckets, room=room)
+        layer.publish(staged, [part for table in replaced for part in layer.parts(table)], **marks)
     return [stored(table, *layer.parts(table)) for table in OPERATIONAL_TABLES]
 
 
-def _bucket_count(fleet: Fleet, pair: tuple[Table, Table], rows_per_bucket: int) -> int:
-    """A power of two, or 0 if one bucket would be overfull. Rows without the key join nothing and are not counted."""
+def _takes_delivery(layer: Layer, growth: Growth, pair: Pair) -> bool:
+    only_appended = all(growth.state(table) in ("unchanged", "appended") for table in pair)
+    return only_appended and all(len(layer.parts(table)) + growth.has_grown(table) <= MAX_DELIVERIES for table in pair)
+
+
+def _bucket_sizes(rows_of: Callable[[Table], DataFrame], pair: Pair, buckets: int) -> np.ndarray:
+    """The rows of both tables in each bucket. Rows without the key join nothing and are not counted."""
     key = pair[0].id_column
-    keys = reduce(DataFrame.union, (fleet.read(table).select(key).where(f"{key} IS NOT NULL") for table in pair))
-    numbers, counts = keys.groupBy(F.pmod(F.hash(key), F.lit(MAX_BUCKETS))).count().toArrow().columns
-    sizes = np.bincount(numbers.to_numpy(), counts.to_numpy(), MAX_BUCKETS)
+    keys = reduce(DataFrame.union, (rows_of(table).select(key).where(f"{key} IS NOT NULL") for table in pair))
+    numbers, counts = keys.groupBy(F.pmod(F.hash(key), F.lit(buckets))).count().toArrow().columns
+    return np.bincount(numbers.to_numpy(), counts.to_numpy(), buckets)
+
+
+def _choose_buckets(fleet: Fleet, pair: Pair, rows_per_bucket: int) -> tuple[int, int]:
+    """A power of two and the room that the fullest bucket has left, or zeros if one would be overfull."""
+    sizes = _bucket_sizes(fleet.read, pair, MAX_BUCKETS)
     while len(sizes) > MIN_BUCKETS and 2 * sizes.mean() <= rows_per_bucket:
         sizes = sizes.reshape(2, -1).sum(axis=0)
-    if sizes.max() <= MAX_OVERFILL * max(rows_per_bucket, sizes.mean()):
-        return len(sizes)
+    if (room := MAX_OVERFILL * max(rows_per_bucket, sizes.mean()) - sizes.max()) >= 0:
+        return len(sizes), int(room)
+    key = pair[0].id_column
     log.warning("One bucket of %s would hold %d of %d rows, so none are made", key, sizes.max(), sizes.sum())
-    return 0
+    return 0, 0

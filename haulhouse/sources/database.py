@@ -6,12 +6,14 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.text import sql_literal
+from haulhouse.sources.files import Folder
 from haulhouse.sources.layer import Layer
 from haulhouse.sources.schema import Table
 
@@ -19,6 +21,8 @@ DEFAULT_DATABASE = "haulhouse"
 
 # The formats in which a table is exactly the rows of its files.
 _FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+# How Spark spells a null in the name of a partition's directory.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class NameTaken(ValueError):
@@ -40,11 +44,12 @@ class Layout(NamedTuple):
 
 
 class Stored(NamedTuple):
-    """A table whose Parquet files lie at `location`."""
+    """A table whose Parquet files lie at `location`. Each of its `additions` is a directory of further partitions."""
 
     table: Table
     location: str
     layout: Layout = Layout()
+    additions: Sequence[str] = ()
 
 
 class Database:
@@ -109,17 +114,36 @@ class Database:
                 raise NameTaken(f"{name} is not an external table, so it is not replaced")
         with ExitStack() as stack:
             spares = [stack.enter_context(self._spare_name()) for _ in tables]
-            for spare, (table, location, layout) in zip(spares, tables):
+            for spare, (table, location, layout, additions) in zip(spares, tables):
                 where = f"{layout.clauses} LOCATION {sql_literal(location)}"
                 self.spark.sql(f"CREATE TABLE {spare} ({table.ddl}) USING parquet {where}")
                 if layout.partition_by:
                     self.spark.catalog.recoverPartitions(spare)
+                for addition in additions:
+                    self._attach_partitions(spare, Folder(self.spark, addition), layout)
             for spare, name in zip(spares, names):
                 self.spark.sql(f"DROP TABLE IF EXISTS {name}")
                 self.spark.sql(f"ALTER TABLE {spare} RENAME TO {name}")
         for layer in layers:
             layer.mark_served()
 
+    def _attach_partitions(self, name: str, folder: Folder, layout: Layout) -> None:
+        """Make the partitions in a folder part of a table, where they lie."""
+
+        def value_of(directory: str) -> str:
+            column, _, value = directory.partition("=")
+            return f"{column} = {'NULL' if value == _NULL_PARTITION else sql_literal(unquote(value))}"
+
+        def clause(path: list[str]) -> str:
+            location = sql_literal(folder.path_of("/".join(path)))
+            return f"PARTITION ({', '.join(map(value_of, path))}) LOCATION {location}"
+
+        paths = [[]]
+        for _ in layout.partition_by:
+            paths = [[*path, child] for path in paths for child in folder.list("/".join(path))]
+        if paths:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(clause, paths))}")
+
     @contextmanager
     def _spare_name(self) -> Iterator[str]:
         name = self.qualified(f"unpublished_{uuid4().hex}")

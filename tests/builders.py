@@ -54,6 +54,14 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> Path:
     return folder
 
 
+def deliver(folder: Path, table: Table, file: str, rows: Iterable[Mapping]) -> Path:
+    """Write one more file of a table that is a directory."""
+    path = Path(table_path(folder, table), file)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), path)
+    return path
+
+
 def columns(group: m.Group, *values) -> dict:
     """Values for the columns of one of the export's groups, in their order."""
     return dict(zip((field.name for field in group.values()), values, strict=True))

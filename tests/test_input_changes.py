@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,17 +14,10 @@ from haulhouse.plans.updates.growth import Growth
 from haulhouse.sources.fleet import OPERATIONAL_TABLES, TRIPS, TRUCKS, Fleet, table_path
 from haulhouse.sources.layer import Layer
 from haulhouse.sources.master import MASTER
-from tests.builders import arrow_table, trip_line, write_tables
+from tests.builders import arrow_table, deliver, trip_line, write_tables
 from tests.compare import listed
 
 
-def deliver(folder: Path, table, file: str, rows: list[dict]) -> Path:
-    path = Path(table_path(folder, table), file)
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), path)
-    return path
-
-
 def test_only_new_and_rewritten_files_are_read(spark, tmp_path):
     inbox = tmp_path / "it's in"
 
