@@ -25,6 +25,7 @@ from uuid import uuid4
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulhouse.llm.corpus import findings, limit_arrow_batches, passing_shuffles, stored
 from haulhouse.llm.row_streams import map_rows
@@ -47,6 +48,12 @@ _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCont
 _GZIP_MAGIC = b"\x1f\x8b"
 _RECORD_ID_BYTES = 48
 
+# A resolved revisit takes the first fields from its original, and loses the second.
+_PAYLOAD_FIELDS = "^(WARC-Type|WARC-Truncated|Content-Type)$"
+_REVISIT_FIELDS = "^(WARC-Profile|WARC-Refers-To.*|WARC-Block-Digest|Content-Length)$"
+# About so many revisits of one record get their copies of it in the same task.
+_REVISITS_PER_SHARE = 256
+
 
 def page_chunks(
     pages: DataFrame, captured_at: datetime | None = None, min_revisit_bytes: int = 0, chunk_bytes: int = CHUNK_BYTES
@@ -147,6 +154,47 @@ def list_records(chunks: DataFrame) -> DataFrame:
     return listed.selectExpr("record_id", "record_type", "url", "page_id", "payload.*", intact)
 
 
+def resolve_revisits(chunks: DataFrame) -> DataFrame:
+    """The chunk table with each revisit of an identical payload made a full record, so that it needs no other.
+
+    Do this before dropping records, or the revisits of a dropped one lose their payload. A resolved revisit keeps its
+    own id, address, date and HTTP head, and gets the chunks and type of its original, however large. One whose original
+    is missing, or is a revisit too, stays as it is, like all other records. Further columns are ignored, and an empty
+    table stays empty. The table is read three times, so store it first if it comes from archives.
+    """
+
+    def listed(ids: DataFrame, purpose: str) -> DataFrame:
+        return findings(ids.toDF("record_id").distinct(), purpose, F.octet_length("record_id"))
+
+    chunks = chunks.select(StructType.fromDDL(CHUNKS).names)
+    revisits = chunks.where("fields['WARC-Type'] = 'revisit'").selectExpr(
+        "fields['WARC-Refers-To'] AS record_id", "struct(record_id, fields, http_head) AS own"
+    )
+    revisits = stored(revisits, "revisits")
+    same_payload = revisits.where("endswith(own.fields['WARC-Profile'], '/identical-payload-digest')")
+    demand = same_payload.groupBy("record_id").agg(F.ceil(F.count("*") / _REVISITS_PER_SHARE).alias("n_shares"))
+    demand = stored(demand.join(revisits.select("own.record_id"), "record_id", "left_anti"), "demand")
+    originals = chunks.join(listed(demand.select("record_id"), "revisited"), "record_id", "left_semi")
+    originals = stored(originals.dropDuplicates(["record_id", "chunk_no"]), "originals")
+
+    # The copies weigh far more than the rows that ask for them, so Spark must not merge these partitions by size.
+    partitions = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = demand.join(originals.where("fields IS NOT NULL"), "record_id", "left_semi")
+    asking = same_payload.join(splittable(found), "record_id")
+    shares = asking.selectExpr("record_id", "own", "pmod(xxhash64(own.record_id), n_shares) AS share")
+    offered = originals.join(demand, "record_id").withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
+    shares, offered = (side.repartition(partitions, "record_id", "share") for side in (shares, offered))
+    fields = F.map_concat(
+        F.map_filter("fields", lambda name, _: name.rlike(_PAYLOAD_FIELDS)),
+        F.map_filter("own.fields", lambda name, _: ~name.rlike(f"{_PAYLOAD_FIELDS}|{_REVISIT_FIELDS}")),
+    )
+    http_head = F.expr("IF(fields IS NOT NULL AND length(own.http_head) > 0, own.http_head, http_head)")
+    copies = shares.join(offered, ["record_id", "share"])
+    copies = copies.withColumns({"record_id": F.col("own.record_id"), "fields": fields, "http_head": http_head})
+    others = chunks.join(listed(asking.select("own.record_id"), "resolved"), "record_id", "left_anti")
+    return others.unionByName(copies.select(chunks.columns))
+
+
 def _record_id(*values: Column | str) -> Column:
     """A UUID of version 8, made from a hash of the values."""
     digest = F.sha2(F.to_json(F.struct(*values)), 256)

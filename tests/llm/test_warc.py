@@ -18,9 +18,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
-from haulhouse.llm import queries
-from haulhouse.llm.warc import list_records, page_chunks, read_warc, read_warc_files, write_warc
-from haulhouse.llm.warc_format import BrokenRecord, chunk_rows, compressed_record, read_chunks
+from haulhouse.llm import queries, warc
+from haulhouse.llm.warc import list_records, page_chunks, read_warc, read_warc_files, resolve_revisits, write_warc
+from haulhouse.llm.warc_format import CHUNKS, BrokenRecord, chunk_rows, compressed_record, read_chunks
+from haulhouse.sources.schema import literal_rows
+from haulhouse.sources.scratch import materialize
 from tests.compare import bag, listed
 
 # All pages and addresses are made up. Some imitate the parts of an archive on purpose.
@@ -124,6 +126,37 @@ def test_files_follow_the_standard_and_can_be_cut_and_written_again(spark, tmp_p
         write_warc(recut, str(second))
 
 
+def test_resolved_revisits_keep_their_payloads_when_their_originals_are_dropped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_REVISITS_PER_SHARE", 4)
+    pages = PAGES + [(number, f"http://example.com/{number}", "<p>same</p>") for number in range(100, 160)]
+    chunks = materialize(page_chunks(spark.createDataFrame(pages_table(pages)), chunk_bytes=1000), "chunks")
+    resolved = resolve_revisits(chunks.selectExpr("*", "1 AS own", "2 AS share"))
+    resolved = materialize(resolved.selectExpr("*", "spark_partition_id() AS task"), "resolved")
+    assert resolved.where("bigint(fields['Page-ID']) >= 100").select("task").distinct().count() > 2
+
+    originals = chunks.where("fields['Page-ID'] IN ('3', '7', '10')").select("record_id")
+    write_warc(resolved.drop("task").join(originals, "record_id", "left_anti"), str(tmp_path))
+    found = Counter()
+    for fields, block in plain_records(tmp_path):
+        payload = block.partition(b"\r\n\r\n")[2]
+        assert fields["WARC-Type"] == "response" and not {"WARC-Refers-To", "WARC-Profile"} & fields.keys()
+        assert fields["WARC-Payload-Digest"] == f"sha1:{digest(payload)}"
+        found[fields.get("Page-ID", "None"), payload.decode()] += 1
+    assert found == Counter((str(page_id), html or "") for page_id, _, html in pages if page_id not in (3, 7, 10))
+
+
+def test_revisits_without_an_original_of_the_same_payload_stay_as_they_are(spark):
+    def record(name: str, kind: str, original: str = "", profile: str = warc.SAME_PAYLOAD) -> tuple:
+        fields = {"WARC-Type": kind, "WARC-Refers-To": original, "WARC-Profile": profile}
+        return name, 0, b"", 0, digest(b""), list(fields.items()), b""
+
+    rows = [record("a", "resource"), record("b", "revisit", "a"), record("c", "revisit", "a", "server-not-modified")]
+    rows += [record("d", "revisit", "b"), record("e", "revisit", "missing")]
+    kinds = resolve_revisits(literal_rows(spark, rows, CHUNKS)).selectExpr("record_id", "fields['WARC-Type']")
+    assert listed(kinds) == [("a", "resource"), ("b", "resource"), *((name, "revisit") for name in "cde")]
+    assert resolve_revisits(literal_rows(spark, [], CHUNKS)).isEmpty()
+
+
 def test_archives_of_other_writers(spark, tmp_path):
     def record(number: int, block: bytes, *lines: str) -> bytes:
         head = ["WARC/1.0", f"warc-record-id:<urn:x:{number}>", f"CONTENT-LENGTH: {len(block)}", *lines, "", ""]
