@@ -53,7 +53,7 @@ _ORDER = ("turn", "role", "text")
 
 
 def repair_conversations(turns: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
-    """Repair rows of `conv_id`, `turn`, `role` and `text`. Pass the result to `repaired_turns` or `repair_report`.
+    """Repair rows of `conv_id`, `turn`, `role` and `text`, for `repaired_turns`, `list_edits` or `repair_report`.
 
     A row's fault is the first of: *blank*, with nothing but ASCII white space; *duplicate*, with the role and text of
     an earlier row; *truncated*, ending in none of ".!?". A role counts by its first letter. Keeping a row costs 0,
@@ -108,6 +108,22 @@ def repaired_turns(segments: DataFrame) -> DataFrame:
     return placed.select("conv_id", "segment", "place", "repaired.*")
 
 
+def list_edits(segments: DataFrame) -> DataFrame:
+    """A row for each change, ordered within its `conv_id` by `segment` and by its `place` in that segment's audit.
+
+    `edit` is the audit's letter: D, I or R. `turn`, `role`, `text` and `fault` are those of the row before it was
+    deleted or given another role, and null for an insert. A conversation that needed no change has no rows.
+    """
+
+    def described(letter: Column, place: Column) -> Column:
+        rows_before = F.length(F.translate(F.substring("audit", 1, place), "I", ""))
+        row = F.when(letter != "I", F.get("rows", rows_before))
+        return F.when(letter != "K", F.struct(place.alias("place"), letter.alias("edit"), row.alias("row")))
+
+    edits = F.inline(F.array_compact(F.transform(F.split("audit", ""), described)))
+    return segments.select("conv_id", "segment", edits).select("conv_id", "segment", "place", "edit", "row.*")
+
+
 def repair_report(segments: DataFrame) -> DataFrame:
     """For each `conv_id`: what was wrong with it, the `cost` and `audit` of its repair, and `repaired_sha256`.
 

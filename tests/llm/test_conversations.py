@@ -8,8 +8,9 @@ from random import Random
 
 import pytest
 
-from haulhouse.llm.conversations import repair_conversations, repair_report, repaired_turns
+from haulhouse.llm.conversations import list_edits, repair_conversations, repair_report, repaired_turns
 from haulhouse.llm.edit_paths import CLOSING, DONE, LETTERS, START, best_path, least_weights, row_moves
+from haulhouse.sources.schema import literal_rows
 from tests.compare import bag, listed
 from tests.llm import naive_repair
 
@@ -87,3 +88,23 @@ def test_repairs_worked_out_by_hand(spark):
 def test_no_rows_give_no_conversations(spark):
     segments = repair_conversations(frame(spark, {}))
     assert repair_report(segments).collect() == repaired_turns(segments).collect() == []
+
+
+@pytest.mark.parametrize("segment_rows", [8, 1024])
+def test_the_listed_edits_name_the_rows_that_the_audit_changes(spark, segment_rows):
+    random = Random(13)
+    # Made-up turns in no sensible order.
+    roles, texts = ["system", "user", "assistant", None], [None, " ", "Cut", *(f"Line {n}." for n in range(12))]
+    talks = {key: [(n, random.choice(roles), random.choice(texts)) for n in range(20)] for key in (None, 1, 2, 3)}
+    talks |= {4: [(0, "user", "Well?"), (1, "assistant", "Fine.")], 5: [(None, "user", "Alone.")]}
+    expected = {}
+    for conv_id, talk in talks.items():
+        rows = naive_repair.in_order(talk)
+        unread = ((*row, fault) for row, fault in zip(rows, naive_repair.faults(rows)))
+        _, audit, _ = naive_repair.cheapest_repair(rows)
+        edits = [(letter, *(4 * [None] if letter == "I" else next(unread))) for letter in audit]
+        expected[conv_id] = [edit for edit in edits if edit[0] != "K"]
+    turns = [(conv_id, *row) for conv_id, talk in talks.items() for row in talk]
+    turns = literal_rows(spark, turns, "conv_id long, turn int, role string, text string")
+    found = sorted(list_edits(repair_conversations(turns, segment_rows)).collect(), key=lambda row: row[1:3])
+    assert {conv_id: [row[3:] for row in found if row.conv_id == conv_id] for conv_id in talks} == expected
