@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,11 @@ _BLOCK_BYTES = 8 << 20
 _ROW_BITS = 13
 # Credits are fewer than shingles, so one account of documents collects those of four buckets' worth of text.
 _ACCOUNT_BITS = 2
+# One shuffle settles so many bits of a bucket's or account's number, so a block's worth is never cut into more than
+# 4,096 rows. That is enough for 32 GB of text, and a second round for 128 TB.
+ROUND_BITS = 12
 
 _CREDITS = "credited array<long>, credits array<long>"
-_POSTINGS = f"bucket int, keys array<int>, owners array<long>, repeated array<int>, {_CREDITS}"
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> Ragged:
@@ -70,6 +73,7 @@ def shingled(docs: DataFrame, n_words: int, min_percent: int) -> DataFrame:
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket_bits = max(n_bytes // _BLOCK_BYTES, partitions).bit_length()
+    account_bits = max(bucket_bits - _ACCOUNT_BITS, 0)
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in by_bytes(batches, _BLOCK_BYTES):
@@ -80,11 +84,14 @@ def shingled(docs: DataFrame, n_words: int, min_percent: int) -> DataFrame:
         return (_described(batch, n_words) for batch in by_bytes(batches))
 
     def credit(bucket: pa.Table) -> pa.Table:
-        return _credits(bucket, n_accounts=1 << max(bucket_bits - _ACCOUNT_BITS, 0))
+        return _credits(bucket, min(account_bits, ROUND_BITS))
 
+    keys = "array<long>" if bucket_bits > ROUND_BITS else "array<int>"
+    posted = f"bucket int, keys {keys}, owners array<long>, repeated {keys}, {_CREDITS}"
+    postings = _further_rounds(rows.select("id_key", "text").mapInArrow(post, posted), _finer_buckets, bucket_bits)
     # The buckets are of equal size, so they are dealt in turn. Hashing their numbers would heap them on some tasks.
-    postings = rows.select("id_key", "text").mapInArrow(post, _POSTINGS).repartitionById(partitions, "bucket")
-    credits = postings.groupBy("bucket").applyInArrow(credit, f"account long, {_CREDITS}")
+    buckets = postings.repartitionById(partitions, "bucket").groupBy("bucket")
+    credits = _further_rounds(buckets.applyInArrow(credit, f"account int, {_CREDITS}"), _finer_accounts, account_bits)
     suspects = findings(credits.groupBy("account").applyInArrow(_suspects, "id_key long, suspect boolean"), "suspects")
     schema = f"doc_id long, {KEY_SCHEMA}, n_shingles long, digest binary, shingles array<long>"
     return stored(rows.join(suspects, "id_key", "left").mapInArrow(describe, schema), "shingles")
@@ -94,7 +101,7 @@ def _postings(block: pa.RecordBatch, n_words: int, min_percent: int, bucket_bits
     """One row for each hash bucket: the `keys` that the block has once, their `owners`, and those it has `repeated`.
 
     The owners of a repeated key get their `credits` at once, so even the most common shingle leaves a block only once.
-    A negative credit says how many a document needs.
+    A negative credit says how many a document needs. Keys are shortened unless further rounds need their leading bits.
     """
     sets = [shingle_sets(batch["text"], n_words) for batch in by_bytes([block])]
     sizes, ids = np.concatenate([part.lengths for part in sets]), block["id_key"].to_numpy()
@@ -104,7 +111,7 @@ def _postings(block: pa.RecordBatch, n_words: int, min_percent: int, bucket_bits
     keys, rows = packed >> _ROW_BITS, packed.view(np.int64) & (1 << _ROW_BITS) - 1
     first = run_starts(keys)
     alone = first & np.roll(first, -1)
-    buckets = packed >> 64 - bucket_bits
+    buckets = packed >> 64 - min(bucket_bits, ROUND_BITS)
     bounds = np.append(np.flatnonzero(run_starts(buckets)), len(keys))
 
     def per_bucket(values: np.ndarray, chosen: np.ndarray) -> pa.Array:
@@ -112,39 +119,92 @@ def _postings(block: pa.RecordBatch, n_words: int, min_percent: int, bucket_bits
 
     credits = np.concatenate([np.bincount(rows[~alone], minlength=len(block)), -min_percent * sizes // 100])
     evenly = np.linspace(0, np.count_nonzero(credits), len(bounds)).astype(np.int64)
-    short_keys = keys.astype(np.int32)
+    sent_keys = keys.astype(np.int64 if bucket_bits > ROUND_BITS else np.int32)
     return pa.record_batch(
         {
             "bucket": buckets[bounds[:-1]].astype(np.int32),
-            "keys": per_bucket(short_keys, alone),
+            "keys": per_bucket(sent_keys, alone),
             "owners": per_bucket(ids[rows], alone),
-            "repeated": per_bucket(short_keys, first & ~alone),
+            "repeated": per_bucket(sent_keys, first & ~alone),
             "credited": Ragged(np.tile(ids, 2)[credits != 0], evenly).as_lists(),
             "credits": Ragged(credits[credits != 0], evenly).as_lists(),
         }
     )
 
 
-def _credits(bucket: pa.Table, n_accounts: int) -> pa.Table:
+def _further_rounds(rows: DataFrame, divide: Callable[[pa.Table, int, int], pa.Table], bits: int) -> DataFrame:
+    """Merge and `divide` packed rows until the number in their first column has all its `bits`.
+
+    Rows of one number are shared among as many groups as it will become numbers, so each group is a block's worth.
+    """
+
+    def next_round(rows: DataFrame, known: int) -> DataFrame:
+        def divided(group: pa.Table) -> pa.Table:
+            return divide(group.drop_columns("share"), known, min(known + ROUND_BITS, bits))
+
+        shared = rows.withColumn("share", F.spark_partition_id() % (1 << bits - known))
+        return shared.groupBy(rows.columns[0], "share").applyInArrow(divided, rows.schema)
+
+    return reduce(next_round, range(ROUND_BITS, bits, ROUND_BITS), rows)
+
+
+def _finer_buckets(postings: pa.Table, known: int, bits: int) -> pa.Table:
+    keys, owners, repeated, credited, credits = _lists(postings)
+    unused = 64 - _ROW_BITS - bits
+    # Credits may travel in any bucket, as long as a repeated task chooses the same.
+    carriers = postings["bucket"][0].as_py() << bits - known | _accounts(credited, bits - known)
+    return _packed(
+        "bucket",
+        (keys >> unused, {"keys": keys, "owners": owners}),
+        (repeated >> unused, {"repeated": repeated}),
+        (carriers, {"credited": credited, "credits": credits}),
+    )
+
+
+def _finer_accounts(account: pa.Table, known: int, bits: int) -> pa.Table:
+    return _by_account(*_lists(account), bits)
+
+
+def _lists(packed: pa.Table) -> Iterator[np.ndarray]:
+    return (pc.list_flatten(column).to_numpy() for column in packed.columns[1:])
+
+
+def _packed(name: str, *families: tuple[np.ndarray, dict[str, np.ndarray]]) -> pa.Table:
+    """A row for each number, with lists of the values that go there. A family is some columns with their numbers."""
+    numbers = np.unique(np.concatenate([places for places, _ in families]))
+    columns = {name: numbers.astype(np.int32)}
+    for places, lists in families:
+        order = np.argsort(places, kind="stable")
+        bounds = np.append(np.searchsorted(places[order], numbers), len(order))
+        columns |= {label: Ragged(values[order], bounds).as_lists() for label, values in lists.items()}
+    return pa.table(columns)
+
+
+def _accounts(ids: np.ndarray, bits: int) -> np.ndarray:
+    return (scramble(ids.view(np.uint64)) % (1 << bits)).view(np.int64)
+
+
+def _by_account(credited: np.ndarray, credits: np.ndarray, bits: int) -> pa.Table:
+    """Add up the credits of each id, and pack them by its account."""
+    ids, earned, needed = _balances(credited, credits)
+    amounts = np.append(earned, -needed)
+    ids, amounts = np.tile(ids, 2)[amounts != 0], amounts[amounts != 0]
+    return _packed("account", (_accounts(ids, bits), {"credited": ids, "credits": amounts}))
+
+
+def _credits(bucket: pa.Table, account_bits: int) -> pa.Table:
     """Credit each id with its shingles in this bucket that occur elsewhere, and pack all credits by account."""
-    keys, owners, repeated, credited, credits = (pc.list_flatten(column).to_numpy() for column in bucket.columns[1:])
+    keys, owners, repeated, credited, credits = _lists(bucket)
     packed = np.concatenate([keys, repeated]).astype(np.int64) << 32 | np.arange(len(keys) + len(repeated))
     packed.sort()
     first = run_starts(packed >> 32)
     shared = packed[~(first & np.roll(first, -1))] & 0xFFFFFFFF
     earners = owners[shared[shared < len(keys)]]
-    ids, earned, needed = _balances(np.append(earners, credited), np.append(np.ones_like(earners), credits))
-    amounts = np.append(earned, -needed)
-    ids, amounts = np.tile(ids, 2)[amounts != 0], amounts[amounts != 0]
-    accounts = (scramble(ids.view(np.uint64)) % n_accounts).view(np.int64)
-    order = np.argsort(accounts, kind="stable")
-    bounds = np.append(np.flatnonzero(run_starts(accounts[order])), len(order))
-    lists = {"credited": Ragged(ids[order], bounds).as_lists(), "credits": Ragged(amounts[order], bounds).as_lists()}
-    return pa.table({"account": accounts[order[bounds[:-1]]]} | lists)
+    return _by_account(np.append(earners, credited), np.append(np.ones_like(earners), credits), account_bits)
 
 
 def _suspects(account: pa.Table) -> pa.Table:
-    ids, earned, needed = _balances(*(pc.list_flatten(column).to_numpy() for column in account.columns[1:]))
+    ids, earned, needed = _balances(*_lists(account))
     suspects = ids[earned >= needed]
     return pa.table({"id_key": suspects, "suspect": np.ones(len(suspects), bool)})
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from haulhouse.llm import queries, set_join
+from haulhouse.llm import queries, set_join, shingles
 from haulhouse.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from haulhouse.llm.set_join import cheapest_boundary
 from tests.compare import bag, listed
@@ -62,6 +63,22 @@ def test_other_shingles_and_thresholds_on_a_tiny_vocabulary(spark, n_words, perc
     assert bag(found) == Counter(naive.near_duplicate_groups(rows, n_words, percent))
 
 
+def test_several_rounds_of_shuffles_find_the_same_suspects_as_one(spark, monkeypatch):
+    def described() -> list[tuple]:
+        return listed(shingles.shingled(docs, 5, 75), "doc_id", "n_shingles", "digest")
+
+    docs = frame(spark, with_odd_rows(awkward_texts())).repartition(5, "doc_id")
+    in_one_round = described()
+    monkeypatch.setattr(shingles, "ROUND_BITS", 1)
+    assert described() == in_one_round and {digest is None for _, size, digest in in_one_round if size} == {True, False}
+
+
+def test_a_block_leaves_in_few_rows_however_many_buckets_the_corpus_needs():
+    block = pa.record_batch({"id_key": [1], "text": [numbered("w", 0, 100_004)]})
+    postings = shingles._postings(block, 5, 75, bucket_bits=24)
+    assert len(postings) <= 4096 and len(postings["keys"].flatten()) == 100_000
+
+
 def test_sample_and_very_long_documents(spark, tmp_path, sample_texts):
     long = prose(Random(6), 90_000)
     rows = list(enumerate([*sample_texts, long, altered(Random(7), long, 500)]))
