@@ -11,14 +11,14 @@ together with the merge's audit and its rejected rows, so a merge that stopped h
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from decimal import localcontext
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.costs import MONEY_TOTAL, control_total
-from haulhouse.functions.rows import stacked
-from haulhouse.operators.constraints import accepted, flag
+from haulhouse.operators.constraints import REASON, accepted, flag
 from haulhouse.operators.quarantine import QUARANTINE, rejected_rows
 from haulhouse.operators.skew import splittable
 from haulhouse.plans.normalize.job import normalize
@@ -28,7 +28,7 @@ from haulhouse.sources import fleet as t
 from haulhouse.sources.fleet import MATERIALS, Fleet, Source
 from haulhouse.sources.layer import Layer, Part, WarehouseDir
 from haulhouse.sources.master import MASTER
-from haulhouse.sources.schema import TIME, Field, Table, link, optional, table
+from haulhouse.sources.schema import TIME, Field, Table, link, literal_rows, optional, table
 from haulhouse.sources.scratch import materialize_measured, release, scratch_path
 
 MERGED = "merged"
@@ -63,6 +63,8 @@ MERGE_AUDIT = table(
     key_width=2,
 )
 MERGE_QUARANTINE = table("merge_quarantine", Field("export_name", "string"), *QUARANTINE.fields, key_width=0)
+# What a merge notes of each table: the audit without the labels of the merge itself.
+_COUNTS = table("counts", MERGE_AUDIT.fields[1], *MERGE_AUDIT.fields[3:]).ddl
 
 
 def merge_export(spark: SparkSession, source: Source, warehouse_dir: WarehouseDir, export: str) -> DataFrame:
@@ -82,14 +84,14 @@ def merge_export(spark: SparkSession, source: Source, warehouse_dir: WarehouseDi
         given = [stored for stored in IDENTITY if stored is not MATERIALS or fleet.has(stored)]
         layer.publish(side_by_side(spark, lambda stored: layer.stage(stored, fleet.read(stored), "given"), given))
     delivery = Fleet(lambda _: fleet.read(declared), lambda _: fleet.stamp(declared))
-    normalized = normalize(delivery, Layer(spark, warehouse_dir, f"{MERGED}_{export}"), resume=True)
+    normalized = normalize(delivery, Layer(spark, warehouse_dir, f"{MERGED}_{export}"), resume=True, share_scans=True)
 
     merge = _Merge(layer, normalized_fleet(normalized), export)
     for depth in sorted(set(map(_depth, IDENTITY))):
         side_by_side(spark, merge.stage, [stored for stored in IDENTITY if _depth(stored) == depth])
-    rejected = reduce(DataFrame.union, merge.rejected, normalized.read(QUARANTINE))
+    rejected = reduce(DataFrame.union, merge.rejected.values(), normalized.read(QUARANTINE))
     labels = {"export_name": F.lit(export), "merge_number": F.lit(len(layer.parts(MERGE_AUDIT)) + 1)}
-    records = {MERGE_AUDIT: reduce(DataFrame.union, merge.audits), MERGE_QUARANTINE: rejected}
+    records = {MERGE_AUDIT: literal_rows(spark, merge.audits, _COUNTS).coalesce(1), MERGE_QUARANTINE: rejected}
     audit, quarantine = side_by_side(
         spark, lambda kept: layer.stage(kept, kept.conform(records[kept].withColumns(labels)), export), list(records)
     )
@@ -144,16 +146,27 @@ class _Merge:
 
     def __init__(self, layer: Layer, sent: Fleet, export: str) -> None:
         self.additions: list[Part] = []
-        self.audits: list[DataFrame] = []
-        self.rejected: list[DataFrame] = []
+        self.audits: list[tuple] = []
+        self.rejected: dict[Table, DataFrame] = {}
         self._layer, self._sent, self._export = layer, sent, export
-        self._highest_ids = _highest_ids(layer)
+        self._stored = _summaries(layer)
+        self._highest_ids = _highest_ids(self._stored)
+        self._screened_copies: list[DataFrame] = []
         self._id_maps: dict[Table, DataFrame] = {}
         self._found: dict[Table, dict] = {}
 
     def stage(self, target: Table) -> None:
         """Stage one version of each of the table's identities that is not stored."""
         flagged = self._screened(target)
+        # The normalised export has no dangling references, so only a conflict or a rejected parent can reject a row.
+        if target in PROOF:
+            flagged, screened = materialize_measured(flagged, "screened", conflicts=F.count(REASON))
+            self._screened_copies.append(flagged)
+            may_reject = screened["conflicts"] > 0
+        else:
+            may_reject = any(reference.parent in self.rejected for reference in _links(target))
+        if may_reject:
+            self.rejected[target] = rejected_rows(flagged, target.name)
         sent, own_id = accepted(flagged), target.id_column
         is_chosen = F.expr("NOT is_stored AND id = chosen_id")
         ids, found = self._id_maps[target], self._found[target] = materialize_measured(
@@ -164,21 +177,35 @@ class _Merge:
             lowest=F.expr("min(IF(is_stored, id, NULL))"),
             highest=F.expr("max(IF(is_stored, id, NULL))"),
         )
+        written = {"row_count": 0, "control_total": 0}
         if found["added"]:
             unknown = ids.where(is_chosen & ~F.col("is_known")).selectExpr(f"id AS {own_id}", "merged_id")
             added = sent.join(unknown, own_id).withColumn(own_id, F.col("merged_id"))
             if target is t.TASK_MATERIALS:
                 prices = self._merged(MATERIALS).selectExpr("material_id", "price AS material_price")
                 added = added.drop("material_price").join(prices, "material_id")
-            self.additions.append(self._layer.stage(target, target.conform(added), self._export))
-        self.rejected.append(rejected_rows(flagged, target.name))
-        counts = f"count(*) - {found['added']} AS rows_before", "count(*) AS rows_after"
-        totals = self._merged(target).agg(*map(F.expr, counts), control_total(CONTROL_TOTALS.get(target)))
-        labels = {"table_name": target.name, "known": found["known"], "added": found["added"]}
-        self.audits.append(totals.withColumns({name: F.lit(value) for name, value in labels.items()}))
+            written = self._add(target, target.conform(added))
+        self._audit(target, found, written)
 
     def close(self) -> None:
-        release(*self._id_maps.values())
+        release(*self._id_maps.values(), *self._screened_copies)
+
+    def _add(self, target: Table, rows: DataFrame) -> dict:
+        """Stage further rows of a table, and take their `row_count` and `control_total` during the write."""
+        totals = Observation()
+        observed = rows.observe(totals, F.count("*").alias("row_count"), control_total(CONTROL_TOTALS.get(target)))
+        self.additions.append(self._layer.stage(target, observed, self._export))
+        return totals.get
+
+    def _audit(self, target: Table, found: dict, written: dict) -> None:
+        """Note the totals of the merged table, which are those of its stored and its written rows together."""
+        pieces = [written, self._stored[target.name]] if target.name in self._stored else [written]
+        rows_after = sum(piece["row_count"] for piece in pieces)
+        # Python would round a total to 28 digits.
+        with localcontext(prec=38):
+            total = sum(piece["control_total"] for piece in pieces) if target in CONTROL_TOTALS else None
+        counts = rows_after - found["added"], found["known"], found["added"], rows_after
+        self.audits.append((target.name, *counts, total))
 
     def _merged(self, parent: Table) -> DataFrame:
         return self._layer.read(parent, self._layer.parts(parent) + self.additions)
@@ -247,11 +274,23 @@ class _Merge:
         return members.selectExpr("is_stored", "id", "chosen_id", "known_id IS NOT NULL AS is_known", merged_id)
 
 
-def _highest_ids(layer: Layer) -> dict[str, int | None]:
-    """Each table's highest id. Dangling references count too, or a new row might pass for the missing parent."""
-    mentions = []
+def _summaries(layer: Layer) -> dict[str, Row]:
+    """Each stored table's `row_count` and `control_total`, and by its owner's name the highest of each id in it.
+
+    They take one scan of each table. An empty table is left out.
+    """
+    tables = []
     for holder in IDENTITY:
         ids = [(holder, holder.id_column), *((reference.parent, reference.name) for reference in _links(holder))]
-        cells = [(f"'{owner.name}'", f"max({column})") for owner, column in ids]
-        mentions.append(layer.read(holder).select(stacked(cells, "name", "id")))
-    return dict(reduce(DataFrame.union, mentions).groupBy("name").agg(F.max("id")).collect())
+        labelled = f"'{holder.name}' AS name", f"{CONTROL_TOTALS.get(holder, 'NULL')} AS amount"
+        tables.append(layer.read(holder).selectExpr(*labelled, *(f"{column} AS {owner.name}" for owner, column in ids)))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    highest = (F.max(owner.name).alias(owner.name) for owner in IDENTITY)
+    summaries = rows.groupBy("name").agg(F.count("*").alias("row_count"), control_total("amount"), *highest)
+    return {summary.name: summary for summary in summaries.collect()}
+
+
+def _highest_ids(summaries: dict[str, Row]) -> dict[str, int | None]:
+    """Each table's highest id. Dangling references count too, or a new row might pass for the missing parent."""
+    mentions = {owner.name: [summary[owner.name] for summary in summaries.values()] for owner in IDENTITY}
+    return {name: max((value for value in ids if value is not None), default=None) for name, ids in mentions.items()}

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from haulhouse.crosscheck import plain_sql
+from haulhouse.functions.costs import control_total
 from haulhouse.plans.updates.export_merge import (
+    CONTROL_TOTALS,
     IDENTITY,
     MERGE_AUDIT,
     MERGE_QUARANTINE,
     MERGED,
+    merge_export,
     merge_master_into_tables,
     merged_fleet,
 )
@@ -138,3 +142,36 @@ def test_merging_breaks_no_rule_keeps_every_row_and_may_be_stopped_and_repeated(
     again = listed(merge_master_into_tables(spark, odd_tables, tmp_path), "table_name", "known", "added")
     assert again == sorted((name, row.known + row.added, 0) for name, row in audit.items())
     assert Layer(spark, tmp_path, MERGED).parts(*IDENTITY) == parts
+
+
+def test_the_audit_and_the_quarantine_repeat_no_work_of_the_merge(spark, tmp_path, write_plans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    source = write_tables(tmp_path, trips=[stored_trip(5)], fleet_master=[trip_line(), repair_line()])
+    write_plans.clear()
+    audit = merge_export(session, source, None, "fleet_master")
+    plans = [plan for _, plan in write_plans]
+    assert sum("fleet_master.parquet" in plan for plan in plans) == 8
+    assert not any("Join" in plan or "Aggregate" in plan for plan in plans[-2:])
+    totals = listed(audit.where("control_total IS NOT NULL"), "table_name", "rows_after", "control_total")
+    assert totals == [("trip_packages", 1, 10), ("trips", 2, 2000)]
+
+
+def test_the_audit_counts_repeated_ids_and_missing_values_as_the_merged_tables_hold_them(spark, tmp_path):
+    # Made up for the test: ids that are stored twice, missing amounts, and a total of 29 digits.
+    large = {"trip_package_id": 1, "quantity": 2_000_000_001, "unit_price": "9999999999999999.99"}
+    source = write_tables(
+        tmp_path / "in",
+        employees=[{"employee_id": 1, "national_id": 1001}] * 2,
+        trips=[stored_trip(5, fuel_used=9), stored_trip(5, fuel_used=9), stored_trip(6, route_price=None)],
+        trip_packages=[*[large] * 5, {"quantity": None}],
+        fleet_master=[trip_line(), trip_line(), {}],
+    )
+    audit = {row.table_name: row for row in merge_export(spark, source, tmp_path, "fleet_master").collect()}
+    merged = merged_fleet(spark, tmp_path)
+    for stored in IDENTITY:
+        noted = audit[stored.name]
+        totals = merged.read(stored).agg(F.count("*"), control_total(CONTROL_TOTALS.get(stored))).first()
+        assert (noted.rows_after, noted.control_total) == tuple(totals)
+        assert noted.rows_before + noted.added == noted.rows_after
+    assert [audit[name].rows_after for name in ("employees", "trips", "trip_packages", "workshops")] == [2, 7, 8, 0]
