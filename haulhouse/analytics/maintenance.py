repeat_repairs: compare repairs along one timeline

Symptom: Finding repeated repairs shuffled about ten times the size of the two tables that it reads.
Evidence: On 253,869 order tasks 10 exchanges wrote and read 60 MB: the tasks were joined to their orders twice, and each start was doubled, ranked, grouped and joined back.
Fix: After the join, repairs are shuffled once by truck and task and compared in one sorted pass; a count finds any truck and task too large for that, and only those go through the time buckets.
Effect: at 1 GB of input CPU 222 -> 170 s, shuffle 0.51 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 151 -> 84 MB; at 6 GB of input CPU 539 -> 428 s, shuffle 3.70 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.74 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 296 -> 154 s, shuffle 0.38 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 143 -> 84 MB.

@@ -5,14 +5,15 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulhouse.functions.durations import days_crossed, hours, time_bucket
 from haulhouse.functions.periods import period_end, period_of, period_start, with_calendar, year_and_period
 from haulhouse.operators.day_masks import with_dates, with_day_masks
+from haulhouse.operators.numbering import with_unique_ids
 from haulhouse.operators.running import max_before, with_running
-from haulhouse.operators.skew import splittable
+from haulhouse.operators.skew import hot_rows, splittable
 from haulhouse.sources.fleet import Fleet, Source
 from haulhouse.sources.schema import literal_rows
 from haulhouse.sources.scratch import materialize, materialize_measured
@@ -103,23 +104,65 @@ def km_between_orders(spark: SparkSession, source: Source) -> DataFrame:
 def repeat_repairs(spark: SparkSession, source: Source, within_hours: int = REPEAT_HOURS) -> DataFrame:
     """Per workshop and task, how often another order starts the same task on the same truck within 30 days.
 
-    Time is cut into buckets as wide as the search, so a repair's search covers the rest of the bucket in which it
-    ends and the beginning of the next. Only the last start in the one and the first in the other need be tried.
+    The repairs of one truck and task are compared along their timeline, which takes a single shuffle. Where they are
+    too many for one Spark task, they are compared by time buckets, which takes several but gathers no large group.
     """
     fleet = Fleet.open(spark, source)
     tasks = fleet.order_tasks.where("task_id IS NOT NULL")
     orders = fleet.work_orders.where("truck_id IS NOT NULL AND workshop_id IS NOT NULL")
+    repairs = tasks.join(orders, "order_id")
+    is_hot = hot_rows(repairs, F.struct("truck_id", "task_id"))
+    is_hot = F.lit(False) if is_hot is None else is_hot
+    # As in the buckets, each row of the work orders is an order of its own, even if it shares its id.
+    ordinary = tasks.join(with_unique_ids(orders, "order_row"), "order_id").where(~is_hot)
+    hot_starts = _outermost_starts(tasks, orders, within_hours).where(is_hot)
+    return (
+        _repeats_by_timeline(ordinary, within_hours)
+        .union(_repeats_by_bucket(repairs.where(is_hot), hot_starts, within_hours))
+        .groupBy("workshop_id", "task_id")
+        .agg(F.count("*").alias("execution_count"), F.count_if("repeated").alias("repeated_count"))
+        .withColumn("repeat_rate", F.expr("repeated_count / execution_count"))
+    )
+
+
+def _repeats_by_timeline(repairs: DataFrame, within_hours: int) -> DataFrame:
+    """Whether each repair is `repeated`, going by the first start after its end that belongs to another order."""
+    timeline = ["truck_id", "task_id"]
+    # A repair becomes two events only after the shuffle, so it is moved once.
+    events = repairs.repartition(*timeline).selectExpr(
+        *timeline, "workshop_id", "order_row", "stack(2, true, ended_at, false, started_at) AS (is_end, time)"
+    )
+    # Backwards in time, so the last value seen is the next one. An end doesn't see the starts at its own time.
+    backwards = Window.partitionBy(timeline).orderBy(F.desc("time"), F.desc("is_end"), "order_row")
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+
+    def at_next_start(value: str) -> Column:
+        return F.last(F.expr(f"IF(is_end, NULL, {value})"), ignorenulls=True).over(later)
+
+    next_other_start = F.expr("IF(next_order = order_row, start_after_that_order, next_start)")
+    repeated = next_other_start <= F.col("time") + hours(within_hours)
+    return (
+        events.withColumns({"next_start": at_next_start("time"), "next_order": at_next_start("order_row")})
+        .withColumn("start_after_that_order", at_next_start("IF(next_order = order_row, NULL, next_start)"))
+        .where("is_end")
+        .select("workshop_id", "task_id", repeated.alias("repeated"))
+    )
+
+
+def _repeats_by_bucket(repairs: DataFrame, outermost_starts: DataFrame, within_hours: int) -> DataFrame:
+    """Whether each repair is `repeated`, going by the `_outermost_starts` of the bucket in which it ends.
+
+    Time is cut into buckets as wide as the search, so a repair's search covers the rest of the bucket in which it
+    ends and the beginning of the next. Only the last start in the one and the first in the other need be tried.
+    """
     ended = F.col("ended_at")
     last_start = F.expr("IF(last_order = order_id, last_other_start, last_start)")
     first_start = F.expr("IF(first_order = order_id, first_other_start, first_start)")
     repeated = (last_start > ended) | (first_start <= ended + hours(within_hours))
     return (
-        tasks.join(orders, "order_id")
-        .withColumn("bucket", time_bucket(ended, within_hours))
-        .join(splittable(_outermost_starts(tasks, orders, within_hours)), ["truck_id", "task_id", "bucket"], "left")
-        .groupBy("workshop_id", "task_id")
-        .agg(F.count("*").alias("execution_count"), F.count_if(repeated).alias("repeated_count"))
-        .withColumn("repeat_rate", F.expr("repeated_count / execution_count"))
+        repairs.withColumn("bucket", time_bucket(ended, within_hours))
+        .join(splittable(outermost_starts), ["truck_id", "task_id", "bucket"], "left")
+        .select("workshop_id", "task_id", repeated.alias("repeated"))
     )
 
 

@@ -18,12 +18,12 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hash_bucket(columns: Sequence[str], at_least: int) -> Column:
+def _hash_bucket(columns: Sequence[Column | str], at_least: int) -> Column:
     # A bit mask, unlike a remainder, is known never to be null, so Spark adds no filter for it to the scan.
     return F.xxhash64(*columns).bitwiseAND(2 ** (at_least - 1).bit_length() - 1)
 
 
-def hot_rows(rows: DataFrame, key: str) -> Column | None:
+def hot_rows(rows: DataFrame, key: Column | str) -> Column | None:
     """A condition that holds for every key with more than a shuffle partition's share of rows, if there is one.
 
     Keys are counted by hash bucket, so each task reports a fixed number of counts however many keys it sees.
